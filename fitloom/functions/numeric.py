@@ -1,0 +1,52 @@
+"""Arithmetic that is safe on nulls, NaN, infinities and zero denominators."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fitloom.functions.sql_text import array_sql, finite_sql, is_finite_sql, number_sql, quoted
+
+
+def all_finite(columns: Iterable[str]) -> Column:
+    """A filter for rows in which none of ``columns`` is null, NaN or infinite."""
+    return F.expr(" AND ".join(is_finite_sql(quoted(name)) for name in columns) or "true")
+
+
+def finite(column: str) -> Column:
+    """The column with NaN and infinities turned into null."""
+    return F.expr(finite_sql(quoted(column)))
+
+
+def ratio(numerator: Column, denominator: Column) -> Column:
+    """A fraction that is 0 when the denominator is."""
+    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+
+
+def snap_to_zero(value: Column, tolerance: float) -> Column:
+    """Report magnitudes below ``tolerance``, which are floating-point noise, as exactly 0."""
+    return F.when(F.abs(value) < tolerance, 0.0).otherwise(value)
+
+
+def number_array(values: Iterable[float | None]) -> Column:
+    """A literal array of numbers."""
+    return F.expr(array_sql(map(number_sql, values)))
+
+
+def weighted_sum(weights: Mapping[str, float], constant: float = 0.0) -> Column:
+    """``constant`` plus each column times its weight; null unless all those columns are finite."""
+    terms = [f"{number_sql(float(weight))} * {finite_sql(quoted(name))}" for name, weight in weights.items()]
+    return F.expr(" + ".join([number_sql(float(constant)), *terms]))
+
+
+def count_at_most(value: Column, bounds: list[float]) -> Column:
+    """How many of the ascending ``bounds`` are at most ``value``, by binary search."""
+    if not bounds:
+        return F.lit(0)
+    table = number_array(bounds)
+    strides = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(
+        strides,
+        F.lit(0),
+        lambda found, stride: F.when(F.get(table, found + stride - 1) <= value, found + stride).otherwise(found),
+    )

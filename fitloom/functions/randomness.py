@@ -1,0 +1,18 @@
+"""Randomness derived from row keys.
+
+``rand()`` depends on how rows are partitioned, so reruns and retried tasks can disagree. A hash of the
+row's key cannot. Each use names its purpose, which keeps, say, a split independent of a later shuffle.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def draw(purpose: str, seed: int, *keys: Column | str) -> Column:
+    """A uniformly distributed bigint. Different values of one bigint key never share a draw."""
+    return F.xxhash64(F.lit(f"{purpose}/{seed}"), *keys)
+
+
+def coin(probability: float, purpose: str, seed: int, *keys: Column | str) -> Column:
+    """True with the given probability."""
+    return F.shiftrightunsigned(draw(purpose, seed, *keys), 11) < int(probability * 2**53)

@@ -1,0 +1,42 @@
+"""Pieces of Spark SQL for expressions that repeat over many columns.
+
+Handing Spark one piece of text plans much faster than composing hundreds of ``Column`` objects.
+"""
+
+import math
+from collections.abc import Iterable
+from numbers import Integral
+
+
+def quoted(name: str) -> str:
+    """A column name that may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def string_sql(text: str) -> str:
+    """A string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def number_sql(value: float | None) -> str:
+    """A bigint or double literal that keeps every bit of ``value``."""
+    if value is None:
+        return "double(NULL)"
+    if isinstance(value, Integral):
+        return f"({value}L)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
+
+
+def array_sql(elements: Iterable[str]) -> str:
+    """An array of SQL expressions."""
+    return f"array({', '.join(elements)})"
+
+
+def is_finite_sql(value: str) -> str:
+    """True for a real number; false for NaN, which Spark sorts above infinity; null for null."""
+    return f"abs(double({value})) < double('inf')"
+
+
+def finite_sql(value: str) -> str:
+    """The value if it is finite, else null."""
+    return f"if({is_finite_sql(value)}, {value}, NULL)"

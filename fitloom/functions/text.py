@@ -1,0 +1,20 @@
+"""Strict readings of text as numbers and dates. Nothing is trimmed; what does not fit becomes null."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+INTEGER = r"^-?[0-9]++\z"
+DECIMAL = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME_OF_DAY = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+
+
+def parse_number(text: Column, data_type: str) -> Column:
+    """Read ``text`` as ``int``, ``bigint`` or ``double``; integers must fit their type."""
+    return F.when(text.rlike(DECIMAL if data_type == "double" else INTEGER), text.try_cast(data_type))
+
+
+def parse_date(text: Column, allow_time: bool = True) -> Column:
+    """The date of a real ``yyyy-MM-dd``, which `` HH:mm:ss`` may follow. No time zone applies."""
+    pattern = rf"^{_DAY}(?: {_TIME_OF_DAY})?\z" if allow_time else rf"^{_DAY}\z"
+    return F.when(text.rlike(pattern), F.substring(text, 1, 10).try_cast("date"))

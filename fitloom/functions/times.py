@@ -1,0 +1,24 @@
+"""Timestamps without a time zone as whole microseconds, whatever the session's zone is."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fitloom.functions.sql_text import quoted
+
+HOUR = 3_600_000_000
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def to_micros(column: str) -> Column:
+    """Microseconds since 1970 of a ``timestamp_ntz`` column."""
+    return F.expr(f"bigint(cast({quoted(column)} - {_EPOCH} AS decimal(19, 6)) * 1000000)")
+
+
+def from_micros(micros: Column) -> Column:
+    """The inverse of :func:`to_micros`."""
+    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
+
+
+def period_start(micros: Column, length: int) -> Column:
+    """The start of the period of ``length`` microseconds that a time falls in."""
+    return micros - F.pmod(micros, F.lit(length))

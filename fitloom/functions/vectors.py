@@ -1,0 +1,46 @@
+"""Expressions over arrays of numbers."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fitloom.functions.sql_text import is_finite_sql, number_sql, quoted
+
+INFINITY = float("inf")
+
+
+def is_finite_vector(column: str, width: int) -> Column:
+    """Whether the array holds exactly ``width`` finite numbers. Never null."""
+    vector = F.col(quoted(column))
+    # array_contains is null when it finds nothing but meets a null; unlike a lambda, it is compiled.
+    sound = (
+        (F.size(vector) == width)
+        & ~F.array_contains(vector, -INFINITY)
+        & (F.array_max(vector) < INFINITY)
+    )
+    return F.coalesce(sound, F.lit(False))
+
+
+def count_nonfinite(column: str) -> Column:
+    """The number of null, NaN and infinite elements; 0 for a null array."""
+    bad = f"filter({quoted(column)}, x -> ({is_finite_sql('x')}) IS NOT TRUE)"
+    return F.expr(f"coalesce(array_size({bad}), 0)")
+
+
+def dot(column: str, weights: Iterable[float]) -> Column:
+    """The dot product of a short array with fixed weights, written out so that it is compiled."""
+    terms = (f"{quoted(column)}[{place}] * {number_sql(float(w))}" for place, w in enumerate(weights))
+    return F.expr(" + ".join(terms))
+
+
+def argmax(scores: Column) -> Column:
+    """The place, from 0, of the largest score; the first one on ties."""
+    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+
+
+def cross_entropy(scores: Column, place: Column) -> Column:
+    """Softmax cross-entropy of the class at ``place``, shifted by the top score so it cannot overflow."""
+    top = F.array_max(scores)
+    total = F.aggregate(scores, F.lit(0.0), lambda so_far, score: so_far + F.exp(score - top))
+    return top - F.get(scores, place) + F.log(total)

@@ -1,0 +1,166 @@
+"""Active learning: growing the labeled set by the pool rows that a model fits best or worst.
+
+It works on the example tables of :mod:`fitloom.models.margin`, where a row's role is ``pool`` until it is
+labeled and becomes ``train``.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
+from typing import Literal, NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.vectors import dot
+from fitloom.models.margin import TRAIN, VALID, Progress, Tally, Trainer, evaluate, fit_stochastic
+from fitloom.operators.metrics import hinge
+from fitloom.operators.quantiles import order_statistics
+from fitloom.operators.ranking import top_rows
+from fitloom.storage import cached, checkpoint
+
+POOL = "pool"
+Strategy = Literal["smallest", "largest"]
+# Losses are compared at nine decimals, so that floating-point noise cannot break a tie.
+LOSS_RESOLUTION = 1e9
+# Up to this many rows are picked by a top-k scan; more by searching for the value of the last one.
+MAX_TOP_K = 5_000
+
+
+class Stage(NamedTuple):
+    """A model fitted on the rows labeled so far, and how it validates."""
+
+    strategy: Strategy
+    round_no: int
+    n_labeled: int
+    valid: Tally
+
+
+def _preference(loss: Column, strategy: Strategy) -> Column:
+    return F.rint(loss * {"smallest": LOSS_RESOLUTION, "largest": -LOSS_RESOLUTION}[strategy])
+
+
+def select_by_loss(pool: DataFrame, loss: str, strategy: Strategy, k: int) -> DataFrame:
+    """A short list of the ``k`` preferred rows, numbered by ``pick_no``; the lower ``row_id`` wins ties."""
+    return top_rows(pool, [_preference(F.col(loss), strategy), F.col("row_id")], k, "pick_no")
+
+
+def is_selected(pool: DataFrame, loss: Column, strategy: Strategy, k: int) -> Column:
+    """A test that exactly the ``k`` preferred rows of ``pool`` pass, however large ``k`` is.
+
+    Only the loss and id of the last selected row are looked for, so the pool is never sorted as a whole.
+    """
+    if k <= 0:
+        return F.lit(False)
+    preference, row_id = _preference(loss, strategy), F.col("row_id")
+    ranked = pool.select(preference.alias("value"), "row_id")
+    if k <= MAX_TOP_K:
+        last = ranked.orderBy("value", "row_id").offset(k - 1).first()
+    else:
+        with cached(ranked):
+            last = _search_last(ranked, k)
+    if last is None:
+        return F.lit(True)
+    return F.struct(preference.alias("value"), row_id) <= F.struct(
+        F.lit(last[0]).alias("value"), F.lit(last[1]).cast("bigint").alias("row_id")
+    )
+
+
+def _search_last(ranked: DataFrame, k: int) -> tuple[float, int] | None:
+    def at_rank(rows: DataFrame, column: str, rank: int) -> float | None:
+        values = rows.select(F.lit(0).alias("series"), F.col(column).alias("value"))
+        return order_statistics(values, lambda _: {0: [rank]}).values.get((0, rank))
+
+    value = at_rank(ranked, "value", k - 1)
+    if value is None:
+        return None
+    n_before = ranked.where(F.col("value") < value).count()
+    return value, at_rank(ranked.where(F.col("value") == value), "row_id", k - 1 - n_before)
+
+
+def _label_more(
+    examples: DataFrame, role: str, weights: np.ndarray, strategy: Strategy, k: int
+) -> Column:
+    """Whether a row is among the next ``k`` to leave the pool that the column ``role`` describes."""
+    in_pool = F.col(role) == POOL
+    loss = hinge(truth=F.col("y"), margin=dot("x", weights))
+    return in_pool & is_selected(examples.where(in_pool), loss, strategy, k)
+
+
+def learning_curve(
+    examples: DataFrame,
+    width: int,
+    trainer: Trainer,
+    n_steps: int,
+    strategies: Sequence[Strategy],
+    additions: Sequence[int],
+) -> tuple[list[Stage], DataFrame]:
+    """Fit from 0 by full-batch steps, label the next of ``additions`` pool rows, and fit again.
+
+    The strategies advance together, so every pass over the rows serves all of them. Also returns, per
+    ``strategy`` and ``row_id``, the ``round_no`` whose fit was the first to use the row.
+    """
+    roles = [f"role_{strategy}" for strategy in strategies]
+    labeled_in = [f"labeled_{strategy}" for strategy in strategies]
+    state = examples.withColumns(
+        dict.fromkeys(roles, F.col("role")) | dict.fromkeys(labeled_in, F.when(F.col("role") == TRAIN, 0))
+    )
+    stages: list[Stage] = []
+    state = checkpoint(state)
+    for round_no, k in enumerate([*additions, None]):
+        with cached(state):
+            models = [np.zeros(width) for _ in strategies]
+            tallies = evaluate(state, models, trainer.loss, roles)
+            if not tallies[0][TRAIN].n_rows:
+                break
+            for _ in range(n_steps):
+                models = [trainer.step(w, tally[TRAIN].mean_pull) for w, tally in zip(models, tallies)]
+                tallies = evaluate(state, models, trainer.loss, roles)
+            stages += [Stage(s, round_no, t[TRAIN].n_rows, t[VALID]) for s, t in zip(strategies, tallies)]
+            if k:
+                changes = {}
+                for strategy, role, since, weights in zip(strategies, roles, labeled_in, models):
+                    moves = _label_more(state, role, weights, strategy, k)
+                    changes[since] = F.when(moves, round_no + 1).otherwise(F.col(since))
+                moved = {r: F.when(F.isnotnull(s), TRAIN).otherwise(F.col(r)) for r, s in zip(roles, labeled_in)}
+                state = checkpoint(state.withColumns(changes).withColumns(moved))
+    named = state.select("row_id", *(F.col(column).alias(name) for column, name in zip(labeled_in, strategies)))
+    return stages, named.unpivot("row_id", list(strategies), "strategy", "round_no").dropna()
+
+
+def doubling(first: int = 1) -> Iterator[int]:
+    """1, 2, 4 and so on: a schedule that starts with single rows yet empties any pool in few refits."""
+    while True:
+        yield first
+        first *= 2
+
+
+def learn_until_accurate(
+    examples: DataFrame,
+    start: np.ndarray,
+    trainer: Trainer,
+    seed: int,
+    target_accuracy: float,
+    additions: Iterator[int],
+    strategy: Strategy = "smallest",
+) -> tuple[list[Stage], list[Progress]]:
+    """Retrain afresh with more labeled rows until validation is accurate enough or the pool is empty.
+
+    ``additions`` yields how many rows to label before each refit. Also returns the last fit's history.
+    """
+    stages: list[Stage] = []
+    with ExitStack() as held:
+        held.enter_context(cached(examples))
+        sizes = dict(examples.where(F.col("role").isin(TRAIN, POOL)).groupBy("role").count().collect())
+        n_labeled, n_pool = sizes.get(TRAIN, 0), sizes.get(POOL, 0)
+        while True:
+            history = fit_stochastic(examples, n_labeled, start, trainer, seed)
+            stages.append(Stage(strategy, len(stages), n_labeled, history[-1].valid))
+            k = min(next(additions, 0), n_pool)
+            if not k or (history[-1].valid.accuracy or 0) >= target_accuracy:
+                return stages, history
+            moves = _label_more(examples, "role", history[-1].weights, strategy, k)
+            examples = checkpoint(examples.withColumn("role", F.when(moves, TRAIN).otherwise(F.col("role"))))
+            held.close()
+            held.enter_context(cached(examples))
+            n_labeled, n_pool = n_labeled + k, n_pool - k

@@ -1,0 +1,74 @@
+"""Scoring rows with Gaussian-kernel models that are given as support vectors.
+
+A model table has key columns that say which rows a model is for, and per support vector the model's
+``gamma_value`` and ``bias``, the ``support_vector`` and its ``coefficient``.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.operators.batches import to_matrix, to_vector
+from fitloom.operators.lookup import Lookup
+
+# Kernel values that a task holds in memory together.
+BLOCK_VALUES = 1 << 20
+
+
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distances, one row per point. Moving the origin into the data keeps them precise."""
+    points, centres = points - centres[0], centres - centres[0]
+    distances = points @ (-2 * centres.T)
+    distances += np.einsum("pf,pf->p", points, points)[:, None]
+    distances += np.einsum("cf,cf->c", centres, centres)
+    return np.maximum(distances, 0, out=distances)
+
+
+def predict(rows: DataFrame, model: DataFrame, on: Sequence[str], key: str) -> DataFrame:
+    """Add each row's exact ``decision`` from its ``features``, and ``predicted``: 1 if that is above 0.
+
+    Rows whose ``on`` values have no model are left out. ``key`` tells the rows of one model apart.
+    """
+    lookup = Lookup.measure(model.select(*on, "gamma_value", "bias", "coefficient", "support_vector"))
+    scored = _score_in_tasks(rows, lookup.table, on) if lookup.is_small else _score_by_join(rows, lookup, on, key)
+    return scored.withColumn("predicted", (F.col("decision") > 0).cast("int"))
+
+
+def _groups(keys: Sequence[pa.Array]) -> dict[tuple, np.ndarray]:
+    """The row numbers of each combination of key values."""
+    names = [f"key_{place}" for place in range(len(keys))]
+    table = pa.table([*keys, np.arange(len(keys[0]))], [*names, "row"])
+    grouped = table.group_by(names, use_threads=False).aggregate([("row", "list")])
+    values = zip(*(grouped[name].to_pylist() for name in names))
+    return {value: to_vector(members.values) for value, members in zip(values, grouped["row_list"])}
+
+
+def _score_in_tasks(rows: DataFrame, model: DataFrame, on: Sequence[str]) -> DataFrame:
+    table, models = model.toArrow(), {}
+    for value, members in _groups([table[name] for name in on]).items():
+        part = table.take(members).combine_chunks().to_batches()[0]
+        vectors, coefficients = to_matrix(part["support_vector"]), to_vector(part["coefficient"])
+        models[value] = (part["gamma_value"][0].as_py(), part["bias"][0].as_py(), vectors, coefficients)
+    shared = rows.sparkSession.sparkContext.broadcast(models)
+
+    @F.arrow_udf("double")
+    def decision(features: pa.Array, *keys: pa.Array) -> pa.Array:
+        points, decisions = to_matrix(features), np.empty(len(features))
+        for value, members in _groups(keys).items():
+            gamma, bias, vectors, coefficients = shared.value[value]
+            for block in np.array_split(members, -(-len(members) * len(vectors) // BLOCK_VALUES)):
+                decisions[block] = np.exp(-gamma * squared_distances(points[block], vectors)) @ coefficients + bias
+        return pa.array(decisions)
+
+    covered = rows.join(F.broadcast(model.select(*on)), list(on), "left_semi")
+    return covered.withColumn("decision", decision("features", *on))
+
+
+def _score_by_join(rows: DataFrame, model: Lookup, on: Sequence[str], key: str) -> DataFrame:
+    distance = "aggregate(zip_with(features, support_vector, (a, b) -> (a - b) * (a - b)), 0D, (s, d) -> s + d)"
+    terms = model.attach(rows.select(*on, key, "features"), on, "inner")
+    decision = F.expr(f"max(bias) + sum(coefficient * exp(-gamma_value * {distance})) AS decision")
+    return rows.join(terms.groupBy(*on, key).agg(decision), [*on, key])

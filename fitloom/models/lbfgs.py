@@ -1,0 +1,65 @@
+"""Limited-memory BFGS (Liu and Nocedal, 1989) for many convex objectives at once.
+
+Evaluating an objective takes a pass over the data, so all models share each pass and there is no separate
+line search: a step that fails to improve its model is retried at half the length in the next pass.
+"""
+
+from collections import deque
+from collections.abc import Callable
+
+import numpy as np
+
+MEMORY = 5
+
+Objective = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+
+def minimize(objective: Objective, inverse_curvature: np.ndarray, tolerance: float, max_passes: int) -> np.ndarray:
+    """Find one row of weights per model, starting from 0.
+
+    ``objective(weights, active)`` returns the values and gradients, of which only the active rows are used.
+    ``inverse_curvature`` estimates the diagonal of each inverse Hessian. A model is done when the gain that
+    it still expects is below ``tolerance`` times its value.
+    """
+    weights = np.zeros_like(inverse_curvature)
+    active = np.ones(len(weights), bool)
+    values, gradients = objective(weights, active)
+    lengths, scales = np.ones(len(weights), weights.dtype), np.ones(len(weights), weights.dtype)
+    pairs: deque = deque(maxlen=MEMORY)
+    for _ in range(max_passes - 1):
+        directions = _inverse_hessian_times(gradients, inverse_curvature * scales[:, None], pairs)
+        if len(pairs) == MEMORY:
+            active &= _dots(gradients, directions) / 2 > tolerance * values
+        if not active.any():
+            break
+        moves = directions * (-lengths * active)[:, None]
+        trial = weights + moves
+        trial_values, trial_gradients = objective(trial, active)
+
+        changes = trial_gradients - gradients
+        curvatures = _dots(moves, changes)
+        is_curved = active & (curvatures > 1e-6 * np.abs(_dots(moves, gradients)))
+        np.divide(curvatures, _dots(changes, changes * inverse_curvature), out=scales, where=is_curved)
+        pairs.append((moves, changes, np.divide(1, curvatures, out=np.zeros_like(scales), where=is_curved)))
+
+        improved = active & (trial_values < values)
+        np.copyto(weights, trial, where=improved[:, None])
+        np.copyto(gradients, trial_gradients, where=improved[:, None])
+        values = np.where(improved, trial_values, values)
+        lengths = np.where(improved, 1, lengths / 2).astype(weights.dtype)
+    return weights
+
+
+def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("mw,mw->m", left, right)
+
+
+def _inverse_hessian_times(gradients: np.ndarray, diagonal: np.ndarray, pairs: deque) -> np.ndarray:
+    result, shares = gradients.copy(), []
+    for move, change, inverse in reversed(pairs):
+        shares.append(inverse * _dots(move, result))
+        result -= shares[-1][:, None] * change
+    result *= diagonal
+    for (move, change, inverse), share in zip(pairs, reversed(shares)):
+        result += (share - inverse * _dots(change, result))[:, None] * move
+    return result

@@ -1,0 +1,104 @@
+"""Applying linear models that are given as tables."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.numeric import weighted_sum
+from fitloom.functions.vectors import argmax
+from fitloom.operators.batches import reduce_batches, to_lists, to_matrix, to_vector
+from fitloom.operators.bounded import collect_bounded, small_table
+from fitloom.operators.metrics import hinge
+
+# A model table has one row per term: a column's name, or one of the two names of the constant.
+MODEL_SCHEMA = "term string, coef double"
+INTERCEPT, BIAS = "intercept", "bias"
+MAX_TERMS = 10_000
+MAX_CLASSES = 1_000
+
+
+def _score(terms: Sequence[tuple[str, float]]) -> Column:
+    weights = {term: coef for term, coef in terms if term not in (INTERCEPT, BIAS)}
+    return weighted_sum(weights, sum(coef for term, coef in terms if term in (INTERCEPT, BIAS)))
+
+
+def predict(rows: DataFrame, model: DataFrame, output: str) -> DataFrame:
+    """Add the model's value as ``output``; null where one of its columns is not finite."""
+    return rows.withColumn(output, _score(collect_bounded(model.select("term", "coef"), MAX_TERMS, "terms")))
+
+
+def predict_sign(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the model's ``margin`` and its sign, ``predicted``, which is 0 on the boundary."""
+    return predict(rows, model, "margin").withColumn("predicted", F.signum("margin").cast("int"))
+
+
+def hinge_losses(rows: DataFrame, label: str, models: DataFrame, penalty: float) -> DataFrame:
+    """Score many models, told apart by ``model_no``, in one scan of rows with a ``label`` of -1 or 1.
+
+    Per model: ``n_rows``, ``n_violations`` of the margin, ``mean_loss``, and ``penalized_loss``, which adds
+    ``penalty`` / 2 times the squared coefficients.
+    """
+    terms_of: dict[int, list[tuple[str, float]]] = {}
+    for model_no, term, coef in collect_bounded(models.select("model_no", "term", "coef"), MAX_TERMS, "terms"):
+        terms_of.setdefault(model_no, []).append((term, coef))
+    margins = rows.select(label, F.array(*map(_score, terms_of.values())).alias("margins"))
+    summaries = []
+    for place, (model_no, terms) in enumerate(terms_of.items()):
+        loss = hinge(truth=F.col(label), margin=F.col("margins")[place])
+        summaries.append(
+            F.struct(
+                F.lit(model_no).alias("model_no"),
+                F.count(loss).alias("n_rows"),
+                F.count_if(loss > 0).alias("n_violations"),
+                F.avg(loss).alias("mean_loss"),
+                (F.avg(loss) + penalty / 2 * sum(coef**2 for _, coef in terms)).alias("penalized_loss"),
+            )
+        )
+    return margins.agg(F.array(*summaries).alias("models")).select(F.inline_outer("models"))
+
+
+def fit_class_means(rows: DataFrame, vector: str, label: str, n_classes: int, scale: float = 1.0) -> DataFrame:
+    """The nearest-mean classifier of ``scale * vector`` as one linear model per class that has rows.
+
+    Columns: ``class_id``, ``weights`` and ``bias``. Labels outside 0 to ``n_classes`` - 1 are left out.
+    """
+
+    def class_sums(batch: pa.RecordBatch) -> dict[int, tuple[int, np.ndarray]]:
+        vectors, labels = to_matrix(batch[0]), to_vector(batch[1])
+        members = {int(class_id): vectors[labels == class_id] for class_id in np.unique(labels)}
+        return {class_id: (len(found), found.sum(axis=0, dtype=float)) for class_id, found in members.items()}
+
+    labeled = rows.where(F.col(label).between(0, n_classes - 1)).select(vector, label)
+    sums = reduce_batches(labeled, class_sums) or {}
+    means = {class_id: total / n * scale for class_id, (n, total) in sums.items()}
+    model = [(class_id, mean.tolist(), -float(mean @ mean) / 2) for class_id, mean in means.items()]
+    return small_table(rows.sparkSession, model, "class_id int, weights array<double>, bias double")
+
+
+def predict_classes(rows: DataFrame, vector: str, model: DataFrame, scale: float = 1.0) -> DataFrame:
+    """Score ``scale * vector`` against one linear model per class.
+
+    Adds the ascending ``classes``, their ``scores``, ``top_score`` and ``predicted_class``, the lowest on
+    ties. The last two are null if the model has no classes.
+    """
+    members = sorted(collect_bounded(model.select("class_id", "weights", "bias"), MAX_CLASSES, "classes"))
+    weights = np.array([member.weights for member in members]) * scale
+    biases = np.array([member.bias for member in members])
+
+    @F.arrow_udf("array<double>")
+    def class_scores(vectors: pa.Array) -> pa.Array:
+        # Unlike a matrix product, einsum adds in the same order for every row, so equal rows tie exactly.
+        return to_lists(np.einsum("rf,cf->rc", to_matrix(vectors).astype(float), weights) + biases)
+
+    scored = rows.withColumns(
+        {
+            "classes": F.lit([member.class_id for member in members]).cast("array<int>"),
+            "scores": class_scores(vector) if members else F.array().cast("array<double>"),
+        }
+    )
+    return scored.withColumns(
+        {"top_score": F.array_max("scores"), "predicted_class": F.get("classes", argmax(F.col("scores")))}
+    )

@@ -1,0 +1,229 @@
+"""Linear classifiers trained by gradient steps on a loss of the margin: hinge or logistic.
+
+An example table has a unique ``row_id``, a ``y`` of -1 or 1, a feature array ``x`` that includes the constant
+of the bias, and a ``role``: ``train``, ``valid``, or any other name for rows that are only scored.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.models.shards import in_epoch_order, into_shards, shard_count
+from fitloom.operators.batches import recut, reduce_batches, reduce_partitions, to_matrix, to_vector
+from fitloom.storage import cached
+
+TRAIN, VALID = "train", "valid"
+# The weights that one pass validates together while a stopping rule watches every step.
+STEPS_PER_CHECK = 64
+REPORTS_PER_EPOCH = 10
+
+
+class Loss(NamedTuple):
+    """A loss as a function of y * dot(w, x), and its derivative with the sign reversed."""
+
+    value: Callable[[np.ndarray], np.ndarray]
+    pull: Callable[[np.ndarray], np.ndarray]
+
+
+HINGE = Loss(lambda margin: np.maximum(1 - margin, 0), lambda margin: margin < 1)
+LOGISTIC = Loss(lambda margin: np.logaddexp(0, -margin), lambda margin: np.exp(-np.logaddexp(0, margin)))
+
+
+@dataclass(frozen=True)
+class Trainer:
+    """Step settings. A step adds ``rate * (c * mean(pull * y * x) - penalty * w)`` to the weights."""
+
+    rate: float
+    c: float = 1.0
+    penalty: float = 0.0
+    batch_size: int = 1
+    epochs: int = 1
+    loss: Loss = HINGE
+
+    def step(self, weights: np.ndarray, mean_pull: np.ndarray) -> np.ndarray:
+        """The weights after one step."""
+        return weights + self.rate * (self.c * mean_pull - self.penalty * weights)
+
+
+class Patience(NamedTuple):
+    """Stop after ``stalls`` steps in a row that gained at most ``min_gain`` over ``window`` steps before."""
+
+    stalls: int = 5
+    min_gain: float = 0.01
+    window: int = 1
+
+    def run_of_stalls(self, losses: Sequence[float | None]) -> int:
+        """How many of the latest steps stalled, given the validation loss after every step."""
+        run = 0
+        for later, earlier in zip(reversed(losses), reversed(losses[: -self.window])):
+            if later is None or later < earlier - self.min_gain:
+                break
+            run += 1
+        return run
+
+
+class Tally(NamedTuple):
+    """How one model does on the rows of one role. The means are None if there are no rows."""
+
+    n_rows: int = 0
+    loss: float | None = None
+    accuracy: float | None = None
+    pos_precision: float = 0.0
+    pos_recall: float = 0.0
+    mean_pull: np.ndarray | None = None
+
+
+class Progress(NamedTuple):
+    """The weights after a step, and how they do on the training and validation rows."""
+
+    epoch: int
+    step_no: int
+    weights: np.ndarray
+    train: Tally
+    valid: Tally
+    n_stalls: int = 0
+
+
+def evaluate(
+    examples: DataFrame, models: Sequence[np.ndarray], loss: Loss = HINGE, roles: Sequence[str] | None = None
+) -> list[dict[str, Tally]]:
+    """Tally several models by role in one pass. ``roles`` may name a separate role column for each model."""
+    weights, roles = np.array(models), list(roles or ["role"] * len(models))
+
+    def sums(batch: pa.RecordBatch) -> dict[tuple[int, str], np.ndarray]:
+        y = to_vector(batch["y"])
+        signed, found = to_matrix(batch["x"]) * y[:, None], {}
+        for column in dict.fromkeys(roles):
+            numbers = [number for number, name in enumerate(roles) if name == column]
+            coded = batch[column].dictionary_encode()
+            for code, role in enumerate(coded.dictionary.to_pylist()):
+                chosen = to_vector(coded.indices) == code
+                totals = _totals(signed[chosen], y[chosen] > 0, weights[numbers], loss)
+                found |= {(number, role): total for number, total in zip(numbers, totals)}
+        return found
+
+    tallies = [{TRAIN: Tally(), VALID: Tally()} for _ in models]
+    for (number, role), total in (reduce_batches(examples.select("y", "x", *set(roles)), sums) or {}).items():
+        n, summed_loss, correct, positives, tp, fp = total[:6].tolist()
+        precision, recall = tp / max(tp + fp, 1), tp / max(positives, 1)
+        tallies[number][role] = Tally(int(n), summed_loss / n, correct / n, precision, recall, total[6:] / n)
+    return tallies
+
+
+def _totals(signed: np.ndarray, is_positive: np.ndarray, weights: np.ndarray, loss: Loss) -> np.ndarray:
+    """One row of sums per model, in the order that :func:`evaluate` unpacks."""
+    margins = weights @ signed.T
+    return np.column_stack(
+        [
+            np.full(len(weights), len(signed)),
+            loss.value(margins).sum(axis=1),
+            (margins > 0).sum(axis=1),
+            np.full(len(weights), is_positive.sum()),
+            ((margins > 0) & is_positive).sum(axis=1),
+            ((margins < 0) & ~is_positive).sum(axis=1),
+            loss.pull(margins) @ signed,
+        ]
+    )
+
+
+def fit_full_batch(
+    examples: DataFrame, start: np.ndarray, trainer: Trainer, patience: Patience, max_steps: int
+) -> list[Progress]:
+    """Step along the mean over all training rows until validation stalls; nothing without training rows.
+
+    One pass yields both the losses after a step and the direction of the next.
+    """
+    history: list[Progress] = []
+    with cached(examples):
+        weights, tallies = start, evaluate(examples, [start], trainer.loss)[0]
+        while tallies[TRAIN].n_rows and len(history) < max_steps:
+            weights = trainer.step(weights, tallies[TRAIN].mean_pull)
+            tallies = evaluate(examples, [weights], trainer.loss)[0]
+            if _record(history, len(history) + 1, len(history) + 1, weights, tallies, patience):
+                break
+    return history
+
+
+def uniform_start(width: int, seed: int, reach: float = 0.1) -> np.ndarray:
+    """Seeded starting weights between ``-reach`` and ``reach``."""
+    return np.random.default_rng(seed).uniform(-reach, reach, width)
+
+
+def fit_stochastic(
+    examples: DataFrame, n_train: int, start: np.ndarray, trainer: Trainer, seed: int, patience: Patience | None = None
+) -> list[Progress]:
+    """Run reshuffled epochs of small batches on parallel shards. The last entry holds the final weights.
+
+    A step is one batch in every shard, and its weights are the shards' average. Progress is reported from
+    step 0 and ten times per epoch, or after every step if ``patience`` may stop the training.
+    """
+    n_shards = shard_count(n_train)
+    epoch_steps = -(-n_train // (n_shards * trainer.batch_size))
+    stride = 1 if patience else max(-(-epoch_steps // REPORTS_PER_EPOCH), 1)
+    marks = range(epoch_steps, 0, -stride)[::-1]
+    history: list[Progress] = []
+    pending = [(0, 0, start)]
+
+    def validate() -> bool:
+        scored = zip(pending, evaluate(examples, [weights for *_, weights in pending], trainer.loss))
+        stopped = any(_record(history, *entry, tallies, patience) for entry, tallies in scored)
+        pending.clear()
+        return stopped
+
+    training = examples.where(F.col("role") == TRAIN).select("row_id", "y", "x")
+    with cached(into_shards(training, n_shards, seed)) as shards:
+        for epoch in range(1, trainer.epochs + 1):
+            shuffled, epoch_start = in_epoch_order(shards, epoch, seed), start
+            for first in range(0, len(marks), STEPS_PER_CHECK):
+                stretch = marks[first : first + STEPS_PER_CHECK]
+                path = _averaged_path(shuffled, epoch_start, trainer, stretch, stretch[-1] == epoch_steps)
+                pending += [(epoch, (epoch - 1) * epoch_steps + step, w) for step, w in zip(stretch, path)]
+                start = path[-1]
+                if patience and validate():
+                    return history
+    if pending:
+        validate()
+    return history
+
+
+def _averaged_path(
+    shards: DataFrame, start: np.ndarray, trainer: Trainer, marks: range, ends_epoch: bool
+) -> np.ndarray:
+    """The shards' mean weights after each marked step. Shards differ a little in length, so at the end of an
+    epoch each one uses up its rows."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray] | None:
+        blocks = ((to_matrix(batch["x"]) * to_vector(batch["y"])[:, None],) for batch in batches)
+        weights, path, step = start, {}, 0
+        for step, (signed,) in enumerate(recut(blocks, trainer.batch_size), start=1):
+            weights = trainer.step(weights, trainer.loss.pull(signed @ weights) @ signed / len(signed))
+            if step == marks[-1] and not ends_epoch:
+                break
+            if step in marks[:-1]:
+                path[step] = weights
+        return (1, np.array([path.get(mark, weights) for mark in marks])) if step else None
+
+    n_shards, total = reduce_partitions(shards.select("y", "x"), walk)
+    return total / n_shards
+
+
+def _record(
+    history: list[Progress],
+    epoch: int,
+    step_no: int,
+    weights: np.ndarray,
+    tallies: dict[str, Tally],
+    patience: Patience | None,
+) -> bool:
+    """Append a step to the history and tell whether training should stop. Step 0 takes no part in stalls."""
+    progress = Progress(epoch, step_no, weights, tallies[TRAIN], tallies[VALID])
+    if patience:
+        recent = [*history[-patience.stalls - patience.window :], progress]
+        progress = progress._replace(n_stalls=patience.run_of_stalls([p.valid.loss for p in recent if p.step_no]))
+    history.append(progress)
+    return bool(patience) and progress.n_stalls >= patience.stalls

@@ -1,0 +1,130 @@
+"""The arithmetic of the image network on one batch of pictures, for use inside tasks.
+
+Three 3x3 convolutions with padding 1, of which the first and third are followed by 2x2 max-pooling, and three
+dense layers. Every layer but the last ends in a ReLU. Activations are laid out as (channel, row, column,
+picture), which turns each layer into one matrix product.
+"""
+
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+N_CONVOLUTIONS = 3
+POOLED_LAYERS = (0, 2)
+
+Layers = list[tuple[np.ndarray, np.ndarray]]
+
+
+class Architecture(NamedTuple):
+    """The sizes of a network. ``side``, the width and height of a picture, is a multiple of 4."""
+
+    side: int = 28
+    channels: tuple[int, int, int] = (10, 5, 16)
+    hidden: tuple[int, int] = (256, 64)
+    n_classes: int = 10
+
+    @property
+    def shapes(self) -> list[tuple[int, int]]:
+        """Each layer's number of outputs, and of weights per output: by input, kernel row and kernel column."""
+        flat = self.channels[-1] * (self.side // 4) ** 2
+        convolutions = [(outputs, 9 * inputs) for inputs, outputs in pairwise((1, *self.channels))]
+        return convolutions + [pair[::-1] for pair in pairwise((flat, *self.hidden, self.n_classes))]
+
+    @property
+    def n_parameters(self) -> int:
+        """The number of weights and biases."""
+        return sum(outputs * (inputs + 1) for outputs, inputs in self.shapes)
+
+    def layers(self, parameters: np.ndarray) -> Layers:
+        """Each layer's weights and biases, as views into one flat vector."""
+        sizes = [size for outputs, inputs in self.shapes for size in (outputs * inputs, outputs)]
+        parts = np.split(parameters, np.cumsum(sizes)[:-1])
+        return [(parts[2 * n].reshape(shape), parts[2 * n + 1]) for n, shape in enumerate(self.shapes)]
+
+    def initial_parameters(self, seed: int) -> np.ndarray:
+        """Seeded weights that keep the variance of ReLU layers steady (He et al., 2015), and zero biases."""
+        parameters, random = np.zeros(self.n_parameters, np.float32), np.random.default_rng(seed)
+        for weights, _ in self.layers(parameters):
+            weights[:] = random.normal(0, np.sqrt(2 / weights.shape[1]), weights.shape)
+        return parameters
+
+
+def log_probabilities(layers: Layers, pictures: np.ndarray, tape: list | None = None) -> np.ndarray:
+    """The log-softmax of the class scores, one row per picture. ``tape`` records what the gradient needs."""
+    signal = pictures.transpose(1, 2, 0)[None]
+    for number, (weights, biases) in enumerate(layers):
+        shape, choices = signal.shape, None
+        if number < N_CONVOLUTIONS:
+            inputs = _patches(signal)
+            signal = (weights @ inputs).reshape(-1, *shape[1:])
+        else:
+            inputs = signal.reshape(-1, len(pictures))
+            signal = weights @ inputs
+        if number in POOLED_LAYERS:
+            # Pooling commutes with the bias and the ReLU, and leaves them a quarter of the values.
+            signal, choices = _pool(signal)
+        signal += biases.reshape(-1, *[1] * (signal.ndim - 1))
+        if number < len(layers) - 1:
+            np.maximum(signal, 0, out=signal)
+        if tape is not None:
+            tape.append((shape, inputs, choices, signal))
+    shifted = signal - signal.max(axis=0)
+    return (shifted - np.log(np.exp(shifted).sum(axis=0))).T
+
+
+def backpropagate(layers: Layers, gradients: Layers, pictures: np.ndarray, labels: np.ndarray) -> float:
+    """Fill ``gradients`` with those of the batch's mean cross-entropy, and return its summed cross-entropy."""
+    tape: list = []
+    logs, own = log_probabilities(layers, pictures, tape), (np.arange(len(labels)), labels)
+    errors = np.exp(logs)
+    errors[own] -= 1
+    flow = errors.T / len(labels)
+    for number, (shape, inputs, choices, outputs) in reversed(list(enumerate(tape))):
+        if number < len(layers) - 1:
+            flow = flow.reshape(outputs.shape) * (outputs > 0)
+        flow.reshape(len(flow), -1).sum(axis=1, out=gradients[number][1])
+        flow = (_unpool(flow, choices) if choices else flow).reshape(len(flow), -1)
+        np.matmul(flow, inputs.T, out=gradients[number][0])
+        if number:
+            flow = layers[number][0].T @ flow
+            flow = _merge_patches(flow, shape) if number < N_CONVOLUTIONS else flow
+    return -float(logs[own].sum())
+
+
+def _padded(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    channels, height, width, pictures = shape
+    return np.zeros((channels, height + 2, width + 2, pictures), dtype)
+
+
+def _patches(signal: np.ndarray) -> np.ndarray:
+    """One row per channel and kernel cell, holding the signal shifted by that cell."""
+    padded = _padded(signal.shape, signal.dtype)
+    padded[:, 1:-1, 1:-1] = signal
+    return sliding_window_view(padded, signal.shape[1:], axis=(1, 2, 3)).reshape(9 * len(signal), -1)
+
+
+def _merge_patches(flow: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    channels, height, width, _ = shape
+    shifted, padded = flow.reshape(channels, 3, 3, *shape[1:]), _padded(shape, flow.dtype)
+    for row, column in np.ndindex(3, 3):
+        padded[:, row : row + height, column : column + width] += shifted[:, row, column]
+    return padded[:, 1:-1, 1:-1]
+
+
+def _pool(signal: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """The maxima of 2x2 cells, and which row and column each one came from."""
+    upper, lower = signal[:, 0::2], signal[:, 1::2]
+    rows = np.maximum(upper, lower)
+    left, right = rows[:, :, 0::2], rows[:, :, 1::2]
+    return np.maximum(left, right), (upper >= lower, left >= right)
+
+
+def _unpool(flow: np.ndarray, choices: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    for axis in (2, 1):
+        wider = np.empty((*flow.shape[: axis + 1], 2, *flow.shape[axis + 1 :]), flow.dtype)
+        first, second = np.moveaxis(wider, axis + 1, 0)
+        np.subtract(flow, np.multiply(flow, choices[axis - 1], out=first), out=second)
+        flow = wider.reshape(*flow.shape[:axis], -1, *flow.shape[axis + 1 :])
+    return flow

@@ -1,0 +1,31 @@
+"""Random shards for parallel stochastic training.
+
+One Spark job per batch of 16 rows would be all overhead. Instead every task runs small-batch steps over its
+own shard, and the shards' weights are averaged after each epoch (McDonald, Hall and Mann, 2010). Shards and
+their order depend on row keys and the row count only, so results do not depend on the cluster.
+"""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.randomness import draw
+
+# More shards run faster, but longer shards learn more in an epoch. Both grow with the root of the row count.
+ROWS_PER_SHARD_SQUARED = 64
+
+
+def shard_count(n_rows: int) -> int:
+    """A power of two: 8 shards for 5,000 rows, 1,024 for 100 million."""
+    return 1 << (math.isqrt(max(n_rows // ROWS_PER_SHARD_SQUARED, 1)).bit_length() - 1)
+
+
+def into_shards(rows: DataFrame, n_shards: int, seed: int) -> DataFrame:
+    """Deal rows at random into one partition per shard, by their ``row_id``."""
+    return rows.repartitionById(n_shards, F.pmod(draw("shard", seed, "row_id"), F.lit(n_shards)).cast("int"))
+
+
+def in_epoch_order(shards: DataFrame, epoch: int, seed: int) -> DataFrame:
+    """Reshuffle every shard in place, which moves no rows between executors."""
+    return shards.sortWithinPartitions(draw("epoch", seed, F.lit(epoch), "row_id"))

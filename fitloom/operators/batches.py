@@ -1,0 +1,118 @@
+"""Dense arithmetic inside tasks: Arrow batches as NumPy arrays, and a tree that merges task summaries.
+
+A summary is a nest of dicts, tuples and arrays whose size depends on the model, never on the row count.
+"""
+
+import pickle
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# No task, and not the application either, merges more summaries than this.
+FAN_IN = 16
+_SUMMARY_SCHEMA = "task int, summary binary"
+
+Summary = Any
+Merge = Callable[[Summary, Summary], Summary]
+
+
+def to_vector(column: pa.Array) -> np.ndarray:
+    """A column of numbers or booleans as a NumPy vector; a null number becomes NaN."""
+    return column.to_numpy(zero_copy_only=False)
+
+
+def to_matrix(column: pa.Array) -> np.ndarray:
+    """A non-empty column of equally long arrays as a matrix with one row per array."""
+    lengths = to_vector(column.value_lengths())
+    if not (lengths == lengths[0]).all():
+        raise ValueError("All vectors must be present and of the same length.")
+    return to_vector(column.flatten()).reshape(len(column), lengths[0])
+
+
+def to_lists(matrix: np.ndarray, null_where: np.ndarray | None = None) -> pa.Array:
+    """The rows of a matrix as a column of arrays."""
+    values = pa.array(matrix.ravel(), mask=None if null_where is None else null_where.ravel())
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, values)
+
+
+def recut(blocks: Iterable[tuple[np.ndarray, ...]], size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Cut a stream of row-aligned arrays into blocks of exactly ``size`` rows; the last may be short."""
+    rest = None
+    for block in blocks:
+        if rest is not None:
+            block = tuple(np.concatenate(pair) for pair in zip(rest, block))
+        whole = len(block[0]) // size * size
+        for start in range(0, whole, size):
+            yield tuple(array[start : start + size] for array in block)
+        rest = tuple(array[whole:] for array in block) if whole < len(block[0]) else None
+    if rest is not None:
+        yield rest
+
+
+def add(left: Summary, right: Summary) -> Summary:
+    """Add two summaries entry by entry. Dicts need not have the same keys."""
+    if isinstance(left, dict):
+        return left | {key: add(left[key], value) if key in left else value for key, value in right.items()}
+    if isinstance(left, tuple):
+        return tuple(add(*pair) for pair in zip(left, right, strict=True))
+    return left + right
+
+
+def reduce_batches(
+    rows: DataFrame, summarize: Callable[[pa.RecordBatch], Summary], merge: Merge = add
+) -> Summary | None:
+    """Summarize every Arrow batch of ``rows`` and merge the summaries. None if there are no rows."""
+    return reduce_partitions(rows, lambda batches: _merge_all(map(summarize, batches), merge), merge)
+
+
+def reduce_partitions(
+    rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], Summary | None], merge: Merge = add
+) -> Summary | None:
+    """Summarize every partition as a stream of batches and merge the summaries, in partition order.
+
+    The fixed order makes floating-point results repeatable. Counting the partitions runs any shuffle that
+    ``rows`` end in, so cache or checkpoint such rows first.
+    """
+
+    def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = summarize(batch for batch in batches if batch.num_rows)
+        # A Python worker is only reused if it has read all of its input.
+        deque(batches, maxlen=0)
+        yield from _pack(summary)
+
+    def merge_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _pack(_merge_all(_unpack(batches), merge))
+
+    summaries = rows.mapInArrow(summarize_task, _SUMMARY_SCHEMA)
+    tasks = rows.rdd.getNumPartitions()
+    while tasks > FAN_IN:
+        tasks = -(-tasks // FAN_IN)
+        summaries = (
+            summaries.repartitionById(tasks, F.expr(f"int(task div {FAN_IN})"))
+            .sortWithinPartitions("task")
+            .mapInArrow(merge_task, _SUMMARY_SCHEMA)
+        )
+    return _merge_all(_unpack(summaries.toArrow().to_batches()), merge)
+
+
+def _merge_all(summaries: Iterator[Summary], merge: Merge) -> Summary | None:
+    first = next(summaries, None)
+    return None if first is None else reduce(merge, summaries, first)
+
+
+def _pack(summary: Summary | None) -> Iterator[pa.RecordBatch]:
+    if summary is not None:
+        task = pa.array([TaskContext.get().partitionId()], pa.int32())
+        yield pa.record_batch({"task": task, "summary": [pickle.dumps(summary, pickle.HIGHEST_PROTOCOL)]})
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Summary]:
+    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["summary"])

@@ -1,0 +1,23 @@
+"""Moving small results, such as statistics and coefficients, between Spark and Python."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+    """A table of Python rows. Going through Arrow tells the optimizer its exact size."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """Collect a table that must be small, and fail rather than truncate it when it is not."""
+    found = rows.limit(limit + 1).collect()
+    if len(found) > limit:
+        raise ValueError(f"Expected at most {limit} {what}.")
+    return found

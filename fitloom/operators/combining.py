@@ -1,0 +1,68 @@
+"""Putting separately stored rows together by their keys, never by their storage order.
+
+The joins are plain equi-joins of two shuffled sides, the shape whose hot keys adaptive execution splits.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.operators.lookup import attach
+
+
+class Matched(NamedTuple):
+    """The rows that a join produced, and what found no partner."""
+
+    rows: DataFrame
+    unmatched: DataFrame
+
+
+def align_by_row_id(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key of either table, with the flags ``in_left`` and ``in_right``."""
+    paired = left.withColumn("in_left", F.lit(True)).join(
+        right.withColumn("in_right", F.lit(True)), list(keys), "full"
+    )
+    return paired.fillna(False, ["in_left", "in_right"])
+
+
+def gather_by_order(rows: DataFrame, order: DataFrame, keys: Sequence[str]) -> Matched:
+    """One row per ``order`` entry that names a row, so rows may repeat or drop out.
+
+    The entries that name no row are unmatched.
+    """
+    return Matched(order.join(rows, list(keys)), order.join(rows, list(keys), "left_anti"))
+
+
+def attach_group_attribute(encoded: DataFrame, originals: DataFrame, key: str, attribute: str) -> Matched:
+    """Give encoded rows their original ``attribute`` back. The groups they lack are unmatched."""
+    rows = encoded.join(originals.select(key, attribute), key, "left")
+    groups = originals.select(attribute).dropna().distinct()
+    return Matched(rows, groups.join(rows.select(attribute).distinct(), attribute, "left_anti"))
+
+
+def union_labeled_classes(
+    negatives: DataFrame, positives: DataFrame, number: str, sizes: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Stack two classes with ``label`` 0 and 1, continuing the negatives' row ``number`` in the positives.
+
+    ``sizes`` holds each group's ``n_negatives``. Groups that it lacks are left out.
+    """
+    stacked = negatives.withColumn("label", F.lit(0)).unionByName(positives.withColumn("label", F.lit(1)))
+    return (
+        attach(stacked, sizes.select(*by, "n_negatives"), by, "inner")
+        .withColumn(number, F.col(number) + F.col("label") * F.col("n_negatives"))
+        .drop("n_negatives")
+    )
+
+
+def move_to_labeled(
+    labeled: DataFrame, pool: DataFrame, selection: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """Move the selected rows from the pool to the labeled set.
+
+    Only rows still in the pool move, so applying a selection a second time changes nothing.
+    """
+    chosen = selection.select(key)
+    return labeled.unionByName(pool.join(chosen, key, "left_semi")), pool.join(chosen, key, "left_anti")

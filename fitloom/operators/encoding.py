@@ -1,0 +1,90 @@
+"""Encoding text categories as numbers.
+
+A fitted encoding is a table with one row per ``feature`` and ``category``. It may be as large as the data,
+so it is never collected, and it is broadcast only when it was measured to be small.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from fitloom.functions.sql_text import quoted
+from fitloom.operators.lookup import Lookup, attach
+from fitloom.operators.partitioning import bucket_count
+from fitloom.operators.ranking import with_bucketed_position, with_sorted_position
+
+_DIGITS = 10**18
+
+
+def _categories(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    long = rows.unpivot(list(keep), list(map(quoted, columns)), "feature", "category")
+    return long.where(F.col("category").isNotNull())
+
+
+def _with_codes(rows: DataFrame, encoding: Lookup, outputs: dict[str, str]) -> DataFrame:
+    """Add each column's ``code`` under the name in ``outputs``; null for null and unseen categories."""
+    for column, output in outputs.items():
+        codes = encoding.derive(
+            lambda table: table.where(F.col("feature") == column).select(
+                F.col("category").alias("_category"), F.col("code").alias(output)
+            )
+        )
+        rows = codes.attach(rows.withColumn("_category", F.col(quoted(column))), ["_category"]).drop("_category")
+    return rows
+
+
+def fit_vocabulary(rows: DataFrame, columns: Sequence[str]) -> Lookup:
+    """Give every category a ``code`` from 0, by column and then by value in code point order."""
+    found = _categories(rows, columns).distinct()
+    found = found.withColumn("place", F.array_position(F.lit(list(columns)), F.col("feature")))
+    numbered = with_sorted_position(found, ["place", "category"])
+    return Lookup.measure(numbered.select("feature", "category", F.col("pos").cast("int").alias("code")))
+
+
+def one_hot_encode(rows: DataFrame, columns: Sequence[str], vocabulary: Lookup) -> DataFrame:
+    """Add sparse indicators: ``n_indicators``, and the ``hot_indexes`` and ``hot_names`` that are 1."""
+    outputs = {name: f"_code_{place}" for place, name in enumerate(columns)}
+    names = [
+        F.when(F.isnotnull(code), F.concat(F.lit(f"{name}_"), quoted(name))) for name, code in outputs.items()
+    ]
+    indicators = {
+        "n_indicators": F.lit(vocabulary.table.count()).cast("int"),
+        "hot_indexes": F.array_compact(F.array(*outputs.values())),
+        "hot_names": F.array_compact(F.array(*names)),
+    }
+    return _with_codes(rows, vocabulary, outputs).withColumns(indicators).drop(*outputs.values())
+
+
+def fit_target_ranks(rows: DataFrame, columns: Sequence[str], label: str) -> Lookup:
+    """Rank each column's categories by their mean 0/1 ``label``; ties share the lowest ``code``."""
+    categories = Lookup.measure(
+        _categories(rows.dropna(subset=[label]), columns, keep=[label])
+        .groupBy("feature", "category")
+        .agg(F.count("*").alias("n_rows"), F.sum(label).alias("n_positive"))
+        .withColumns({"mean_label": F.expr("n_positive / n_rows"), "level": _exact_mean()})
+    )
+    output = ["feature", "category", "n_rows", "mean_label"]
+    if categories.is_small:
+        rank = F.rank().over(Window.partitionBy("feature").orderBy("level"))
+        return categories.derive(lambda table: table.select(*output, rank.cast("bigint").alias("code")))
+    # Most rare categories tie at 0 or 1, so ties are counted first and only distinct means are ranked.
+    levels = categories.table.groupBy("feature", "level").count()
+    bucket = F.floor(F.col("level.leading") / _DIGITS * bucket_count(rows.sparkSession))
+    ranks = with_bucketed_position(levels, bucket, ["level"], by=["feature"], weight="count")
+    codes = ranks.select("feature", "level", (F.col("pos") + 1).alias("code"))
+    return Lookup.measure(attach(categories.table, codes, ["feature", "level"]).select(*output, "code"))
+
+
+def _exact_mean() -> Column:
+    """The first 36 decimals of the mean, which tell apart any two fractions of row counts."""
+    scaled = f"cast(n_positive AS decimal(19, 0)) * {_DIGITS}BD"
+    rest = f"cast(({scaled}) % n_rows AS decimal(19, 0)) * {_DIGITS}BD"
+    return F.expr(f"named_struct('leading', ({scaled}) div n_rows, 'trailing', ({rest}) div n_rows)")
+
+
+def target_rank_encode(rows: DataFrame, columns: Sequence[str], ranks: Lookup) -> DataFrame:
+    """Replace each column by its category's rank; null for null and unseen categories."""
+    outputs = {name: f"_code_{place}" for place, name in enumerate(columns)}
+    coded = _with_codes(rows, ranks, outputs)
+    return coded.select(*(F.col(quoted(outputs.get(name, name))).alias(name) for name in rows.columns))

@@ -1,0 +1,80 @@
+"""Joining fitted statistics back onto the rows they describe.
+
+A table with one row per group is usually tiny, but nothing bounds the number of groups, and one group may
+hold much of the data. So its size is measured: a small table is broadcast, and a large one is joined with
+the hot keys salted.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType
+
+from fitloom.functions.numeric import number_array
+from fitloom.functions.sql_text import quoted
+from fitloom.operators.bounded import collect_bounded
+from fitloom.operators.partitioning import bucket_count, hot_keys
+from fitloom.storage import checkpoint
+
+BROADCAST_BYTES = 32 << 20
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A computed table and whether it was measured to be small enough to broadcast."""
+
+    table: DataFrame
+    is_small: bool
+
+    @classmethod
+    def measure(cls, table: DataFrame) -> "Lookup":
+        """Compute ``table`` once, adding up its bytes along the way."""
+        row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in table.schema)
+        size = Observation()
+        table = checkpoint(table.observe(size, F.expr(f"sum({row_bytes})").alias("bytes")))
+        return cls(table, (size.get["bytes"] or 0) <= BROADCAST_BYTES)
+
+    def derive(self, change: Callable[[DataFrame], DataFrame]) -> "Lookup":
+        """Filter or project the table without measuring it again. ``change`` must add no rows."""
+        return Lookup(change(self.table), self.is_small)
+
+    def attach(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+        """Add the table's other columns to ``rows`` by a left or inner join."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(on), how)
+        is_hot = hot_keys(rows, on)
+        if is_hot is None:
+            return rows.join(self.table.hint("merge"), list(on), how)
+        salts = F.when(is_hot, bucket_count(rows.sparkSession)).otherwise(1)
+        # The partition number spreads even identical rows, which a hash of their values would not.
+        salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Add the columns of a per-group ``table`` to ``rows``. Without keys its one row becomes literals."""
+    if on:
+        return Lookup.measure(table).attach(rows, on, how)
+    found = collect_bounded(table, 1, "row in a table without keys")
+    values = found[0] if found else [None] * len(table.columns)
+    return rows.withColumns(
+        {field.name: _literal(value).cast(field.dataType) for field, value in zip(table.schema, values)}
+    )
+
+
+def _literal(value: object) -> Column:
+    return number_array(value) if isinstance(value, list) else F.lit(value)
+
+
+def _bytes_sql(value: str, data_type: DataType) -> str:
+    """An upper estimate of the bytes that one value takes."""
+    if isinstance(data_type, (StringType, BinaryType)):
+        return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, AtomicType):
+        return "16L"
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        return f"24L + 9L * coalesce(array_size({value}), 0)"
+    return f"16L + 8L * coalesce(octet_length(to_json({value})), 0)"

@@ -1,0 +1,118 @@
+"""Scores of predictions. ``by`` columns let one scan score many models, folds or groups.
+
+Truth and prediction are keyword-only, because swapping them silently turns recall into precision. Rows in
+which either is null do not count, and a fraction with a zero denominator is 0.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.numeric import ratio, snap_to_zero
+from fitloom.functions.vectors import argmax, cross_entropy
+from fitloom.operators.bounded import small_table
+from fitloom.operators.lookup import attach
+from fitloom.storage import checkpoint
+
+CELLS = ("tp", "fp", "fn", "tn")
+GAP_TOLERANCE = 1e-9
+
+
+def regression_error(rows: DataFrame, *, truth: Column, prediction: Column, by: Sequence[str] = ()) -> DataFrame:
+    """``n_rows``, the mean squared error ``mse`` and its root ``rmse``."""
+    squared = (prediction - truth) * (prediction - truth)
+    errors = rows.groupBy(*by).agg(F.count(squared).alias("n_rows"), F.avg(squared).alias("mse"))
+    return errors.withColumn("rmse", F.sqrt("mse"))
+
+
+def hinge(*, truth: Column, margin: Column) -> Column:
+    """max(0, 1 - truth * margin) for a truth of -1 or 1. Unlike ``greatest``, it keeps null as null."""
+    shortfall = 1 - truth * margin
+    return F.when(shortfall < 0, 0.0).otherwise(shortfall)
+
+
+def cross_entropy_loss(rows: DataFrame, *, truth: Column, scores: Column, by: Sequence[str] = ()) -> DataFrame:
+    """``n_rows``, ``mean_loss`` and ``accuracy`` of class scores; ``truth`` is a place in ``scores``."""
+    loss = cross_entropy(scores, truth)
+    return rows.groupBy(*by).agg(
+        F.count(loss).alias("n_rows"),
+        F.avg(loss).alias("mean_loss"),
+        F.avg((argmax(scores) == truth).cast("double")).alias("accuracy"),
+    )
+
+
+def confusion_matrix(
+    rows: DataFrame, *, truth: Column, predictions: Mapping[str, Column], labels: Sequence[int]
+) -> DataFrame:
+    """``n_rows`` per ``model``, ``actual`` and ``predicted`` label, over the full grid with zeros included."""
+    guesses = [F.struct(F.lit(name).alias("model"), p.alias("predicted")) for name, p in predictions.items()]
+    observed = rows.select(F.inline(F.array(*guesses)), truth.alias("actual"), F.lit(1).alias("n"))
+    grid = small_table(
+        rows.sparkSession,
+        [(name, predicted, actual, 0) for name in predictions for predicted in labels for actual in labels],
+        "model string, predicted int, actual int, n int",
+    )
+    return (
+        observed.where(F.col("actual").isin(*labels) & F.col("predicted").isin(*labels))
+        .unionByName(grid)
+        .groupBy("model", "actual", "predicted")
+        .agg(F.sum("n").alias("n_rows"))
+    )
+
+
+def confusion_cells(*, truth: Column, prediction: Column, weight: Column | None = None) -> list[Column]:
+    """The aggregates ``tp``, ``fp``, ``fn`` and ``tn`` of a boolean truth and prediction."""
+    cases = (truth & prediction, ~truth & prediction, truth & ~prediction, ~truth & ~prediction)
+    size = F.lit(1) if weight is None else weight
+    return [F.coalesce(F.sum(F.when(case, size)), F.lit(0)).alias(cell) for cell, case in zip(CELLS, cases)]
+
+
+def confusion_counts(
+    rows: DataFrame, *, truth: Column, prediction: Column, by: Sequence[str] = (), weight: Column | None = None
+) -> DataFrame:
+    """The four confusion counts per group, with all the scores of :func:`with_scores`."""
+    return with_scores(rows.groupBy(*by).agg(*confusion_cells(truth=truth, prediction=prediction, weight=weight)))
+
+
+def with_scores(counts: DataFrame) -> DataFrame:
+    """Add to confusion counts ``n_scored``, ``accuracy``, ``pos_precision``, ``tpr``, ``fpr`` and ``tss``.
+
+    ``tpr`` is the recall, and the true skill statistic ``tss`` is ``tpr - fpr``.
+    """
+    tp, fp, fn, tn = map(F.col, CELLS)
+    n_scored, tpr, fpr = tp + fp + fn + tn, ratio(tp, tp + fn), ratio(fp, fp + tn)
+    return counts.withColumns(
+        {
+            "n_scored": n_scored,
+            "accuracy": ratio(tp + tn, n_scored),
+            "pos_precision": ratio(tp, tp + fp),
+            "tpr": tpr,
+            "fpr": fpr,
+            "tss": tpr - fpr,
+        }
+    )
+
+
+def equalized_odds(rates: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Compare the error rates of groups, given one row of :func:`with_scores` per group.
+
+    Adds ``tpr_gap`` and ``fpr_gap``, the distances from the unweighted mean over the groups of the same
+    ``within`` values, and the largest of each. A group without scored rows has no gaps and no say in the mean.
+    """
+    rates = checkpoint(rates)
+    is_scored = F.col("n_scored") > 0
+    summary = rates.where(is_scored).groupBy(*within).agg(
+        *(F.avg(rate).alias(f"mean_{rate}") for rate in ("tpr", "fpr")),
+        *(
+            snap_to_zero(F.greatest(F.max(rate) - F.avg(rate), F.avg(rate) - F.min(rate)), GAP_TOLERANCE).alias(
+                f"max_{rate}_gap"
+            )
+            for rate in ("tpr", "fpr")
+        ),
+    )
+    gaps = {
+        f"{rate}_gap": F.when(is_scored, snap_to_zero(F.expr(f"abs({rate} - mean_{rate})"), GAP_TOLERANCE))
+        for rate in ("tpr", "fpr")
+    }
+    return attach(rates, summary, within).withColumns(gaps).drop("mean_tpr", "mean_fpr")

@@ -1,0 +1,44 @@
+"""Dividing work evenly among tasks, also when one key holds much of a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MAX_BUCKETS = 1 << 14
+# A key with fewer rows than this is never worth splitting.
+MIN_HOT_ROWS = 20_000
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """A power of two that gives every shuffle partition a few buckets."""
+    wanted = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(1 << (wanted - 1).bit_length(), MAX_BUCKETS)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that precedes heavy per-row work. Large scans stay as they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def range_bounds(rows: DataFrame, column: str) -> list[float]:
+    """Ascending values that cut a numeric column into buckets of about equal size."""
+    buckets = bucket_count(rows.sparkSession)
+    shares = F.expr(f"array({', '.join(f'{cut / buckets!r}D' for cut in range(1, buckets))})")
+    bounds = rows.agg(F.percentile_approx(column, shares, 8 * buckets)).first()[0]
+    return sorted(set(bounds or ()))
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for keys that hold more than one bucket's share of ``rows``, or None if no key does.
+
+    Keys are counted in a fixed number of hash cells, so the count needs almost no shuffle. A rare key that
+    shares a cell with a hot one passes the test too, which costs a little time and changes no result.
+    """
+    buckets = bucket_count(rows.sparkSession)
+    cell = F.pmod(F.xxhash64(*keys), F.lit(8 * buckets))
+    cells = rows.groupBy(cell.alias("cell")).count().collect()
+    limit = max(sum(size for _, size in cells) / buckets, MIN_HOT_ROWS)
+    hot = [number for number, size in cells if size > limit]
+    return cell.isin(hot) if hot else None

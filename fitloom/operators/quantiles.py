@@ -1,0 +1,134 @@
+"""Exact and estimated quantiles.
+
+Spark's exact ``percentile`` gathers every distinct value of a column in one task. Here exact answers come
+from histograms instead: each pass counts the values in the span that holds a wanted rank and narrows the
+span to one bin. A few scans suffice for any size, and only bin counts are shuffled.
+"""
+
+import math
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from typing import NamedTuple
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.sql_text import array_sql, finite_sql, number_sql, quoted
+from fitloom.operators.bounded import collect_bounded, small_table
+from fitloom.operators.profiling import per_column
+
+MAX_SERIES = 10_000
+# Bins that one pass returns, shared among the spans that are still open.
+BINS_PER_PASS = 1 << 16
+MIN_BINS, MAX_BINS = 16, 4096
+
+
+class OrderStatistics(NamedTuple):
+    """The size of every series, and the value at each wanted ``(series, rank)``."""
+
+    counts: dict[Hashable, int]
+    values: dict[tuple[Hashable, int], float]
+
+
+class _Span(NamedTuple):
+    """The ``size`` values of a series from ``low`` to ``high``, the first of which has ``first_rank``."""
+
+    series: Hashable
+    size: int
+    low: float
+    high: float
+    first_rank: int = 0
+
+
+def order_statistics(
+    values: DataFrame, choose_ranks: Callable[[dict[Hashable, int]], Mapping[Hashable, Iterable[int]]]
+) -> OrderStatistics:
+    """Find values by their rank, from 0, in a ``(series, value)`` table of a few numeric series.
+
+    ``choose_ranks`` receives the size of every series. Null values and ranks outside a series are left out.
+    """
+    values = values.where(F.col("value").isNotNull())
+    extents = values.groupBy("series").agg(F.count("*"), F.min("value"), F.max("value"))
+    whole = {row[0]: _Span(*row) for row in collect_bounded(extents, MAX_SERIES, "series or classes")}
+    counts = {series: span.size for series, span in whole.items()}
+    span_of = {
+        (series, rank): whole[series]
+        for series, ranks in choose_ranks(counts).items()
+        for rank in ranks
+        if 0 <= rank < counts.get(series, 0)
+    }
+    while open_spans := [span for span in dict.fromkeys(span_of.values()) if span.low < span.high]:
+        bins = _count_bins(values, open_spans)
+        for (series, rank), span in span_of.items():
+            if span in bins:
+                span_of[series, rank] = _narrow(span, bins[span], rank)
+    return OrderStatistics(counts, {target: span.low for target, span in span_of.items()})
+
+
+def _count_bins(values: DataFrame, spans: list[_Span]) -> dict[_Span, pd.DataFrame]:
+    """One histogram per span. A span with few possible values gets a bin for each."""
+    n_bins = min(max(BINS_PER_PASS // len(spans), MIN_BINS), MAX_BINS)
+    types = dict(values.dtypes)
+    table = small_table(
+        values.sparkSession,
+        [
+            (number, span.series, span.low, span.high, span.size <= n_bins or float(span.low) == float(span.high))
+            for number, span in enumerate(spans)
+        ],
+        f"span int, of {types['series']}, low {types['value']}, high {types['value']}, by_value boolean",
+    )
+    bins = (
+        values.join(F.broadcast(table), F.expr("series <=> `of` AND value >= low AND value <= high"))
+        .groupBy(
+            "span",
+            F.expr("if(by_value, value, NULL)").alias("exact"),
+            F.expr(f"if(by_value, NULL, width_bucket(value, low, high, {n_bins}))").alias("bin"),
+        )
+        .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .select("span", "n", "low", "high")
+    )
+    frame = bins.toArrow().to_pandas().sort_values("low")
+    return {spans[number]: histogram for number, histogram in frame.groupby("span")}
+
+
+def _narrow(span: _Span, bins: pd.DataFrame, rank: int) -> _Span:
+    ends = span.first_rank + bins["n"].to_numpy().cumsum()
+    place = ends.searchsorted(rank, side="right")
+    size, low, high = (bins[name].iat[place].item() for name in ("n", "low", "high"))
+    return _Span(span.series, size, low, high, ends[place].item() - size)
+
+
+def column_quantiles(rows: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """Exact, linearly interpolated quantiles of each column's finite values.
+
+    One row per column: ``column_name``, ``n_finite`` and ``quantiles``, which is null without values.
+    """
+    cells = array_sql(f"double({finite_sql(quoted(name))})" for name in columns)
+
+    def neighbours(counts: dict[int, int]) -> dict[int, list[int]]:
+        return {
+            series: [side(share * (n - 1)) for share in shares for side in (math.floor, math.ceil)]
+            for series, n in counts.items()
+        }
+
+    counts, found = order_statistics(rows.selectExpr(f"posexplode({cells}) AS (series, value)"), neighbours)
+
+    def interpolate(series: int, share: float) -> float:
+        place = share * (counts[series] - 1)
+        below, above = found[series, math.floor(place)], found[series, math.ceil(place)]
+        return below + (above - below) * (place - math.floor(place))
+
+    report = [
+        (name, counts.get(series, 0), [interpolate(series, s) for s in shares] if series in counts else None)
+        for series, name in enumerate(columns)
+    ]
+    return small_table(rows.sparkSession, report, "column_name string, n_finite bigint, quantiles array<double>")
+
+
+def approx_column_quantiles(
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[float], rank_error: float = 0.0005
+) -> DataFrame:
+    """Like :func:`column_quantiles` in one scan: actual values within ``rank_error`` of the wanted rank."""
+    value = f"double({finite_sql('{0}')})"
+    sketch = f"percentile_approx({value}, {array_sql(map(number_sql, shares))}, {math.ceil(1 / rank_error)})"
+    return per_column(rows, columns, {"n_finite": f"count({value})", "quantiles": sketch})

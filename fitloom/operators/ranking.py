@@ -1,0 +1,85 @@
+"""Exact row positions without sorting a whole group in one task.
+
+Rows are cut into buckets that follow the order. Each bucket is sorted on its own, and the sizes of the
+buckets before it give its offset. All functions add ``pos``, the place from 0, and ``n_rows``, the size
+of the row's group.
+"""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from fitloom.functions.numeric import count_at_most, number_array
+from fitloom.operators.partitioning import bucket_count, range_bounds
+from fitloom.storage import checkpoint
+
+
+def with_position(rows: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
+    """Number each group's rows by a numeric column that is unique within the group."""
+    bucket = count_at_most(F.col(order), range_bounds(rows, order))
+    return with_bucketed_position(rows, bucket, [order], by)
+
+
+def with_random_position(rows: DataFrame, draw: Column, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """Number each group's rows by a uniform bigint ``draw``, whose leading bits make even buckets."""
+    buckets = bucket_count(rows.sparkSession)
+    bucket = F.shiftright(draw, 65 - buckets.bit_length()) + buckets // 2
+    return with_bucketed_position(rows, bucket, [draw, key], by)
+
+
+def with_sorted_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number all rows by columns of any sortable type that are unique together."""
+    # Spark samples the range boundaries anew on every run, so the checkpoint pins them.
+    ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    return with_bucketed_position(ranged, F.col("_range"), order).drop("_range")
+
+
+def with_bucketed_position(
+    rows: DataFrame,
+    bucket: Column,
+    order: Sequence[Column | str],
+    by: Sequence[str] = (),
+    weight: str | None = None,
+) -> DataFrame:
+    """Number rows given a small ``bucket`` number that never falls along ``order``.
+
+    With ``weight``, a row stands for that many rows.
+    """
+    size = F.col(weight) if weight else F.lit(1)
+    # As fields of a struct, null group values compare equal in the join below.
+    cell = {"_bucket": bucket.cast("int")} | ({"_group": F.struct(*by)} if by else {})
+    rows = rows.withColumns(cell)
+    sizes = rows.groupBy(*cell).agg(F.sum(size).alias("_size"))
+    in_bucket = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("pos", F.sum(size).over(in_bucket) - size)
+    rows = _join_offsets(rows, sizes) if by else _inline_offsets(rows, sizes)
+    return rows.withColumn("pos", F.col("pos") + F.col("_offset")).drop("_offset", *cell)
+
+
+def _join_offsets(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    group = Window.partitionBy("_group").orderBy("_bucket")
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = sizes.select(
+        "_bucket",
+        "_group",
+        (F.sum("_size").over(group) - F.col("_size")).alias("_offset"),
+        F.sum("_size").over(whole_group).alias("n_rows"),
+    )
+    return rows.drop("n_rows").join(offsets, ["_bucket", "_group"])
+
+
+def _inline_offsets(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    size_of = dict(sizes.collect())
+    offsets = [0, *accumulate(size_of.get(bucket, 0) for bucket in range(max(size_of, default=0) + 1))]
+    return rows.withColumns(
+        {"_offset": number_array(offsets)[F.col("_bucket")], "n_rows": F.lit(offsets[-1]).cast("bigint")}
+    )
+
+
+def top_rows(rows: DataFrame, order: Sequence[Column], k: int, number: str) -> DataFrame:
+    """The first ``k`` rows in ascending ``order``, numbered from 1. Meant for short reports."""
+    top = rows.select(F.struct(*order).alias("order"), F.struct("*").alias("row")).orderBy("order").limit(k)
+    ranked = top.agg(F.sort_array(F.collect_list(F.struct("order", "row"))).alias("top"))
+    return ranked.select(F.posexplode("top.row")).select((F.col("pos") + 1).alias(number), "col.*")

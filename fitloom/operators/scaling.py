@@ -1,0 +1,94 @@
+"""Z-scores and min-max scaling, as a fit that yields a table of statistics and a transform that uses it.
+
+The statistics are ordinary DataFrames, so they can be stored and applied to other rows. In every
+transform a value that is not finite, or has no statistics, becomes null, and a constant becomes 0.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.sql_text import array_sql, finite_sql, is_finite_sql, quoted
+from fitloom.operators.lookup import attach
+from fitloom.operators.profiling import FINITE_SUMMARY
+
+
+def fit_moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group, arrays of the ``means`` and population ``deviations`` of ``columns``."""
+    return _fit(rows, columns, by, means="mean_value", deviations="deviation")
+
+
+def fit_bounds(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group, arrays of the ``lows`` and ``highs`` of ``columns``."""
+    return _fit(rows, columns, by, lows="min_value", highs="max_value")
+
+
+def _fit(rows: DataFrame, columns: Sequence[str], by: Sequence[str], **statistics: str) -> DataFrame:
+    arrays = [
+        F.expr(array_sql(FINITE_SUMMARY[statistic].format(quoted(name)) for name in columns)).alias(output)
+        for output, statistic in statistics.items()
+    ]
+    return rows.groupBy(*by).agg(*arrays)
+
+
+def _scaled_sql(value: str, origin: str, unit: str) -> str:
+    return f"if({is_finite_sql(value)}, if({unit} = 0, 0D, ({value} - {origin}) / {unit}), NULL)"
+
+
+def standardize(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), moments: DataFrame | None = None
+) -> DataFrame:
+    """Replace ``columns`` by z-scores, using their own moments or ones from :func:`fit_moments`."""
+    moments = fit_moments(rows, columns, by) if moments is None else moments
+    scores = {
+        name: F.expr(_scaled_sql(quoted(name), f"means[{place}]", f"deviations[{place}]"))
+        for place, name in enumerate(columns)
+    }
+    return attach(rows, moments, by).withColumns(scores).drop("means", "deviations")
+
+
+def minmax_scale(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), bounds: DataFrame | None = None
+) -> DataFrame:
+    """Scale ``columns`` to (x - low) / (high - low), by their own bounds or ones from :func:`fit_bounds`."""
+    bounds = fit_bounds(rows, columns, by) if bounds is None else bounds
+    scaled = {
+        name: F.expr(_scaled_sql(quoted(name), f"lows[{place}]", f"(highs[{place}] - lows[{place}])"))
+        for place, name in enumerate(columns)
+    }
+    return attach(rows, bounds, by).withColumns(scaled).drop("lows", "highs")
+
+
+def fit_vector_bounds(rows: DataFrame, vector: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the ``lows`` and ``highs`` of every position of an array column."""
+    value = finite_sql("double(value)")
+    positions = (
+        rows.select(*by, F.posexplode_outer(vector).alias("place", "value"))
+        .groupBy(*by, "place")
+        .agg(F.expr(f"min({value}) AS low"), F.expr(f"max({value}) AS high"))
+        .where(F.col("place").isNotNull())
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "low", "high")))
+    return positions.groupBy(*by).agg(in_order["low"].alias("lows"), in_order["high"].alias("highs"))
+
+
+def minmax_scale_vectors(
+    rows: DataFrame, vector: str, by: Sequence[str] = (), bounds: DataFrame | None = None
+) -> DataFrame:
+    """Scale every position of an array column, by its own bounds or ones from :func:`fit_vector_bounds`.
+
+    Values are not clipped; ``n_outside`` counts those of a row that lie beyond their bounds.
+    """
+    bounds = fit_vector_bounds(rows, vector, by) if bounds is None else bounds
+    bounds = bounds.withColumn("spans", F.zip_with("highs", "lows", lambda high, low: high - low))
+    is_outside = f"{is_finite_sql('x')} AND (x < get(lows, i) OR x > get(highs, i))"
+    scaled = {
+        vector: f"transform({quoted(vector)}, (x, i) -> {_scaled_sql('x', 'get(lows, i)', 'get(spans, i)')})",
+        "n_outside": f"array_size(filter({quoted(vector)}, (x, i) -> {is_outside}))",
+    }
+    return (
+        attach(rows, bounds, by)
+        .withColumns({name: F.expr(sql) for name, sql in scaled.items()})
+        .drop("lows", "highs", "spans")
+    )

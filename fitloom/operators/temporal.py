@@ -1,0 +1,156 @@
+"""Look-back features: what an entity's events say as of a time, or over a window before it.
+
+Joining every anchor to the events in its window takes quadratic time for a busy entity. Instead, anchors are
+sorted in among the events and read off running aggregates, so the work is linear. The time line of a hot
+entity is cut into segments that are sorted apart; each then takes over the summaries of those before it.
+
+Events and anchors both have the entity column and ``at``, a time in whole microseconds. Events also have a
+non-null ``event_id``: rows with the same id are copies and count once, and the greater id is the later event
+at equal times. Anchor rows are distinct. An anchor without an entity sees no events.
+"""
+
+from collections.abc import Sequence
+from typing import Literal, NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.numeric import count_at_most
+from fitloom.functions.sql_text import array_sql, quoted
+from fitloom.functions.times import period_start
+from fitloom.operators.partitioning import hot_keys, range_bounds
+
+
+class Aggregate(NamedTuple):
+    """An output column: its name, how it combines values, and the SQL of one event's value.
+
+    Null values are passed over, and the result is null if no value is left.
+    """
+
+    name: str
+    kind: Literal["min", "max", "sum", "last"]
+    value: str
+
+
+class _Rules(NamedTuple):
+    """SQL for a kind of aggregate: over sorted rows, over unsorted rows, and of an earlier and later part."""
+
+    running: str
+    summary: str
+    combine: str
+
+
+_RULES = {
+    "min": _Rules("min({0})", "min({0})", "least({0}, {1})"),
+    "max": _Rules("max({0})", "max({0})", "greatest({0}, {1})"),
+    "sum": _Rules("sum({0})", "sum({0})", "coalesce({0} + {1}, {0}, {1})"),
+    "last": _Rules(
+        "last({0}, true)", "max_by({0}, if({0} IS NULL, NULL, struct(`at`, event_id)))", "coalesce({1}, {0})"
+    ),
+}
+
+
+def values_as_of(
+    events: DataFrame, anchors: DataFrame, entity: str, columns: Sequence[str], lags: Sequence[int]
+) -> DataFrame:
+    """Add ``as_of`` to the anchors: per lag, each column's latest non-null value that long before, or earlier.
+
+    ``as_of[i][j]`` belongs to ``lags[i]`` and ``columns[j]``.
+    """
+    probes = anchors.select(
+        entity, "at", F.struct("*").alias("anchor"), F.posexplode(F.lit(list(lags))).alias("lag_no", "lag")
+    ).select(entity, F.expr("`at` - lag AS `at`"), F.struct("anchor", "lag_no").alias("probe"))
+    latest = [Aggregate(f"_latest_{place}", "last", quoted(name)) for place, name in enumerate(columns)]
+    found = _running(events.select(entity, "at", "event_id", *map(quoted, columns)), probes, [entity], latest)
+    per_lag = F.expr(f"struct(probe.lag_no, {array_sql(a.name for a in latest)} AS latest)")
+    as_of = F.sort_array(F.collect_list(per_lag))["latest"].alias("as_of")
+    return found.groupBy(F.col("probe.anchor").alias("anchor")).agg(as_of).select("anchor.*", "as_of")
+
+
+def trailing_aggregates(
+    events: DataFrame, anchors: DataFrame, entity: str, aggregates: Sequence[Aggregate], far: int, near: int
+) -> DataFrame:
+    """Add aggregates of the events from ``far`` to ``near`` microseconds before each anchor, ends included.
+
+    Time is tiled in periods as long as the window. A window is then the end of one tile, read backwards,
+    and the start of the next, read forwards (van Herk, 1992).
+    """
+    if far <= near or any(aggregate.kind == "last" for aggregate in aggregates):
+        raise ValueError("A trailing window needs a positive length and min, max or sum aggregates.")
+
+    def in_both_directions(rows: DataFrame, backwards_at: Column, forwards_at: Column) -> DataFrame:
+        views = [
+            F.struct(
+                period_start(at, far - near).alias("_tile"), F.lit(sign).alias("_sign"), (at * sign).alias("at")
+            )
+            for sign, at in ((-1, backwards_at), (1, forwards_at))
+        ]
+        return rows.select(*(quoted(name) for name in rows.columns if name != "at"), F.inline(F.array(*views)))
+
+    at = F.col("at")
+    halves = _running(
+        in_both_directions(events, at, at),
+        in_both_directions(anchors.select(entity, "at", F.struct("*").alias("probe")), at - far, at - near),
+        [entity, "_tile", "_sign"],
+        aggregates,
+    )
+    merged = [F.expr(f"{a.kind}({a.name}) AS {a.name}") for a in aggregates]
+    return halves.groupBy("probe").agg(*merged).select("probe.*", *(a.name for a in aggregates))
+
+
+def _running(
+    events: DataFrame, probes: DataFrame, keys: Sequence[str], aggregates: Sequence[Aggregate]
+) -> DataFrame:
+    """For every ``probe``, the aggregates of the events with its keys at or before its time."""
+    timeline = events.dropna(subset=list(keys)).unionByName(probes, allowMissingColumns=True)
+    is_hot = hot_keys(timeline, keys)
+    if is_hot is None:
+        return _scan_segments(timeline, keys, aggregates)
+
+    bounds = range_bounds(timeline.where(is_hot), "at")
+    segment = count_at_most(F.col("at"), bounds)
+    # Any number of events may share the instant of a bound. They join the summary of the segment that ends
+    # there and are never sorted, while probes at that instant open the next segment.
+    summary_segment = count_at_most(F.col("at") - F.col("probe").isNull().cast("int"), bounds)
+    sortable = timeline.where(~is_hot | (segment == summary_segment))
+    cell = [*keys, "_segment"]
+    local = _scan_segments(sortable.withColumn("_segment", F.when(is_hot, segment).otherwise(0)), cell, aggregates)
+    carried = _carry_forward(timeline.where(is_hot).withColumn("_segment", summary_segment), keys, aggregates)
+    combined = (f"{_RULES[a.kind].combine.format(f'_before{a.name}', a.name)} AS {a.name}" for a in aggregates)
+    return local.join(carried, cell, "left").selectExpr("probe", *combined)
+
+
+def _counts_copies(aggregates: Sequence[Aggregate]) -> bool:
+    return any(aggregate.kind == "sum" for aggregate in aggregates)
+
+
+def _event_value(aggregate: Aggregate) -> str:
+    return f"if(event_id IS NULL, NULL, {aggregate.value})"
+
+
+def _scan_segments(timeline: DataFrame, cell: Sequence[str], aggregates: Sequence[Aggregate]) -> DataFrame:
+    """The probes of a time line, with the running aggregates of their own segment."""
+    order = f"PARTITION BY {', '.join(map(quoted, cell))} ORDER BY `at`, event_id NULLS LAST"
+    if _counts_copies(aggregates):
+        is_copy = F.expr(f"event_id = lag(event_id) OVER ({order})")
+        timeline = timeline.withColumn("_is_copy", is_copy).where("_is_copy IS NOT TRUE")
+    running = (
+        f"{_RULES[a.kind].running.format(_event_value(a))} OVER ({order} ROWS UNBOUNDED PRECEDING) AS {a.name}"
+        for a in aggregates
+    )
+    return timeline.selectExpr(*map(quoted, cell), "probe", *running).where("probe IS NOT NULL")
+
+
+def _carry_forward(timeline: DataFrame, keys: Sequence[str], aggregates: Sequence[Aggregate]) -> DataFrame:
+    """For every segment, the aggregates of all earlier segments with the same keys."""
+    if _counts_copies(aggregates):
+        timeline = timeline.drop("probe").distinct()
+    summaries = timeline.groupBy(*keys, "_segment").agg(
+        *(F.expr(f"{_RULES[a.kind].summary.format(_event_value(a))} AS {a.name}") for a in aggregates)
+    )
+    earlier = (
+        f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY _segment "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    )
+    carried = (f"{_RULES[a.kind].running.format(a.name)} OVER ({earlier}) AS _before{a.name}" for a in aggregates)
+    return summaries.selectExpr(*map(quoted, keys), "_segment", *carried)

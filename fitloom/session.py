@@ -1,0 +1,26 @@
+"""A Spark session with the settings the library is tuned for."""
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column expression slows down the planning of wide tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(local_cores: int | None = None, local_memory: str = "8g") -> SparkSession:
+    """Join the cluster that ``spark-submit`` names, or run on ``local_cores`` cores of this machine."""
+    builder = SparkSession.builder.appName("fitloom").config(map=SETTINGS)
+    if local_cores:
+        builder = (
+            builder.master(f"local[{local_cores}]")
+            .config("spark.sql.shuffle.partitions", local_cores)
+            .config("spark.driver.memory", local_memory)
+        )
+    return builder.getOrCreate()

@@ -1,0 +1,67 @@
+"""Tables of binary files, either with their bytes inline or as paths into a file system.
+
+A file table has ``folder_id``, ``file_name`` and either ``content`` or ``path`` and ``length``. A file given
+by its path is never loaded whole: it is divided into pieces that different tasks read by byte range.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fitloom.operators.partitioning import bucket_count
+
+# A task reads this much of a file as one piece, in blocks that keep its memory small.
+PIECE_BYTES = 64 << 20
+BLOCK_BYTES = 4 << 20
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below ``folder`` as a file table, without reading them. ``folder_id`` is the parent's path."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.select(
+        F.regexp_replace("path", "/[^/]*$", "").alias("folder_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        "path",
+        "length",
+    )
+
+
+def file_handle(files: DataFrame) -> Column:
+    """What :func:`open_file` needs to open a row of ``files``, as one struct."""
+    return F.struct("content") if "content" in files.columns else F.struct("path", "length")
+
+
+def with_pieces(files: DataFrame, handle: str, piece_bytes: int) -> DataFrame:
+    """One row per ``piece`` of the ``n_pieces`` of each file. Inline content is always a single piece."""
+    if "content" in files.schema[handle].dataType.names:
+        return files.withColumns({"piece": F.lit(0), "n_pieces": F.lit(1)})
+    n_pieces = F.greatest(F.ceil(F.col(handle)["length"] / piece_bytes), F.lit(1)).cast("int")
+    pieces = files.withColumn("n_pieces", n_pieces).withColumn("piece", F.expr("explode(sequence(0, n_pieces - 1))"))
+    return pieces.repartition(bucket_count(files.sparkSession), handle, "piece")
+
+
+def open_file(handle: pa.StructScalar) -> pa.NativeFile:
+    """Open a file for random access, inside a task."""
+    if "content" in handle:
+        return pa.BufferReader(handle["content"].as_buffer())
+    location = handle["path"].as_py()
+    if location.startswith("file:"):
+        return pa.OSFile(location.removeprefix("file:"))
+    # Hadoop and Arrow name the same object store differently.
+    filesystem, path = pyarrow.fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+    return filesystem.open_input_file(path)
+
+
+def row_blocks(piece: int, n_pieces: int, n_rows: int, row_bytes: int) -> Iterator[range]:
+    """The row numbers that belong to one piece of a file, in blocks of bounded size."""
+    start, stop = n_rows * piece // n_pieces, n_rows * (piece + 1) // n_pieces
+    step = max(BLOCK_BYTES // max(row_bytes, 8), 1)
+    return (range(first, min(first + step, stop)) for first in range(start, stop, step))
+
+
+def file_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    """The rows of a task's batches, one at a time and without copying their contents."""
+    return (row for batch in batches for row in batch.to_struct_array())

@@ -1,0 +1,73 @@
+"""The input tables of the studies. Each is ``NAME.parquet``, a file or a folder, with a declared schema."""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+ABALONE_MEASURES = (
+    "shell_length",
+    "diameter",
+    "height",
+    "whole_weight",
+    "shucked_weight",
+    "viscera_weight",
+    "shell_weight",
+)
+
+# Magnetic measures of a solar region.
+REGION_MEASURES = tuple(
+    """usflux meangam meangbt meangbz meangbh meanjzd totusjz meanalp meanjzh
+    totusjh absnjzh savncpp meanpot totpot meanshr shrgt45 r_value area_acr""".split()
+)
+
+_CELL_PROPERTIES = """radius texture perimeter area smoothness compactness concavity concave_points symmetry
+    fractal_dimension""".split()
+TUMOUR_FEATURES = tuple(f"{name}_{summary}" for summary in ("mean", "se", "worst") for name in _CELL_PROPERTIES)
+
+
+def _doubles(names: tuple[str, ...]) -> str:
+    return ", ".join(f"{name} double" for name in names)
+
+
+SCHEMAS = {
+    "country_years": """entity string, code string, survey_year int, ladder_score double,
+        gdp_per_capita double, population bigint, continent string""",
+    "abalones": f"specimen_id bigint, {_doubles(ABALONE_MEASURES)}, rings int",
+    "flare_samples": """sample_id bigint, dataset string, sample_class string, region_id bigint,
+        peak_time timestamp_ntz, magnitude string, main_timechange array<double>, historical array<double>,
+        maxmin array<double>""",
+    "flare_order": "seq bigint, sample_id bigint",
+    "region_readings": f"""reading_id bigint, region_id bigint, observed_at timestamp_ntz,
+        received_at timestamp_ntz, {_doubles(REGION_MEASURES)}""",
+    "flare_events": """flare_id bigint, region_id bigint, peak_time timestamp_ntz, magnitude string,
+        activity_score double, received_at timestamp_ntz""",
+    "tumour_cases": f"case_id bigint, diagnosis string, {_doubles(TUMOUR_FEATURES)}, unnamed_32 double",
+    "garment_images": "image_id bigint, image_set string, pixels array<smallint>",
+    "garment_labels": "image_id bigint, class_id int",
+    "risk_screenings": """screening_id bigint, full_name string, first_name string, last_name string,
+        screening_date string, sex string, dob string, age int, age_cat string, race string,
+        juv_fel_count int, decile_score int, priors_count int, days_b_screening_arrest int, c_jail_in string,
+        c_case_number string, c_offense_date string, c_charge_degree string, c_charge_desc string,
+        is_recid int, num_r_cases int, r_charge_degree string, r_offense_date string, r_charge_desc string,
+        v_type_of_assessment string, v_decile_score int, v_score_text string, type_of_assessment string,
+        decile_score_1 int, score_text string""",
+    "csv_files": "file_id bigint, file_name string, content string",
+    "array_files": "folder_id bigint, file_name string, content binary",
+}
+
+
+def _escaped_path(folder: str, name: str) -> str:
+    """The table's path as a pattern that matches nothing else."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", f"{folder}/{name}")
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read the table ``name`` from ``folder``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{_escaped_path(folder, name)}.parquet")
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 4096) -> DataFrame:
+    """Read the table ``name`` as a stream of the files that it has and gains."""
+    # Spark only streams a path that is a folder or a pattern, and a table may be a single file.
+    pattern = f"{_escaped_path(folder, name)}.{{parquet}}"
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

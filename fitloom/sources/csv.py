@@ -1,0 +1,165 @@
+"""CSV input: large files with a declared schema, and tables of delivered files with their own headers.
+
+Fields are separated by commas and records by LF or CRLF. A double-quoted field may hold commas, line breaks
+and doubled quotes; if it is never closed, it ends with the file. Empty lines are not records, a byte order
+mark is skipped, and nothing is trimmed. Only built-in functions are used, so all of it works on streams.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from fitloom.functions.sql_text import quoted
+from fitloom.functions.text import DECIMAL, parse_number
+
+# The spellings of a missing value.
+MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
+TOO_LONG = "more fields than the header"
+
+# Possessive quantifiers keep matching linear and off the stack, however long a field is.
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_IN_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_QUOTED_FIELD = rf'(?s)^"({_IN_QUOTES})"?+(.*)'
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+class Field(NamedTuple):
+    """An output column and the header it comes from. ``repeat`` picks a later header of the same name."""
+
+    name: str
+    data_type: str
+    header: str
+    repeat: int = 0
+
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read files of any size whose columns are those of ``schema``, in its order, after a header line.
+
+    Missing tokens, mistyped numbers and the fields that a short record lacks become null.
+    """
+    declared = StructType.fromDDL(schema)
+    texts = spark.read.csv(
+        path,
+        StructType([StructField(field.name, StringType()) for field in declared]),
+        header=True,
+        multiLine=True,
+        escape='"',
+    )
+    return texts.select(
+        *(_typed(_present(F.col(quoted(f.name))), f.dataType.simpleString()).alias(f.name) for f in declared)
+    )
+
+
+def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files below ``folder`` as a table of ``file_id`` (the path), ``file_name`` and ``content``."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_path AS file_id", "_metadata.file_name", "value AS content")
+
+
+def scan_records(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Parse a table of files into one row per record: ``file_id``, ``record_no`` from 1, and ``fields``.
+
+    ``reject_reason`` is null for a sound record. Otherwise it says that the record is too long or which of
+    its numbers is mistyped, and ``record_text`` holds the record as it was delivered.
+    """
+    places = F.array(*(_place_in_header(field) for field in fields)).alias("places")
+    records = _records(files, ["file_id"], places).where(F.col("record_no") > 0)
+    texts = records.select(
+        "file_id",
+        "record_no",
+        "record_text",
+        "is_too_long",
+        *(_present(F.expr(f"get(fields, places[{n}])")).alias(f"text_{n}") for n in range(len(fields))),
+    )
+    values = texts.withColumns({f.name: _typed(F.col(f"text_{n}"), f.data_type) for n, f in enumerate(fields)})
+    reason = F.when(F.col("is_too_long"), TOO_LONG)
+    for n, field in enumerate(fields):
+        if field.data_type != "string":
+            is_mistyped = F.expr(f"text_{n} IS NOT NULL AND {quoted(field.name)} IS NULL")
+            reason = reason.when(is_mistyped, f"{field.name} is not of type {field.data_type}")
+    return values.withColumn("reject_reason", reason).select(
+        "file_id",
+        F.col("record_no").cast("bigint"),
+        *(quoted(field.name) for field in fields),
+        "reject_reason",
+        F.when(F.isnotnull("reject_reason"), F.col("record_text")).alias("record_text"),
+    )
+
+
+def infer_schemas(files: DataFrame) -> DataFrame:
+    """Per ``file_name`` and ``column_name``: ``n_present`` and ``n_missing`` fields and the ``inferred_type``.
+
+    A blank header is named ``Unnamed: i`` by its place and the k-th repeat of a name gets the suffix ``.k``.
+    Records longer than their header are skipped. A column without any value is taken to be double.
+    """
+    records = _records(files, ["file_name"], _column_names(F.col("header")).alias("names"))
+    # The header line stays in, uncounted, so that the columns of a file without records are listed too.
+    cells = records.select(
+        "file_name",
+        F.expr("record_no > 0 AND NOT is_too_long AS counts"),
+        F.inline_outer(F.arrays_zip("names", F.slice("fields", 1, F.size("names")).alias("field"))),
+    )
+    text = F.when(F.col("counts"), _present(F.col("field")))
+    # The types in order of width; a column has the widest type among its fields.
+    types = F.lit(["bigint", "double", "string"])
+    width = F.when(text.rlike(r"^-?[0-9]{1,18}\z"), 0).when(text.rlike(DECIMAL), 1).when(text.isNotNull(), 2)
+    return cells.groupBy("file_name", F.col("names").alias("column_name")).agg(
+        F.count(text).alias("n_present"),
+        (F.count_if("counts") - F.count(text)).alias("n_missing"),
+        types[F.coalesce(F.max(width), F.lit(1))].alias("inferred_type"),
+    )
+
+
+def _records(files: DataFrame, keep: Sequence[str], from_header: Column) -> DataFrame:
+    """One row per record, the header being record 0, with a value worked out once from each ``header``."""
+    content = F.col("content")
+    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    lines = files.select(*keep, F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "").alias("lines"))
+    return (
+        lines.withColumn("header", _split_fields(F.get("lines", 0)))
+        .select(*keep, "lines", from_header, F.size("header").alias("header_size"))
+        .select("*", F.posexplode_outer("lines").alias("record_no", "record_text"))
+        .where(F.col("record_no").isNotNull())
+        .withColumn("fields", _split_fields(F.col("record_text")))
+        .withColumn("is_too_long", F.size("fields") > F.col("header_size"))
+        .drop("lines", "header_size")
+    )
+
+
+def _split_fields(record: Column) -> Column:
+    def unquote(field: Column) -> Column:
+        inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+        plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), plain).otherwise(field)
+
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), F.transform(with_quotes, unquote)).otherwise(F.split(record, ","))
+
+
+def _place_in_header(field: Field) -> Column:
+    matches = F.transform("header", lambda name, place: F.when(name == field.header, place))
+    return F.get(F.array_compact(matches), field.repeat)
+
+
+def _column_names(header: Column) -> Column:
+    def name_at(name: Column, place: Column) -> Column:
+        repeat = F.size(F.filter(F.slice(header, 1, place), lambda earlier: earlier == name))
+        return (
+            F.when(name == "", F.concat(F.lit("Unnamed: "), place.cast("string")))
+            .when(repeat > 0, F.concat_ws(".", name, repeat.cast("string")))
+            .otherwise(name)
+        )
+
+    return F.transform(header, name_at)
+
+
+def _present(text: Column) -> Column:
+    return F.when(~text.isin(*MISSING_TOKENS), text)
+
+
+def _typed(text: Column, data_type: str) -> Column:
+    return text if data_type == "string" else parse_number(text, data_type)

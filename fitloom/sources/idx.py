@@ -1,0 +1,111 @@
+"""Labeled pictures from pairs of IDX files named ``SET_images`` and ``SET_labels``."""
+
+import struct
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.operators.batches import to_lists
+from fitloom.sources.binary_files import PIECE_BYTES, file_handle, file_rows, open_file, row_blocks, with_pieces
+
+IMAGE_SETS = ("train", "test")
+# The headers of the format: big-endian magic number and count, and for images the height and width.
+IMAGE_MAGIC, IMAGE_HEADER = 2051, ">4i"
+LABEL_MAGIC, LABEL_HEADER = 2049, ">2i"
+
+
+class Layout(NamedTuple):
+    """The size of a pair's pictures, or why the pair cannot be read."""
+
+    reject_reason: str | None
+    n_images: int = 0
+    height: int = 0
+    width: int = 0
+
+
+def scan_images(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """One row per picture of every sound pair in a file table.
+
+    Columns: ``folder_id``, ``image_set``, ``row_no`` from 0, ``height``, ``width``, ``class_id`` and ``pixels``.
+    """
+    pairs = _pairs(files, "inner")
+    schema = f"{_key_schema(pairs)}, row_no bigint, height int, width int, class_id int, pixels array<int>"
+    return with_pieces(pairs, "images", piece_bytes).mapInArrow(_decode, schema)
+
+
+def rejected_pairs(files: DataFrame) -> DataFrame:
+    """The pairs that give no rows because a file is absent or unsound, each with its ``reject_reason``."""
+    pairs = _pairs(files, "full")
+    return pairs.mapInArrow(_judge, f"{_key_schema(pairs)}, reject_reason string").dropna(subset="reject_reason")
+
+
+def _pairs(files: DataFrame, how: str) -> DataFrame:
+    def side(kind: str) -> DataFrame:
+        named = files.where(F.col("file_name").isin([f"{image_set}_{kind}" for image_set in IMAGE_SETS]))
+        image_set = F.substring_index("file_name", "_", 1).alias("image_set")
+        return named.select("folder_id", image_set, file_handle(files).alias(kind))
+
+    return side("images").join(side("labels"), ["folder_id", "image_set"], how)
+
+
+def _key_schema(pairs: DataFrame) -> str:
+    return f"folder_id {dict(pairs.dtypes)['folder_id']}, image_set string"
+
+
+def _read_header(handle: pa.StructScalar, magic: int, header: str) -> tuple[str | None, list[int]]:
+    """A file's fault, if it has one, and the sizes that its header states."""
+    if not handle.is_valid:
+        return "is absent", []
+    with open_file(handle) as file:
+        head, length = file.read(struct.calcsize(header)), file.size()
+    if len(head) < struct.calcsize(header):
+        return "lacks a full header", []
+    found, *sizes = struct.unpack(header, head)
+    if found != magic:
+        return "starts with a wrong magic number", sizes
+    if min(sizes) < 0 or length != len(head) + np.prod(sizes, dtype=object):
+        return "has another length than its header states", sizes
+    return None, sizes
+
+
+def _read_layout(pair: pa.StructScalar) -> Layout:
+    image_fault, image_sizes = _read_header(pair["images"], IMAGE_MAGIC, IMAGE_HEADER)
+    label_fault, label_sizes = _read_header(pair["labels"], LABEL_MAGIC, LABEL_HEADER)
+    if image_fault or label_fault:
+        return Layout(f"image file {image_fault}" if image_fault else f"label file {label_fault}")
+    if image_sizes[0] != label_sizes[0]:
+        return Layout("image and label counts differ")
+    return Layout(None, *image_sizes)
+
+
+def _read_block(handle: pa.StructScalar, header: str, rows: range, row_bytes: int) -> np.ndarray:
+    with open_file(handle) as file:
+        payload = file.read_at(len(rows) * row_bytes, struct.calcsize(header) + rows.start * row_bytes)
+    return np.frombuffer(payload, np.uint8).astype(np.int32).reshape(len(rows), row_bytes)
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pair in file_rows(batches):
+        _, n_images, height, width = _read_layout(pair)
+        for rows in row_blocks(pair["piece"].as_py(), pair["n_pieces"].as_py(), n_images, height * width):
+            yield pa.record_batch(
+                {
+                    "folder_id": pa.repeat(pair["folder_id"], len(rows)),
+                    "image_set": pa.repeat(pair["image_set"], len(rows)),
+                    "row_no": np.arange(rows.start, rows.stop),
+                    "height": np.full(len(rows), height, np.int32),
+                    "width": np.full(len(rows), width, np.int32),
+                    "class_id": _read_block(pair["labels"], LABEL_HEADER, rows, 1).ravel(),
+                    "pixels": to_lists(_read_block(pair["images"], IMAGE_HEADER, rows, height * width)),
+                }
+            )
+
+
+def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        reasons = pa.array([_read_layout(pair).reject_reason for pair in batch.to_struct_array()], pa.string())
+        yield batch.select(["folder_id", "image_set"]).append_column("reject_reason", reasons)

@@ -1,0 +1,131 @@
+"""Numeric NPY matrices as rows.
+
+Only the text header and plain numbers are ever read. A file that declares Python objects is rejected
+before its payload is touched, because unpickling it could run arbitrary code.
+"""
+
+import io
+import tokenize
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib import format as npy_format
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.operators.batches import to_lists
+from fitloom.sources.binary_files import PIECE_BYTES, file_handle, file_rows, open_file, row_blocks, with_pieces
+
+MAX_HEADER_BYTES = 1 << 20
+
+
+class Layout(NamedTuple):
+    """Where a matrix lies in its file, or why the file cannot be read."""
+
+    reject_reason: str | None
+    n_rows: int = 0
+    width: int = 0
+    element: np.dtype = np.dtype(float)
+    column_major: bool = False
+    offset: int = 0
+
+
+def scan_matrices(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """One row per matrix row of every readable ``.npy`` file in a file table.
+
+    Columns: ``folder_id``, ``file_name``, ``row_no`` from 0, and ``row_values`` as doubles, with null for NaN
+    and infinities. Byte order and memory layout make no difference, and a vector has one value per row.
+    """
+    matrices = _npy_files(files)
+    schema = f"{_key_schema(matrices)}, row_no bigint, row_values array<double>"
+    return with_pieces(matrices, "file", piece_bytes).mapInArrow(_decode, schema)
+
+
+def describe_matrices(files: DataFrame) -> DataFrame:
+    """One row per ``.npy`` file: its ``n_rows`` and ``width``, or the ``reject_reason``."""
+    matrices = _npy_files(files)
+    return matrices.mapInArrow(_describe, f"{_key_schema(matrices)}, n_rows bigint, width bigint, reject_reason string")
+
+
+def rejected_matrices(files: DataFrame) -> DataFrame:
+    """The ``.npy`` files that give no rows because they cannot be read, each with its ``reject_reason``."""
+    return describe_matrices(files).dropna(subset="reject_reason").drop("n_rows", "width")
+
+
+def _npy_files(files: DataFrame) -> DataFrame:
+    named = files.where(F.col("file_name").endswith(".npy"))
+    return named.select("folder_id", "file_name", file_handle(files).alias("file"))
+
+
+def _key_schema(files: DataFrame) -> str:
+    return f"folder_id {dict(files.dtypes)['folder_id']}, file_name string"
+
+
+def _read_layout(file: pa.NativeFile) -> Layout:
+    head = io.BytesIO(file.read(MAX_HEADER_BYTES))
+    readers = {(1, 0): npy_format.read_array_header_1_0, (2, 0): npy_format.read_array_header_2_0}
+    try:
+        read_header = readers[npy_format.read_magic(head)]
+    except (KeyError, ValueError):
+        return Layout("not an NPY file of version 1 or 2")
+    try:
+        shape, column_major, element = read_header(head, MAX_HEADER_BYTES)
+    except (ValueError, TypeError, SyntaxError, IndexError, RecursionError, MemoryError, tokenize.TokenError):
+        return Layout("malformed header")
+    if element.kind not in "fi" or element.itemsize not in (4, 8):
+        return Layout(f"unsupported element type {element.str}")
+    if len(shape) not in (1, 2) or not all(0 <= size < 2**63 for size in shape):
+        return Layout(f"unsupported shape {shape}")
+    n_rows, width = (*shape, 1)[:2]
+    if file.size() != head.tell() + n_rows * width * element.itemsize:
+        return Layout("payload length differs from the header")
+    return Layout(None, n_rows, width, element, column_major, head.tell())
+
+
+def _read_block(file: pa.NativeFile, layout: Layout, rows: range) -> np.ndarray:
+    def read(first: int, count: int) -> np.ndarray:
+        size = layout.element.itemsize
+        return np.frombuffer(file.read_at(count * size, layout.offset + first * size), layout.element)
+
+    block = np.empty((len(rows), layout.width))
+    if layout.column_major:
+        for column in range(layout.width):
+            block[:, column] = read(column * layout.n_rows + rows.start, len(rows))
+    else:
+        block.ravel()[:] = read(rows.start * layout.width, block.size)
+    return block
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in file_rows(batches):
+        with open_file(row["file"]) as file:
+            layout = _read_layout(file)
+            for rows in row_blocks(row["piece"].as_py(), row["n_pieces"].as_py(), layout.n_rows, 8 * layout.width):
+                block = _read_block(file, layout, rows)
+                yield pa.record_batch(
+                    {
+                        "folder_id": pa.repeat(row["folder_id"], len(rows)),
+                        "file_name": pa.repeat(row["file_name"], len(rows)),
+                        "row_no": np.arange(rows.start, rows.stop),
+                        "row_values": to_lists(block, null_where=~np.isfinite(block)),
+                    }
+                )
+
+
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        layouts = []
+        for handle in batch["file"]:
+            with open_file(handle) as file:
+                layouts.append(_read_layout(file))
+        yield pa.record_batch(
+            {
+                "folder_id": batch["folder_id"],
+                "file_name": batch["file_name"],
+                "n_rows": pa.array([layout.n_rows for layout in layouts], pa.int64()),
+                "width": pa.array([layout.width for layout in layouts], pa.int64()),
+                "reject_reason": pa.array([layout.reject_reason for layout in layouts], pa.string()),
+            }
+        )
