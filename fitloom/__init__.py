@@ -1,10 +1,5 @@
-"""Supervised learning on large tables with PySpark: ingest, clean, split, fit, select and audit."""
+"""Supervised learning on large tables with PySpark: ingest, clean, profile, split, fit, select and audit.
 
-import sys
-
-from pyspark import cloudpickle
-
-__version__ = "0.1.0"
-
-# The NumPy helpers that run inside tasks travel with those tasks, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+Every job is a function ``job(spark, data_dir, ..., output_dir=None)`` that reads the tables described in
+``fitloom.tables`` from ``data_dir``, writes its results under ``output_dir`` and returns the main one.
+"""

@@ -1 +1 @@
-"""Column expressions. None of them starts a Spark job."""
+"""Logic that many jobs share: data-quality rules, exact row numbering, skew handling and linear algebra."""

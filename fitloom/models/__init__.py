@@ -1,5 +1 @@
-"""Fitting and applying models.
-
-Every pass over the rows is a Spark job. Only summaries of the size of a model, such as a gradient or a
-covariance matrix, come back to the application.
-"""
+"""Jobs that fit models and score rows with them."""

@@ -1,84 +1,171 @@
-"""Unpenalized logistic regression by Newton's method, on the example tables of the margin trainers.
+"""Unpenalized logistic regression of the High risk band.
 
-Each iteration is one pass that sums the loss, its gradient and its curvature. That takes under ten passes
-where first-order methods take a hundred, and the curvature shows when there is no unique finite optimum.
+Newton's method needs under ten passes over the rows, where first-order solvers need dozens. It also shows when no
+optimum exists, instead of returning whatever large coefficients an iteration limit happens to stop at.
+
+The trainers work on ``signed`` vectors: an intercept term 1 and the features, negated for rows with label 0. Its
+product with the coefficients is the log-odds that the model gives to the row's own label.
 """
 
+from collections.abc import Iterator, Sequence
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from fitloom.models.margin import LOGISTIC
-from fitloom.operators.batches import reduce_batches, to_matrix, to_vector
-from fitloom.storage import cached
-
-MAX_PASSES = 100
-# Curvature below this share of a feature's own counts as none: the feature follows from the others.
-FLAT = 1e-12
-# While labels can be separated the weights keep growing by a noticeable share, however small the loss gets.
-SETTLED = 1e-4
-# The error in a mean loss that summing in floating point may cause.
-LOSS_NOISE = 1e-12
-
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-class Iteration(NamedTuple):
-    """The training loss and accuracy after an iteration, from 0 for the start."""
+from fitloom.functions.linalg import sum_over_partitions, to_matrix
+from fitloom.functions.rules import high_risk_label
+from fitloom.models.linear_svm import deal_into_shards, dot, sgd_epoch
+from fitloom.operators.splits import stratified_holdouts
 
-    iteration: int
-    log_loss: float
-    accuracy: float
+RECORD_FEATURES = ["age", "juv_fel_count", "priors_count", "days_b_screening_arrest"]
 
 
 class LogisticFit(NamedTuple):
-    """The best weights found. ``is_unique`` is false for constant or collinear features and separable labels."""
+    """The last coefficients, whether they are the only optimum, and rows of step number, mean loss and accuracy."""
 
-    weights: np.ndarray
+    coefficients: np.ndarray
+    is_unique_optimum: bool
     n_rows: int
-    is_unique: bool
-    history: list[Iteration]
-
-
-def fit_logistic(examples: DataFrame, width: int, tolerance: float = 1e-18) -> LogisticFit:
-    """Maximize the likelihood of ``y`` given ``x`` until a step would gain less than ``tolerance`` per row."""
-    weights, step, n_rows = np.zeros(width), np.zeros(width), 0
-    history: list[Iteration] = []
-    with cached(examples.select("y", "x")) as rows:
-        for _ in range(MAX_PASSES):
-            sums = _sum_derivatives(rows, weights + step)
-            if sums is None:
-                break
-            n_rows = sums[0]
-            loss, accuracy, pull, curvature = (total / n_rows for total in sums[1:])
-            if history and not loss <= history[-1].log_loss + LOSS_NOISE:
-                step = step / 2
-                continue
-            weights = weights + step
-            history.append(Iteration(len(history), float(loss), float(accuracy)))
-            if accuracy == 1:
-                break
-            step, has_full_rank = _newton_step(pull, curvature)
-            if step @ pull / 2 < tolerance:
-                has_settled = np.abs(step).max() <= SETTLED * (1 + np.abs(weights).max())
-                return LogisticFit(weights, n_rows, bool(has_full_rank and has_settled), history)
-    return LogisticFit(weights, n_rows, False, history)
-
-
-def _sum_derivatives(rows: DataFrame, weights: np.ndarray) -> tuple | None:
-    def sums(batch: pa.RecordBatch) -> tuple:
-        signed = to_matrix(batch["x"]) * to_vector(batch["y"])[:, None]
-        margins = signed @ weights
-        pulls = LOGISTIC.pull(margins)
-        curved = signed * np.sqrt(pulls * LOGISTIC.pull(-margins))[:, None]
-        return len(signed), LOGISTIC.value(margins).sum(), (margins > 0).sum(), pulls @ signed, curved.T @ curved
-
-    return reduce_batches(rows, sums)
-
-
-def _newton_step(pull: np.ndarray, curvature: np.ndarray) -> tuple[np.ndarray, bool]:
-    """Solve for the step with every feature scaled to unit curvature, leaving flat directions alone."""
-    units = np.sqrt(curvature.diagonal())
-    units[units == 0] = 1
-    step, _, rank, _ = np.linalg.lstsq(curvature / np.outer(units, units), pull / units, rcond=FLAT)
-    return step / units, rank == len(pull)
+    history: list[tuple[int, float, float]]
+
+
+def minmax_columns(fit_on: DataFrame, names: Sequence[str]) -> list[Column]:
+    """Each named column scaled to 0..1 by its extremes among the rows ``fit_on``. A constant column gives 0."""
+    lows, highs = fit_on.agg(F.struct(*map(F.min, names)), F.struct(*map(F.max, names))).first()
+    return [
+        F.lit(0.0) if low == high else (F.col(name) - float(low)) / float(high - low)
+        for name, low, high in zip(names, lows, highs)
+    ]
+
+
+def fit_by_newton(examples: DataFrame, width: int, max_steps: int = 60) -> LogisticFit:
+    """Maximize the likelihood of ``signed`` vectors of the given width, each standing for ``count`` rows.
+
+    Directions that the data does not determine, such as that of a constant feature, stay at 0.
+    """
+
+    def measure(coefficients: np.ndarray) -> np.ndarray:
+        def summarize(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            totals = np.zeros(3 + width + width**2)
+            for batch in batches:
+                signed, counts = to_matrix(batch["signed"]), batch["count"].to_numpy().astype(float)
+                log_odds = signed @ coefficients
+                losses = np.logaddexp(0, -log_odds)
+                misses = counts * np.exp(-log_odds - losses)
+                hessian = signed.T @ (signed * (misses * np.exp(-losses))[:, None])
+                totals += np.r_[counts.sum(), counts @ (log_odds > 0), counts @ losses, misses @ signed, hessian.ravel()]
+            return totals
+
+        return sum_over_partitions(examples, summarize, 3 + width + width**2)
+
+    examples.persist()
+    coefficients, step, history, is_unique_optimum = np.zeros(width), np.zeros(width), [], False
+    for _ in range(max_steps):
+        (n_rows, n_right, loss), gradient, hessian = np.split(measure(coefficients + step), [3, 3 + width])
+        if not n_rows:
+            break
+        if history and loss / n_rows > history[-1][1] + 1e-12:
+            step /= 2
+            continue
+        coefficients = coefficients + step
+        history.append((len(history), float(loss / n_rows), float(n_right / n_rows)))
+        if n_right == n_rows:
+            break  # The labels are separable: larger coefficients would always be better still.
+
+        # With a unit diagonal, the rank reflects dependence between the features and not their sizes.
+        hessian = hessian.reshape(width, width)
+        scale = np.sqrt(np.where(np.diag(hessian) > 0, np.diag(hessian), 1))
+        solution, _, rank, _ = np.linalg.lstsq(hessian / scale / scale[:, None], gradient / scale, rcond=1e-13)
+        step = solution / scale
+        if np.abs(step).max() <= 1e-7 * max(np.abs(coefficients).max(), 1):
+            coefficients, is_unique_optimum = coefficients + step, bool(rank == width)
+            break
+    examples.unpersist()
+    return LogisticFit(coefficients, is_unique_optimum, int(n_rows), history)
+
+
+def logistic_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit the High band on age and record to convergence. Without a unique finite optimum the result is null."""
+    screenings = spark.read.parquet(f"{data_dir}/risk_screenings.parquet")
+
+    # The features are small integers, so each pass reads their distinct combinations and not the table.
+    patterns = (
+        screenings.select(high_risk_label(F.col("score_text")).alias("label"), *RECORD_FEATURES)
+        .dropna()
+        .groupBy("label", *RECORD_FEATURES)
+        .count()
+        .persist()
+    )
+    sign = 2.0 * F.col("label") - 1
+    signed = F.array(sign, *(sign * value for value in minmax_columns(patterns, RECORD_FEATURES)))
+    terms = ["intercept", *RECORD_FEATURES]
+    fit = fit_by_newton(patterns.select(signed.alias("signed"), "count"), len(terms))
+    patterns.unpersist()
+
+    if fit.is_unique_optimum:
+        _, log_loss, _ = fit.history[-1]
+        rows = [(term, value, fit.n_rows, log_loss) for term, value in zip(terms, fit.coefficients.tolist())]
+    else:
+        rows = [(term, None, fit.n_rows, None) for term in terms]
+    model = spark.createDataFrame(rows, "term string, coef double, n_rows bigint, log_loss double")
+
+    if output_dir:
+        model.write.parquet(f"{output_dir}/logistic_model")
+    return model
+
+
+def cross_entropy_curve(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rate: float = 0.01,
+    epochs: int = 3,
+    seed: int = 21,
+) -> DataFrame:
+    """Train the same model by single-row stochastic steps, and show its loss and accuracy per epoch and split.
+
+    A stratified fifth is held out. Epoch 0 is the untrained model. A test loss that rises while the training loss
+    still falls means that there are too many epochs.
+    """
+    screenings = spark.read.parquet(f"{data_dir}/risk_screenings.parquet")
+
+    labeled = screenings.select("screening_id", high_risk_label(F.col("score_text")).alias("label"), *RECORD_FEATURES)
+    labeled = labeled.dropna()
+    split = stratified_holdouts(labeled, "screening_id", "label", [0, 1], {"test": Fraction(1, 5)}, seed)
+    shards, _ = deal_into_shards(split, "screening_id", labeled.count(), seed)
+    shards.persist()
+    trains, sign = F.col("split_name") == "train", 2.0 * F.col("label") - 1
+    signed = F.array(sign, *(sign * value for value in minmax_columns(shards.where(trains), RECORD_FEATURES)))
+    examples = shards.withColumn("signed", signed)
+
+    def step(coefficients: np.ndarray, batch: np.ndarray) -> np.ndarray:
+        misses = 0.5 - 0.5 * np.tanh(batch @ coefficients / 2)
+        return coefficients + rate / len(batch) * (misses @ batch)
+
+    models = [np.zeros(1 + len(RECORD_FEATURES))]
+    for epoch in range(epochs):
+        order = f"epoch {epoch}:{seed}"
+        models.extend(sgd_epoch(examples.where(trains), "screening_id", models[-1], step, 1, [None], order))
+
+    log_odds = F.col("log_odds")
+    curve = (
+        examples.select("split_name", "signed", F.posexplode(F.array(*map(F.lit, models))).alias("epoch", "model"))
+        .withColumn("log_odds", dot("signed", "model"))
+        .groupBy("epoch", "split_name")
+        .agg(
+            F.count("*").alias("n_rows"),
+            # log(1 + exp(-x)), arranged so that the exponent is never positive.
+            F.avg(F.log1p(F.exp(-F.abs(log_odds))) + F.greatest(-log_odds, F.lit(0.0))).alias("mean_loss"),
+            F.avg((log_odds > 0).cast("double")).alias("accuracy"),
+        )
+    )
+    curve = spark.createDataFrame(curve.toArrow())  # two rows per epoch, read before the cache is released
+    shards.unpersist()
+
+    if output_dir:
+        curve.write.parquet(f"{output_dir}/cross_entropy_curve")
+    return curve

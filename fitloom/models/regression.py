@@ -1,290 +1,318 @@
-"""Linear regression by least squares and by full-batch gradient descent.
+"""Least-squares and gradient-descent regression.
 
-Squared error depends on the rows only through their count, means and covariances. Spark gathers those in one
-scan, per fold if asked, and every fit, gradient step and validation score follows from them exactly. So
-100,000 steps, or seventy cross-validated models, cost the same single pass over the data.
+Squared error depends on the rows only through their count, means and covariances. Spark computes those in one
+scan, per fold where there are folds. Every fit, gradient step and held-out error then follows from matrices whose
+size is the number of columns, so ten thousand steps or seventy cross-validated models cost no further scan.
+
+In the moments passed around here the target is the last column. Coefficient vectors start with the intercept.
 """
 
 import math
-from collections.abc import Hashable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
+from operator import add
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.numeric import all_finite, number_array, weighted_sum
-from fitloom.functions.sql_text import quoted
-from fitloom.models.linear import INTERCEPT
-from fitloom.operators.batches import reduce_batches, to_vector
-from fitloom.operators.bounded import small_table
-from fitloom.operators.features import power_name
-from fitloom.operators.profiling import EDGE_TOLERANCE, finite_cells
+from fitloom.functions.linalg import Moments, collect_moments
+from fitloom.functions.partitioning import consecutive_fold, sorted_positions
+from fitloom.functions.rules import all_finite
+from fitloom.tables import AGE_PREDICTORS, SPECIMEN_MEASURES
 
-# Features whose correlation matrix has a smaller eigenvalue have no unique fit.
-SINGULAR_EIGENVALUE = 1e-10
-MAX_PARTS = 1_000
+N_FOLDS = 5
+CURVE_POINTS = 50
+# Features whose correlation matrix has a smaller eigenvalue than this count as linearly dependent.
+MIN_EIGENVALUE = 1e-10
+# The pairs of learning rate and step count that the studies try. Reports number them from 1.
+AGE_SETTINGS = [(0.1, 10), (0.01, 5), (0.01, 10), (0.01, 100), (0.0001, 10), (0.0001, 1000), (0.001, 10_000)]
+HAPPINESS_SETTINGS = [(0.1, 10), (0.01, 5), (0.01, 10), (0.01, 100), (0.0001, 10), (0.0001, 100_000), (1.0, 100)]
+QUADRATIC_TERMS = [*AGE_PREDICTORS, *(f"{name}_sq" for name in AGE_PREDICTORS)]
+# Per degree of the age model, its columns among the quadratic terms and rings.
+DEGREE_COLUMNS = {degree: [*range(degree * len(AGE_PREDICTORS)), len(QUADRATIC_TERMS)] for degree in (0, 1, 2)}
 
 
-class Descent(NamedTuple):
-    """A gradient descent setting."""
+def least_squares(moments: Moments) -> np.ndarray | None:
+    """The least-squares coefficients in z-scored units, or None if they are not unique."""
+    features, target = moments.correlation[:-1, :-1], moments.correlation[:-1, -1]
+    if moments.n_rows <= len(target) or np.any(np.linalg.eigvalsh(features) < MIN_EIGENVALUE):
+        return None
+    return np.append(0.0, np.linalg.solve(features, target))
 
-    learning_rate: float
-    n_steps: int
 
+def gradient_descent(moments: Moments, start: np.ndarray, rate: float, n_steps: int) -> np.ndarray:
+    """The z-scored coefficients after ``n_steps`` full-batch steps on the mean squared error.
 
-@dataclass(frozen=True)
-class Moments:
-    """The count, means, centred cross products and extremes of some columns."""
+    The gradient is 2 * (R w - r), with R the features' correlations and r their correlations with the target. So
+    every step is the same affine map, and repeating it is a matrix power.
+    """
+    size = len(start)
+    half_gradient = np.zeros((size + 1, size + 1))
+    half_gradient[0, 0] = 1
+    half_gradient[1:size, 1:size] = moments.correlation[:-1, :-1]
+    half_gradient[1:size, size] = -moments.correlation[:-1, -1]
+    step = np.eye(size + 1) - 2 * rate * half_gradient
+    return (np.linalg.matrix_power(step, n_steps) @ np.append(start, 1))[:size]
 
-    columns: tuple[str, ...]
-    n_rows: int
-    means: np.ndarray
-    scatter: np.ndarray
-    lows: np.ndarray
-    highs: np.ndarray
 
-    def __add__(self, other: "Moments") -> "Moments":
-        return Moments(self.columns, *_merge(self._summary(), other._summary()))
+def to_raw_units(coefficients: np.ndarray, moments: Moments) -> np.ndarray:
+    """Convert z-scored coefficients so that raw features predict the raw target. A constant feature gets 0."""
+    *feature_deviations, target_deviation = moments.deviations
+    scales = [target_deviation / deviation if deviation else 0.0 for deviation in feature_deviations]
+    slopes = coefficients[1:] * scales
+    intercept = moments.means[-1] + target_deviation * coefficients[0] - slopes @ moments.means[:-1]
+    return np.append(intercept, slopes)
 
-    def _summary(self) -> tuple:
-        return self.n_rows, self.means, self.scatter, self.lows, self.highs
 
-    def select(self, columns: Sequence[str]) -> "Moments":
-        """The moments of some of the columns, in the given order."""
-        at = [self.columns.index(name) for name in columns]
-        return Moments(
-            tuple(columns), self.n_rows, self.means[at], self.scatter[np.ix_(at, at)], self.lows[at], self.highs[at]
-        )
+def mean_squared_error(coefficients: np.ndarray, moments: Moments) -> float:
+    """The error of a raw-unit model on the rows behind ``moments``: its residuals' squared mean plus variance."""
+    residual = np.append(coefficients[1:], -1)
+    variance = max(residual @ moments.covariance @ residual, 0)
+    return float((coefficients[0] + residual @ moments.means) ** 2 + variance)
 
-    @property
-    def deviations(self) -> np.ndarray:
-        """Population deviations, exactly 0 for a constant column."""
-        return np.where(self.lows < self.highs, np.sqrt(self.scatter.diagonal() / self.n_rows), 0.0)
-
-    @property
-    def z_factors(self) -> np.ndarray:
-        """What turns centred values into z-scores; 0 for a constant column."""
-        deviations = self.deviations
-        return np.divide(1.0, deviations, out=np.zeros_like(deviations), where=deviations > 0)
-
-
-@dataclass(frozen=True)
-class LinearFit:
-    """A fitted model. Both coefficient vectors start with the intercept."""
-
-    features: tuple[str, ...]
-    target: str
-    raw: np.ndarray
-    standardized: np.ndarray
-
-    @classmethod
-    def from_standardized(cls, coefficients: np.ndarray, scale: Moments) -> "LinearFit":
-        """Convert coefficients for z-scores of ``scale``, whose last column is the target, to raw units."""
-        target_deviation = scale.deviations[-1]
-        slopes = coefficients[1:] * target_deviation * scale.z_factors[:-1]
-        intercept = scale.means[-1] + target_deviation * coefficients[0] - slopes @ scale.means[:-1]
-        return cls(scale.columns[:-1], scale.columns[-1], np.r_[intercept, slopes], coefficients)
-
-    @property
-    def coefficients(self) -> dict[str, float]:
-        """The raw coefficients by term."""
-        return dict(zip((INTERCEPT, *self.features), self.raw.tolist()))
-
-    def prediction(self) -> Column:
-        """The model's value for a row."""
-        return weighted_sum(dict(zip(self.features, self.raw[1:])), self.raw[0])
-
-    def mse(self, moments: Moments) -> float:
-        """The mean squared error, in raw units, on the rows that ``moments`` describe."""
-        moments = moments.select([*self.features, self.target])
-        residual = np.r_[self.raw[1:], -1.0]
-        with np.errstate(over="ignore", invalid="ignore"):
-            variance = np.maximum(residual @ moments.scatter @ residual / moments.n_rows, 0.0)
-            return float(variance + (self.raw[0] + residual @ moments.means) ** 2)
-
-    def along(self, column: str, value: float, degree: int) -> float:
-        """The model's value when ``column`` and its powers come from ``value`` and all others are 0."""
-        coefficients = self.coefficients
-        powers = (coefficients[power_name(column, power)] * value**power for power in range(1, degree + 1))
-        return coefficients[INTERCEPT] + sum(powers)
-
-
-def collect_moments(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
-    """The moments of the rows in which all ``columns`` are finite; None if there are none."""
-    return moments_by_part(rows, columns, F.lit(0)).get(0)
-
-
-def moments_by_part(rows: DataFrame, columns: Sequence[str], part: Column) -> dict[Hashable, Moments]:
-    """Like :func:`collect_moments` for each of a few parts, such as folds, in the same scan."""
-    numbers = [F.expr(f"double({quoted(name)}) AS c{place}") for place, name in enumerate(columns)]
-    usable = rows.where(all_finite(columns)).select(part.alias("part"), *numbers)
-    summaries = reduce_batches(usable, _summarize_parts, _merge_parts) or {}
-    return {name: Moments(tuple(columns), *summary) for name, summary in sorted(summaries.items())}
-
-
-def _summarize_parts(batch: pa.RecordBatch) -> dict[Hashable, tuple]:
-    parts = batch["part"].dictionary_encode()
-    values = np.vstack([to_vector(column) for column in batch.columns[1:]])
-    summaries = {}
-    for code, name in enumerate(parts.dictionary.to_pylist()):
-        members = values.compress(to_vector(parts.indices) == code, axis=1)
-        means = members.mean(axis=1)
-        centred = members - means[:, None]
-        summaries[name] = (members.shape[1], means, centred @ centred.T, members.min(axis=1), members.max(axis=1))
-    return summaries
-
-
-def _merge_parts(left: dict, right: dict) -> dict:
-    merged = left | {name: _merge(left[name], found) if name in left else found for name, found in right.items()}
-    if len(merged) > MAX_PARTS:
-        raise ValueError(f"Expected at most {MAX_PARTS} parts; fit_lines handles any number of groups.")
-    return merged
-
-
-def _merge(left: tuple, right: tuple) -> tuple:
-    """Pool two summaries without the cancellation of raw sums of squares (Chan, Golub and LeVeque, 1979)."""
-    (n_a, means_a, scatter_a, lows_a, highs_a), (n_b, means_b, scatter_b, lows_b, highs_b) = left, right
-    shift, share = means_b - means_a, n_b / (n_a + n_b)
-    scatter = scatter_a + scatter_b + np.outer(shift, shift) * n_a * share
-    return n_a + n_b, means_a + shift * share, scatter, np.minimum(lows_a, lows_b), np.maximum(highs_a, highs_b)
-
-
-def pooled(parts: Iterable[Moments]) -> Moments:
-    """The moments of the rows of all ``parts``."""
-    return reduce(Moments.__add__, parts)
-
-
-def _z_products(moments: Moments, scale: Moments) -> np.ndarray:
-    """Mean products of a constant 1 and the columns, z-scored by ``scale``."""
-    factors = scale.z_factors
-    means = np.r_[1.0, (moments.means - scale.means) * factors]
-    products = np.outer(means, means)
-    products[1:, 1:] += moments.scatter / moments.n_rows * np.outer(factors, factors)
-    return products
-
-
-def has_unique_fit(moments: Moments | None, features: Sequence[str]) -> bool:
-    """Whether there are enough rows and no feature is constant or follows from the others."""
-    if moments is None or moments.n_rows <= len(features):
-        return False
-    moments = moments.select(features)
-    return bool(np.linalg.eigvalsh(_z_products(moments, moments))[0] >= SINGULAR_EIGENVALUE)
-
-
-def least_squares(moments: Moments, features: Sequence[str], target: str) -> LinearFit:
-    """The fit with the least squared error; of several such fits, the one with the smallest coefficients."""
-    moments = moments.select([*features, target])
-    correlations = _z_products(moments, moments)[1:, 1:]
-    slopes = np.linalg.lstsq(correlations[:-1, :-1], correlations[:-1, -1], rcond=1e-13)[0]
-    return LinearFit.from_standardized(np.r_[0.0, slopes], moments)
-
-
-def gradient_descent(
-    moments: Moments,
-    features: Sequence[str],
-    target: str,
-    setting: Descent,
-    start: np.ndarray | None = None,
-    scale: Moments | None = None,
-) -> LinearFit:
-    """Take full-batch steps down the mean squared error of z-scored columns, from ``start`` or from 0.
-
-    The z-scores use the means and deviations of ``scale``, by default those of the training rows. A rate that
-    is too large gives huge or non-finite coefficients rather than an error.
+
+def line_fit(x: str, y: str) -> list[Column]:
+    """The aggregates ``n_rows``, ``slope`` and ``intercept`` of a least-squares line; null where x is constant.
+
+    Constants are recognized by their extremes, because rounding can leave them a variance just above 0.
     """
-    columns = [*features, target]
-    moments, scale = moments.select(columns), (scale or moments).select(columns)
-    products = _z_products(moments, scale)
-    # With -1 appended to the coefficients a step is one matrix product, so n steps are its n-th power.
-    step = np.eye(len(products))
-    step[:-1] -= 2 * setting.learning_rate * products[:-1]
-    state = np.r_[np.zeros(len(columns)) if start is None else start, -1.0]
-    with np.errstate(over="ignore", invalid="ignore"):
-        return LinearFit.from_standardized((np.linalg.matrix_power(step, setting.n_steps) @ state)[:-1], scale)
-
-
-class FoldScore(NamedTuple):
-    """How the model of a ``setting``, numbered from 1, did on the ``fold`` that it did not see."""
-
-    setting: int
-    fold: int
-    n_train: int
-    n_valid: int
-    rmse: float
-    mean_rmse: float
-    fit: LinearFit
-
-
-def cross_validate(
-    folds: dict[int, Moments],
-    features: Sequence[str],
-    target: str,
-    settings: Sequence[Descent],
-    starts: np.random.Generator | None = None,
-    scale: Moments | None = None,
-) -> list[FoldScore]:
-    """Train every setting without each fold in turn, from 0 or from standard normal ``starts``."""
-    training = {fold: pooled(m for other, m in folds.items() if other != fold) for fold in folds}
-    scores = []
-    for number, setting in enumerate(settings, start=1):
-        fits, errors = {}, {}
-        for fold in folds:
-            start = starts.standard_normal(len(features) + 1) if starts else None
-            fits[fold] = gradient_descent(training[fold], features, target, setting, start, scale)
-            errors[fold] = math.sqrt(fits[fold].mse(folds[fold]))
-        mean = sum(errors.values()) / len(errors)
-        scores += [
-            FoldScore(number, fold, training[fold].n_rows, folds[fold].n_rows, errors[fold], mean, fits[fold])
-            for fold in folds
-        ]
-    return scores
+    slope = F.when(F.min(x) == F.max(x), None).when(F.min(y) == F.max(y), 0.0).otherwise(F.regr_slope(y, x))
+    return [F.count("*").alias("n_rows"), slope.alias("slope"), (F.avg(y) - slope * F.avg(x)).alias("intercept")]
 
 
-def first_lowest(errors: Iterable[float]) -> int | None:
-    """The place of the lowest finite error, the earliest on ties; None if every run diverged."""
-    finite = [(error, place) for place, error in enumerate(errors) if math.isfinite(error)]
-    return min(finite)[1] if finite else None
+def read_coefficients(model: DataFrame, terms: Sequence[str]) -> list[float]:
+    """The values of a two-column table of terms and coefficients, in the order of ``terms``.
 
+    A term that the table leaves out is 0. Unknown or repeated terms and missing values are refused, since scoring
+    with such a model would go wrong silently.
+    """
+    rows = model.limit(len(terms) + 1).collect()
+    found = dict(rows)
+    if len(found) < len(rows) or not set(found) <= set(terms):
+        raise ValueError(f"A model needs at most one row for each of these terms, and no others: {', '.join(terms)}")
+    if not all(value is not None and math.isfinite(value) for value in found.values()):
+        raise ValueError("Every coefficient of a model must be a finite number.")
+    return [float(found.get(term, 0)) for term in terms]
+
+
+def ols_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Regress age on all seven measures, in raw and z-scored units. A singular design gives null coefficients."""
+    specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
+
+    columns = [*SPECIMEN_MEASURES, "rings"]
+    (moments,) = collect_moments(specimens.where(all_finite(F.array(*columns))), columns)
+    fitted = least_squares(moments)
+    terms = ["intercept", *SPECIMEN_MEASURES]
+    if fitted is None or moments.deviations[-1] == 0:
+        rows = [(term, None, None, moments.n_rows, True) for term in terms]
+    else:
+        both_units = zip(terms, to_raw_units(fitted, moments).tolist(), fitted.tolist())
+        rows = [(*coefficients, moments.n_rows, False) for coefficients in both_units]
+    model = spark.createDataFrame(rows, "term string, coef_raw double, coef_z double, n_rows bigint, singular boolean")
+
+    if output_dir:
+        model.write.parquet(f"{output_dir}/age_model")
+    return model
+
+
+def ols_fit_by_group(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One line of happiness on GDP per territory. All of them come out of a single aggregation."""
+    country_years = spark.read.parquet(f"{data_dir}/country_years.parquet")
+
+    lines = (
+        country_years.where(all_finite(F.array("gdp_per_capita", "ladder_score")))
+        .groupBy("entity")
+        .agg(*line_fit("gdp_per_capita", "ladder_score"))
+    )
+
+    if output_dir:
+        lines.write.parquet(f"{output_dir}/territory_lines")
+    return lines
 
-def fit_lines(rows: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
-    """A least-squares line of ``y`` on ``x`` for any number of groups. Works on streams too.
 
-    Columns: ``n_rows`` with both values finite, ``slope`` and ``intercept``, which are null if x is constant.
+def gd_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For every year, how close each gradient-descent setting comes to the least-squares line of happiness on GDP.
+
+    It shows whether one setting is safe to use for all years. With one z-scored feature and a start at 0, the
+    slope after t steps is r * (1 - (1 - 2 * rate)^t), r being the correlation, so no step has to be run.
     """
-    x_varies, y_varies = F.min(x) < F.max(x), F.min(y) < F.max(y)
-    slope = F.when(x_varies, F.when(y_varies, F.regr_slope(y, x)).otherwise(0.0))
-    intercept = F.when(x_varies, F.when(y_varies, F.regr_intercept(y, x)).otherwise(F.min(y)))
-    usable = rows.where(all_finite([x, y]))
-    return usable.groupBy(*by).agg(F.count("*").alias("n_rows"), slope.alias("slope"), intercept.alias("intercept"))
+    country_years = spark.read.parquet(f"{data_dir}/country_years.parquet")
+
+    x, y = "gdp_per_capita", "ladder_score"
+    years = (
+        country_years.where(all_finite(F.array(x, y)))
+        .groupBy("survey_year")
+        .agg(
+            F.count("*").alias("n_rows"),
+            ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("varies"),
+            F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("ols_slope"),
+        )
+        .where(F.col("varies"))
+    )
+    rates, step_counts = map(list, zip(*HAPPINESS_SETTINGS))
+    settings = F.arrays_zip(F.sequence(F.lit(1), F.lit(len(rates))), F.lit(rates), F.lit(step_counts))
+    optimum, slope = F.col("ols_slope"), F.col("slope")
+    preference = Window.partitionBy("survey_year").orderBy(F.round("mse", 12), "setting")
+    sweep = (
+        years.select("*", F.inline(settings).alias("setting", "learning_rate", "n_steps"))
+        .withColumn("slope", optimum * (1 - F.pow(1 - 2 * F.col("learning_rate"), "n_steps")))
+        .withColumn("mse", 1 - optimum**2 + (slope - optimum) ** 2)
+        .withColumn("is_best", F.row_number().over(preference) == 1)
+        .select("survey_year", "setting", "learning_rate", "n_steps", "n_rows", "slope", "ols_slope", "mse", "is_best")
+    )
+
+    if output_dir:
+        sweep.write.parquet(f"{output_dir}/yearly_sweep")
+    return sweep
 
 
-def response_table(
-    rows: DataFrame, maxima: dict[str, float], target: str, fit: LinearFit | None, degree: int, points: int = 50
+def gd_linear_fit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rate: float = 0.001,
+    report_steps: Sequence[int] = (10, 100, 1000, 10_000),
 ) -> DataFrame:
-    """The numbers behind a scatter plot with a fitted curve, for each column with a positive maximum.
+    """Fit the quadratic age model by gradient descent from zero, showing coefficients and error along the way."""
+    specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
+
+    design = specimens.where(all_finite(F.array(*SPECIMEN_MEASURES, "rings")))
+    design = design.withColumns({f"{name}_sq": F.pow(name, 2) for name in AGE_PREDICTORS})
+    (moments,) = collect_moments(design, [*QUADRATIC_TERMS, "rings"])
+
+    terms, rows = ["intercept", *QUADRATIC_TERMS], []
+    for step_no in report_steps if moments.n_rows else ():
+        model = to_raw_units(gradient_descent(moments, np.zeros(len(terms)), rate, step_no), moments)
+        rmse = math.sqrt(mean_squared_error(model, moments))
+        rows += [(step_no, term, coefficient, rmse) for term, coefficient in zip(terms, model.tolist())]
+    path = spark.createDataFrame(rows, "step_no int, term string, coef_raw double, rmse double")
+
+    if output_dir:
+        path.write.parquet(f"{output_dir}/descent_path")
+    return path
+
+
+def linear_predict(spark: SparkSession, data_dir: str, model: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Predict every specimen's age with a ``model`` table of ``term`` and ``coef_raw``, as ``ols_fit`` returns it.
+
+    A specimen with an unusable measure keeps its row and gets a null prediction.
+    """
+    specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
 
-    Per ``measure`` and ``point_no``: ``x_value``, evenly spaced from 0 to the maximum; ``n_rows`` nearest to
-    it and their ``mean_target``; and the ``fitted`` value there with all other columns at 0.
+    intercept, *slopes = read_coefficients(model.select("term", "coef_raw"), ["intercept", *SPECIMEN_MEASURES])
+    age = sum((slope * F.col(name) for name, slope in zip(SPECIMEN_MEASURES, slopes)), F.lit(intercept))
+    predictions = specimens.select(
+        "specimen_id", "rings", F.when(all_finite(F.array(*SPECIMEN_MEASURES)), age).alias("predicted_rings")
+    )
+
+    if output_dir:
+        predictions.write.parquet(f"{output_dir}/age_predictions")
+    return predictions
+
+
+def regression_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Training and test error of the constant, linear and quadratic age models; the last fifth by id is the test."""
+    specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
+
+    design = sorted_positions(specimens.where(all_finite(F.array(*SPECIMEN_MEASURES, "rings"))), ["specimen_id"])
+    design = design.withColumns({f"{name}_sq": F.pow(name, 2) for name in AGE_PREDICTORS})
+    is_test = F.col("pos") >= F.col("n_rows") - F.ceil(F.col("n_rows") / 5)
+    train, test = collect_moments(design, [*QUADRATIC_TERMS, "rings"], part=is_test, n_parts=2)
+
+    rows = []
+    for degree, columns in DEGREE_COLUMNS.items():
+        fitted = least_squares(train.select(columns))
+        for split_name, split in (("train", train), ("test", test)):
+            if fitted is None or not split.n_rows:
+                rows.append((degree, split_name, split.n_rows, None, None))
+            else:
+                mse = mean_squared_error(to_raw_units(fitted, train.select(columns)), split.select(columns))
+                rows.append((degree, split_name, split.n_rows, mse, math.sqrt(mse)))
+    errors = spark.createDataFrame(rows, "degree int, split_name string, n_rows bigint, mse double, rmse double")
+
+    if output_dir:
+        errors.write.parquet(f"{output_dir}/regression_errors")
+    return errors
+
+
+def cross_validate_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cross-validate linear and quadratic age models under each gradient-descent setting, and mark the best.
+
+    Folds are consecutive by id. Each model is scaled and trained on the other folds only, and the winner has the
+    lowest mean error, so that one lucky fold cannot decide.
     """
-    maxima, last = {name: top for name, top in maxima.items() if top > 0}, points - 1
-    grid = small_table(
-        rows.sparkSession,
+    specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
+
+    design = sorted_positions(specimens.where(all_finite(F.array(*SPECIMEN_MEASURES, "rings"))), ["specimen_id"])
+    design = design.withColumns({f"{name}_sq": F.pow(name, 2) for name in AGE_PREDICTORS})
+    folds = collect_moments(design, [*QUADRATIC_TERMS, "rings"], part=consecutive_fold(N_FOLDS), n_parts=N_FOLDS)
+
+    errors = {}
+    for fold, held_out in enumerate(folds) if folds[-1].n_rows else ():
+        others = reduce(add, folds[:fold] + folds[fold + 1 :])
+        for degree in (1, 2):
+            training, validation = others.select(DEGREE_COLUMNS[degree]), held_out.select(DEGREE_COLUMNS[degree])
+            for setting, (rate, n_steps) in enumerate(AGE_SETTINGS, start=1):
+                fitted = gradient_descent(training, np.zeros(len(training.means)), rate, n_steps)
+                mse = mean_squared_error(to_raw_units(fitted, training), validation)
+                errors.setdefault((degree, setting), []).append(math.sqrt(mse))
+
+    means = {candidate: sum(rmses) / N_FOLDS for candidate, rmses in errors.items()}
+    best = min((candidate for candidate in means if math.isfinite(means[candidate])), key=means.get, default=None)
+    scores = spark.createDataFrame(
         [
-            (place, name, point, point * top / last, fit and fit.along(name, point * top / last, degree))
-            for place, (name, top) in enumerate(maxima.items())
-            for point in range(points)
+            (*candidate, fold, folds[fold].n_rows, rmse, means[candidate], candidate == best)
+            for candidate, rmses in errors.items()
+            for fold, rmse in enumerate(rmses)
         ],
-        "place int, measure string, point_no int, x_value double, fitted double",
+        "degree int, setting int, fold int, n_valid bigint, rmse double, mean_rmse double, is_best boolean",
     )
-    scaled = last * F.col("value") / number_array(maxima.values())[F.col("place")]
-    nearest = F.greatest(F.floor(scaled + 0.5 + EDGE_TOLERANCE), F.lit(0)).cast("int")
+
+    if output_dir:
+        scores.write.parquet(f"{output_dir}/regression_scores")
+    return scores
+
+
+def feature_response_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Observed mean age and the fitted quadratic curve at 50 points from 0 to each predictor's maximum.
+
+    These are the numbers for a scatter plot with its curve, at a size that can be drawn however many specimens
+    there are. The curve holds the other predictors at 0, and is null if the fit is not unique.
+    """
+    specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
+
+    measured = specimens.where(all_finite(F.array(*SPECIMEN_MEASURES, "rings")))
+    design = measured.withColumns({f"{name}_sq": F.pow(name, 2) for name in AGE_PREDICTORS})
+    (moments,) = collect_moments(design, [*QUADRATIC_TERMS, "rings"])
+    fitted = least_squares(moments)
+    coefficients = F.lit(None if fitted is None else to_raw_units(fitted, moments)).cast("array<double>")
+
+    last, place = CURVE_POINTS - 1, F.col("place")
+    maximum = F.lit(list(measured.agg(*map(F.max, AGE_PREDICTORS)).first())).cast("array<double>")[place]
+    nearest_point = F.floor(F.greatest(F.try_divide(last * F.col("value"), maximum) + 0.5 + 1e-9, F.lit(0)))
     observed = (
-        finite_cells(rows, list(maxima), keep=[target])
-        .groupBy("place", F.least(nearest, F.lit(last)).alias("point_no"))
-        .agg(F.count("*").alias("n_rows"), F.avg(target).alias("mean_target"))
+        measured.select("rings", F.posexplode(F.array(*AGE_PREDICTORS)).alias("place", "value"))
+        .groupBy("place", nearest_point.alias("point_no"))
+        .agg(F.count("*").alias("n_rows"), F.avg("rings").alias("mean_rings"))
+    )
+    points = (
+        spark.tvf.posexplode(F.lit(AGE_PREDICTORS))
+        .toDF("place", "measure")
+        .where(maximum > 0)
+        .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(last))))
     )
-    return grid.join(F.broadcast(observed), ["place", "point_no"], "left").fillna({"n_rows": 0}).drop("place")
+    x = F.col("point_no") * maximum / last
+    curve = coefficients[0] + coefficients[1 + place] * x + coefficients[1 + len(AGE_PREDICTORS) + place] * x**2
+    responses = points.join(observed, ["place", "point_no"], "left").select(
+        "measure",
+        "point_no",
+        x.alias("x_value"),
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        "mean_rings",
+        curve.alias("fitted_rings"),
+    )
+
+    if output_dir:
+        responses.write.parquet(f"{output_dir}/feature_responses")
+    return responses

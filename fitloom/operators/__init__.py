@@ -1 +1 @@
-"""Table operators: DataFrames and column names in, DataFrames out."""
+"""Jobs that clean, profile, transform, split and evaluate tables."""

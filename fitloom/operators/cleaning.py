@@ -1,176 +1,282 @@
-"""Removing the rows and columns that a model cannot use, with a report of what went and why."""
+"""Jobs that remove the rows and columns a model cannot use.
 
-from collections.abc import Collection, Mapping, Sequence
+Most of them store the cleaned table and return a report of what was removed and why.
+"""
+
+import math
+from collections.abc import Sequence
 from fractions import Fraction
-from typing import NamedTuple
+from functools import reduce
+from operator import and_
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType
+from pyspark.sql.types import NumericType
 
-from fitloom.functions.numeric import all_finite
-from fitloom.functions.sql_text import array_sql, number_sql, quoted
-from fitloom.functions.vectors import count_nonfinite, is_finite_vector
-from fitloom.operators import profiling, quantiles
-from fitloom.operators.bounded import small_table
+from fitloom.functions.linalg import collect_moments
+from fitloom.functions.rules import all_finite, finite_or_null, is_complete_sample, malignancy_sign
+from fitloom.operators.profiling import SKETCH_ACCURACY, exact_quartiles
+from fitloom.storage import new_run_dir
+from fitloom.tables import AGE_PREDICTORS, READING_MEASURES, SAMPLE_ARRAYS, SPECIMEN_MEASURES, TUMOUR_FEATURES
 
-SPARSE_SHARE = Fraction(1, 10)
-IDENTIFIER_SHARE = Fraction(9, 10)
-# A value that lies on a fence, but for floating-point error, stays.
-FENCE_TOLERANCE = 1e-9
+MAX_MISSING_SHARE = Fraction(1, 10)
+MAX_DISTINCT_SHARE = Fraction(9, 10)
 
 
-class Cleaned(NamedTuple):
-    """The table that remains, and the verdicts that led to it."""
+def select_columns(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    without: Sequence[str] = ("year", "month", "day", "hour"),
+) -> DataFrame:
+    """The numeric screening columns, less those whose name contains one of ``without``.
 
-    rows: DataFrame
-    report: DataFrame
+    Columns are chosen from the schema, so the selection follows the table when it gains new ones.
+    """
+    screenings = spark.read.parquet(f"{data_dir}/risk_screenings.parquet")
 
+    numeric = [field.name for field in screenings.schema if isinstance(field.dataType, NumericType)]
+    selected = screenings.select(*(name for name in numeric if not any(part in name for part in without)))
 
-def select_columns(
-    rows: DataFrame,
-    *,
-    positions: slice = slice(None),
-    of_type: type[DataType] = DataType,
-    containing: str = "",
-    without: Collection[str] = (),
-    always: Collection[str] = (),
-) -> DataFrame:
-    """Keep the columns that meet every condition on position, type and name, and those in ``always``."""
-    chosen = {
-        field.name
-        for field in rows.schema.fields[positions]
-        if isinstance(field.dataType, of_type) and containing in field.name and field.name not in without
-    }
-    return rows.select(*(quoted(name) for name in rows.columns if name in chosen or name in always))
+    if output_dir:
+        selected.write.parquet(f"{output_dir}/numeric_screenings")
+    return selected
 
 
 def filter_rows(
-    rows: DataFrame, *, equal: Mapping[str, object] | None = None, above: Mapping[str, float] | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2018, min_score: float = 4.5
 ) -> DataFrame:
-    """Keep rows with the given values and with finite values strictly above the given limits.
+    """One year's territories with a happiness score strictly above ``min_score``."""
+    country_years = spark.read.parquet(f"{data_dir}/country_years.parquet")
 
-    A plain comparison would keep NaN, which Spark sorts above every number.
-    """
-    for name, value in (equal or {}).items():
-        rows = rows.where(F.col(quoted(name)) == value)
-    for name, limit in (above or {}).items():
-        rows = rows.where((F.col(quoted(name)) > limit) & all_finite([name]))
-    return rows
+    # The upper bound keeps out NaN, which Spark orders above every number.
+    score = F.col("ladder_score")
+    happy = country_years.where((F.col("survey_year") == year) & (score > min_score) & (score < math.inf))
+    happy = happy.select("entity", "survey_year", "ladder_score", "gdp_per_capita")
 
+    if output_dir:
+        happy.write.parquet(f"{output_dir}/happy_territories")
+    return happy
 
-def drop_null_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a null or NaN in any of ``columns``, by default in any column."""
-    return rows.where(_is_complete(rows, rows.columns if columns is None else columns))
 
+def drop_null_rows(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    required: Sequence[str] = ("ladder_score", "gdp_per_capita"),
+) -> DataFrame:
+    """The country years in which no ``required`` column is null or NaN."""
+    country_years = spark.read.parquet(f"{data_dir}/country_years.parquet")
 
-def _is_missing_sql(rows: DataFrame, column: str) -> str:
-    may_be_nan = isinstance(rows.schema[column].dataType, (DoubleType, FloatType))
-    return f"({quoted(column)} IS NULL{f' OR isnan({quoted(column)})' if may_be_nan else ''})"
+    complete = country_years.dropna(how="any", subset=list(required))
 
+    if output_dir:
+        complete.write.parquet(f"{output_dir}/complete_country_years")
+    return complete
 
-def _is_complete(rows: DataFrame, columns: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"NOT {_is_missing_sql(rows, name)}" for name in columns) or "true")
 
+def drop_nonfinite_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Remove flare samples with a missing, infinite or misshapen feature block.
 
-def drop_nonfinite_rows(rows: DataFrame, widths: Mapping[str, int]) -> Cleaned:
-    """Drop rows unless each array column has its stated width and only finite elements.
+    Stores ``kept_samples`` and returns ``sample_verdicts``, which says for every sample what is wrong with it.
+    """
+    output_dir = output_dir or new_run_dir(spark, "drop_nonfinite_rows")
+    samples = spark.read.parquet(f"{data_dir}/flare_samples.parquet")
+
+    values = F.flatten(F.array_compact(F.array(*SAMPLE_ARRAYS)))
+    right_shape = reduce(and_, (F.array_size(name).eqNullSafe(length) for name, length in SAMPLE_ARRAYS.items()))
+    verdicts = samples.withColumn("kept", is_complete_sample()).select(
+        "sample_id",
+        "dataset",
+        F.when(F.col("kept"), 0)
+        .otherwise(F.size(F.filter(values, lambda value: finite_or_null(value).isNull())))
+        .alias("n_bad"),
+        (~right_shape).alias("wrong_shape"),
+        "kept",
+    )
 
-    The report is the input with ``n_bad`` elements, ``wrong_shape`` and ``kept`` added.
+    samples.where(is_complete_sample()).write.parquet(f"{output_dir}/kept_samples")
+    verdicts.write.parquet(f"{output_dir}/sample_verdicts")
+    return spark.read.parquet(f"{output_dir}/sample_verdicts")
+
+
+def drop_sparse_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Drop the screening columns that are null in more than a tenth of rows, then the rows still incomplete.
+
+    Columns go first, or a mostly empty one would take most rows with it. Stores ``complete_screenings`` and
+    returns ``sparse_columns``, one row per column.
+    """
+    output_dir = output_dir or new_run_dir(spark, "drop_sparse_columns")
+    screenings = spark.read.parquet(f"{data_dir}/risk_screenings.parquet")
+
+    n_rows, *n_present = screenings.agg(F.count("*"), *map(F.count, screenings.columns)).first()
+    n_missing = {name: n_rows - present for name, present in zip(screenings.columns, n_present)}
+    sparse = [name for name, missing in n_missing.items() if missing > MAX_MISSING_SHARE * n_rows]
+
+    screenings.drop(*sparse).dropna().write.parquet(f"{output_dir}/complete_screenings")
+    n_complete = spark.read.parquet(f"{output_dir}/complete_screenings").count()
+    report = spark.createDataFrame(
+        [(name, n_rows, missing, name in sparse, n_complete) for name, missing in n_missing.items()],
+        "column_name string, n_rows bigint, n_missing bigint, dropped boolean, n_complete bigint",
+    )
+    report.write.parquet(f"{output_dir}/sparse_columns")
+    return report
+
+
+def drop_uninformative_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Drop constant and identifier-like screening columns, judged by exact distinct counts.
+
+    Stores ``informative_screenings``, which keeps the row id, and returns ``column_verdicts``.
+    """
+    output_dir = output_dir or new_run_dir(spark, "drop_uninformative_columns")
+    screenings = spark.read.parquet(f"{data_dir}/risk_screenings.parquet")
+
+    cells = F.array(*(F.col(name).cast("string") for name in screenings.columns))
+    counts = (
+        screenings.select(F.posexplode(cells).alias("column_no", "value"))
+        .where(F.col("value").isNotNull())
+        .groupBy("column_no")
+        .agg(F.count("*").alias("n_present"), F.count_distinct("value").alias("n_distinct"))
+    )
+    found = {row.column_no: (row.n_present, row.n_distinct) for row in counts.collect()}
+
+    verdicts = []
+    for column_no, name in enumerate(screenings.columns):
+        n_present, n_distinct = found.get(column_no, (0, 0))
+        if n_distinct <= 1:
+            verdict = "constant"
+        elif n_distinct > MAX_DISTINCT_SHARE * n_present:
+            verdict = "identifier"
+        else:
+            verdict = "keep"
+        verdicts.append((name, n_present, n_distinct, verdict))
+    kept = [name for name, *_, verdict in verdicts if verdict == "keep" or name == "screening_id"]
+    report = spark.createDataFrame(verdicts, "column_name string, n_present bigint, n_distinct bigint, verdict string")
+
+    screenings.select(*kept).write.parquet(f"{output_dir}/informative_screenings")
+    report.write.parquet(f"{output_dir}/column_verdicts")
+    return report
+
+
+def approx_identifier_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Flag constant and identifier-like screening columns from distinct counts estimated to within 5%.
+
+    Only one sketch per column and task is shuffled, where exact counts would shuffle every distinct value.
     """
-    sound, misshapen, n_bad = F.lit(True), F.lit(False), F.lit(0)
-    for name, width in widths.items():
-        sound &= is_finite_vector(name, width)
-        misshapen |= ~F.array_size(quoted(name)).eqNullSafe(width)
-        n_bad += count_nonfinite(name)
-    verdict = {"n_bad": F.when(sound, 0).otherwise(n_bad), "wrong_shape": misshapen, "kept": sound}
-    return Cleaned(rows.where(sound), rows.withColumns(verdict))
-
-
-def drop_sparse_columns(
-    rows: DataFrame, max_missing: Fraction = SPARSE_SHARE, always: Collection[str] = ()
-) -> Cleaned:
-    """Drop the columns missing in more than ``max_missing`` of the rows, then the rows still incomplete."""
-    missing = array_sql(f"count_if({_is_missing_sql(rows, name)})" for name in rows.columns)
-    n_rows, n_missing = rows.selectExpr("count(*)", missing).first()
-    verdicts = [
-        (name, n_rows, n, n > max_missing * n_rows and name not in always)
-        for name, n in zip(rows.columns, n_missing)
-    ]
-    complete = drop_null_rows(rows.select(*(quoted(name) for name, *_, dropped in verdicts if not dropped)))
-    schema = "column_name string, n_rows bigint, n_missing bigint, dropped boolean"
-    report = small_table(rows.sparkSession, verdicts, schema)
-    return Cleaned(complete, report.withColumn("n_complete", complete.groupBy().count().scalar()))
-
-
-def is_identifier(n_distinct: str, n_present: str, share: Fraction = IDENTIFIER_SHARE) -> Column:
-    """Whether more than ``share`` of a column's values are distinct, given the two counts."""
-    return F.col(n_distinct) * share.denominator > F.col(n_present) * share.numerator
-
-
-def drop_uninformative_columns(rows: DataFrame, key: str, share: Fraction = IDENTIFIER_SHARE) -> Cleaned:
-    """Drop constant and identifier-like columns, except for the row ``key``."""
-    verdict = (
-        F.when(F.col("n_distinct") <= 1, "constant")
-        .when(is_identifier("n_distinct", "n_present", share), "identifier")
-        .otherwise("keep")
+    screenings = spark.read.parquet(f"{data_dir}/risk_screenings.parquet")
+
+    cells = F.array(*(F.col(name).cast("string") for name in screenings.columns))
+    sketches = (
+        screenings.select(F.posexplode(cells).alias("column_no", "value"))
+        .where(F.col("value").isNotNull())
+        .groupBy("column_no")
+        .agg(
+            F.count("*").alias("n_present"),
+            (F.min("value") == F.max("value")).alias("is_constant"),
+            # The sketch would skip empty text, so it is fed hashes. 2^14 registers give a deviation of 0.8%.
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), 14)).alias("distinct_estimate"),
+        )
+    )
+    mostly_distinct = F.try_divide("distinct_estimate", "n_present") > float(MAX_DISTINCT_SHARE)
+    report = (
+        spark.tvf.posexplode(F.lit(screenings.columns))
+        .toDF("column_no", "column_name")
+        .join(sketches, "column_no", "left")
+        .fillna({"n_present": 0, "is_constant": True, "distinct_estimate": 0})
+        .withColumn("is_identifier", ~F.col("is_constant") & mostly_distinct)
+        .drop("column_no")
     )
-    report = profiling.distinct_counts(rows).withColumn("verdict", verdict)
-    dropped = [row.column_name for row in report.collect() if row.verdict != "keep"]
-    return Cleaned(select_columns(rows, without=dropped, always=[key]), report)
+
+    if output_dir:
+        report.write.parquet(f"{output_dir}/identifier_columns")
+    return report
 
 
 def drop_correlated_columns(
-    rows: DataFrame, features: Sequence[str], target: str, limit: float = 0.95
-) -> Cleaned:
-    """Of features that correlate above ``limit``, keep the one that says most about ``target``.
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_correlation: float = 0.95
+) -> DataFrame:
+    """Of tumour features that nearly repeat each other, keep the one that says most about the diagnosis.
 
-    Features are visited by falling absolute correlation with the target, ties in the given order. One is
-    dropped if it is too close to a feature already kept. An undefined correlation counts as 0.
+    Features are visited by falling absolute correlation with the diagnosis, and one is dropped when it correlates
+    above ``max_correlation`` with a feature already kept. Stores ``reduced_cases`` and returns ``feature_verdicts``.
     """
-    correlations = np.nan_to_num(profiling.pairwise_correlations(rows, [*features, target])[1])
-    with_target = correlations[-1].tolist()
-    visits = sorted(range(len(features)), key=lambda place: -round(abs(with_target[place]), 9))
+    output_dir = output_dir or new_run_dir(spark, "drop_correlated_columns")
+    cases = spark.read.parquet(f"{data_dir}/tumour_cases.parquet")
+
+    labeled = cases.withColumn("label", malignancy_sign(F.col("diagnosis")))
+    columns = [*TUMOUR_FEATURES, "label"]
+    (moments,) = collect_moments(labeled.where(all_finite(F.array(*columns))), columns)
+    correlation = moments.correlation
+    with_target = correlation[-1, :-1].tolist()
+
     kept, verdicts = [], []
+    visits = sorted(range(len(TUMOUR_FEATURES)), key=lambda place: -round(abs(with_target[place]), 9))
     for visit_no, place in enumerate(visits, start=1):
-        blocker = next((features[other] for other in kept if abs(correlations[place, other]) > limit), None)
-        verdicts.append((features[place], with_target[place], visit_no, blocker is None, blocker))
-        if blocker is None:
+        rivals = (TUMOUR_FEATURES[other] for other in kept if abs(correlation[place, other]) > max_correlation)
+        blocked_by = next(rivals, None)
+        if blocked_by is None:
             kept.append(place)
-    dropped = [name for place, name in enumerate(features) if place not in kept]
-    schema = "feature string, target_corr double, visit_no int, kept boolean, blocked_by string"
-    return Cleaned(select_columns(rows, without=dropped), small_table(rows.sparkSession, verdicts, schema))
+        verdicts.append((TUMOUR_FEATURES[place], with_target[place], visit_no, blocked_by is None, blocked_by))
+    dropped = [name for place, name in enumerate(TUMOUR_FEATURES) if place not in kept]
+    report = spark.createDataFrame(
+        verdicts, "feature string, target_corr double, visit_no int, kept boolean, blocked_by string"
+    )
+
+    cases.drop(*dropped).write.parquet(f"{output_dir}/reduced_cases")
+    report.write.parquet(f"{output_dir}/feature_verdicts")
+    return report
 
 
-def drop_iqr_outliers(
-    rows: DataFrame, columns: Sequence[str], reach: float = 1.5, exact: bool = True
-) -> Cleaned:
-    """Drop rows with a value that is not finite or lies over ``reach`` interquartile ranges outside.
+def within_fences(value: Column, q25: float | Column, q75: float | Column) -> Column:
+    """Tukey's rule: at most 1.5 interquartile ranges outside the quartiles.
 
-    The fences are set once, from all finite rows. The report has one row per column: ``n_rows``, the
-    quartiles ``q25`` and ``q75``, ``n_outside`` its fences, and ``n_kept`` overall.
+    Coarse measurements often lie exactly on a fence, and the tolerance keeps rounding from deciding their fate.
     """
-    rows = rows.where(all_finite(columns))
-    find = quantiles.column_quantiles if exact else quantiles.approx_column_quantiles
-    quartiles = {name: pair or (None, None) for name, _, pair in find(rows, columns, (0.25, 0.75)).collect()}
-
-    def is_outside(name: str) -> str:
-        q25, q75 = map(number_sql, quartiles[name])
-        margin = f"({number_sql(float(reach))} * ({q75} - {q25}) + {number_sql(FENCE_TOLERANCE)})"
-        return f"({q25} - {quoted(name)} > {margin} OR {quoted(name)} - {q75} > {margin})"
-
-    is_kept = f"NOT ({' OR '.join(map(is_outside, columns))})"
-    counts = rows.selectExpr(
-        "count(*) AS n_rows",
-        f"count_if({is_kept}) AS n_kept",
-        f"{array_sql(f'count_if({is_outside(name)})' for name in columns)} AS n_outside",
-    ).withColumns(
-        {
-            "column_name": F.lit(list(columns)),
-            "q25": number_array(quartiles[name][0] for name in columns),
-            "q75": number_array(quartiles[name][1] for name in columns),
-        }
+    reach = 1.5 * (q75 - q25) + 1e-9
+    return value.between(q25 - reach, q75 + reach)
+
+
+def remove_outliers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep the rows inside the fences of every column. Fences come from exact quartiles, before any removal."""
+    fitted = [row for row in exact_quartiles(rows, columns).collect() if row.n_finite]
+    tests = [within_fences(F.col(row.measure), row.q25, row.q75) for row in fitted]
+    return rows.where(reduce(and_, tests, F.lit(True)))
+
+
+def iqr_outlier_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The fully measured specimens whose predictors and age all lie inside their interquartile fences."""
+    specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
+
+    measured = specimens.where(all_finite(F.array(*SPECIMEN_MEASURES, "rings")))
+    columns = [*AGE_PREDICTORS, "rings"]
+    typical = remove_outliers(measured, columns).select("specimen_id", *columns)
+
+    if output_dir:
+        typical.write.parquet(f"{output_dir}/typical_specimens")
+    return typical
+
+
+def approx_iqr_outlier_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Remove outlying readings by fences from estimated quartiles, which spares ranking the largest table.
+
+    Stores ``kept_readings`` and returns ``fences``: each measure's quartiles and exactly how many complete
+    readings its fences remove.
+    """
+    output_dir = output_dir or new_run_dir(spark, "approx_iqr_outlier_filter")
+    readings = spark.read.parquet(f"{data_dir}/region_readings.parquet")
+
+    complete = readings.where(all_finite(F.array(*READING_MEASURES)))
+    estimates = complete.approxQuantile(READING_MEASURES, [0.25, 0.75], 1 / SKETCH_ACCURACY)
+    quartiles = {name: found or [None, None] for name, found in zip(READING_MEASURES, estimates)}
+    inside = [within_fences(F.col(name), F.lit(q25), F.lit(q75)) for name, (q25, q75) in quartiles.items()]
+    is_kept = reduce(and_, inside)
+
+    n_rows, n_kept, *n_inside = complete.agg(F.count("*"), F.count_if(is_kept), *map(F.count_if, inside)).first()
+    report = spark.createDataFrame(
+        [(name, n_rows, *quartiles[name], n_rows - count, n_kept) for name, count in zip(quartiles, n_inside)],
+        "measure string, n_rows bigint, q25 double, q75 double, n_outside bigint, n_kept bigint",
     )
-    report = counts.select(F.inline(F.arrays_zip("column_name", "q25", "q75", "n_outside")), "n_rows", "n_kept")
-    return Cleaned(rows.where(is_kept), report)
+
+    complete.where(is_kept).write.parquet(f"{output_dir}/kept_readings")
+    report.write.parquet(f"{output_dir}/fences")
+    return report

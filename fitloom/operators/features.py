@@ -1,109 +1,371 @@
-"""Building model inputs: labels, powers, date parts, feature vectors and subsets of feature blocks."""
+"""Jobs that turn raw columns into model features: vectors, scalers and category encoders.
 
-from collections.abc import Collection, Mapping, Sequence
-from itertools import chain, combinations
-from typing import Literal, NamedTuple
+A scaler or encoder is fitted into an ordinary table and applied by joining that table to rows, so what was fitted
+on training data can be stored and applied to any other rows.
+"""
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.sql_text import array_sql, finite_sql, quoted, string_sql
-from fitloom.functions.text import parse_date
+from fitloom.functions.partitioning import join_lookup, sorted_positions
+from fitloom.functions.rules import (
+    all_finite,
+    finite_or_null,
+    high_risk_label,
+    is_complete_sample,
+    is_date_text,
+    malignancy_sign,
+)
+from fitloom.storage import new_run_dir
+from fitloom.tables import (
+    AGE_PREDICTORS,
+    BLOCK_SUBSETS,
+    FEATURE_BLOCKS,
+    GARMENT_NAMES,
+    READING_MEASURES,
+    SAMPLE_ARRAYS,
+    SCREENING_CATEGORIES,
+    SPECIMEN_MEASURES,
+    TUMOUR_FEATURES,
+)
+
+# Labels and feature vectors
+
+
+def map_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Recode the stored labels of all three classification tables into numbers and readable names.
+
+    A value outside the dictionary keeps its row and gets nulls, so bad labels can be traced to their source.
+    """
+    cases = spark.read.parquet(f"{data_dir}/tumour_cases.parquet")
+    screenings = spark.read.parquet(f"{data_dir}/risk_screenings.parquet")
+    garments = spark.read.parquet(f"{data_dir}/garment_labels.parquet")
+
+    sign, is_high = malignancy_sign(F.col("diagnosis")), high_risk_label(F.col("score_text"))
+    class_id = F.when(F.col("class_id").between(0, len(GARMENT_NAMES) - 1), F.col("class_id"))
+    diagnoses = cases.select(
+        F.lit("tumour_cases").alias("source"),
+        F.col("case_id").alias("row_id"),
+        F.col("diagnosis").alias("stored_value"),
+        sign.alias("label"),
+        F.when(sign == 1, "malignant").when(sign == -1, "benign").alias("label_name"),
+    )
+    bands = screenings.select(
+        F.lit("risk_screenings"), "screening_id", "score_text", is_high, F.get(F.lit(["not high", "high"]), is_high)
+    )
+    classes = garments.select(
+        F.lit("garment_labels"),
+        "image_id",
+        F.col("class_id").cast("string"),
+        class_id,
+        F.get(F.lit(GARMENT_NAMES), class_id),
+    )
+    labels = diagnoses.union(bands).union(classes)
 
+    if output_dir:
+        labels.write.parquet(f"{output_dir}/labels")
+    return labels
 
-def map_labels(column: str, codes: Mapping[object, object]) -> Column:
-    """Recode a column by a dictionary. Values must match exactly; all others become null."""
-    table = F.create_map(*map(F.lit, chain.from_iterable(codes.items())))
-    return F.try_element_at(table, F.col(quoted(column)))
 
+def assemble_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn every tumour case into a label of -1 or 1 and one vector that ends in a bias term.
 
-def power_name(column: str, power: int) -> str:
-    """The name of a column's power: ``x``, ``x_sq``, ``x_pow3`` and so on."""
-    return {1: column, 2: f"{column}_sq"}.get(power, f"{column}_pow{power}")
+    No case is dropped: an unusable value becomes a null element, and ``is_complete`` says which cases can train.
+    """
+    cases = spark.read.parquet(f"{data_dir}/tumour_cases.parquet")
 
+    vectors = cases.select(
+        "case_id",
+        malignancy_sign(F.col("diagnosis")).alias("label"),
+        F.array(*(finite_or_null(F.col(name)) for name in TUMOUR_FEATURES), F.lit(1.0)).alias("features"),
+    ).withColumn("is_complete", F.col("label").isNotNull() & all_finite("features"))
 
-def power_terms(columns: Sequence[str], degree: int) -> list[str]:
-    """The names of all powers up to ``degree``, by power and then by column."""
-    return [power_name(name, power) for power in range(1, degree + 1) for name in columns]
+    if output_dir:
+        vectors.write.parquet(f"{output_dir}/case_vectors")
+    return vectors
 
 
-def with_powers(rows: DataFrame, columns: Sequence[str], degree: int) -> DataFrame:
-    """Add each column's powers from 2 to ``degree``, without products of different columns."""
-    return rows.withColumns(
-        {
-            power_name(name, power): F.expr(" * ".join([f"double({quoted(name)})"] * power))
-            for power in range(2, degree + 1)
-            for name in columns
-        }
+def power_features(spark: SparkSession, data_dir: str, output_dir: str | None = None, degree: int = 2) -> DataFrame:
+    """The polynomial design for age regression: 1, the six predictors, their squares and so on, no cross terms."""
+    specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
+
+    powers = [F.pow(name, power) for power in range(1, degree + 1) for name in AGE_PREDICTORS]
+    design = specimens.where(all_finite(F.array(*SPECIMEN_MEASURES, "rings"))).select(
+        "specimen_id", "rings", F.array(F.lit(1.0), *powers).alias("features")
     )
 
+    if output_dir:
+        design.write.parquet(f"{output_dir}/polynomial_design")
+    return design
+
 
-def feature_vector(columns: Sequence[str], bias: Literal["first", "last"] | None = None) -> Column:
-    """``columns`` as one array of doubles, with null for what is not finite and optionally a constant 1."""
-    elements = [f"double({finite_sql(quoted(name))})" for name in columns]
-    if bias:
-        elements.insert(0 if bias == "first" else len(elements), "1D")
-    return F.expr(array_sql(elements))
+def slice_feature_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The input vector of every complete flare sample under each of the 15 subsets of its feature blocks."""
+    samples = spark.read.parquet(f"{data_dir}/flare_samples.parquet")
+
+    vectors = samples.where(is_complete_sample()).select("sample_id", F.concat(*SAMPLE_ARRAYS).alias("vector"))
+    blocks = vectors.withColumns(
+        {name: F.slice("vector", places.start + 1, len(places)) for name, places in FEATURE_BLOCKS.items()}
+    )
+    inputs = blocks.select(
+        "sample_id", F.posexplode(F.array(*(F.concat(*subset) for subset in BLOCK_SUBSETS))).alias("place", "features")
+    ).select(
+        "sample_id",
+        (F.col("place") + 1).alias("subset_no"),
+        F.get(F.lit([", ".join(subset) for subset in BLOCK_SUBSETS]), "place").alias("feature_set"),
+        "features",
+    )
 
+    if output_dir:
+        inputs.write.partitionBy("subset_no").parquet(f"{output_dir}/subset_inputs")
+    return inputs
 
-def text_columns(rows: DataFrame, without: Collection[str] = ()) -> list[str]:
-    """The names of the string columns."""
-    return [name for name, data_type in rows.dtypes if data_type == "string" and name not in without]
 
+# Scalers
 
-def find_date_columns(rows: DataFrame, without: Collection[str] = ()) -> list[str]:
-    """The text columns that have values, all of which are dates or times."""
-    candidates = text_columns(rows, without)
-    if not candidates:
-        return []
-    texts = [F.col(quoted(name)) for name in candidates]
-    verdicts = rows.agg(*(F.bool_and(F.when(F.isnotnull(t), F.isnotnull(parse_date(t)))) for t in texts))
-    return [name for name, all_dates in zip(candidates, verdicts.first()) if all_dates]
 
+def fit_region_scaler(readings: DataFrame) -> DataFrame:
+    """Per ``region_id``, the ``means`` and population ``deviations`` of the finite values of the 18 measures."""
+    statistics = (
+        readings.select("region_id", F.posexplode(F.array(*READING_MEASURES)).alias("place", "value"))
+        .withColumn("value", finite_or_null(F.col("value")))
+        .groupBy("region_id", "place")
+        .agg(
+            F.avg("value").alias("mean"),
+            # Rounding can leave equal values with a deviation just above 0.
+            F.when(F.min("value") < F.max("value"), F.stddev_pop("value")).otherwise(0.0).alias("deviation"),
+        )
+    )
+    return (
+        statistics.groupBy("region_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "mean", "deviation"))).alias("measures"))
+        .select("region_id", F.col("measures.mean").alias("means"), F.col("measures.deviation").alias("deviations"))
+    )
 
-def expand_date_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each text column of dates by ``NAME_month`` and ``NAME_day``."""
-    parts = {
-        f"{name}_{part}": extract(parse_date(F.col(quoted(name))))
-        for name in columns
-        for part, extract in (("month", F.month), ("day", F.dayofmonth))
-    }
-    return rows.withColumns(parts).drop(*columns)
 
+def apply_region_scaler(readings: DataFrame, scaler: DataFrame) -> DataFrame:
+    """``z_scores`` per reading: null for an unusable value or an unknown region, and 0 for a constant measure."""
 
-class BlockSubset(NamedTuple):
-    """A choice of feature blocks: its number from 1, its name, and the blocks' places in the full vector."""
+    def z_score(value: Column, place: Column) -> Column:
+        gap, deviation = finite_or_null(value) - F.col("means")[place], F.col("deviations")[place]
+        return F.when(deviation > 0, gap / deviation).when(gap.isNotNull(), 0.0)
 
-    number: int
-    name: str
-    spans: tuple[range, ...]
+    z_scores = F.transform(F.array(*READING_MEASURES), z_score)
+    # What is left of a value that equals its mean is rounding noise.
+    z_scores = F.transform(z_scores, lambda z: F.when(F.abs(z) < 1e-6, 0.0).otherwise(z))
+    return join_lookup(readings, scaler, ["region_id"], "reading_id", "left").select(
+        "reading_id", "region_id", z_scores.alias("z_scores")
+    )
 
-    @property
-    def positions(self) -> list[int]:
-        """The places of all its features."""
-        return list(chain.from_iterable(self.spans))
 
+def standardize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Z-score every reading within its region, so that regions of different strength become comparable.
 
-def block_subsets(blocks: Mapping[str, range]) -> list[BlockSubset]:
-    """Every non-empty subset of named blocks, by size and then in block order."""
-    choices = chain.from_iterable(combinations(blocks, size) for size in range(1, len(blocks) + 1))
-    return [
-        BlockSubset(number, ", ".join(names), tuple(blocks[name] for name in names))
-        for number, names in enumerate(choices, start=1)
-    ]
+    Stores the fitted ``region_scaler`` and returns ``standardized_readings``.
+    """
+    output_dir = output_dir or new_run_dir(spark, "standardize")
+    readings = spark.read.parquet(f"{data_dir}/region_readings.parquet").dropDuplicates(["reading_id"])
 
+    fit_region_scaler(readings).write.parquet(f"{output_dir}/region_scaler")
+    scaler = spark.read.parquet(f"{output_dir}/region_scaler")
 
-def slice_feature_blocks(rows: DataFrame, vector: str, blocks: Mapping[str, range]) -> DataFrame:
-    """One row per input row and block subset, with ``subset_no``, ``feature_set`` and the cut vector."""
+    apply_region_scaler(readings, scaler).write.parquet(f"{output_dir}/standardized_readings")
+    return spark.read.parquet(f"{output_dir}/standardized_readings")
 
-    def cut(subset: BlockSubset) -> str:
-        slices = ", ".join(f"slice(_whole, {span.start + 1}, {len(span)})" for span in subset.spans)
-        return f"{subset.number}, {string_sql(subset.name)}, concat({slices})"
 
-    subsets = block_subsets(blocks)
-    stacked = f"stack({len(subsets)}, {', '.join(map(cut, subsets))})"
+def fit_minmax(rows: DataFrame, vector: str, by: str) -> DataFrame:
+    """Per ``by`` group, the ``lows`` and ``highs`` of the finite values at each place of a fixed-length array."""
+    extremes = (
+        rows.select(by, F.posexplode_outer(vector).alias("place", "value"))
+        .withColumn("value", finite_or_null(F.col("value")))
+        .groupBy(by, "place")
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    )
     return (
-        rows.withColumnRenamed(vector, "_whole")
-        .selectExpr("*", f"{stacked} AS (subset_no, feature_set, {quoted(vector)})")
-        .drop("_whole")
+        extremes.groupBy(by)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "low", "high"))).alias("places"))
+        .select(by, F.col("places.low").alias("lows"), F.col("places.high").alias("highs"))
+    )
+
+
+def apply_minmax(rows: DataFrame, bounds: DataFrame, vector: str, by: str, row_key: str) -> DataFrame:
+    """Scale ``vector`` by its group's fitted bounds, without clipping. A constant place gives 0; nulls stay null."""
+    # Dividing by an infinite span is what turns a constant place into 0.
+    spans = F.zip_with("lows", "highs", lambda low, high: F.when(low == high, math.inf).otherwise(high - low))
+    joined = join_lookup(rows, bounds.select(by, "lows", spans.alias("spans")), [by], row_key, "left")
+    scaled = F.transform(vector, lambda value, place: (value - F.col("lows")[place]) / F.col("spans")[place] + 0.0)
+    return joined.withColumn(vector, scaled).drop("lows", "spans")
+
+
+def minmax_scale(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fit_on: str = "2010-15"
+) -> DataFrame:
+    """Fit min-max bounds on one period's flare samples and apply them to all periods.
+
+    ``n_outside`` counts a sample's values beyond the bounds, which shows how far a later period has drifted.
+    Stores the fitted ``feature_bounds`` and returns ``scaled_samples``.
+    """
+    output_dir = output_dir or new_run_dir(spark, "minmax_scale")
+    samples = spark.read.parquet(f"{data_dir}/flare_samples.parquet")
+
+    lengths = F.array(*map(F.array_size, SAMPLE_ARRAYS))
+    vectors = samples.where(lengths == F.lit(list(SAMPLE_ARRAYS.values()))).select(
+        "sample_id", "dataset", F.concat(*SAMPLE_ARRAYS).alias("values")
+    )
+    fitted = fit_minmax(vectors.where(F.col("dataset") == fit_on), "values", "dataset")
+    fitted.write.parquet(f"{output_dir}/feature_bounds")
+
+    # The bounds are a single row, or none if the period has no samples.
+    bounds = spark.read.parquet(f"{output_dir}/feature_bounds")
+    lows, highs = F.col("lows"), F.col("highs")
+
+    def scale(value: Column, place: Column) -> Column:
+        gap, span = finite_or_null(value) - lows[place], highs[place] - lows[place]
+        return F.when(span > 0, gap / span).when(gap.isNotNull(), 0.0)
+
+    def is_outside(value: Column, place: Column) -> Column:
+        return ((value < lows[place]) | (value > highs[place])) & (F.abs(value) < math.inf)
+
+    scaled = vectors.withColumns({name: bounds.select(name).scalar() for name in ("lows", "highs")}).select(
+        "sample_id",
+        "dataset",
+        F.transform("values", scale).alias("features"),
+        F.size(F.filter("values", is_outside)).alias("n_outside"),
+    )
+    scaled.write.parquet(f"{output_dir}/scaled_samples")
+    return spark.read.parquet(f"{output_dir}/scaled_samples")
+
+
+# Dates
+
+
+def find_date_columns(rows: DataFrame) -> list[str]:
+    """The text columns that have a value and whose values are all dates. One stray value rules a column out."""
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    verdicts = (
+        rows.select(F.posexplode(F.array(*texts).cast("array<string>")).alias("column_no", "text"))
+        .groupBy("column_no")
+        .agg(F.bool_and(is_date_text(F.col("text"))).alias("only_dates"))
+    )
+    return [texts[column_no] for column_no, only_dates in sorted(verdicts.collect()) if only_dates]
+
+
+def replace_dates(rows: DataFrame, date_columns: Sequence[str]) -> DataFrame:
+    """Replace each date column NAME with ``NAME_month`` and ``NAME_day``."""
+    parts = {}
+    for name in date_columns:
+        date = F.col(name).substr(1, 10).try_cast("date")
+        parts |= {f"{name}_month": F.month(date), f"{name}_day": F.dayofmonth(date)}
+    return rows.withColumns(parts).drop(*date_columns)
+
+
+def expand_date_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the screening columns that hold dates as text and turn them into month and day numbers.
+
+    Stores the table as ``expanded_screenings`` and returns its new values, one row per screening and date column.
+    """
+    output_dir = output_dir or new_run_dir(spark, "expand_date_columns")
+    screenings = spark.read.parquet(f"{data_dir}/risk_screenings.parquet")
+
+    dates = find_date_columns(screenings)
+    replace_dates(screenings, dates).write.parquet(f"{output_dir}/expanded_screenings")
+
+    parts = F.arrays_zip(
+        F.lit(dates).cast("array<string>"),
+        F.array(*(f"{name}_month" for name in dates)).cast("array<int>"),
+        F.array(*(f"{name}_day" for name in dates)).cast("array<int>"),
+    )
+    expanded = spark.read.parquet(f"{output_dir}/expanded_screenings")
+    return expanded.select("screening_id", F.inline(parts).alias("column_name", "month_no", "day_no"))
+
+
+# Category encoders
+
+
+def fit_vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Number every ``feature`` and ``category`` from 0, by column and then by value.
+
+    The vocabulary stays a table, so free-text columns with millions of values never pass through the driver.
+    """
+    categories = rows.select(F.posexplode(F.array(*columns)).alias("column_no", "category")).dropna().distinct()
+    return sorted_positions(categories, ["column_no", "category"]).select(
+        F.get(F.lit(list(columns)), "column_no").alias("feature"), "category", F.col("pos").cast("int").alias("code")
+    )
+
+
+def fit_rank_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rank each feature's categories from 1 by their mean ``label``; equal means share the lowest rank."""
+    categories = (
+        rows.select("label", F.posexplode(F.array(*columns)).alias("column_no", "category"))
+        .dropna()
+        .groupBy("column_no", "category")
+        .agg(F.count("*").alias("n_rows"), F.sum("label").alias("n_positive"))
+        # Doubles confuse close fractions of very large counts. 25 decimals tell any two apart.
+        .withColumn("exact_mean", F.col("n_positive").cast("decimal(38, 25)") / F.col("n_rows").cast("decimal(13, 0)"))
+        .withColumnRenamed("n_rows", "size")
+    )
+    ranked = sorted_positions(categories, ["exact_mean", "category"], by=["column_no"])
+    ranks = ranked.groupBy("column_no", "exact_mean").agg((F.min("pos") + 1).alias("code"))
+    return ranked.join(ranks, ["column_no", "exact_mean"]).select(
+        F.get(F.lit(list(columns)), "column_no").alias("feature"),
+        "category",
+        F.col("size").alias("n_rows"),
+        (F.col("n_positive") / F.col("size")).alias("mean_label"),
+        "code",
+    )
+
+
+def apply_codes(rows: DataFrame, codes: DataFrame, columns: Sequence[str], row_key: str) -> DataFrame:
+    """Add ``NAME_code`` for each column from a stored table of codes. Null and unseen categories get null."""
+    for name in columns:
+        lookup = codes.where(F.col("feature") == name).select("category", "code").toDF(name, f"{name}_code")
+        rows = join_lookup(rows, lookup, [name], row_key, "left")
+    return rows
+
+
+def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Encode the categorical screening columns as named indicators, none dropped.
+
+    A row lists only the indicators that are set, so its size does not grow with the number of categories. Stores
+    the fitted ``vocabulary`` and returns ``indicators``.
+    """
+    output_dir = output_dir or new_run_dir(spark, "one_hot_encode")
+    screenings = spark.read.parquet(f"{data_dir}/risk_screenings.parquet")
+
+    fit_vocabulary(screenings, SCREENING_CATEGORIES).write.parquet(f"{output_dir}/vocabulary")
+    vocabulary = spark.read.parquet(f"{output_dir}/vocabulary")
+
+    indicators = apply_codes(screenings, vocabulary, SCREENING_CATEGORIES, "screening_id").select(
+        "screening_id",
+        F.lit(vocabulary.count()).alias("n_indicators"),
+        F.array_compact(F.array(*(f"{name}_code" for name in SCREENING_CATEGORIES))).alias("hot_indexes"),
+        F.array_compact(F.array(*(F.concat(F.lit(f"{name}_"), name) for name in SCREENING_CATEGORIES))).alias(
+            "hot_names"
+        ),
+    )
+    indicators.write.parquet(f"{output_dir}/indicators")
+    return spark.read.parquet(f"{output_dir}/indicators")
+
+
+def target_rank_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Encode each screening category by how often it is rated High, as one ordered number per column.
+
+    Stores ``encoded_screenings`` and returns the fitted ``rank_codes``.
+    """
+    output_dir = output_dir or new_run_dir(spark, "target_rank_encode")
+    screenings = spark.read.parquet(f"{data_dir}/risk_screenings.parquet")
+
+    labeled = screenings.withColumn("label", high_risk_label(F.col("score_text")))
+    fit_rank_codes(labeled, SCREENING_CATEGORIES).write.parquet(f"{output_dir}/rank_codes")
+    codes = spark.read.parquet(f"{output_dir}/rank_codes")
+
+    encoded = (
+        apply_codes(screenings, codes, SCREENING_CATEGORIES, "screening_id")
+        .withColumns({name: F.col(f"{name}_code") for name in SCREENING_CATEGORIES})
+        .select(*screenings.columns)
     )
+    encoded.write.parquet(f"{output_dir}/encoded_screenings")
+    return codes

@@ -1,53 +1,220 @@
-"""Expressions over grey pictures stored as flat arrays, row by row."""
+"""Jobs that pair, scale and augment garment pictures, and a linear baseline that classifies them."""
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.randomness import coin
-from fitloom.functions.sql_text import quoted
+from fitloom.functions.linalg import to_lists, to_matrix
+from fitloom.functions.rules import is_sound_picture
+from fitloom.operators.features import apply_minmax, fit_minmax
+from fitloom.storage import ensure_checkpoint_dir, new_run_dir
+from fitloom.tables import GARMENT_NAMES, PICTURE_SIDE
 
-BRIGHTEST = 255
+N_CLASSES = len(GARMENT_NAMES)
 
 
-def is_usable_image(pixels: str, n_pixels: int) -> Column:
-    """Whether an integer array holds exactly ``n_pixels`` non-null values from 0 to 255. Never null."""
-    values = F.col(quoted(pixels))
-    # array_contains is null when it finds nothing but meets a null; unlike a lambda, it is compiled.
-    usable = (
-        (F.size(values) == n_pixels)
-        & (F.array_min(values) >= 0)
-        & (F.array_max(values) <= BRIGHTEST)
-        & ~F.array_contains(values, F.lit(-1).cast("tinyint"))
+def check_pairs(images: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every ``image_id`` of either table with its ``class_name`` and a ``status``: ``ok`` or the first fault."""
+    status = (
+        F.when(F.col("image_set").isNull(), "no_image")
+        .when(F.col("class_id").isNull(), "no_label")
+        .when(~F.col("is_sound"), "bad_pixels")
+        .when(F.col("class_name").isNull(), "bad_label")
+        .otherwise("ok")
     )
-    return F.coalesce(usable, F.lit(False))
+    # The pixels are judged before the join, so a report that does not select them never shuffles them.
+    return (
+        images.withColumns({"n_pixels": F.array_size("pixels"), "is_sound": is_sound_picture()})
+        .join(labels, "image_id", "full")
+        .withColumn("class_name", F.get(F.lit(GARMENT_NAMES), "class_id"))
+        .withColumn("status", status)
+        .drop("is_sound")
+    )
+
 
+def align_by_row_id(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pair separately stored pictures and labels by id, never by storage order.
 
-def normalize_images(images: DataFrame, pixels: str, output: str) -> DataFrame:
-    """Scale each picture to floats from 0 to 1 by its own ``darkest`` and ``brightest`` whole-number value."""
-    extremes = {"darkest": F.array_min(pixels).cast("int"), "brightest": F.array_max(pixels).cast("int")}
-    scaled = f"transform({quoted(pixels)}, p -> float((p - darkest) / greatest(brightest - darkest, 1)))"
-    # Spark would move a plain column into the lambda and find it anew for every pixel; a generated one stays.
-    once = F.inline(F.array(F.struct(*(value.alias(name) for name, value in extremes.items()))))
-    return images.select("*", once).withColumn(output, F.expr(scaled))
+    Stores the usable pairs as ``labeled_pictures`` and returns ``pairing``, the status of every id.
+    """
+    output_dir = output_dir or new_run_dir(spark, "align_by_row_id")
+    images = spark.read.parquet(f"{data_dir}/garment_images.parquet")
+    labels = spark.read.parquet(f"{data_dir}/garment_labels.parquet")
 
+    pairs = check_pairs(images, labels)
+    columns = ["image_id", "image_set", "class_id", "class_name"]
 
-def mirrored(pixels: str, height: int, width: int) -> Column:
-    """The picture with left and right swapped."""
-    lines = (f"reverse(slice({quoted(pixels)}, {line * width + 1}, {width}))" for line in range(height))
-    return F.expr(f"concat({', '.join(lines)})")
+    pairs.where(F.col("status") == "ok").select(*columns, "pixels").write.parquet(f"{output_dir}/labeled_pictures")
+    pairs.select(*columns, "n_pixels", "status").write.parquet(f"{output_dir}/pairing")
+    return spark.read.parquet(f"{output_dir}/pairing")
 
 
-def flip_draw(key: str, epoch: Column, seed: int, probability: float = 0.5) -> Column:
-    """Whether to mirror a picture, drawn independently for every picture and epoch."""
-    return coin(probability, "mirror", seed, epoch, key)
+def normalize_images(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stretch each picture to the range 0 to 1 by its own darkest and brightest pixel; one shade gives zeros."""
+    images = spark.read.parquet(f"{data_dir}/garment_images.parquet")
+
+    darkest, brightest = F.col("darkest"), F.col("brightest")
+    stretched = F.transform("pixels", lambda pixel: ((pixel - darkest) / (brightest - darkest)).cast("float"))
+    blank = F.array_repeat(F.lit(0).cast("float"), PICTURE_SIDE**2)
+    normalized = (
+        images.where(is_sound_picture())
+        .withColumns({"darkest": F.array_min("pixels").cast("int"), "brightest": F.array_max("pixels").cast("int")})
+        .withColumn("scaled_pixels", F.when(darkest < brightest, stretched).otherwise(blank))
+        .select("image_id", "darkest", "brightest", "scaled_pixels")
+    )
+
+    if output_dir:
+        normalized.write.parquet(f"{output_dir}/normalized_pictures")
+    return normalized
+
+
+def normalize_pixel_positions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Scale every pixel position to the range 0 to 1 across the pictures of the same set."""
+    pictures = spark.read.parquet(f"{data_dir}/garment_images.parquet").where(is_sound_picture())
+
+    ensure_checkpoint_dir(spark)
+    bounds = fit_minmax(pictures, "pixels", "image_set").checkpoint()
+    normalized = apply_minmax(pictures, bounds, "pixels", "image_set", "image_id").select(
+        "image_id", "image_set", F.col("pixels").cast("array<float>").alias("scaled_pixels")
+    )
+
+    if output_dir:
+        normalized.write.parquet(f"{output_dir}/position_normalized_pictures")
+    return normalized
 
 
 def random_hflip(
-    images: DataFrame, key: str, pixels: str, shape: tuple[int, int], epochs: int, seed: int, probability: float = 0.5
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 2, seed: int = 0
 ) -> DataFrame:
-    """One row per picture and ``epoch`` from 1, mirrored where the draw ``flipped`` says so."""
+    """Augment the training pictures: in every epoch, mirror each one left to right with probability one half."""
+    images = spark.read.parquet(f"{data_dir}/garment_images.parquet")
+
+    lines = [F.slice("pixels", start + 1, PICTURE_SIDE) for start in range(0, PICTURE_SIDE**2, PICTURE_SIDE)]
+    mirrored = F.concat(*map(F.reverse, lines))
+    augmented = (
+        images.where((F.col("image_set") == "train") & is_sound_picture())
+        .withColumn("pixel_sum", F.aggregate("pixels", F.lit(0), lambda total, pixel: total + pixel).cast("bigint"))
+        .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+        .withColumn("flipped", F.xxhash64(F.lit(f"mirror:{seed}"), "epoch", "image_id") < 0)
+        .withColumn("pixels", F.when(F.col("flipped"), mirrored).otherwise(F.col("pixels")))
+        .select("image_id", "epoch", "flipped", "pixels", "pixel_sum")
+    )
+
+    if output_dir:
+        augmented.write.partitionBy("epoch").parquet(f"{output_dir}/augmented_pictures")
+    return augmented
+
+
+def fit_nearest_mean(images: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and biases of the linear model that picks the class with the nearest mean training picture.
+
+    With pictures x scaled to 0..1 and a class mean m, the score x.m - m.m / 2 is largest where |x - m| is
+    smallest. A class without training pictures gets NaN.
+    """
+    training = images.where((F.col("image_set") == "train") & is_sound_picture())
+    pixel_means = (
+        training.join(labels.where(F.col("class_id").between(0, N_CLASSES - 1)), "image_id")
+        .select("class_id", F.posexplode("pixels").alias("place", "pixel"))
+        .groupBy("class_id", "place")
+        .agg((F.avg("pixel") / 255).alias("mean"))
+        .toArrow()  # at most one row per class and pixel position
+    )
+    weights = np.full((N_CLASSES, PICTURE_SIDE**2), np.nan)
+    weights[pixel_means["class_id"].to_numpy(), pixel_means["place"].to_numpy()] = pixel_means["mean"].to_numpy()
+    return weights, -(weights**2).sum(axis=1) / 2
+
+
+def classify_linear(pictures: DataFrame, weights: np.ndarray, biases: np.ndarray) -> DataFrame:
+    """Add the class ``scores``, null for an untrained class, the ``top_score`` and the first class that has it."""
+
+    @F.arrow_udf("array<double>")
+    def class_scores(pixels: pa.Array) -> pa.Array:
+        # Unlike a matrix product, vecdot sums every picture in the same order, so equal pictures tie exactly.
+        return to_lists(np.vecdot(to_matrix(pixels)[:, None, :] / 255, weights) + biases)
+
     return (
-        images.withColumn("epoch", F.explode(F.lit(list(range(1, epochs + 1)))))
-        .withColumn("flipped", flip_draw(key, F.col("epoch"), seed, probability))
-        .withColumn(pixels, F.when(F.col("flipped"), mirrored(pixels, *shape)).otherwise(F.col(pixels)))
+        pictures.withColumn("scores", class_scores("pixels"))
+        .withColumn("top_score", F.array_max("scores"))
+        .withColumn("predicted_class", (F.array_position("scores", F.col("top_score")) - 1).cast("int"))
     )
+
+
+def argmax_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Classify every sound picture, labeled or not, with the nearest-mean baseline."""
+    images = spark.read.parquet(f"{data_dir}/garment_images.parquet")
+    labels = spark.read.parquet(f"{data_dir}/garment_labels.parquet")
+
+    weights, biases = fit_nearest_mean(images, labels)
+    predictions = classify_linear(images.where(is_sound_picture()), weights, biases).select(
+        "image_id", "image_set", "predicted_class", "top_score"
+    )
+
+    if output_dir:
+        predictions.write.parquet(f"{output_dir}/baseline_predictions")
+    return predictions
+
+
+def cross_entropy_loss(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mean softmax cross-entropy and accuracy of the nearest-mean baseline, per picture set and true class."""
+    images = spark.read.parquet(f"{data_dir}/garment_images.parquet")
+    labels = spark.read.parquet(f"{data_dir}/garment_labels.parquet")
+
+    weights, biases = fit_nearest_mean(images, labels)
+    trained_classes = np.flatnonzero(np.isfinite(biases)).tolist()
+    scored = classify_linear(images.where(is_sound_picture()), weights, biases)
+
+    # Shifting by the top score keeps every exponent at or below 0, so nothing overflows.
+    top = F.col("top_score")
+    spread = F.aggregate(F.array_compact("scores"), F.lit(0.0), lambda total, score: total + F.exp(score - top))
+    mean_loss = F.avg(F.log(spread) + (top - F.get("scores", "class_id")))
+    losses = (
+        scored.join(labels.where(F.col("class_id").isin(trained_classes)), "image_id")
+        .groupBy("image_set", "class_id")
+        .agg(
+            F.count("*").alias("n_images"),
+            F.when(mean_loss < 1e-6, 0.0).otherwise(mean_loss).alias("mean_loss"),
+            F.avg((F.col("predicted_class") == F.col("class_id")).cast("double")).alias("accuracy"),
+        )
+    )
+
+    if output_dir:
+        losses.write.parquet(f"{output_dir}/baseline_losses")
+    return losses
+
+
+def draw_for_review(pictures: DataFrame, size: int, seed: int) -> DataFrame:
+    """A uniform sample of ``size`` pictures without replacement, with a ``slot`` numbered from 1."""
+    keyed = pictures.select(F.xxhash64(F.lit(f"review:{seed}"), "image_id").alias("draw"), "*")
+    drawn = keyed.orderBy("draw", "image_id").limit(size)
+    return (
+        drawn.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("drawn"))
+        .select(F.posexplode("drawn").alias("place", "picture"))
+        .select((F.col("place") + 1).alias("slot"), "picture.*")
+        .drop("draw")
+    )
+
+
+def sample_for_review(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = 16, seed: int = 0
+) -> DataFrame:
+    """A few random test pictures with their true and predicted class names, for checking by eye."""
+    images = spark.read.parquet(f"{data_dir}/garment_images.parquet")
+    labels = spark.read.parquet(f"{data_dir}/garment_labels.parquet")
+
+    candidates = images.where((F.col("image_set") == "test") & is_sound_picture()).join(
+        labels.where(F.col("class_id").between(0, N_CLASSES - 1)), "image_id"
+    )
+    weights, biases = fit_nearest_mean(images, labels)
+    names = F.lit(GARMENT_NAMES)
+    sample = classify_linear(draw_for_review(candidates, size, seed), weights, biases).select(
+        "slot",
+        "image_id",
+        F.get(names, "class_id").alias("true_name"),
+        F.get(names, "predicted_class").alias("predicted_name"),
+        candidates.agg(F.count("*")).scalar().alias("n_candidates"),
+    )
+
+    if output_dir:
+        sample.write.parquet(f"{output_dir}/picture_sample")
+    return sample

@@ -1,205 +1,244 @@
-"""Descriptions of a table: column summaries, distinct counts, class shares, histograms, correlations."""
+"""Profiles that show what a table holds before anything is fitted on it."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.numeric import number_array
-from fitloom.functions.sql_text import array_sql, finite_sql, quoted, string_sql
-from fitloom.operators.batches import reduce_batches, to_vector
-from fitloom.operators.bounded import small_table
-from fitloom.operators.lookup import attach
-from fitloom.storage import checkpoint
-
-_FINITE = f"double({finite_sql('{0}')})"
-# Aggregates over the finite values of the column ``{0}``. Comparing the extremes makes the deviation of a
-# constant exactly 0, which merged running means do not guarantee.
-FINITE_SUMMARY = {
-    "n_finite": f"count({_FINITE})",
-    "mean_value": f"avg({_FINITE})",
-    "deviation": f"if(min({_FINITE}) = max({_FINITE}), 0D, stddev_pop({_FINITE}))",
-    "min_value": f"min({_FINITE})",
-    "max_value": f"max({_FINITE})",
-}
-# Keeps a value that lies on a bin edge, but for floating-point error, in the upper bin.
-EDGE_TOLERANCE = 1e-9
-
-
-def per_column(
-    rows: DataFrame, columns: Sequence[str], aggregates: Mapping[str, str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Apply named SQL aggregates, in which ``{0}`` stands for the column, to many columns in one scan.
-
-    One row per group and ``column_name``. Works on streams too.
+from fitloom.functions.linalg import pairwise_moments
+from fitloom.functions.partitioning import bucketed_positions
+from fitloom.functions.rules import all_finite, finite_or_null
+from fitloom.storage import ensure_checkpoint_dir
+from fitloom.tables import READING_MEASURES, SPECIMEN_MEASURES, TUMOUR_FEATURES
+
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+# A quantile sketch is off by at most 1 / accuracy in rank. This leaves room under a promised error of 0.1%.
+SKETCH_ACCURACY = 2000
+
+
+def column_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Missing and infinite counts of every reading measure, and the mean, deviation and extremes of the rest."""
+    readings = spark.read.parquet(f"{data_dir}/region_readings.parquet")
+
+    values = readings.select(F.posexplode(F.array(*READING_MEASURES)).alias("column_no", "value"))
+    statistics = (
+        values.withColumn("finite", finite_or_null(F.col("value")))
+        .groupBy("column_no")
+        .agg(
+            F.count("finite").alias("n_finite"),
+            F.count_if(F.isnull("value") | F.isnan("value")).alias("n_missing"),
+            F.count_if(F.abs("value") == math.inf).alias("n_infinite"),
+            F.avg("finite").alias("mean_value"),
+            F.when(F.min("finite") == F.max("finite"), 0.0).otherwise(F.stddev_pop("finite")).alias("deviation"),
+            F.min("finite").alias("min_value"),
+            F.max("finite").alias("max_value"),
+        )
+    )
+    measures = spark.tvf.posexplode(F.lit(READING_MEASURES)).toDF("column_no", "measure")
+    profile = (
+        measures.join(statistics, "column_no", "left")
+        .fillna(0, ["n_finite", "n_missing", "n_infinite"])
+        .drop("column_no")
+    )
+
+    if output_dir:
+        profile.write.parquet(f"{output_dir}/column_profile")
+    return profile
+
+
+def exact_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Linearly interpolated quartiles of each column's finite values: ``measure, n_finite, q25, q50, q75``.
+
+    Spark's exact ``percentile`` holds all of a column's distinct values in one task. Here a sketch first puts a
+    narrow bracket around each quartile. Values outside the brackets are moved onto a bracket's edge, which keeps
+    every rank inside them, so about 99% of the values collapse into a few counts before the shuffle. Only the
+    rest is ranked, in parallel buckets.
     """
+    spark = rows.sparkSession
+    values = rows.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("column_no", "value"))
+    values = values.where(F.abs("value") < math.inf)
+
+    margin = 3 / SKETCH_ACCURACY
+    shares = [share + side for share in QUARTILES.values() for side in (-margin, margin)]
+    brackets = values.groupBy("column_no").agg(
+        F.percentile_approx("value", shares, SKETCH_ACCURACY).alias("edges"),
+        # In a short column the margin is under one rank, and a bracket could miss a neighbour of its quartile.
+        (F.count("*") >= 2 * SKETCH_ACCURACY).alias("can_collapse"),
+    )
+
+    value, edges = F.col("value"), F.col("edges")
+    bracket = (value >= edges[2]).cast("int") + (value >= edges[4]).cast("int")
+    low, high = edges[2 * bracket], edges[2 * bracket + 1]
+    collapsed = F.when(F.col("can_collapse"), F.least(F.greatest(value, low), high)).otherwise(value)
+    n_buckets = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / len(columns))
+    bucket = bracket * (n_buckets + 2) + F.coalesce(F.width_bucket(collapsed, low, high, n_buckets), F.lit(0))
+    ensure_checkpoint_dir(spark)
+    counts = (
+        values.join(F.broadcast(brackets), "column_no")  # one row per column
+        .groupBy("column_no", bucket.alias("bucket"), collapsed.alias("value"))
+        .count()
+        .checkpoint()
+    )
+    ranked = bucketed_positions(counts, F.col("bucket"), ["value"], by=["column_no"], weight="count")
+
+    estimates = []
+    for name, share in QUARTILES.items():
+        place = share * (F.col("n_rows") - 1)
+        below = F.max(F.when(F.col("pos") <= F.floor(place), value))
+        above = F.max(F.when(F.col("pos") <= F.ceil(place), value))
+        estimates.append((below + (place - F.floor(place)) * (above - below)).alias(name))
+    quartiles = ranked.groupBy("column_no", "n_rows").agg(*estimates)
+
+    measures = spark.tvf.posexplode(F.lit(list(columns))).toDF("column_no", "measure")
+    return measures.join(quartiles, "column_no", "left").select(
+        "measure", F.coalesce("n_rows", F.lit(0)).alias("n_finite"), *QUARTILES
+    )
 
-    def summary(column: str) -> str:
-        fields = (f"{sql.format(quoted(column))} AS {name}" for name, sql in aggregates.items())
-        return f"struct({string_sql(column)} AS column_name, {', '.join(fields)})"
 
-    wide = rows.groupBy(*by).agg(F.expr(array_sql(map(summary, columns))).alias("_summaries"))
-    return wide.select(*by, F.inline_outer("_summaries"))
+def column_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Exact quartiles of every reading measure."""
+    readings = spark.read.parquet(f"{data_dir}/region_readings.parquet")
 
+    quartiles = exact_quartiles(readings, READING_MEASURES)
 
-def column_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count each column's finite, missing (null or NaN) and infinite values and summarize the finite ones."""
-    unusable = {
-        "n_missing": "count_if({0} IS NULL OR isnan({0}))",
-        "n_infinite": "count_if(abs(double({0})) = double('inf'))",
-    }
-    return per_column(rows, columns, FINITE_SUMMARY | unusable, by)
+    if output_dir:
+        quartiles.write.parquet(f"{output_dir}/column_quantiles")
+    return quartiles
 
 
-def column_ranges(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
-    """The smallest and largest finite value of every column that has one."""
-    extremes = {name: FINITE_SUMMARY[name] for name in ("min_value", "max_value")}
-    found = per_column(rows, columns, extremes).collect()
-    return {name: (low, high) for name, low, high in found if low is not None}
+def approx_column_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Quartiles of every reading measure within 0.1% in rank, from a single scan."""
+    readings = spark.read.parquet(f"{data_dir}/region_readings.parquet")
 
+    sketches = (
+        readings.select(F.posexplode(F.array(*READING_MEASURES)).alias("column_no", "value"))
+        .where(F.abs("value") < math.inf)
+        .groupBy("column_no")
+        .agg(
+            F.count("*").alias("n_finite"),
+            F.percentile_approx("value", list(QUARTILES.values()), SKETCH_ACCURACY).alias("estimates"),
+        )
+    )
+    measures = spark.tvf.posexplode(F.lit(READING_MEASURES)).toDF("column_no", "measure")
+    estimates = (
+        measures.join(sketches, "column_no", "left")
+        .select("*", F.posexplode(F.lit([25, 50, 75])).alias("place", "percent_no"))
+        .select(
+            "measure",
+            "percent_no",
+            F.coalesce("n_finite", F.lit(0)).alias("n_finite"),
+            F.get("estimates", "place").alias("estimate"),
+        )
+    )
 
-def distinct_counts(rows: DataFrame) -> DataFrame:
-    """Exact ``n_present`` and ``n_distinct`` non-null values of every column, in one scan."""
-    cells = array_sql(f"string({quoted(name)})" for name in rows.columns)
-    values = rows.selectExpr(f"posexplode({cells}) AS (place, value)").dropna().groupBy("place", "value").count()
-    totals = values.groupBy("place").agg(F.sum("count"), F.count("*")).collect()
-    found = {place: counts for place, *counts in totals}
-    report = [(name, *found.get(place, (0, 0))) for place, name in enumerate(rows.columns)]
-    return small_table(rows.sparkSession, report, "column_name string, n_present bigint, n_distinct bigint")
+    if output_dir:
+        estimates.write.parquet(f"{output_dir}/approx_column_quantiles")
+    return estimates
 
 
-def approx_distinct_counts(rows: DataFrame) -> DataFrame:
-    """``n_present``, an exact ``is_constant`` and a ``distinct_estimate`` of every column.
+def class_distribution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The size and share of every class or sensitive group in the labeled tables, with the smallest marked.
 
-    The estimate has a standard error below 1%, and only fixed-size sketches are shuffled.
+    Stray spellings count as classes of their own, so the report also shows how dirty the labels are.
     """
-    sketch = "hll_sketch_agg(if({0} IS NULL, NULL, xxhash64({0})), 14)"
-    aggregates = {
-        "n_present": "count({0})",
-        "is_constant": "min({0}) <=> max({0})",
-        "distinct_estimate": f"least(hll_sketch_estimate({sketch}), count({{0}}))",
-    }
-    return per_column(rows, rows.columns, aggregates)
-
-
-def class_distribution(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """``n_rows`` and ``share`` of each non-null class; ``is_smallest`` marks the rarest, first on ties."""
-    counts = checkpoint(rows.dropna(subset=[column]).groupBy(*by, column).agg(F.count("*").alias("n_rows")))
-    totals = counts.groupBy(*by).agg(
-        F.sum("n_rows").alias("total"), F.min_by(column, F.struct("n_rows", column)).alias("rarest")
+    samples = spark.read.parquet(f"{data_dir}/flare_samples.parquet")
+    cases = spark.read.parquet(f"{data_dir}/tumour_cases.parquet")
+    labels = spark.read.parquet(f"{data_dir}/garment_labels.parquet")
+    screenings = spark.read.parquet(f"{data_dir}/risk_screenings.parquet")
+
+    classes = (
+        samples.select(F.concat(F.lit("flare_samples/"), "dataset"), "sample_class")
+        .union(cases.select(F.lit("tumour_cases"), "diagnosis"))
+        .union(labels.select(F.lit("garment_labels"), F.col("class_id").cast("string")))
+        .union(screenings.select(F.lit("risk_screenings"), "race"))
+        .toDF("population", "class_value")
+        .where(F.col("population").isNotNull() & F.col("class_value").isNotNull())
+        .groupBy("population", "class_value")
+        .agg(F.count("*").alias("n_rows"))
     )
-    return attach(counts, totals, by).select(
-        *by,
-        column,
+    # Nothing bounds the number of stray values, so the totals are an aggregate and not a window.
+    populations = classes.groupBy("population").agg(
+        F.sum("n_rows").alias("total"), F.min(F.struct("n_rows", "class_value")).alias("smallest")
+    )
+    distribution = classes.join(populations, "population").select(
+        "population",
+        "class_value",
         "n_rows",
         (F.col("n_rows") / F.col("total")).alias("share"),
-        (F.col(column) == F.col("rarest")).alias("is_smallest"),
+        (F.col("class_value") == F.col("smallest.class_value")).alias("is_smallest"),
     )
 
-
-def with_balanced_weight(rows: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add the ``weight`` that gives every class of a group the same total: rows / (classes * class rows)."""
-    counts = checkpoint(rows.dropna(subset=[label]).groupBy(*by, label).count())
-    per_class = counts.groupBy(*by).agg(F.avg("count").alias("even_share"))
-    weights = attach(counts, per_class, by).select(*by, label, F.expr("even_share / count AS weight"))
-    return attach(rows, weights, [*by, label])
+    if output_dir:
+        distribution.write.parquet(f"{output_dir}/class_distribution")
+    return distribution
 
 
-def histogram(rows: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:
-    """Counts of each column's finite values in equal-width bins, empty ones included.
+def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson correlation of every ordered pair of columns, over the rows where both are finite.
 
-    The last bin includes the maximum. A constant column gets a range of 1 around its value.
+    It is null where either column is constant among those rows.
     """
-    ranges = {
-        name: (low, high) if low < high else (low - 0.5, high + 0.5)
-        for name, (low, high) in column_ranges(rows, columns).items()
-    }
-    grid = small_table(
-        rows.sparkSession,
-        [
-            (place, name, number, low + number * (high - low) / bins, low + (number + 1) * (high - low) / bins)
-            for place, (name, (low, high)) in enumerate(ranges.items())
-            for number in range(bins)
-        ],
-        "place int, column_name string, bin_no int, lower_edge double, upper_edge double",
-    )
-    lows = number_array(low for low, _ in ranges.values())
-    widths = number_array(high - low for low, high in ranges.values())
-    scaled = bins * (F.col("value") - lows[F.col("place")]) / widths[F.col("place")]
-    counts = (
-        finite_cells(rows, list(ranges))
-        .groupBy("place", F.least(F.floor(scaled + EDGE_TOLERANCE), F.lit(bins - 1)).cast("int").alias("bin_no"))
-        .agg(F.count("*").alias("n_rows"))
+    names = F.lit(list(columns))
+    pairs = rows.sparkSession.tvf.posexplode(names).toDF("a", "feature_a")
+    pairs = pairs.select("*", F.posexplode(names).alias("b", "feature_b"))
+    # Both orders of a pair read the same cell, so the matrix is symmetric to the last bit.
+    pairs = pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+    ratio = F.try_divide("covariance", F.sqrt("variance_a") * F.sqrt("variance_b"))
+    return pairs.join(pairwise_moments(rows, columns), ["a", "b"], "left").select(
+        "feature_a",
+        "feature_b",
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        F.when((F.col("a") == F.col("b")) | (F.abs(ratio) > 1), F.signum(ratio)).otherwise(ratio).alias("correlation"),
     )
-    filled = grid.join(F.broadcast(counts), ["place", "bin_no"], "left").fillna({"n_rows": 0})
-    return filled.select("column_name", "bin_no", "lower_edge", "upper_edge", "n_rows")
 
 
-def finite_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per finite ``value``, with its column's ``place`` in ``columns``."""
-    cells = f"cast({array_sql(finite_sql(quoted(name)) for name in columns)} AS array<double>)"
-    long = rows.selectExpr(*map(quoted, keep), f"posexplode({cells}) AS (place, value)")
-    return long.where(F.col("value").isNotNull())
+def correlation_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Correlations between the 30 tumour features. A case with a gap still counts for the pairs it has."""
+    cases = spark.read.parquet(f"{data_dir}/tumour_cases.parquet")
 
+    correlations = pairwise_correlations(cases, TUMOUR_FEATURES)
+
+    if output_dir:
+        correlations.write.parquet(f"{output_dir}/correlation_matrix")
+    return correlations
 
-def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair of columns, over the rows where both are finite.
 
-    The correlation is null if either column is constant on those rows.
+def equal_width_bins(rows: DataFrame, columns: Sequence[str], n_bins: int = 30) -> DataFrame:
+    """Counts of finite columns in equal-width bins, empty ones included.
+
+    A value on an inner edge goes to the upper bin, and the last bin includes the maximum.
     """
-    counts, correlations = pairwise_correlations(rows, columns)
-    report = [
-        (first, second, int(counts[i, j]), None if np.isnan(correlations[i, j]) else correlations[i, j])
-        for i, first in enumerate(columns)
-        for j, second in enumerate(columns)
-    ]
-    schema = "feature_a string, feature_b string, n_rows bigint, correlation double"
-    return small_table(rows.sparkSession, report, schema)
-
-
-def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The row counts and correlations of :func:`correlation_matrix` as matrices, with NaN for null."""
-    numbers = rows.selectExpr(*(f"double({quoted(name)}) AS c{place}" for place, name in enumerate(columns)))
-    summary = reduce_batches(numbers, _pair_moments, _merge_pair_moments)
-    if summary is None:
-        return np.zeros((len(columns),) * 2), np.full((len(columns),) * 2, np.nan)
-    counts, _, squares, products, lows, highs = summary
-    spreads = np.sqrt(np.where((lows < highs) & (squares > 0), squares, np.nan))
-    correlations = np.clip((products + products.T) / 2 / (spreads * spreads.T), -1, 1)
-    np.fill_diagonal(correlations, np.sign(correlations.diagonal()))
-    return counts, correlations
-
-
-def _pair_moments(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Matrices whose entry (i, j) describes column i on the rows where columns i and j are both finite."""
-    values = np.column_stack([to_vector(column) for column in batch.columns])
-    present = np.isfinite(values)
-    values[~present] = np.nan
-    centre = np.ma.median(np.ma.masked_invalid(values), axis=0).filled(0)
-    centred, ones = np.nan_to_num(values - centre), present.astype(float)
-    counts, sums = ones.T @ ones, centred.T @ ones
-    means = sums / np.maximum(counts, 1)
-    lows, highs = np.empty_like(counts), np.empty_like(counts)
-    for partner, has_partner in enumerate(present.T):
-        paired = values[has_partner]
-        lows[:, partner] = np.fmin.reduce(paired, initial=np.inf)
-        highs[:, partner] = np.fmax.reduce(paired, initial=-np.inf)
-    squares = (centred**2).T @ ones - sums * means
-    products = centred.T @ centred - sums * means.T
-    return counts, means + centre[:, None], squares, products, lows, highs
-
-
-def _merge_pair_moments(left: tuple, right: tuple) -> tuple[np.ndarray, ...]:
-    (n_a, mean_a, squares_a, products_a, low_a, high_a) = left
-    (n_b, mean_b, squares_b, products_b, low_b, high_b) = right
-    share, shift = n_b / np.maximum(n_a + n_b, 1), mean_b - mean_a
-    return (
-        n_a + n_b,
-        mean_a + shift * share,
-        squares_a + squares_b + shift**2 * n_a * share,
-        products_a + products_b + shift * shift.T * n_a * share,
-        np.minimum(low_a, low_b),
-        np.maximum(high_a, high_b),
+    values = rows.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("column_no", "value"))
+    padding = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
+    ranges = values.groupBy("column_no").agg(
+        (F.min("value") - padding).alias("low"), (F.max("value") + padding).alias("high")
     )
+
+    low, span = F.col("low"), F.col("high") - F.col("low")
+    bin_no = F.least(F.floor(n_bins * (F.col("value") - low) / span + 1e-9), F.lit(n_bins - 1)).cast("int")
+    counts = (
+        values.join(F.broadcast(ranges), "column_no")  # one row per column
+        .groupBy("column_no", bin_no.alias("bin_no"))
+        .count()
+    )
+    bins = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))))
+    return bins.join(counts, ["column_no", "bin_no"], "left").select(
+        F.get(F.lit(list(columns)), "column_no").alias("column_name"),
+        "bin_no",
+        (low + F.col("bin_no") * span / n_bins).alias("lower_edge"),
+        (low + (F.col("bin_no") + 1) * span / n_bins).alias("upper_edge"),
+        F.coalesce("count", F.lit(0)).alias("n_rows"),
+    )
+
+
+def histogram(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_bins: int = 30) -> DataFrame:
+    """The distribution of every measure and of the age, over the fully measured specimens."""
+    specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
+
+    columns = [*SPECIMEN_MEASURES, "rings"]
+    bins = equal_width_bins(specimens.where(all_finite(F.array(*columns))), columns, n_bins)
+
+    if output_dir:
+        bins.write.parquet(f"{output_dir}/histogram")
+    return bins

@@ -1,206 +1,237 @@
-"""Reproducible shuffles, splits, folds and samples with exact sizes.
+"""Reproducible shuffles, holdouts, folds and class balancing.
 
-``key`` is always a unique integer column. Results depend on the keys and the seed alone, not on how the
-input is ordered or divided.
+Sizes are exact, which ``randomSplit`` and ``sampleBy`` cannot promise. Randomness comes from hashing row keys, so
+a rerun makes the same choices however the input is ordered or partitioned.
 """
 
 import math
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
-from itertools import accumulate
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.randomness import draw
-from fitloom.operators.bounded import small_table
-from fitloom.operators.lookup import attach
-from fitloom.operators.quantiles import order_statistics
-from fitloom.operators.ranking import top_rows, with_position, with_random_position
-from fitloom.storage import cached, checkpoint
+from fitloom.functions.partitioning import consecutive_fold, join_lookup, random_positions, sorted_positions
+from fitloom.functions.rules import all_finite, high_risk_label
+from fitloom.storage import ensure_checkpoint_dir, new_run_dir
+from fitloom.tables import SPECIMEN_MEASURES, TUMOUR_FEATURES
 
-Counts = dict[Hashable, int]
+# A fifth for testing, then a fifth of the rest for validation: 20%, 16% and 64% for training.
+TEST_AND_VALIDATION = {"test": Fraction(1, 5), "valid": Fraction(1, 5)}
 
 
-class Split(NamedTuple):
-    """Rows marked with their part, and for every part its size in each stratum."""
+def seeded_shuffle(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 21) -> DataFrame:
+    """Give every screening a place, from 0 and without gaps, in a reproducible random order."""
+    screenings = spark.read.parquet(f"{data_dir}/risk_screenings.parquet")
 
-    rows: DataFrame
-    sizes: dict[Hashable, Counts]
+    shuffled = random_positions(screenings.select("screening_id"), "screening_id", f"shuffle:{seed}")
+    shuffled = shuffled.select("screening_id", "pos", "n_rows")
 
-    def total(self, part: Hashable) -> int:
-        """The number of rows in ``part``."""
-        return sum(self.sizes[part].values())
+    if output_dir:
+        shuffled.write.parquet(f"{output_dir}/shuffled_screenings")
+    return shuffled
 
 
-def cut_into_parts(
-    rows: DataFrame,
-    order: Column,
-    stratum: str | None,
-    part_sizes: Callable[[Counts], dict[Hashable, Counts]],
-    output: str = "split_name",
-) -> Split:
-    """Cut each of a few strata into consecutive parts along a unique integer ``order``.
-
-    ``part_sizes`` turns the strata's sizes into those of the named parts. Only the value at which each part
-    starts is searched for, so marking the rows needs no shuffle.
-    """
-    series = F.col(stratum) if stratum else F.lit(0)
-    keyed = rows.withColumns({"_series": series, "_value": order.cast("bigint")})
-
-    def starts(counts: Counts) -> dict[Hashable, list[int]]:
-        *leading, _ = part_sizes(counts).values()
-        return {name: list(accumulate(sizes[name] for sizes in leading)) for name in counts}
-
-    with cached(keyed.selectExpr("_series AS series", "_value AS value")) as values:
-        counts, found = order_statistics(values, starts)
-    cuts = small_table(
-        rows.sparkSession,
-        [(name, [found.get((name, rank)) for rank in ranks]) for name, ranks in starts(counts).items()],
-        f"_stratum {dict(keyed.dtypes)['_series']}, _starts array<bigint>",
+def assign_minibatches(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_size: int = 16,
+    epochs: int = 2,
+    seed: int = 0,
+) -> DataFrame:
+    """Reshuffle the usable tumour cases for each epoch and cut them into batches; the last may be short."""
+    cases = spark.read.parquet(f"{data_dir}/tumour_cases.parquet")
+
+    usable = cases.where(F.col("diagnosis").isin("B", "M") & all_finite(F.array(*TUMOUR_FEATURES)))
+    visits = usable.select("case_id", F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"))
+    batch_no = F.floor(F.col("pos") / batch_size)
+    batches = random_positions(visits, "case_id", f"minibatches:{seed}", by=["epoch"]).select(
+        "epoch",
+        "pos",
+        batch_no.alias("batch_no"),
+        F.least(F.col("n_rows") - batch_no * batch_size, F.lit(batch_size)).cast("int").alias("batch_size"),
+        "case_id",
     )
-    if stratum:
-        keyed = keyed.join(F.broadcast(cuts), F.expr("_series <=> _stratum"))
-    else:
-        keyed = attach(keyed, cuts, on=())
-    sizes = part_sizes(counts)
-    first, *later = sizes
-    part = F.lit(first)
-    for place, name in enumerate(later):
-        part = F.when(F.col("_value") >= F.col("_starts")[place], name).otherwise(part)
-    return Split(keyed.withColumn(output, part).drop("_series", "_value", "_stratum", "_starts"), sizes)
-
-
-def share_out(total: int, sizes: Counts) -> Counts:
-    """Divide ``total`` in proportion to ``sizes``; leftovers go to the largest remainders, lower name first."""
-    whole = max(sum(sizes.values()), 1)
-    shares = {name: total * size // whole for name, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda name: (-(total * sizes[name] % whole), name is None, name))
-    for name in by_remainder[: total - sum(shares.values())]:
-        shares[name] += 1
-    return shares
-
-
-def stratified_split(
-    rows: DataFrame, key: str, label: str, held_out: Mapping[str, Fraction], seed: int, rest: str = "train"
-) -> Split:
-    """Add a random ``split_name`` that keeps the class shares.
-
-    Each part of ``held_out`` in turn takes its fraction, rounded up, of the rows that are left.
-    """
 
-    def part_sizes(counts: Counts) -> dict[str, Counts]:
-        parts = {}
-        for name, fraction in held_out.items():
-            parts[name] = share_out(math.ceil(fraction * sum(counts.values())), counts)
-            counts = {value: size - parts[name][value] for value, size in counts.items()}
-        return parts | {rest: counts}
+    if output_dir:
+        batches.write.parquet(f"{output_dir}/minibatches")
+    return batches
 
-    return cut_into_parts(rows, draw(f"split {' '.join(held_out)}", seed, key), label, part_sizes)
 
+def kfold_assign(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_folds: int = 5, seed: int = 42
+) -> DataFrame:
+    """Deal the fully measured specimens at random into folds whose sizes differ by at most one."""
+    specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
 
-def split_in_order(
-    rows: DataFrame, order: str, names: tuple[str, str], first_size: Callable[[int], int], label: str | None = None
-) -> Split:
-    """Add an unshuffled ``split_name``: of a class's n rows, ``first_size(n)`` get the first name."""
+    measured = specimens.where(all_finite(F.array(*SPECIMEN_MEASURES, "rings"))).select("specimen_id")
+    folds = random_positions(measured, "specimen_id", f"folds:{seed}").select(
+        "specimen_id", "n_rows", consecutive_fold(n_folds).alias("fold")
+    )
 
-    def part_sizes(counts: Counts) -> dict[str, Counts]:
-        head = {value: first_size(size) for value, size in counts.items()}
-        return {names[0]: head, names[1]: {value: size - head[value] for value, size in counts.items()}}
+    if output_dir:
+        folds.write.parquet(f"{output_dir}/specimen_folds")
+    return folds
 
-    return cut_into_parts(rows, F.col(order), label, part_sizes)
 
+def gather_by_order(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Lay out each period's samples as the order table names them, which may skip or repeat a sample."""
+    samples = spark.read.parquet(f"{data_dir}/flare_samples.parquet")
+    order = spark.read.parquet(f"{data_dir}/flare_order.parquet")
 
-def hold_out_last(
-    rows: DataFrame, order: str, fraction: Fraction, name: str = "test", label: str | None = None
-) -> Split:
-    """Name the last ``fraction``, rounded up, of each class ``name`` and the rows before them ``train``."""
-    return split_in_order(rows, order, ("train", name), lambda n: n - math.ceil(fraction * n), label)
+    gathered = sorted_positions(order.join(samples, "sample_id"), ["seq"], by=["dataset"])
+    gathered = gathered.select("pos", *samples.columns)
 
+    if output_dir:
+        gathered.write.parquet(f"{output_dir}/ordered_samples")
+    return gathered
 
-def kfold_assign(rows: DataFrame, key: str, k: int, seed: int) -> Split:
-    """Add a random ``fold`` from 0 to k - 1. The first n mod k folds have one more row."""
 
-    def part_sizes(counts: Counts) -> dict[int, Counts]:
-        return {fold: {name: n // k + (fold < n % k) for name, n in counts.items()} for fold in range(k)}
+def ordered_holdout_split(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_percent: int = 20
+) -> DataFrame:
+    """Hold out the end of each period's ordered samples, so that no training row follows a test row."""
+    samples = spark.read.parquet(f"{data_dir}/flare_samples.parquet")
+    order = spark.read.parquet(f"{data_dir}/flare_order.parquet")
+
+    entries = order.join(samples.select("sample_id", "dataset"), "sample_id")
+    n_train = F.col("n_rows") - F.ceil(F.col("n_rows") * test_percent / 100)
+    split = sorted_positions(entries, ["seq"], by=["dataset"]).select(
+        "seq",
+        "sample_id",
+        "dataset",
+        "pos",
+        F.when(F.col("pos") < n_train, "train").otherwise("test").alias("split_name"),
+    )
 
-    return cut_into_parts(rows, draw("folds", seed, key), None, part_sizes, "fold")
+    if output_dir:
+        split.write.parquet(f"{output_dir}/sample_holdout")
+    return split
 
 
-def is_in_last(fraction: Fraction) -> Column:
-    """Whether a row's ``pos`` is among the last ``fraction`` of its ``n_rows``, rounded up."""
-    return (F.col("n_rows") - F.col("pos") - 1) * fraction.denominator < F.col("n_rows") * fraction.numerator
+def stratified_kfold_assign(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_folds: int = 5
+) -> DataFrame:
+    """Cut each class of each period's ordered samples into consecutive folds, which keeps the class shares."""
+    samples = spark.read.parquet(f"{data_dir}/flare_samples.parquet")
+    order = spark.read.parquet(f"{data_dir}/flare_order.parquet")
 
+    labels = samples.select("sample_id", "dataset", (F.col("sample_class") == "pos").cast("int").alias("label"))
+    folds = sorted_positions(order.join(labels, "sample_id"), ["seq"], by=["dataset", "label"]).select(
+        "seq", "sample_id", "dataset", "label", consecutive_fold(n_folds).alias("fold")
+    )
 
-def ordered_holdout_split(rows: DataFrame, order: str, fraction: Fraction, by: Sequence[str] = ()) -> DataFrame:
-    """Number any amount of groups by ``order`` and add ``split_name``: test for the last ``fraction``."""
-    split_name = F.when(is_in_last(fraction), "test").otherwise("train")
-    return with_position(rows, order, by).withColumn("split_name", split_name)
+    if output_dir:
+        folds.write.parquet(f"{output_dir}/sample_folds")
+    return folds
 
 
-def _fold_of_position(k: int) -> Column:
-    size, longer = f"(n_rows div {k})", f"(n_rows % {k})"
-    fold = f"if(pos < {longer} * ({size} + 1), pos div ({size} + 1), (pos - {longer}) div {size})"
-    return F.expr(f"int({fold})")
+def proportional_quotas(total: int, sizes: Sequence[int]) -> list[int]:
+    """Share ``total`` in proportion to ``sizes``. Spare units go to the largest remainders, the first on ties."""
+    shares = [divmod(total * size, sum(sizes) or 1) for size in sizes]
+    spare = total - sum(whole for whole, _ in shares)
+    favoured = sorted(range(len(sizes)), key=lambda place: -shares[place][1])[:spare]
+    return [whole + (place in favoured) for place, (whole, _) in enumerate(shares)]
 
 
-def stratified_kfold_assign(
-    rows: DataFrame, order: str, label: str, k: int, by: Sequence[str] = ()
+def stratified_holdouts(
+    rows: DataFrame, key: str, label: str, classes: Sequence, holdouts: dict[str, Fraction], seed: int
 ) -> DataFrame:
-    """Add an unshuffled ``fold``: each class of each group is cut into k consecutive runs."""
-    return with_position(rows, order, [*by, label]).withColumn("fold", _fold_of_position(k)).drop("pos", "n_rows")
+    """Split the rows of the given ``classes`` at random, keeping the class shares in every part.
 
+    Each holdout takes its fraction, rounded up, of the rows that earlier ones left; the rest is ``train``. Adds
+    ``split_name`` and, for each holdout NAME, ``class_NAME_rows``: how many rows of this row's class it takes.
+    """
+    rows = rows.where(F.col(label).isin(*classes))
+    sizes = dict(rows.groupBy(label).count().collect())
+    remaining = [sizes.get(value, 0) for value in classes]
+
+    class_no = F.array_position(F.lit(list(classes)), F.col(label)).cast("int")
+    quotas = {}
+    for name, fraction in holdouts.items():
+        taken = proportional_quotas(math.ceil(fraction * sum(remaining)), remaining)
+        remaining = [size - quota for size, quota in zip(remaining, taken)]
+        quotas[name] = F.element_at(F.lit(taken), class_no).cast("bigint")
+
+    end, choices = F.lit(0), []
+    for name, quota in quotas.items():
+        end += quota
+        choices.append(F.when(F.col("pos") < end, name))
+    return (
+        random_positions(rows, key, f"{' and '.join(holdouts)}:{seed}", by=[label])
+        .withColumns({f"class_{name}_rows": quota for name, quota in quotas.items()})
+        .withColumn("split_name", F.coalesce(*choices, F.lit("train")))
+        .drop("pos", "n_rows")
+    )
 
-def repeated_stratified_folds(
-    rows: DataFrame, key: str, label: str, k: int, repeats: int, seed: int, by: Sequence[str] = ()
-) -> DataFrame:
-    """For every ``key``, the array of its ``folds`` in independently shuffled, stratified repeats."""
-    repeated = rows.select(key, label, *by, F.explode(F.lit(list(range(repeats)))).alias("repeat_no"))
-    shuffle = draw("repeated folds", seed, "repeat_no", key)
-    dealt = with_random_position(repeated, shuffle, key, [*by, label, "repeat_no"])
-    by_repeat = F.sort_array(F.collect_list(F.struct("repeat_no", _fold_of_position(k).alias("fold"))))
-    return dealt.groupBy(key).agg(by_repeat["fold"].alias("folds"))
 
+def stratified_split(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """Split the diagnosed tumour cases into 64% training, 16% validation and 20% test, by diagnosis."""
+    cases = spark.read.parquet(f"{data_dir}/tumour_cases.parquet").select("case_id", "diagnosis")
 
-def seeded_shuffle(rows: DataFrame, key: str, seed: int) -> DataFrame:
-    """Add ``pos``, each row's place in a random permutation, and ``n_rows``."""
-    return with_random_position(rows, draw("shuffle", seed, key), key)
+    split = stratified_holdouts(cases, "case_id", "diagnosis", ["B", "M"], TEST_AND_VALIDATION, seed)
+    split = split.select("case_id", "diagnosis", "class_test_rows", "class_valid_rows", "split_name")
 
+    if output_dir:
+        split.write.parquet(f"{output_dir}/case_split")
+    return split
 
-def assign_minibatches(rows: DataFrame, key: str, batch_size: int, epochs: int, seed: int) -> DataFrame:
-    """One row per input row and ``epoch`` from 1, with its ``pos``, ``batch_no`` and ``batch_size``."""
-    repeated = rows.withColumn("epoch", F.explode(F.lit(list(range(1, epochs + 1)))))
-    shuffled = with_random_position(repeated, draw("epoch", seed, "epoch", key), key, ["epoch"])
-    return (
-        shuffled.withColumn("batch_no", F.expr(f"pos div {batch_size}"))
-        .withColumn("batch_size", F.expr(f"int(least({batch_size}, n_rows - batch_no * {batch_size}))"))
-        .drop("n_rows")
+
+def mark_balanced_sample(rows: DataFrame, key: str, group: str, seed: int) -> DataFrame:
+    """Choose as many rows from every group as the smallest has, keeping each group's mix of ``label`` 0 and 1.
+
+    Adds ``quota``, the number of rows that this row's group and label keep, and ``kept``.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    groups = rows.groupBy(group).agg(F.count("*").alias("size"), F.sum("label").alias("positives")).checkpoint()
+    smallest = groups.agg(F.min("size")).first()[0] or 0
+
+    # smallest * positives / size, with exact halves rounded down. The product can exceed 64 bits.
+    numerator = F.col("positives").cast("decimal(19, 0)") * (2 * smallest) + F.col("size") - 1
+    positive_quota = F.call_function("div", numerator, 2 * F.col("size"))
+    quotas = groups.select(
+        group, F.posexplode(F.array(smallest - positive_quota, positive_quota)).alias("label", "quota")
     )
 
+    drawn = random_positions(rows, key, f"balance:{seed}", by=[group, "label"])
+    marked = join_lookup(drawn, quotas, [group, "label"], key).withColumn("kept", F.col("pos") < F.col("quota"))
+    return marked.drop("pos", "n_rows")
+
 
-def balance_groups(rows: DataFrame, key: str, group: str, label: str, seed: int) -> DataFrame:
-    """Mark as ``kept`` a random sample of every group, as large as the smallest and with its own label mix.
+def balance_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 21) -> DataFrame:
+    """Downsample every race to the size of the smallest, so that no group dominates training.
 
-    ``label`` is 0 or 1, and ``quota`` is the number of rows that a row's group and label keep. Rows without
-    a group or label are left out. Filter on ``kept`` for the balanced table.
+    Stores ``balanced_screenings`` with all their columns, and returns ``balance_choices``.
     """
-    rows = rows.dropna(subset=[group, label])
-    groups = checkpoint(rows.groupBy(group).agg(F.count("*").alias("n"), F.sum(label).alias("positives")))
-    smallest = groups.agg(F.min("n")).first()[0] or 0
-    # The nearest whole number to smallest * positives / n, with exact halves going down.
-    nearest = f"({2 * smallest}BD * positives + n - 1) div (2 * n)"
-    quotas = groups.selectExpr(group, f"{nearest} AS _positive_quota")
-    quota = F.when(F.col(label) == 1, F.col("_positive_quota")).otherwise(smallest - F.col("_positive_quota"))
-    shuffled = with_random_position(rows, draw("balance", seed, key), key, [group, label])
-    return (
-        attach(shuffled, quotas, [group])
-        .withColumn("quota", quota)
-        .withColumn("kept", F.col("pos") < F.col("quota"))
-        .drop("_positive_quota", "pos", "n_rows")
-    )
+    output_dir = output_dir or new_run_dir(spark, "balance_groups")
+    screenings = spark.read.parquet(f"{data_dir}/risk_screenings.parquet")
+
+    labeled = screenings.select("screening_id", "race", high_risk_label(F.col("score_text")).alias("label")).dropna()
+    choices = mark_balanced_sample(labeled, "screening_id", "race", seed)
+    choices.select("screening_id", "race", "label", "quota", "kept").write.parquet(f"{output_dir}/balance_choices")
+
+    choices = spark.read.parquet(f"{output_dir}/balance_choices")
+    balanced = screenings.join(choices.where(F.col("kept")), "screening_id", "left_semi")
+    balanced.write.parquet(f"{output_dir}/balanced_screenings")
+    return choices
+
 
+def balanced_class_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Weigh flare samples so that both classes of a period count equally and the weights add up to its size."""
+    samples = spark.read.parquet(f"{data_dir}/flare_samples.parquet")
+
+    labels = samples.select("sample_id", "dataset", (F.col("sample_class") == "pos").cast("int").alias("label"))
+    ensure_checkpoint_dir(spark)
+    periods = labels.groupBy("dataset").agg(F.count("*").alias("n_rows"), F.sum("label").alias("n_pos")).checkpoint()
+
+    n_rows = F.col("n_rows")
+    class_size = F.when(F.col("label") == 1, F.col("n_pos")).otherwise(n_rows - F.col("n_pos"))
+    n_classes = F.when(class_size == n_rows, 1).otherwise(2)
+    weights = join_lookup(labels, periods, ["dataset"], "sample_id").select(
+        "sample_id", "dataset", "label", (n_rows / (n_classes * class_size)).alias("weight")
+    )
 
-def sample_rows(rows: DataFrame, key: str, k: int, seed: int) -> DataFrame:
-    """Draw ``k`` rows without replacement, numbered by ``slot`` from 1."""
-    return top_rows(rows, [draw("sample", seed, key)], k, "slot")
+    if output_dir:
+        weights.write.parquet(f"{output_dir}/sample_weights")
+    return weights

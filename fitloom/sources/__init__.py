@@ -1 +1 @@
-"""Readers: the Parquet tables of the studies, and delivered CSV, NPY and IDX files."""
+"""Jobs that load delivered CSV, NPY and IDX files into tables."""

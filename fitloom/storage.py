@@ -1,72 +1,47 @@
-"""Intermediate and final results on storage that outlives any executor.
+"""Where checkpoints and unnamed outputs go, so that they outlive any executor.
 
-Nothing here overwrites or deletes: every write goes to a folder that does not exist yet.
+Jobs never overwrite or delete: a batch job fails if one of its output tables exists already.
 """
 
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 
 logger = logging.getLogger(__name__)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Return the shared folder named by ``spark.checkpoint.dir`` and make ``DataFrame.checkpoint`` use it.
+
+    Only a local session may leave the setting out. It then gets a temporary folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fitloom-"))
-    return context.getCheckpointDir()
-
-
-def unused_path(folder: str, prefix: str) -> str:
-    """A path in ``folder`` that no other run or attempt uses."""
-    return f"{folder.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-
-
-def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh place in the shared folder, for a run whose caller named no output."""
-    folder = unused_path(shared_folder(spark), purpose)
-    logger.info("Tables of %s go to %s", purpose, folder)
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="fitloom-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
     return folder
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
+def new_run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh place in the shared folder, for a job that must store tables and was given no ``output_dir``."""
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
+    logger.info("%s writes its tables to %s", job, folder)
+    return folder
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for several passes. Lost blocks are rebuilt from lineage."""
-    if rows.is_cached:
-        yield rows
-        return
+def has_committed_files(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at ``path``. The leftovers of an interrupted write do not count."""
     try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return the stored copy."""
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def finished_tables(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the tables in ``folder`` whose write completed."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or []
-    return sorted(status.getPath().getParent().getName() for status in found)
+        spark.read.parquet(f"{path}/*.parquet")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
