@@ -520,7 +520,7 @@ def train_active(
         candidates = candidates.withColumn("is_labeled", is_labeled | is_next)
 
     counts = spark.createDataFrame(rounds, "round_no int, n_labeled bigint, tp bigint, fp bigint, fn bigint, tn bigint")
-    metrics = with_rates(counts).withColumnsRenamed({"n_rows": "n_valid", "tpr": "pos_recall"})
+    metrics = with_rates(counts.where(F.col("n_labeled") > 0)).withColumnsRenamed({"n_rows": "n_valid", "tpr": "pos_recall"})
     return trained, metrics.select("round_no", "n_labeled", "n_valid", "accuracy", "pos_precision", "pos_recall")
 
 

@@ -144,9 +144,8 @@ def stream_flare_forecast(
         examples = scaled.select("dataset", F.col("sample_id").alias("row_id"), "label", "features").checkpoint()
         examples = examples.withColumns({"n_rows": F.lit(examples.count()), "held_out": F.array().cast("array<int>")})
         fitted = kernel_svm.fit_models(examples, kernel_svm.default_trials(bounds))
-        # One file holds the support vectors and their bounds, so a stop cannot leave half a model behind.
-        model = kernel_svm.to_support_vectors(fitted).join(bounds, "dataset")
-        model.coalesce(1).write.mode("append").parquet(f"{output_dir}/model")
+        # The model and its bounds are a single row, so a stop cannot leave half of them behind.
+        fitted.join(bounds, "dataset").coalesce(1).write.mode("append").parquet(f"{output_dir}/model")
 
     readings = (
         spark.readStream.schema(REGION_READINGS_SCHEMA)
@@ -169,9 +168,9 @@ def stream_flare_forecast(
         slots = current_rows(versions.join(regions, "region_id"), ["region_id", "time"]).checkpoint()
         vectors = forecast_features(slots).withColumn("dataset", F.lit("archive")).checkpoint()
 
-        model = session.read.parquet(f"{output_dir}/model")
-        scaled = apply_minmax(vectors, model.limit(1), "features", "dataset", "region_id")
-        forecasts = kernel_svm.with_decisions(scaled, model.drop("lows", "highs"), "region_id").drop("dataset")
+        model = session.read.parquet(f"{output_dir}/model").limit(1)
+        scaled = apply_minmax(vectors, model, "features", "dataset", "region_id")
+        forecasts = kernel_svm.with_decisions(scaled, kernel_svm.to_support_vectors(model), "region_id").drop("dataset")
         forecasts.withColumn("batch_no", F.lit(batch_no)).write.mode("append").parquet(f"{output_dir}/forecasts")
 
     (
