@@ -14,8 +14,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The most partial sums that one task, or the driver, adds up.
-FAN_IN = 64
+# The most partial sums that one task adds up, and the most bytes of them that are left to the driver.
+FAN_IN = 32
+MAX_DRIVER_BYTES = 2**20
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -46,32 +47,33 @@ def minibatches(matrices: Iterable[np.ndarray], size: int) -> Iterator[np.ndarra
 
 
 def sum_over_partitions(
-    rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: int | tuple[int, ...]
+    rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray], zero: np.ndarray
 ) -> np.ndarray:
-    """Add up ``summarize(batches)``, an array of the given shape, over all partitions of ``rows``.
+    """Add up ``summarize(batches)``, an array of the shape and type of ``zero``, over all partitions of ``rows``.
 
-    The sums are merged in a tree, so neither a task nor the driver receives more than ``FAN_IN`` of them, and in
+    Executors merge the sums in a tree until one is left, or so few that they are small together. They are added in
     partition order, so a rerun gives the same bits.
     """
-    schema = "part int, total array<double>"
+    # As bytes, a long vector passes through the JVM without being copied element by element.
+    schema = "part bigint, total binary"
+
+    def add_up(partials: pa.Table) -> np.ndarray:
+        totals = partials.sort_by("part")["total"]
+        return sum((np.frombuffer(total.as_buffer(), zero.dtype).reshape(zero.shape) for total in totals), zero)
 
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.asarray(summarize(batches), float).reshape(1, -1)
-        part = pa.array([TaskContext.get().partitionId()], pa.int32())
-        yield pa.record_batch({"part": part, "total": to_lists(total)})
+        total = np.asarray(summarize(batches), zero.dtype)
+        yield pa.record_batch({"part": [TaskContext.get().partitionId()], "total": [total.tobytes()]})
 
     def merge(siblings: pa.Table) -> pa.Table:
-        total = to_matrix(siblings.sort_by("part")["total"]).sum(axis=0, keepdims=True)
-        return pa.table({"part": siblings["parent"][:1], "total": to_lists(total)})
+        return pa.table({"part": siblings["parent"][:1], "total": [add_up(siblings).tobytes()]})
 
     partials = rows.mapInArrow(summarize_partition, schema)
     n_partials = rows.rdd.getNumPartitions()
-    while n_partials > FAN_IN:
-        parent = F.floor(F.col("part") / FAN_IN).cast("int")
-        partials = partials.withColumn("parent", parent).groupBy("parent").applyInArrow(merge, schema)
-        n_partials = math.ceil(n_partials / FAN_IN)
-    totals = partials.toArrow().sort_by("part")["total"]
-    return to_matrix(totals).sum(axis=0).reshape(shape) if len(totals) else np.zeros(shape)
+    while n_partials > 1 and n_partials * zero.nbytes > MAX_DRIVER_BYTES:
+        parents = partials.withColumn("parent", F.floor(F.col("part") / FAN_IN)).groupBy("parent")
+        partials, n_partials = parents.applyInArrow(merge, schema), math.ceil(n_partials / FAN_IN)
+    return add_up(partials.toArrow())
 
 
 def pairwise_moments(rows: DataFrame, columns: Sequence[str], part: Column | None = None) -> DataFrame:

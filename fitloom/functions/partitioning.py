@@ -106,20 +106,26 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.coalesce(F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))[cell], F.lit(1))
 
 
+def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], row_key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join in which a few keys may hold most of ``rows``.
+
+    The rows of a hot key are spread by their ``row_key``, and only their partners in ``other`` are copied.
+    """
+    pieces = hot_key_pieces(rows, on)
+    if pieces is None:
+        return rows.join(other, list(on), how)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_key), pieces))
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_key: str, how: str = "inner") -> DataFrame:
     """Join per-group values, such as fitted statistics, back onto the rows of unevenly sized groups.
 
     Such a table is usually tiny, but nothing bounds the number of groups. So it is measured: a small one is
-    broadcast, and a large one is shuffled with the hot groups salted by ``row_key``. ``lookup`` is read twice and
-    should be stored or checkpointed. ``how`` is ``inner`` or ``left``.
+    broadcast, and a large one goes through ``salted_join``. It is read twice and should be cheap to compute again.
     """
     n_bytes = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
-
-    pieces = hot_key_pieces(rows, on)
-    if pieces is None:
-        return rows.join(lookup.hint("merge"), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(row_key), pieces))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return salted_join(rows, lookup.hint("merge"), on, row_key, how)

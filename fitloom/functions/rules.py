@@ -4,6 +4,7 @@
 """
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -21,7 +22,12 @@ def finite_or_null(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def all_finite(values: Column | str) -> Column:
+def all_finite(columns: Sequence[str]) -> Column:
+    """A filter for the rows in which all of the named columns are finite."""
+    return reduce(and_, (F.abs(F.col(name).cast("double")) < math.inf for name in columns))
+
+
+def is_finite_array(values: Column | str) -> Column:
     """Whether every element of a non-empty array is finite.
 
     Unlike ``forall`` this stays in generated code. ``array_contains`` is false only when no element is null.
@@ -35,7 +41,7 @@ def all_finite(values: Column | str) -> Column:
 
 def is_complete_sample() -> Column:
     """Whether the three arrays of a flare sample have their full lengths and only finite values."""
-    return reduce(and_, (all_finite(name) & (F.size(name) == length) for name, length in SAMPLE_ARRAYS.items()))
+    return reduce(and_, (is_finite_array(name) & (F.size(name) == size) for name, size in SAMPLE_ARRAYS.items()))
 
 
 def is_sound_picture() -> Column:

@@ -10,12 +10,13 @@ task runs its batches over its own random shard, and the shards' weights are ave
 import math
 from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
-from itertools import count, islice
+from functools import reduce
+from itertools import batched, count, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.linalg import minibatches, sum_over_partitions, to_matrix
@@ -41,10 +42,11 @@ MAX_TOP_K_ROWS = 1_000_000
 
 def labeled_cases(cases: DataFrame) -> DataFrame:
     """``case_id``, ``label`` and ``features`` of the cases with a clear diagnosis and 30 finite features."""
-    labeled = cases.select(
-        "case_id", malignancy_sign(F.col("diagnosis")).alias("label"), F.array(*TUMOUR_FEATURES).alias("features")
+    return (
+        cases.withColumn("label", malignancy_sign(F.col("diagnosis")))
+        .where(F.col("label").isNotNull() & all_finite(TUMOUR_FEATURES))
+        .select("case_id", "label", F.array(*TUMOUR_FEATURES).alias("features"))
     )
-    return labeled.where(F.col("label").isNotNull() & all_finite("features"))
 
 
 def z_scored(fit_on: DataFrame, sign: Column | float = 1.0) -> Column:
@@ -84,8 +86,8 @@ def linear_svm_predict(
     cases = spark.read.parquet(f"{data_dir}/tumour_cases.parquet")
 
     weights = F.lit(read_coefficients(model.select("term", "weight"), TERMS))
-    vectors = cases.select("case_id", F.array(*TUMOUR_FEATURES).alias("features"))
-    is_complete = all_finite("features")
+    vectors = cases.withColumn("features", F.array(*TUMOUR_FEATURES))
+    is_complete = all_finite(TUMOUR_FEATURES)
     margin = F.when(is_complete, dot(z_scored(vectors.where(is_complete)), weights))
     predictions = vectors.select("case_id", margin.alias("margin"))
     predictions = predictions.withColumn("predicted", F.signum("margin").cast("int"))
@@ -167,7 +169,7 @@ def evaluate(cases: DataFrame, n_sets: int, models: np.ndarray) -> Evaluation:
                 set_totals[:, 4:] += (margins < 1).astype(float) @ signed
         return totals
 
-    totals = sum_over_partitions(cases, summarize, shape)
+    totals = sum_over_partitions(cases, summarize, np.zeros(shape))
     n_rows, n_right, n_wrong = np.moveaxis(totals[:, :, :3].astype(np.int64), 2, 0)
     means = totals[:, :, 3:] / np.maximum(n_rows, 1)[:, :, None]
     return Evaluation(n_rows, n_right, n_wrong, loss=means[:, :, 0], pull=means[:, :, 1:])
@@ -227,7 +229,12 @@ class Training(NamedTuple):
 
 def hinge_step(c_value: float, rate: float) -> StepRule:
     """The subgradient step that turns weights and a batch of signed vectors into new weights."""
-    return lambda weights, batch: weights + rate * (c_value / len(batch) * ((batch @ weights < 1) @ batch) - PENALTY * weights)
+
+    def step(weights: np.ndarray, batch: np.ndarray) -> np.ndarray:
+        pull = (batch @ weights < 1) @ batch / len(batch)
+        return weights + rate * (c_value * pull - PENALTY * weights)
+
+    return step
 
 
 def deal_into_shards(rows: DataFrame, key: str, n_rows: int, seed: int) -> tuple[DataFrame, int]:
@@ -242,7 +249,13 @@ def deal_into_shards(rows: DataFrame, key: str, n_rows: int, seed: int) -> tuple
 
 
 def sgd_epoch(
-    shards: DataFrame, key: str, start: np.ndarray, step: StepRule, batch_size: int, marks: Sequence[int | None], seed: str
+    shards: DataFrame,
+    key: str,
+    start: np.ndarray,
+    step: StepRule,
+    batch_size: int,
+    marks: Sequence[int | None],
+    seed: str,
 ) -> np.ndarray:
     """Reshuffle every shard in place and run through its ``signed`` vectors, beginning at ``start``.
 
@@ -255,11 +268,12 @@ def sgd_epoch(
         for mark in marks:
             for batch in islice(remaining, None if mark is None else mark - n_steps):
                 weights, n_steps = step(weights, batch), n_steps + 1
+            # The appended 1 counts the shards that have rows.
             snapshots.append(np.append(weights, 1) * (n_steps > 0))
         return np.array(snapshots)
 
     shuffled = shards.sortWithinPartitions(F.xxhash64(F.lit(seed), key), key).select("signed")
-    sums = sum_over_partitions(shuffled, descend, (len(marks), len(start) + 1))
+    sums = sum_over_partitions(shuffled, descend, np.zeros((len(marks), len(start) + 1)))
     return sums[:, :-1] / sums[:, -1:] if sums[0, -1] else np.tile(start, (len(marks), 1))
 
 
@@ -278,28 +292,32 @@ def train_stochastic(
     both_sets = shards.select("signed", F.array("trains", ~F.col("trains")).alias("in_set"))
 
     epoch_steps = math.ceil(n_train / n_shards / batch_size)
-    steps = range(1, epoch_steps + 1) if stop_early else sorted({math.ceil(epoch_steps * t / 10) for t in range(1, 11)})
-    weights = np.random.default_rng(seed).uniform(-0.1, 0.1, len(TERMS))
+    if stop_early:
+        recorded = range(1, epoch_steps + 1)
+    else:
+        recorded = sorted({math.ceil(epoch_steps * tenth / 10) for tenth in range(1, 11)})
 
     def snapshots(start: np.ndarray) -> Iterator[tuple[np.ndarray, int, float, float]]:
+        """The weights, step number and both losses of each recorded step. No pass runs before it is needed."""
         for epoch in range(epochs if n_train else 0):
-            for first in range(0, len(steps), 100):
-                numbers = steps[first : first + 100]
-                marks = [number if number < epoch_steps else None for number in numbers]
-                rule, order = hinge_step(c_value, rate), f"epoch {epoch}:{seed}"
-                path = sgd_epoch(training, "case_id", start, rule, batch_size, marks, order)
+            for steps in batched(recorded, 100):
+                # Shards differ a little in length, so the last mark lets each one finish.
+                marks = [step if step < epoch_steps else None for step in steps]
+                order = f"epoch {epoch}:{seed}"
+                path = sgd_epoch(training, "case_id", start, hinge_step(c_value, rate), batch_size, marks, order)
                 train_losses, valid_losses = evaluate(both_sets, 2, path).loss.tolist()
-                yield from zip(path, (epoch * epoch_steps + n for n in numbers), train_losses, valid_losses)
+                yield from zip(path, (epoch * epoch_steps + step for step in steps), train_losses, valid_losses)
             start = path[-1]
 
-    losses, n_stalls = [], 0
-    for weights, step_no, train_loss, valid_loss in snapshots(weights):
+    start = np.random.default_rng(seed).uniform(-0.1, 0.1, len(TERMS))
+    weights, n_steps, losses, n_stalls = start, 0, [], 0
+    for weights, n_steps, train_loss, valid_loss in snapshots(start):
         n_stalls = n_stalls + 1 if losses and valid_loss >= losses[-1][2] - MIN_GAIN else 0
-        losses.append((step_no, train_loss, valid_loss))
+        losses.append((n_steps, train_loss, valid_loss))
         if stop_early and n_stalls == PATIENCE:
             break
     shards.unpersist()
-    return Training(weights, losses[-1][0] if losses else 0, losses)
+    return Training(weights, n_steps, losses)
 
 
 def linear_svm_fit(
@@ -371,14 +389,19 @@ def select_by_loss(
 
     weights = F.lit(read_coefficients(model.select("term", "weight"), TERMS))
     margin = dot(z_scored(cases, F.col("label")), weights)
-    strategies = F.map_from_arrays(F.lit(list(STRATEGIES)), F.lit(list(STRATEGIES.values())))
-    scored = cases.select("case_id", F.greatest(1 - margin, F.lit(0.0)).alias("loss"))
-    scored = scored.select("*", F.explode(strategies).alias("strategy", "direction"))
-
-    # Spark applies the rank filter inside every task before the shuffle, so each sends only its own best rows.
-    preference = Window.partitionBy("strategy").orderBy(F.col("direction") * F.round("loss", 9), "case_id")
-    picks = scored.select("strategy", F.row_number().over(preference).alias("pick_no"), "case_id", "loss")
-    picks = picks.where(F.col("pick_no") <= size)
+    ensure_checkpoint_dir(spark)
+    scored = cases.select("case_id", F.greatest(1 - margin, F.lit(0.0)).alias("loss")).checkpoint()
+
+    lists = []
+    for strategy, direction in STRATEGIES.items():
+        best = scored.withColumn("priority", direction * F.round("loss", 9)).orderBy("priority", "case_id").limit(size)
+        in_order = F.sort_array(F.collect_list(F.struct("priority", "case_id", "loss")))
+        lists.append(best.agg(F.lit(strategy).alias("strategy"), in_order.alias("picks")))
+    picks = (
+        reduce(DataFrame.union, lists)
+        .select("strategy", F.posexplode("picks").alias("place", "pick"))
+        .select("strategy", (F.col("place") + 1).alias("pick_no"), "pick.case_id", "pick.loss")
+    )
 
     if output_dir:
         picks.write.parquet(f"{output_dir}/cases_to_label")
@@ -391,7 +414,8 @@ def apply_selection(labeled: DataFrame, pool: DataFrame, selected: DataFrame) ->
     Only cases still in the pool can move, so applying the same selection again changes nothing.
     """
     marks = selected.select("case_id").distinct().withColumn("moved", F.lit(True))
-    pool = pool.join(marks, "case_id", "left").withColumn("set_name", F.when(F.col("moved"), "labeled").otherwise("pool"))
+    pool = pool.join(marks, "case_id", "left")
+    pool = pool.withColumn("set_name", F.when(F.col("moved"), "labeled").otherwise("pool"))
     labeled = labeled.withColumn("set_name", F.lit("labeled"))
     return labeled.unionByName(pool, allowMissingColumns=True).fillna(False, ["moved"])
 
@@ -472,13 +496,15 @@ def active_learning_curve(
             quality = (float(result.loss[-1, no]), accuracy, accuracy >= TARGET_ACCURACY)
             rows.append((strategy, round_no, int(result.n_rows[no, no]), *quality))
             if round_no < n_additions:
-                is_next = first_in_line(state.where(in_pool[strategy]), labeling_priority(models[no], strategy), addition)
+                priority = labeling_priority(models[no], strategy)
+                is_next = first_in_line(state.where(in_pool[strategy]), priority, addition)
                 labelings[strategy] = F.when(in_pool[strategy] & is_next, round_no + 1).otherwise(F.col(strategy))
         if labelings:
             state = state.withColumns(labelings).checkpoint()
 
     curve = spark.createDataFrame(
-        rows, "strategy string, round_no int, n_labeled bigint, valid_loss double, valid_accuracy double, reached boolean"
+        rows,
+        "strategy string, round_no int, n_labeled bigint, valid_loss double, valid_accuracy double, reached boolean",
     )
     rounds = state.where(~F.col("validates")).unpivot("case_id", list(STRATEGIES), "strategy", "round_no")
 
@@ -520,8 +546,12 @@ def train_active(
         candidates = candidates.withColumn("is_labeled", is_labeled | is_next)
 
     counts = spark.createDataFrame(rounds, "round_no int, n_labeled bigint, tp bigint, fp bigint, fn bigint, tn bigint")
-    metrics = with_rates(counts.where(F.col("n_labeled") > 0)).withColumnsRenamed({"n_rows": "n_valid", "tpr": "pos_recall"})
-    return trained, metrics.select("round_no", "n_labeled", "n_valid", "accuracy", "pos_precision", "pos_recall")
+    metrics = (
+        with_rates(counts.where(F.col("n_labeled") > 0))
+        .withColumnsRenamed({"n_rows": "n_valid", "tpr": "pos_recall"})
+        .select("round_no", "n_labeled", "n_valid", "accuracy", "pos_precision", "pos_recall")
+    )
+    return trained, metrics
 
 
 def active_learning(

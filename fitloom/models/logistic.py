@@ -42,30 +42,37 @@ def minmax_columns(fit_on: DataFrame, names: Sequence[str]) -> list[Column]:
     ]
 
 
+def likelihood_totals(examples: DataFrame, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One pass for a Newton step: the totals of rows, right predictions and loss; the gradient; and the Hessian."""
+    width = len(coefficients)
+    zero = np.zeros(3 + width + width**2)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        totals = zero.copy()
+        for batch in batches:
+            signed, counts = to_matrix(batch["signed"]), batch["count"].to_numpy().astype(float)
+            log_odds = signed @ coefficients
+            losses = np.logaddexp(0, -log_odds)
+            p_right, p_wrong = np.exp(-losses), np.exp(-log_odds - losses)
+            gradient = (counts * p_wrong) @ signed
+            hessian = (counts * p_right * p_wrong * signed.T) @ signed
+            totals += np.r_[counts.sum(), counts @ (log_odds > 0), counts @ losses, gradient, hessian.ravel()]
+        return totals
+
+    scalars, gradient, hessian = np.split(sum_over_partitions(examples, summarize, zero), [3, 3 + width])
+    return scalars, gradient, hessian.reshape(width, width)
+
+
 def fit_by_newton(examples: DataFrame, width: int, max_steps: int = 60) -> LogisticFit:
     """Maximize the likelihood of ``signed`` vectors of the given width, each standing for ``count`` rows.
 
-    Directions that the data does not determine, such as that of a constant feature, stay at 0.
+    A step that raises the loss is halved. Directions that the data does not determine, such as that of a constant
+    feature, stay at 0.
     """
-
-    def measure(coefficients: np.ndarray) -> np.ndarray:
-        def summarize(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            totals = np.zeros(3 + width + width**2)
-            for batch in batches:
-                signed, counts = to_matrix(batch["signed"]), batch["count"].to_numpy().astype(float)
-                log_odds = signed @ coefficients
-                losses = np.logaddexp(0, -log_odds)
-                misses = counts * np.exp(-log_odds - losses)
-                hessian = signed.T @ (signed * (misses * np.exp(-losses))[:, None])
-                totals += np.r_[counts.sum(), counts @ (log_odds > 0), counts @ losses, misses @ signed, hessian.ravel()]
-            return totals
-
-        return sum_over_partitions(examples, summarize, 3 + width + width**2)
-
     examples.persist()
     coefficients, step, history, is_unique_optimum = np.zeros(width), np.zeros(width), [], False
     for _ in range(max_steps):
-        (n_rows, n_right, loss), gradient, hessian = np.split(measure(coefficients + step), [3, 3 + width])
+        (n_rows, n_right, loss), gradient, hessian = likelihood_totals(examples, coefficients + step)
         if not n_rows:
             break
         if history and loss / n_rows > history[-1][1] + 1e-12:
@@ -77,7 +84,6 @@ def fit_by_newton(examples: DataFrame, width: int, max_steps: int = 60) -> Logis
             break  # The labels are separable: larger coefficients would always be better still.
 
         # With a unit diagonal, the rank reflects dependence between the features and not their sizes.
-        hessian = hessian.reshape(width, width)
         scale = np.sqrt(np.where(np.diag(hessian) > 0, np.diag(hessian), 1))
         solution, _, rank, _ = np.linalg.lstsq(hessian / scale / scale[:, None], gradient / scale, rcond=1e-13)
         step = solution / scale
@@ -128,8 +134,8 @@ def cross_entropy_curve(
 ) -> DataFrame:
     """Train the same model by single-row stochastic steps, and show its loss and accuracy per epoch and split.
 
-    A stratified fifth is held out. Epoch 0 is the untrained model. A test loss that rises while the training loss
-    still falls means that there are too many epochs.
+    A stratified fifth is held out. Epoch 0 is the untrained model, which predicts neither label. A test loss that
+    rises while the training loss still falls means that there are too many epochs.
     """
     screenings = spark.read.parquet(f"{data_dir}/risk_screenings.parquet")
 

@@ -101,7 +101,7 @@ def ols_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
     specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
 
     columns = [*SPECIMEN_MEASURES, "rings"]
-    (moments,) = collect_moments(specimens.where(all_finite(F.array(*columns))), columns)
+    (moments,) = collect_moments(specimens.where(all_finite(columns)), columns)
     fitted = least_squares(moments)
     terms = ["intercept", *SPECIMEN_MEASURES]
     if fitted is None or moments.deviations[-1] == 0:
@@ -121,7 +121,7 @@ def ols_fit_by_group(spark: SparkSession, data_dir: str, output_dir: str | None
     country_years = spark.read.parquet(f"{data_dir}/country_years.parquet")
 
     lines = (
-        country_years.where(all_finite(F.array("gdp_per_capita", "ladder_score")))
+        country_years.where(all_finite(["gdp_per_capita", "ladder_score"]))
         .groupBy("entity")
         .agg(*line_fit("gdp_per_capita", "ladder_score"))
     )
@@ -141,7 +141,7 @@ def gd_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
     x, y = "gdp_per_capita", "ladder_score"
     years = (
-        country_years.where(all_finite(F.array(x, y)))
+        country_years.where(all_finite([x, y]))
         .groupBy("survey_year")
         .agg(
             F.count("*").alias("n_rows"),
@@ -177,7 +177,7 @@ def gd_linear_fit(
     """Fit the quadratic age model by gradient descent from zero, showing coefficients and error along the way."""
     specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
 
-    design = specimens.where(all_finite(F.array(*SPECIMEN_MEASURES, "rings")))
+    design = specimens.where(all_finite([*SPECIMEN_MEASURES, "rings"]))
     design = design.withColumns({f"{name}_sq": F.pow(name, 2) for name in AGE_PREDICTORS})
     (moments,) = collect_moments(design, [*QUADRATIC_TERMS, "rings"])
 
@@ -203,7 +203,7 @@ def linear_predict(spark: SparkSession, data_dir: str, model: DataFrame, output_
     intercept, *slopes = read_coefficients(model.select("term", "coef_raw"), ["intercept", *SPECIMEN_MEASURES])
     age = sum((slope * F.col(name) for name, slope in zip(SPECIMEN_MEASURES, slopes)), F.lit(intercept))
     predictions = specimens.select(
-        "specimen_id", "rings", F.when(all_finite(F.array(*SPECIMEN_MEASURES)), age).alias("predicted_rings")
+        "specimen_id", "rings", F.when(all_finite(SPECIMEN_MEASURES), age).alias("predicted_rings")
     )
 
     if output_dir:
@@ -215,7 +215,7 @@ def regression_error(spark: SparkSession, data_dir: str, output_dir: str | None
     """Training and test error of the constant, linear and quadratic age models; the last fifth by id is the test."""
     specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
 
-    design = sorted_positions(specimens.where(all_finite(F.array(*SPECIMEN_MEASURES, "rings"))), ["specimen_id"])
+    design = sorted_positions(specimens.where(all_finite([*SPECIMEN_MEASURES, "rings"])), ["specimen_id"])
     design = design.withColumns({f"{name}_sq": F.pow(name, 2) for name in AGE_PREDICTORS})
     is_test = F.col("pos") >= F.col("n_rows") - F.ceil(F.col("n_rows") / 5)
     train, test = collect_moments(design, [*QUADRATIC_TERMS, "rings"], part=is_test, n_parts=2)
@@ -244,7 +244,7 @@ def cross_validate_regression(spark: SparkSession, data_dir: str, output_dir: st
     """
     specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
 
-    design = sorted_positions(specimens.where(all_finite(F.array(*SPECIMEN_MEASURES, "rings"))), ["specimen_id"])
+    design = sorted_positions(specimens.where(all_finite([*SPECIMEN_MEASURES, "rings"])), ["specimen_id"])
     design = design.withColumns({f"{name}_sq": F.pow(name, 2) for name in AGE_PREDICTORS})
     folds = collect_moments(design, [*QUADRATIC_TERMS, "rings"], part=consecutive_fold(N_FOLDS), n_parts=N_FOLDS)
 
@@ -282,7 +282,7 @@ def feature_response_table(spark: SparkSession, data_dir: str, output_dir: str |
     """
     specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
 
-    measured = specimens.where(all_finite(F.array(*SPECIMEN_MEASURES, "rings")))
+    measured = specimens.where(all_finite([*SPECIMEN_MEASURES, "rings"]))
     design = measured.withColumns({f"{name}_sq": F.pow(name, 2) for name in AGE_PREDICTORS})
     (moments,) = collect_moments(design, [*QUADRATIC_TERMS, "rings"])
     fitted = least_squares(moments)

@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType
 
 from fitloom.functions.linalg import collect_moments
 from fitloom.functions.rules import all_finite, finite_or_null, is_complete_sample, malignancy_sign
-from fitloom.operators.profiling import SKETCH_ACCURACY, exact_quartiles
+from fitloom.operators.profiling import SKETCH_SIZE, exact_quartiles
 from fitloom.storage import new_run_dir
 from fitloom.tables import AGE_PREDICTORS, READING_MEASURES, SAMPLE_ARRAYS, SPECIMEN_MEASURES, TUMOUR_FEATURES
 
@@ -205,7 +205,7 @@ def drop_correlated_columns(
 
     labeled = cases.withColumn("label", malignancy_sign(F.col("diagnosis")))
     columns = [*TUMOUR_FEATURES, "label"]
-    (moments,) = collect_moments(labeled.where(all_finite(F.array(*columns))), columns)
+    (moments,) = collect_moments(labeled.where(all_finite(columns)), columns)
     correlation = moments.correlation
     with_target = correlation[-1, :-1].tolist()
 
@@ -227,27 +227,28 @@ def drop_correlated_columns(
     return report
 
 
-def within_fences(value: Column, q25: float | Column, q75: float | Column) -> Column:
+def within_fences(value: Column, q25: float | None, q75: float | None) -> Column:
     """Tukey's rule: at most 1.5 interquartile ranges outside the quartiles.
 
     Coarse measurements often lie exactly on a fence, and the tolerance keeps rounding from deciding their fate.
     """
+    if q25 is None:
+        return F.lit(False)  # Only a column without values has no quartiles.
     reach = 1.5 * (q75 - q25) + 1e-9
     return value.between(q25 - reach, q75 + reach)
 
 
 def remove_outliers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the rows inside the fences of every column. Fences come from exact quartiles, before any removal."""
-    fitted = [row for row in exact_quartiles(rows, columns).collect() if row.n_finite]
-    tests = [within_fences(F.col(row.measure), row.q25, row.q75) for row in fitted]
-    return rows.where(reduce(and_, tests, F.lit(True)))
+    quartiles = exact_quartiles(rows, columns).collect()
+    return rows.where(reduce(and_, (within_fences(F.col(row.measure), row.q25, row.q75) for row in quartiles)))
 
 
 def iqr_outlier_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The fully measured specimens whose predictors and age all lie inside their interquartile fences."""
     specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
 
-    measured = specimens.where(all_finite(F.array(*SPECIMEN_MEASURES, "rings")))
+    measured = specimens.where(all_finite([*SPECIMEN_MEASURES, "rings"]))
     columns = [*AGE_PREDICTORS, "rings"]
     typical = remove_outliers(measured, columns).select("specimen_id", *columns)
 
@@ -265,10 +266,16 @@ def approx_iqr_outlier_filter(spark: SparkSession, data_dir: str, output_dir: st
     output_dir = output_dir or new_run_dir(spark, "approx_iqr_outlier_filter")
     readings = spark.read.parquet(f"{data_dir}/region_readings.parquet")
 
-    complete = readings.where(all_finite(F.array(*READING_MEASURES)))
-    estimates = complete.approxQuantile(READING_MEASURES, [0.25, 0.75], 1 / SKETCH_ACCURACY)
-    quartiles = {name: found or [None, None] for name, found in zip(READING_MEASURES, estimates)}
-    inside = [within_fences(F.col(name), F.lit(q25), F.lit(q75)) for name, (q25, q75) in quartiles.items()]
+    complete = readings.where(all_finite(READING_MEASURES))
+    sketch = F.kll_sketch_agg_double("value", SKETCH_SIZE)
+    estimates = dict(
+        complete.select(F.posexplode(F.array(*READING_MEASURES)).alias("column_no", "value"))
+        .groupBy("column_no")
+        .agg(F.kll_sketch_get_quantile_double(sketch, F.lit([0.25, 0.75])))
+        .collect()
+    )
+    quartiles = {name: estimates.get(no, [None, None]) for no, name in enumerate(READING_MEASURES)}
+    inside = [within_fences(F.col(name), q25, q75) for name, (q25, q75) in quartiles.items()]
     is_kept = reduce(and_, inside)
 
     n_rows, n_kept, *n_inside = complete.agg(F.count("*"), F.count_if(is_kept), *map(F.count_if, inside)).first()

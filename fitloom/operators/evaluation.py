@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.partitioning import join_lookup
-from fitloom.functions.rules import all_finite, high_risk_label
+from fitloom.functions.rules import high_risk_label, is_finite_array
 from fitloom.storage import ensure_checkpoint_dir, new_run_dir
 
 OUTCOMES = ["tp", "fp", "fn", "tn"]
@@ -134,7 +134,7 @@ def true_skill_statistic(spark: SparkSession, data_dir: str, output_dir: str | N
     samples = spark.read.parquet(f"{data_dir}/flare_samples.parquet")
 
     counts = (
-        samples.where((F.size("historical") == 1) & all_finite("historical"))
+        samples.where((F.size("historical") == 1) & is_finite_array("historical"))
         .groupBy("dataset", F.year("peak_time").alias("peak_year"))
         .agg(*confusion_counts(actual=F.col("sample_class") == "pos", predicted=F.get("historical", 0) > 0))
     )

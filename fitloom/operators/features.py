@@ -17,6 +17,7 @@ from fitloom.functions.rules import (
     high_risk_label,
     is_complete_sample,
     is_date_text,
+    is_finite_array,
     malignancy_sign,
 )
 from fitloom.storage import new_run_dir
@@ -81,7 +82,7 @@ def assemble_features(spark: SparkSession, data_dir: str, output_dir: str | None
         "case_id",
         malignancy_sign(F.col("diagnosis")).alias("label"),
         F.array(*(finite_or_null(F.col(name)) for name in TUMOUR_FEATURES), F.lit(1.0)).alias("features"),
-    ).withColumn("is_complete", F.col("label").isNotNull() & all_finite("features"))
+    ).withColumn("is_complete", F.col("label").isNotNull() & is_finite_array("features"))
 
     if output_dir:
         vectors.write.parquet(f"{output_dir}/case_vectors")
@@ -93,7 +94,7 @@ def power_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
 
     powers = [F.pow(name, power) for power in range(1, degree + 1) for name in AGE_PREDICTORS]
-    design = specimens.where(all_finite(F.array(*SPECIMEN_MEASURES, "rings"))).select(
+    design = specimens.where(all_finite([*SPECIMEN_MEASURES, "rings"])).select(
         "specimen_id", "rings", F.array(F.lit(1.0), *powers).alias("features")
     )
 
@@ -192,12 +193,15 @@ def fit_minmax(rows: DataFrame, vector: str, by: str) -> DataFrame:
 
 
 def apply_minmax(rows: DataFrame, bounds: DataFrame, vector: str, by: str, row_key: str) -> DataFrame:
-    """Scale ``vector`` by its group's fitted bounds, without clipping. A constant place gives 0; nulls stay null."""
+    """Scale a finite ``vector`` by its group's fitted bounds, without clipping. A constant place gives 0.
+
+    Rows of a group without bounds are left out.
+    """
     # Dividing by an infinite span is what turns a constant place into 0.
     spans = F.zip_with("lows", "highs", lambda low, high: F.when(low == high, math.inf).otherwise(high - low))
-    joined = join_lookup(rows, bounds.select(by, "lows", spans.alias("spans")), [by], row_key, "left")
-    scaled = F.transform(vector, lambda value, place: (value - F.col("lows")[place]) / F.col("spans")[place] + 0.0)
-    return joined.withColumn(vector, scaled).drop("lows", "spans")
+    joined = join_lookup(rows, bounds.select(by, "lows", spans.alias("spans")), [by], row_key)
+    gaps = F.zip_with(vector, "lows", lambda value, low: value - low)
+    return joined.withColumn(vector, F.zip_with(gaps, "spans", lambda gap, span: gap / span)).select(*rows.columns)
 
 
 def minmax_scale(
@@ -309,7 +313,7 @@ def fit_rank_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     ranked = sorted_positions(categories, ["exact_mean", "category"], by=["column_no"])
     ranks = ranked.groupBy("column_no", "exact_mean").agg((F.min("pos") + 1).alias("code"))
-    return ranked.join(ranks, ["column_no", "exact_mean"]).select(
+    return join_lookup(ranked, ranks, ["column_no", "exact_mean"], "category").select(
         F.get(F.lit(list(columns)), "column_no").alias("feature"),
         "category",
         F.col("size").alias("n_rows"),

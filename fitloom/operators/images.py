@@ -1,4 +1,8 @@
-"""Jobs that pair, scale and augment garment pictures, and a linear baseline that classifies them."""
+"""Jobs that pair, scale and augment garment pictures, and a linear baseline that classifies them.
+
+Spark interprets array lambdas element by element, so arithmetic on all 784 pixels is done in Arrow batches, which
+is several times faster. Filters, joins and aggregates stay in the JVM.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -50,18 +54,26 @@ def align_by_row_id(spark: SparkSession, data_dir: str, output_dir: str | None =
     return spark.read.parquet(f"{output_dir}/pairing")
 
 
+def stretch_contrast(pixels: pa.Array, dtype: type = np.float32) -> np.ndarray:
+    """Inside a task, scale each picture to 0..1 by its own darkest and brightest pixel. One shade gives zeros."""
+    pictures = to_matrix(pixels).astype(dtype)
+    pictures -= pictures.min(axis=1, keepdims=True)
+    return pictures / np.maximum(pictures.max(axis=1, keepdims=True), 1)
+
+
 def normalize_images(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stretch each picture to the range 0 to 1 by its own darkest and brightest pixel; one shade gives zeros."""
+    """Stretch every sound picture to the range 0 to 1, which removes differences of exposure and background."""
     images = spark.read.parquet(f"{data_dir}/garment_images.parquet")
 
-    darkest, brightest = F.col("darkest"), F.col("brightest")
-    stretched = F.transform("pixels", lambda pixel: ((pixel - darkest) / (brightest - darkest)).cast("float"))
-    blank = F.array_repeat(F.lit(0).cast("float"), PICTURE_SIDE**2)
-    normalized = (
-        images.where(is_sound_picture())
-        .withColumns({"darkest": F.array_min("pixels").cast("int"), "brightest": F.array_max("pixels").cast("int")})
-        .withColumn("scaled_pixels", F.when(darkest < brightest, stretched).otherwise(blank))
-        .select("image_id", "darkest", "brightest", "scaled_pixels")
+    @F.arrow_udf("array<float>")
+    def stretched(pixels: pa.Array) -> pa.Array:
+        return to_lists(stretch_contrast(pixels))
+
+    normalized = images.where(is_sound_picture()).select(
+        "image_id",
+        F.array_min("pixels").cast("int").alias("darkest"),
+        F.array_max("pixels").cast("int").alias("brightest"),
+        stretched("pixels").alias("scaled_pixels"),
     )
 
     if output_dir:
@@ -90,15 +102,19 @@ def random_hflip(
     """Augment the training pictures: in every epoch, mirror each one left to right with probability one half."""
     images = spark.read.parquet(f"{data_dir}/garment_images.parquet")
 
-    lines = [F.slice("pixels", start + 1, PICTURE_SIDE) for start in range(0, PICTURE_SIDE**2, PICTURE_SIDE)]
-    mirrored = F.concat(*map(F.reverse, lines))
+    @F.arrow_udf("pixels array<smallint>, pixel_sum bigint")
+    def mirror(pixels: pa.Array, flipped: pa.Array) -> pa.Array:
+        pictures = to_matrix(pixels).reshape(-1, PICTURE_SIDE, PICTURE_SIDE)
+        chosen = np.where(flipped.to_numpy(zero_copy_only=False)[:, None, None], pictures[:, :, ::-1], pictures)
+        fields = [to_lists(chosen.reshape(len(pixels), -1)), pictures.sum(axis=(1, 2), dtype=np.int64)]
+        return pa.StructArray.from_arrays(fields, ["pixels", "pixel_sum"])
+
     augmented = (
         images.where((F.col("image_set") == "train") & is_sound_picture())
-        .withColumn("pixel_sum", F.aggregate("pixels", F.lit(0), lambda total, pixel: total + pixel).cast("bigint"))
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
         .withColumn("flipped", F.xxhash64(F.lit(f"mirror:{seed}"), "epoch", "image_id") < 0)
-        .withColumn("pixels", F.when(F.col("flipped"), mirrored).otherwise(F.col("pixels")))
-        .select("image_id", "epoch", "flipped", "pixels", "pixel_sum")
+        .withColumn("picture", mirror("pixels", "flipped"))
+        .select("image_id", "epoch", "flipped", "picture.*")
     )
 
     if output_dir:

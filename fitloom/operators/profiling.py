@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.linalg import pairwise_moments
@@ -13,8 +13,9 @@ from fitloom.storage import ensure_checkpoint_dir
 from fitloom.tables import READING_MEASURES, SPECIMEN_MEASURES, TUMOUR_FEATURES
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-# A quantile sketch is off by at most 1 / accuracy in rank. This leaves room under a promised error of 0.1%.
-SKETCH_ACCURACY = 2000
+# A KLL quantile sketch of this size is typically off by 0.01% in rank, and is several times faster to build than
+# percentile_approx.
+SKETCH_SIZE = 8192
 
 
 def column_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,44 +52,47 @@ def exact_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Linearly interpolated quartiles of each column's finite values: ``measure, n_finite, q25, q50, q75``.
 
     Spark's exact ``percentile`` holds all of a column's distinct values in one task. Here a sketch first puts a
-    narrow bracket around each quartile. Values outside the brackets are moved onto a bracket's edge, which keeps
-    every rank inside them, so about 99% of the values collapse into a few counts before the shuffle. Only the
-    rest is ranked, in parallel buckets.
+    narrow bracket around each quartile. The 99% of values outside the brackets are only counted, which happens
+    before the shuffle, and the rest is ranked in parallel buckets.
     """
     spark = rows.sparkSession
     values = rows.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("column_no", "value"))
     values = values.where(F.abs("value") < math.inf)
 
-    margin = 3 / SKETCH_ACCURACY
-    shares = [share + side for share in QUARTILES.values() for side in (-margin, margin)]
+    margin = 0.002
+    shares = F.lit([share + side for share in QUARTILES.values() for side in (-margin, margin)])
     brackets = values.groupBy("column_no").agg(
-        F.percentile_approx("value", shares, SKETCH_ACCURACY).alias("edges"),
-        # In a short column the margin is under one rank, and a bracket could miss a neighbour of its quartile.
-        (F.count("*") >= 2 * SKETCH_ACCURACY).alias("can_collapse"),
+        F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double("value", SKETCH_SIZE), shares).alias("edges"),
+        # In a short column the margin is only a few ranks, so all of its values are ranked.
+        (margin * F.count("*") < 8).alias("is_short"),
     )
 
     value, edges = F.col("value"), F.col("edges")
     bracket = (value >= edges[2]).cast("int") + (value >= edges[4]).cast("int")
     low, high = edges[2 * bracket], edges[2 * bracket + 1]
-    collapsed = F.when(F.col("can_collapse"), F.least(F.greatest(value, low), high)).otherwise(value)
     n_buckets = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / len(columns))
-    bucket = bracket * (n_buckets + 2) + F.coalesce(F.width_bucket(collapsed, low, high, n_buckets), F.lit(0))
+    inside = F.coalesce(F.width_bucket(value, low, high, n_buckets), F.lit(1))
+    bucket = bracket * (n_buckets + 3) + F.when(value < low, 0).when(value > high, n_buckets + 2).otherwise(inside)
+    candidate = F.when(value.between(low, high) | F.col("is_short"), value)
     ensure_checkpoint_dir(spark)
     counts = (
         values.join(F.broadcast(brackets), "column_no")  # one row per column
-        .groupBy("column_no", bucket.alias("bucket"), collapsed.alias("value"))
+        .groupBy("column_no", bucket.alias("bucket"), candidate.alias("value"))
         .count()
         .checkpoint()
     )
     ranked = bucketed_positions(counts, F.col("bucket"), ["value"], by=["column_no"], weight="count")
 
-    estimates = []
+    def value_at(place: Column) -> Column:
+        found = F.max(F.when(place.between(F.col("pos"), F.col("pos") + F.col("count") - 1), value))
+        return F.coalesce(found, F.raise_error(F.lit("A quartile lies outside the bracket that the sketch gave it.")))
+
+    interpolated = []
     for name, share in QUARTILES.items():
         place = share * (F.col("n_rows") - 1)
-        below = F.max(F.when(F.col("pos") <= F.floor(place), value))
-        above = F.max(F.when(F.col("pos") <= F.ceil(place), value))
-        estimates.append((below + (place - F.floor(place)) * (above - below)).alias(name))
-    quartiles = ranked.groupBy("column_no", "n_rows").agg(*estimates)
+        below, above = value_at(F.floor(place)), value_at(F.ceil(place))
+        interpolated.append((below + (place - F.floor(place)) * (above - below)).alias(name))
+    quartiles = ranked.groupBy("column_no", "n_rows").agg(*interpolated)
 
     measures = spark.tvf.posexplode(F.lit(list(columns))).toDF("column_no", "measure")
     return measures.join(quartiles, "column_no", "left").select(
@@ -111,13 +115,14 @@ def approx_column_quantiles(spark: SparkSession, data_dir: str, output_dir: str
     """Quartiles of every reading measure within 0.1% in rank, from a single scan."""
     readings = spark.read.parquet(f"{data_dir}/region_readings.parquet")
 
+    sketch = F.kll_sketch_agg_double("value", SKETCH_SIZE)
     sketches = (
         readings.select(F.posexplode(F.array(*READING_MEASURES)).alias("column_no", "value"))
         .where(F.abs("value") < math.inf)
         .groupBy("column_no")
         .agg(
             F.count("*").alias("n_finite"),
-            F.percentile_approx("value", list(QUARTILES.values()), SKETCH_ACCURACY).alias("estimates"),
+            F.kll_sketch_get_quantile_double(sketch, F.lit(list(QUARTILES.values()))).alias("estimates"),
         )
     )
     measures = spark.tvf.posexplode(F.lit(READING_MEASURES)).toDF("column_no", "measure")
@@ -237,7 +242,7 @@ def histogram(spark: SparkSession, data_dir: str, output_dir: str | None = None,
     specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
 
     columns = [*SPECIMEN_MEASURES, "rings"]
-    bins = equal_width_bins(specimens.where(all_finite(F.array(*columns))), columns, n_bins)
+    bins = equal_width_bins(specimens.where(all_finite(columns)), columns, n_bins)
 
     if output_dir:
         bins.write.parquet(f"{output_dir}/histogram")

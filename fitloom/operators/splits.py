@@ -11,7 +11,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.partitioning import consecutive_fold, join_lookup, random_positions, sorted_positions
+from fitloom.functions.partitioning import (
+    consecutive_fold,
+    join_lookup,
+    random_positions,
+    salted_join,
+    sorted_positions,
+)
 from fitloom.functions.rules import all_finite, high_risk_label
 from fitloom.storage import ensure_checkpoint_dir, new_run_dir
 from fitloom.tables import SPECIMEN_MEASURES, TUMOUR_FEATURES
@@ -43,7 +49,7 @@ def assign_minibatches(
     """Reshuffle the usable tumour cases for each epoch and cut them into batches; the last may be short."""
     cases = spark.read.parquet(f"{data_dir}/tumour_cases.parquet")
 
-    usable = cases.where(F.col("diagnosis").isin("B", "M") & all_finite(F.array(*TUMOUR_FEATURES)))
+    usable = cases.where(F.col("diagnosis").isin("B", "M") & all_finite(TUMOUR_FEATURES))
     visits = usable.select("case_id", F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"))
     batch_no = F.floor(F.col("pos") / batch_size)
     batches = random_positions(visits, "case_id", f"minibatches:{seed}", by=["epoch"]).select(
@@ -65,7 +71,7 @@ def kfold_assign(
     """Deal the fully measured specimens at random into folds whose sizes differ by at most one."""
     specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
 
-    measured = specimens.where(all_finite(F.array(*SPECIMEN_MEASURES, "rings"))).select("specimen_id")
+    measured = specimens.where(all_finite([*SPECIMEN_MEASURES, "rings"])).select("specimen_id")
     folds = random_positions(measured, "specimen_id", f"folds:{seed}").select(
         "specimen_id", "n_rows", consecutive_fold(n_folds).alias("fold")
     )
@@ -80,8 +86,8 @@ def gather_by_order(spark: SparkSession, data_dir: str, output_dir: str | None =
     samples = spark.read.parquet(f"{data_dir}/flare_samples.parquet")
     order = spark.read.parquet(f"{data_dir}/flare_order.parquet")
 
-    gathered = sorted_positions(order.join(samples, "sample_id"), ["seq"], by=["dataset"])
-    gathered = gathered.select("pos", *samples.columns)
+    entries = salted_join(order, samples, ["sample_id"], "seq")
+    gathered = sorted_positions(entries, ["seq"], by=["dataset"]).select("pos", *samples.columns)
 
     if output_dir:
         gathered.write.parquet(f"{output_dir}/ordered_samples")
@@ -95,7 +101,7 @@ def ordered_holdout_split(
     samples = spark.read.parquet(f"{data_dir}/flare_samples.parquet")
     order = spark.read.parquet(f"{data_dir}/flare_order.parquet")
 
-    entries = order.join(samples.select("sample_id", "dataset"), "sample_id")
+    entries = salted_join(order, samples.select("sample_id", "dataset"), ["sample_id"], "seq")
     n_train = F.col("n_rows") - F.ceil(F.col("n_rows") * test_percent / 100)
     split = sorted_positions(entries, ["seq"], by=["dataset"]).select(
         "seq",
@@ -118,7 +124,8 @@ def stratified_kfold_assign(
     order = spark.read.parquet(f"{data_dir}/flare_order.parquet")
 
     labels = samples.select("sample_id", "dataset", (F.col("sample_class") == "pos").cast("int").alias("label"))
-    folds = sorted_positions(order.join(labels, "sample_id"), ["seq"], by=["dataset", "label"]).select(
+    entries = salted_join(order, labels, ["sample_id"], "seq")
+    folds = sorted_positions(entries, ["seq"], by=["dataset", "label"]).select(
         "seq", "sample_id", "dataset", "label", consecutive_fold(n_folds).alias("fold")
     )
 

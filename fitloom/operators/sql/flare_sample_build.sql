@@ -25,7 +25,8 @@ WITH flares AS (
     GROUP BY ALL
 ), blocks AS (
     SELECT flare_id, list(history[5] ORDER BY place)
-               || flatten(list(list_transform(history[1:4], lambda x: history[5] - x) ORDER BY place)) AS main_timechange,
+               || flatten(list(list_transform(history[1:4], lambda x: history[5] - x) ORDER BY place))
+               AS main_timechange,
            list(value_range ORDER BY place) AS maxmin
     FROM histories JOIN ranges USING (flare_id, place)
     GROUP BY flare_id

@@ -10,12 +10,13 @@ carries the summary of the minutes before it, and the running aggregate simply c
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.partitioning import hot_key_pieces
-from fitloom.functions.rules import all_finite, finite_or_null
+from fitloom.functions.rules import finite_or_null, is_finite_array
 from fitloom.storage import new_run_dir
 from fitloom.tables import READING_MEASURES, SAMPLE_ARRAYS
 
@@ -35,34 +36,42 @@ def finite_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def _timeline_slice(is_busy: Column) -> Column:
+def find_busy_regions(*feeds: DataFrame) -> Column | None:
+    """A test for the regions that have too many rows in the feeds for one task, or None if there are none."""
+    regions = reduce(DataFrame.union, (feed.select("region_id") for feed in feeds))
+    pieces = hot_key_pieces(regions.dropna(), ["region_id"])
+    return None if pieces is None else F.col("region_id").isNotNull() & (pieces > 1)
+
+
+def _timeline_slice(is_busy: Column | None) -> Column:
     """The piece of its region's timeline that a row belongs to. A flare without a region is a piece of its own."""
-    minute = F.unix_date(F.to_date("time")).cast("bigint") * 1440 + F.hour("time") * 60 + F.minute("time")
-    return F.when(F.col("region_id").isNull(), F.xxhash64("flare_id")).when(is_busy, minute).otherwise(0)
+    piece = F.when(F.col("region_id").isNull(), F.xxhash64("flare_id"))
+    if is_busy is not None:
+        day = F.unix_date(F.to_date("time")).cast("bigint")
+        piece = piece.when(is_busy, (day * 24 + F.hour("time")) * 60 + F.minute("time"))
+    return piece.otherwise(0)
 
 
-def values_before_peak(flares: DataFrame, readings: DataFrame) -> DataFrame:
+def values_before_peak(flares: DataFrame, readings: DataFrame, is_busy: Column | None) -> DataFrame:
     """Per ``flare_id``, the arrays ``at_24h`` to ``at_48h``: each measure's latest finite value at that hour.
 
     ``flares`` has one row per flare, and ``readings`` comes from ``finite_readings``. Among readings of the same
     instant the greatest ``reading_id`` wins.
     """
-    all_hours = [LEAD_HOURS, *EARLIER_HOURS]
+    all_hours = sorted([LEAD_HOURS, *EARLIER_HOURS])
     lookups = flares.withColumn("hours", F.explode(F.lit(all_hours))).select(
         "flare_id", "region_id", "hours", (F.col("peak_time") - F.make_dt_interval(hours="hours")).alias("time")
     )
-    pieces = hot_key_pieces(readings.select("region_id").union(lookups.select("region_id")), ["region_id"])
-    is_busy = F.lit(False) if pieces is None else pieces > 1
 
     def latest_by(order: str) -> list[Column]:
         return [F.max_by(name, F.when(F.isnotnull(name), F.col(order))).alias(name) for name in READING_MEASURES]
 
-    if pieces is not None:
+    if is_busy is not None:
         instants = readings.where(is_busy).groupBy("region_id", "time").agg(*latest_by("reading_id"))
         readings = readings.where(~is_busy).unionByName(instants, allowMissingColumns=True)
     timeline = readings.unionByName(lookups, allowMissingColumns=True).withColumn("slice", _timeline_slice(is_busy))
-    if pieces is not None:
-        minutes = timeline.where(is_busy & F.isnotnull("region_id")).groupBy("region_id", "slice")
+    if is_busy is not None:
+        minutes = timeline.where(is_busy).groupBy("region_id", "slice")
         earlier = Window.partitionBy("region_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
         carried = minutes.agg(*latest_by("time")).select(
             "region_id", "slice", *(F.last(name, True).over(earlier).alias(name) for name in READING_MEASURES)
@@ -79,11 +88,14 @@ def values_before_peak(flares: DataFrame, readings: DataFrame) -> DataFrame:
         timeline.withColumn("values", F.array(*(F.last(name, True).over(so_far) for name in READING_MEASURES)))
         .where(F.col("hours").isNotNull())
         .groupBy("flare_id")
-        .agg(*(F.first(F.when(F.col("hours") == h, F.col("values")), True).alias(f"at_{h}h") for h in all_hours))
+        .agg(F.sort_array(F.collect_list(F.struct("hours", "values"))).getField("values").alias("by_hour"))
+        .select("flare_id", *(F.col("by_hour")[no].alias(f"at_{hours}h") for no, hours in enumerate(all_hours)))
     )
 
 
-def trailing_totals(flares: DataFrame, facts: DataFrame, merges: dict[str, Callable[[str], Column]]) -> DataFrame:
+def trailing_totals(
+    flares: DataFrame, facts: DataFrame, merges: dict[str, Callable[[str], Column]], is_busy: Column | None
+) -> DataFrame:
     """Per flare, aggregate its region's ``facts`` from 48 to 24 hours before the peak, both ends included.
 
     ``facts`` has a ``region_id``, a ``time`` and the columns named in ``merges``, which maps each to ``F.min``,
@@ -102,20 +114,18 @@ def trailing_totals(flares: DataFrame, facts: DataFrame, merges: dict[str, Calla
         .alias("time"),
     )
     facts = facts.where(F.col("region_id").isNotNull()).select("region_id", "time", *merges)
-    pieces = hot_key_pieces(facts.select("region_id").union(ends.select("region_id")), ["region_id"])
-    is_busy = F.lit(False) if pieces is None else pieces > 1
     merged = {name: merge(name) for name, merge in merges.items()}
     totals = [total.alias(name) for name, total in merged.items()]
 
-    if pieces is not None:
+    if is_busy is not None:
         facts = facts.where(~is_busy).unionByName(facts.where(is_busy).groupBy("region_id", "time").agg(*totals))
     timeline = (
         facts.withColumn("role", F.lit(fact))
         .unionByName(ends, allowMissingColumns=True)
         .withColumns({"day": F.to_date("time"), "slice": _timeline_slice(is_busy), "carried_side": F.lit(0)})
     )
-    if pieces is not None:
-        minutes = timeline.where(is_busy & F.isnotnull("region_id")).groupBy("region_id", "day", "slice").agg(*totals)
+    if is_busy is not None:
+        minutes = timeline.where(is_busy).groupBy("region_id", "day", "slice").agg(*totals)
         # What the day's earlier minutes hold goes before a minute's own rows, and what the later ones hold after.
         for side, order in ((-1, F.asc("slice")), (1, F.desc("slice"))):
             others = Window.partitionBy("region_id", "day").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -132,7 +142,9 @@ def trailing_totals(flares: DataFrame, facts: DataFrame, merges: dict[str, Calla
     return halves.where(F.col("role") != fact).groupBy("flare_id", "region_id").agg(*totals)
 
 
-def trailing_extremes(flares: DataFrame, readings: DataFrame, count_values: bool = False) -> DataFrame:
+def trailing_extremes(
+    flares: DataFrame, readings: DataFrame, is_busy: Column | None, count_values: bool = False
+) -> DataFrame:
     """Per flare, ``n_readings`` in its window and the arrays ``lows`` and ``highs`` of the measures.
 
     ``readings`` comes from ``finite_readings``. ``count_values`` adds ``counts``, each measure's finite values.
@@ -145,7 +157,7 @@ def trailing_extremes(flares: DataFrame, readings: DataFrame, count_values: bool
         if count_values:
             values[f"counts_{name}"], merges[f"counts_{name}"] = value.isNotNull().cast("int"), F.sum
     arrays = ["lows", "highs", "counts"] if count_values else ["lows", "highs"]
-    return trailing_totals(flares, readings.withColumns(values), merges).select(
+    return trailing_totals(flares, readings.withColumns(values), merges, is_busy).select(
         "flare_id",
         "region_id",
         "n_readings",
@@ -159,18 +171,19 @@ def feature_blocks(flares: DataFrame, readings: DataFrame, activity: DataFrame)
     ``readings`` comes from ``finite_readings``, and ``activity`` has a ``region_id``, a ``time`` and a ``score``.
     Building training samples and live forecasts both go through here, so the two cannot drift apart.
     """
+    is_busy = find_busy_regions(readings, activity)
 
     def changes(value: Column, place: Column) -> Column:
         return F.array(*(value - F.col(f"at_{hours}h")[place] for hours in EARLIER_HOURS))
 
     latest = f"at_{LEAD_HOURS}h"
-    main = values_before_peak(flares, readings).select(
+    main = values_before_peak(flares, readings, is_busy).select(
         "flare_id", F.concat(latest, F.flatten(F.transform(latest, changes))).alias("main_timechange")
     )
-    history = trailing_totals(flares, activity, {"score": F.sum}).select(
+    history = trailing_totals(flares, activity, {"score": F.sum}, is_busy).select(
         "flare_id", F.array(F.coalesce("score", F.lit(0.0))).alias("historical")
     )
-    ranges = trailing_extremes(flares, readings).select(
+    ranges = trailing_extremes(flares, readings, is_busy).select(
         "flare_id", F.zip_with("highs", "lows", lambda high, low: high - low).alias("maxmin")
     )
     return flares.join(main, "flare_id").join(history, "flare_id").join(ranges, "flare_id")
@@ -184,7 +197,7 @@ def lagged_change_features(spark: SparkSession, data_dir: str, output_dir: str |
     arrays = [f"at_{hours}h" for hours in [LEAD_HOURS, *EARLIER_HOURS]]
     latest = F.col(arrays[0])
     changes = (
-        values_before_peak(flares, finite_readings(readings))
+        values_before_peak(flares, finite_readings(readings), find_busy_regions(readings, flares))
         .select("flare_id", F.inline(F.arrays_zip(F.lit(READING_MEASURES), *arrays)).alias("measure", *arrays))
         .select(
             "flare_id",
@@ -209,7 +222,7 @@ def trailing_activity_sum(spark: SparkSession, data_dir: str, output_dir: str |
         F.lit(1).alias("n_earlier"),
         finite_or_null(F.col("activity_score")).alias("activity_sum"),
     )
-    sums = trailing_totals(flares, activity, {"n_earlier": F.sum, "activity_sum": F.sum})
+    sums = trailing_totals(flares, activity, {"n_earlier": F.sum, "activity_sum": F.sum}, find_busy_regions(flares))
     sums = sums.fillna(0, ["n_earlier", "activity_sum"])
 
     if output_dir:
@@ -220,11 +233,13 @@ def trailing_activity_sum(spark: SparkSession, data_dir: str, output_dir: str |
 def trailing_range(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """For every flare and measure, the number and range of its region's values from 48 to 24 hours earlier."""
     flares = spark.read.parquet(f"{data_dir}/flare_events.parquet").dropDuplicates(["flare_id"])
-    readings = spark.read.parquet(f"{data_dir}/region_readings.parquet").dropDuplicates(["reading_id"])
+    readings = spark.read.parquet(f"{data_dir}/region_readings.parquet")
 
+    is_busy = find_busy_regions(readings, flares)
+    distinct_readings = finite_readings(readings.dropDuplicates(["reading_id"]))
     per_measure = F.arrays_zip(F.lit(READING_MEASURES), "counts", "lows", "highs")
     ranges = (
-        trailing_extremes(flares, finite_readings(readings), count_values=True)
+        trailing_extremes(flares, distinct_readings, is_busy, count_values=True)
         .select("flare_id", F.inline(per_measure).alias("measure", "count", "low", "high"))
         .select(
             "flare_id",
@@ -258,8 +273,8 @@ def flare_sample_build(spark: SparkSession, data_dir: str, output_dir: str | Non
     reason = (
         F.when(F.col("region_id").isNull(), "no_region")
         .when(number.isNull(), "bad_magnitude")
-        .when(~all_finite("main_timechange"), "no_earlier_reading")
-        .when(~all_finite("maxmin"), "no_reading_in_window")
+        .when(~is_finite_array("main_timechange"), "no_earlier_reading")
+        .when(~is_finite_array("maxmin"), "no_reading_in_window")
     )
     candidates = (
         feature_blocks(flares, finite_readings(readings), activity)

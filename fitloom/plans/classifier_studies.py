@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.partitioning import sorted_positions
+from fitloom.functions.partitioning import salted_join, sorted_positions
 from fitloom.functions.rules import is_complete_sample
 from fitloom.models import cnn, kernel_svm, linear_svm
 from fitloom.operators.evaluation import OUTCOMES, confusion_counts, with_rates
@@ -28,15 +28,17 @@ def flare_model_input_job(spark: SparkSession, data_dir: str, output_dir: str |
     order = spark.read.parquet(f"{data_dir}/flare_order.parquet")
 
     scaled, _ = kernel_svm.scale_samples(samples)
-    entries = order.join(scaled.select("sample_id", "dataset", "label", "features"), "sample_id")
+    entries = salted_join(order, scaled.select("sample_id", "dataset", "label", "features"), ["sample_id"], "seq")
     model_input = sorted_positions(entries, ["seq"], by=["dataset"])
     model_input = model_input.select("dataset", "pos", "sample_id", "label", "features")
     removed = samples.groupBy("dataset").agg(
         F.count("*").alias("n_samples"), F.count_if(~is_complete_sample()).alias("n_removed")
     )
+    named = salted_join(order, samples, ["sample_id"], "seq", "left")
+    unknown = named.where(F.col("sample_class").isNull()).select(*order.columns)
 
     model_input.write.parquet(f"{output_dir}/model_input")
-    order.join(samples, "sample_id", "left_anti").write.parquet(f"{output_dir}/unknown_entries")
+    unknown.write.parquet(f"{output_dir}/unknown_entries")
     removed.write.parquet(f"{output_dir}/removed_samples")
     return spark.read.parquet(f"{output_dir}/model_input")
 
@@ -58,44 +60,48 @@ def flare_forecast_job(
         names = {"folder_id": "dataset", "sample_no": "sample_id", "pos": "seq"}
         sample_class = F.when(F.col("label") == 1, "pos").otherwise("neg").alias("sample_class")
         samples = samples.withColumnsRenamed(names).select("dataset", "sample_id", sample_class, *SAMPLE_ARRAYS)
-        order, sample_key = order.withColumnsRenamed(names), ["dataset", "sample_id"]
+        # Both are read several times below, and the files should be decoded only once.
+        samples, order = samples.checkpoint(), order.withColumnsRenamed(names).checkpoint()
+        sample_key = ["dataset", "sample_id"]
     else:
         samples = spark.read.parquet(f"{data_dir}/flare_samples.parquet")
-        order, sample_key = spark.read.parquet(f"{data_dir}/flare_order.parquet"), ["sample_id"]
+        order = spark.read.parquet(f"{data_dir}/flare_order.parquet")
+        sample_key = ["sample_id"]
 
     scaled, bounds = kernel_svm.scale_samples(samples)
-    folded = kernel_svm.fold_examples(order.join(scaled, sample_key))
-    periods = kernel_svm.class_sizes(folded, kernel_svm.N_FOLDS).checkpoint()
+    folded = kernel_svm.fold_examples(salted_join(order, scaled, sample_key, "seq"))
 
     def cross_validate(trials: DataFrame) -> tuple[DataFrame, DataFrame]:
-        models = kernel_svm.fit_models(folded, trials, kernel_svm.N_FOLDS)
+        models = kernel_svm.fit_models(folded, trials)
         fold_scores = kernel_svm.count_outcomes(folded, models).checkpoint()
         ranked = kernel_svm.rank_trials(fold_scores, trials).checkpoint()
         per_fold = fold_scores.select("dataset", "trial_no", F.col("split_no").alias("fold"), "tss")
         return ranked.where(F.col("is_best")), ranked.join(per_fold, ["dataset", "trial_no"])
 
-    subsets = kernel_svm.default_trials(periods, first_subset=1)
+    subsets = kernel_svm.default_trials(folded.datasets, first_subset=1)
     best_subsets, subset_scores = cross_validate(subsets)
     winners, grid_scores = cross_validate(kernel_svm.grid_trials(best_subsets))
 
-    entries = folded.withColumnRenamed("row_id", "seq")
+    entries = folded.rows.withColumnRenamed("row_id", "seq")
     last_fifth = kernel_svm.holdout_examples(entries, test_percent=20)
     final_models = kernel_svm.fit_models(last_fifth, winners)
     tested = kernel_svm.count_outcomes(last_fifth, final_models)
+    choices = ["feature_set", "c_value", "gamma", "balanced"]
     summary = (
-        periods.join(winners, "dataset")
+        folded.datasets.join(winners, "dataset")
         .join(tested.select("dataset", F.col("n_rows").alias("n_test"), *OUTCOMES), "dataset")
-        .withColumnRenamed("mean_tss", "cv_tss")
-        .select("dataset", "n_neg", "n_pos", "n_test", "feature_set", "c_value", "gamma", "balanced", "cv_tss", *OUTCOMES)
+        .select("dataset", "n_neg", "n_pos", "n_test", *choices, F.col("mean_tss").alias("cv_tss"), *OUTCOMES)
     )
 
     last_quarter = kernel_svm.holdout_examples(entries, test_percent=25)
     subset_confusion = kernel_svm.count_outcomes(last_quarter, kernel_svm.fit_models(last_quarter, subsets)).select(
         "dataset", F.element_at(F.lit(kernel_svm.SUBSET_NAMES), F.col("trial_no")).alias("feature_set"), *OUTCOMES
     )
+    named = salted_join(order, samples, sample_key, "seq", "left")
+    unknown = named.where(F.col("sample_class").isNull()).select(*order.columns)
 
     summary.write.parquet(f"{output_dir}/forecast_summary")
-    order.join(samples, sample_key, "left_anti").write.parquet(f"{output_dir}/unknown_entries")
+    unknown.write.parquet(f"{output_dir}/unknown_entries")
     subset_scores.write.parquet(f"{output_dir}/subset_scores")
     grid_scores.where(F.col("is_best")).write.parquet(f"{output_dir}/tuned_scores")
     subset_confusion.write.parquet(f"{output_dir}/subset_confusion")
@@ -216,18 +222,18 @@ def garment_cnn_job(
     training, validation = shards.where(F.col("trains")), shards.where(~F.col("trains"))
     n_train, n_valid = shards.agg(F.count_if("trains"), F.count_if(~F.col("trains"))).first()
 
-    state, losses = cnn.initial_state(seed), []
-    while state.epoch < epochs:
-        state, train_loss = cnn.train_epoch(training, state, cnn.Recipe(seed=seed))
-        losses.append((state.epoch, train_loss, cnn.mean_loss(validation, state.parameters)))
+    parameters, losses = cnn.initial_parameters(seed), {}
+    for epoch in range(1, epochs + 1):
+        parameters, train_loss = cnn.train_epoch(training, parameters, epoch, cnn.Recipe(seed=seed))
+        losses[epoch] = train_loss, cnn.mean_loss(validation, parameters)
     shards.unpersist()
 
-    weights = cnn.to_weight_table(spark, state.parameters)
+    weights = cnn.to_weight_table(spark, parameters)
     tested = cnn.classify(test, weights).drop("probabilities").persist()
     is_right = (F.col("predicted_class") == F.col("class_id")).cast("double")
     n_test, accuracy = tested.agg(F.count("*"), F.avg(is_right)).first()
     report = spark.createDataFrame(
-        [(epoch, n_train, n_valid, n_test, train_loss, valid_loss, accuracy) for epoch, train_loss, valid_loss in losses],
+        [(epoch, n_train, n_valid, n_test, *losses[epoch], accuracy) for epoch in losses],
         """epoch int, n_train bigint, n_valid bigint, n_test bigint, train_loss double, valid_loss double,
         test_accuracy double""",
     )

@@ -49,7 +49,7 @@ def country_gdp_ols_job(
         country_years = spark.read.parquet(f"{data_dir}/country_years.parquet")
 
     x, y = "ladder_score", "gdp_per_capita"
-    kept = country_years.where((F.col("survey_year") == year) & (F.col(x) > min_score) & all_finite(F.array(x, y)))
+    kept = country_years.where((F.col("survey_year") == year) & (F.col(x) > min_score) & all_finite([x, y]))
     deviations = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in (x, y)]
     x_mean, y_mean, x_deviation, y_deviation, covariance = kept.agg(
         F.avg(x), F.avg(y), *deviations, F.covar_pop(x, y)
@@ -87,7 +87,7 @@ def happiness_gd_sweep_job(
 
     x, y = "gdp_per_capita", "ladder_score"
     totals = (
-        country_years.where(all_finite(F.array(x, y)))
+        country_years.where(all_finite([x, y]))
         .agg(
             F.count("*").alias("n_rows"),
             ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("both_vary"),
@@ -146,7 +146,7 @@ def abalone_age_cv_job(
     else:
         specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
 
-    measured = specimens.where(all_finite(F.array(*SPECIMEN_MEASURES, "rings")))
+    measured = specimens.where(all_finite([*SPECIMEN_MEASURES, "rings"]))
     pairwise_correlations(measured, SPECIMEN_MEASURES).write.parquet(f"{output_dir}/correlations")
     equal_width_bins(measured, [*SPECIMEN_MEASURES, "rings"]).write.parquet(f"{output_dir}/histogram")
 

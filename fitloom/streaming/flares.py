@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from fitloom.functions.rules import finite_or_null, is_complete_sample
 from fitloom.models import kernel_svm
 from fitloom.operators.features import apply_minmax
-from fitloom.operators.time_windows import LEAD_HOURS, feature_blocks, finite_readings, trailing_extremes
+from fitloom.operators.time_windows import (
+    LEAD_HOURS,
+    feature_blocks,
+    find_busy_regions,
+    finite_readings,
+    trailing_extremes,
+)
 from fitloom.storage import ensure_checkpoint_dir, has_committed_files, new_run_dir
 from fitloom.streaming.monitors import FILES_PER_BATCH, current_rows
 from fitloom.tables import FLARE_EVENTS_SCHEMA, READING_MEASURES, REGION_READINGS_SCHEMA, SAMPLE_ARRAYS
@@ -46,17 +52,16 @@ def stream_trailing_range(
             .join(touched, ["region_id", "peak_day"], "left_semi")
             .distinct()
         )
-        extremes = trailing_extremes(flares, batch).where(F.col("n_readings") > 0).drop("n_readings")
+        extremes = trailing_extremes(flares, batch, find_busy_regions(batch, flares))
+        extremes = extremes.where(F.col("n_readings") > 0).drop("n_readings")
 
         if has_committed_files(spark, table):
             versions = batch.sparkSession.read.parquet(table).join(flares, "flare_id", "left_semi")
             stored = current_rows(versions, ["flare_id"]).select("flare_id", F.struct("lows", "highs").alias("stored"))
-            extremes = extremes.join(stored, "flare_id", "left").select(
-                "flare_id",
-                "region_id",
-                F.zip_with("lows", F.nvl("stored.lows", "lows"), lambda new, old: F.least(new, old)).alias("lows"),
-                F.zip_with("highs", F.nvl("stored.highs", "highs"), lambda new, old: F.greatest(new, old)).alias("highs"),
-            )
+            lows = F.zip_with("lows", F.coalesce("stored.lows", "lows"), lambda new, old: F.least(new, old))
+            highs = F.zip_with("highs", F.coalesce("stored.highs", "highs"), lambda new, old: F.greatest(new, old))
+            extremes = extremes.join(stored, "flare_id", "left")
+            extremes = extremes.select("flare_id", "region_id", lows.alias("lows"), highs.alias("highs"))
         ranges = F.zip_with("highs", "lows", lambda high, low: high - low)
         extremes.withColumns({"maxmin": ranges, "batch_no": F.lit(batch_no)}).write.mode("append").parquet(table)
 
@@ -71,6 +76,20 @@ def stream_trailing_range(
     return current_rows(spark.read.parquet(table), ["flare_id"]).select("flare_id", "region_id", "maxmin")
 
 
+def train_on_archive(samples: DataFrame) -> DataFrame:
+    """One kernel model for all periods together.
+
+    It is a single row that includes the feature bounds, so an interrupted write cannot leave half a model behind.
+    """
+    # The checkpoint also keeps Spark from folding the constant name, which would leave the joins on it without keys.
+    scaled, bounds = kernel_svm.scale_samples(samples.withColumn("dataset", F.lit("archive")).checkpoint())
+    rows = scaled.select("dataset", F.col("sample_id").alias("row_id"), "label", "features").checkpoint()
+    examples = kernel_svm.split_examples(
+        rows.withColumns({"n_rows": F.lit(rows.count()), "held_out": F.array().cast("array<int>")})
+    )
+    return kernel_svm.fit_models(examples, kernel_svm.default_trials(examples.datasets)).join(bounds, "dataset")
+
+
 def summarize_slots(readings: DataFrame, flares: DataFrame) -> DataFrame:
     """Reduce both feeds to one row per region and slot between issue times, losing nothing that a feature needs.
 
@@ -139,13 +158,8 @@ def stream_flare_forecast(
     output_dir = output_dir or new_run_dir(spark, "stream_flare_forecast")
     ensure_checkpoint_dir(spark)
     if not has_committed_files(spark, f"{output_dir}/model"):
-        archive = spark.read.parquet(f"{data_dir}/flare_samples.parquet").withColumn("dataset", F.lit("archive"))
-        scaled, bounds = kernel_svm.scale_samples(archive.checkpoint())
-        examples = scaled.select("dataset", F.col("sample_id").alias("row_id"), "label", "features").checkpoint()
-        examples = examples.withColumns({"n_rows": F.lit(examples.count()), "held_out": F.array().cast("array<int>")})
-        fitted = kernel_svm.fit_models(examples, kernel_svm.default_trials(bounds))
-        # The model and its bounds are a single row, so a stop cannot leave half of them behind.
-        fitted.join(bounds, "dataset").coalesce(1).write.mode("append").parquet(f"{output_dir}/model")
+        model = train_on_archive(spark.read.parquet(f"{data_dir}/flare_samples.parquet"))
+        model.coalesce(1).write.mode("append").parquet(f"{output_dir}/model")
 
     readings = (
         spark.readStream.schema(REGION_READINGS_SCHEMA)

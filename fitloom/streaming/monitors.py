@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.rules import all_finite, finite_or_null, high_risk_label, is_date_text
+from fitloom.functions.rules import all_finite, finite_or_null, high_risk_label, is_date_text, is_finite_array
 from fitloom.models.regression import line_fit, read_coefficients
 from fitloom.operators.evaluation import OUTCOMES, confusion_counts, with_odds_gaps
 from fitloom.sources.csv_files import DECIMAL, pick_fields
@@ -36,7 +36,8 @@ SPECIMEN_HEADERS = ["Length", "Diameter", "Height", "Whole_weight", "Shucked_wei
 def current_rows(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     """The newest version of every key in an upserted table."""
     newest_first = Window.partitionBy(*key).orderBy(F.desc("batch_no"))
-    return versions.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1).drop("age", "batch_no")
+    ranked = versions.withColumn("recency", F.row_number().over(newest_first))
+    return ranked.where(F.col("recency") == 1).drop("recency", "batch_no")
 
 
 def stream_scaler_statistics(
@@ -104,7 +105,7 @@ def stream_ols_refit(
     )
 
     lines = (
-        country_years.where(all_finite(F.array("ladder_score", "gdp_per_capita")) & (F.col("ladder_score") > min_score))
+        country_years.where(all_finite(["ladder_score", "gdp_per_capita"]) & (F.col("ladder_score") > min_score))
         .groupBy("survey_year")
         .agg(*line_fit("ladder_score", "gdp_per_capita"))
     )
@@ -186,7 +187,7 @@ def stream_csv_scoring(
     numbers = [F.when(F.col(name).rlike(DECIMAL), F.col(name).try_cast("double")) for name in SPECIMEN_MEASURES]
     intercept, *slopes = read_coefficients(model.select("term", "coef_raw"), ["intercept", *SPECIMEN_MEASURES])
     age = sum((slope * F.col("measures")[place] for place, slope in enumerate(slopes)), F.lit(intercept))
-    status = F.when(F.col("too_long"), "too_long").when(all_finite("measures"), "scored").otherwise("unusable")
+    status = F.when(F.col("too_long"), "too_long").when(is_finite_array("measures"), "scored").otherwise("unusable")
     scored = (
         records.withColumn("measures", F.array(*numbers))
         .withColumn("status", status)

@@ -121,7 +121,7 @@ def messy_dir(make_tables, small_dir):
     tables["garment_labels"].append({"image_id": -5, "class_id": 3})
 
     strays = {
-        "race": [None, "", "other", "Other ", "é", "é", "\U0001f600", "￮"],
+        "race": [None, "", "other", "Other ", "\u00e9", "e\u0301", "\U0001f600", "\uffee"],
         "score_text": [None, "", "HIGH"],
         "dob": ["2001-02-30"],
         "screening_date": ["2021-03-14 02:30:00"],
@@ -141,6 +141,7 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_OFFSETS", 0)
     monkeypatch.setattr(partitioning, "MIN_HOT_ROWS", 1)
-    monkeypatch.setattr(linalg, "FAN_IN", 2)
+    monkeypatch.setattr(linalg, "FAN_IN", 4)
+    monkeypatch.setattr(linalg, "MAX_DRIVER_BYTES", 0)
     monkeypatch.setattr(linear_svm, "MAX_TOP_K_ROWS", 0)
     monkeypatch.setattr(kernel_svm, "MAX_BROADCAST_VECTORS", 0)

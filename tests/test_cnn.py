@@ -13,7 +13,7 @@ from tests.test_sources import idx_bytes
 
 @pytest.fixture
 def parameters():
-    return cnn.initial_state(1).parameters + np.random.default_rng(1).normal(0, 0.01, cnn.N_PARAMETERS)
+    return cnn.initial_parameters(1) + np.random.default_rng(1).normal(0, 0.01, cnn.N_PARAMETERS)
 
 
 def direct_probabilities(layers, picture):
@@ -69,11 +69,11 @@ def test_a_stopped_training_resumes_to_the_same_result(spark, medium_dir, tmp_pa
     uninterrupted = sorted(cnn.cnn_fit(spark, medium_dir, epochs=3).collect())
     train_epoch, started = cnn.train_epoch, []
 
-    def fail_once(shards, state, recipe):
-        started.append(state.epoch + 1)
+    def fail_once(shards, start, epoch, recipe):
+        started.append(epoch)
         if started == [1, 2, 3]:
             raise InterruptedError
-        return train_epoch(shards, state, recipe)
+        return train_epoch(shards, start, epoch, recipe)
 
     monkeypatch.setattr(cnn, "train_epoch", fail_once)
     scatter_table(medium_dir, "garment_labels", tmp_path)

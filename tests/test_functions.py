@@ -21,7 +21,7 @@ from fitloom.functions.partitioning import (
     random_positions,
     sorted_positions,
 )
-from fitloom.functions.rules import all_finite, is_date_text
+from fitloom.functions.rules import is_date_text, is_finite_array
 from fitloom.storage import ensure_checkpoint_dir, has_committed_files, new_run_dir
 from tests.support import to_frame
 
@@ -89,7 +89,7 @@ def test_lookups_neither_lose_nor_repeat_rows(spark, skewed, either_size, how):
 
 def test_finite_arrays(spark):
     arrays = [[1.0, -2.0], [1.0, None], [math.nan], [math.inf], [-math.inf, 0.0], [None], None]
-    verdicts = spark.createDataFrame([(a,) for a in arrays], "a array<double>").select(all_finite("a")).collect()
+    verdicts = spark.createDataFrame([(a,) for a in arrays], "a array<double>").select(is_finite_array("a")).collect()
     assert [verdict for (verdict,) in verdicts] == [True] + [False] * 6
 
 
@@ -111,7 +111,8 @@ def test_minibatches_ignore_how_rows_arrive(sizes, size):
 @pytest.mark.parametrize("n_rows", [0, 3, 100])
 def test_sums_cover_every_partition(spark, either_size, n_rows):
     rows = spark.range(n_rows, numPartitions=7).select(F.array("id", F.lit(1)).alias("pair"))
-    total = sum_over_partitions(rows, lambda batches: sum((to_matrix(b[0]).sum(0) for b in batches), np.zeros(2)), 2)
+    zero = np.zeros(2)
+    total = sum_over_partitions(rows, lambda batches: sum((to_matrix(b[0]).sum(0) for b in batches), zero), zero)
     assert total.tolist() == [sum(range(n_rows)), n_rows]
 
 

@@ -110,8 +110,9 @@ def test_a_stored_model_scores_exactly(spark, request, medium_dir, tmp_path, pat
     found = to_frame(kernel_svm.rbf_svm_predict(spark, medium_dir, vectors, bounds)).set_index("sample_id")
     for dataset, model in to_frame(vectors).groupby("dataset"):
         x, _, entries = ordered_periods(medium_dir)[dataset]
-        terms = [r.coefficient * np.exp(-r.gamma_value * ((x - r.support_vector) ** 2).sum(1)) for r in model.itertuples()]
-        np.testing.assert_allclose(found.decision[entries.sample_id], sum(terms) + model.bias.iloc[0], atol=1e-9)
+        distances = np.array([((x - vector) ** 2).sum(axis=1) for vector in model.support_vector])
+        expected = model.coefficient @ np.exp(-model.gamma_value.iloc[0] * distances) + model.bias.iloc[0]
+        np.testing.assert_allclose(found.decision[entries.sample_id], expected, atol=1e-9)
 
 
 def test_out_of_fold_predictions(spark, medium_dir):

@@ -199,7 +199,7 @@ def test_the_logistic_gradient_vanishes_at_the_fit(spark, medium_dir):
         lambda rows: rows.assign(age=rows.priors_count + 2 * rows.juv_fel_count),
         lambda rows: rows.assign(is_high=rows.age > 2),
         lambda rows: rows.assign(is_high=rows.is_high | (rows.juv_fel_count > 0)),
-        lambda rows: rows.assign(is_high=(rows.age > rows.priors_count) | (rows.is_high & (rows.age == rows.priors_count))),
+        lambda rows: rows.assign(is_high=rows.age + rows.is_high > rows.priors_count),
     ],
     ids=["one label", "constant", "collinear", "separable", "partly separable", "partly separable at an angle"],
 )

@@ -90,7 +90,8 @@ class TestCleaning:
         reach = 1.5 * (report.q75 - report.q25) + 1e-9
         outside = (values < report.q25 - reach) | (values > report.q75 + reach)
         assert report.n_outside.tolist() == outside.sum().tolist()
-        assert set(report.n_kept) == {(~outside.any(axis=1)).sum()} == {len(pd.read_parquet(tmp_path / "kept_readings"))}
+        assert set(report.n_kept) == {(~outside.any(axis=1)).sum()}
+        assert set(report.n_kept) == {len(pd.read_parquet(tmp_path / "kept_readings"))}
         for name in READING_MEASURES:
             assert_within_rank_error(values[name], report.q25[name], 0.25)
             assert_within_rank_error(values[name], report.q75[name], 0.75)
@@ -273,5 +274,6 @@ def test_races_that_share_a_code_stay_apart(spark, make_tables, tmp_path):
 def test_every_flare_is_a_sample_or_left_out_with_a_reason(spark, medium_dir, tmp_path):
     samples = to_frame(time_windows.flare_sample_build(spark, medium_dir, str(tmp_path)))
     left_out = pd.read_parquet(tmp_path / "left_out_flares")
-    assert sorted([*samples.flare_id, *left_out.flare_id]) == sorted(set(read_table(medium_dir, "flare_events").flare_id))
+    flare_ids = set(read_table(medium_dir, "flare_events").flare_id)
+    assert sorted([*samples.flare_id, *left_out.flare_id]) == sorted(flare_ids)
     assert set(left_out.reason) == {"no_region", "bad_magnitude", "no_earlier_reading", "no_reading_in_window"}

@@ -22,7 +22,7 @@ from tests.support import read_table
 
 
 def parse_csv(content):
-    return [record for record in csv.reader(io.StringIO(content.removeprefix("﻿"), newline="")) if record]
+    return [record for record in csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")) if record]
 
 
 def npy_bytes(matrix, version=None):
@@ -75,7 +75,7 @@ def load(request, spark, make_tables, tmp_path, monkeypatch):
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from(["a", "é", ",", '"', '""', "\n", "\r\n", " "]), max_size=14), min_size=60))
+@given(st.lists(st.lists(st.sampled_from(["\u00e9", ",", '"', '""', "\n", "\r\n", " "]), max_size=14), min_size=60))
 def test_any_text_splits_as_in_the_csv_module(spark, pieces):
     contents = ["header\n" + "".join(parts) for parts in pieces]
     files = spark.createDataFrame(enumerate(contents), "file_id int, content string")
@@ -86,7 +86,7 @@ def test_any_text_splits_as_in_the_csv_module(spark, pieces):
 def test_screenings_load_and_bad_records_are_quarantined(spark, make_tables, tmp_path):
     long_text = 'a "long" line,\n' * 20_000
     content = (
-        "﻿\r\nname,id,decile_score,age,decile_score\r\n"
+        "\ufeff\r\nname,id,decile_score,age,decile_score\r\n"
         '"Zed, ""Z""",1,2,30,3\r\n\r\n'
         '"NA",-2\n'
         "too,3,many,fields,in,here\n"
