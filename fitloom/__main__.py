@@ -72,6 +72,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = (
         SparkSession.builder.appName(f"fitloom {name}")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording a Python call site for every Column makes wide expressions several times slower to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()

@@ -56,13 +56,14 @@ def sum_over_partitions(
     """
     # As bytes, a long vector passes through the JVM without being copied element by element.
     schema = "part bigint, total binary"
+    shape, dtype = zero.shape, zero.dtype
 
     def add_up(partials: pa.Table) -> np.ndarray:
-        totals = partials.sort_by("part")["total"]
-        return sum((np.frombuffer(total.as_buffer(), zero.dtype).reshape(zero.shape) for total in totals), zero)
+        totals = (np.frombuffer(total.as_buffer(), dtype) for total in partials.sort_by("part")["total"])
+        return sum((total.reshape(shape) for total in totals), np.zeros(shape, dtype))
 
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.asarray(summarize(batches), zero.dtype)
+        total = np.asarray(summarize(batches), dtype)
         yield pa.record_batch({"part": [TaskContext.get().partitionId()], "total": [total.tobytes()]})
 
     def merge(siblings: pa.Table) -> pa.Table:

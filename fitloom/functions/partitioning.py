@@ -119,13 +119,18 @@ def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], row_key: s
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure on the executors whether a table is small enough to broadcast, by the size of its rows as JSON."""
+    n_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_key: str, how: str = "inner") -> DataFrame:
     """Join per-group values, such as fitted statistics, back onto the rows of unevenly sized groups.
 
     Such a table is usually tiny, but nothing bounds the number of groups. So it is measured: a small one is
     broadcast, and a large one goes through ``salted_join``. It is read twice and should be cheap to compute again.
     """
-    n_bytes = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if n_bytes <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup.hint("merge"), on, row_key, how)

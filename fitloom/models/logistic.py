@@ -20,6 +20,7 @@ from fitloom.functions.linalg import sum_over_partitions, to_matrix
 from fitloom.functions.rules import high_risk_label
 from fitloom.models.linear_svm import deal_into_shards, dot, sgd_epoch
 from fitloom.operators.splits import stratified_holdouts
+from fitloom.storage import ensure_checkpoint_dir
 
 RECORD_FEATURES = ["age", "juv_fel_count", "priors_count", "days_b_screening_arrest"]
 
@@ -98,19 +99,19 @@ def logistic_fit(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Fit the High band on age and record to convergence. Without a unique finite optimum the result is null."""
     screenings = spark.read.parquet(f"{data_dir}/risk_screenings.parquet")
 
+    ensure_checkpoint_dir(spark)
     # The features are small integers, so each pass reads their distinct combinations and not the table.
     patterns = (
         screenings.select(high_risk_label(F.col("score_text")).alias("label"), *RECORD_FEATURES)
         .dropna()
         .groupBy("label", *RECORD_FEATURES)
         .count()
-        .persist()
+        .checkpoint()
     )
     sign = 2.0 * F.col("label") - 1
     signed = F.array(sign, *(sign * value for value in minmax_columns(patterns, RECORD_FEATURES)))
     terms = ["intercept", *RECORD_FEATURES]
     fit = fit_by_newton(patterns.select(signed.alias("signed"), "count"), len(terms))
-    patterns.unpersist()
 
     if fit.is_unique_optimum:
         _, log_loss, _ = fit.history[-1]
@@ -143,7 +144,8 @@ def cross_entropy_curve(
     labeled = labeled.dropna()
     split = stratified_holdouts(labeled, "screening_id", "label", [0, 1], {"test": Fraction(1, 5)}, seed)
     shards, _ = deal_into_shards(split, "screening_id", labeled.count(), seed)
-    shards.persist()
+    ensure_checkpoint_dir(spark)
+    shards = shards.checkpoint()
     trains, sign = F.col("split_name") == "train", 2.0 * F.col("label") - 1
     signed = F.array(sign, *(sign * value for value in minmax_columns(shards.where(trains), RECORD_FEATURES)))
     examples = shards.withColumn("signed", signed)
@@ -169,8 +171,6 @@ def cross_entropy_curve(
             F.avg((log_odds > 0).cast("double")).alias("accuracy"),
         )
     )
-    curve = spark.createDataFrame(curve.toArrow())  # two rows per epoch, read before the cache is released
-    shards.unpersist()
 
     if output_dir:
         curve.write.parquet(f"{output_dir}/cross_entropy_curve")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.partitioning import join_lookup, sorted_positions
+from fitloom.functions.partitioning import fits_broadcast, join_lookup, sorted_positions
 from fitloom.functions.rules import (
     all_finite,
     finite_or_null,
@@ -324,9 +324,13 @@ def fit_rank_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def apply_codes(rows: DataFrame, codes: DataFrame, columns: Sequence[str], row_key: str) -> DataFrame:
     """Add ``NAME_code`` for each column from a stored table of codes. Null and unseen categories get null."""
+    is_small = fits_broadcast(codes)
     for name in columns:
         lookup = codes.where(F.col("feature") == name).select("category", "code").toDF(name, f"{name}_code")
-        rows = join_lookup(rows, lookup, [name], row_key, "left")
+        if is_small:
+            rows = rows.join(F.broadcast(lookup), name, "left")
+        else:
+            rows = join_lookup(rows, lookup, [name], row_key, "left")  # Only the large vocabularies get shuffled.
     return rows
 
 

@@ -221,7 +221,8 @@ def equal_width_bins(rows: DataFrame, columns: Sequence[str], n_bins: int = 30)
     )
 
     low, span = F.col("low"), F.col("high") - F.col("low")
-    bin_no = F.least(F.floor(n_bins * (F.col("value") - low) / span + 1e-9), F.lit(n_bins - 1)).cast("int")
+    place = F.try_divide(n_bins * (F.col("value") - low), span)
+    bin_no = F.least(F.floor(place + 1e-9), F.lit(n_bins - 1)).cast("int")
     counts = (
         values.join(F.broadcast(ranges), "column_no")  # one row per column
         .groupBy("column_no", bin_no.alias("bin_no"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.partitioning import hot_key_pieces
 from fitloom.functions.rules import finite_or_null, is_finite_array
-from fitloom.storage import new_run_dir
+from fitloom.storage import ensure_checkpoint_dir, new_run_dir
 from fitloom.tables import READING_MEASURES, SAMPLE_ARRAYS
 
 # Features describe a region this many hours before the peak, and its changes since the earlier hours.
@@ -276,15 +276,15 @@ def flare_sample_build(spark: SparkSession, data_dir: str, output_dir: str | Non
         .when(~is_finite_array("main_timechange"), "no_earlier_reading")
         .when(~is_finite_array("maxmin"), "no_reading_in_window")
     )
+    ensure_checkpoint_dir(spark)
     candidates = (
         feature_blocks(flares, finite_readings(readings), activity)
         .withColumn("label", ((letter == "X") | ((letter == "M") & (number > 1.0))).cast("int"))
         .select("flare_id", "region_id", "label", *SAMPLE_ARRAYS, reason.alias("reason"))
-        .persist()
+        .checkpoint()
     )
 
     is_usable = F.col("reason").isNull()
     candidates.where(is_usable).drop("reason").write.parquet(f"{output_dir}/flare_samples")
     candidates.where(~is_usable).select("flare_id", "reason").write.parquet(f"{output_dir}/left_out_flares")
-    candidates.unpersist()
     return spark.read.parquet(f"{output_dir}/flare_samples")

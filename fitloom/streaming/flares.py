@@ -55,7 +55,7 @@ def stream_trailing_range(
         extremes = trailing_extremes(flares, batch, find_busy_regions(batch, flares))
         extremes = extremes.where(F.col("n_readings") > 0).drop("n_readings")
 
-        if has_committed_files(spark, table):
+        if batch_no > 0:
             versions = batch.sparkSession.read.parquet(table).join(flares, "flare_id", "left_semi")
             stored = current_rows(versions, ["flare_id"]).select("flare_id", F.struct("lows", "highs").alias("stored"))
             lows = F.zip_with("lows", F.coalesce("stored.lows", "lows"), lambda new, old: F.least(new, old))

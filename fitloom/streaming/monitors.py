@@ -18,7 +18,7 @@ from fitloom.functions.rules import all_finite, finite_or_null, high_risk_label,
 from fitloom.models.regression import line_fit, read_coefficients
 from fitloom.operators.evaluation import OUTCOMES, confusion_counts, with_odds_gaps
 from fitloom.sources.csv_files import DECIMAL, pick_fields
-from fitloom.storage import has_committed_files, new_run_dir
+from fitloom.storage import ensure_checkpoint_dir, new_run_dir
 from fitloom.tables import (
     COUNTRY_YEARS_SCHEMA,
     CSV_FILES_SCHEMA,
@@ -129,6 +129,7 @@ def stream_equalized_odds(
 ) -> DataFrame:
     """Keep ``monthly_audit``: each race's error rates under the High band, and its gaps from the month's average."""
     output_dir = output_dir or new_run_dir(spark, "stream_equalized_odds")
+    ensure_checkpoint_dir(spark)
     table, key = f"{output_dir}/monthly_audit", ["screening_month", "race"]
     screenings = (
         spark.readStream.schema(RISK_SCREENINGS_SCHEMA)
@@ -146,14 +147,13 @@ def stream_equalized_odds(
 
     def upsert(changed: DataFrame, batch_no: int) -> None:
         # One race's new counts move the month's average, so the month's other races get new gaps too.
-        months = changed.persist()
-        if has_committed_files(spark, table):
+        months = changed = changed.checkpoint()
+        if batch_no > 0:
             stored = changed.sparkSession.read.parquet(table).join(changed, "screening_month", "left_semi")
             unchanged = current_rows(stored, key).join(changed, key, "left_anti")
             months = changed.union(unchanged.select(*key, *OUTCOMES))
         audit = with_odds_gaps(months, audit="screening_month", group="race")
         audit.withColumn("batch_no", F.lit(batch_no)).write.mode("append").parquet(table)
-        changed.unpersist()
 
     (
         counts.writeStream.outputMode("update")
