@@ -146,12 +146,12 @@ def stream_equalized_odds(
     )
 
     def upsert(changed: DataFrame, batch_no: int) -> None:
-        # One race's new counts move the month's average, so the month's other races get new gaps too.
-        months = changed = changed.checkpoint()
+        months = changed.checkpoint()
         if batch_no > 0:
-            stored = changed.sparkSession.read.parquet(table).join(changed, "screening_month", "left_semi")
-            unchanged = current_rows(stored, key).join(changed, key, "left_anti")
-            months = changed.union(unchanged.select(*key, *OUTCOMES))
+            # One race's new counts move the month's average, so the month's other races get new gaps too.
+            stored = changed.sparkSession.read.parquet(table).join(months, "screening_month", "left_semi")
+            other_races = current_rows(stored, key).join(months, key, "left_anti")
+            months = months.union(other_races.select(*key, *OUTCOMES))
         audit = with_odds_gaps(months, audit="screening_month", group="race")
         audit.withColumn("batch_no", F.lit(batch_no)).write.mode("append").parquet(table)
 

@@ -30,6 +30,9 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.executorEnv.PYTHONPATH", str(Path(__file__).parents[1]))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.python.unix.domain.socket.enabled", "true")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # This zone changes its clocks within the feeds' month, which would expose any job that depends on it.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

@@ -89,6 +89,17 @@ def test_averaged_shards_agree_with_the_exact_svm(spark, request, small_shards,
         assert skill(positive[held_out], own.predicted) > 0.3
 
 
+@pytest.mark.parametrize("subset_no", [3, 4, 15])
+def test_a_shard_of_a_huge_table_stays_stable(large_dir, subset_no):
+    x, positive, _ = ordered_periods(large_dir)["2010-15"]
+    x, shard, held_out = x[:, kernel_svm.SUBSET_PLACES[subset_no - 1]], slice(256, 4500), slice(4500, None)
+    gamma, costs = 1 / (x.shape[1] * x.var()), 1e8 * len(x) / np.bincount(positive)[:, None]
+    (model,) = kernel_svm.solve_soft_margin(x[shard], positive[shard].astype(int), x[:256], gamma, costs)
+    decisions = kernel_svm.gaussian_similarities(x[held_out], x[:256], gamma) @ model[:-1] + model[-1]
+    assert np.abs(decisions).max() < 100
+    assert skill(positive[held_out], decisions > 0) > 0.4
+
+
 def test_the_model_ignores_held_out_labels_and_partitioning(spark, make_tables, tmp_path):
     samples, order = rings(200)
     found = to_frame(kernel_svm.rbf_svm_fit(spark, make_tables(flare_samples=samples, flare_order=order)), "seq")
