@@ -90,6 +90,11 @@ def consecutive_fold(n_folds: int) -> Column:
     return F.floor(F.when(pos < spare * (short + 1), pos / (short + 1)).otherwise((pos - spare) / short)).cast("int")
 
 
+def is_in_last(percent: int) -> Column:
+    """Whether a numbered row lies in the last ``percent`` of its group, rounded up to whole rows."""
+    return F.col("pos") >= F.col("n_rows") - F.ceil(F.col("n_rows") * percent / 100)
+
+
 def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many pieces a row's key must be cut so that no task gets an outsized share; None if no key is hot.
 

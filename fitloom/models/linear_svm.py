@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.linalg import minibatches, sum_over_partitions, to_matrix
-from fitloom.functions.partitioning import sorted_positions
+from fitloom.functions.partitioning import is_in_last, sorted_positions
 from fitloom.functions.rules import all_finite, malignancy_sign
 from fitloom.models.regression import read_coefficients
 from fitloom.operators.evaluation import with_rates
@@ -190,7 +190,7 @@ def svm_fit_early_stop(
     cases = labeled_cases(spark.read.parquet(f"{data_dir}/tumour_cases.parquet"))
 
     cases = sorted_positions(cases, ["case_id"], by=["label"])
-    trains = F.col("pos") < F.col("n_rows") - F.ceil(F.col("n_rows") / 5)
+    trains = ~is_in_last(20)
     signed = z_scored(cases.where(trains), F.col("label"))
     vectors = cases.select(signed.alias("signed"), F.array(trains, ~trains).alias("in_set")).persist()
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.linalg import Moments, collect_moments
-from fitloom.functions.partitioning import consecutive_fold, sorted_positions
+from fitloom.functions.partitioning import consecutive_fold, is_in_last, sorted_positions
 from fitloom.functions.rules import all_finite
 from fitloom.tables import AGE_PREDICTORS, SPECIMEN_MEASURES
 
@@ -217,8 +217,7 @@ def regression_error(spark: SparkSession, data_dir: str, output_dir: str | None
 
     design = sorted_positions(specimens.where(all_finite([*SPECIMEN_MEASURES, "rings"])), ["specimen_id"])
     design = design.withColumns({f"{name}_sq": F.pow(name, 2) for name in AGE_PREDICTORS})
-    is_test = F.col("pos") >= F.col("n_rows") - F.ceil(F.col("n_rows") / 5)
-    train, test = collect_moments(design, [*QUADRATIC_TERMS, "rings"], part=is_test, n_parts=2)
+    train, test = collect_moments(design, [*QUADRATIC_TERMS, "rings"], part=is_in_last(20), n_parts=2)
 
     rows = []
     for degree, columns in DEGREE_COLUMNS.items():

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.partitioning import (
     consecutive_fold,
+    is_in_last,
     join_lookup,
     random_positions,
     salted_join,
@@ -102,13 +103,12 @@ def ordered_holdout_split(
     order = spark.read.parquet(f"{data_dir}/flare_order.parquet")
 
     entries = salted_join(order, samples.select("sample_id", "dataset"), ["sample_id"], "seq")
-    n_train = F.col("n_rows") - F.ceil(F.col("n_rows") * test_percent / 100)
     split = sorted_positions(entries, ["seq"], by=["dataset"]).select(
         "seq",
         "sample_id",
         "dataset",
         "pos",
-        F.when(F.col("pos") < n_train, "train").otherwise("test").alias("split_name"),
+        F.when(is_in_last(test_percent), "test").otherwise("train").alias("split_name"),
     )
 
     if output_dir:

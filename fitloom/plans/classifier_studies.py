@@ -70,42 +70,45 @@ def flare_forecast_job(
         sample_key = ["sample_id"]
 
     scaled, bounds = kernel_svm.scale_samples(samples)
-    folded = kernel_svm.fold_examples(salted_join(order, scaled, sample_key, "seq"))
-
-    def cross_validate(trials: DataFrame) -> tuple[DataFrame, DataFrame]:
-        models = kernel_svm.fit_models(folded, trials)
-        fold_scores = kernel_svm.count_outcomes(folded, models).checkpoint()
-        ranked = kernel_svm.rank_trials(fold_scores, trials).checkpoint()
-        per_fold = fold_scores.select("dataset", "trial_no", F.col("split_no").alias("fold"), "tss")
-        return ranked.where(F.col("is_best")), ranked.join(per_fold, ["dataset", "trial_no"])
-
-    subsets = kernel_svm.default_trials(folded.datasets, first_subset=1)
-    best_subsets, subset_scores = cross_validate(subsets)
-    winners, grid_scores = cross_validate(kernel_svm.grid_trials(best_subsets))
-
-    entries = folded.rows.withColumnRenamed("row_id", "seq")
-    last_fifth = kernel_svm.holdout_examples(entries, test_percent=20)
-    final_models = kernel_svm.fit_models(last_fifth, winners)
-    tested = kernel_svm.count_outcomes(last_fifth, final_models)
+    examples = kernel_svm.fold_examples(salted_join(order, scaled, sample_key, "seq"), test_percents=[25, 20])
+    split_no, n_folds = F.col("split_no"), kernel_svm.N_FOLDS
+    is_fold, is_last_quarter, is_last_fifth = split_no < n_folds, split_no == n_folds, split_no == n_folds + 1
+
+    # Choose the feature blocks. The same pass also tests every subset on the last quarter.
+    subsets = kernel_svm.default_trials(examples.datasets, first_subset=1)
+    subset_models = kernel_svm.fit_models(examples.only_splits(is_fold | is_last_quarter), subsets)
+    subset_outcomes = kernel_svm.count_outcomes(examples, subset_models).checkpoint()
+    subsets = kernel_svm.rank_trials(subset_outcomes.where(is_fold), subsets).checkpoint()
+
+    # Tune the settings on the best subset.
+    grid = kernel_svm.grid_trials(subsets.where(F.col("is_best")))
+    grid_models = kernel_svm.fit_models(examples.only_splits(is_fold), grid)
+    grid_outcomes = kernel_svm.count_outcomes(examples, grid_models).checkpoint()
+    winners = kernel_svm.rank_trials(grid_outcomes, grid).where(F.col("is_best")).checkpoint()
+
+    # Refit the winner without the last fifth, and test it there.
+    final_models = kernel_svm.fit_models(examples.only_splits(is_last_fifth), winners)
+    tested = kernel_svm.count_outcomes(examples, final_models)
     choices = ["feature_set", "c_value", "gamma", "balanced"]
     summary = (
-        folded.datasets.join(winners, "dataset")
+        examples.datasets.join(winners, "dataset")
         .join(tested.select("dataset", F.col("n_rows").alias("n_test"), *OUTCOMES), "dataset")
         .select("dataset", "n_neg", "n_pos", "n_test", *choices, F.col("mean_tss").alias("cv_tss"), *OUTCOMES)
     )
 
-    last_quarter = kernel_svm.holdout_examples(entries, test_percent=25)
-    subset_confusion = kernel_svm.count_outcomes(last_quarter, kernel_svm.fit_models(last_quarter, subsets)).select(
-        "dataset", F.element_at(F.lit(kernel_svm.SUBSET_NAMES), F.col("trial_no")).alias("feature_set"), *OUTCOMES
-    )
+    trial = ["dataset", "trial_no"]
+    scores = ["dataset", *choices, split_no.alias("fold"), "tss", "mean_tss", "tss_deviation", "is_best"]
+    subset_scores = subsets.join(subset_outcomes.where(is_fold), trial).select(*scores)
+    tuned_scores = winners.join(grid_outcomes, trial).select(*scores)
+    confusion = subsets.join(subset_outcomes.where(is_last_quarter), trial).select("dataset", "feature_set", *OUTCOMES)
     named = salted_join(order, samples, sample_key, "seq", "left")
     unknown = named.where(F.col("sample_class").isNull()).select(*order.columns)
 
     summary.write.parquet(f"{output_dir}/forecast_summary")
     unknown.write.parquet(f"{output_dir}/unknown_entries")
     subset_scores.write.parquet(f"{output_dir}/subset_scores")
-    grid_scores.where(F.col("is_best")).write.parquet(f"{output_dir}/tuned_scores")
-    subset_confusion.write.parquet(f"{output_dir}/subset_confusion")
+    tuned_scores.write.parquet(f"{output_dir}/tuned_scores")
+    confusion.write.parquet(f"{output_dir}/subset_confusion")
     kernel_svm.to_support_vectors(final_models).write.parquet(f"{output_dir}/support_vectors")
     bounds.write.parquet(f"{output_dir}/feature_bounds")
     return spark.read.parquet(f"{output_dir}/forecast_summary")

@@ -209,14 +209,17 @@ def test_the_forecast_study(spark, medium_dir, tmp_path):
 def test_the_forecast_study_accepts_folders_of_matrices(spark, tmp_path):
     samples, _ = rings(90)
     x = np.array([[value for name in SAMPLE_ARRAYS for value in row[name]] for row in samples])
-    for period, matrix in (("early", x), ("late", np.roll(x, 18, axis=1))):
+    shuffled = np.random.default_rng(0).permutation(91)
+    # The last period has all of its positives at the end, so its final model sees only one class.
+    periods = {"early": (x, shuffled), "late": (np.roll(x, 18, axis=1), shuffled), "sorted": (x, np.arange(70))}
+    for period, (matrix, order) in periods.items():
         (tmp_path / period).mkdir()
-        order = np.random.default_rng(0).permutation(91)
         for name, content in flare_files(np.delete(matrix, np.s_[::3], 0), matrix[::3], order).items():
             (tmp_path / period / name).write_bytes(content)
-    early, late = sorted(flare_forecast_job(spark, "unused", npy_folder=str(tmp_path)).collect())
+    early, late, by_class = sorted(flare_forecast_job(spark, "unused", npy_folder=str(tmp_path)).collect())
     assert (early.feature_set, late.feature_set) == ("FS-IV", "FS-I")
     assert {(row.n_neg, row.n_pos, row.n_test, row.cv_tss) for row in (early, late)} == {(60, 30, 18, 1.0)}
+    assert (by_class.n_test, by_class.tp, by_class.fp, by_class.fn, by_class.tn) == (14, 0, 0, 10, 4)
 
 
 def test_preparation_reports_what_it_leaves_out(spark, make_tables, tmp_path):

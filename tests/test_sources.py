@@ -3,6 +3,7 @@
 All file contents written here, including the deliberately broken ones, are made up for the tests.
 """
 
+import contextlib
 import csv
 import io
 import re
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fitloom.sources import array_files, csv_files
 from fitloom.tables import MISSING_TOKENS, SAMPLE_ARRAYS
-from tests.support import read_table
+from tests.support import read_table, to_frame
 
 
 def parse_csv(content):
@@ -181,6 +182,43 @@ def test_matrices_round_trip_in_every_layout(load):
     assert rejected == [(3, name, name.partition("-")[0]) for name in sorted(broken)]
 
 
+def test_delivered_matrices_and_flare_folders_load_as_with_numpy(spark, large_dir):
+    folders = defaultdict(dict)
+    for file in read_table(large_dir, "array_files").itertuples():
+        with contextlib.suppress(ValueError, EOFError):
+            matrix = np.load(buffer := io.BytesIO(file.content), allow_pickle=False)
+            if not buffer.read():
+                folders[file.folder_id][file.file_name] = np.column_stack([matrix]).astype(float)
+
+    matrix_rows, ordered_samples = [], []
+    for folder_id, matrices in folders.items():
+        for name, matrix in matrices.items():
+            rows = np.where(np.isfinite(matrix), matrix, None).tolist()
+            matrix_rows += [(folder_id, name, no, row) for no, row in enumerate(rows)]
+        with contextlib.suppress(KeyError, ValueError):
+            blocks = [matrices[name] for name in array_files.MATRIX_WIDTHS]
+            samples = np.vstack([np.hstack(blocks[:3]), np.hstack(blocks[3:])])
+            for pos, no in enumerate(matrices["data_order.npy"].astype(int).ravel()):
+                if 0 <= no < len(samples) and np.isfinite(samples[no]).all():
+                    ordered_samples.append((folder_id, pos, no, no >= len(blocks[0]), samples[no].tolist()))
+    assert sorted(array_files.npy_matrix_scan(spark, large_dir).collect()) == sorted(matrix_rows)
+    assert sorted(array_files.flare_folder_ingest(spark, large_dir).collect()) == sorted(ordered_samples)
+
+
+def test_delivered_pictures_encode_back_to_their_files(spark, large_dir, tmp_path):
+    files = read_table(large_dir, "array_files").set_index(["folder_id", "file_name"]).content
+    pairs = to_frame(array_files.idx_image_scan(spark, large_dir, str(tmp_path)), "row_no")
+    pairs = pairs.groupby(["folder_id", "image_set"])
+    for (folder_id, image_set), rows in pairs:
+        pictures = np.stack(rows.pixels).reshape(len(rows), rows.height.iloc[0], rows.width.iloc[0])
+        assert idx_bytes(2051, pictures) == files[folder_id, f"{image_set}_images"]
+        assert idx_bytes(2049, rows.class_id.to_numpy()) == files[folder_id, f"{image_set}_labels"]
+    rejected = pd.read_parquet(tmp_path / "rejected_pairs").groupby(["folder_id", "image_set"])
+    for (folder_id, name), content in files.items():
+        if name.endswith("_images") and len(content) > 16:
+            assert (folder_id, name.removesuffix("_images")) in set(pairs.groups) ^ set(rejected.groups)
+
+
 def test_flare_folders_are_validated_stacked_and_ordered(load):
     samples = np.random.default_rng(0).normal(size=(5, 109))
     samples[1, 100] = np.inf
