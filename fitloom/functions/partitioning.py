@@ -7,6 +7,7 @@ be null.
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -60,17 +61,18 @@ def bucketed_positions(
 
 def _add_bucket_offsets(rows: DataFrame, sizes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Turn ``_index``, which counts up from ``_first`` within a bucket, into a place within the group."""
-    local = sizes.limit(MAX_BROADCAST_OFFSETS + 1).toArrow()
-    if len(local) <= MAX_BROADCAST_OFFSETS:
-        local = local.sort_by("_bucket")
-        offsets, totals = [], {}
-        groups = [tuple(row.values()) for row in local.select(list(by)).to_pylist()]
-        for group, size, first in zip(groups, local["_size"].to_pylist(), local["_first"].to_pylist()):
-            offsets.append(totals.get(group, 0) - first)
-            totals[group] = totals.get(group, 0) + size
-        local = local.append_column("_offset", pa.array(offsets, pa.int64()))
-        local = local.append_column("n_rows", pa.array([totals[group] for group in groups], pa.int64()))
-        buckets = F.broadcast(rows.sparkSession.createDataFrame(local))
+    head = sizes.limit(MAX_BROADCAST_OFFSETS + 1).toArrow().sort_by("_bucket")
+    if len(head) <= MAX_BROADCAST_OFFSETS:
+        # Unless there are very many groups, the sizes are a short list: add them up here, as zipWithIndex does.
+        groups, offsets, totals = [], [], Counter()
+        for bucket in head.to_pylist():
+            group = tuple(bucket[name] for name in by)
+            groups.append(group)
+            offsets.append(totals[group] - bucket["_first"])
+            totals[group] += bucket["_size"]
+        head = head.append_column("_offset", pa.array(offsets, pa.int64()))
+        head = head.append_column("n_rows", pa.array([totals[group] for group in groups], pa.int64()))
+        buckets = F.broadcast(rows.sparkSession.createDataFrame(head))
     else:
         group = Window.partitionBy(*by)
         before = F.sum("_size").over(group.orderBy("_bucket")) - F.col("_size")
@@ -120,6 +122,8 @@ def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], row_key: s
     if pieces is None:
         return rows.join(other, list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_key), pieces))
+    # Equal keys of different types hash differently, and both sides must agree on which keys are hot.
+    other = other.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in on})
     copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

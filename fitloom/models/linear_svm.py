@@ -447,6 +447,24 @@ def move_to_labeled(
     return stored.select("case_id", "label", "set_name", "moved")
 
 
+def _fit_each_strategy(state: DataFrame, n_steps: int, rate: float) -> tuple[np.ndarray, Evaluation]:
+    """Fit one model per strategy from zero, by full-batch steps that share their passes.
+
+    In the evaluation, set k holds the cases that strategy k has labeled, and the last set is the validation cases.
+    """
+    n_sets = len(STRATEGIES) + 1
+    cases = state.select("signed", F.array(*map(F.isnotnull, STRATEGIES), "validates").alias("in_set"))
+    cases = cases.where(F.array_contains("in_set", True)).persist()
+    models = np.zeros((len(STRATEGIES), len(TERMS)))
+    result = evaluate(cases, n_sets, models)
+    for _ in range(n_steps):
+        own_pulls = np.array([result.pull[no, no] for no in range(len(STRATEGIES))])
+        models = models + rate * (own_pulls - PENALTY * models)
+        result = evaluate(cases, n_sets, models)
+    cases.unpersist()
+    return models, result
+
+
 def active_learning_curve(
     spark: SparkSession,
     data_dir: str,
@@ -458,8 +476,8 @@ def active_learning_curve(
     """How validation quality grows as the pool is labeled in equal parts, by smallest or by largest loss.
 
     By id within each diagnosis, the last fifth validates and the first fifth of the rest starts labeled. Every
-    round refits from zero; both strategies share each pass. Stores ``labeling_rounds``, the first round whose fit
-    used each case, and returns ``learning_curve``.
+    round refits from zero. Stores ``labeling_rounds``, the first round whose fit used each case, and returns
+    ``learning_curve``.
     """
     output_dir = output_dir or new_run_dir(spark, "active_learning_curve")
     cases = labeled_cases(spark.read.parquet(f"{data_dir}/tumour_cases.parquet"))
@@ -478,17 +496,11 @@ def active_learning_curve(
     in_pool = {strategy: ~F.col("validates") & F.col(strategy).isNull() for strategy in STRATEGIES}
     addition = math.ceil(state.where(in_pool["smallest"]).count() / n_additions)
 
-    own, rows = np.arange(len(STRATEGIES)), []
+    rows = []
     for round_no in range(n_additions + 1):
-        sets = state.select("signed", F.array(*map(F.isnotnull, STRATEGIES), "validates").alias("in_set"))
-        sets = sets.where(F.array_contains("in_set", True)).persist()
-        models = np.zeros((len(STRATEGIES), len(TERMS)))
-        for _ in range(n_steps):
-            models = models + rate * (evaluate(sets, len(own) + 1, models).pull[own, own] - PENALTY * models)
-        result = evaluate(sets, len(own) + 1, models)
-        sets.unpersist()
+        models, result = _fit_each_strategy(state, n_steps, rate)
         if not result.n_rows[0, 0]:
-            break
+            break  # There are too few cases for any to start labeled.
 
         labelings = {}
         for no, strategy in enumerate(STRATEGIES):
@@ -537,7 +549,8 @@ def train_active(
         trained = train_stochastic(in_use, c_value=1.0, rate=0.001, batch_size=1, epochs=1, seed=seed)
 
         result = evaluate(by_class, 2, trained.weights[None])
-        (n_pos, n_neg), tp, fp = result.n_rows[:, 0].tolist(), int(result.n_right[0, 0]), int(result.n_wrong[1, 0])
+        n_pos, n_neg = result.n_rows[:, 0].tolist()
+        tp, fp = int(result.n_right[0, 0]), int(result.n_wrong[1, 0])
         rounds.append((round_no, n_labeled, tp, fp, n_pos - tp, n_neg - fp))
         if not n_pool or result.n_right.sum() / max(n_pos + n_neg, 1) >= target:
             break
@@ -563,7 +576,11 @@ def active_learning(
     growth: int = 2,
     seed: int = 0,
 ) -> DataFrame:
-    """Find how many labels it takes to reach a validation accuracy: one row per round until ``target`` is met."""
+    """Find how many labels it takes to reach a validation accuracy.
+
+    Stores the final ``svm_model`` and returns ``active_rounds``, one row per round until ``target`` is met.
+    """
+    output_dir = output_dir or new_run_dir(spark, "active_learning")
     cases = labeled_cases(spark.read.parquet(f"{data_dir}/tumour_cases.parquet"))
 
     ensure_checkpoint_dir(spark)
@@ -572,9 +589,8 @@ def active_learning(
     signed = z_scored(cases.where(F.col("trains")), F.col("label"))
     vectors = cases.select("case_id", "label", "trains", signed.alias("signed"))
     trained, rounds = train_active(vectors, strategy, target, growth, seed)
+    model = spark.createDataFrame(zip(TERMS, trained.weights.tolist()), "term string, weight double")
 
-    if output_dir:
-        model = spark.createDataFrame(zip(TERMS, trained.weights.tolist()), "term string, weight double")
-        model.write.parquet(f"{output_dir}/svm_model")
-        rounds.write.parquet(f"{output_dir}/active_rounds")
+    model.write.parquet(f"{output_dir}/svm_model")
+    rounds.write.parquet(f"{output_dir}/active_rounds")
     return rounds

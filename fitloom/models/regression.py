@@ -72,6 +72,21 @@ def mean_squared_error(coefficients: np.ndarray, moments: Moments) -> float:
     return float((coefficients[0] + residual @ moments.means) ** 2 + variance)
 
 
+def cross_validate(
+    folds: list[Moments], starts: np.ndarray, rate: float, n_steps: int
+) -> tuple[list[np.ndarray], list[float]]:
+    """Per fold, the raw-unit model that gradient descent finds on the other folds, and its error on this one.
+
+    Each model begins at its row of ``starts``, and is scaled by its own training rows. Errors are root mean squares.
+    """
+    models, errors = [], []
+    for fold, held_out in enumerate(folds):
+        training = reduce(add, folds[:fold] + folds[fold + 1 :])
+        models.append(to_raw_units(gradient_descent(training, starts[fold], rate, n_steps), training))
+        errors.append(math.sqrt(mean_squared_error(models[fold], held_out)))
+    return models, errors
+
+
 def line_fit(x: str, y: str) -> list[Column]:
     """The aggregates ``n_rows``, ``slope`` and ``intercept`` of a least-squares line; null where x is constant.
 
@@ -181,11 +196,13 @@ def gd_linear_fit(
     design = design.withColumns({f"{name}_sq": F.pow(name, 2) for name in AGE_PREDICTORS})
     (moments,) = collect_moments(design, [*QUADRATIC_TERMS, "rings"])
 
-    terms, rows = ["intercept", *QUADRATIC_TERMS], []
-    for step_no in report_steps if moments.n_rows else ():
-        model = to_raw_units(gradient_descent(moments, np.zeros(len(terms)), rate, step_no), moments)
-        rmse = math.sqrt(mean_squared_error(model, moments))
-        rows += [(step_no, term, coefficient, rmse) for term, coefficient in zip(terms, model.tolist())]
+    terms = ["intercept", *QUADRATIC_TERMS]
+    rows = []
+    if moments.n_rows > 0:
+        for step_no in report_steps:
+            model = to_raw_units(gradient_descent(moments, np.zeros(len(terms)), rate, step_no), moments)
+            rmse = math.sqrt(mean_squared_error(model, moments))
+            rows += [(step_no, term, coefficient, rmse) for term, coefficient in zip(terms, model.tolist())]
     path = spark.createDataFrame(rows, "step_no int, term string, coef_raw double, rmse double")
 
     if output_dir:
@@ -238,8 +255,7 @@ def regression_error(spark: SparkSession, data_dir: str, output_dir: str | None
 def cross_validate_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate linear and quadratic age models under each gradient-descent setting, and mark the best.
 
-    Folds are consecutive by id. Each model is scaled and trained on the other folds only, and the winner has the
-    lowest mean error, so that one lucky fold cannot decide.
+    Folds are consecutive by id. The winner has the lowest mean error, so that one lucky fold cannot decide.
     """
     specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
 
@@ -248,14 +264,12 @@ def cross_validate_regression(spark: SparkSession, data_dir: str, output_dir: st
     folds = collect_moments(design, [*QUADRATIC_TERMS, "rings"], part=consecutive_fold(N_FOLDS), n_parts=N_FOLDS)
 
     errors = {}
-    for fold, held_out in enumerate(folds) if folds[-1].n_rows else ():
-        others = reduce(add, folds[:fold] + folds[fold + 1 :])
+    if all(fold.n_rows > 0 for fold in folds):
         for degree in (1, 2):
-            training, validation = others.select(DEGREE_COLUMNS[degree]), held_out.select(DEGREE_COLUMNS[degree])
+            own_folds = [fold.select(DEGREE_COLUMNS[degree]) for fold in folds]
+            starts = np.zeros((N_FOLDS, len(DEGREE_COLUMNS[degree])))
             for setting, (rate, n_steps) in enumerate(AGE_SETTINGS, start=1):
-                fitted = gradient_descent(training, np.zeros(len(training.means)), rate, n_steps)
-                mse = mean_squared_error(to_raw_units(fitted, training), validation)
-                errors.setdefault((degree, setting), []).append(math.sqrt(mse))
+                _, errors[degree, setting] = cross_validate(own_folds, starts, rate, n_steps)
 
     means = {candidate: sum(rmses) / N_FOLDS for candidate, rmses in errors.items()}
     best = min((candidate for candidate in means if math.isfinite(means[candidate])), key=means.get, default=None)

@@ -21,6 +21,7 @@ from fitloom.models.regression import (
     HAPPINESS_SETTINGS,
     N_FOLDS,
     QUADRATIC_TERMS,
+    cross_validate,
     gradient_descent,
     mean_squared_error,
     to_raw_units,
@@ -156,34 +157,37 @@ def abalone_age_cv_job(
     folds = collect_moments(design, [*QUADRATIC_TERMS, "rings"], part=consecutive_fold(N_FOLDS), n_parts=N_FOLDS)
     whole = reduce(add, folds)
 
-    terms, random = ["intercept", *QUADRATIC_TERMS], np.random.default_rng(seed)
+    terms = ["intercept", *QUADRATIC_TERMS]
+    random = np.random.default_rng(seed)
     models, errors = {}, {}
-    for setting, (rate, n_steps) in enumerate(AGE_SETTINGS if whole.n_rows >= N_FOLDS else (), start=1):
-        for fold, held_out in enumerate(folds):
-            training = reduce(add, folds[:fold] + folds[fold + 1 :])
-            fitted = gradient_descent(training, random.standard_normal(len(terms)), rate, n_steps)
-            models[setting, fold] = to_raw_units(fitted, training)
-            errors[setting, fold] = math.sqrt(mean_squared_error(models[setting, fold], held_out))
-    best = min((fit for fit in errors if math.isfinite(errors[fit])), key=errors.get, default=None)
+    if whole.n_rows >= N_FOLDS:
+        for setting, (rate, n_steps) in enumerate(AGE_SETTINGS, start=1):
+            starts = random.standard_normal((N_FOLDS, len(terms)))
+            models[setting], errors[setting] = cross_validate(folds, starts, rate, n_steps)
+    fits = {(setting, fold): rmse for setting in errors for fold, rmse in enumerate(errors[setting])}
+    best = min((fit for fit in fits if math.isfinite(fits[fit])), key=fits.get, default=None)
 
     # The least-squares error is well defined even where the coefficients are not unique.
     slopes = np.linalg.lstsq(whole.correlation[:-1, :-1], whole.correlation[:-1, -1], rcond=1e-12)[0]
     ols_rmse = math.sqrt(mean_squared_error(to_raw_units(np.append(0.0, slopes), whole), whole))
     rows = []
-    for (setting, fold), rmse in errors.items():
-        sizes = whole.n_rows - folds[fold].n_rows, folds[fold].n_rows
-        mean_rmse = sum(errors[setting, other] for other in range(N_FOLDS)) / N_FOLDS
-        rows.append((setting, fold, *sizes, rmse, mean_rmse, (setting, fold) == best, ols_rmse))
+    for (setting, fold), rmse in fits.items():
+        n_valid, mean_rmse, is_best = folds[fold].n_rows, sum(errors[setting]) / N_FOLDS, (setting, fold) == best
+        rows.append((setting, fold, whole.n_rows - n_valid, n_valid, rmse, mean_rmse, is_best, ols_rmse))
     fold_scores = spark.createDataFrame(
         rows,
         """setting int, fold int, n_train bigint, n_valid bigint, rmse double, mean_rmse double, is_best boolean,
         ols_rmse double""",
     )
 
-    model, points = dict(zip(terms, models[best].tolist())) if best else {}, []
-    for name, largest in zip(AGE_PREDICTORS, typical.agg(*map(F.max, AGE_PREDICTORS)).first()) if best else ():
-        for point_no, x in enumerate(np.linspace(0, largest, CURVE_POINTS).tolist()):
-            points.append((name, point_no, x, model["intercept"] + model[name] * x + model[f"{name}_sq"] * x**2))
+    model, points = {}, []
+    if best is not None:
+        best_setting, best_fold = best
+        model = dict(zip(terms, models[best_setting][best_fold].tolist()))
+        maxima = typical.agg(*map(F.max, AGE_PREDICTORS)).first()
+        for name, largest in zip(AGE_PREDICTORS, maxima):
+            for point_no, x in enumerate(np.linspace(0, largest, CURVE_POINTS).tolist()):
+                points.append((name, point_no, x, model["intercept"] + model[name] * x + model[f"{name}_sq"] * x**2))
     best_model = spark.createDataFrame(list(model.items()), "term string, coef_raw double")
     curves = spark.createDataFrame(points, "measure string, point_no int, x_value double, fitted_rings double")
 

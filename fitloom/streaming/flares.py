@@ -19,7 +19,7 @@ from fitloom.operators.time_windows import (
     trailing_extremes,
 )
 from fitloom.storage import ensure_checkpoint_dir, has_committed_files, new_run_dir
-from fitloom.streaming.monitors import FILES_PER_BATCH, current_rows
+from fitloom.streaming.monitors import FILES_PER_BATCH, current_rows, drop_copies
 from fitloom.tables import FLARE_EVENTS_SCHEMA, READING_MEASURES, REGION_READINGS_SCHEMA, SAMPLE_ARRAYS
 
 # Forecasts are issued this many hours apart. Every hour that a feature looks back to is a multiple of it.
@@ -49,8 +49,8 @@ def stream_trailing_range(
         touched = batch.select("region_id", F.explode(days_later).alias("peak_day")).distinct()
         flares = (
             flares.select("flare_id", "region_id", "peak_time", F.to_date("peak_time").alias("peak_day"))
-            .join(touched, ["region_id", "peak_day"], "left_semi")
             .distinct()
+            .join(touched, ["region_id", "peak_day"], "left_semi")
         )
         extremes = trailing_extremes(flares, batch, find_busy_regions(batch, flares))
         extremes = extremes.where(F.col("n_readings") > 0).drop("n_readings")
@@ -96,10 +96,8 @@ def summarize_slots(readings: DataFrame, flares: DataFrame) -> DataFrame:
     A slot is stamped with the ``time`` of its middle. Rows exactly at an issue time form a slot of their own,
     because feature windows include both of their ends.
     """
-    activity = (
-        flares.where(F.col("region_id").isNotNull())
-        .dropDuplicates(["flare_id"])
-        .select("region_id", F.col("peak_time").alias("time"), finite_or_null(F.col("activity_score")).alias("score"))
+    activity = drop_copies(flares.where(F.col("region_id").isNotNull()), "flare_id").select(
+        "region_id", F.col("peak_time").alias("time"), finite_or_null(F.col("activity_score")).alias("score")
     )
     hours = F.hour("time") - F.hour("time") % ISSUE_HOURS
     start = F.to_date("time").cast("timestamp_ntz") + F.make_dt_interval(hours=hours)

@@ -9,8 +9,10 @@ Plain Parquet cannot update rows in place, so an upsert appends the new version
 versions again, and nothing is ever deleted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +42,21 @@ def current_rows(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     return ranked.where(F.col("recency") == 1).drop("recency", "batch_no")
 
 
+def drop_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Keep the first row with each integer ``key``, however much later its copies come.
+
+    A stream's ``dropDuplicates`` shuffles every row, so a row that is resent millions of times would swamp one
+    task. Dropping copies within each Arrow batch first leaves only a few of them for the shuffle.
+    """
+
+    def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(first_places)
+
+    return stream.mapInArrow(distinct_within, stream.schema).dropDuplicates([key])
+
+
 def stream_scaler_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -56,7 +73,7 @@ def stream_scaler_statistics(
     )
 
     statistics = (
-        readings.dropDuplicates(["reading_id"])
+        drop_copies(readings.select("reading_id", "observed_at", *READING_MEASURES), "reading_id")
         .select(F.to_date("observed_at").alias("day"), F.posexplode(F.array(*READING_MEASURES)).alias("place", "value"))
         .withColumn("value", finite_or_null(F.col("value")))
         .groupBy("day", "place")

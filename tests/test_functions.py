@@ -82,7 +82,7 @@ def test_only_hot_keys_are_cut(skewed, monkeypatch):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookups_neither_lose_nor_repeat_rows(spark, skewed, either_size, how):
     rows = skewed.withColumn("group", F.nullif("group", F.lit(3)))
-    lookup = spark.range(20).select(F.col("id").alias("group"), (F.col("id") * 10).alias("value"))
+    lookup = spark.range(20).select(F.col("id").cast("int").alias("group"), (F.col("id") * 10).alias("value"))
     joined = join_lookup(rows, lookup, ["group"], "key", how)
     assert Counter(joined.collect()) == Counter(rows.join(lookup, "group", how).collect())
 
