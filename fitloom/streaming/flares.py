@@ -36,6 +36,7 @@ def stream_trailing_range(
     """
     output_dir = output_dir or new_run_dir(spark, "stream_trailing_range")
     table = f"{output_dir}/flare_ranges"
+    ensure_checkpoint_dir(spark)
     readings = (
         spark.readStream.schema(REGION_READINGS_SCHEMA)
         .option("maxFilesPerTrigger", FILES_PER_BATCH)
@@ -51,19 +52,26 @@ def stream_trailing_range(
             flares.select("flare_id", "region_id", "peak_time", F.to_date("peak_time").alias("peak_day"))
             .distinct()
             .join(touched, ["region_id", "peak_day"], "left_semi")
+            .checkpoint()
+        )
+        extremes = (
+            trailing_extremes(flares, batch, find_busy_regions(batch, flares))
+            .where(F.col("n_readings") > 0)
+            .join(flares.select("flare_id", "peak_day"), "flare_id")
         )
-        extremes = trailing_extremes(flares, batch, find_busy_regions(batch, flares))
-        extremes = extremes.where(F.col("n_readings") > 0).drop("n_readings")
 
         if batch_no > 0:
-            versions = batch.sparkSession.read.parquet(table).join(flares, "flare_id", "left_semi")
+            # The range of days lets Parquet statistics skip most of the table's history.
+            first_day, last_day = flares.agg(F.min("peak_day"), F.max("peak_day")).first()
+            versions = batch.sparkSession.read.parquet(table).where(F.col("peak_day").between(first_day, last_day))
             stored = current_rows(versions, ["flare_id"]).select("flare_id", F.struct("lows", "highs").alias("stored"))
             lows = F.zip_with("lows", F.coalesce("stored.lows", "lows"), lambda new, old: F.least(new, old))
             highs = F.zip_with("highs", F.coalesce("stored.highs", "highs"), lambda new, old: F.greatest(new, old))
-            extremes = extremes.join(stored, "flare_id", "left")
-            extremes = extremes.select("flare_id", "region_id", lows.alias("lows"), highs.alias("highs"))
-        ranges = F.zip_with("highs", "lows", lambda high, low: high - low)
-        extremes.withColumns({"maxmin": ranges, "batch_no": F.lit(batch_no)}).write.mode("append").parquet(table)
+            extremes = extremes.join(stored, "flare_id", "left").withColumns({"lows": lows, "highs": highs})
+
+        maxmin = F.zip_with("highs", "lows", lambda high, low: high - low)
+        changed = extremes.select("flare_id", "region_id", "peak_day", "lows", "highs", maxmin.alias("maxmin"))
+        changed.withColumn("batch_no", F.lit(batch_no)).write.mode("append").parquet(table)
 
     (
         finite_readings(readings)

@@ -1,4 +1,4 @@
-"""What holds for every job: it can be run from the command line, and it copes with empty tables."""
+"""What holds across jobs: they run from the command line, and cope with empty tables and lost executors."""
 
 import inspect
 
@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from fitloom.__main__ import build_parser, find_jobs, main
+from tests.support import assert_same_rows
 from tests.test_against_sql import STATEMENTS
 
 JOBS = find_jobs()
@@ -34,6 +35,38 @@ def test_empty_tables_give_only_the_rows_of_a_fixed_grid(spark, empty_dir, tmp_p
     assert any(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize(
+    "name, options",
+    [
+        ("stratified_kfold_assign", {}),
+        ("column_quantiles", {}),
+        ("balance_groups", {}),
+        ("linear_svm_fit", {}),
+        ("rbf_svm_fit", {}),
+        ("garment_cnn_job", {"epochs": 2}),
+    ],
+)
+def test_losing_the_executor_after_every_action_changes_nothing(spark, medium_dir, monkeypatch, name, options):
+    expected = JOBS[name](spark, medium_dir, **options).toArrow()
+
+    def followed_by_loss(action):
+        # A local session cannot lose its executor, so discard what would go with it: caches and shuffle output.
+        def run(*args, **kwargs):
+            result = action(*args, **kwargs)
+            context = spark.sparkContext._jsc
+            for rdd_id in context.getPersistentRDDs():
+                context.env().blockManager().master().removeRdd(rdd_id, True)
+            context.env().mapOutputTracker().removeOutputsOnExecutor("driver")
+            return result
+
+        return run
+
+    data_frame = type(spark.range(0))
+    for action in ("collect", "count", "toArrow", "checkpoint"):
+        monkeypatch.setattr(data_frame, action, followed_by_loss(getattr(data_frame, action)))
+    assert_same_rows(JOBS[name](spark, medium_dir, **options), expected)
+
+
 def test_help_lists_every_job():
     listing = build_parser(JOBS).format_help()
     assert all(name in listing for name in JOBS)

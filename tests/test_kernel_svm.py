@@ -75,6 +75,7 @@ def rings(n_rows, dataset="rings", first_id=0):
 def small_shards(monkeypatch):
     """Many more shards than tasks, as on a large table."""
     monkeypatch.setattr(kernel_svm, "SHARD_ROWS", 500)
+    monkeypatch.setattr(kernel_svm, "MIN_SHARD_CLASS_ROWS", 32)
     monkeypatch.setattr(kernel_svm, "SCORING_SHARD_ROWS", 300)
 
 
@@ -89,6 +90,14 @@ def test_averaged_shards_agree_with_the_exact_svm(spark, request, small_shards,
         assert skill(positive[held_out], own.predicted) > 0.3
 
 
+def test_a_class_rarer_than_the_shards_is_still_learned(spark, make_tables, monkeypatch):
+    monkeypatch.setattr(kernel_svm, "SHARD_ROWS", 100)
+    samples, order = rings(4500)
+    samples = [row for row in samples if row["sample_class"] == "neg" or row["sample_id"] % 450 == 0]
+    found = to_frame(kernel_svm.rbf_svm_fit(spark, make_tables(flare_samples=samples, flare_order=order)))
+    assert found.label.sum() == 2 and found.predicted.equals(found.label)
+
+
 @pytest.mark.parametrize("subset_no", [3, 4, 15])
 def test_a_shard_of_a_huge_table_stays_stable(large_dir, subset_no):
     x, positive, _ = ordered_periods(large_dir)["2010-15"]
