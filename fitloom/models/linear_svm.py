@@ -90,7 +90,7 @@ def linear_svm_predict(
     is_complete = all_finite(TUMOUR_FEATURES)
     margin = F.when(is_complete, dot(z_scored(vectors.where(is_complete)), weights))
     predictions = vectors.select("case_id", margin.alias("margin"))
-    predictions = predictions.withColumn("predicted", F.signum("margin").cast("int"))
+    predictions = predictions.withColumn("predicted", F.signum("margin").try_cast("int"))
 
     if output_dir:
         predictions.write.parquet(f"{output_dir}/case_predictions")

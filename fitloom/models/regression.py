@@ -34,9 +34,11 @@ DEGREE_COLUMNS = {degree: [*range(degree * len(AGE_PREDICTORS)), len(QUADRATIC_T
 
 
 def least_squares(moments: Moments) -> np.ndarray | None:
-    """The least-squares coefficients in z-scored units, or None if they are not unique."""
+    """The least-squares coefficients in z-scored units, or None if they are not unique or the squares overflow."""
     features, target = moments.correlation[:-1, :-1], moments.correlation[:-1, -1]
-    if moments.n_rows <= len(target) or np.any(np.linalg.eigvalsh(features) < MIN_EIGENVALUE):
+    if moments.n_rows <= len(target) or not np.isfinite(moments.covariance).all():
+        return None
+    if np.any(np.linalg.eigvalsh(features) < MIN_EIGENVALUE):
         return None
     return np.append(0.0, np.linalg.solve(features, target))
 

@@ -108,7 +108,7 @@ def happiness_gd_sweep_job(
         ends = [gradient_descent(moments, start, *setting) for start, setting in zip(starts, HAPPINESS_SETTINGS)]
         # In z-scored units a line's error exceeds the least one by its squared distance from the optimum.
         errors = [ols_mse + float(np.sum((end - optimum) ** 2)) for end in ends]
-        best = errors.index(min(filter(math.isfinite, errors)))
+        _, best = min(((mse, no) for no, mse in enumerate(errors) if math.isfinite(mse)), default=(None, None))
         lines.append(("least squares", *ols_line))
         for no, (setting, start, end, mse) in enumerate(zip(HAPPINESS_SETTINGS, starts.tolist(), ends, errors)):
             line = to_raw_units(end, moments).tolist()
