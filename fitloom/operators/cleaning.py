@@ -124,7 +124,7 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def drop_uninformative_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Drop constant and identifier-like screening columns, judged by exact distinct counts.
+    """Drop constant and identifier-like screening columns, found by exact distinct counts.
 
     Stores ``informative_screenings``, which keeps the row id, and returns ``column_verdicts``.
     """

@@ -27,7 +27,7 @@ def check_pairs(images: DataFrame, labels: DataFrame) -> DataFrame:
         .when(F.col("class_name").isNull(), "bad_label")
         .otherwise("ok")
     )
-    # The pixels are judged before the join, so a report that does not select them never shuffles them.
+    # The pixels are checked before the join, so a report that does not select them never shuffles them.
     return (
         images.withColumns({"n_pixels": F.array_size("pixels"), "is_sound": is_sound_picture()})
         .join(labels, "image_id", "full")

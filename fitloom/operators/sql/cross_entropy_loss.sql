@@ -14,7 +14,7 @@ WITH pictures AS (
 ), scores AS (
     SELECT image_id, image_set, scored_class, list_dot_product(x, m) - list_dot_product(m, m) / 2 AS score
     FROM pictures, means
-), judged AS (
+), outcomes AS (
     SELECT image_set, class_id, ln(sum(exp(score))) - max(score) FILTER (scored_class = class_id) AS loss,
            first(scored_class ORDER BY score DESC, scored_class) = class_id AS is_right
     FROM scores JOIN garment_labels USING (image_id)
@@ -22,6 +22,6 @@ WITH pictures AS (
 )
 SELECT image_set, class_id, count(*) AS n_images, if(avg(loss) < 1e-6, 0, avg(loss)) AS mean_loss,
        avg(is_right::INT) AS accuracy
-FROM judged
+FROM outcomes
 WHERE loss IS NOT NULL
 GROUP BY image_set, class_id

@@ -6,16 +6,18 @@ is a sort whatever the windows hold.
 
 A busy region's timeline is cut into minutes that are processed in parallel. Each minute gets an extra row that
 carries the summary of the minutes before it, and the running aggregate simply continues from there.
+
+Features depend only on a flare's region and peak time. They are computed once for each such peak, and joined back
+to the flares at the end. A table of ``peaks`` holds these two columns, distinct and without nulls.
 """
 
 from collections.abc import Callable
-from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.partitioning import hot_key_pieces
+from fitloom.functions.partitioning import hot_key_pieces, salted_join
 from fitloom.functions.rules import finite_or_null, is_finite_array
 from fitloom.storage import ensure_checkpoint_dir, new_run_dir
 from fitloom.tables import READING_MEASURES, SAMPLE_ARRAYS
@@ -23,6 +25,7 @@ from fitloom.tables import READING_MEASURES, SAMPLE_ARRAYS
 # Features describe a region this many hours before the peak, and its changes since the earlier hours.
 LEAD_HOURS = 24
 EARLIER_HOURS = [48, 42, 36, 30]
+PEAK = ["region_id", "peak_time"]
 MAGNITUDE_PATTERN = r"\A([ABCMX])([0-9]+(?:\.[0-9]+)?)\z"
 
 
@@ -44,24 +47,19 @@ def find_busy_regions(*feeds: DataFrame) -> Column | None:
 
 
 def _timeline_slice(is_busy: Column | None) -> Column:
-    """The piece of its region's timeline that a row belongs to. A flare without a region is a piece of its own."""
-    piece = F.when(F.col("region_id").isNull(), F.xxhash64("flare_id"))
-    if is_busy is not None:
-        day = F.unix_date(F.to_date("time")).cast("bigint")
-        piece = piece.when(is_busy, (day * 24 + F.hour("time")) * 60 + F.minute("time"))
-    return piece.otherwise(0)
+    """The piece of its region's timeline that a row belongs to: its minute in a busy region, and otherwise 0."""
+    minute = (F.unix_date(F.to_date("time")).cast("bigint") * 24 + F.hour("time")) * 60 + F.minute("time")
+    return F.lit(0) if is_busy is None else F.when(is_busy, minute).otherwise(0)
 
 
-def values_before_peak(flares: DataFrame, readings: DataFrame, is_busy: Column | None) -> DataFrame:
-    """Per ``flare_id``, the arrays ``at_24h`` to ``at_48h``: each measure's latest finite value at that hour.
+def values_before_peak(peaks: DataFrame, readings: DataFrame, is_busy: Column | None) -> DataFrame:
+    """Per peak, the arrays ``at_24h`` to ``at_48h``: each measure's latest finite value that many hours before.
 
-    ``flares`` has one row per flare, and ``readings`` comes from ``finite_readings``. Among readings of the same
-    instant the greatest ``reading_id`` wins.
+    ``readings`` comes from ``finite_readings``. Among readings of the same instant the greatest ``reading_id`` wins.
     """
     all_hours = sorted([LEAD_HOURS, *EARLIER_HOURS])
-    lookups = flares.withColumn("hours", F.explode(F.lit(all_hours))).select(
-        "flare_id", "region_id", "hours", (F.col("peak_time") - F.make_dt_interval(hours="hours")).alias("time")
-    )
+    lookups = peaks.withColumn("hours", F.explode(F.lit(all_hours)))
+    lookups = lookups.withColumn("time", F.col("peak_time") - F.make_dt_interval(hours="hours"))
 
     def latest_by(order: str) -> list[Column]:
         return [F.max_by(name, F.when(F.isnotnull(name), F.col(order))).alias(name) for name in READING_MEASURES]
@@ -87,16 +85,16 @@ def values_before_peak(flares: DataFrame, readings: DataFrame, is_busy: Column |
     return (
         timeline.withColumn("values", F.array(*(F.last(name, True).over(so_far) for name in READING_MEASURES)))
         .where(F.col("hours").isNotNull())
-        .groupBy("flare_id")
+        .groupBy(*PEAK)
         .agg(F.sort_array(F.collect_list(F.struct("hours", "values"))).getField("values").alias("by_hour"))
-        .select("flare_id", *(F.col("by_hour")[no].alias(f"at_{hours}h") for no, hours in enumerate(all_hours)))
+        .select(*PEAK, *(F.col("by_hour")[no].alias(f"at_{hours}h") for no, hours in enumerate(all_hours)))
     )
 
 
 def trailing_totals(
-    flares: DataFrame, facts: DataFrame, merges: dict[str, Callable[[str], Column]], is_busy: Column | None
+    peaks: DataFrame, facts: DataFrame, merges: dict[str, Callable[[str], Column]], is_busy: Column | None
 ) -> DataFrame:
-    """Per flare, aggregate its region's ``facts`` from 48 to 24 hours before the peak, both ends included.
+    """Per peak, aggregate its region's ``facts`` from 48 to 24 hours before, both ends included.
 
     ``facts`` has a ``region_id``, a ``time`` and the columns named in ``merges``, which maps each to ``F.min``,
     ``F.max`` or ``F.sum``. An empty window gives nulls.
@@ -105,14 +103,9 @@ def trailing_totals(
     reads an aggregate that runs backwards through the day, its end reads one that runs forwards, and the two merge.
     """
     start, fact, end = -1, 0, 1
-    ends = flares.select("*", F.explode(F.lit([start, end])).alias("role")).select(
-        "flare_id",
-        "region_id",
-        "role",
-        F.when(F.col("role") == start, F.col("peak_time") - timedelta(hours=LEAD_HOURS + 24))
-        .otherwise(F.col("peak_time") - timedelta(hours=LEAD_HOURS))
-        .alias("time"),
-    )
+    hours_back = F.when(F.col("role") == start, LEAD_HOURS + 24).otherwise(LEAD_HOURS)
+    ends = peaks.withColumn("role", F.explode(F.lit([start, end])))
+    ends = ends.withColumn("time", F.col("peak_time") - F.make_dt_interval(hours=hours_back))
     facts = facts.where(F.col("region_id").isNotNull()).select("region_id", "time", *merges)
     merged = {name: merge(name) for name, merge in merges.items()}
     totals = [total.alias(name) for name, total in merged.items()]
@@ -139,13 +132,13 @@ def trailing_totals(
     halves = timeline.withColumns(
         {name: F.when(is_end, total.over(forwards)).otherwise(total.over(backwards)) for name, total in merged.items()}
     )
-    return halves.where(F.col("role") != fact).groupBy("flare_id", "region_id").agg(*totals)
+    return halves.where(F.col("role") != fact).groupBy(*PEAK).agg(*totals)
 
 
 def trailing_extremes(
-    flares: DataFrame, readings: DataFrame, is_busy: Column | None, count_values: bool = False
+    peaks: DataFrame, readings: DataFrame, is_busy: Column | None, count_values: bool = False
 ) -> DataFrame:
-    """Per flare, ``n_readings`` in its window and the arrays ``lows`` and ``highs`` of the measures.
+    """Per peak, ``n_readings`` in its window and the arrays ``lows`` and ``highs`` of the measures.
 
     ``readings`` comes from ``finite_readings``. ``count_values`` adds ``counts``, each measure's finite values.
     """
@@ -157,16 +150,15 @@ def trailing_extremes(
         if count_values:
             values[f"counts_{name}"], merges[f"counts_{name}"] = value.isNotNull().cast("int"), F.sum
     arrays = ["lows", "highs", "counts"] if count_values else ["lows", "highs"]
-    return trailing_totals(flares, readings.withColumns(values), merges, is_busy).select(
-        "flare_id",
-        "region_id",
+    return trailing_totals(peaks, readings.withColumns(values), merges, is_busy).select(
+        *PEAK,
         "n_readings",
         *(F.array(*(f"{array}_{name}" for name in READING_MEASURES)).alias(array) for array in arrays),
     )
 
 
-def feature_blocks(flares: DataFrame, readings: DataFrame, activity: DataFrame) -> DataFrame:
-    """The three arrays of a flare sample for each row of ``flares``; a value that does not exist is null.
+def feature_blocks(peaks: DataFrame, readings: DataFrame, activity: DataFrame) -> DataFrame:
+    """The three arrays of a flare sample for each peak; a value that does not exist is null.
 
     ``readings`` comes from ``finite_readings``, and ``activity`` has a ``region_id``, a ``time`` and a ``score``.
     Building training samples and live forecasts both go through here, so the two cannot drift apart.
@@ -177,16 +169,16 @@ def feature_blocks(flares: DataFrame, readings: DataFrame, activity: DataFrame)
         return F.array(*(value - F.col(f"at_{hours}h")[place] for hours in EARLIER_HOURS))
 
     latest = f"at_{LEAD_HOURS}h"
-    main = values_before_peak(flares, readings, is_busy).select(
-        "flare_id", F.concat(latest, F.flatten(F.transform(latest, changes))).alias("main_timechange")
+    main = values_before_peak(peaks, readings, is_busy).select(
+        *PEAK, F.concat(latest, F.flatten(F.transform(latest, changes))).alias("main_timechange")
     )
-    history = trailing_totals(flares, activity, {"score": F.sum}, is_busy).select(
-        "flare_id", F.array(F.coalesce("score", F.lit(0.0))).alias("historical")
+    history = trailing_totals(peaks, activity, {"score": F.sum}, is_busy).select(
+        *PEAK, F.array(F.coalesce("score", F.lit(0.0))).alias("historical")
     )
-    ranges = trailing_extremes(flares, readings, is_busy).select(
-        "flare_id", F.zip_with("highs", "lows", lambda high, low: high - low).alias("maxmin")
+    ranges = trailing_extremes(peaks, readings, is_busy).select(
+        *PEAK, F.zip_with("highs", "lows", lambda high, low: high - low).alias("maxmin")
     )
-    return flares.join(main, "flare_id").join(history, "flare_id").join(ranges, "flare_id")
+    return main.join(history, PEAK).join(ranges, PEAK)
 
 
 def lagged_change_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -194,16 +186,18 @@ def lagged_change_features(spark: SparkSession, data_dir: str, output_dir: str |
     flares = spark.read.parquet(f"{data_dir}/flare_events.parquet").dropDuplicates(["flare_id"])
     readings = spark.read.parquet(f"{data_dir}/region_readings.parquet")
 
-    arrays = [f"at_{hours}h" for hours in [LEAD_HOURS, *EARLIER_HOURS]]
-    latest = F.col(arrays[0])
+    peaks = flares.select(*PEAK).dropna().distinct()
+    values = values_before_peak(peaks, finite_readings(readings), find_busy_regions(readings, flares))
+    place = F.col("place")
+    latest = F.col(f"at_{LEAD_HOURS}h")[place]
     changes = (
-        values_before_peak(flares, finite_readings(readings), find_busy_regions(readings, flares))
-        .select("flare_id", F.inline(F.arrays_zip(F.lit(READING_MEASURES), *arrays)).alias("measure", *arrays))
+        salted_join(flares, values, PEAK, "flare_id", "left")
+        .select("*", F.posexplode(F.lit(READING_MEASURES)).alias("place", "measure"))
         .select(
             "flare_id",
             "measure",
             latest.alias(f"value_{LEAD_HOURS}h"),
-            *((latest - F.col(f"at_{hours}h")).alias(f"change_{hours}h") for hours in EARLIER_HOURS),
+            *((latest - F.col(f"at_{hours}h")[place]).alias(f"change_{hours}h") for hours in EARLIER_HOURS),
         )
     )
 
@@ -222,8 +216,13 @@ def trailing_activity_sum(spark: SparkSession, data_dir: str, output_dir: str |
         F.lit(1).alias("n_earlier"),
         finite_or_null(F.col("activity_score")).alias("activity_sum"),
     )
-    sums = trailing_totals(flares, activity, {"n_earlier": F.sum, "activity_sum": F.sum}, find_busy_regions(flares))
-    sums = sums.fillna(0, ["n_earlier", "activity_sum"])
+    peaks = flares.select(*PEAK).dropna().distinct()
+    totals = trailing_totals(peaks, activity, {"n_earlier": F.sum, "activity_sum": F.sum}, find_busy_regions(flares))
+    sums = (
+        salted_join(flares, totals, PEAK, "flare_id", "left")
+        .fillna(0, ["n_earlier", "activity_sum"])
+        .select("flare_id", "region_id", "n_earlier", "activity_sum")
+    )
 
     if output_dir:
         sums.write.parquet(f"{output_dir}/trailing_activity")
@@ -235,17 +234,17 @@ def trailing_range(spark: SparkSession, data_dir: str, output_dir: str | None =
     flares = spark.read.parquet(f"{data_dir}/flare_events.parquet").dropDuplicates(["flare_id"])
     readings = spark.read.parquet(f"{data_dir}/region_readings.parquet")
 
-    is_busy = find_busy_regions(readings, flares)
+    peaks = flares.select(*PEAK).dropna().distinct()
     distinct_readings = finite_readings(readings.dropDuplicates(["reading_id"]))
-    per_measure = F.arrays_zip(F.lit(READING_MEASURES), "counts", "lows", "highs")
+    extremes = trailing_extremes(peaks, distinct_readings, find_busy_regions(readings, flares), count_values=True)
     ranges = (
-        trailing_extremes(flares, distinct_readings, is_busy, count_values=True)
-        .select("flare_id", F.inline(per_measure).alias("measure", "count", "low", "high"))
+        salted_join(flares, extremes, PEAK, "flare_id", "left")
+        .select("*", F.posexplode(F.lit(READING_MEASURES)).alias("place", "measure"))
         .select(
             "flare_id",
             "measure",
-            F.coalesce("count", F.lit(0)).alias("n_values"),
-            (F.col("high") - F.col("low")).alias("value_range"),
+            F.coalesce(F.get("counts", "place"), F.lit(0)).alias("n_values"),
+            (F.get("highs", "place") - F.get("lows", "place")).alias("value_range"),
         )
     )
 
@@ -267,6 +266,8 @@ def flare_sample_build(spark: SparkSession, data_dir: str, output_dir: str | Non
     activity = flares.select(
         "region_id", F.col("peak_time").alias("time"), finite_or_null(F.col("activity_score")).alias("score")
     )
+    blocks = feature_blocks(flares.select(*PEAK).dropna().distinct(), finite_readings(readings), activity)
+
     magnitude = F.upper(F.trim("magnitude"))
     letter = F.regexp_extract(magnitude, MAGNITUDE_PATTERN, 1)
     number = F.regexp_extract(magnitude, MAGNITUDE_PATTERN, 2).try_cast("double")
@@ -278,7 +279,7 @@ def flare_sample_build(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
     ensure_checkpoint_dir(spark)
     candidates = (
-        feature_blocks(flares, finite_readings(readings), activity)
+        salted_join(flares, blocks, PEAK, "flare_id", "left")
         .withColumn("label", ((letter == "X") | ((letter == "M") & (number > 1.0))).cast("int"))
         .select("flare_id", "region_id", "label", *SAMPLE_ARRAYS, reason.alias("reason"))
         .checkpoint()

@@ -8,11 +8,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.partitioning import salted_join
 from fitloom.functions.rules import finite_or_null, is_complete_sample
 from fitloom.models import kernel_svm
 from fitloom.operators.features import apply_minmax
 from fitloom.operators.time_windows import (
     LEAD_HOURS,
+    PEAK,
     feature_blocks,
     find_busy_regions,
     finite_readings,
@@ -54,11 +56,8 @@ def stream_trailing_range(
             .join(touched, ["region_id", "peak_day"], "left_semi")
             .checkpoint()
         )
-        extremes = (
-            trailing_extremes(flares, batch, find_busy_regions(batch, flares))
-            .where(F.col("n_readings") > 0)
-            .join(flares.select("flare_id", "peak_day"), "flare_id")
-        )
+        per_peak = trailing_extremes(flares.select(*PEAK).distinct(), batch, find_busy_regions(batch, flares))
+        extremes = salted_join(flares, per_peak.where(F.col("n_readings") > 0), PEAK, "flare_id")
 
         if batch_no > 0:
             # The range of days lets Parquet statistics skip most of the table's history.
@@ -133,12 +132,11 @@ def forecast_features(slots: DataFrame) -> DataFrame:
     features. They are exactly those that a flare peaking 24 hours later would get as a training sample.
     """
     issued_at = F.col("time") + F.make_dt_interval(hours=F.hour("time") % ISSUE_HOURS)
-    targets = (
+    lead = timedelta(hours=LEAD_HOURS)
+    peaks = (
         slots.where(F.col("has_readings") & (issued_at >= F.col("changed_from")))
-        .select("region_id", issued_at.alias("issued_at"))
+        .select("region_id", (issued_at + lead).alias("peak_time"))
         .distinct()
-        .withColumn("flare_id", F.struct("region_id", "issued_at"))
-        .withColumn("peak_time", F.col("issued_at") + timedelta(hours=LEAD_HOURS))
     )
     # A slot acts as three readings. The one with the latest values has the greatest id, so it wins the lookups.
     readings = slots.select(
@@ -146,8 +144,9 @@ def forecast_features(slots: DataFrame) -> DataFrame:
     )
     readings = readings.withColumns({name: F.get("values", no) for no, name in enumerate(READING_MEASURES)})
     return (
-        feature_blocks(targets, readings.drop("values"), slots.select("region_id", "time", "score"))
+        feature_blocks(peaks, readings.drop("values"), slots.select("region_id", "time", "score"))
         .where(is_complete_sample())
+        .withColumn("issued_at", F.col("peak_time") - lead)
         .select("region_id", "issued_at", F.concat(*SAMPLE_ARRAYS).alias("features"))
     )
 
@@ -159,7 +158,8 @@ def stream_flare_forecast(
 
     The first run trains a kernel classifier on the whole archive and stores it, and later runs reuse it. The feeds
     are reduced to ``region_slots``; each batch then rescores the changed regions from their earliest change on. So
-    the coming forecast sharpens as readings arrive, and late rows correct the ones already issued.
+    the coming forecast sharpens as readings arrive, and late rows correct the ones already issued. An archive that
+    lacks one of the two classes gives no model and no forecasts.
     """
     output_dir = output_dir or new_run_dir(spark, "stream_flare_forecast")
     ensure_checkpoint_dir(spark)
