@@ -37,7 +37,7 @@ TARGET_ACCURACY = 0.9
 STRATEGIES = {"smallest": 1, "largest": -1}
 MAX_MODELS = 1000
 # A top-k sends k rows of every partition to one task. Beyond this many, the rows are ranked in parallel.
-MAX_TOP_K_ROWS = 1_000_000
+MAX_TOP_K_ROWS = 30_000
 
 
 def labeled_cases(cases: DataFrame) -> DataFrame:
