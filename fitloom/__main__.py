@@ -8,6 +8,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,11 +27,11 @@ JOB_MODULES = [
 ]
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name: all functions that have an ``output_dir``."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and "output_dir" in inspect.signature(function).parameters
     }
@@ -61,11 +62,11 @@ def build_parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.Argument
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the job named on the command line. Without an output folder, show the first rows of its result."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fitloom").setLevel(logging.INFO)
-    jobs = find_jobs()
+    jobs = find_jobs(modules)
     options = vars(build_parser(jobs).parse_args(argv))
     name = options.pop("job")
 

@@ -4,9 +4,9 @@ Jobs never overwrite or delete: a batch job fails if one of its output tables ex
 """
 
 import logging
-import tempfile
 import uuid
 
+from pyspark import SparkFiles
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
@@ -16,14 +16,15 @@ logger = logging.getLogger(__name__)
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir`` and make ``DataFrame.checkpoint`` use it.
 
-    Only a local session may leave the setting out. It then gets a temporary folder.
+    Only a local session, whose one process shares every folder, may leave the setting out. It then works in the
+    session's own scratch space, which Spark removes when the session ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="fitloom-")
+        folder = SparkFiles.getRootDirectory()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -45,3 +46,9 @@ def has_committed_files(spark: SparkSession, path: str) -> bool:
             return False
         raise
     return True
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ``path`` ran to its end, which Spark marks with a ``_SUCCESS`` file."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
