@@ -101,7 +101,8 @@ def mix_documents(
         docs.select(key.alias("key"), F.struct("*").alias("doc"))
         .withColumn("row_no", row_no)
         .join(plan, "key")
-        .select(F.inline(F.array_repeat("doc", own_copies.cast("int"))))
+        .select(F.explode(F.array_repeat("doc", own_copies.cast("int"))).alias("doc"))
+        .select("doc.*")
     )
 
 
