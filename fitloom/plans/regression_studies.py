@@ -1,6 +1,6 @@
 """The regression studies from raw input to result: wealth and happiness, and the age of abalones.
 
-Each study reads its Parquet table or, given ``csv_path``, CSV files with a header and the table's columns in order.
+Each study reads its Parquet table or, given ``csv_path``, CSV files whose header names the table's columns.
 A number that cannot be parsed is read as missing.
 """
 
@@ -28,6 +28,7 @@ from fitloom.models.regression import (
 )
 from fitloom.operators.cleaning import remove_outliers
 from fitloom.operators.profiling import equal_width_bins, pairwise_correlations
+from fitloom.sources.csv_files import read_csv_table
 from fitloom.storage import new_run_dir
 from fitloom.tables import ABALONES_SCHEMA, AGE_PREDICTORS, COUNTRY_YEARS_SCHEMA, SPECIMEN_MEASURES
 
@@ -45,7 +46,7 @@ def country_gdp_ols_job(
     Both columns are z-scored, so the line passes through the origin and its slope is their correlation.
     """
     if csv_path:
-        country_years = spark.read.csv(csv_path, COUNTRY_YEARS_SCHEMA, header=True, multiLine=True, escape='"')
+        country_years = read_csv_table(spark, csv_path, COUNTRY_YEARS_SCHEMA)
     else:
         country_years = spark.read.parquet(f"{data_dir}/country_years.parquet")
 
@@ -82,7 +83,7 @@ def happiness_gd_sweep_job(
     """
     output_dir = output_dir or new_run_dir(spark, "happiness_gd_sweep_job")
     if csv_path:
-        country_years = spark.read.csv(csv_path, COUNTRY_YEARS_SCHEMA, header=True, multiLine=True, escape='"')
+        country_years = read_csv_table(spark, csv_path, COUNTRY_YEARS_SCHEMA)
     else:
         country_years = spark.read.parquet(f"{data_dir}/country_years.parquet")
 
@@ -143,11 +144,12 @@ def abalone_age_cv_job(
     """
     output_dir = output_dir or new_run_dir(spark, "abalone_age_cv_job")
     if csv_path:
-        specimens = spark.read.csv(csv_path, ABALONES_SCHEMA, header=True, escape='"')
+        specimens = read_csv_table(spark, csv_path, ABALONES_SCHEMA)
     else:
         specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
 
-    measured = specimens.where(all_finite([*SPECIMEN_MEASURES, "rings"]))
+    # Profiles, fences and folds each build on the step before, so the table is scanned once and kept for all of them.
+    measured = specimens.where(all_finite([*SPECIMEN_MEASURES, "rings"])).persist()
     pairwise_correlations(measured, SPECIMEN_MEASURES).write.parquet(f"{output_dir}/correlations")
     equal_width_bins(measured, [*SPECIMEN_MEASURES, "rings"]).write.parquet(f"{output_dir}/histogram")
 
@@ -188,6 +190,7 @@ def abalone_age_cv_job(
         for name, largest in zip(AGE_PREDICTORS, maxima):
             for point_no, x in enumerate(np.linspace(0, largest, CURVE_POINTS).tolist()):
                 points.append((name, point_no, x, model["intercept"] + model[name] * x + model[f"{name}_sq"] * x**2))
+    measured.unpersist()
     best_model = spark.createDataFrame(list(model.items()), "term string, coef_raw double")
     curves = spark.createDataFrame(points, "measure string, point_no int, x_value double, fitted_rings double")
 

@@ -2,23 +2,34 @@
 
 Spark's CSV reader takes one header for a whole folder, cannot number the records of a file and cannot read files
 that were delivered as rows of a table. So records and fields are cut with regular expressions, which keeps the
-work in the JVM and parallel across files.
+work in the JVM. A file in a folder may be of any size: it is first cut into chunks of whole records, which many tasks
+parse, also where quoted fields hold line breaks.
 
 The dialect: commas, LF or CRLF, an optional byte order mark, and double-quoted fields that may hold commas, line
 breaks and doubled quotes. An unclosed quote runs to the end of the file. Empty lines are skipped and nothing is
 trimmed.
 """
 
+import codecs
+import re
+from collections.abc import Iterator
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fitloom.storage import ensure_checkpoint_dir, list_files, new_run_dir, open_file
+from fitloom.tables import DELIVERED_HEADERS, MISSING_TOKENS
 
-from fitloom.storage import new_run_dir
-from fitloom.tables import MISSING_TOKENS
+CHUNK_BYTES = 16 * 2**20
 
 # The quantifiers are possessive, so matching never backtracks or recurses, however long a field is.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 RECORD = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
+RECORD_BYTES = re.compile(RECORD.replace(r"\z", r"\Z").encode())
 INTEGER = r"\A-?[0-9]++\z"
 SHORT_INTEGER = r"\A-?[0-9]{1,18}\z"
 DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -36,6 +47,97 @@ SCREENING_FIELDS = {
 }
 
 
+def _next_line(file: pa.NativeFile, offset: int) -> int:
+    """Where the first line starts that starts at or after ``offset``. A byte order mark is not part of it."""
+    if offset == 0:
+        return len(codecs.BOM_UTF8) if file.read_at(3, 0) == codecs.BOM_UTF8 else 0
+    for start in range(offset - 1, file.size(), 2**16):
+        if (place := file.read_at(2**16, start).find(b"\n")) >= 0:
+            return start + place + 1
+    return file.size()
+
+
+def _survey_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the records that start in the lines of each byte range, for both states in which a line can begin.
+
+    A line begins either a record or, if ``starts_quoted``, in the middle of a quoted field.
+    """
+    for batch in batches:
+        surveys = []
+        for piece in batch.to_pylist():
+            with open_file(None, piece["path"]) as file:
+                start, end = _next_line(file, piece["start"]), _next_line(file, piece["end"])
+                lines = file.read_at(end - start, start)
+            for starts_quoted in (False, True) if piece["start"] else (False,):
+                text = b'"' * starts_quoted + lines
+                spans = [match.span(1) for match in RECORD_BYTES.finditer(text) if match[1]]
+                own_spans = spans[starts_quoted:]
+                surveys.append(
+                    piece
+                    | {"starts_quoted": starts_quoted, "ends_quoted": bool(spans) and spans[-1][1] == len(text)}
+                    | {"first_record": start - starts_quoted + own_spans[0][0] if own_spans else end}
+                    | {"n_records": len(own_spans)}
+                )
+        yield pa.RecordBatch.from_pylist(surveys)
+
+
+def _plan_chunks(surveys: pa.Table) -> pa.Table:
+    """Follow the state from range to range through one file, and cut it at the first record of each range."""
+    cuts, is_quoted, n_records, next_start = [], False, 0, 0
+    for survey in surveys.sort_by("start").to_pylist():
+        if (survey["start"], survey["starts_quoted"]) == (next_start, is_quoted):
+            if survey["n_records"]:
+                cuts.append((survey["first_record"], max(n_records - 1, 0)))
+            is_quoted, n_records, next_start = survey["ends_quoted"], n_records + survey["n_records"], survey["end"]
+    path = surveys["path"][0].as_py()
+    chunks = [
+        {"path": path, "header_start": cuts[0][0], "start": start, "end": end, "n_before": n_before}
+        for (start, n_before), (end, _) in pairwise([*cuts, (next_start, None)])
+    ]
+    numbers = dict.fromkeys(["header_start", "start", "end", "n_before"], pa.int64())
+    return pa.Table.from_pylist(chunks, pa.schema({"path": pa.string()} | numbers))
+
+
+def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read each chunk, with a copy of the file's header in front unless it has the header itself."""
+    for chunk in (chunk for batch in batches for chunk in batch.to_pylist()):
+        with open_file(None, chunk["path"]) as file:
+            content, n_bytes = file.read_at(chunk["end"] - chunk["start"], chunk["start"]), 2**12
+            if chunk["start"] > chunk["header_start"]:
+                while (header := RECORD_BYTES.match(file.read_at(n_bytes, chunk["header_start"]))).end() == n_bytes:
+                    n_bytes *= 2
+                content = header[0] + content
+        row = {"file_id": chunk["path"], "n_before": chunk["n_before"], "content": content.decode(errors="replace")}
+        yield pa.RecordBatch.from_pylist([row])
+
+
+def read_in_chunks(files: DataFrame) -> DataFrame:
+    """Read the files of ``list_files`` in chunks of about ``CHUNK_BYTES``, each of which is a CSV file of its own.
+
+    Returns the columns of ``csv_files``, with the path as ``file_id``, and ``n_before``, the file's earlier records.
+    """
+    spark = files.sparkSession
+    ensure_checkpoint_dir(spark)
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        files.where(F.col("n_bytes") > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(CHUNK_BYTES))))
+        .select("path", "start", F.least(F.col("start") + CHUNK_BYTES, "n_bytes").alias("end"))
+        .repartition(n_tasks)
+        .mapInArrow(
+            _survey_ranges,
+            """path string, start long, end long, starts_quoted boolean, ends_quoted boolean, first_record long,
+            n_records long""",
+        )
+        .groupBy("path")
+        .applyInArrow(_plan_chunks, "path string, header_start long, start long, end long, n_before long")
+        .repartition(n_tasks)
+        .checkpoint()
+        .mapInArrow(_read_chunks, "file_id string, n_before long, content string")
+        .withColumn("file_name", F.substring_index("file_id", "/", -1))
+    )
+
+
 def split_fields(record: Column) -> Column:
     """The fields of one record, with their quoting undone."""
 
@@ -72,28 +174,52 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
-def pick_fields(files: DataFrame, header_names: dict[str, str]) -> DataFrame:
+def pick_fields(files: DataFrame, header_names: dict[str, str], strict: bool = False) -> DataFrame:
     """One row per record: ``file_id``, ``record_no`` from 1, ``too_long`` and the wanted fields as text.
 
     ``header_names`` maps each output column to its header name. A field that the header or a short record lacks is
-    null. Columns are located once per file, so files may order them differently.
+    null. Columns are located once per file, so files may order them differently. With ``strict``, a column may also go
+    by its own name, and a header that has neither name is an error.
     """
-    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in header_names.values()))
+
+    def place_of(column: str, name: str) -> Column:
+        found = F.array_position("header", name)
+        if strict:
+            found = F.coalesce(F.nullifzero(F.array_position("header", column)), found)
+            complaint = F.raise_error(F.format_string("The header of %s has no column %s", "file_id", F.lit(column)))
+            found = F.when((found == 0) & (F.size("records") > 0), complaint).otherwise(found)
+        return found.cast("int") - 1
+
+    places = F.array(*(place_of(column, name) for column, name in header_names.items()))
+    n_before = F.col("n_before") if "n_before" in files.columns else F.lit(0).alias("n_before")
     return (
         split_records(files)
-        .select("file_id", "records", places.alias("places"), F.size("header").alias("width"))
+        .select("file_id", n_before, "records", places.alias("places"), F.size("header").alias("width"))
         # Exploding an expression rather than a column keeps Spark from adding a filter that parses each file again.
         .select("*", F.posexplode(F.coalesce("records", F.array())).alias("record_place", "record"))
         .withColumn("fields", split_fields(F.col("record")))
         .select(
             "file_id",
-            (F.col("record_place") + 1).cast("bigint").alias("record_no"),
+            (F.col("n_before") + F.col("record_place") + 1).cast("bigint").alias("record_no"),
             (F.size("fields") > F.col("width")).alias("too_long"),
             *(F.get("fields", F.col("places")[no]).alias(column) for no, column in enumerate(header_names)),
         )
     )
 
 
+def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read the CSV files at or under ``path`` as a table with a declared schema.
+
+    Columns are found by name, their own or the delivered one, in any order. A file that lacks one is an error. A field
+    that is empty or does not fit its type is null. The result is checkpointed, so the text is parsed only once.
+    """
+    columns = StructType.fromDDL(schema)
+    names = {name: DELIVERED_HEADERS.get(name, name) for name in columns.names}
+    texts = pick_fields(read_in_chunks(list_files(spark, path)), names, strict=True)
+    values = (F.nullif(column.name, F.lit("")).try_cast(column.dataType).alias(column.name) for column in columns)
+    return texts.select(*values).checkpoint()
+
+
 def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None) -> DataFrame:
     """Load every delivered ``screenings.csv`` into a typed table, setting bad records aside instead of failing.
 
@@ -102,8 +228,7 @@ def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None,
     """
     output_dir = output_dir or new_run_dir(spark, "csv_scan")
     if folder:
-        files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="screenings.csv")
-        files = files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("content"))
+        files = read_in_chunks(list_files(spark, folder).where(F.col("file_name") == "screenings.csv"))
     else:
         files = spark.read.parquet(f"{data_dir}/csv_files.parquet").where(F.col("file_name") == "screenings.csv")
 
@@ -133,8 +258,7 @@ def csv_schema_inference(
     mistyped number turns its column into text. Records longer than their header are skipped.
     """
     if folder:
-        files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-        files = files.select("_metadata.file_name", F.col("value").alias("content"))
+        files = read_in_chunks(list_files(spark, folder).where(F.col("file_name").endswith(".csv")))
     else:
         files = spark.read.parquet(f"{data_dir}/csv_files.parquet")
 

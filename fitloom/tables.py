@@ -79,6 +79,32 @@ SCREENING_CATEGORIES = ["sex", "age_cat", "race", "c_charge_degree", "c_charge_d
 
 # The ways in which delivered CSV files spell a missing value.
 MISSING_TOKENS = ["", "NA", "N/A", "NaN", "null"]
+# The columns that go by another name in the headers of delivered CSV files. A blank name is known by its place.
+DELIVERED_HEADERS = {
+    "entity": "Entity",
+    "code": "Code",
+    "survey_year": "Year",
+    "ladder_score": "Ladder score",
+    "gdp_per_capita": "GDP per capita, PPP ($)",
+    "population": "Population (estimates)",
+    "continent": "Continent",
+    "specimen_id": "Unnamed: 0",
+    "shell_length": "Length",
+    "diameter": "Diameter",
+    "height": "Height",
+    "whole_weight": "Whole_weight",
+    "shucked_weight": "Shucked_weight",
+    "viscera_weight": "Viscera_weight",
+    "shell_weight": "Shell_weight",
+    "rings": "Rings",
+    "case_id": "id",
+    "unnamed_32": "Unnamed: 32",
+    "screening_id": "id",
+    "full_name": "name",
+    "first_name": "first",
+    "last_name": "last",
+    "decile_score_1": "decile_score.1",
+}
 
 COUNTRY_YEARS_SCHEMA = """
     entity string, code string, survey_year int, ladder_score double, gdp_per_capita double,

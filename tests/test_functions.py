@@ -22,7 +22,7 @@ from fitloom.functions.partitioning import (
     sorted_positions,
 )
 from fitloom.functions.rules import is_date_text, is_finite_array
-from fitloom.storage import ensure_checkpoint_dir, has_committed_files, new_run_dir
+from fitloom.storage import ensure_checkpoint_dir, finish_table, has_committed_files, new_run_dir
 from tests.support import to_frame
 
 
@@ -153,3 +153,13 @@ def test_an_interrupted_write_is_not_a_table(spark, tmp_path):
     assert not has_committed_files(spark, str(table))
     spark.range(0).write.mode("append").parquet(str(table))
     assert has_committed_files(spark, str(table))
+
+
+def test_a_write_that_was_stopped_midway_is_finished_once(spark, tmp_path):
+    table = tmp_path / "table"
+    spark.range(2).write.parquet(str(table))
+    (table / "_SUCCESS").unlink()
+    spark.range(2, 4).write.parquet(f"{table}/_temporary/0/task_0_m_0")
+    finish_table(spark.range(5), str(table), ["id"])
+    finish_table(spark.range(9), str(table), ["id"])
+    assert sorted(spark.read.parquet(str(table)).collect()) == spark.range(5).collect()

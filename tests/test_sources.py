@@ -18,6 +18,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fitloom.sources import array_files, csv_files
+from fitloom.storage import list_files
 from fitloom.tables import MISSING_TOKENS, SAMPLE_ARRAYS
 from tests.support import read_table, to_frame
 
@@ -117,6 +118,36 @@ def test_screenings_load_and_bad_records_are_quarantined(spark, make_tables, tmp
     assert sorted(row[1:] for row in loaded.collect()) == expected
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 7])
+def test_files_read_in_chunks_give_the_same_numbered_records(spark, tmp_path, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(csv_files, "CHUNK_BYTES", chunk_bytes)
+    random, parts = np.random.default_rng(chunk_bytes), ["\u00e9", ",", '"', '""', "\n", "\n", "\r\n", " "]
+    contents = ['\ufeff\na,"b\n"\r\n' + "".join(random.choice(parts, no % 40)) for no in range(120)]
+    for no, content in enumerate(contents):
+        (tmp_path / str(no)).write_bytes(content.encode())
+    chunks = csv_files.read_in_chunks(list_files(spark, str(tmp_path)))
+    found = csv_files.pick_fields(chunks, {"a": "a", "b": "b\n"}).collect()
+
+    assert sorted((int(row.file_id.rpartition("/")[2]), *row[1:]) for row in found) == [
+        (no, record_no, len(record) > 2, *[*record, None][:2])
+        for no, content in enumerate(contents)
+        for record_no, record in enumerate(parse_csv(content)[1:], start=1)
+    ]
+    tasks = chunks.withColumn("task", F.spark_partition_id()).groupBy("file_id").agg(F.count_distinct("task"))
+    assert max(n_tasks for _, n_tasks in tasks.collect()) > 3
+
+
+def test_empty_and_underscored_files_are_not_passed_over(load):
+    files = {"_x.npy": npy_bytes([[1.0]]), ".y.npy": npy_bytes([[2.0]]), "empty.npy": b""}
+    rows, rejected = load(array_files.npy_matrix_scan, {1: files}, "rejected_files")
+    assert rows == [(1, ".y.npy", 0, [2]), (1, "_x.npy", 0, [1])] and rejected == [(1, "empty.npy", "bad_magic")]
+
+
+def test_an_empty_pair_is_rejected(load):
+    rows, rejected = load(array_files.idx_image_scan, {1: {"train_images": b"", "train_labels": b""}}, "rejected_pairs")
+    assert rows == [] and rejected == [(1, "train", "images: short header")]
+
+
 def test_delivered_screenings_load_as_with_the_csv_module(spark, large_dir):
     files, expected = read_table(large_dir, "csv_files"), []
     for file in files[files.file_name == "screenings.csv"].itertuples():
