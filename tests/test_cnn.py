@@ -88,6 +88,29 @@ def test_a_stopped_training_resumes_to_the_same_result(spark, medium_dir, tmp_pa
         cnn.cnn_fit(spark, folder, output, epochs=3, seed=5)
 
 
+def test_a_run_stopped_while_scoring_finishes_in_the_same_folder(spark, medium_dir, tmp_path, monkeypatch):
+    uninterrupted = sorted(cnn.cnn_fit(spark, medium_dir, epochs=1).collect())
+    classify = cnn.classify
+
+    def stop_before_scoring(pictures, weights):
+        raise InterruptedError("stopped")
+
+    def stop_while_scoring(pictures, weights):
+        return classify(pictures, weights).withColumn("predicted_class", F.raise_error("stopped").cast("int"))
+
+    for stop in (stop_before_scoring, stop_while_scoring):
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+            patch.setattr(cnn, "classify", stop)
+            cnn.cnn_fit(spark, medium_dir, str(tmp_path), epochs=1)
+    for _ in range(2):
+        assert sorted(cnn.cnn_fit(spark, medium_dir, str(tmp_path), epochs=1).collect()) == uninterrupted
+
+
+def test_the_stored_network_classifies_most_test_pictures(spark, large_dir):
+    predictions = to_frame(cnn.cnn_fit(spark, large_dir)).dropna()
+    assert (predictions.predicted_class == predictions.class_id).mean() > 0.85
+
+
 def test_test_pictures_never_influence_the_weights(spark, make_tables, tmp_path):
     pixels = np.random.default_rng(0).integers(0, 256, (30, 784))
     images = [{"image_id": no, "image_set": "train" if no < 20 else "test", "pixels": pixels[no]} for no in range(30)]
