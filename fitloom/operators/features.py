@@ -20,7 +20,7 @@ from fitloom.functions.rules import (
     is_finite_array,
     malignancy_sign,
 )
-from fitloom.storage import new_run_dir
+from fitloom.storage import ensure_checkpoint_dir, new_run_dir
 from fitloom.tables import (
     AGE_PREDICTORS,
     BLOCK_SUBSETS,
@@ -168,8 +168,11 @@ def standardize(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     Stores the fitted ``region_scaler`` and returns ``standardized_readings``.
     """
     output_dir = output_dir or new_run_dir(spark, "standardize")
-    readings = spark.read.parquet(f"{data_dir}/region_readings.parquet").dropDuplicates(["reading_id"])
+    readings = spark.read.parquet(f"{data_dir}/region_readings.parquet")
 
+    # Both passes need the distinct readings, and finding those is the job's only large shuffle.
+    ensure_checkpoint_dir(spark)
+    readings = readings.select("reading_id", "region_id", *READING_MEASURES).dropDuplicates(["reading_id"]).checkpoint()
     fit_region_scaler(readings).write.parquet(f"{output_dir}/region_scaler")
     scaler = spark.read.parquet(f"{output_dir}/region_scaler")
 

@@ -4,12 +4,14 @@ Spark interprets array lambdas element by element, so arithmetic on all 784 pixe
 is several times faster. Filters, joins and aggregates stay in the JVM.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.linalg import to_lists, to_matrix
+from fitloom.functions.linalg import sum_over_partitions, to_lists, to_matrix
 from fitloom.functions.rules import is_sound_picture
 from fitloom.operators.features import apply_minmax, fit_minmax
 from fitloom.storage import ensure_checkpoint_dir, new_run_dir
@@ -85,8 +87,17 @@ def normalize_pixel_positions(spark: SparkSession, data_dir: str, output_dir: st
     """Scale every pixel position to the range 0 to 1 across the pictures of the same set."""
     pictures = spark.read.parquet(f"{data_dir}/garment_images.parquet").where(is_sound_picture())
 
+    def darkest_and_brightest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Reduce each set's pictures in a batch to two that have the same bounds."""
+        for batch in batches:
+            for image_set, places in batch.select(["image_set"]).to_pandas().groupby("image_set").indices.items():
+                own = to_matrix(batch["pixels"])[places]
+                extremes = to_lists(np.array([own.min(axis=0), own.max(axis=0)]))
+                yield pa.record_batch({"image_set": [image_set] * 2, "pixels": extremes})
+
     ensure_checkpoint_dir(spark)
-    bounds = fit_minmax(pictures, "pixels", "image_set").checkpoint()
+    by_set = pictures.select("image_set", "pixels")
+    bounds = fit_minmax(by_set.mapInArrow(darkest_and_brightest, by_set.schema), "pixels", "image_set").checkpoint()
     normalized = apply_minmax(pictures, bounds, "pixels", "image_set", "image_id").select(
         "image_id", "image_set", F.col("pixels").cast("array<float>").alias("scaled_pixels")
     )
@@ -129,15 +140,19 @@ def fit_nearest_mean(images: DataFrame, labels: DataFrame) -> tuple[np.ndarray,
     smallest. A class without training pictures gets NaN.
     """
     training = images.where((F.col("image_set") == "train") & is_sound_picture())
-    pixel_means = (
-        training.join(labels.where(F.col("class_id").between(0, N_CLASSES - 1)), "image_id")
-        .select("class_id", F.posexplode("pixels").alias("place", "pixel"))
-        .groupBy("class_id", "place")
-        .agg((F.avg("pixel") / 255).alias("mean"))
-        .toArrow()  # at most one row per class and pixel position
-    )
-    weights = np.full((N_CLASSES, PICTURE_SIDE**2), np.nan)
-    weights[pixel_means["class_id"].to_numpy(), pixel_means["place"].to_numpy()] = pixel_means["mean"].to_numpy()
+    training = training.join(labels.where(F.col("class_id").between(0, N_CLASSES - 1)), "image_id")
+    zero = np.zeros((N_CLASSES, 1 + PICTURE_SIDE**2), np.int64)
+
+    def count_and_add(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        totals = zero.copy()
+        for batch in batches:
+            pictures, classes = to_matrix(batch["pixels"]), batch["class_id"].to_numpy()
+            for class_id, size in enumerate(np.bincount(classes)):
+                totals[class_id] += np.append(size, pictures[classes == class_id].sum(axis=0))
+        return totals
+
+    totals = sum_over_partitions(training.select("class_id", "pixels"), count_and_add, zero)
+    weights = totals[:, 1:] / np.where(totals[:, :1] > 0, totals[:, :1], np.nan) / 255
     return weights, -(weights**2).sum(axis=1) / 2
 
 

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 # A KLL quantile sketch of this size is typically off by 0.01% in rank, and is several times faster to build than
 # percentile_approx.
 SKETCH_SIZE = 8192
+# The first bracket around a quartile reaches this far to either side, as a share of the ranks.
+BRACKET_MARGIN = 0.002
 
 
 def column_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,27 +56,43 @@ def exact_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Spark's exact ``percentile`` holds all of a column's distinct values in one task. Here a sketch first puts a
     narrow bracket around each quartile. The 99% of values outside the brackets are only counted, which happens
-    before the shuffle, and the rest is ranked in parallel buckets.
+    before the shuffle, and the rest is ranked in parallel buckets. Should a quartile lie outside its bracket, the
+    brackets are widened until, at the latest, all values are ranked.
     """
     spark = rows.sparkSession
     values = rows.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("column_no", "value"))
     values = values.where(F.abs("value") < math.inf)
 
-    margin = 0.002
-    shares = F.lit([share + side for share in QUARTILES.values() for side in (-margin, margin)])
+    margin = BRACKET_MARGIN
+    found = _bracketed_quartiles(values, len(columns), margin)
+    while any(column.null_count for column in found.columns):
+        margin *= 10
+        found = _bracketed_quartiles(values, len(columns), margin)
+
+    measures = spark.tvf.posexplode(F.lit(list(columns))).toDF("column_no", "measure")
+    return measures.join(spark.createDataFrame(found), "column_no", "left").select(
+        "measure", F.coalesce("n_rows", F.lit(0)).alias("n_finite"), *QUARTILES
+    )
+
+
+def _bracketed_quartiles(values: DataFrame, n_columns: int, margin: float) -> pa.Table:
+    """Per ``column_no``, the number of values and the quartiles. One that lies outside its bracket is null."""
+    spark = values.sparkSession
+    reach = min(margin, 0.1)
+    shares = F.lit([share + side for share in QUARTILES.values() for side in (-reach, reach)])
     brackets = values.groupBy("column_no").agg(
         F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double("value", SKETCH_SIZE), shares).alias("edges"),
         # In a short column the margin is only a few ranks, so all of its values are ranked.
-        (margin * F.count("*") < 8).alias("is_short"),
+        ((F.count("*") < 4000) | F.lit(margin > reach)).alias("ranks_all"),
     )
 
     value, edges = F.col("value"), F.col("edges")
     bracket = (value >= edges[2]).cast("int") + (value >= edges[4]).cast("int")
     low, high = edges[2 * bracket], edges[2 * bracket + 1]
-    n_buckets = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / len(columns))
+    n_buckets = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / n_columns)
     inside = F.coalesce(F.width_bucket(value, low, high, n_buckets), F.lit(1))
     bucket = bracket * (n_buckets + 3) + F.when(value < low, 0).when(value > high, n_buckets + 2).otherwise(inside)
-    candidate = F.when(value.between(low, high) | F.col("is_short"), value)
+    candidate = F.when(value.between(low, high) | F.col("ranks_all"), value)
     ensure_checkpoint_dir(spark)
     counts = (
         values.join(F.broadcast(brackets), "column_no")  # one row per column
@@ -84,20 +103,14 @@ def exact_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     ranked = bucketed_positions(counts, F.col("bucket"), ["value"], by=["column_no"], weight="count")
 
     def value_at(place: Column) -> Column:
-        found = F.max(F.when(place.between(F.col("pos"), F.col("pos") + F.col("count") - 1), value))
-        return F.coalesce(found, F.raise_error(F.lit("A quartile lies outside the bracket that the sketch gave it.")))
+        return F.max(F.when(place.between(F.col("pos"), F.col("pos") + F.col("count") - 1), value))
 
     interpolated = []
     for name, share in QUARTILES.items():
         place = share * (F.col("n_rows") - 1)
         below, above = value_at(F.floor(place)), value_at(F.ceil(place))
         interpolated.append((below + (place - F.floor(place)) * (above - below)).alias(name))
-    quartiles = ranked.groupBy("column_no", "n_rows").agg(*interpolated)
-
-    measures = spark.tvf.posexplode(F.lit(list(columns))).toDF("column_no", "measure")
-    return measures.join(quartiles, "column_no", "left").select(
-        "measure", F.coalesce("n_rows", F.lit(0)).alias("n_finite"), *QUARTILES
-    )
+    return ranked.groupBy("column_no", "n_rows").agg(*interpolated).toArrow()
 
 
 def column_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -42,6 +42,12 @@ class TestProfiling:
             expected = np.nanquantile(columns[found.measure], [0.25, 0.5, 0.75])
             np.testing.assert_allclose([found.q25, found.q50, found.q75], expected, rtol=1e-14)
 
+    def test_quartiles_stay_exact_when_the_first_brackets_miss(self, spark, monkeypatch):
+        monkeypatch.setattr(profiling, "SKETCH_SIZE", 8)
+        values = np.random.default_rng(0).normal(size=20_000)
+        (found,) = profiling.exact_quartiles(spark.createDataFrame(pa.table({"x": values})), ["x"]).collect()
+        np.testing.assert_allclose(found[2:], np.quantile(values, [0.25, 0.5, 0.75]), rtol=1e-14)
+
     def test_estimated_quartiles_are_within_their_rank_error(self, spark, large_dir):
         readings = read_table(large_dir, "region_readings")
         estimates = profiling.approx_column_quantiles(spark, large_dir).collect()
