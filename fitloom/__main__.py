@@ -25,6 +25,7 @@ JOB_MODULES = [
     *(regression, linear_svm, logistic, kernel_svm, cnn),
     *(monitors, flares),
 ]
+TABLE_TYPES = (DataFrame, DataFrame | None)
 
 
 def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
@@ -56,7 +57,7 @@ def build_parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.Argument
                 f"--{parameter.name.replace('_', '-')}",
                 required=required,
                 default=None if required else parameter.default,
-                help="a Parquet table" if kind is DataFrame else None if required else "default: %(default)s",
+                help="a Parquet table" if kind in TABLE_TYPES else None if required else "default: %(default)s",
                 **parsing,
             )
     return parser
@@ -79,7 +80,7 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_
         .getOrCreate()
     )
     for parameter in inspect.signature(jobs[name]).parameters.values():
-        if parameter.annotation is DataFrame:
+        if parameter.annotation in TABLE_TYPES and options[parameter.name]:
             options[parameter.name] = spark.read.parquet(options[parameter.name])
 
     result = jobs[name](spark, **options)

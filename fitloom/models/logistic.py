@@ -23,12 +23,20 @@ from fitloom.operators.splits import stratified_holdouts
 from fitloom.storage import ensure_checkpoint_dir
 
 RECORD_FEATURES = ["age", "juv_fel_count", "priors_count", "days_b_screening_arrest"]
+# This only guards against an endless loop. A fit that reaches it is reported as not converged.
+MAX_NEWTON_STEPS = 500
 
 
 class LogisticFit(NamedTuple):
-    """The last coefficients, whether they are the only optimum, and rows of step number, mean loss and accuracy."""
+    """The last coefficients, how the search ended, and rows of step number, mean loss and accuracy.
+
+    ``converged`` says that the loss has stopped falling. It also does where the coefficients could grow for ever, so
+    ``is_optimum`` says that they have settled too, and ``is_unique_optimum`` that no others are as good.
+    """
 
     coefficients: np.ndarray
+    converged: bool
+    is_optimum: bool
     is_unique_optimum: bool
     n_rows: int
     history: list[tuple[int, float, float]]
@@ -64,15 +72,17 @@ def likelihood_totals(examples: DataFrame, coefficients: np.ndarray) -> tuple[np
     return scalars, gradient, hessian.reshape(width, width)
 
 
-def fit_by_newton(examples: DataFrame, width: int, max_steps: int = 60) -> LogisticFit:
+def fit_by_newton(examples: DataFrame, width: int, loss_tolerance: float = 0.0) -> LogisticFit:
     """Maximize the likelihood of ``signed`` vectors of the given width, each standing for ``count`` rows.
 
     A step that raises the loss is halved. Directions that the data does not determine, such as that of a constant
-    feature, stay at 0.
+    feature, stay at 0. The search ends when the coefficients settle or, where only the predictions matter, when the
+    next step promises to lower the mean loss by less than ``loss_tolerance``.
     """
     examples.persist()
-    coefficients, step, history, is_unique_optimum = np.zeros(width), np.zeros(width), [], False
-    for _ in range(max_steps):
+    coefficients, step, history, ranks = np.zeros(width), np.zeros(width), [], []
+    converged = is_optimum = False
+    for _ in range(MAX_NEWTON_STEPS):
         (n_rows, n_right, loss), gradient, hessian = likelihood_totals(examples, coefficients + step)
         if not n_rows:
             break
@@ -82,17 +92,24 @@ def fit_by_newton(examples: DataFrame, width: int, max_steps: int = 60) -> Logis
         coefficients = coefficients + step
         history.append((len(history), float(loss / n_rows), float(n_right / n_rows)))
         if n_right == n_rows:
+            converged = True
             break  # The labels are separable: larger coefficients would always be better still.
 
         # With a unit diagonal, the rank reflects dependence between the features and not their sizes.
         scale = np.sqrt(np.where(np.diag(hessian) > 0, np.diag(hessian), 1))
         solution, _, rank, _ = np.linalg.lstsq(hessian / scale / scale[:, None], gradient / scale, rcond=1e-13)
         step = solution / scale
+        ranks.append(rank)
         if np.abs(step).max() <= 1e-7 * max(np.abs(coefficients).max(), 1):
-            coefficients, is_unique_optimum = coefficients + step, bool(rank == width)
+            # A direction that has lost its curvature on the way is one in which the coefficients ran off.
+            coefficients, converged, is_optimum = coefficients + step, True, bool(rank == ranks[0])
+            break
+        if gradient @ step / 2 < loss_tolerance * n_rows:
+            converged = True
             break
     examples.unpersist()
-    return LogisticFit(coefficients, is_unique_optimum, int(n_rows), history)
+    is_unique_optimum = is_optimum and bool(ranks[0] == width)
+    return LogisticFit(coefficients, converged, is_optimum, is_unique_optimum, int(n_rows), history)
 
 
 def logistic_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

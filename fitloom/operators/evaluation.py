@@ -44,27 +44,68 @@ def with_rates(counts: DataFrame) -> DataFrame:
     return counts.withColumns({"n_rows": n_rows, **rates, "tss": rates["tpr"] - rates["fpr"]})
 
 
-def with_odds_gaps(counts: DataFrame, audit: str, group: str) -> DataFrame:
+def with_odds_gaps(counts: DataFrame, audit: str, group: str, skip_empty: bool = True) -> DataFrame:
     """Add the rates and equalized-odds gaps to confusion counts with one row per ``audit`` and ``group``.
 
     ``tpr_gap`` and ``fpr_gap`` are a group's distances from the unweighted mean over its audit's groups, so a
-    small group counts as much as a large one. ``max_tpr_gap`` and ``max_fpr_gap`` are the audit's largest. A
-    group without rows does not enter the mean and has null gaps.
+    small group counts as much as a large one. ``max_tpr_gap`` and ``max_fpr_gap`` are the audit's largest. With
+    ``skip_empty``, a group without rows does not enter the mean and has null gaps.
     """
     ensure_checkpoint_dir(counts.sparkSession)
     rates = with_rates(counts).checkpoint()
 
+    takes_part = (F.col("n_rows") > 0) | F.lit(not skip_empty)
     summaries, gaps = [], {}
     for rate in ("tpr", "fpr"):
         largest = F.greatest(F.max(rate) - F.avg(rate), F.avg(rate) - F.min(rate))
         summaries.append(F.avg(rate).alias(f"mean_{rate}"))
         summaries.append(F.when(largest < 1e-9, 0.0).otherwise(largest).alias(f"max_{rate}_gap"))
-        gap = F.when(F.col("n_rows") > 0, F.abs(F.col(rate) - F.col(f"mean_{rate}")))
+        gap = F.when(takes_part, F.abs(F.col(rate) - F.col(f"mean_{rate}")))
         gaps[f"{rate}_gap"] = F.when(gap < 1e-9, 0.0).otherwise(gap)
-    audits = rates.where(F.col("n_rows") > 0).groupBy(audit).agg(*summaries)
+    audits = rates.where(takes_part).groupBy(audit).agg(*summaries)
     return join_lookup(rates, audits, [audit], group, "left").withColumns(gaps).drop("mean_tpr", "mean_fpr")
 
 
+def evaluate_predictions(
+    spark: SparkSession,
+    predictions: DataFrame,
+    output_dir: str | None = None,
+    truth: str = "label",
+    predicted: str = "predicted",
+    group: str | None = None,
+    truths: DataFrame | None = None,
+    key: str | None = None,
+    model: str = "model",
+) -> DataFrame:
+    """Judge any classifier by its table of predictions: counts, rates, skill and equalized-odds gaps for each group.
+
+    ``truth``, ``predicted`` and ``group`` name columns. Without a ``group``, all rows form the group ``all``. If the
+    predictions lack the truth, it is looked up by ``key`` in ``truths``. The positive class is 1, and the negative one
+    0 or -1. A row with anything else as its truth or prediction is counted in ``n_skipped``.
+    """
+    if truths is not None:
+        predictions = predictions.join(truths.select(key, truth), key, "left")
+
+    actual, forecast = (F.when(F.col(name).isin(-1, 0, 1), F.col(name) == 1) for name in (truth, predicted))
+    group_value = F.col(group).cast("string") if group else F.lit("all")
+    counts = (
+        predictions.groupBy(group_value.alias("group_value"))
+        .agg(
+            F.count_if(actual.isNull() | forecast.isNull()).alias("n_skipped"),
+            *confusion_counts(actual=actual, predicted=forecast),
+        )
+        .withColumn("model", F.lit(model))
+    )
+    report = with_odds_gaps(counts, audit="model", group="group_value", skip_empty=False).select(
+        *("model", "group_value", "n_skipped", *OUTCOMES),
+        *("accuracy", "pos_precision", "tpr", "fpr", "tss", "tpr_gap", "fpr_gap"),
+    )
+
+    if output_dir:
+        report.write.parquet(f"{output_dir}/prediction_metrics")
+    return report
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count reoffending against the High band of both risk ratings. All eight cells appear, even empty ones."""
     screenings = spark.read.parquet(f"{data_dir}/risk_screenings.parquet")

@@ -1,6 +1,6 @@
 """The fairness study: can a risk tool's High band be learned, and does the learned rule treat races alike?
 
-Both jobs read the screenings table or, given ``csv_path``, CSV files with a header and its columns in order.
+The jobs read the screenings table or, given ``csv_path``, CSV files whose header names its columns.
 """
 
 from collections.abc import Sequence
@@ -10,15 +10,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.partitioning import join_lookup
-from fitloom.functions.rules import high_risk_label
+from fitloom.functions.partitioning import is_in_last, join_lookup, sorted_positions
+from fitloom.functions.rules import high_risk_label, is_date_text
 from fitloom.models.linear_svm import dot
 from fitloom.models.logistic import fit_by_newton, minmax_columns
 from fitloom.operators.cleaning import MAX_MISSING_SHARE
-from fitloom.operators.evaluation import OUTCOMES, confusion_counts, with_odds_gaps
+from fitloom.operators.evaluation import OUTCOMES, confusion_counts, evaluate_predictions, with_odds_gaps
 from fitloom.operators.features import apply_codes, find_date_columns, fit_rank_codes, replace_dates
 from fitloom.operators.profiling import pairwise_correlations
 from fitloom.operators.splits import mark_balanced_sample, stratified_holdouts
+from fitloom.sources.csv_files import read_csv_table
 from fitloom.storage import ensure_checkpoint_dir, new_run_dir
 from fitloom.tables import MISSING_TOKENS, RISK_SCREENINGS_SCHEMA
 
@@ -36,6 +37,15 @@ UNINFORMATIVE = [
 # Columns that nearly repeat another one. They are encoded for the correlation report but are not features.
 REDUNDANT = ["age_cat", "is_recid", "decile_score_1", "v_decile_score"]
 
+# A stored model must score later screenings too, so its features are fixed instead of chosen from the data.
+MODEL_NUMBERS = ["age", "juv_fel_count", "priors_count", "days_b_screening_arrest", "decile_score"]
+MODEL_DATES = ["screening_date", "dob", "c_jail_in"]
+MODEL_CATEGORIES = ["sex", "race", "c_charge_degree", "c_charge_desc", "r_charge_degree"]
+MODEL_FEATURES = [*MODEL_NUMBERS, *(f"{name}_{part}" for name in MODEL_DATES for part in ("month", "day"))]
+MODEL_FEATURES += MODEL_CATEGORIES
+# The columns that hold the features' values once the categories are coded.
+MODEL_VALUES = [f"{name}_code" if name in MODEL_CATEGORIES else name for name in MODEL_FEATURES]
+
 
 def encode_screenings(screenings: DataFrame, required: Sequence[str] = ()) -> tuple[DataFrame, list[str], list[str]]:
     """Prune sparse columns and incomplete rows, and turn what is left into numbers.
@@ -80,8 +90,7 @@ def risk_feature_table_job(
     """
     output_dir = output_dir or new_run_dir(spark, "risk_feature_table_job")
     if csv_path:
-        screenings = spark.read.csv(csv_path, RISK_SCREENINGS_SCHEMA, header=True, multiLine=True, escape='"')
-        screenings = screenings.replace(MISSING_TOKENS, None)
+        screenings = read_csv_table(spark, csv_path, RISK_SCREENINGS_SCHEMA).replace(MISSING_TOKENS, None)
     else:
         screenings = spark.read.parquet(f"{data_dir}/risk_screenings.parquet")
 
@@ -105,12 +114,12 @@ def risk_fairness_audit_job(
     """Learn the High band and audit the model's equalized odds by race, on all rows and with races of equal size.
 
     Comparing the two variants shows how much of a gap is due to group sizes. Returns ``audit`` and stores
-    ``absent_races`` that have no test rows, each variant's ``largest_gaps`` and its ``training_history``.
+    ``absent_races`` that have no test rows, each variant's ``largest_gaps`` and its ``training_history``, which also
+    says whether the fit ``converged``.
     """
     output_dir = output_dir or new_run_dir(spark, "risk_fairness_audit_job")
     if csv_path:
-        screenings = spark.read.csv(csv_path, RISK_SCREENINGS_SCHEMA, header=True, multiLine=True, escape='"')
-        screenings = screenings.replace(MISSING_TOKENS, None)
+        screenings = read_csv_table(spark, csv_path, RISK_SCREENINGS_SCHEMA).replace(MISSING_TOKENS, None)
     else:
         screenings = spark.read.parquet(f"{data_dir}/risk_screenings.parquet")
 
@@ -127,8 +136,8 @@ def risk_fairness_audit_job(
         is_test = F.col("split_name") == "test"
         training = split.where(~is_test).select("signed", F.lit(1).alias("count"))
         # Only the predictions matter here, and they settle long before coefficients without an optimum would.
-        fit = fit_by_newton(training, 1 + len(features), max_steps=20)
-        history += [(variant, *step) for step in fit.history]
+        fit = fit_by_newton(training, 1 + len(features), loss_tolerance=1e-10)
+        history += [(variant, *step, fit.converged) for step in fit.history]
 
         predicted = F.when(is_test, sign * dot("signed", F.lit(fit.coefficients)) > 0)
         counts.append(
@@ -151,10 +160,112 @@ def risk_fairness_audit_job(
         *("tpr", "fpr", "tpr_gap", "fpr_gap", "accuracy"),
     )
     absent = gaps.where(F.col("n_rows") == 0).select("variant", "race", "n_screenings")
-    steps = spark.createDataFrame(history, "variant string, step_no int, train_loss double, train_accuracy double")
+    steps = spark.createDataFrame(
+        history, "variant string, step_no int, train_loss double, train_accuracy double, converged boolean"
+    )
 
     audit.write.parquet(f"{output_dir}/audit")
     absent.write.parquet(f"{output_dir}/absent_races")
     variants.write.parquet(f"{output_dir}/largest_gaps")
     steps.write.parquet(f"{output_dir}/training_history")
     return spark.read.parquet(f"{output_dir}/audit")
+
+
+def model_inputs(screenings: DataFrame) -> DataFrame:
+    """``screening_id``, ``label`` and the stored model's features. A date that is not a real one counts as missing."""
+    dates = {name: F.when(is_date_text(F.col(name)), F.col(name)) for name in MODEL_DATES}
+    label = high_risk_label(F.col("score_text")).alias("label")
+    return replace_dates(screenings.withColumns(dates), MODEL_DATES).select("screening_id", label, *MODEL_FEATURES)
+
+
+def fit_risk_model(training: DataFrame) -> DataFrame:
+    """Fit codes, bounds and coefficients on complete ``model_inputs``, and return them as one table.
+
+    Rows with a ``category`` hold its ``code``. The others hold a feature's or the intercept's ``low``, ``high`` and
+    ``coef``, and whether the fit ``converged`` to a finite optimum. If it did not, the coefficients are null.
+    """
+    codes = fit_rank_codes(training, MODEL_CATEGORIES).select("feature", "category", "code").checkpoint()
+    coded = apply_codes(training, codes, MODEL_CATEGORIES, "screening_id")
+    coded = coded.select("label", *(F.col(name).cast("double") for name in MODEL_VALUES)).checkpoint()
+    lows, highs = coded.agg(F.struct(*map(F.min, MODEL_VALUES)), F.struct(*map(F.max, MODEL_VALUES))).first()
+
+    sign = 2.0 * F.col("label") - 1
+    scaled = [
+        F.lit(0.0) if low == high else (F.col(name) - low) / (high - low)
+        for name, low, high in zip(MODEL_VALUES, lows, highs)
+    ]
+    signed = F.array(sign, *(sign * value for value in scaled))
+    fit = fit_by_newton(coded.select(signed.alias("signed"), F.lit(1).alias("count")), 1 + len(scaled))
+
+    terms = zip(["intercept", *MODEL_FEATURES], [None, *lows], [None, *highs], fit.coefficients.tolist())
+    coefficients = training.sparkSession.createDataFrame(
+        [(name, low, high, coef if fit.is_optimum else None, fit.is_optimum) for name, low, high, coef in terms],
+        "feature string, low double, high double, coef double, converged boolean",
+    )
+    return coefficients.unionByName(codes, allowMissingColumns=True)
+
+
+def score_screenings(inputs: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``probability`` and ``predicted`` to ``model_inputs`` from a stored model, or the ``reason`` for neither."""
+    terms = {row.feature: row for row in model.where(F.col("category").isNull()).collect()}
+    log_odds = F.lit(terms["intercept"].coef).cast("double")
+    for name, term in zip(MODEL_VALUES, map(terms.get, MODEL_FEATURES)):
+        if term.converged and term.low < term.high:
+            log_odds += term.coef * (F.col(name) - term.low) / (term.high - term.low)
+    reason = F.coalesce(
+        *(F.when(F.isnull(name), f"missing {name}") for name in MODEL_FEATURES),
+        *(F.when(F.isnull(f"{name}_code"), f"unseen {name}") for name in MODEL_CATEGORIES),
+        F.lit(None if terms["intercept"].converged else "no finite optimum"),
+    )
+    return (
+        apply_codes(inputs, model.where(F.col("category").isNotNull()), MODEL_CATEGORIES, "screening_id")
+        .withColumn("reason", reason)
+        .withColumn("probability", F.when(F.col("reason").isNull(), 1 / (1 + F.exp(-log_odds))))
+        .withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
+    )
+
+
+def risk_model_scoring_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_path: str | None = None,
+    model: DataFrame | None = None,
+) -> DataFrame:
+    """Fit and store a logistic model of the High band, score every screening from the stored copy, and audit it.
+
+    Of the complete, labeled screenings, the last fifth of each label by id is for testing, and the model learns only
+    from the others. Given the ``model`` of an earlier run, nothing is fitted and all of them are tested. Returns
+    ``predictions``, and stores ``risk_model``, the ``unscored_screenings`` with reasons, and a ``test_audit`` by race.
+    """
+    output_dir = output_dir or new_run_dir(spark, "risk_model_scoring_job")
+    if csv_path:
+        screenings = read_csv_table(spark, csv_path, RISK_SCREENINGS_SCHEMA).replace(MISSING_TOKENS, None)
+    else:
+        screenings = spark.read.parquet(f"{data_dir}/risk_screenings.parquet")
+
+    inputs = model_inputs(screenings)
+    complete = sorted_positions(inputs.dropna().select("screening_id", "label"), ["screening_id"], by=["label"])
+    split_name = F.when(is_in_last(20 if model is None else 100), "test").otherwise("train")
+    inputs = (
+        inputs.join(complete.select("screening_id", split_name.alias("split_name")), "screening_id", "left")
+        .fillna("unused", ["split_name"])
+        .checkpoint()
+    )
+    if model is None:
+        fit_risk_model(inputs.where(F.col("split_name") == "train")).write.parquet(f"{output_dir}/risk_model")
+        model = spark.read.parquet(f"{output_dir}/risk_model")
+
+    scored = score_screenings(inputs, model)
+    columns = ["screening_id", "split_name", "label", "probability", "predicted"]
+    scored.select(*columns, "race", "reason").write.parquet(f"{output_dir}/predictions")
+    predictions = spark.read.parquet(f"{output_dir}/predictions")
+
+    tested = predictions.where(F.col("split_name") == "test")
+    test_accuracy = tested.agg(F.avg((F.col("predicted") == F.col("label")).cast("double"))).scalar()
+    audit = evaluate_predictions(spark, tested, group="race").drop("model").withColumnRenamed("group_value", "race")
+    unscored = predictions.where(F.col("reason").isNotNull()).select("screening_id", "reason")
+
+    audit.withColumn("test_accuracy", test_accuracy).write.parquet(f"{output_dir}/test_audit")
+    unscored.write.parquet(f"{output_dir}/unscored_screenings")
+    return predictions.select(*columns)
