@@ -15,6 +15,7 @@ from fitloom.tables import PICTURE_SIDE, SAMPLE_ARRAYS
 
 DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_PATTERN = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+MAGNITUDE_PATTERN = r"\A([ABCMX])([0-9]+(?:\.[0-9]+)?)\z"
 
 
 def finite_or_null(value: Column) -> Column:
@@ -63,6 +64,12 @@ def is_date_text(text: Column, allow_time: bool = True) -> Column:
     return F.when(text.isNotNull(), text.rlike(pattern) & text.substr(1, 10).try_cast("date").isNotNull())
 
 
+def is_major_flare(magnitude: Column) -> Column:
+    """Whether a magnitude such as ``M2.4`` is above M1.0, in any case and padding; null if it cannot be read."""
+    letter, number = (F.regexp_extract(F.upper(F.trim(magnitude)), MAGNITUDE_PATTERN, group) for group in (1, 2))
+    return F.when(letter != "", (letter == "X") | ((letter == "M") & (number.try_cast("double") > 1.0)))
+
+
 def high_risk_label(band: Column) -> Column:
     """1 for the High risk band, 0 for Low and Medium, and null for any other spelling."""
     return F.when(band == "High", 1).when(band.isin("Low", "Medium"), 0)

@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from functools import reduce
-from itertools import batched, count, islice
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.linalg import minibatches, sum_over_partitions, to_matrix
-from fitloom.functions.partitioning import is_in_last, sorted_positions
+from fitloom.functions.partitioning import is_in_last, join_lookup, sorted_positions
 from fitloom.functions.rules import all_finite, malignancy_sign
 from fitloom.models.regression import read_coefficients
 from fitloom.operators.evaluation import with_rates
@@ -30,12 +30,13 @@ from fitloom.tables import TUMOUR_FEATURES
 
 TERMS = [*TUMOUR_FEATURES, "bias"]
 PENALTY = 0.01
-# Training stops early once validation loss has improved by at most MIN_GAIN this many steps in a row.
+# By default, training stops early once validation loss has improved by at most MIN_GAIN this many steps in a row.
 PATIENCE, MIN_GAIN = 5, 0.01
 TARGET_ACCURACY = 0.9
 # The active-learning strategies, and the sign that makes the case to label next sort first by loss.
 STRATEGIES = {"smallest": 1, "largest": -1}
-MAX_MODELS = 1000
+# Every task holds this many models at a time.
+MODELS_PER_PASS = 1000
 # A top-k sends k rows of every partition to one task. Beyond this many, the rows are ranked in parallel.
 MAX_TOP_K_ROWS = 30_000
 
@@ -98,9 +99,10 @@ def linear_svm_predict(
 
 
 def hinge_loss(spark: SparkSession, data_dir: str, models: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Margin violations and mean hinge loss, with and without the penalty, of many models in one pass.
+    """Margin violations and mean hinge loss, with and without the penalty, of any number of models.
 
-    ``models`` has a row per ``model_no`` and ``term`` with its ``weight``; a term left out weighs 0.
+    ``models`` has a row per ``model_no`` and ``term`` with its ``weight``; a term left out weighs 0. The models are
+    scored in blocks of about ``MODELS_PER_PASS``, at one pass over the cases each.
     """
     cases = labeled_cases(spark.read.parquet(f"{data_dir}/tumour_cases.parquet"))
 
@@ -112,13 +114,16 @@ def hinge_loss(spark: SparkSession, data_dir: str, models: DataFrame, output_dir
         .select("model_no", F.transform(F.lit(TERMS), lambda term: F.nvl(F.col("by_term")[term], F.lit(0.0))))
         .toDF("model_no", "weights")
     )
-    if vectors.count() > MAX_MODELS:
-        raise ValueError(f"Every task holds all models, so score at most {MAX_MODELS} of them per run.")
-
+    n_blocks = max(math.ceil(vectors.count() / MODELS_PER_PASS), 1)
+    signed = cases.select(z_scored(cases, F.col("label")).alias("signed"))
+
+    margins = []
+    for block_no in range(n_blocks):
+        block = vectors.where(F.pmod(F.xxhash64("model_no"), F.lit(n_blocks)) == block_no)
+        pairs = signed.select("signed", F.inline(block.agg(F.collect_list(F.struct("model_no", "weights"))).scalar()))
+        margins.append(pairs.select("model_no", dot("signed", "weights").alias("margin")))
     losses = (
-        cases.select(z_scored(cases, F.col("label")).alias("signed"))
-        .select("signed", F.inline(vectors.agg(F.collect_list(F.struct("model_no", "weights"))).scalar()))
-        .select("model_no", dot("signed", "weights").alias("margin"))
+        reduce(DataFrame.union, margins)
         .groupBy("model_no")
         .agg(
             F.count("*").alias("n_rows"),
@@ -182,10 +187,16 @@ def svm_fit_early_stop(
     c_value: float = 5.0,
     rate: float = 0.002,
     max_steps: int = 200,
+    penalty: float = PENALTY,
+    patience: int = PATIENCE,
+    min_gain: float = MIN_GAIN,
+    window: int = 1,
 ) -> DataFrame:
     """Train by full-batch subgradient steps until the validation loss stalls, and return every step taken.
 
-    The last fifth of each diagnosis by id validates, and has no influence on the scaling or the weights.
+    A step stalls if its validation loss is at most ``min_gain`` below that of ``window`` steps earlier, and training
+    stops after ``patience`` stalls in a row. The last fifth of each diagnosis by id validates, and has no influence on
+    the scaling or the weights.
     """
     cases = labeled_cases(spark.read.parquet(f"{data_dir}/tumour_cases.parquet"))
 
@@ -197,12 +208,11 @@ def svm_fit_early_stop(
     # One pass gives both the losses after a step and the direction of the next one.
     weights, steps, n_stalls = np.zeros(len(TERMS)), [], 0
     result = evaluate(vectors, 2, weights[None])
-    while result.n_rows[0, 0] and len(steps) < max_steps and n_stalls < PATIENCE:
-        previous_loss = result.loss[1, 0]
-        weights = weights + rate * (c_value * result.pull[0, 0] - PENALTY * weights)
+    while result.n_rows[0, 0] and len(steps) < max_steps and n_stalls < patience:
+        weights = weights + rate * (c_value * result.pull[0, 0] - penalty * weights)
         result = evaluate(vectors, 2, weights[None])
         train_loss, valid_loss = result.loss[:, 0].tolist()
-        n_stalls = n_stalls + 1 if steps and valid_loss >= previous_loss - MIN_GAIN else 0
+        n_stalls = n_stalls + 1 if len(steps) >= window and valid_loss >= steps[-window][3] - min_gain else 0
         steps.append((len(steps) + 1, weights.tolist(), train_loss, valid_loss, n_stalls))
     vectors.unpersist()
     history = spark.createDataFrame(
@@ -227,23 +237,23 @@ class Training(NamedTuple):
     losses: list[tuple[int, float, float]]
 
 
-def hinge_step(c_value: float, rate: float) -> StepRule:
+def hinge_step(c_value: float, rate: float, penalty: float = PENALTY) -> StepRule:
     """The subgradient step that turns weights and a batch of signed vectors into new weights."""
 
     def step(weights: np.ndarray, batch: np.ndarray) -> np.ndarray:
         pull = (batch @ weights < 1) @ batch / len(batch)
-        return weights + rate * (c_value * pull - PENALTY * weights)
+        return weights + rate * (c_value * pull - penalty * weights)
 
     return step
 
 
-def deal_into_shards(rows: DataFrame, key: str, n_rows: int, seed: int) -> tuple[DataFrame, int]:
+def deal_into_shards(rows: DataFrame, key: str, n_rows: int, seed: int, n_shards: int = 0) -> tuple[DataFrame, int]:
     """Deal rows at random into one partition per shard, and say how many shards there are.
 
-    More shards finish sooner and longer shards learn more, so both grow with the root of the row count. Neither
-    depends on the cluster, so nor does the result.
+    More shards finish sooner and longer shards learn more, so unless ``n_shards`` is given, both grow with the root
+    of the row count. Neither depends on the cluster, so nor does the result.
     """
-    n_shards = max(math.ceil(math.sqrt(n_rows) / 20), 1)
+    n_shards = n_shards or max(math.ceil(math.sqrt(n_rows) / 20), 1)
     shard = F.pmod(F.xxhash64(F.lit(f"shards:{seed}"), key), F.lit(n_shards)).cast("int")
     return rows.repartitionById(n_shards, shard), n_shards
 
@@ -277,8 +287,56 @@ def sgd_epoch(
     return sums[:, :-1] / sums[:, -1:] if sums[0, -1] else np.tile(start, (len(marks), 1))
 
 
+def sgd_stretches(
+    shards: DataFrame, key: str, start: np.ndarray, step: StepRule, batch_size: int, seed: str, n_steps: int = 100
+) -> Iterator[np.ndarray]:
+    """The same epoch as ``sgd_epoch`` in stretches of ``n_steps``, each run only when it is asked for.
+
+    Yields the shards' average weights after every step of a stretch. The shards are shuffled once, and each goes on
+    from its own weights, so a stretch costs only its own rows.
+    """
+    ordered = (
+        shards.sortWithinPartitions(F.xxhash64(F.lit(seed), key), key)
+        .select("signed", F.spark_partition_id().alias("shard"))
+        # The lower 33 bits of this id count the rows of a partition.
+        .withColumn("place", F.monotonically_increasing_id() % 2**33)
+        .persist()
+    )
+    carried: dict[int, np.ndarray] = {}
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            shard = batches[0]["shard"][0].as_py()
+            path = [carried.get(shard, start)]
+            for batch in minibatches((to_matrix(batch["signed"]) for batch in batches), batch_size):
+                path.append(step(path[-1], batch))
+            yield pa.record_batch({"shard": [shard], "end": [path[-1]], "moves": [np.diff(path, axis=0).ravel()]})
+
+    ensure_checkpoint_dir(shards.sparkSession)
+    average = start
+    try:
+        for first in count(0, n_steps * batch_size):
+            rows = ordered.where(F.col("place").between(first, first + n_steps * batch_size - 1))
+            paths = rows.mapInArrow(descend, "shard long, end array<double>, moves array<double>").checkpoint()
+            moves = paths.select(F.posexplode("moves")).groupBy("pos").agg(F.sum("col")).toArrow().sort_by("pos")
+            if not len(moves):
+                return
+            carried.update((shard, np.array(end)) for shard, end in paths.select("shard", "end").collect())
+            stretch = average + moves[1].to_numpy().reshape(-1, len(start)).cumsum(axis=0) / len(carried)
+            yield stretch
+            average = stretch[-1]
+    finally:
+        ordered.unpersist()
+
+
 def train_stochastic(
-    cases: DataFrame, c_value: float, rate: float, batch_size: int, epochs: int, stop_early: bool = False, seed: int = 0
+    cases: DataFrame,
+    step: StepRule,
+    batch_size: int,
+    epochs: int,
+    stop_early: bool = False,
+    seed: int = 0,
+    n_shards: int = 0,
 ) -> Training:
     """Train on the ``cases`` that are flagged ``trains``; the others only measure the validation loss.
 
@@ -286,27 +344,27 @@ def train_stochastic(
     a hundred steps to a pass, and the weights are those of the step at which patience ran out.
     """
     n_train = cases.where(F.col("trains")).count()
-    shards, n_shards = deal_into_shards(cases.select("case_id", "signed", "trains"), "case_id", n_train, seed)
+    shards, n_shards = deal_into_shards(cases.select("case_id", "signed", "trains"), "case_id", n_train, seed, n_shards)
     shards.persist()
     training = shards.where(F.col("trains"))
     both_sets = shards.select("signed", F.array("trains", ~F.col("trains")).alias("in_set"))
 
     epoch_steps = math.ceil(n_train / n_shards / batch_size)
-    if stop_early:
-        recorded = range(1, epoch_steps + 1)
-    else:
-        recorded = sorted({math.ceil(epoch_steps * tenth / 10) for tenth in range(1, 11)})
+    tenths = sorted({math.ceil(epoch_steps * tenth / 10) for tenth in range(1, 11)})
 
     def snapshots(start: np.ndarray) -> Iterator[tuple[np.ndarray, int, float, float]]:
         """The weights, step number and both losses of each recorded step. No pass runs before it is needed."""
         for epoch in range(epochs if n_train else 0):
-            for steps in batched(recorded, 100):
+            order = f"epoch {epoch}:{seed}"
+            if stop_early:
+                paths, steps = sgd_stretches(training, "case_id", start, step, batch_size, order), count(1)
+            else:
                 # Shards differ a little in length, so the last mark lets each one finish.
-                marks = [step if step < epoch_steps else None for step in steps]
-                order = f"epoch {epoch}:{seed}"
-                path = sgd_epoch(training, "case_id", start, hinge_step(c_value, rate), batch_size, marks, order)
+                marks = [*tenths[:-1], None]
+                paths, steps = [sgd_epoch(training, "case_id", start, step, batch_size, marks, order)], iter(tenths)
+            for path in paths:
                 train_losses, valid_losses = evaluate(both_sets, 2, path).loss.tolist()
-                yield from zip(path, (epoch * epoch_steps + step for step in steps), train_losses, valid_losses)
+                yield from zip(path, (epoch * epoch_steps + no for no in steps), train_losses, valid_losses)
             start = path[-1]
 
     start = np.random.default_rng(seed).uniform(-0.1, 0.1, len(TERMS))
@@ -329,8 +387,10 @@ def linear_svm_fit(
     batch_size: int = 16,
     epochs: int = 2,
     seed: int = 0,
+    penalty: float = PENALTY,
+    n_shards: int = 0,
 ) -> DataFrame:
-    """Train on all usable cases by mini-batch subgradient steps.
+    """Train on all usable cases by mini-batch subgradient steps, in ``n_shards`` or, for 0, as many as suit them.
 
     Stores ``training_losses`` and returns ``svm_model``: the weights, with their loss and accuracy on all cases.
     """
@@ -339,7 +399,8 @@ def linear_svm_fit(
 
     signed = z_scored(cases, F.col("label"))
     vectors = cases.select("case_id", signed.alias("signed"), F.lit(True).alias("trains")).persist()
-    trained = train_stochastic(vectors, c_value, rate, batch_size, epochs, seed=seed)
+    step = hinge_step(c_value, rate, penalty)
+    trained = train_stochastic(vectors, step, batch_size, epochs, seed=seed, n_shards=n_shards)
     result = evaluate(vectors.select("signed", F.array("trains").alias("in_set")), 1, trained.weights[None])
     vectors.unpersist()
 
@@ -526,43 +587,65 @@ def active_learning_curve(
 
 
 def train_active(
-    cases: DataFrame, strategy: str = "smallest", target: float = TARGET_ACCURACY, growth: int = 2, seed: int = 0
+    cases: DataFrame,
+    strategy: str = "smallest",
+    target: float = TARGET_ACCURACY,
+    growth: int = 1,
+    min_additions: int = 0,
+    seed: int = 0,
+    n_shards: int = 0,
 ) -> tuple[Training, DataFrame]:
     """Label a stratified fifth of the cases flagged ``trains``, then more until validation accuracy is ``target``.
 
-    Every round retrains afresh. The first addition is one case and each later one is ``growth`` times as large,
-    so even a pool that never reaches the target is used up in a few dozen rounds; ``growth=1`` adds single cases.
-    Returns the last training and a table of every round's labeled cases and validation metrics.
+    Every round adds one case and retrains afresh. If the target may be out of reach on a large pool, a ``growth`` of
+    2 doubles each addition instead, which uses up any pool in a few dozen rounds. Returns the last training, and for
+    every round its labeled cases, its validation metrics and the case that it picked first, with its loss.
     """
     spark, trains = cases.sparkSession, F.col("trains")
     ensure_checkpoint_dir(spark)
     seeded = stratified_holdouts(cases.where(trains), "case_id", "label", [-1, 1], {"seed": Fraction(1, 5)}, seed)
-    candidates = seeded.select("case_id", "signed", "trains", (F.col("split_name") == "seed").alias("is_labeled"))
+    candidates = seeded.select("case_id", "signed", "trains", (F.col("split_name") == "seed").alias("is_seed"))
+    candidates = candidates.checkpoint()
+    n_labeled, n_candidates = candidates.agg(F.count_if("is_seed"), F.count("*")).first()
     validation = cases.where(~trains)
     by_class = validation.select("signed", F.array(F.col("label") > 0, F.col("label") < 0).alias("in_set"))
 
-    is_labeled, rounds = F.col("is_labeled"), []
+    # The vectors are stored once. All that changes between rounds is the table of the ids added so far.
+    added = candidates.select("case_id", F.lit(True).alias("is_added")).limit(0)
+    marked, rounds = candidates.withColumn("is_added", F.lit(False)), []
+    is_labeled = F.col("is_seed") | F.col("is_added").eqNullSafe(True)
     for round_no in count():
-        candidates = candidates.checkpoint()
-        n_labeled, n_pool = candidates.agg(F.count_if(is_labeled), F.count_if(~is_labeled)).first()
-        in_use = candidates.where(is_labeled).unionByName(validation, allowMissingColumns=True)
-        trained = train_stochastic(in_use, c_value=1.0, rate=0.001, batch_size=1, epochs=1, seed=seed)
+        in_use = marked.where(is_labeled).unionByName(validation, allowMissingColumns=True)
+        trained = train_stochastic(in_use, hinge_step(1.0, 0.001), batch_size=1, epochs=1, seed=seed, n_shards=n_shards)
 
         result = evaluate(by_class, 2, trained.weights[None])
         n_pos, n_neg = result.n_rows[:, 0].tolist()
         tp, fp = int(result.n_right[0, 0]), int(result.n_wrong[1, 0])
-        rounds.append((round_no, n_labeled, tp, fp, n_pos - tp, n_neg - fp))
-        if not n_pool or result.n_right.sum() / max(n_pos + n_neg, 1) >= target:
+        outcome = (round_no, n_labeled, tp, fp, n_pos - tp, n_neg - fp)
+        is_good = result.n_right.sum() / max(n_pos + n_neg, 1) >= target
+        if n_labeled == n_candidates or (is_good and round_no >= min_additions):
+            rounds.append((*outcome, None, None))
             break
-        priority = labeling_priority(trained.weights, strategy)
-        is_next = first_in_line(candidates.where(~is_labeled), priority, growth**round_no)
-        candidates = candidates.withColumn("is_labeled", is_labeled | is_next)
 
-    counts = spark.createDataFrame(rounds, "round_no int, n_labeled bigint, tp bigint, fp bigint, fn bigint, tn bigint")
+        pool, priority = marked.where(~is_labeled), labeling_priority(trained.weights, strategy)
+        n_picks = min(growth**round_no, n_candidates - n_labeled)
+        picks = pool.where(first_in_line(pool, priority, n_picks)).select(priority.alias("priority"), "case_id")
+        picks = picks.checkpoint()
+        first = picks.orderBy("priority", "case_id").first()
+        rounds.append((*outcome, first.case_id, abs(first.priority)))
+        added = added.union(picks.select("case_id", F.lit(True))).hint("rebalance").checkpoint()
+        marked, n_labeled = join_lookup(candidates, added, ["case_id"], "case_id", "left"), n_labeled + n_picks
+
+    counts = spark.createDataFrame(
+        rounds,
+        """round_no int, n_labeled bigint, tp bigint, fp bigint, fn bigint, tn bigint, picked_case_id bigint,
+        picked_loss double""",
+    )
+    quality = ["n_valid", "accuracy", "pos_precision", "pos_recall"]
     metrics = (
         with_rates(counts.where(F.col("n_labeled") > 0))
         .withColumnsRenamed({"n_rows": "n_valid", "tpr": "pos_recall"})
-        .select("round_no", "n_labeled", "n_valid", "accuracy", "pos_precision", "pos_recall")
+        .select("round_no", "n_labeled", *quality, "picked_case_id", "picked_loss")
     )
     return trained, metrics
 
@@ -573,12 +656,15 @@ def active_learning(
     output_dir: str | None = None,
     strategy: str = "smallest",
     target: float = TARGET_ACCURACY,
-    growth: int = 2,
+    growth: int = 1,
+    min_additions: int = 2,
     seed: int = 0,
+    n_shards: int = 0,
 ) -> DataFrame:
-    """Find how many labels it takes to reach a validation accuracy.
+    """Find how many labels it takes to reach a validation accuracy, labeling one more case in each round.
 
-    Stores the final ``svm_model`` and returns ``active_rounds``, one row per round until ``target`` is met.
+    Stores the final ``svm_model`` and returns ``active_rounds``, one row per round until ``target`` is met. The
+    first ``min_additions`` are made in any case, to show what the strategy picks and whether that still helps.
     """
     output_dir = output_dir or new_run_dir(spark, "active_learning")
     cases = labeled_cases(spark.read.parquet(f"{data_dir}/tumour_cases.parquet"))
@@ -588,7 +674,7 @@ def active_learning(
     cases = cases.withColumn("trains", F.col("split_name") == "train").checkpoint()
     signed = z_scored(cases.where(F.col("trains")), F.col("label"))
     vectors = cases.select("case_id", "label", "trains", signed.alias("signed"))
-    trained, rounds = train_active(vectors, strategy, target, growth, seed)
+    trained, rounds = train_active(vectors, strategy, target, growth, min_additions, seed, n_shards)
     model = spark.createDataFrame(zip(TERMS, trained.weights.tolist()), "term string, weight double")
 
     model.write.parquet(f"{output_dir}/svm_model")

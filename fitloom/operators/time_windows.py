@@ -4,21 +4,23 @@ Joining flares to the readings in their windows would produce flares x readings
 times of interest are merged into the readings' timeline and pick their answers off running aggregates, so the work
 is a sort whatever the windows hold.
 
-A busy region's timeline is cut into minutes that are processed in parallel. Each minute gets an extra row that
-carries the summary of the minutes before it, and the running aggregate simply continues from there.
+A busy region's timeline is cut into slices that are processed in parallel, and the busier it is, the shorter they are.
+Each slice gets an extra row that carries the summary of the slices before it, and the running aggregate simply
+continues from there.
 
 Features depend only on a flare's region and peak time. They are computed once for each such peak, and joined back
 to the flares at the end. A table of ``peaks`` holds these two columns, distinct and without nulls.
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.partitioning import hot_key_pieces, salted_join
-from fitloom.functions.rules import finite_or_null, is_finite_array
+from fitloom.functions.rules import finite_or_null, is_complete_sample, is_finite_array, is_major_flare
 from fitloom.storage import ensure_checkpoint_dir, new_run_dir
 from fitloom.tables import READING_MEASURES, SAMPLE_ARRAYS
 
@@ -26,7 +28,9 @@ from fitloom.tables import READING_MEASURES, SAMPLE_ARRAYS
 LEAD_HOURS = 24
 EARLIER_HOURS = [48, 42, 36, 30]
 PEAK = ["region_id", "peak_time"]
-MAGNITUDE_PATTERN = r"\A([ABCMX])([0-9]+(?:\.[0-9]+)?)\z"
+# Forecasts are issued this many hours apart. Every hour that a feature looks back to is a multiple of it.
+ISSUE_HOURS = 6
+SLICES_PER_PIECE = 16
 
 
 def finite_readings(readings: DataFrame) -> DataFrame:
@@ -39,20 +43,24 @@ def finite_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def find_busy_regions(*feeds: DataFrame) -> Column | None:
-    """A test for the regions that have too many rows in the feeds for one task, or None if there are none."""
-    regions = reduce(DataFrame.union, (feed.select("region_id") for feed in feeds))
-    pieces = hot_key_pieces(regions.dropna(), ["region_id"])
-    return None if pieces is None else F.col("region_id").isNotNull() & (pieces > 1)
+def busy_region_slices(*feeds: DataFrame) -> Column | None:
+    """The slice of a row's ``time`` if its region has too many rows in the feeds for one task, and null otherwise.
 
-
-def _timeline_slice(is_busy: Column | None) -> Column:
-    """The piece of its region's timeline that a row belongs to: its minute in a busy region, and otherwise 0."""
-    minute = (F.unix_date(F.to_date("time")).cast("bigint") * 24 + F.hour("time")) * 60 + F.minute("time")
-    return F.lit(0) if is_busy is None else F.when(is_busy, minute).otherwise(0)
-
-
-def values_before_peak(peaks: DataFrame, readings: DataFrame, is_busy: Column | None) -> DataFrame:
+    Returns None if no region is that busy. The time that the busy regions' rows span is cut into many more slices
+    than a region needs tasks, so that bursts spread too.
+    """
+    rows = reduce(DataFrame.union, (feed.select("region_id", "time") for feed in feeds)).dropna()
+    pieces = hot_key_pieces(rows, ["region_id"])
+    if pieces is None:
+        return None
+    micros = F.timestamp_diff("microsecond", F.lit("1970-01-01").cast("timestamp_ntz"), "time")
+    # The middle half of the rows gives the pace, so that a stray date does not stretch the slices.
+    early, late = rows.where(pieces > 1).agg(F.percentile_approx(micros, [0.25, 0.75], 100)).first()[0]
+    width = F.ceil((late - early + 1) / (SLICES_PER_PIECE * pieces))
+    return F.when(F.col("region_id").isNotNull() & (pieces > 1), F.call_function("div", micros, width))
+
+
+def values_before_peak(peaks: DataFrame, readings: DataFrame, slices: Column | None) -> DataFrame:
     """Per peak, the arrays ``at_24h`` to ``at_48h``: each measure's latest finite value that many hours before.
 
     ``readings`` comes from ``finite_readings``. Among readings of the same instant the greatest ``reading_id`` wins.
@@ -64,14 +72,15 @@ def values_before_peak(peaks: DataFrame, readings: DataFrame, is_busy: Column |
     def latest_by(order: str) -> list[Column]:
         return [F.max_by(name, F.when(F.isnotnull(name), F.col(order))).alias(name) for name in READING_MEASURES]
 
-    if is_busy is not None:
-        instants = readings.where(is_busy).groupBy("region_id", "time").agg(*latest_by("reading_id"))
-        readings = readings.where(~is_busy).unionByName(instants, allowMissingColumns=True)
-    timeline = readings.unionByName(lookups, allowMissingColumns=True).withColumn("slice", _timeline_slice(is_busy))
-    if is_busy is not None:
-        minutes = timeline.where(is_busy).groupBy("region_id", "slice")
+    if slices is not None:
+        instants = readings.where(slices.isNotNull()).groupBy("region_id", "time").agg(*latest_by("reading_id"))
+        readings = readings.where(slices.isNull()).unionByName(instants, allowMissingColumns=True)
+    timeline = readings.unionByName(lookups, allowMissingColumns=True)
+    timeline = timeline.withColumn("slice", F.lit(0) if slices is None else slices)
+    if slices is not None:
+        summaries = timeline.where(slices.isNotNull()).groupBy("region_id", "slice")
         earlier = Window.partitionBy("region_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-        carried = minutes.agg(*latest_by("time")).select(
+        carried = summaries.agg(*latest_by("time")).select(
             "region_id", "slice", *(F.last(name, True).over(earlier).alias(name) for name in READING_MEASURES)
         )
         timeline = timeline.unionByName(carried, allowMissingColumns=True)
@@ -92,7 +101,7 @@ def values_before_peak(peaks: DataFrame, readings: DataFrame, is_busy: Column |
 
 
 def trailing_totals(
-    peaks: DataFrame, facts: DataFrame, merges: dict[str, Callable[[str], Column]], is_busy: Column | None
+    peaks: DataFrame, facts: DataFrame, merges: dict[str, Callable[[str], Column]], slices: Column | None
 ) -> DataFrame:
     """Per peak, aggregate its region's ``facts`` from 48 to 24 hours before, both ends included.
 
@@ -110,19 +119,21 @@ def trailing_totals(
     merged = {name: merge(name) for name, merge in merges.items()}
     totals = [total.alias(name) for name, total in merged.items()]
 
-    if is_busy is not None:
-        facts = facts.where(~is_busy).unionByName(facts.where(is_busy).groupBy("region_id", "time").agg(*totals))
+    if slices is not None:
+        instants = facts.where(slices.isNotNull()).groupBy("region_id", "time").agg(*totals)
+        facts = facts.where(slices.isNull()).unionByName(instants)
     timeline = (
         facts.withColumn("role", F.lit(fact))
         .unionByName(ends, allowMissingColumns=True)
-        .withColumns({"day": F.to_date("time"), "slice": _timeline_slice(is_busy), "carried_side": F.lit(0)})
+        .withColumns({"day": F.to_date("time"), "carried_side": F.lit(0)})
+        .withColumn("slice", F.lit(0) if slices is None else slices)
     )
-    if is_busy is not None:
-        minutes = timeline.where(is_busy).groupBy("region_id", "day", "slice").agg(*totals)
-        # What the day's earlier minutes hold goes before a minute's own rows, and what the later ones hold after.
+    if slices is not None:
+        summaries = timeline.where(slices.isNotNull()).groupBy("region_id", "day", "slice").agg(*totals)
+        # What the day's earlier slices hold goes before a slice's own rows, and what the later ones hold after.
         for side, order in ((-1, F.asc("slice")), (1, F.desc("slice"))):
             others = Window.partitionBy("region_id", "day").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-            carried = minutes.withColumns({name: total.over(others) for name, total in merged.items()})
+            carried = summaries.withColumns({name: total.over(others) for name, total in merged.items()})
             timeline = timeline.unionByName(carried.withColumn("carried_side", F.lit(side)), allowMissingColumns=True)
 
     order = ["carried_side", "time", "role"]
@@ -136,7 +147,7 @@ def trailing_totals(
 
 
 def trailing_extremes(
-    peaks: DataFrame, readings: DataFrame, is_busy: Column | None, count_values: bool = False
+    peaks: DataFrame, readings: DataFrame, slices: Column | None, count_values: bool = False
 ) -> DataFrame:
     """Per peak, ``n_readings`` in its window and the arrays ``lows`` and ``highs`` of the measures.
 
@@ -150,7 +161,7 @@ def trailing_extremes(
         if count_values:
             values[f"counts_{name}"], merges[f"counts_{name}"] = value.isNotNull().cast("int"), F.sum
     arrays = ["lows", "highs", "counts"] if count_values else ["lows", "highs"]
-    return trailing_totals(peaks, readings.withColumns(values), merges, is_busy).select(
+    return trailing_totals(peaks, readings.withColumns(values), merges, slices).select(
         *PEAK,
         "n_readings",
         *(F.array(*(f"{array}_{name}" for name in READING_MEASURES)).alias(array) for array in arrays),
@@ -163,31 +174,85 @@ def feature_blocks(peaks: DataFrame, readings: DataFrame, activity: DataFrame) -
     ``readings`` comes from ``finite_readings``, and ``activity`` has a ``region_id``, a ``time`` and a ``score``.
     Building training samples and live forecasts both go through here, so the two cannot drift apart.
     """
-    is_busy = find_busy_regions(readings, activity)
+    slices = busy_region_slices(readings, activity)
 
     def changes(value: Column, place: Column) -> Column:
         return F.array(*(value - F.col(f"at_{hours}h")[place] for hours in EARLIER_HOURS))
 
     latest = f"at_{LEAD_HOURS}h"
-    main = values_before_peak(peaks, readings, is_busy).select(
+    main = values_before_peak(peaks, readings, slices).select(
         *PEAK, F.concat(latest, F.flatten(F.transform(latest, changes))).alias("main_timechange")
     )
-    history = trailing_totals(peaks, activity, {"score": F.sum}, is_busy).select(
+    history = trailing_totals(peaks, activity, {"score": F.sum}, slices).select(
         *PEAK, F.array(F.coalesce("score", F.lit(0.0))).alias("historical")
     )
-    ranges = trailing_extremes(peaks, readings, is_busy).select(
+    ranges = trailing_extremes(peaks, readings, slices).select(
         *PEAK, F.zip_with("highs", "lows", lambda high, low: high - low).alias("maxmin")
     )
     return main.join(history, PEAK).join(ranges, PEAK)
 
 
+def next_issue_time(time: Column) -> Column:
+    """The first time at or after ``time`` at which forecasts are issued."""
+    hours = F.hour(time) - F.hour(time) % ISSUE_HOURS
+    previous = F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=hours)
+    return F.when(time == previous, previous).otherwise(previous + timedelta(hours=ISSUE_HOURS))
+
+
+def summarize_slots(readings: DataFrame) -> DataFrame:
+    """Reduce ``finite_readings`` to one row per region and slot between issue times, keeping all that features need.
+
+    A slot has the arrays ``lows`` and ``highs``, and in ``latest`` each measure's last ``value`` with its ``time``
+    and ``reading_id``. It is stamped with the ``time`` of its middle. Readings exactly at an issue time form a slot
+    of their own, because feature windows include both of their ends.
+    """
+    issue = next_issue_time(F.col("time"))
+    slot = F.when(F.col("time") == issue, issue).otherwise(issue - timedelta(hours=ISSUE_HOURS / 2))
+    stamped = [
+        F.when(F.isnotnull(name), F.struct("time", "reading_id", F.col(name).alias("value")))
+        for name in READING_MEASURES
+    ]
+    return (
+        readings.groupBy("region_id", slot.alias("slot"))
+        .agg(
+            F.array(*map(F.min, READING_MEASURES)).alias("lows"),
+            F.array(*map(F.max, READING_MEASURES)).alias("highs"),
+            F.array(*map(F.max, stamped)).alias("latest"),
+        )
+        .withColumnRenamed("slot", "time")
+    )
+
+
+def forecast_features(moments: DataFrame, slots: DataFrame, activity: DataFrame) -> DataFrame:
+    """The 109 ``features`` of each distinct ``region_id`` and ``issued_at`` in ``moments`` that has them all.
+
+    They are exactly those that a flare peaking 24 hours later would get as a training sample. ``slots`` comes from
+    ``summarize_slots``, and ``activity`` is as for ``feature_blocks``.
+    """
+    lead = timedelta(hours=LEAD_HOURS)
+    peaks = moments.select("region_id", (F.col("issued_at") + lead).alias("peak_time"))
+    # A slot acts as three readings. The one with the latest values has the greatest id, so it wins the lookups.
+    readings = slots.select(
+        "region_id", "time", F.posexplode(F.array("lows", "highs", "latest.value")).alias("reading_id", "values")
+    )
+    readings = readings.withColumns({name: F.get("values", no) for no, name in enumerate(READING_MEASURES)})
+    return (
+        feature_blocks(peaks, readings.drop("values"), activity)
+        .where(is_complete_sample())
+        .withColumn("issued_at", F.col("peak_time") - lead)
+        .select("region_id", "issued_at", F.concat(*SAMPLE_ARRAYS).alias("features"))
+    )
+
+
 def lagged_change_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """For every flare and measure, the value a day before the peak and its change since 48, 42, 36 and 30 hours."""
     flares = spark.read.parquet(f"{data_dir}/flare_events.parquet").dropDuplicates(["flare_id"])
     readings = spark.read.parquet(f"{data_dir}/region_readings.parquet")
 
     peaks = flares.select(*PEAK).dropna().distinct()
-    values = values_before_peak(peaks, finite_readings(readings), find_busy_regions(readings, flares))
+    readings = finite_readings(readings)
+    slices = busy_region_slices(readings, flares.withColumnRenamed("peak_time", "time"))
+    values = values_before_peak(peaks, readings, slices)
     place = F.col("place")
     latest = F.col(f"at_{LEAD_HOURS}h")[place]
     changes = (
@@ -217,7 +282,8 @@ def trailing_activity_sum(spark: SparkSession, data_dir: str, output_dir: str |
         finite_or_null(F.col("activity_score")).alias("activity_sum"),
     )
     peaks = flares.select(*PEAK).dropna().distinct()
-    totals = trailing_totals(peaks, activity, {"n_earlier": F.sum, "activity_sum": F.sum}, find_busy_regions(flares))
+    merges = {"n_earlier": F.sum, "activity_sum": F.sum}
+    totals = trailing_totals(peaks, activity, merges, busy_region_slices(activity))
     sums = (
         salted_join(flares, totals, PEAK, "flare_id", "left")
         .fillna(0, ["n_earlier", "activity_sum"])
@@ -236,7 +302,8 @@ def trailing_range(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     peaks = flares.select(*PEAK).dropna().distinct()
     distinct_readings = finite_readings(readings.dropDuplicates(["reading_id"]))
-    extremes = trailing_extremes(peaks, distinct_readings, find_busy_regions(readings, flares), count_values=True)
+    slices = busy_region_slices(finite_readings(readings), flares.withColumnRenamed("peak_time", "time"))
+    extremes = trailing_extremes(peaks, distinct_readings, slices, count_values=True)
     ranges = (
         salted_join(flares, extremes, PEAK, "flare_id", "left")
         .select("*", F.posexplode(F.lit(READING_MEASURES)).alias("place", "measure"))
@@ -268,19 +335,16 @@ def flare_sample_build(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
     blocks = feature_blocks(flares.select(*PEAK).dropna().distinct(), finite_readings(readings), activity)
 
-    magnitude = F.upper(F.trim("magnitude"))
-    letter = F.regexp_extract(magnitude, MAGNITUDE_PATTERN, 1)
-    number = F.regexp_extract(magnitude, MAGNITUDE_PATTERN, 2).try_cast("double")
     reason = (
         F.when(F.col("region_id").isNull(), "no_region")
-        .when(number.isNull(), "bad_magnitude")
+        .when(F.col("label").isNull(), "bad_magnitude")
         .when(~is_finite_array("main_timechange"), "no_earlier_reading")
         .when(~is_finite_array("maxmin"), "no_reading_in_window")
     )
     ensure_checkpoint_dir(spark)
     candidates = (
         salted_join(flares, blocks, PEAK, "flare_id", "left")
-        .withColumn("label", ((letter == "X") | ((letter == "M") & (number > 1.0))).cast("int"))
+        .withColumn("label", is_major_flare(F.col("magnitude")).cast("int"))
         .select("flare_id", "region_id", "label", *SAMPLE_ARRAYS, reason.alias("reason"))
         .checkpoint()
     )

@@ -1,19 +1,31 @@
 """The classification studies from raw input to result: solar flares, tumours and garments."""
 
+from collections.abc import Sequence
+from datetime import timedelta
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.partitioning import salted_join, sorted_positions
-from fitloom.functions.rules import is_complete_sample
+from fitloom.functions.partitioning import join_lookup, salted_join, sorted_positions
+from fitloom.functions.rules import finite_or_null, is_complete_sample, is_major_flare
 from fitloom.models import cnn, kernel_svm, linear_svm
 from fitloom.operators.evaluation import OUTCOMES, confusion_counts, with_rates
+from fitloom.operators.features import apply_minmax, fit_minmax
 from fitloom.operators.images import check_pairs, draw_for_review
 from fitloom.operators.splits import TEST_AND_VALIDATION, stratified_holdouts
-from fitloom.sources.array_files import list_files, read_flare_folders, read_idx_pairs
-from fitloom.storage import ensure_checkpoint_dir, new_run_dir
+from fitloom.operators.time_windows import (
+    ISSUE_HOURS,
+    LEAD_HOURS,
+    finite_readings,
+    forecast_features,
+    next_issue_time,
+    summarize_slots,
+)
+from fitloom.sources.array_files import read_flare_folders, read_idx_pairs
+from fitloom.sources.csv_files import read_csv_table
+from fitloom.storage import ensure_checkpoint_dir, list_files, new_run_dir
 from fitloom.tables import GARMENT_NAMES, SAMPLE_ARRAYS, TUMOUR_CASES_SCHEMA
 
 
@@ -44,7 +56,14 @@ def flare_model_input_job(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def flare_forecast_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, npy_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    npy_folder: str | None = None,
+    c_values: Sequence[float] = kernel_svm.GRID_C_VALUES,
+    gammas: Sequence[str] = kernel_svm.GRID_GAMMAS,
+    n_landmarks: int = kernel_svm.LANDMARKS,
+    shard_rows: int = kernel_svm.SHARD_ROWS,
 ) -> DataFrame:
     """For each period, choose the feature blocks, tune the kernel classifier on them, and test it on the last fifth.
 
@@ -70,24 +89,25 @@ def flare_forecast_job(
         sample_key = ["sample_id"]
 
     scaled, bounds = kernel_svm.scale_samples(samples)
-    examples = kernel_svm.fold_examples(salted_join(order, scaled, sample_key, "seq"), test_percents=[25, 20])
+    entries = salted_join(order, scaled, sample_key, "seq")
+    examples = kernel_svm.fold_examples(entries, n_landmarks, test_percents=[25, 20])
     split_no, n_folds = F.col("split_no"), kernel_svm.N_FOLDS
     is_fold, is_last_quarter, is_last_fifth = split_no < n_folds, split_no == n_folds, split_no == n_folds + 1
 
     # Choose the feature blocks. The same pass also tests every subset on the last quarter.
-    subsets = kernel_svm.default_trials(examples.datasets, first_subset=1)
-    subset_models = kernel_svm.fit_models(examples.only_splits(is_fold | is_last_quarter), subsets)
+    subsets = kernel_svm.subset_trials(examples.datasets, kernel_svm.DEFAULT_C, "scale", True, first_subset=1)
+    subset_models = kernel_svm.fit_models(examples.only_splits(is_fold | is_last_quarter), subsets, shard_rows)
     subset_outcomes = kernel_svm.count_outcomes(examples, subset_models).checkpoint()
     subsets = kernel_svm.rank_trials(subset_outcomes.where(is_fold), subsets).checkpoint()
 
     # Tune the settings on the best subset.
-    grid = kernel_svm.grid_trials(subsets.where(F.col("is_best")))
-    grid_models = kernel_svm.fit_models(examples.only_splits(is_fold), grid)
+    grid = kernel_svm.grid_trials(subsets.where(F.col("is_best")), c_values, gammas)
+    grid_models = kernel_svm.fit_models(examples.only_splits(is_fold), grid, shard_rows)
     grid_outcomes = kernel_svm.count_outcomes(examples, grid_models).checkpoint()
     winners = kernel_svm.rank_trials(grid_outcomes, grid).where(F.col("is_best")).checkpoint()
 
     # Refit the winner without the last fifth, and test it there.
-    final_models = kernel_svm.fit_models(examples.only_splits(is_last_fifth), winners)
+    final_models = kernel_svm.fit_models(examples.only_splits(is_last_fifth), winners, shard_rows)
     tested = kernel_svm.count_outcomes(examples, final_models)
     choices = ["feature_set", "c_value", "gamma", "balanced"]
     summary = (
@@ -114,22 +134,103 @@ def flare_forecast_job(
     return spark.read.parquet(f"{output_dir}/forecast_summary")
 
 
+def flare_backtest_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    c_value: float = kernel_svm.DEFAULT_C,
+    gamma: str = "scale",
+    balanced: bool = True,
+    n_landmarks: int = kernel_svm.LANDMARKS,
+    shard_rows: int = kernel_svm.SHARD_ROWS,
+) -> DataFrame:
+    """Verify the 24-hour flare forecast on the raw feeds: train on earlier forecast moments and test on later ones.
+
+    A moment is a region at a six-hourly issue time. Its features use only what was observed by then, and its label
+    says whether a major flare peaked in the next 24 hours. The latest fifth of the moments is tested. Training ends
+    24 hours before that, so no training label depends on the test period. Returns ``test_forecasts``, and stores the
+    ``support_vectors`` with their ``feature_bounds``, and the ``test_skill``.
+    """
+    output_dir = output_dir or new_run_dir(spark, "flare_backtest_job")
+    readings = spark.read.parquet(f"{data_dir}/region_readings.parquet")
+    flares = spark.read.parquet(f"{data_dir}/flare_events.parquet").dropDuplicates(["flare_id"])
+
+    ensure_checkpoint_dir(spark)
+    issued_at, lead, step = F.col("issued_at"), timedelta(hours=LEAD_HOURS), F.lit(timedelta(hours=ISSUE_HOURS))
+    slots = summarize_slots(finite_readings(readings)).checkpoint()
+    first_issue = next_issue_time(F.col("time"))
+    moments = (
+        slots.select("region_id", F.explode(F.sequence(first_issue, first_issue + lead, step)).alias("issued_at"))
+        .where(issued_at + lead <= readings.agg(F.max("observed_at")).scalar())
+        .distinct()
+        .checkpoint()
+    )
+    activity = flares.select(
+        "region_id", F.col("peak_time").alias("time"), finite_or_null(F.col("activity_score")).alias("score")
+    )
+    after_peak = next_issue_time(F.col("peak_time"))
+    before_major_flares = (
+        flares.where(is_major_flare(F.col("magnitude")))
+        .select("region_id", F.explode(F.sequence(after_peak - lead, after_peak - step, step)).alias("issued_at"))
+        .distinct()
+        .withColumn("label", F.lit(1))
+    )
+    samples = (
+        forecast_features(moments, slots, activity)
+        .join(before_major_flares, ["region_id", "issued_at"], "left")
+        .fillna(0, ["label"])
+        .withColumns({"dataset": F.lit("feeds"), "sample_id": F.xxhash64("region_id", "issued_at")})
+        .checkpoint()
+    )
+
+    # There are only four issue times a day, so this window is small however many regions there are.
+    n_later = F.sum("count").over(Window.partitionBy("dataset").orderBy(issued_at.desc())) - F.col("count")
+    test_start = (
+        samples.groupBy("dataset", "issued_at")
+        .count()
+        .withColumn("is_tested", 5 * n_later < F.sum("count").over(Window.partitionBy("dataset")))
+        .agg(F.min(F.when(F.col("is_tested"), issued_at)))
+        .checkpoint()
+    )
+    training = samples.where(issued_at + lead <= test_start.scalar())
+    test = samples.where(issued_at >= test_start.scalar())
+
+    fit_minmax(training, "features", "dataset").write.parquet(f"{output_dir}/feature_bounds")
+    bounds = spark.read.parquet(f"{output_dir}/feature_bounds")
+    scaled_training = apply_minmax(training, bounds, "features", "dataset", "sample_id")
+    model = kernel_svm.fit_on_all_rows(scaled_training, c_value, gamma, balanced, n_landmarks, shard_rows)
+    kernel_svm.to_support_vectors(model).write.parquet(f"{output_dir}/support_vectors")
+
+    scaled_test = apply_minmax(test, bounds, "features", "dataset", "sample_id")
+    decisions = kernel_svm.with_decisions(scaled_test, spark.read.parquet(f"{output_dir}/support_vectors"))
+    (
+        test.select("region_id", "issued_at", "label", F.lit(training.count()).cast("bigint").alias("n_train"))
+        .join(decisions.select("region_id", "issued_at", "predicted"), ["region_id", "issued_at"], "left")
+        .write.parquet(f"{output_dir}/test_forecasts")
+    )
+    forecasts = spark.read.parquet(f"{output_dir}/test_forecasts")
+    counts = forecasts.agg(*confusion_counts(actual=F.col("label") == 1, predicted=F.col("predicted") == 1))
+    with_rates(counts).select(*OUTCOMES, "tss").write.parquet(f"{output_dir}/test_skill")
+    return forecasts
+
+
 def tumour_trainer_comparison_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     csv_path: str | None = None,
-    active_growth: int = 2,
+    active_growth: int = 1,
     seed: int = 42,
+    n_shards: int = 0,
 ) -> DataFrame:
     """Train an early-stopped, a mini-batch and an active-learning classifier, and compare them on one test set.
 
-    Reads the table or, given ``csv_path``, CSV files with a header and its columns in order. Returns ``comparison``
-    and stores ``weights`` with step counts, ``losses`` during training and the ``active_rounds``.
+    Reads the table or, given ``csv_path``, CSV files whose header names its columns. Returns ``comparison`` and
+    stores ``weights`` with step counts, ``losses`` during training and the ``active_rounds``.
     """
     output_dir = output_dir or new_run_dir(spark, "tumour_trainer_comparison_job")
     if csv_path:
-        cases = spark.read.csv(csv_path, TUMOUR_CASES_SCHEMA, header=True, escape='"')
+        cases = read_csv_table(spark, csv_path, TUMOUR_CASES_SCHEMA)
     else:
         cases = spark.read.parquet(f"{data_dir}/tumour_cases.parquet")
 
@@ -144,12 +245,16 @@ def tumour_trainer_comparison_job(
     sizes = vectors.agg(*(F.count_if(split_name == name).alias(f"n_{name}") for name in split_names)).first()
 
     learning = vectors.where(split_name != "test").withColumn("trains", split_name == "train")
-    active, active_rounds = linear_svm.train_active(learning, growth=active_growth, seed=seed)
+    active, active_rounds = linear_svm.train_active(learning, growth=active_growth, seed=seed, n_shards=n_shards)
+    single_step = linear_svm.hinge_step(c_value=5.0, rate=0.002)
+    batch_step = linear_svm.hinge_step(c_value=1.0, rate=0.03)
     trainings = {
         "early_stop": linear_svm.train_stochastic(
-            learning, c_value=5.0, rate=0.002, batch_size=1, epochs=1, stop_early=True, seed=seed
+            learning, single_step, batch_size=1, epochs=1, stop_early=True, seed=seed, n_shards=n_shards
+        ),
+        "mini_batch": linear_svm.train_stochastic(
+            learning, batch_step, batch_size=16, epochs=2, seed=seed, n_shards=n_shards
         ),
-        "mini_batch": linear_svm.train_stochastic(learning, c_value=1.0, rate=0.03, batch_size=16, epochs=2, seed=seed),
         "active": active,
     }
 
@@ -196,6 +301,10 @@ def garment_cnn_job(
     idx_folder: str | None = None,
     epochs: int = 15,
     seed: int = 0,
+    rate: float = 0.001,
+    momentum: float = 0.9,
+    batch_size: int = 16,
+    n_shards: int = 0,
 ) -> DataFrame:
     """Train the garment network with a stratified tenth held out for validation, and measure its test accuracy.
 
@@ -214,21 +323,26 @@ def garment_cnn_job(
         images = spark.read.parquet(f"{data_dir}/garment_images.parquet")
         labels = spark.read.parquet(f"{data_dir}/garment_labels.parquet")
 
-    pairs = check_pairs(images, labels)
-    pairs.where(F.col("status") != "ok").drop("pixels").write.parquet(f"{output_dir}/unpaired")
-    pictures = pairs.where(F.col("status") == "ok").select("image_id", "image_set", "class_id", "pixels").checkpoint()
-    learning, test = (pictures.where(F.col("image_set") == name) for name in ("train", "test"))
+    # Pairing and splitting work on the ids alone. The pixels are joined to the outcome.
+    pairs = check_pairs(images, labels).drop("pixels").checkpoint()
+    pairs.where(F.col("status") != "ok").write.parquet(f"{output_dir}/unpaired")
+    paired = pairs.where(F.col("status") == "ok")
+    learning, test = (paired.where(F.col("image_set") == name) for name in ("train", "test"))
+    learning_pixels, test_pixels = (images.where(F.col("image_set") == name) for name in ("train", "test"))
+    test = join_lookup(test_pixels, test.select("image_id", "class_id"), ["image_id"], "image_id")
 
     classes = range(len(GARMENT_NAMES))
     split = stratified_holdouts(learning, "image_id", "class_id", classes, {"valid": Fraction(1, 10)}, seed)
-    split = split.select("image_id", "class_id", "pixels", (F.col("split_name") == "train").alias("trains"))
-    shards = cnn.shard_pictures(split, learning.count(), seed).persist()
+    split = split.select("image_id", "class_id", (F.col("split_name") == "train").alias("trains")).checkpoint()
+    pictures = join_lookup(learning_pixels.select("image_id", "pixels"), split, ["image_id"], "image_id")
+    shards = cnn.shard_pictures(pictures, split.count(), seed, n_shards).persist()
     training, validation = shards.where(F.col("trains")), shards.where(~F.col("trains"))
     n_train, n_valid = shards.agg(F.count_if("trains"), F.count_if(~F.col("trains"))).first()
 
+    recipe = cnn.Recipe(rate, momentum, batch_size, seed)
     parameters, losses = cnn.initial_parameters(seed), {}
     for epoch in range(1, epochs + 1):
-        parameters, train_loss = cnn.train_epoch(training, parameters, epoch, cnn.Recipe(seed=seed))
+        parameters, train_loss = cnn.train_epoch(training, parameters, epoch, recipe)
         losses[epoch] = train_loss, cnn.mean_loss(validation, parameters)
     shards.unpersist()
 

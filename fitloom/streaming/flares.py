@@ -1,31 +1,34 @@
 """Streams that keep flare features and forecasts current from the live feeds.
 
-They are scheduled, restarted and upserted as described in ``fitloom.streaming.monitors``.
+They are scheduled and restarted as described in ``fitloom.streaming.monitors``. Neither keeps state of its own: all
+that they remember lies in tables that are partitioned by day, of which a batch reads only the days that it affects.
 """
 
-from datetime import timedelta
+import logging
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.partitioning import salted_join
-from fitloom.functions.rules import finite_or_null, is_complete_sample
+from fitloom.functions.rules import finite_or_null
 from fitloom.models import kernel_svm
 from fitloom.operators.features import apply_minmax
 from fitloom.operators.time_windows import (
-    LEAD_HOURS,
     PEAK,
-    feature_blocks,
-    find_busy_regions,
+    busy_region_slices,
     finite_readings,
+    forecast_features,
+    next_issue_time,
+    summarize_slots,
     trailing_extremes,
 )
 from fitloom.storage import ensure_checkpoint_dir, has_committed_files, new_run_dir
-from fitloom.streaming.monitors import FILES_PER_BATCH, current_rows, drop_copies
-from fitloom.tables import FLARE_EVENTS_SCHEMA, READING_MEASURES, REGION_READINGS_SCHEMA, SAMPLE_ARRAYS
+from fitloom.streaming.monitors import FILES_PER_BATCH
+from fitloom.streaming.upserts import read_current, upsert
+from fitloom.tables import FLARE_EVENTS_SCHEMA, READING_MEASURES, REGION_READINGS_SCHEMA
 
-# Forecasts are issued this many hours apart. Every hour that a feature looks back to is a multiple of it.
-ISSUE_HOURS = 6
+logger = logging.getLogger(__name__)
 
 
 def stream_trailing_range(
@@ -34,7 +37,7 @@ def stream_trailing_range(
     """Keep ``flare_ranges``: per flare, each measure's range from 48 to 24 hours before the peak.
 
     The table holds the extremes behind each range, and a batch widens them. Seeing a reading twice widens nothing,
-    so copies and replayed batches are harmless and the stream needs no state of its own.
+    so copies are harmless.
     """
     output_dir = output_dir or new_run_dir(spark, "stream_trailing_range")
     table = f"{output_dir}/flare_ranges"
@@ -45,127 +48,112 @@ def stream_trailing_range(
         .parquet(f"{data_dir}/{{region_readings.parquet}}")
     )
 
-    def upsert(batch: DataFrame, batch_no: int) -> None:
-        flares = batch.sparkSession.read.parquet(f"{data_dir}/flare_events.parquet")
+    def widen_ranges(batch: DataFrame, batch_no: int) -> None:
         # A reading can only fall into the windows of flares that peak one or two calendar days later.
         days_later = F.array(F.date_add(F.to_date("time"), 1), F.date_add(F.to_date("time"), 2))
-        touched = batch.select("region_id", F.explode(days_later).alias("peak_day")).distinct()
+        touched = batch.select("region_id", F.explode(days_later).alias("peak_day")).distinct().checkpoint()
+        days = {day for (day,) in touched.select(F.col("peak_day").cast("string")).distinct().collect()}
+        first_day, last_day = (F.lit(pick(days, default=None)).cast("timestamp_ntz") for pick in (min, max))
         flares = (
-            flares.select("flare_id", "region_id", "peak_time", F.to_date("peak_time").alias("peak_day"))
+            batch.sparkSession.read.parquet(f"{data_dir}/flare_events.parquet")
+            .where(F.col("peak_time").between(first_day, last_day + timedelta(days=1)))
+            .select("flare_id", "region_id", "peak_time", F.to_date("peak_time").alias("peak_day"))
             .distinct()
             .join(touched, ["region_id", "peak_day"], "left_semi")
             .checkpoint()
         )
-        per_peak = trailing_extremes(flares.select(*PEAK).distinct(), batch, find_busy_regions(batch, flares))
+        slices = busy_region_slices(batch, flares.withColumnRenamed("peak_time", "time"))
+        per_peak = trailing_extremes(flares.select(*PEAK).distinct(), batch, slices)
         extremes = salted_join(flares, per_peak.where(F.col("n_readings") > 0), PEAK, "flare_id")
 
-        if batch_no > 0:
-            # The range of days lets Parquet statistics skip most of the table's history.
-            first_day, last_day = flares.agg(F.min("peak_day"), F.max("peak_day")).first()
-            versions = batch.sparkSession.read.parquet(table).where(F.col("peak_day").between(first_day, last_day))
-            stored = current_rows(versions, ["flare_id"]).select("flare_id", F.struct("lows", "highs").alias("stored"))
+        stored = read_current(batch.sparkSession, table, batch_no, lambda day: day in days)
+        if stored is not None:
+            stored = stored.select("flare_id", F.struct("lows", "highs").alias("stored"))
             lows = F.zip_with("lows", F.coalesce("stored.lows", "lows"), lambda new, old: F.least(new, old))
             highs = F.zip_with("highs", F.coalesce("stored.highs", "highs"), lambda new, old: F.greatest(new, old))
             extremes = extremes.join(stored, "flare_id", "left").withColumns({"lows": lows, "highs": highs})
 
         maxmin = F.zip_with("highs", "lows", lambda high, low: high - low)
         changed = extremes.select("flare_id", "region_id", "peak_day", "lows", "highs", maxmin.alias("maxmin"))
-        changed.withColumn("batch_no", F.lit(batch_no)).write.mode("append").parquet(table)
+        upsert(changed.checkpoint(), table, ["flare_id"], F.col("peak_day"), batch_no)
 
     (
         finite_readings(readings)
-        .writeStream.foreachBatch(upsert)
+        .writeStream.foreachBatch(widen_ranges)
         .option("checkpointLocation", f"{output_dir}/checkpoints/flare_ranges")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
         .awaitTermination()
     )
-    return current_rows(spark.read.parquet(table), ["flare_id"]).select("flare_id", "region_id", "maxmin")
+    return read_current(spark, table).select("flare_id", "region_id", "maxmin")
 
 
-def train_on_archive(samples: DataFrame) -> DataFrame:
-    """One kernel model for all periods together.
+def merge_slots(new: DataFrame, stored: DataFrame | None, regions: DataFrame) -> DataFrame:
+    """Merge new slots into the recent ``stored`` ones of the changed ``regions``.
 
-    It is a single row that includes the feature bounds, so an interrupted write cannot leave half a model behind.
+    Every slot also gets ``before``, the latest value of each measure before it, so that older slots are never needed.
+    For a region that falls silent, these values wait in an empty slot at the end of time.
     """
-    # The checkpoint also keeps Spark from folding the constant name, which would leave the joins on it without keys.
-    scaled, bounds = kernel_svm.scale_samples(samples.withColumn("dataset", F.lit("archive")).checkpoint())
-    rows = scaled.select("dataset", F.col("sample_id").alias("row_id"), "label", "features").checkpoint()
-    examples = kernel_svm.split_examples(
-        rows.withColumns({"n_rows": F.lit(rows.count()), "held_out": F.array().cast("array<int>")})
-    )
-    return kernel_svm.fit_models(examples, kernel_svm.default_trials(examples.datasets)).join(bounds, "dataset")
-
-
-def summarize_slots(readings: DataFrame, flares: DataFrame) -> DataFrame:
-    """Reduce both feeds to one row per region and slot between issue times, losing nothing that a feature needs.
-
-    A slot is stamped with the ``time`` of its middle. Rows exactly at an issue time form a slot of their own,
-    because feature windows include both of their ends.
-    """
-    activity = drop_copies(flares.where(F.col("region_id").isNotNull()), "flare_id").select(
-        "region_id", F.col("peak_time").alias("time"), finite_or_null(F.col("activity_score")).alias("score")
-    )
-    hours = F.hour("time") - F.hour("time") % ISSUE_HOURS
-    start = F.to_date("time").cast("timestamp_ntz") + F.make_dt_interval(hours=hours)
-    slot = F.when(F.col("time") == start, start).otherwise(start + timedelta(hours=ISSUE_HOURS / 2))
-    recency = F.struct("time", "reading_id")
+    final_slots = regions.select("region_id", F.lit(date.max).cast("timestamp_ntz").alias("time"))
+    slots = new.withColumn("before", F.lit(None).cast("array<double>")).unionByName(final_slots, True)
+    if stored is not None:
+        slots = slots.unionByName(stored.join(regions, "region_id", "left_semi"))
+
+    places = range(len(READING_MEASURES))
+    # A region has at most eight slots a day, so these windows stay small even for the busiest one.
+    in_order = Window.partitionBy("region_id").orderBy("time")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = [F.coalesce(F.last(F.col("latest")[no]["value"], True).over(earlier), F.col("start")[no]) for no in places]
     return (
-        finite_readings(readings)
-        .unionByName(activity, allowMissingColumns=True)
-        .groupBy("region_id", slot.alias("slot"))
+        slots.groupBy("region_id", "time")
         .agg(
-            F.array(*map(F.min, READING_MEASURES)).alias("lows"),
-            F.array(*map(F.max, READING_MEASURES)).alias("highs"),
-            F.array(*(F.max_by(name, F.when(F.isnotnull(name), recency)) for name in READING_MEASURES)).alias("latest"),
-            F.sum("score").alias("score"),
-            (F.count("reading_id") > 0).alias("has_readings"),
+            F.array(*(F.min(F.col("lows")[no]) for no in places)).alias("lows"),
+            F.array(*(F.max(F.col("highs")[no]) for no in places)).alias("highs"),
+            F.array(*(F.max(F.col("latest")[no]) for no in places)).alias("latest"),
+            F.max("before").alias("before"),
         )
-        .withColumnRenamed("slot", "time")
-    )
-
-
-def forecast_features(slots: DataFrame) -> DataFrame:
-    """The 109 ``features`` of every ``region_id`` and ``issued_at``, from the region's ``changed_from`` time on.
-
-    A region is active at an issue time if it has reported since the one before, and for long enough to fill all
-    features. They are exactly those that a flare peaking 24 hours later would get as a training sample.
-    """
-    issued_at = F.col("time") + F.make_dt_interval(hours=F.hour("time") % ISSUE_HOURS)
-    lead = timedelta(hours=LEAD_HOURS)
-    peaks = (
-        slots.where(F.col("has_readings") & (issued_at >= F.col("changed_from")))
-        .select("region_id", (issued_at + lead).alias("peak_time"))
-        .distinct()
-    )
-    # A slot acts as three readings. The one with the latest values has the greatest id, so it wins the lookups.
-    readings = slots.select(
-        "region_id", "time", F.posexplode(F.array("lows", "highs", "latest")).alias("reading_id", "values")
-    )
-    readings = readings.withColumns({name: F.get("values", no) for no, name in enumerate(READING_MEASURES)})
-    return (
-        feature_blocks(peaks, readings.drop("values"), slots.select("region_id", "time", "score"))
-        .where(is_complete_sample())
-        .withColumn("issued_at", F.col("peak_time") - lead)
-        .select("region_id", "issued_at", F.concat(*SAMPLE_ARRAYS).alias("features"))
+        # What the earliest stored slot inherited is what all the slots that were not read leave behind.
+        .withColumn("start", F.first("before", True).over(whole))
+        .withColumn("before", F.array(*before))
+        .drop("start")
     )
 
 
 def stream_flare_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    c_value: float = kernel_svm.DEFAULT_C,
+    gamma: str = "scale",
+    balanced: bool = True,
+    n_landmarks: int = kernel_svm.LANDMARKS,
+    shard_rows: int = kernel_svm.SHARD_ROWS,
 ) -> DataFrame:
     """Keep ``forecasts``: every six hours, whether each active region will have a major flare within 24 hours.
 
-    The first run trains a kernel classifier on the whole archive and stores it, and later runs reuse it. The feeds
-    are reduced to ``region_slots``; each batch then rescores the changed regions from their earliest change on. So
-    the coming forecast sharpens as readings arrive, and late rows correct the ones already issued. An archive that
-    lacks one of the two classes gives no model and no forecasts.
+    A region is active at an issue time if it has reported since the one before, and for long enough to fill all
+    features. The first run trains a kernel classifier on the whole archive and stores it, and later runs reuse it.
+    While the archive lacks one of the two classes there is no model, and the feeds wait for a later run.
+
+    The feeds are reduced to ``region_slots`` and ``flare_activity``. Each batch rescores the changed regions from
+    their earliest change on. So the coming forecast sharpens as readings arrive, and late rows correct the ones
+    already issued.
     """
     output_dir = output_dir or new_run_dir(spark, "stream_flare_forecast")
+    slots_table, activity_table = f"{output_dir}/region_slots", f"{output_dir}/flare_activity"
     ensure_checkpoint_dir(spark)
     if not has_committed_files(spark, f"{output_dir}/model"):
-        model = train_on_archive(spark.read.parquet(f"{data_dir}/flare_samples.parquet"))
-        model.coalesce(1).write.mode("append").parquet(f"{output_dir}/model")
+        samples = spark.read.parquet(f"{data_dir}/flare_samples.parquet")
+        # The checkpoint keeps Spark from folding the constant name, which would leave the joins on it without keys.
+        scaled, bounds = kernel_svm.scale_samples(samples.withColumn("dataset", F.lit("archive")).checkpoint())
+        fitted = kernel_svm.fit_on_all_rows(scaled, c_value, gamma, balanced, n_landmarks, shard_rows)
+        if fitted.isEmpty():
+            logger.warning("The archive lacks one of the two classes, so no forecasts are made yet.")
+            return spark.createDataFrame([], "region_id long, issued_at timestamp_ntz, decision double, predicted int")
+        # The model is a single row that includes its bounds, so an interrupted write cannot leave half of it behind.
+        fitted.join(bounds, "dataset").coalesce(1).write.mode("append").parquet(f"{output_dir}/model")
 
     readings = (
         spark.readStream.schema(REGION_READINGS_SCHEMA)
@@ -177,29 +165,57 @@ def stream_flare_forecast(
         .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .parquet(f"{data_dir}/{{flare_events.parquet}}")
     )
+    flares = flares.where(F.col("region_id").isNotNull()).select(
+        "flare_id",
+        "region_id",
+        F.col("peak_time").alias("time"),
+        finite_or_null(F.col("activity_score")).alias("score"),
+    )
 
-    def upsert(changed: DataFrame, batch_no: int) -> None:
-        session, slots_table = changed.sparkSession, f"{output_dir}/region_slots"
-        changed.withColumn("batch_no", F.lit(batch_no)).write.mode("append").parquet(slots_table)
-
-        versions = session.read.parquet(slots_table)
-        regions = versions.where(F.col("batch_no") == batch_no).groupBy("region_id")
-        regions = regions.agg(F.min("time").alias("changed_from"))
-        slots = current_rows(versions.join(regions, "region_id"), ["region_id", "time"]).checkpoint()
-        vectors = forecast_features(slots).withColumn("dataset", F.lit("archive")).checkpoint()
+    def rescore(batch: DataFrame, batch_no: int) -> None:
+        session, is_flare = batch.sparkSession, F.col("flare_id").isNotNull()
+        regions = batch.groupBy("region_id").agg(F.min("time").alias("changed_from")).checkpoint()
+        # Features look back by a day at most, except for the latest values, which every slot carries along.
+        first_day = regions.agg(F.date_sub(F.to_date(F.min("changed_from")), 1)).first()[0] or date.max
+
+        def is_recent(day: str) -> bool:
+            return day >= first_day.isoformat()
+
+        new_flares = batch.where(is_flare).select(*flares.columns).distinct().checkpoint()
+        upsert(new_flares, activity_table, ["flare_id"], F.to_date("time"), batch_no)
+        activity = read_current(session, activity_table, batch_no + 1, is_recent)
+        stored_slots = read_current(session, slots_table, batch_no, is_recent)
+        slots = merge_slots(summarize_slots(batch.where(~is_flare)), stored_slots, regions).checkpoint()
+        upsert(slots, slots_table, ["region_id", "time"], F.to_date("time"), batch_no)
+
+        inherited = slots.groupBy("region_id").agg(
+            F.lit(first_day - timedelta(days=1)).cast("timestamp_ntz").alias("time"),
+            F.transform(F.min_by("before", "time"), lambda value: F.struct(value.alias("value"))).alias("latest"),
+        )
+        slots = slots.where(F.to_date("time") < date.max)
+        moments = (
+            slots.join(regions, "region_id")
+            .withColumn("issued_at", next_issue_time(F.col("time")))
+            .where(F.col("issued_at") >= F.col("changed_from"))
+            .select("region_id", "issued_at")
+            .distinct()
+            .checkpoint()
+        )
+        vectors = forecast_features(moments, slots.unionByName(inherited, allowMissingColumns=True), activity)
+        vectors = vectors.withColumn("dataset", F.lit("archive")).checkpoint()
 
         model = session.read.parquet(f"{output_dir}/model").limit(1)
         scaled = apply_minmax(vectors, model, "features", "dataset", "region_id")
-        forecasts = kernel_svm.with_decisions(scaled, kernel_svm.to_support_vectors(model), "region_id").drop("dataset")
-        forecasts.withColumn("batch_no", F.lit(batch_no)).write.mode("append").parquet(f"{output_dir}/forecasts")
+        forecasts = kernel_svm.with_decisions(scaled, kernel_svm.to_support_vectors(model)).drop("dataset").checkpoint()
+        upsert(forecasts, f"{output_dir}/forecasts", ["region_id", "issued_at"], F.to_date("issued_at"), batch_no)
 
     (
-        summarize_slots(readings, flares)
-        .writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        finite_readings(readings)
+        .unionByName(flares, allowMissingColumns=True)
+        .writeStream.foreachBatch(rescore)
         .option("checkpointLocation", f"{output_dir}/checkpoints/forecasts")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
         .awaitTermination()
     )
-    return current_rows(spark.read.parquet(f"{output_dir}/forecasts"), ["region_id", "issued_at"])
+    return read_current(spark, f"{output_dir}/forecasts")

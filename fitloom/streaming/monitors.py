@@ -4,15 +4,10 @@ A job processes the input files it has not seen yet and returns. Run it on a sch
 which also holds the stream's checkpoint, or pass ``every``, such as ``"1 minute"``, to keep it running. There are
 no watermarks: a row counts however late it comes, so arrival order and batch boundaries never change a result.
 
-Plain Parquet cannot update rows in place, so an upsert appends the new version of each changed key with its
-``batch_no``, and ``current_rows`` reads the newest. A batch that is replayed after a crash only appends the same
-versions again, and nothing is ever deleted.
+The tables that a job keeps current have one row per key, and a batch rewrites only the days, months or years that it
+touches. Read them with ``fitloom.streaming.upserts.read_current``.
 """
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +16,11 @@ from fitloom.models.regression import line_fit, read_coefficients
 from fitloom.operators.evaluation import OUTCOMES, confusion_counts, with_odds_gaps
 from fitloom.sources.csv_files import DECIMAL, pick_fields
 from fitloom.storage import ensure_checkpoint_dir, new_run_dir
+from fitloom.streaming.upserts import read_current, upsert
 from fitloom.tables import (
     COUNTRY_YEARS_SCHEMA,
     CSV_FILES_SCHEMA,
+    DELIVERED_HEADERS,
     READING_MEASURES,
     REGION_READINGS_SCHEMA,
     RISK_SCREENINGS_SCHEMA,
@@ -31,30 +28,7 @@ from fitloom.tables import (
 )
 
 FILES_PER_BATCH = 1000
-# The header names of the seven measures in delivered specimen files.
-SPECIMEN_HEADERS = ["Length", "Diameter", "Height", "Whole_weight", "Shucked_weight", "Viscera_weight", "Shell_weight"]
-
-
-def current_rows(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The newest version of every key in an upserted table."""
-    newest_first = Window.partitionBy(*key).orderBy(F.desc("batch_no"))
-    ranked = versions.withColumn("recency", F.row_number().over(newest_first))
-    return ranked.where(F.col("recency") == 1).drop("recency", "batch_no")
-
-
-def drop_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Keep the first row with each integer ``key``, however much later its copies come.
-
-    A stream's ``dropDuplicates`` shuffles every row, so a row that is resent millions of times would swamp one
-    task. Dropping copies within each Arrow batch first leaves only a few of them for the shuffle.
-    """
-
-    def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_places = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(first_places)
-
-    return stream.mapInArrow(distinct_within, stream.schema).dropDuplicates([key])
+SPECIMEN_HEADERS = [DELIVERED_HEADERS[name] for name in SPECIMEN_MEASURES]
 
 
 def stream_scaler_statistics(
@@ -62,49 +36,74 @@ def stream_scaler_statistics(
 ) -> DataFrame:
     """Keep ``daily_statistics`` of every measure, from which scalers can be refreshed without rereading history.
 
-    A copy of a reading may come at any later time, so the stream's state remembers every reading id.
+    A copy of a reading may come at any later time, but it belongs to the same day. So a batch looks up its ids in
+    the days of ``counted_readings`` that it touches, and the stream needs no state of its own.
     """
     output_dir = output_dir or new_run_dir(spark, "stream_scaler_statistics")
+    ids_table, statistics_table = f"{output_dir}/counted_readings", f"{output_dir}/daily_statistics"
+    ensure_checkpoint_dir(spark)
     # The braces make the path a pattern, which lets a stream read a single file as well as a folder.
     readings = (
         spark.readStream.schema(REGION_READINGS_SCHEMA)
         .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .parquet(f"{data_dir}/{{region_readings.parquet}}")
+        .select("reading_id", F.to_date("observed_at").alias("day"), *READING_MEASURES)
     )
 
-    statistics = (
-        drop_copies(readings.select("reading_id", "observed_at", *READING_MEASURES), "reading_id")
-        .select(F.to_date("observed_at").alias("day"), F.posexplode(F.array(*READING_MEASURES)).alias("place", "value"))
-        .withColumn("value", finite_or_null(F.col("value")))
-        .groupBy("day", "place")
-        .agg(
-            F.count("value").alias("n_finite"),
-            F.count_if(F.isnull("value")).alias("n_unusable"),
-            F.avg("value").alias("mean_value"),
-            F.when(F.min("value") == F.max("value"), 0.0).otherwise(F.stddev_pop("value")).alias("deviation"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
+    def add_readings(batch: DataFrame, batch_no: int) -> None:
+        days = {day for (day,) in batch.select("day").distinct().select(F.col("day").cast("string")).collect()}
+        counted = read_current(batch.sparkSession, ids_table, batch_no, lambda day: day in days)
+        new = batch.dropDuplicates(["reading_id"])
+        new = (new if counted is None else new.join(counted, "reading_id", "left_anti")).checkpoint()
+        upsert(new.select("reading_id", "day"), ids_table, ["reading_id"], F.col("day"), batch_no)
+
+        parts = (
+            new.select("day", F.posexplode(F.array(*READING_MEASURES)).alias("place", "value"))
+            .withColumn("value", finite_or_null(F.col("value")))
+            .groupBy("day", "place")
+            .agg(
+                F.col("day").cast("string").alias("observed_day"),
+                F.get(F.lit(READING_MEASURES), "place").alias("measure"),
+                F.count("value").alias("n_finite"),
+                F.count_if(F.isnull("value")).alias("n_unusable"),
+                F.avg("value").alias("mean_value"),
+                F.stddev_pop("value").alias("deviation"),
+                F.min("value").alias("min_value"),
+                F.max("value").alias("max_value"),
+            )
+            .drop("day", "place")
         )
-        .select(
-            F.col("day").cast("string").alias("observed_day"),
-            F.get(F.lit(READING_MEASURES), "place").alias("measure"),
-            "*",
+        stored = read_current(batch.sparkSession, statistics_table, batch_no, lambda day: day in days)
+        if stored is not None:
+            parts = parts.unionByName(stored)
+
+        # The variance of the stored and the new readings together also holds the distance between their means.
+        key, n_finite = ["observed_day", "measure"], F.col("n_finite")
+        both = Window.partitionBy(*key)
+        mean = F.try_divide(F.sum(n_finite * F.col("mean_value")).over(both), F.sum(n_finite).over(both))
+        variance = F.try_divide(F.sum(n_finite * (F.pow("deviation", 2) + F.pow("shift", 2))), F.sum(n_finite))
+        statistics = (
+            parts.withColumns({"shift": F.col("mean_value") - mean, "mean_value": mean})
+            .groupBy(*key)
+            .agg(
+                F.sum("n_finite").alias("n_finite"),
+                F.sum("n_unusable").alias("n_unusable"),
+                F.first("mean_value").alias("mean_value"),
+                F.when(F.min("min_value") == F.max("max_value"), 0.0).otherwise(F.sqrt(variance)).alias("deviation"),
+                F.min("min_value").alias("min_value"),
+                F.max("max_value").alias("max_value"),
+            )
         )
-        .drop("day", "place")
-    )
-
-    def upsert(changed: DataFrame, batch_no: int) -> None:
-        changed.withColumn("batch_no", F.lit(batch_no)).write.mode("append").parquet(f"{output_dir}/daily_statistics")
+        upsert(statistics.checkpoint(), statistics_table, key, F.col("observed_day"), batch_no)
 
     (
-        statistics.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        readings.writeStream.foreachBatch(add_readings)
         .option("checkpointLocation", f"{output_dir}/checkpoints/daily_statistics")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
         .awaitTermination()
     )
-    return current_rows(spark.read.parquet(f"{output_dir}/daily_statistics"), ["observed_day", "measure"])
+    return read_current(spark, statistics_table)
 
 
 def stream_ols_refit(
@@ -115,6 +114,7 @@ def stream_ols_refit(
     The state is a handful of running moments per year, so a refit costs only the new rows.
     """
     output_dir = output_dir or new_run_dir(spark, "stream_ols_refit")
+    ensure_checkpoint_dir(spark)
     country_years = (
         spark.readStream.schema(COUNTRY_YEARS_SCHEMA)
         .option("maxFilesPerTrigger", FILES_PER_BATCH)
@@ -127,18 +127,18 @@ def stream_ols_refit(
         .agg(*line_fit("ladder_score", "gdp_per_capita"))
     )
 
-    def upsert(changed: DataFrame, batch_no: int) -> None:
-        changed.withColumn("batch_no", F.lit(batch_no)).write.mode("append").parquet(f"{output_dir}/yearly_lines")
+    def store_lines(changed: DataFrame, batch_no: int) -> None:
+        upsert(changed.checkpoint(), f"{output_dir}/yearly_lines", ["survey_year"], F.col("survey_year"), batch_no)
 
     (
         lines.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        .foreachBatch(store_lines)
         .option("checkpointLocation", f"{output_dir}/checkpoints/yearly_lines")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
         .awaitTermination()
     )
-    return current_rows(spark.read.parquet(f"{output_dir}/yearly_lines"), ["survey_year"])
+    return read_current(spark, f"{output_dir}/yearly_lines")
 
 
 def stream_equalized_odds(
@@ -162,25 +162,25 @@ def stream_equalized_odds(
         .agg(*confusion_counts(actual=F.col("is_recid") == 1, predicted=F.col("predicted") == 1))
     )
 
-    def upsert(changed: DataFrame, batch_no: int) -> None:
-        months = changed.checkpoint()
-        if batch_no > 0:
+    def audit_months(changed: DataFrame, batch_no: int) -> None:
+        changed = changed.checkpoint()
+        months = {month for (month,) in changed.select("screening_month").distinct().collect()}
+        stored = read_current(changed.sparkSession, table, batch_no, lambda month: month in months)
+        if stored is not None:
             # One race's new counts move the month's average, so the month's other races get new gaps too.
-            stored = changed.sparkSession.read.parquet(table).join(months, "screening_month", "left_semi")
-            other_races = current_rows(stored, key).join(months, key, "left_anti")
-            months = months.union(other_races.select(*key, *OUTCOMES))
-        audit = with_odds_gaps(months, audit="screening_month", group="race")
-        audit.withColumn("batch_no", F.lit(batch_no)).write.mode("append").parquet(table)
+            changed = changed.union(stored.join(changed, key, "left_anti").select(*key, *OUTCOMES))
+        audit = with_odds_gaps(changed, audit="screening_month", group="race")
+        upsert(audit.checkpoint(), table, key, F.col("screening_month"), batch_no)
 
     (
         counts.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        .foreachBatch(audit_months)
         .option("checkpointLocation", f"{output_dir}/checkpoints/monthly_audit")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
         .awaitTermination()
     )
-    return current_rows(spark.read.parquet(table), key).select(*key, "n_rows", "tpr", "fpr", "tpr_gap", "fpr_gap")
+    return read_current(spark, table).select(*key, "n_rows", "tpr", "fpr", "tpr_gap", "fpr_gap")
 
 
 def stream_csv_scoring(

@@ -155,4 +155,4 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(linalg, "FAN_IN", 4)
     monkeypatch.setattr(linalg, "MAX_DRIVER_BYTES", 0)
     monkeypatch.setattr(linear_svm, "MAX_TOP_K_ROWS", 0)
-    monkeypatch.setattr(kernel_svm, "MAX_BROADCAST_VECTORS", 0)
+    monkeypatch.setattr(kernel_svm, "MODEL_BLOCK_BYTES", 200_000)

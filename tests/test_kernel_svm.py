@@ -5,8 +5,8 @@ import pandas as pd
 import pytest
 
 from fitloom.models import kernel_svm
-from fitloom.plans.classifier_studies import flare_forecast_job, flare_model_input_job
-from fitloom.tables import SAMPLE_ARRAYS
+from fitloom.plans.classifier_studies import flare_backtest_job, flare_forecast_job, flare_model_input_job
+from fitloom.tables import READING_MEASURES, SAMPLE_ARRAYS
 from tests.support import read_table, scatter_table, to_frame
 from tests.test_sources import flare_files
 
@@ -71,18 +71,10 @@ def rings(n_rows, dataset="rings", first_id=0):
     return samples, [{"seq": row["sample_id"], "sample_id": row["sample_id"]} for row in samples]
 
 
-@pytest.fixture
-def small_shards(monkeypatch):
-    """Many more shards than tasks, as on a large table."""
-    monkeypatch.setattr(kernel_svm, "SHARD_ROWS", 500)
-    monkeypatch.setattr(kernel_svm, "MIN_SHARD_CLASS_ROWS", 32)
-    monkeypatch.setattr(kernel_svm, "SCORING_SHARD_ROWS", 300)
-
-
 @pytest.mark.parametrize("tables", ["medium_dir", "large_dir"])
-def test_averaged_shards_agree_with_the_exact_svm(spark, request, small_shards, tables):
+def test_averaged_shards_agree_with_the_exact_svm(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    found = to_frame(kernel_svm.rbf_svm_fit(spark, folder), "seq")
+    found = to_frame(kernel_svm.rbf_svm_fit(spark, folder, shard_rows=500), "seq")
     for dataset, (x, positive, entries) in ordered_periods(folder).items():
         own, held_out = found[found.dataset == dataset], np.arange(len(x)) >= len(x) * 3 // 4
         assert own.seq.tolist() == entries.seq[held_out].tolist()
@@ -90,22 +82,64 @@ def test_averaged_shards_agree_with_the_exact_svm(spark, request, small_shards,
         assert skill(positive[held_out], own.predicted) > 0.3
 
 
-def test_a_class_rarer_than_the_shards_is_still_learned(spark, make_tables, monkeypatch):
-    monkeypatch.setattr(kernel_svm, "SHARD_ROWS", 100)
+def test_a_class_rarer_than_the_shards_is_still_learned(spark, make_tables):
     samples, order = rings(4500)
     samples = [row for row in samples if row["sample_class"] == "neg" or row["sample_id"] % 450 == 0]
-    found = to_frame(kernel_svm.rbf_svm_fit(spark, make_tables(flare_samples=samples, flare_order=order)))
+    folder = make_tables(flare_samples=samples, flare_order=order)
+    found = to_frame(kernel_svm.rbf_svm_fit(spark, folder, shard_rows=100))
     assert found.label.sum() == 2 and found.predicted.equals(found.label)
 
 
+def test_landmarks_follow_one_rule_at_every_size(spark, make_tables, tmp_path):
+    samples, order = [], []
+    for no, (name, n_rows) in enumerate({"few": 40, "768": 768, "769": 769, "rare": 12_000}.items()):
+        own_samples, own_order = rings(n_rows, name, first_id=no * 30_000)
+        is_rare = [name == "rare" and row["sample_class"] == "pos" for row in own_samples]
+        samples += [row for row, rare in zip(own_samples, is_rare) if not rare or row["sample_id"] % 1500 == 0]
+        order += own_order
+    folder = make_tables(flare_samples=samples, flare_order=order)
+    kernel_svm.rbf_svm_fit(spark, folder, str(tmp_path), c_value=2.0, gamma="3.5", n_landmarks=64)
+
+    vectors = pd.read_parquet(tmp_path / "support_vectors")
+    assert vectors.converged.all() and set(vectors.gamma_value) == {3.5}
+    vectors["is_inner"] = [np.hypot(*(vector[91:93] - 0.5)) < 0.3 for vector in vectors.support_vector]
+    counts = vectors.groupby("dataset").is_inner.agg(["size", "sum"]).T.to_dict("list")
+    assert counts == {"few": [30, 10], "768": [64, 32], "769": [64, 32], "rare": [64, 6]}
+
+
+def test_quality_holds_on_several_shards_of_the_default_size(spark, large_dir, make_tables):
+    x, positive, _ = ordered_periods(large_dir)["2010-15"]
+    held_out = np.arange(len(x)) >= len(x) * 3 // 4
+    # Noisy copies of a sample follow each other, so that none of the held-out ones is trained on.
+    copies = np.repeat(x, 6, axis=0) + np.random.default_rng(0).normal(0, 0.1, (6 * len(x), 109)) * x.std(axis=0)
+    samples = [
+        {"sample_id": no, "dataset": "large", "sample_class": "pos" if positive[no // 6] else "neg"}
+        | dict(zip(SAMPLE_ARRAYS, np.split(features, [90, 91])))
+        for no, features in enumerate(copies)
+    ]
+    order = [{"seq": no, "sample_id": no} for no in range(len(samples))]
+    found = to_frame(kernel_svm.rbf_svm_fit(spark, make_tables(flare_samples=samples, flare_order=order)), "seq")
+    exact = np.repeat(exact_predictions(x, positive, held_out), 6)[-len(found) :]
+    assert len(samples) > 3 * kernel_svm.SHARD_ROWS
+    assert np.mean(found.predicted == exact) > 0.85 and skill(found.label == 1, found.predicted) > 0.5
+
+
+def test_the_solver_reports_when_it_runs_out_of_steps(medium_dir, monkeypatch):
+    x, positive, _ = ordered_periods(medium_dir)["2010-15"]
+    problem = x, positive.astype(int), x[:100], 0.5, np.full((2, 1), 6.0)
+    assert kernel_svm.solve_soft_margin(*problem)[1]
+    monkeypatch.setattr(kernel_svm, "MAX_SOLVER_STEPS", 3)
+    assert not kernel_svm.solve_soft_margin(*problem)[1]
+
+
 @pytest.mark.parametrize("subset_no", [3, 4, 15])
 def test_a_shard_of_a_huge_table_stays_stable(large_dir, subset_no):
     x, positive, _ = ordered_periods(large_dir)["2010-15"]
     x, shard, held_out = x[:, kernel_svm.SUBSET_PLACES[subset_no - 1]], slice(256, 4500), slice(4500, None)
     gamma, costs = 1 / (x.shape[1] * x.var()), 1e8 * len(x) / np.bincount(positive)[:, None]
-    (model,) = kernel_svm.solve_soft_margin(x[shard], positive[shard].astype(int), x[:256], gamma, costs)
+    (model,), converged = kernel_svm.solve_soft_margin(x[shard], positive[shard].astype(int), x[:256], gamma, costs)
     decisions = kernel_svm.gaussian_similarities(x[held_out], x[:256], gamma) @ model[:-1] + model[-1]
-    assert np.abs(decisions).max() < 100
+    assert converged and np.abs(decisions).max() < 100
     assert skill(positive[held_out], decisions > 0) > 0.4
 
 
@@ -121,10 +155,10 @@ def test_the_model_ignores_held_out_labels_and_partitioning(spark, make_tables,
     np.testing.assert_allclose(again.decision, found.decision, rtol=1e-9)
 
 
-@pytest.mark.parametrize("path", ["broadcast", "joined"])
+@pytest.mark.parametrize("path", ["one block", "many blocks"])
 def test_a_stored_model_scores_exactly(spark, request, medium_dir, tmp_path, path):
     kernel_svm.rbf_svm_fit(spark, medium_dir, str(tmp_path))
-    if path == "joined":
+    if path == "many blocks":
         request.getfixturevalue("as_if_huge")
     vectors, bounds = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("support_vectors", "feature_bounds"))
     found = to_frame(kernel_svm.rbf_svm_predict(spark, medium_dir, vectors, bounds)).set_index("sample_id")
@@ -169,8 +203,8 @@ def test_grid_search_tracks_the_exact_svm(spark, medium_dir, tmp_path):
     assert set(pd.read_parquet(tmp_path / "support_vectors").dataset) == set(found.dataset)
 
 
-def test_confusion_counts_add_up_over_shards(spark, large_dir, small_shards):
-    found = to_frame(kernel_svm.holdout_confusion_by_feature_set(spark, large_dir), "subset_no")
+def test_confusion_counts_add_up_over_shards(spark, large_dir, as_if_huge):
+    found = to_frame(kernel_svm.holdout_confusion_by_feature_set(spark, large_dir, shard_rows=500), "subset_no")
     x, positive, _ = ordered_periods(large_dir)["2020-24"]
     own, held_out = found[found.dataset == "2020-24"], np.arange(len(x)) >= len(x) * 3 // 4
     assert set(own.n_pos) == set(own.tp + own.fn) == {positive[held_out].sum()}
@@ -189,6 +223,62 @@ def test_repeats_use_fresh_folds(spark, medium_dir):
         np.testing.assert_allclose(own[["pooled_mean", "pooled_deviation"]], [[scores.mean(), scores.std()]] * 50)
 
 
+def test_all_subsets_are_repeated_on_the_same_folds(spark, medium_dir):
+    found = to_frame(kernel_svm.repeated_cv_by_feature_set(spark, medium_dir, n_repeats=2), "subset_no")
+    full_set = to_frame(kernel_svm.repeated_cv_summary(spark, medium_dir, n_repeats=2), "repeat_no", "fold")
+    for dataset, (x, positive, _) in ordered_periods(medium_dir).items():
+        own, folds = found[found.dataset == dataset], full_set[full_set.dataset == dataset]
+        scores = np.stack(own.scores)
+        np.testing.assert_allclose(scores[-1], folds.tss)
+        np.testing.assert_allclose(np.stack(own.fold_means), scores.reshape(15, 2, 5).mean(axis=1))
+        np.testing.assert_allclose(own[["mean_tss", "tss_deviation"]].T, [scores.mean(axis=1), scores.std(axis=1)])
+        exact = [exact_cv_skill(x[:, places], positive) for places in kernel_svm.SUBSET_PLACES]
+        np.testing.assert_allclose(own.mean_tss, exact, atol=0.15)
+        assert set(own.n_rows) == {(folds.n_pos + folds.n_neg).sum() / 2}
+        assert own.index[own.is_best].tolist() == [own.mean_tss.idxmax()]
+
+
+def forecast_moments(folder):
+    """Region, issue time, label and features of every complete moment, by looking up each window."""
+    readings = read_table(folder, "region_readings").sort_values(["observed_at", "reading_id"])
+    flares = read_table(folder, "flare_events").drop_duplicates("flare_id").replace([np.inf, -np.inf], np.nan)
+    letter, number = flares.magnitude.str.strip(" ").str.upper().str.extract(r"^([MX])(\d+(?:\.\d+)?)$").T.values
+    flares["is_major"] = (letter == "X") | (pd.to_numeric(number) > 1)
+    day, moments = pd.Timedelta(days=1), []
+    for region_id, own in readings.groupby("region_id"):
+        values = own.set_index("observed_at")[READING_MEASURES].replace([np.inf, -np.inf], np.nan)
+        latest, own_flares = values.ffill(), flares[flares.region_id == region_id]
+        last_issue = min(values.index[-1] + day, readings.observed_at.max() - day)
+        for time in pd.date_range(values.index[0].ceil("6h") + day, last_issue, freq="6h"):
+            *earlier, now = (latest[: time - day * quarters / 4].to_numpy()[-1] for quarters in range(4, -1, -1))
+            activity = own_flares.activity_score[own_flares.peak_time.between(time - day, time)].sum()
+            window = values[time - day : time]
+            x = np.hstack([now, (now - earlier).T.ravel(), activity, window.max() - window.min()])
+            label = own_flares.is_major[own_flares.peak_time.between(time, time + day, "right")].any()
+            moments += [(region_id, time, int(label), x)] if np.isfinite(x).all() else []
+    return pd.DataFrame(moments, columns=["region_id", "issued_at", "label", "x"])
+
+
+@pytest.mark.parametrize("tables", ["messy_dir", "medium_dir"])
+def test_the_backtest_trains_on_the_past_and_tests_on_the_future(spark, request, tmp_path, tables):
+    folder = request.getfixturevalue(tables)
+    moments = forecast_moments(folder)
+    test_start = moments.issued_at.sort_values().iloc[len(moments) * 4 // 5]
+    training = moments[moments.issued_at <= test_start - pd.Timedelta(days=1)]
+    test = moments[moments.issued_at >= test_start]
+
+    found = to_frame(flare_backtest_job(spark, folder, str(tmp_path)), "region_id", "issued_at")
+    assert found.iloc[:, :3].values.tolist() == test.iloc[:, :3].values.tolist()
+    assert set(found.n_train) == {len(training)}
+    lows, highs = np.stack(training.x).min(axis=0), np.stack(training.x).max(axis=0)
+    np.testing.assert_allclose(pd.read_parquet(tmp_path / "feature_bounds").iloc[0, 1:].tolist(), [lows, highs])
+    both = pd.concat([training, test])
+    x = (np.stack(both.x) - lows) / np.where(highs > lows, highs - lows, np.inf)
+    exact = exact_predictions(x, both.label.to_numpy() == 1, np.arange(len(both)) >= len(training))
+    assert np.mean(found.predicted == exact) > 0.8
+    assert pd.read_parquet(tmp_path / "test_skill").tp[0] == (found.label & found.predicted).sum()
+
+
 def test_tiny_one_class_and_constant_datasets(spark, make_tables):
     tiny, tiny_order = rings(12, "tiny")
     one_class, one_class_order = rings(30, "one class", first_id=100)

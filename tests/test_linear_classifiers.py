@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from fitloom.models import linear_svm, logistic
 from fitloom.plans.classifier_studies import tumour_trainer_comparison_job
-from fitloom.plans.fairness_study import risk_fairness_audit_job, risk_feature_table_job
+from fitloom.plans.fairness_study import (
+    MODEL_CATEGORIES,
+    MODEL_DATES,
+    MODEL_NUMBERS,
+    risk_fairness_audit_job,
+    risk_feature_table_job,
+    risk_model_scoring_job,
+)
 from fitloom.tables import TUMOUR_FEATURES
 from tests.support import assert_same_rows, read_table, scatter_table, to_frame
 
@@ -60,6 +67,13 @@ def test_hinge_losses_of_several_models(spark, messy_dir, model, weights):
         assert row[1:] == pytest.approx((len(losses), (losses > 0).sum(), losses.mean(), penalized))
 
 
+def test_more_models_than_fit_one_pass(spark, small_dir):
+    models = spark.range(1001).select(F.col("id").alias("model_no"), F.lit("bias").alias("term"), F.col("id") / 1000)
+    found = to_frame(linear_svm.hinge_loss(spark, small_dir, models.toDF("model_no", "term", "weight")), "model_no")
+    mean_label = signed_vectors(usable_cases(small_dir))[:, -1].mean()
+    np.testing.assert_allclose(found.mean_loss, 1 - mean_label * np.arange(1001) / 1000)
+
+
 def test_selection_breaks_ties_by_id(spark, messy_dir, model, weights):
     cases = usable_cases(messy_dir)
     losses = hinge(signed_vectors(cases), weights).round(9)
@@ -142,6 +156,16 @@ def test_an_epoch_averages_sequential_runs_over_the_shards(spark):
     np.testing.assert_allclose(found, np.mean(paths, axis=0))
 
 
+def test_stretches_continue_where_each_shard_left_off(spark):
+    vectors = np.random.default_rng(0).normal(0.2, 1, (100, 3))
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), "id bigint, signed array<double>")
+    shards, _ = linear_svm.deal_into_shards(rows, "id", len(vectors), seed=0, n_shards=4)
+    arguments = shards, "id", np.ones(3), linear_svm.hinge_step(2, 0.1), 2
+    path = np.vstack(list(linear_svm.sgd_stretches(*arguments, "order", n_steps=6)))
+    at_once = linear_svm.sgd_epoch(*arguments, [*range(1, len(path)), None], "order")
+    np.testing.assert_allclose(path, at_once)
+
+
 def test_mini_batch_training_is_accurate_and_reproducible(spark, medium_dir, tmp_path):
     model = to_frame(linear_svm.linear_svm_fit(spark, medium_dir, str(tmp_path / "output")))
     signed = signed_vectors(usable_cases(medium_dir))
@@ -155,13 +179,35 @@ def test_mini_batch_training_is_accurate_and_reproducible(spark, medium_dir, tmp
 
 def test_active_learning_stops_at_its_target_or_an_empty_pool(spark, medium_dir, make_tables):
     rounds = to_frame(linear_svm.active_learning(spark, medium_dir), "round_no")
-    assert (rounds.accuracy >= 0.9).tolist() == [False] * (len(rounds) - 1) + [True]
+    assert (rounds.accuracy[2:] >= 0.9).tolist() == [False] * (len(rounds) - 3) + [True]
+    assert set(rounds.n_labeled.diff()[1:]) == {1} and rounds.picked_case_id.nunique() == len(rounds) - 1
 
     folder = make_tables(tumour_cases=usable_cases(medium_dir).head(20).to_dict("records"))
-    rounds = to_frame(linear_svm.active_learning(spark, folder, strategy="largest", target=2.0), "round_no")
+    rounds = to_frame(linear_svm.active_learning(spark, folder, strategy="largest", target=2.0, growth=2), "round_no")
     assert rounds.n_labeled.tolist() == [4, 5, 7, 11, 16]
 
 
+def test_each_round_adds_the_one_case_with_the_least_loss(spark, monkeypatch):
+    signed = np.random.default_rng(0).normal(size=(9, 31))
+    cases = spark.createDataFrame(
+        [(no, 1 if no % 2 else -1, no < 6, vector) for no, vector in enumerate(signed.tolist())],
+        "case_id bigint, label int, trains boolean, signed array<double>",
+    )
+    train_stochastic, trainings = linear_svm.train_stochastic, []
+
+    def record(in_use, *args, **kwargs):
+        labeled = {row.case_id for row in in_use.collect() if row.trains}
+        trainings.append((labeled, train_stochastic(in_use, *args, **kwargs)))
+        return trainings[-1][1]
+
+    monkeypatch.setattr(linear_svm, "train_stochastic", record)
+    rounds = to_frame(linear_svm.train_active(cases, target=2.0)[1], "round_no")
+    assert rounds.n_labeled.tolist() == [2, 3, 4, 5, 6]
+    for (labeled, trained), (next_labeled, _), picked in zip(trainings, trainings[1:], rounds.picked_case_id):
+        least = min(sorted(set(range(6)) - labeled), key=hinge(signed, trained.weights).item)
+        assert picked == least and next_labeled == labeled | {least}
+
+
 def test_all_three_trainers_learn(spark, medium_dir, tmp_path):
     comparison = tumour_trainer_comparison_job(spark, medium_dir, str(tmp_path))
     n_cases = len(usable_cases(medium_dir))
@@ -243,7 +289,48 @@ def test_the_fairness_audit_is_consistent(spark, request, tmp_path, tables):
             np.testing.assert_allclose(races[name], rates.fillna(0))
             np.testing.assert_allclose(races[f"{name}_gap"], (tested - tested.mean()).abs(), atol=1e-9)
             assert largest[f"max_{name}_gap"][variant] == pytest.approx(races[f"{name}_gap"].max())
-    assert set(pd.read_parquet(tmp_path / "training_history").variant) == {"full", "balanced"}
+    history = pd.read_parquet(tmp_path / "training_history")
+    assert set(history.variant) == {"full", "balanced"} and history.converged.all()
+
+
+def test_the_stored_risk_model_is_the_optimum_and_scores_later_runs(spark, large_dir, tmp_path):
+    rows = read_table(large_dir, "risk_screenings").sort_values("screening_id", ignore_index=True)
+    label, x = rows.score_text.map({"Low": 0, "Medium": 0, "High": 1}), rows[MODEL_NUMBERS + MODEL_CATEGORIES].copy()
+    for name in MODEL_DATES:
+        dates = pd.to_datetime(rows[name].str[:10], format="%Y-%m-%d", errors="coerce")
+        x[f"{name}_month"], x[f"{name}_day"] = dates.dt.month, dates.dt.day
+    usable = label[x.notna().all(axis=1)].dropna().groupby(label)
+    trains = (usable.cumcount() < usable.transform("size") * 4 // 5).reindex(rows.index)
+    split_name = trains.map({True: "train", False: "test"}).fillna("unused")
+    train = split_name == "train"
+    for name in MODEL_CATEGORIES:
+        x[name] = x[name].map(label[train].groupby(x[name]).mean().rank(method="min"))
+    x = ((x - x[train].min()) / (x[train].max() - x[train].min())).assign(intercept=1)
+
+    found = to_frame(risk_model_scoring_job(spark, large_dir, str(tmp_path)), "screening_id")
+    terms = pd.read_parquet(tmp_path / "risk_model").dropna(subset="coef").set_index("feature")
+    assert found.split_name.equals(split_name) and terms.converged.all()
+    np.testing.assert_allclose(found.probability, 1 / (1 + np.exp(-x @ terms.coef)))
+    np.testing.assert_allclose((found.probability - label)[train] @ x[train], 0, atol=1e-6)
+    assert len(pd.read_parquet(tmp_path / "unscored_screenings")) == found.predicted.isna().sum() > 0
+    tested = found[found.split_name == "test"].dropna()
+    assert set(pd.read_parquet(tmp_path / "test_audit").test_accuracy) == {(tested.predicted == tested.label).mean()}
+
+    later = risk_model_scoring_job(spark, large_dir, model=spark.read.parquet(f"{tmp_path}/risk_model"))
+    assert to_frame(later, "screening_id").probability.equals(found.probability)
+
+
+@pytest.mark.parametrize("separable", [False, True])
+def test_constant_features_allow_scores_but_partly_separable_labels_do_not(spark, make_tables, tmp_path, separable):
+    same = dict.fromkeys(MODEL_NUMBERS, 1) | dict.fromkeys(MODEL_DATES, "2021-02-03")
+    same |= dict.fromkeys(MODEL_CATEGORIES, "a")
+    is_high = [no % 3 == 0 or (separable and no % 2 == 1) for no in range(60)]
+    rows = [same | {"screening_id": no, "age": no % 2, "score_text": ["Low", "High"][is_high[no]]} for no in range(60)]
+    rows += [same | {"screening_id": 60, "race": "new"}, same | {"screening_id": 61, "dob": "2021-02-30"}]
+    found = to_frame(risk_model_scoring_job(spark, make_tables(risk_screenings=rows), str(tmp_path)), "screening_id")
+    reasons = pd.read_parquet(tmp_path / "unscored_screenings").sort_values("screening_id").reason.tolist()
+    assert reasons == ["no finite optimum"] * 60 * separable + ["unseen race", "missing dob_month"]
+    np.testing.assert_allclose(found.probability.dropna(), 1 / 3)
 
 
 def test_the_correlation_report_covers_redundant_columns_but_no_dates(spark, medium_dir, tmp_path):
