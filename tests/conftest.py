@@ -156,3 +156,24 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(linalg, "MAX_DRIVER_BYTES", 0)
     monkeypatch.setattr(linear_svm, "MAX_TOP_K_ROWS", 0)
     monkeypatch.setattr(kernel_svm, "MODEL_BLOCK_BYTES", 200_000)
+
+
+@pytest.fixture
+def losing_executors(spark, monkeypatch):
+    """After every action, act as if the executor had been lost."""
+
+    def followed_by_loss(action):
+        # A local session cannot lose its executor, so discard what would go with it: caches and shuffle output.
+        def run(*args, **kwargs):
+            result = action(*args, **kwargs)
+            context = spark.sparkContext._jsc
+            for rdd_id in context.getPersistentRDDs():
+                context.env().blockManager().master().removeRdd(rdd_id, True)
+            context.env().mapOutputTracker().removeOutputsOnExecutor("driver")
+            return result
+
+        return run
+
+    data_frame = type(spark.range(0))
+    for action in ("collect", "count", "toArrow", "checkpoint"):
+        monkeypatch.setattr(data_frame, action, followed_by_loss(getattr(data_frame, action)))

@@ -46,24 +46,9 @@ def test_empty_tables_give_only_the_rows_of_a_fixed_grid(spark, empty_dir, tmp_p
         ("garment_cnn_job", {"epochs": 2}),
     ],
 )
-def test_losing_the_executor_after_every_action_changes_nothing(spark, medium_dir, monkeypatch, name, options):
+def test_losing_the_executor_after_every_action_changes_nothing(spark, medium_dir, request, name, options):
     expected = JOBS[name](spark, medium_dir, **options).toArrow()
-
-    def followed_by_loss(action):
-        # A local session cannot lose its executor, so discard what would go with it: caches and shuffle output.
-        def run(*args, **kwargs):
-            result = action(*args, **kwargs)
-            context = spark.sparkContext._jsc
-            for rdd_id in context.getPersistentRDDs():
-                context.env().blockManager().master().removeRdd(rdd_id, True)
-            context.env().mapOutputTracker().removeOutputsOnExecutor("driver")
-            return result
-
-        return run
-
-    data_frame = type(spark.range(0))
-    for action in ("collect", "count", "toArrow", "checkpoint"):
-        monkeypatch.setattr(data_frame, action, followed_by_loss(getattr(data_frame, action)))
+    request.getfixturevalue("losing_executors")
     assert_same_rows(JOBS[name](spark, medium_dir, **options), expected)
 
 
