@@ -3,8 +3,8 @@
 The dimensions are cut into ``n_lists`` ranges. Each range gives every vector a partial score, and these add up to the
 full one.
 
-1. Every task completes the scores at the heads of its local lists. The k-th best of all that are gathered is a safe
-   cutoff, since k vectors are known to reach it.
+1. Every task completes the scores at the heads of its local lists, and sends the best few: on a large table, just
+   one for each query. The k-th best of all that are gathered is a safe cutoff, since k vectors are known to reach it.
 2. The cutoffs are broadcast. A vector can reach one only if some partial score reaches its ``n_lists``-th part, the
    uniform threshold. Tasks collect those entries, and drop the vectors whose upper bound still falls short.
 3. The remaining scores are resolved exactly, in integers, where the vectors lie. Only those that reach the cutoff
@@ -59,6 +59,7 @@ def top_k_inner_product(
     spark = vectors.sparkSession
     folder = new_run_dir(spark, "top_k_inner_product")
     vectors = vectors.select("vec_id", "vector")
+    heads_per_vector = 4 * k / max(vectors.count(), 1)
     queries = queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     n_queries, width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
     n_blocks = max(1, math.ceil(n_queries * 8 * ((width or 0) + 3 * k) / block_bytes))
@@ -73,7 +74,7 @@ def top_k_inner_product(
         shared_block = spark.sparkContext.broadcast((query_ids, _as_matrix(block["vector"], width or 0)))
         scan = partial(_scan_lists, queries=shared_block, k=k, n_lists=n_lists)
 
-        heads = vectors.mapInArrow(scan, MATCH_SCHEMA)
+        heads = vectors.mapInArrow(partial(scan, heads_per_vector=heads_per_vector), MATCH_SCHEMA)
         kth_best = heads.withColumn("rank", rank).where(F.col("rank") == k).toArrow()
         cutoffs = np.full(len(query_ids), -MAX_SCORE)
         cutoffs[query_ids.searchsorted(kth_best["query_id"].to_numpy())] = kth_best["score"].to_numpy()
@@ -125,28 +126,45 @@ def _entries_over_threshold(partials: np.ndarray, cutoffs: np.ndarray) -> tuple[
     return query_no[remains], vector_no[remains]
 
 
+def _best_per_query(matches: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` best of each query among matches that are laid out in three rows: query id, vector id, score."""
+    matches = matches[:, np.lexsort((matches[1], -matches[2], matches[0]))]
+    return matches[:, np.arange(matches.shape[1]) - matches[0].searchsorted(matches[0]) < count]
+
+
 def _scan_lists(
-    batches: Iterator[pa.RecordBatch], queries: Broadcast, k: int, n_lists: int, cutoffs: Broadcast | None = None
+    batches: Iterator[pa.RecordBatch],
+    queries: Broadcast,
+    k: int,
+    n_lists: int,
+    heads_per_vector: float = 1.0,
+    cutoffs: Broadcast | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    """Resolve the heads of a task's lists or, given cutoffs, the entries that pass them. Keep ``k`` for each query."""
+    """Resolve the heads of a task's lists or, given cutoffs, the entries that reach them.
+
+    Sends the ``k`` best for each query, or fewer if the task's vectors entitle it to fewer by ``heads_per_vector``.
+    """
     query_ids, query_matrix = queries.value
-    # For each tile of queries, three rows: query id, vector id and score.
     best = {first: np.empty((3, 0), np.int64) for first in range(0, len(query_ids), TILE_QUERIES)}
     tiles = (batch.slice(start, TILE_VECTORS) for batch in batches for start in range(0, len(batch), TILE_VECTORS))
+    n_vectors = 0
     for tile in tiles:
         vector_ids, matrix = tile["vec_id"].to_numpy(), _as_matrix(tile["vector"], query_matrix.shape[1])
+        n_vectors += len(tile)
         for first, so_far in best.items():
             partials = _partial_scores(query_matrix[first : first + TILE_QUERIES], matrix, n_lists)
             if cutoffs is None:
                 query_no, vector_no = _list_heads(partials, k + 1)
+                least_scores = -MAX_SCORE
             else:
                 query_no, vector_no = _entries_over_threshold(partials, cutoffs.value[first : first + TILE_QUERIES])
+                least_scores = cutoffs.value[first + query_no]
             scores = partials[:, query_no, vector_no].sum(axis=0)
             found = np.array([query_ids[first + query_no], vector_ids[vector_no], scores])
-            found = np.hstack([so_far, found[:, found[0] != found[1]]])
-            found = found[:, np.lexsort((found[1], -found[2], found[0]))]
-            best[first] = found[:, np.arange(found.shape[1]) - found[0].searchsorted(found[0]) < k]
+            found = found[:, (found[0] != found[1]) & (scores >= least_scores)]
+            best[first] = _best_per_query(np.hstack([so_far, found]), k)
     for found in best.values():
+        found = _best_per_query(found, math.ceil(heads_per_vector * n_vectors))
         yield pa.record_batch(list(np.ascontiguousarray(found)), ["query_id", "vec_id", "score"])
 
 
