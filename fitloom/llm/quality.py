@@ -156,7 +156,9 @@ def fit_quality_model(
         .where(~F.col("measured.base_failed"))
         .select("doc_id", "quality", "measured.features")
     )
-    sample = examples.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "features").limit(n_trees * tree_rows).toArrow()
+    # The sample is the examples with the smallest draws. The filter leaves about twice as many to be sorted.
+    draw, n_wanted = F.xxhash64(F.lit(seed), "doc_id") / 2.0**64 + 0.5, n_trees * tree_rows
+    sample = examples.where(draw * examples.count() <= 2 * n_wanted).orderBy(draw, "features").limit(n_wanted).toArrow()
     forest = grow_forest(np.array(sample["features"].to_pylist() or [[0.0]]), n_trees, tree_rows, seed)
 
     score = F.arrow_udf(lambda features: _score_features(forest, features), "double")
