@@ -20,7 +20,7 @@ from fitloom.llm.mixing import mix_documents
 from fitloom.llm.near_duplicates import drop_near_duplicates
 from fitloom.llm.packing import pack_pieces, tokenize_pieces
 from fitloom.llm.quality import fit_quality_model, judge_quality
-from fitloom.storage import is_committed, new_run_dir
+from fitloom.storage import finish_table, is_committed, new_run_dir
 
 # Task code travels with the tasks, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(fitloom)
@@ -71,7 +71,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         if not is_committed(spark, f"{output_dir}/{name}"):
-            stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
+            row_key = ["sequence_id", "offset"] if stage is pack_sequences else ["doc_id"]
+            finish_table(stage(spark, docs, sf_dir), f"{output_dir}/{name}", row_key)
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
 
