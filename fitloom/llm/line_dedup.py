@@ -6,8 +6,8 @@ and sorted by hash. A batch merge-anti-joins its hashes with every run, which sh
 hashes that are left as a run of level 0. Every ``fanout`` runs of one level are compacted into a run of the next, so
 a batch meets a number of runs that is logarithmic in the number of batches before it.
 
-Runs are never changed or deleted, and their names follow from the batch numbers. So a batch can be repeated after a
-failure, and the index needs no other record of its state.
+Runs are never changed or deleted, and their names follow from the batch numbers. So a batch that is delivered
+again gets the same result, and the index needs no other record of its state.
 """
 
 import string

@@ -4,7 +4,7 @@ Packing needs only the histogram of piece lengths, whose size does not depend on
 *pattern* is a way to fill a sequence exactly with up to three pieces. Non-negative least squares finds how often to
 repeat each pattern so that together they use the lengths as often as these occur. The repeats are rounded down, and
 best-fit decreasing packs the pieces that are left. The plan is a small table. Spark numbers the pieces of each length
-and looks up their places in it.
+and looks up their places in it. Planning takes seconds for 1,024 tokens, and grows with the cube of that length.
 """
 
 import json
@@ -16,7 +16,6 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession

@@ -14,7 +14,7 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     "ONE",
-    "Éa éa\x0bÉA\x0cß  \U0001f600 x   y\x1c z\x85 it's 12 \n  'll",
+    "Éa éa\x0bÉA\x0cß  \U0001f600\u00a0x \u2003 y\x1c z\x85 it's 12 \n  'll",
     "nul\x00 inside <|endoftext|> the text ",
 ]
 

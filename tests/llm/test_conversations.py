@@ -11,7 +11,7 @@ QUESTION = "Where shall we meet?\nI can do Monday or Friday."
 THREAD = [
     (1, 10, "ana", QUESTION),
     (1, 20, "bo", "Is anyone selling a bicycle?"),
-    (1, 30, "cy", "On Sunday, Ana wrote:\r\n> WHERE shall we\r\n> meet? I can do Monday\r\n> or Friday.\r\n\r\nAt the pier."),
+    (1, 30, "cy", "On Sunday, Ana wrote:\r\n> WHERE shall we\r\n> meet? I can do Monday\n> or Friday.\n\nAt the pier."),
     (1, 40, "dee", ">> Where shall we meet?\n> > I can do Monday or Friday.\n>At the pier.\nToo windy, as 9 > 5."),
     (1, 50, "eli", "First:\n\n> I can do Monday or Friday.\n\nFriday, please."),
     (1, 60, "fay", "I am.\n  > Is anyone selling a bicycle?"),

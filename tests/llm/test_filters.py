@@ -14,6 +14,7 @@ from fitloom.llm.url_filter import ALLOW_RULES, BLOCK_RULES, filter_urls
 from tests.llm.corpus import DOCS, ODD_TEXTS, prose, words_of
 from tests.support import to_frame
 
+FRAGMENTS = ["a b a b ", "a ", "A", "é|", "\n", "\r\n", "\x0b"]
 PAGES = "page_id long, url string"
 # All URLs are made up for the tests.
 LISTED = ["http://bad.test/a?x=1&y=2", "http://bad.test/a?x=1&y=2", "https://shop.com/x", "", None, "no scheme"]
@@ -64,7 +65,7 @@ def plain_statistics(text):
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
-@given(st.lists(st.lists(st.sampled_from(["a b a b ", "a ", "A", "é|", "\n", "\r\n", "\x0b"])).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_statistics_match_plain_counting(texts):
     statistics, _ = rule_statistics(pa.array(texts))
     assert list(zip(*statistics.values())) == [plain_statistics(text) for text in texts]

@@ -80,4 +80,5 @@ def test_held_out_prose_costs_fewer_bits_than_its_reverse(spark):
 
 def test_without_training_every_byte_costs_eight_bits(spark):
     row = score_texts(spark.createDataFrame([(1, "two words")], DOCS), F.lit(True)).first()
-    assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.bits_per_byte) == pytest.approx((3, 0, 0, 0, 8))
+    assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
+    assert (row.base_score, row.bits_per_byte) == pytest.approx((0, 8))

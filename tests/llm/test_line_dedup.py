@@ -29,7 +29,7 @@ ROWS = [
     *((100 - no, f"All rights reserved\n{prose(no % 17, 30)}\nshort one\n{prose(no, 5)}\n") for no in range(60)),
     (-5, "  ALL RIGHTS RESERVED\r\nall rights reserved"),
     (200, "ÉÉÉÉÉÉÉÉÉÉ\néééééééééé\n123456789\nAé MIXED line"),
-    (201, "éééééééééé\x0b\n123456789\naé mixed LINE\n éééééééééé"),
+    (201, "éééééééééé\x0b\n123456789\naé mixed LINE\n\u00a0éééééééééé"),
     (202, "a line of a repeated row\nAll rights reserved"),
     (202, "a line of a repeated row\nAll rights reserved"),
     (202, "All rights reserved\nanother text under one id"),
@@ -62,7 +62,8 @@ def test_runs_cover_all_batches_with_few_of_each_level():
 def test_a_lasting_index_serves_later_deliveries_and_replays(spark, tmp_path):
     def deliver(batch_no):
         text = f"the shared footer\nfirst seen in {batch_no}\nfirst seen in {max(batch_no - 2, 0)}"
-        return dedup_new_batch(spark.createDataFrame([(9 - batch_no, text)], DOCS), str(tmp_path), batch_no, 2, fanout=2)
+        docs = spark.createDataFrame([(9 - batch_no, text)], DOCS)
+        return dedup_new_batch(docs, str(tmp_path), batch_no, 2, fanout=2)
 
     assert [deliver(no).first().n_dropped for no in (0, 1, 2, 1, 0)] == [0, 2, 2, 2, 0]
     assert {run.name for run in (tmp_path / "buckets-2").iterdir()} == {

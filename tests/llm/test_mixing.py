@@ -31,7 +31,7 @@ def expected_targets(sizes):
 
 def odd_rows():
     draw = random.Random(0)
-    sources = ["hot"] * 12 + ["", "B", "a", "￮", "\U0001f600", None]
+    sources = ["hot"] * 12 + ["", "B", "a", "\uffee", "\U0001f600", None]
     rows = [(no, "w " * int(draw.lognormvariate(3, 1.2)), draw.choice(sources)) for no in range(1500)]
     rows += [(2000 + no, text, "a") for no, text in enumerate(ODD_TEXTS)]
     return [*rows, (3000, None, "wordless"), (3001, "w " * 30_000, "hot"), (None, "no id", None), *rows[:40]]

@@ -38,7 +38,8 @@ def test_chunks_fill_the_shards_beside_a_hot_group(spark, monkeypatch, as_if_hug
     *others, hot = sorted(placed.groupby("shard").n.sum())
     assert hot == placed.n[placed.name.isna()].sum()
     assert max(others) / min(others) < 1.001
-    pd.testing.assert_frame_equal(placed, to_frame(assign_shards(rows.repartition(3), "name", "n", "id", 8), "shard", "slot"))
+    again = to_frame(assign_shards(rows.repartition(3), "name", "n", "id", 8), "shard", "slot")
+    pd.testing.assert_frame_equal(placed, again)
 
 
 def test_the_job_writes_every_text_to_its_shard(spark, make_tables, tmp_path):
