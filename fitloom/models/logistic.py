@@ -104,7 +104,8 @@ def fit_by_newton(examples: DataFrame, width: int, loss_tolerance: float = 0.0)
             # A direction that has lost its curvature on the way is one in which the coefficients ran off.
             coefficients, converged, is_optimum = coefficients + step, True, bool(rank == ranks[0])
             break
-        if gradient @ step / 2 < loss_tolerance * n_rows:
+        # A step that still moves the coefficients but gains next to nothing is on its way to infinity.
+        if gradient @ step / 2 < max(loss_tolerance * n_rows, 1e-22):
             converged = True
             break
     examples.unpersist()
