@@ -172,8 +172,9 @@ def nearest_embeddings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10, query_every: int = 100
 ) -> DataFrame:
     """Find the ``k`` closest embeddings to each one whose id is a multiple of ``query_every``."""
-    vectors = quantize(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
-    matches = top_k_inner_product(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    queries = embeddings.where(F.col("vec_id") % query_every == 0)
+    matches = top_k_inner_product(quantize(embeddings), quantize(queries), k)
     if output_dir:
         matches.write.parquet(f"{output_dir}/nearest_embeddings")
     return matches
