@@ -37,7 +37,7 @@ END_TOKEN = ""
 # Subtrees are weighed in groups of about this many grams.
 GROUP_GRAMS = 200_000
 
-USAGE = pa.schema({"block": pa.int64(), "gram": pa.int64(), "word": pa.string(), "count": pa.int64()})
+USAGE = pa.schema({"block": pa.int32(), "gram": pa.int64(), "word": pa.string(), "count": pa.int64()})
 SCORES = pa.schema(
     {"doc_id": pa.int64(), "held_out": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64()}
     | {"word_log_counts": pa.float64(), "score": pa.float64(), "n_bytes": pa.int64()}
@@ -70,9 +70,10 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 4, block_bytes:
     )
     n_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     n_blocks = max(math.ceil(n_bytes / block_bytes), spark.sparkContext.defaultParallelism)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))).groupBy("block")
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
+    blocks = texts.withColumn("block", block).repartitionById(n_blocks, "block").groupBy("block")
 
-    blocks.applyInArrow(lambda block: _list_usage(block, depth), from_arrow_schema(USAGE)).write.parquet(folder)
+    blocks.applyInArrow(lambda rows: _list_usage(rows, depth), from_arrow_schema(USAGE)).write.parquet(folder)
     usage = spark.read.parquet(folder)
     gram_usage = usage.where(F.col("gram").isNotNull()).drop("word")
     word_usage = usage.where(F.col("word").isNotNull()).drop("gram")
@@ -86,9 +87,10 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 4, block_bytes:
         gram_usage.drop("count")
         .join(gram_scores, "gram")
         .unionByName(word_usage.drop("count").join(word_counts, "word"), allowMissingColumns=True)
+        .repartitionById(n_blocks, "block")
     )
     scores = blocks.cogroup(entries.groupBy("block")).applyInArrow(
-        lambda block, own_entries: _score_block(block, own_entries, depth), from_arrow_schema(SCORES)
+        lambda rows, own_entries: _score_block(rows, own_entries, depth), from_arrow_schema(SCORES)
     )
     base_score = F.col("word_log_counts") - F.col("n_tokens") * math.log10(train_tokens + 0.5 * (n_distinct + 1))
     return scores.select(
@@ -232,7 +234,10 @@ def _score_block(block: pa.Table, entries: pa.Table, depth: int) -> pa.Table:
         own_grams, n_bytes = byte_grams(texts, depth)
         gram_scores = log_probabilities.take(pc.index_in(own_grams, grams)).to_numpy()
         words = split_words(texts)
-        counts = word_counts.take(pc.index_in(words.vocabulary, known_words)).fill_null(0).to_numpy()
+        # The slice has far fewer words than the block, so it is the side that goes into the hash table.
+        places = pc.index_in(known_words, words.vocabulary)
+        counts = np.zeros(len(words.vocabulary))
+        counts[places.drop_null().to_numpy()] = word_counts.filter(places.is_valid()).to_numpy()
         columns = [
             batch["doc_id"],
             batch["held_out"],
