@@ -11,7 +11,7 @@ documents differ in at most ``d`` shingles, where ``d`` follows from their size.
    rarest segments, which keeps empty segments and boilerplate out of the join.
 3. Documents that meet are compared in tiles of bounded size: first by the Hamming distance of their bit sketches,
    then by the sets themselves. A tile reports only a spanning forest, and documents that are known to be connected
-   are not compared again. So a huge group of near copies costs work in proportion to its size.
+   are not compared again. So the members of a huge group of near copies are never paired up.
 
 Shingles are represented by 64-bit hashes and whole sets by 128 bits. Nothing else is approximate.
 """
@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -76,7 +76,10 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, min_percent: int
         .dropDuplicates(["node"])
         .checkpoint()
     )
-    components = _link_neighbours(_pigeonhole_join(sets, min_percent), sets, min_percent)
+    neighbours = _pigeonhole_join(sets, min_percent)
+    chunk_rows = F.greatest(F.lit(2), CHUNK_WEIGHT / (F.pow(2, F.col("band")) + DOCUMENT_WEIGHT))
+    known = connected_components(_first_links(neighbours, sets, chunk_rows, min_percent))
+    components = connected_components(known.union(_remaining_links(neighbours, sets, known, chunk_rows, min_percent)))
 
     labels = distinct_sets.join(components, "node", "left").where((F.col("n_docs") > 1) | F.col("root").isNotNull())
     labels = labels.where(F.col("n_shingles") > 0).select(*SET_KEY, F.coalesce("root", "node").alias("root"))
@@ -272,58 +275,72 @@ def _pigeonhole_join(sets: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
-def _link_neighbours(neighbours: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Compare the sets of each neighbourhood, and return ``node`` and ``root`` for all that link to a smaller node.
+def _first_links(neighbours: DataFrame, sets: DataFrame, chunk_rows: Column, min_percent: int) -> DataFrame:
+    """Connect most of each group in linear time, by comparing each set only within its first neighbourhood.
 
-    A first pass in linear time connects most of each group. A second one compares every pair that this leaves in
-    different components, so no link that matters is missed.
+    A crowded neighbourhood is cut into chunks. Each set enters two, which ties the chunks of a large group together.
     """
-    tile = [*NEIGHBOURHOOD, "first_chunk", "second_chunk"]
-    chunk_rows = F.greatest(F.lit(2), CHUNK_WEIGHT / (F.pow(2, F.col("band")) + DOCUMENT_WEIGHT))
-
-    # Each set enters two chunks of its first neighbourhood, which ties the chunks of a large group together.
     homes = neighbours.groupBy("node").agg(F.min(F.struct(*NEIGHBOURHOOD)).alias("home")).select("node", "home.*")
     crowded = homes.groupBy(*NEIGHBOURHOOD).count().where(F.col("count") > chunk_rows).checkpoint()
     n_chunks = F.coalesce(F.ceil(2 * F.col("count") / chunk_rows), F.lit(1))
     own_chunks = F.array_distinct(F.array(*(F.pmod(F.xxhash64("node", F.lit(draw)), n_chunks) for draw in (0, 1))))
-    first_links = (
+    return (
         join_lookup(homes, crowded, NEIGHBOURHOOD, "node", "left")
         .join(sets, "node")
         .select(*NEIGHBOURHOOD, F.col("node").alias("root"), "shingles", F.explode(own_chunks).alias("chunk"))
         .withColumns({"first_chunk": F.col("chunk"), "second_chunk": F.col("chunk")})
-        .groupBy(*tile)
-        .applyInArrow(lambda rows: _verify_tile(rows, min_percent), "node long, root long")
+        .groupBy(*NEIGHBOURHOOD, "chunk")
+        .applyInArrow(lambda tile: _verify_tile(tile, min_percent), "node long, root long")
     )
-    known = connected_components(first_links)
 
+
+def _remaining_links(
+    neighbours: DataFrame, sets: DataFrame, known: DataFrame, chunk_rows: Column, min_percent: int
+) -> DataFrame:
+    """Compare all neighbours that are still in different ``known`` components, so that no link that matters is missed.
+
+    The sets of a neighbourhood's largest component, its *main* one, are not compared with each other. A large group
+    is the main one of many neighbourhoods, which mostly hold the same sets. They are pooled if that copies fewer sets.
+    """
     placed = neighbours.join(known, "node", "left").withColumn("root", F.coalesce("root", "node"))
     unsettled = (
         placed.groupBy(*NEIGHBOURHOOD, "root")
         .count()
         .groupBy(*NEIGHBOURHOOD)
-        .agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("count"))
-        .where(F.col("count") > F.col("main.count"))
-        .select(
-            *NEIGHBOURHOOD,
-            F.col("main.root").alias("main_root"),
-            F.ceil(F.col("main.count") / chunk_rows).alias("n_main"),
-            F.ceil((F.col("count") - F.col("main.count")) / chunk_rows).alias("n_other"),
-        )
+        .agg(F.max(F.struct("count", "root"))["root"].alias("main_root"), F.count("*").alias("n_components"))
+        .where(F.col("n_components") > 1)
         .checkpoint()
     )
-    # The chunks of a neighbourhood's main component come last, and no tile is made of two of them.
+    members = (
+        join_lookup(placed, unsettled.drop("n_components"), NEIGHBOURHOOD, "node")
+        .withColumn("is_pooled", F.explode(F.lit([False, True])))
+        .withColumn("leader", F.when(F.col("is_pooled"), F.col("main_root")).otherwise(F.col("leader")))
+        .distinct()
+        .checkpoint()
+    )
+
+    key = [*NEIGHBOURHOOD, "main_root", "is_pooled"]
     in_main, n_main, n_other = F.col("root") == F.col("main_root"), F.col("n_main"), F.col("n_other")
+    chunk_counts = members.groupBy(*key).agg(
+        F.ceil(F.count_if(in_main) / chunk_rows).alias("n_main"),
+        F.ceil(F.count_if(~in_main) / chunk_rows).alias("n_other"),
+        F.count("*").alias("n_sets"),
+    )
+    copies_saved = F.sum(F.when(F.col("is_pooled"), -1).otherwise(1) * F.col("n_sets") * n_other.cast("double"))
+    cheaper = chunk_counts.groupBy("main_root", "band").agg((copies_saved > 0).alias("is_pooled"))
+    chunk_counts = chunk_counts.join(cheaper, ["main_root", "band", "is_pooled"], "left_semi").checkpoint()
+
+    # The chunks of the main component come last, and no tile is made of two of them.
     chunk = F.when(in_main, n_other + F.pmod(F.xxhash64("node"), n_main)).otherwise(F.pmod(F.xxhash64("node"), n_other))
     partner_chunks = F.sequence(F.lit(0), F.when(in_main, n_other).otherwise(n_other + n_main) - 1)
-    more_links = (
-        join_lookup(placed, unsettled, NEIGHBOURHOOD, "node")
+    return (
+        join_lookup(members, chunk_counts, key, "node")
         .join(sets, "node")
-        .select(*NEIGHBOURHOOD, "root", "shingles", chunk.alias("chunk"), F.explode(partner_chunks).alias("partner"))
+        .select(*key, "root", "shingles", chunk.alias("chunk"), F.explode(partner_chunks).alias("partner"))
         .withColumns({"first_chunk": F.least("chunk", "partner"), "second_chunk": F.greatest("chunk", "partner")})
-        .groupBy(*tile)
-        .applyInArrow(lambda rows: _verify_tile(rows, min_percent), "node long, root long")
+        .groupBy(*key, "first_chunk", "second_chunk")
+        .applyInArrow(lambda tile: _verify_tile(tile, min_percent), "node long, root long")
     )
-    return connected_components(known.unionByName(more_links))
 
 
 def bit_sketches(sets: list[np.ndarray], n_words: int) -> np.ndarray:
