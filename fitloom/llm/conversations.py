@@ -11,14 +11,16 @@
 A channel may hold much of the table. No step gathers one: places in a conversation are found by pointer doubling.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.partitioning import salted_join
 from fitloom.llm.text import WHITESPACE
 from fitloom.storage import new_run_dir
 
-QUOTE_MARKS = r"[ \t]*+>[ \t>]*+"
+QUOTED_LINE = r"(?md)^[^\S\n]*+>.*+\n?"
+# In a text without blanks: consecutive lines that have the same quote marks and something after them.
+PARAGRAPH = r"(?md)^(>*+).++(?:\n\1(?!>).++)*+"
 # The line with which mail programs introduce a quote, such as "On Monday, Kim wrote:".
 ATTRIBUTION = r"(?md)^[ \t>]*+On .{1,200} wrote:[ \t\r]*+$(?=\s*+>)"
 # A message is known by this struct, which sorts in the order of posting and is equal also where its fields are null.
@@ -38,17 +40,23 @@ def link_replies(messages: DataFrame, chain_unquoted: bool = True) -> DataFrame:
     """
     spark = messages.sparkSession
     folder = new_run_dir(spark, "link_replies")
+    own_text = F.regexp_replace(F.regexp_replace("text", QUOTED_LINE, ""), r"\n{3,}", "\n\n")
+    # Each text is parsed once, where it lies. From here on, its quotes travel only as hashes.
     (
         messages.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
-        .distinct()
         .withColumns({"lacks_turn": F.col("turn").isNull(), "digest": F.xxhash64("role", "text")})
         .withColumn("text", F.regexp_replace("text", ATTRIBUTION, ""))
-        .select(F.struct(*MESSAGE_FIELDS).alias("message"), "role", "text")
+        .select(
+            F.struct(*MESSAGE_FIELDS).alias("message"),
+            "role",
+            F.btrim(own_text, F.lit(WHITESPACE)).alias("text"),
+            _hash_passages(F.col("text"), F.col("conv_id")).alias("passages"),
+        )
         .write.parquet(folder)
     )
     messages = spark.read.parquet(folder)
 
-    passages = _hash_passages(messages).checkpoint()
+    passages = messages.select("message", F.explode("passages").alias("found")).select("message", "found.*")
     originals = passages.where(F.col("level") == 0).groupBy("passage").agg(F.min("message").alias("original"))
     preference = F.struct((-F.col("level")).alias("nearness"), "n_chars", "original")
     quoted = (
@@ -68,54 +76,42 @@ def link_replies(messages: DataFrame, chain_unquoted: bool = True) -> DataFrame:
         .groupBy(place(F.col("message.turn")))
         .agg(F.max("message").alias("previous"))
     )
-    own_text = F.regexp_replace(F.regexp_replace("text", rf"(?md)^{QUOTE_MARKS}.*\n?", ""), r"\n{3,}", "\n\n")
     linked_by = F.when(F.col("quoted").isNotNull(), "quote").when(F.col("previous").isNotNull(), "order")
-    return (
-        messages.join(quoted, "message", "left")
-        .select("*", place(F.try_subtract("message.turn", F.lit(1))))
+    links = (
+        messages.select("message", place(F.try_subtract("message.turn", F.lit(1))))
+        .distinct()
         .join(predecessors, "place", "left")
-        .select(
-            "message",
-            "role",
-            F.btrim(own_text, F.lit(WHITESPACE)).alias("text"),
-            F.coalesce("quoted", "previous").alias("parent"),
-            linked_by.alias("linked_by"),
-        )
+        .join(quoted, "message", "left")
+        .select("message", F.coalesce("quoted", "previous").alias("parent"), linked_by.alias("linked_by"))
     )
+    return messages.drop("passages").dropDuplicates(["message"]).join(links, "message")
 
 
-def _hash_passages(messages: DataFrame) -> DataFrame:
-    """One row for each line and each paragraph of several lines: its quote level, its length and its hash.
+def _hash_passages(text: Column, channel: Column) -> Column:
+    """The quote ``level``, ``n_chars`` and ``passage`` hash of each line, and of each paragraph of several lines.
 
     Case and white space do not count, and the channel is part of the hash.
     """
-    marks = F.regexp_extract("line", f"^{QUOTE_MARKS}", 0)
-    lines = (
-        messages.select("message", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select(
-            "message",
-            "line_no",
-            F.regexp_count(marks, F.lit(">")).alias("level"),
-            F.lower(F.regexp_replace("line", rf"^{QUOTE_MARKS}|\s+", "")).alias("content"),
-        )
-        .where(F.col("content") != "")
-    )
-    # Along an unbroken run of lines of one level, the line number and the row number rise together.
-    paragraph_no = F.col("line_no") - F.row_number().over(Window.partitionBy("message", "level").orderBy("line_no"))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "content")))["content"]
-    passages = F.when(F.size("lines") > 1, F.array_append("lines", F.array_join("lines", ""))).otherwise(F.col("lines"))
-    return (
-        lines.withColumn("paragraph_no", paragraph_no)
-        .groupBy("message", "level", "paragraph_no")
-        .agg(in_order.alias("lines"))
-        .select("message", "level", F.explode(passages).alias("content"))
-        .select(
-            "message",
-            "level",
-            F.length("content").alias("n_chars"),
-            F.xxhash64("message.conv_id", "content").alias("passage"),
+
+    def parse(paragraph: Column) -> Column:
+        level = F.length(F.regexp_extract(paragraph, "^>*", 0))
+        return F.struct(level.alias("level"), F.split(F.ltrim(paragraph, F.lit(">")), "\n>*").alias("lines"))
+
+    def hash_all(paragraph: Column) -> Column:
+        lines = paragraph["lines"]
+        passages = F.when(F.size(lines) > 1, F.array_append(lines, F.array_join(lines, ""))).otherwise(lines)
+        return F.transform(
+            passages,
+            lambda passage: F.struct(
+                paragraph["level"].alias("level"),
+                F.length(passage).alias("n_chars"),
+                F.xxhash64(channel, passage).alias("passage"),
+            ),
         )
-    )
+
+    # Nearly all white space is plain blanks, which need no regular expression.
+    normalized = F.lower(F.regexp_replace(F.replace(text, F.lit(" ")), r"[\t\x0B\f\r]", ""))
+    return F.flatten(F.transform(F.transform(F.regexp_extract_all(normalized, F.lit(PARAGRAPH), 0), parse), hash_all))
 
 
 def build_conversations(replies: DataFrame, max_messages: int = 256) -> DataFrame:
