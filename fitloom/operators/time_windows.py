@@ -54,8 +54,8 @@ def busy_region_slices(*feeds: DataFrame) -> Column | None:
     if pieces is None:
         return None
     micros = F.timestamp_diff("microsecond", F.lit("1970-01-01").cast("timestamp_ntz"), "time")
-    # The middle half of the rows gives the pace, so that a stray date does not stretch the slices.
-    early, late = rows.where(pieces > 1).agg(F.percentile_approx(micros, [0.25, 0.75], 100)).first()[0]
+    # The middle half of the instants gives the pace, so that neither stray dates nor copies of a row distort it.
+    early, late = rows.where(pieces > 1).distinct().agg(F.percentile_approx(micros, [0.25, 0.75], 100)).first()[0]
     width = F.ceil((late - early + 1) / (SLICES_PER_PIECE * pieces))
     return F.when(F.col("region_id").isNotNull() & (pieces > 1), F.call_function("div", micros, width))
 
