@@ -33,8 +33,8 @@ from fitloom.functions.partitioning import fits_broadcast, join_lookup, salted_j
 from fitloom.llm.text import scramble, split_words, starts_run, text_slices, window_hashes
 from fitloom.storage import ensure_checkpoint_dir
 
-# Shingles are counted in shards that each hold about as many as this much text has.
-SHARD_TEXT_BYTES = 16 * 2**20
+# A shard of shingles, and a partition of any working table, stands for about this much text.
+PART_TEXT_BYTES = 16 * 2**20
 MIN_SHARDS = 64
 # A tile compares two chunks of about this weight. A document weighs its shingles plus a constant, which bounds both
 # the memory and the number of pairs of a tile.
@@ -64,7 +64,10 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, min_percent: int
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
     )
-    members, distinct_sets = _collapse_equal_sets(texts, shingle_words)
+    # The working tables are read many times, so they are kept in no more partitions than the corpus calls for.
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_parts = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / PART_TEXT_BYTES))
+    members, distinct_sets = _collapse_equal_sets(texts, shingle_words, n_parts)
 
     can_link = (F.col("n_shingles") > 0) & (100 * F.col("n_shared") >= min_percent * F.col("n_shingles"))
     wanted = distinct_sets.where(can_link).select(F.col("node").alias("doc_id"), "set_hash")
@@ -74,16 +77,18 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, min_percent: int
         texts.join(wanted, "doc_id")
         .mapInArrow(partial(_read_sets, width=shingle_words), "node long, n_shingles long, shingles binary")
         .dropDuplicates(["node"])
+        .coalesce(n_parts)
         .checkpoint()
     )
-    neighbours = _pigeonhole_join(sets, min_percent)
+    neighbours = _pigeonhole_join(sets, min_percent).coalesce(n_parts).checkpoint()
     chunk_rows = F.greatest(F.lit(2), CHUNK_WEIGHT / (F.pow(2, F.col("band")) + DOCUMENT_WEIGHT))
-    known = connected_components(_first_links(neighbours, sets, chunk_rows, min_percent))
-    components = connected_components(known.union(_remaining_links(neighbours, sets, known, chunk_rows, min_percent)))
+    known = connected_components(_first_links(neighbours, sets, chunk_rows, min_percent, n_parts), n_parts)
+    more_links = _remaining_links(neighbours, sets, known, chunk_rows, min_percent, n_parts)
+    components = connected_components(known.union(more_links), n_parts)
 
     labels = distinct_sets.join(components, "node", "left").where((F.col("n_docs") > 1) | F.col("root").isNotNull())
     labels = labels.where(F.col("n_shingles") > 0).select(*SET_KEY, F.coalesce("root", "node").alias("root"))
-    return join_lookup(members, labels.checkpoint(), SET_KEY, "doc_id", "left").select(
+    return join_lookup(members, labels.coalesce(n_parts).checkpoint(), SET_KEY, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
     )
 
@@ -112,20 +117,20 @@ def _fingerprints(sets: list[np.ndarray]) -> np.ndarray:
     return np.frombuffer(digests, np.int64).reshape(-1, 2).T
 
 
-def _collapse_equal_sets(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+def _collapse_equal_sets(texts: DataFrame, width: int, n_parts: int) -> tuple[DataFrame, DataFrame]:
     """Return the set of each document, and the distinct sets.
 
     A distinct set has ``node``, its smallest ``doc_id``, and ``n_shared``, an upper bound on the number of its
     shingles that occur in any other set.
     """
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = max(MIN_SHARDS, math.ceil(n_bytes / SHARD_TEXT_BYTES))
+    n_shards = max(MIN_SHARDS, n_parts)
     tallies = (
         texts.mapInArrow(partial(_deal_shingles, width=width, n_shards=n_shards), from_arrow_schema(TALLY))
         .groupBy("shard")
         .applyInArrow(_count_shared, "doc_id long, n_shingles long, set_hash long, set_check long, n_shared long")
         .groupBy("doc_id", *SET_KEY)
         .agg(F.sum("n_shared").alias("n_shared"))
+        .coalesce(n_parts)
         .checkpoint()
     )
     members = (
@@ -139,7 +144,7 @@ def _collapse_equal_sets(texts: DataFrame, width: int) -> tuple[DataFrame, DataF
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("n_docs"))
         .join(tallies.groupBy("set_hash").agg(F.sum("n_shared").alias("n_shared")), "set_hash")
     )
-    return members, distinct_sets.checkpoint()
+    return members, distinct_sets.coalesce(n_parts).checkpoint()
 
 
 def _deal_shingles(batches: Iterator[pa.RecordBatch], width: int, n_shards: int) -> Iterator[pa.RecordBatch]:
@@ -271,17 +276,18 @@ def _pigeonhole_join(sets: DataFrame, min_percent: int) -> DataFrame:
         .where(F.col("n_so_far") > F.col("n_spare"))
         .select(*NEIGHBOURHOOD, "node")
         .distinct()
-        .checkpoint()
     )
 
 
-def _first_links(neighbours: DataFrame, sets: DataFrame, chunk_rows: Column, min_percent: int) -> DataFrame:
+def _first_links(
+    neighbours: DataFrame, sets: DataFrame, chunk_rows: Column, min_percent: int, n_parts: int
+) -> DataFrame:
     """Connect most of each group in linear time, by comparing each set only within its first neighbourhood.
 
     A crowded neighbourhood is cut into chunks. Each set enters two, which ties the chunks of a large group together.
     """
     homes = neighbours.groupBy("node").agg(F.min(F.struct(*NEIGHBOURHOOD)).alias("home")).select("node", "home.*")
-    crowded = homes.groupBy(*NEIGHBOURHOOD).count().where(F.col("count") > chunk_rows).checkpoint()
+    crowded = homes.groupBy(*NEIGHBOURHOOD).count().where(F.col("count") > chunk_rows).coalesce(n_parts).checkpoint()
     n_chunks = F.coalesce(F.ceil(2 * F.col("count") / chunk_rows), F.lit(1))
     own_chunks = F.array_distinct(F.array(*(F.pmod(F.xxhash64("node", F.lit(draw)), n_chunks) for draw in (0, 1))))
     return (
@@ -295,7 +301,7 @@ def _first_links(neighbours: DataFrame, sets: DataFrame, chunk_rows: Column, min
 
 
 def _remaining_links(
-    neighbours: DataFrame, sets: DataFrame, known: DataFrame, chunk_rows: Column, min_percent: int
+    neighbours: DataFrame, sets: DataFrame, known: DataFrame, chunk_rows: Column, min_percent: int, n_parts: int
 ) -> DataFrame:
     """Compare all neighbours that are still in different ``known`` components, so that no link that matters is missed.
 
@@ -309,6 +315,7 @@ def _remaining_links(
         .groupBy(*NEIGHBOURHOOD)
         .agg(F.max(F.struct("count", "root"))["root"].alias("main_root"), F.count("*").alias("n_components"))
         .where(F.col("n_components") > 1)
+        .coalesce(n_parts)
         .checkpoint()
     )
     members = (
@@ -316,6 +323,7 @@ def _remaining_links(
         .withColumn("is_pooled", F.explode(F.lit([False, True])))
         .withColumn("leader", F.when(F.col("is_pooled"), F.col("main_root")).otherwise(F.col("leader")))
         .distinct()
+        .coalesce(n_parts)
         .checkpoint()
     )
 
@@ -328,7 +336,8 @@ def _remaining_links(
     )
     copies_saved = F.sum(F.when(F.col("is_pooled"), -1).otherwise(1) * F.col("n_sets") * n_other.cast("double"))
     cheaper = chunk_counts.groupBy("main_root", "band").agg((copies_saved > 0).alias("is_pooled"))
-    chunk_counts = chunk_counts.join(cheaper, ["main_root", "band", "is_pooled"], "left_semi").checkpoint()
+    chunk_counts = chunk_counts.join(cheaper, ["main_root", "band", "is_pooled"], "left_semi")
+    chunk_counts = chunk_counts.coalesce(n_parts).checkpoint()
 
     # The chunks of the main component come last, and no tile is made of two of them.
     chunk = F.when(in_main, n_other + F.pmod(F.xxhash64("node"), n_main)).otherwise(F.pmod(F.xxhash64("node"), n_other))
@@ -379,13 +388,14 @@ def _verify_tile(tile: pa.Table, min_percent: int) -> pa.Table:
     return pa.table({"node": nodes, "root": roots[rows]}).filter(nodes != roots[rows])
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, n_parts: int) -> DataFrame:
     """Turn links from a ``node`` to a smaller ``root`` into one link from each node to the smallest it can reach.
 
     In each round a node keeps the link to its smallest neighbour, its parent, and moves it on to the grandparent.
-    Its other links are handed to the parents of their two ends. Paths halve in every round.
+    Its other links are handed to the parents of their two ends. Paths halve in every round. The links are kept in at
+    most ``n_parts`` partitions.
     """
-    links = links.distinct().checkpoint()
+    links = links.distinct().coalesce(n_parts).checkpoint()
     while True:
         parents = links.groupBy("node").agg(F.min("root").alias("parent"))
         parents_of_roots = parents.select(F.col("node").alias("root"), F.col("parent").alias("onward"))
@@ -393,7 +403,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = F.when(is_parent_link, F.col("node")).otherwise(F.col("parent")), F.coalesce("onward", "root")
         progress = Observation()
         links = (
-            salted_join(links.join(parents, "node"), parents_of_roots, ["root"], "node", "left")
+            salted_join(links, parents_of_roots, ["root"], "node", "left")
+            .coalesce(n_parts)
+            .join(parents, "node")
+            .coalesce(n_parts)
             .select(
                 F.greatest(*ends).alias("node"),
                 F.least(*ends).alias("root"),
@@ -404,6 +417,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .observe(progress, F.count_if("moved").alias("n_moved"))
             .where(F.col("node") != F.col("root"))
             .drop("moved")
+            .coalesce(n_parts)
             .checkpoint()
         )
         if not progress.get["n_moved"]:
