@@ -18,6 +18,7 @@ A unigram model of words, as a baseline, takes the same route.
 
 import math
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ SCORES = pa.schema(
 )
 
 
-def score_texts(docs: DataFrame, held_out: Column, depth: int = 4, block_bytes: int = 32 * 2**20) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, depth: int = 4, block_bytes: int = 20 * 2**20) -> DataFrame:
     """Learn from the rows where ``held_out`` is not true, and score all rows, with A-Z in lower case.
 
     Returns ``doc_id``, ``held_out`` and:
@@ -117,26 +118,36 @@ def byte_grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
     windows = np.ndarray(len(data), "<i8", padded, strides=(1,))
     within_text = np.ones(len(data), bool)
     within_text[offsets[1:, None] - np.arange(1, depth + 1)] = False
-    return (windows & (256 ** (depth + 1) - 1))[within_text], np.diff(offsets) - depth
+    grams = windows[within_text]
+    grams &= 256 ** (depth + 1) - 1
+    return grams, np.diff(offsets) - depth
+
+
+def _count_grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
+    grams, _ = byte_grams(texts, depth)
+    grams.sort()
+    firsts = np.flatnonzero(starts_run(grams))
+    return pa.array(grams[firsts]), np.diff(firsts, append=len(grams))
+
+
+def _count_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    words = split_words(texts)
+    tokens = pa.concat_arrays([words.vocabulary, pa.array([END_TOKEN], words.vocabulary.type)])
+    return tokens, np.append(np.bincount(words.codes, minlength=len(words.vocabulary)), len(texts))
 
 
 def _list_usage(block: pa.Table, depth: int) -> pa.Table:
     """The distinct grams and words of a block, with their counts in its training texts."""
-    found = {"gram": [], "word": []}
-    for is_training in (True, False):
-        for batch in text_slices(block.filter(pc.field("held_out") != is_training).to_batches()):
-            texts = pc.ascii_lower(batch["text"])
-            grams, counts = pc.value_counts(byte_grams(texts, depth)[0]).flatten()
-            found["gram"].append(pa.table({"gram": grams, "count": counts.to_numpy() * is_training}))
-            words = split_words(texts)
-            counts = np.append(np.bincount(words.codes, minlength=len(words.vocabulary)), len(texts))
-            tokens = pa.concat_arrays([words.vocabulary, pa.array([END_TOKEN], words.vocabulary.type)])
-            found["word"].append(pa.table({"word": tokens, "count": counts * is_training}))
-    # Sorted keys compress far better in the table that holds them.
-    sums = [
-        pa.concat_tables(parts).group_by(key, use_threads=False).aggregate([("count", "sum")]).sort_by(key)
-        for key, parts in found.items()
-    ]
+    sums = []
+    for key in ("gram", "word"):
+        parts = []
+        for batch, is_training in product(text_slices(block.to_batches()), (True, False)):
+            texts = pc.ascii_lower(batch["text"].filter(pc.not_equal(batch["held_out"], is_training)))
+            keys, counts = _count_grams(texts, depth) if key == "gram" else _count_words(texts)
+            parts.append(pa.table({key: keys, "count": counts * is_training}))
+        # Sorted keys compress far better in the table that holds them.
+        sums.append(pa.concat_tables(parts).group_by(key, use_threads=False).aggregate([("count", "sum")]).sort_by(key))
+        pa.default_memory_pool().release_unused()
     usage = pa.concat_tables(sums, promote_options="default")
     return pa.table([pa.repeat(block["block"][0], len(usage)), usage["gram"], usage["word"], usage["count_sum"]], USAGE)
 
@@ -228,11 +239,16 @@ def _score_block(block: pa.Table, entries: pa.Table, depth: int) -> pa.Table:
     grams, log_probabilities = entries.select(["gram", "log_probability"]).drop_null().combine_chunks().columns
     known_words, word_counts = entries.select(["word", "count"]).drop_null().combine_chunks().columns
     end_count = pc.sum(word_counts.filter(pc.equal(known_words, END_TOKEN)), min_count=0).as_py()
+
+    def add_up_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        own_grams, n_bytes = byte_grams(texts, depth)
+        gram_scores = log_probabilities.take(pc.index_in(own_grams, grams)).to_numpy()
+        return np.add.reduceat(gram_scores, np.cumsum(n_bytes) - n_bytes), n_bytes
+
     scored = []
     for batch in text_slices(block.to_batches()):
         texts = pc.ascii_lower(batch["text"])
-        own_grams, n_bytes = byte_grams(texts, depth)
-        gram_scores = log_probabilities.take(pc.index_in(own_grams, grams)).to_numpy()
+        score, n_bytes = add_up_grams(texts)
         words = split_words(texts)
         # The slice has far fewer words than the block, so it is the side that goes into the hash table.
         places = pc.index_in(known_words, words.vocabulary)
@@ -244,10 +260,11 @@ def _score_block(block: pa.Table, entries: pa.Table, depth: int) -> pa.Table:
             words.per_text().astype(np.int64) + 1,
             words.per_text(counts > 0).astype(np.int64) + (end_count > 0),
             words.per_text(np.log10(counts + 0.5)) + math.log10(end_count + 0.5),
-            np.add.reduceat(gram_scores, np.cumsum(n_bytes) - n_bytes),
+            score,
             n_bytes,
         ]
         scored.append(pa.record_batch(columns, SCORES))
+        pa.default_memory_pool().release_unused()
     return pa.Table.from_batches(scored, SCORES)
 
 
