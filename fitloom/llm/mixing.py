@@ -6,7 +6,8 @@ are an exponential tilt: a document's odds ``rate / (max_copies - rate)`` are mu
 one tilt per source. The tilts minimize a convex dual, which Newton's method solves with one aggregation per step.
 The rates are then rounded to whole copies in a way that keeps each source's total.
 
-Sources may be as many as web domains, so their table is never collected.
+A document's copies follow from its own size and id, and from its source's tilt and rounding cutoff. So texts are
+repeated where they lie. Sources may be as many as web domains, so their table is never collected.
 """
 
 import math
@@ -35,27 +36,18 @@ def plan_mix(
     source's taken words then miss its target by at most half of one document.
 
     Returns a row for each input row: ``doc_id``, ``source``, ``text_hash``, ``size`` in words, ``source_size``,
-    ``target``, ``rate`` and ``copies``. A null or blank text has size 0 and gets no copy. Repeated rows and rows
-    without an id are documents like any other. The result depends on the rows and the seed, not on partitioning.
+    ``target``, ``tilt``, ``rate`` and ``copies``. A null or blank text has size 0 and gets no copy. Repeated rows and
+    rows without an id are documents like any other. The result depends on the rows and the seed, not on partitioning.
     """
     if not 0 < total_share < max_copies or min(weights) <= 0:
         raise ValueError("weights must be positive, and total_share must lie between 0 and max_copies")
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    sized = docs.select(
-        "doc_id",
-        "source",
-        # A key that can be joined on, and sorts null after every name.
-        F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("source_key"),
-        F.xxhash64("text").alias("text_hash"),
-        F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long").alias("size"),
-    ).checkpoint()
+    sized = docs.select("doc_id", "source", _source_key(), *_text_measures()).checkpoint()
 
     size_counts = sized.groupBy("source_key", "size").count().checkpoint()
     targets = _source_targets(size_counts, weights, total_share, max_copies)
-    base_log_odds = math.log(total_share / (max_copies - total_share))
-    rate = F.when(F.col("size") > 0, max_copies / (1 + F.exp(-base_log_odds - F.col("tilt") * F.col("size"))))
-    rate = rate.otherwise(0.0)
+    rate = _tilted_rate(total_share, max_copies)
     tilts = _solve_tilts(size_counts, targets, rate, max_copies)
 
     # Each document gets the whole part of its rate. What its source then lacks is filled with single copies, in the
@@ -67,18 +59,13 @@ def plan_mix(
         .checkpoint()
     )
     rated = join_lookup(sized, whole_words, ["source_key"], "doc_id").withColumn("rate", rate)
-    whole = F.floor("rate")
-    fraction = F.greatest(F.col("rate") - whole, F.lit(1e-12))
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 12) + 0.5) / 2**52
-    priority = F.log(draw / (1 - draw)) - F.log(fraction / (1 - fraction))
+    whole, priority = F.floor("rate"), _pareto_priority(seed)
     buckets_per_unit = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4096)
     extra_words = F.when(whole < max_copies, F.col("size")).otherwise(0)
     queued = total_before(rated, "source_key", F.floor(priority * buckets_per_unit), [priority], extra_words, "ahead")
     is_needed = F.col("whole_words") + F.col("ahead") + extra_words / 2 <= F.col("target")
-    copies = whole + ((extra_words > 0) & is_needed).cast("long")
-    return queued.select(
-        "doc_id", "source", "text_hash", "size", "source_size", "target", "rate", copies.cast("int").alias("copies")
-    )
+    copies = (whole + ((extra_words > 0) & is_needed).cast("long")).cast("int").alias("copies")
+    return queued.select("doc_id", "source", "text_hash", "size", "source_size", "target", "tilt", "rate", copies)
 
 
 def mix_documents(
@@ -88,23 +75,60 @@ def mix_documents(
 
     Rows that are equal in ``doc_id``, ``source`` and ``text`` share out the copies planned for them.
     """
-    plan = (
+    # A source's cutoff is the last priority at which a rate is rounded up. Only repeated rows tie there.
+    last_rounded_up = F.max(F.when(F.col("n_rounded_up") > 0, F.struct("priority", "n_rounded_up", "n_tied")))
+    cutoffs = (
         plan_mix(docs, weights, total_share, max_copies, seed)
-        # Unlike plain columns, structs are equal also where their fields are null.
-        .groupBy(F.struct("doc_id", "source", "text_hash").alias("key"))
-        .agg(F.sum("copies").alias("copies"))
+        .groupBy(_source_key(), "tilt", _pareto_priority(seed).alias("priority"))
+        .agg(F.count_if(F.col("copies") > F.floor("rate")).alias("n_rounded_up"), F.count("*").alias("n_tied"))
+        .groupBy("source_key", "tilt")
+        .agg(last_rounded_up.alias("cutoff"))
+        .checkpoint()
     )
-    key = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
-    row_no = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("doc"))))
-    own_copies = F.least(F.lit(max_copies), F.col("copies") - (F.col("row_no") - 1) * max_copies)
-    return (
-        docs.select(key.alias("key"), F.struct("*").alias("doc"))
-        .withColumn("row_no", row_no)
-        .join(plan, "key")
-        .select(F.explode(F.array_repeat("doc", own_copies.cast("int"))).alias("doc"))
-        .select("doc.*")
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", _source_key(), *_text_measures())
+    rated = (
+        join_lookup(rows, cutoffs, ["source_key"], "doc_id")
+        .withColumn("rate", _tilted_rate(total_share, max_copies))
+        .withColumns({"priority": _pareto_priority(seed), "tie_no": F.lit(0)})
     )
 
+    # Where a cutoff falls among repeated rows, these are numbered, and the first ones are rounded up.
+    splits_a_tie = F.col("cutoff.n_rounded_up") < F.col("cutoff.n_tied")
+    if not cutoffs.where(splits_a_tie).isEmpty():
+        is_tied = (splits_a_tie & (F.col("priority") == F.col("cutoff.priority"))).eqNullSafe(True)
+        tied = rated.where(is_tied).withColumn("part", F.spark_partition_id()).checkpoint()
+        bucket = F.struct(F.xxhash64(F.to_json("doc")), "part")
+        numbered = total_before(tied, "source_key", bucket, [F.col("part")], F.lit(1), "tie_no").drop("part")
+        rated = rated.where(~is_tied).unionByName(numbered)
+
+    is_in_time = (F.col("priority") <= F.col("cutoff.priority")) & (F.col("tie_no") < F.col("cutoff.n_rounded_up"))
+    copies = F.least(F.floor("rate") + F.when(is_in_time & (F.col("size") > 0), 1).otherwise(0), F.lit(max_copies))
+    return rated.select(F.explode(F.array_repeat("doc", copies.cast("int"))).alias("doc")).select("doc.*")
+
+
+def _source_key() -> Column:
+    """A key that can be joined on, and sorts a null source after every name."""
+    return F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("source_key")
+
+
+def _text_measures() -> list[Column]:
+    """All that the mix needs to know of a text: its ``text_hash`` and its ``size`` in words."""
+    size = F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long")
+    return [F.xxhash64("text").alias("text_hash"), size.alias("size")]
+
+
+def _tilted_rate(total_share: float, max_copies: int) -> Column:
+    """How often the mix takes a document on average, given its ``size`` and its source's ``tilt``."""
+    log_odds = math.log(total_share / (max_copies - total_share)) + F.col("tilt") * F.col("size")
+    return F.when(F.col("size") > 0, max_copies / (1 + F.exp(-log_odds))).otherwise(0.0)
+
+
+def _pareto_priority(seed: int) -> Column:
+    """The order in which rates are rounded up: the log odds of a random draw, less those of the rate's fraction."""
+    fraction = F.greatest(F.col("rate") - F.floor("rate"), F.lit(1e-12))
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 12) + 0.5) / 2**52
+    return F.log(draw / (1 - draw)) - F.log(fraction / (1 - fraction))
+
 
 def _source_targets(size_counts: DataFrame, weights: Sequence[float], total_share: float, max_copies: int) -> DataFrame:
     """Return ``source_key``, ``source_size`` and ``target``."""

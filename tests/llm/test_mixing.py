@@ -75,3 +75,23 @@ def test_the_mix_holds_the_planned_copies_with_all_columns(spark):
     mixed = mix_documents(docs).collect()
     assert Counter(row.doc_id for row in mixed) == planned
     assert set(mixed) < set(docs.collect())
+
+
+def test_a_cutoff_among_repeated_rows_shares_out_their_copies(spark, as_if_huge, losing_executors):
+    rows = [(7, "one hot row", source, no % 5) for source in ("a", None) for no in range(300)]
+    docs = spark.createDataFrame([*rows, (8, "alone", "a", 0), (9, None, None, 0)], f"{SCHEMA}, part int")
+    planned = Counter((row.doc_id, row.source) for row in plan_mix(docs, [1]).collect() for _ in range(row.copies))
+    mixed = mix_documents(docs, [1]).collect()
+    assert planned[7, None] == 450
+    assert Counter((row.doc_id, row.source) for row in mixed) == planned
+    assert Counter(mix_documents(docs.repartition(3), [1]).collect()) == Counter(mixed)
+
+
+def test_texts_are_repeated_without_a_shuffle(spark, medium_dir, capsys):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    mixed = mix_documents(docs)
+    mixed.explain()
+    plan = capsys.readouterr().out
+    assert " Exchange " not in plan and plan.count("regexp_extract_all") == 1
+    planned = {row.doc_id: row.copies for row in plan_mix(docs).collect() if row.copies}
+    assert dict(mixed.groupBy("doc_id").count().collect()) == planned
