@@ -94,11 +94,29 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, min_percent: int
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 75) -> DataFrame:
-    """Keep one row, with all its columns, of the smallest ``doc_id`` in each group of ``jaccard_components``."""
+    """Keep one row, with all its columns, of the smallest ``doc_id`` in each group of ``jaccard_components``.
+
+    Texts without words stay, and rows without an id go. Of the rows that share an id, a hash of the text picks one.
+    """
     components = jaccard_components(docs, shingle_words, min_percent)
-    firsts = components.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    one_row_each = docs.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.xxhash64("text")).alias("doc"))
-    return one_row_each.join(firsts, "doc_id", "left_semi").select("doc.*")
+    copies = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id").checkpoint()
+    if fits_broadcast(copies):
+        copies = F.broadcast(copies)
+    docs = docs.where(F.col("doc_id").isNotNull())
+    firsts = docs.join(copies, "doc_id", "left_anti").select(F.struct(docs["*"]).alias("doc"), "doc_id")
+
+    # Finding the repeated ids reads no text, and only their rows have to be brought together.
+    repeated_ids = docs.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id").checkpoint()
+    if repeated_ids.isEmpty():
+        return firsts.select("doc.*")
+    if fits_broadcast(repeated_ids):
+        repeated_ids = F.broadcast(repeated_ids)
+    one_row_each = (
+        firsts.join(repeated_ids, "doc_id", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.max_by("doc", F.xxhash64("doc.text")).alias("doc"))
+    )
+    return firsts.join(repeated_ids, "doc_id", "left_anti").unionByName(one_row_each).select("doc.*")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
