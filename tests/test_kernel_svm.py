@@ -132,6 +132,15 @@ def test_the_solver_reports_when_it_runs_out_of_steps(medium_dir, monkeypatch):
     assert not kernel_svm.solve_soft_margin(*problem)[1]
 
 
+def test_a_setting_gets_the_same_model_alone_and_in_a_grid(medium_dir):
+    x, positive, _ = ordered_periods(medium_dir)["2010-15"]
+    problem, costs = (x, positive.astype(int), x[:100], 0.1), np.tile([0.1, 1.0, 9.9], (2, 1))
+    together, _ = kernel_svm.solve_soft_margin(*problem, costs)
+    alone = np.vstack([kernel_svm.solve_soft_margin(*problem, costs[:, [no]])[0] for no in range(3)])
+    design = np.column_stack([kernel_svm.gaussian_similarities(x, x[:100], 0.1), np.ones(len(x))])
+    np.testing.assert_allclose(design @ together.T, design @ alone.T, atol=1e-4)
+
+
 @pytest.mark.parametrize("subset_no", [3, 4, 15])
 def test_a_shard_of_a_huge_table_stays_stable(large_dir, subset_no):
     x, positive, _ = ordered_periods(large_dir)["2010-15"]
