@@ -4,35 +4,50 @@ A *partial partition* spreads some groups over as many bins as there are shards.
 a bin. The two with the largest spread between their fullest and emptiest bin are combined, the fullest bin of one
 with the emptiest of the other, until a single partition is left.
 
-The few heaviest groups are differenced first. All others are dealt into chunks of bounded size, which tasks
-difference independently. Each chunk also holds a copy of the heavy groups' partition, scaled to the chunk's share of
-the bytes. So together the chunks fill the shards that the heavy groups left emptier.
+Groups are dealt in *bands* of similar size, from the heaviest down, so that lighter groups fill the gaps that heavier
+ones leave. A band that is too long for one task is cut into chunks. Each chunk is differenced against its share of the
+loads so far, which yields a partial partition shaped to fit the gaps. These partitions are then differenced in turn,
+in as many levels as it takes, so the chunks' errors cancel. Only the last level decides which bin is which shard.
 """
 
 import heapq
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fitloom.functions.partitioning import salted_join
 from fitloom.llm.running_totals import total_before
 from fitloom.storage import new_run_dir
 
-HEAVY_GROUPS_PER_SHARD = 8
 CHUNK_GROUPS = 20_000
+# A band that needs several chunks has sizes within this factor of each other, so no group outweighs a chunk's bin.
+BAND_RATIO = 16.0
 
 
-def largest_differencing(sizes: Sequence[int], loads: Sequence[float]) -> np.ndarray:
-    """Return the shard for each of ``sizes``, given the ``loads`` that the shards carry already."""
+def largest_differencing(sizes: Sequence[int], loads: Sequence[float], parts: Sequence | None = None) -> np.ndarray:
+    """Return the shard for each of ``sizes``, given the ``loads`` that the shards carry already.
+
+    Sizes with the same value in ``parts`` are the bins of one partial partition, and go to different shards.
+    """
     n_shards = len(loads)
     # A bin is its load and the number of one member. The first numbers stand for the shards themselves. A partition
     # lists its bins from the fullest down and omits the empty ones. The heap is ordered by spread, negated.
-    heap = [(-size, n_shards + no, [(size, n_shards + no)]) for no, size in enumerate(sizes)]
-    heap.append((min(loads) - max(loads), 0, sorted(zip(loads, range(n_shards)), reverse=True)))
+    partitions = defaultdict(list)
+    for no, size in enumerate(sizes):
+        partitions[no if parts is None else parts[no]].append((size, n_shards + no))
+
+    def heap_entry(number: int, bins: list) -> tuple:
+        bins.sort(reverse=True)
+        least = bins[-1][0] if len(bins) == n_shards else 0
+        return least - bins[0][0], number, bins
+
+    heap = [heap_entry(no, bins) for no, bins in enumerate([list(zip(loads, range(n_shards))), *partitions.values()])]
     heapq.heapify(heap)
     joined_to = np.arange(n_shards + len(sizes))
 
@@ -47,21 +62,72 @@ def largest_differencing(sizes: Sequence[int], loads: Sequence[float]) -> np.nda
                 first, second = sorted((bins[place][1], member))
                 joined_to[second] = first
                 bins[place] = (bins[place][0] + load, first)
-        bins.sort(reverse=True)
-        least = bins[-1][0] if len(bins) == n_shards else 0
-        heapq.heappush(heap, (least - bins[0][0], number, bins))
+        heapq.heappush(heap, heap_entry(number, bins))
 
     while joined_to.max() >= n_shards:
         joined_to = joined_to[joined_to]
     return joined_to[n_shards:].astype(np.int32)
 
 
-def _difference_chunk(chunk: pa.Table, loads_per_byte: np.ndarray) -> pa.Table:
-    """Shard a chunk's groups against its share of the heavy loads. The sort makes a repeated task decide alike."""
-    chunk = chunk.sort_by("group")
-    sizes = chunk["group_size"].to_pylist()
-    shards = largest_differencing(sizes, (loads_per_byte * sum(sizes)).tolist())
-    return pa.table({"group": chunk["group"], "shard": shards})
+def _difference_in_levels(bins: DataFrame, n_bins: int, chunk_bins: int, loads_per_byte: np.ndarray) -> DataFrame:
+    """Add the ``shard`` to rows of ``part``, ``bin`` and ``load``, of which there are at most ``n_bins``.
+
+    Each ``part`` is a partial partition. ``loads_per_byte`` is what the shards carry already, per byte of ``bins``.
+    """
+
+    def difference_chunk(chunk: pa.Table) -> pa.Table:
+        # The sort makes a repeated task decide alike.
+        chunk = chunk.sort_by([("part", "ascending"), ("bin", "ascending")])
+        sizes = chunk["load"].to_pylist()
+        places = largest_differencing(sizes, (loads_per_byte * sum(sizes)).tolist(), chunk["part"].to_pylist())
+        return chunk.append_column("place", pa.array(places))
+
+    n_chunks = max(1, math.ceil(n_bins / chunk_bins))
+    chunks = bins.withColumn("chunk", F.pmod(F.xxhash64("part"), F.lit(n_chunks)))
+    schema = StructType([*chunks.schema, StructField("place", IntegerType())])
+    placed = chunks.groupBy("chunk").applyInArrow(difference_chunk, schema)
+    if n_chunks == 1:
+        return placed.select("part", "bin", "load", F.col("place").alias("shard"))
+
+    placed = placed.checkpoint()
+    merged = placed.groupBy(F.col("chunk").alias("part"), F.col("place").alias("bin")).agg(F.sum("load").alias("load"))
+    shards = _difference_in_levels(merged, n_chunks * len(loads_per_byte), chunk_bins, loads_per_byte)
+    shards = shards.select(F.col("part").alias("chunk"), F.col("bin").alias("place"), "shard")
+    return placed.join(shards, ["chunk", "place"]).select("part", "bin", "load", "shard")
+
+
+def _shard_groups(groups: DataFrame, n_shards: int) -> DataFrame:
+    """Return the ``shard`` of every ``group``, given its ``group_size``. Only sums per band reach the driver."""
+    chunk_bins = max(CHUNK_GROUPS, 64 * n_shards)
+    bins = groups.select(
+        F.col("group").alias("part"),
+        F.lit(0).alias("bin"),
+        F.col("group_size").alias("load"),
+        F.floor(F.log(BAND_RATIO, F.greatest("group_size", F.lit(1)))).alias("magnitude"),
+    ).checkpoint()
+
+    # Neighbouring magnitudes share a band as long as it fits into one chunk.
+    bands = []
+    for magnitude, n_groups in sorted(bins.groupBy("magnitude").count().collect(), reverse=True):
+        magnitudes, n_heavier = bands.pop() if bands and bands[-1][1] + n_groups <= chunk_bins else ([], 0)
+        bands.append(([*magnitudes, magnitude], n_heavier + n_groups))
+
+    # About half a chunk of a long band is dealt after the rest, to even out what the rounding in its chunks leaves.
+    portions = []
+    for magnitudes, n_groups in bands:
+        band = bins.where(F.col("magnitude").isin(magnitudes)).drop("magnitude")
+        is_last = F.pmod(F.hash("part"), F.lit(math.ceil(2 * n_groups / chunk_bins))) == 0
+        portions += [band] if n_groups <= chunk_bins else [band.where(~is_last), band.where(is_last)]
+
+    loads = np.zeros(n_shards)
+    shards = groups.select("group", F.lit(0).alias("shard")).limit(0)
+    for portion in portions:
+        n_groups, n_bytes = portion.agg(F.count("*"), F.zeroifnull(F.sum("load"))).first()
+        dealt = _difference_in_levels(portion, n_groups, chunk_bins, loads / max(1, n_bytes)).checkpoint()
+        for shard, load in dealt.groupBy("shard").agg(F.sum("load")).collect():
+            loads[shard] += load
+        shards = shards.unionByName(dealt.select(F.col("part").alias("group"), "shard"))
+    return shards
 
 
 def assign_shards(rows: DataFrame, group: str, size: str, key: str, n_shards: int = 16) -> DataFrame:
@@ -82,23 +148,8 @@ def assign_shards(rows: DataFrame, group: str, size: str, key: str, n_shards: in
         F.xxhash64(key, group).alias("draw"),
     ).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    groups = rows.groupBy("group").agg(F.sum("size").alias("group_size")).checkpoint()
-    n_groups, n_bytes = groups.agg(F.count("*"), F.zeroifnull(F.sum("group_size"))).first()
-
-    heavy = groups.orderBy(F.desc("group_size"), "group").limit(HEAVY_GROUPS_PER_SHARD * n_shards).toArrow()
-    heavy_sizes = heavy["group_size"].to_pylist()
-    heavy_shards = largest_differencing(heavy_sizes, [0] * n_shards)
-    loads_per_byte = np.bincount(heavy_shards, heavy_sizes, n_shards) / max(1, n_bytes - sum(heavy_sizes))
-    heavy = spark.createDataFrame(pa.table({"group": heavy["group"], "shard": heavy_shards}))
-
-    n_chunks = max(1, math.ceil(n_groups / max(CHUNK_GROUPS, 64 * n_shards)))
-    light = (
-        groups.join(F.broadcast(heavy), "group", "left_anti")
-        .withColumn("chunk", F.pmod(F.xxhash64("group"), F.lit(n_chunks)))
-        .groupBy("chunk")
-        .applyInArrow(lambda chunk: _difference_chunk(chunk, loads_per_byte), "group binary, shard int")
-    )
-    placed = salted_join(rows, light.unionByName(heavy).checkpoint(), ["group"], "draw")
+    groups = rows.groupBy("group").agg(F.sum("size").alias("group_size"))
+    placed = salted_join(rows, _shard_groups(groups, n_shards), ["group"], "draw")
     bucket_bits = int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length()
     placed = total_before(placed, "shard", F.shiftright("draw", 64 - bucket_bits), [F.col("draw")], F.lit(1), "slot")
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))

@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from fitloom.llm import sharding
@@ -25,6 +26,24 @@ def test_differencing_on_textbook_cases():
     assert largest_differencing([3, 3], [10, 0, 10]).tolist() == [1, 1]
 
 
+def test_partial_partitions_are_combined_in_opposite_order():
+    sizes = [9, 5, 1, 8, 4]
+    assert np.bincount(largest_differencing(sizes, [0, 0, 0], parts="aaabb"), sizes).tolist() == [9, 9, 9]
+
+
+@pytest.mark.parametrize("n_shards, n_small, n_big", [(16, 40_000, 200), (16, 40_000, 1100), (2, 20_000, 41)])
+def test_many_big_groups_stay_balanced_across_chunks(spark, monkeypatch, n_shards, n_small, n_big):
+    # Every big group outweighs a chunk's bin of small ones. With two shards, the chunks take two levels to combine.
+    monkeypatch.setattr(sharding, "CHUNK_GROUPS", 128)
+    size = F.when(F.col("id") < n_big, 1_000_000).otherwise(2500)
+    rows = spark.range(n_small + n_big).withColumn("n", size)
+    placed = to_frame(assign_shards(rows, "id", "n", "id", n_shards), "id")
+
+    assert placed.id.tolist() == list(range(n_small + n_big)) and has_gapless_slots(placed)
+    loads = placed.groupby("shard").n.sum()
+    assert len(loads) == n_shards and loads.max() - loads.min() <= 2500
+
+
 def test_chunks_fill_the_shards_beside_a_hot_group(spark, monkeypatch, as_if_huge):
     monkeypatch.setattr(sharding, "CHUNK_GROUPS", 600)
     draw = random.Random(0)
