@@ -3,15 +3,15 @@
 1. Each line's quote level is the number of ``>`` marks before it. Consecutive lines of one level make a paragraph.
 2. Paragraphs and single lines are normalized and hashed. So a quote is recognized if it has been wrapped anew, and
    also if it has been trimmed to some of the lines.
-3. Quoted passages are joined to the earliest message of the same channel that wrote them.
-4. A message answers the one that it quotes at the shallowest level. Deeper levels are older history.
+3. A quoted passage counts for every earlier message of the same channel that *holds* it, as its own text.
+4. A message answers the one that it quotes most at the shallowest level. Deeper levels are older history.
 5. A message continues the conversation of the one it answers if it is the first reply. Later replies branch off into
    conversations of their own, so every message appears exactly once.
 
 A channel may hold much of the table. No step gathers one: places in a conversation are found by pointer doubling.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.partitioning import salted_join
@@ -57,16 +57,7 @@ def link_replies(messages: DataFrame, chain_unquoted: bool = True) -> DataFrame:
     messages = spark.read.parquet(folder)
 
     passages = messages.select("message", F.explode("passages").alias("found")).select("message", "found.*")
-    originals = passages.where(F.col("level") == 0).groupBy("passage").agg(F.min("message").alias("original"))
-    preference = F.struct((-F.col("level")).alias("nearness"), "n_chars", "original")
-    quoted = (
-        salted_join(passages.where(F.col("level") > 0), originals, ["passage"], "message")
-        .where(F.col("original.conv_id").eqNullSafe(F.col("message.conv_id")) & (F.col("original") < F.col("message")))
-        .groupBy("message", "original", "level")
-        .agg(F.sum("n_chars").alias("n_chars"))
-        .groupBy("message")
-        .agg(F.max_by("original", preference).alias("quoted"))
-    )
+    quoted = _most_quoted(passages)
 
     def place(turn: Column) -> Column:
         return F.struct(F.col("message.conv_id"), turn.alias("turn")).alias("place")
@@ -114,6 +105,100 @@ def _hash_passages(text: Column, channel: Column) -> Column:
     return F.flatten(F.transform(F.transform(F.regexp_extract_all(normalized, F.lit(PARAGRAPH), 0), parse), hash_all))
 
 
+def _known_quotes(passages: DataFrame) -> DataFrame:
+    """The quoted passages that earlier messages hold, with the ``latest`` of these and their number, ``n_holders``.
+
+    A common passage is cut into buckets of consecutive messages, and only the buckets' totals meet in one task.
+    """
+    spark = passages.sparkSession
+    folder = new_run_dir(spark, "known_quotes")
+    # Range boundaries are sampled anew on every run, so the buckets are pinned by writing them.
+    passages.repartitionByRange("passage", "message").withColumn("bucket", F.spark_partition_id()).write.parquet(folder)
+    passages = spark.read.parquet(folder).withColumn("holder", F.when(F.col("level") == 0, F.col("message")))
+
+    earlier_buckets = Window.partitionBy("passage").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        passages.groupBy("passage", "bucket")
+        .agg(F.max("holder").alias("last"), F.count("holder").alias("n_held"))
+        .withColumns({"last": F.max("last").over(earlier_buckets), "n_held": F.sum("n_held").over(earlier_buckets)})
+        .where(F.col("n_held") > 0)
+    )
+    # A message's quotes sort before its own text, so it never finds itself.
+    in_order = Window.partitionBy("passage", "bucket").orderBy("message", F.desc("level"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        passages.join(carried, ["passage", "bucket"], "left")
+        .withColumns(
+            {
+                "latest": F.coalesce(F.max("holder").over(earlier), "last"),
+                "n_holders": F.count("holder").over(earlier) + F.zeroifnull("n_held"),
+            }
+        )
+        .where((F.col("level") > 0) & (F.col("n_holders") > 0))
+        .where(F.col("latest.conv_id").eqNullSafe(F.col("message.conv_id")))
+        .select("message", "level", "passage", "n_chars", "latest", "n_holders")
+    )
+
+
+def _most_quoted(passages: DataFrame) -> DataFrame:
+    """For each quoting ``message``, the earlier one that holds the most of its shallowest quotes, as ``quoted``.
+
+    Pairing all quotes of a signature with all its holders would be quadratic. So a first guess is scored, the latest
+    holder of the rarest passage, and a passage's other holders are looked up only if one of them could beat it.
+    """
+    spark = passages.sparkSession
+    folder = new_run_dir(spark, "most_quoted")
+    holders = passages.where(F.col("level") == 0).select("passage", F.col("message").alias("original")).distinct()
+
+    # A message that holds none of the rarer passages has at most a passage's ``reach`` of the quoted characters.
+    per_message = Window.partitionBy("message")
+    rarity = F.struct((-F.col("n_holders")).alias("rarity"), "n_chars", "passage")
+    commoner = per_message.orderBy(rarity).rowsBetween(Window.unboundedPreceding, 0)
+    (
+        _known_quotes(passages)
+        .withColumn("shallowest", F.min("level").over(per_message))
+        .where(F.col("level") == F.col("shallowest"))
+        .groupBy("message", "passage", "latest", "n_holders")
+        .agg(F.sum("n_chars").alias("n_chars"))
+        .withColumns({"guess": F.max_by("latest", rarity).over(per_message), "reach": F.sum("n_chars").over(commoner)})
+        .write.parquet(folder)
+    )
+    quotes = spark.read.parquet(folder)
+
+    guesses = (
+        salted_join(quotes.withColumnRenamed("guess", "original"), holders, ["passage", "original"], "message")
+        .groupBy("message", "original")
+        .agg(F.sum("n_chars").alias("score"))
+        .checkpoint()
+    )
+    could_win = (F.col("reach") > F.col("score")) | (
+        (F.col("reach") == F.col("score")) & (F.col("latest") > F.col("original"))
+    )
+    contested = (
+        quotes.join(guesses, "message")
+        .select("message", "passage", "n_chars", could_win.alias("could_win"))
+        .withColumn("is_contested", F.bool_or("could_win").over(per_message))
+        .where(F.col("is_contested"))
+        .checkpoint()
+    )
+    if contested.isEmpty():
+        return guesses.select("message", F.col("original").alias("quoted"))
+
+    # Rivals are found by the passages that could win, and then also credited with the other ones that they hold.
+    found = salted_join(contested.where(F.col("could_win")), holders, ["passage"], "message").where(
+        F.col("original.conv_id").eqNullSafe(F.col("message.conv_id")) & (F.col("original") < F.col("message"))
+    )
+    others = found.select("message", "original").distinct().join(contested.where(~F.col("could_win")), "message")
+    return (
+        found.unionByName(salted_join(others, holders, ["passage", "original"], "message"))
+        .groupBy("message", "original")
+        .agg(F.sum("n_chars").alias("score"))
+        .unionByName(guesses)
+        .groupBy("message")
+        .agg(F.max_by("original", F.struct("score", "original")).alias("quoted"))
+    )
+
+
 def build_conversations(replies: DataFrame, max_messages: int = 256) -> DataFrame:
     """Gather the result of ``link_replies`` into conversations, in which each message answers the one before it.
 

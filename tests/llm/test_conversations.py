@@ -1,5 +1,7 @@
 """Quotation linking on threads whose structure is known. All messages are made up for the tests."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from fitloom.llm.conversations import build_conversations, link_replies, threaded_conversations
@@ -39,6 +41,28 @@ def test_nested_rewrapped_and_trimmed_quotes(spark):
     ]
 
 
+def test_shared_passages_count_for_every_message_that_holds_them(spark, as_if_huge):
+    # Made-up posts: three with one signature, of which the middle one is quoted, and a text that is posted twice.
+    signature = "Sent by the harbour office, which is open on weekdays."
+    posts = [f"{word}\n\n{signature}" for word in ("Yes.", "No.", "Maybe.")]
+    posts += [f"> No.\n>\n> {signature}\nWhy not?", "Any news?", "Any news?", "> Any news?\nAny news?", "Any news?"]
+    rows = [(1, turn, "user", text) for turn, text in enumerate(posts)]
+    expected = {(1, 3, 1), (1, 6, 5)}
+
+    # In this channel every line recurs, so the best match is often neither the first nor the last holder of any.
+    draw, lines, held = random.Random(0), [f"line {'x' * (no % 5)}{no}" for no in range(10)], []
+    for turn in range(150):
+        quote, own = draw.sample(lines, draw.randint(1, 4)), draw.sample(lines, 3)
+        rows.append((2, turn, "user", "\n\n".join([*(f"> {line}" for line in quote), *own])))
+        scores = [(sum(len(line) - 1 for line in quote if line in text), no) for no, text in enumerate(held)]
+        if scores and max(scores)[0]:
+            expected.add((2, turn, max(scores)[1]))
+        held.append(own)
+
+    linked = link_replies(spark.createDataFrame(rows, SCHEMA)).where(F.col("linked_by") == "quote")
+    assert set(linked.select("message.conv_id", "message.turn", "parent.turn").collect()) == expected
+
+
 def test_a_long_chain_is_cut_into_parts_and_many_replies_branch(spark, as_if_huge):
     chain = [(1, 2 * no, "user", f"> note {no - 1}\nnote {no}") for no in range(70)]
     replies = [(2, no, "user", "> the news\nso true" if no else "the news") for no in range(200)]
