@@ -30,7 +30,10 @@ THRESHOLD_STEPS = 1000
 
 
 def rule_statistics(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """The counts and ``base_failed`` of each text, and its features for the forest, which are rates per word."""
+    """The counts and ``base_failed`` of each text, and its features for the forest.
+
+    The features are rates per word, and the share of duplicates among the lines that have a word.
+    """
     words = split_words(texts)
     n_words = words.per_text()
     word_chars = words.per_text(pc.utf8_length(words.vocabulary).to_numpy())
@@ -44,6 +47,7 @@ def rule_statistics(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]
     line_codes = encoded.indices.to_numpy()
     text_of_line = np.repeat(np.arange(len(texts)), pc.list_value_length(lines).to_numpy())
     line_keys = np.sort((text_of_line << 32 | line_codes)[has_word[line_codes]])
+    n_lines = np.bincount(line_keys >> 32, minlength=len(texts))
     n_dup_lines = np.bincount(line_keys[~starts_run(line_keys)] >> 32, minlength=len(texts))
 
     hashes, is_whole = window_hashes(words, REPEAT_WINDOW)
@@ -59,9 +63,10 @@ def rule_statistics(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]
     counts = [n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words]
     statistics = {name: count.astype(np.int64) for name, count in zip(COUNTS, counts)}
     statistics["base_failed"] = (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
-    totals = np.column_stack([word_chars, n_symbols, n_marks, n_upper_words, n_echoes, n_dup_lines])
+    totals = np.column_stack([word_chars, n_symbols, n_marks, n_upper_words, n_echoes])
+    rates = np.column_stack([totals / np.maximum(n_words, 1)[:, None], n_dup_lines / np.maximum(n_lines, 1)])
     # Trees are blind to scale. Unless rates are rounded, one stray capital is as unusual as a text full of them.
-    return statistics, np.round(totals / np.maximum(n_words, 1)[:, None], 1)
+    return statistics, np.round(rates, 1)
 
 
 class IsolationForest(NamedTuple):

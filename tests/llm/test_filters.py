@@ -71,6 +71,14 @@ def test_statistics_match_plain_counting(texts):
     assert list(zip(*statistics.values())) == [plain_statistics(text) for text in texts]
 
 
+def test_duplicate_lines_are_a_share_of_the_lines():
+    # Made-up junk: a one-word line after each paragraph. Four of its ten lines repeat, and blank ones do not count.
+    junk = "".join(f"{prose(no, 40, 40)}\n\nsubscribe\n\n" for no in range(5))
+    statistics, features = rule_statistics(pa.array([junk, prose(0, 200), ""]))
+    assert statistics["base_failed"].tolist() == [False, False, True]
+    assert features[:, -1].tolist() == [0.4, 0.0, 0.0]
+
+
 @pytest.mark.parametrize("labels", [[], [(8, 1), (9, 1), (9, None), (None, 0), (0, 0), (777, 0)]])
 def test_without_bad_examples_only_the_fixed_rules_reject(spark, labels):
     at_the_limit = [f"{prose(1, 9)} {prose(2, n_other)} {prose(1, 9)}" for n_other in (42, 41)]
