@@ -8,7 +8,8 @@ import fitloom
 from fitloom.__main__ import find_jobs
 from tests.support import assert_same_rows, run_sql
 
-STATEMENTS = {path.stem: path.read_text() for path in sorted(Path(fitloom.__file__).parent.glob("*/sql/*.sql"))}
+SQL_FILES = sorted(Path(fitloom.__file__).parent.glob("*/sql/*.sql"))
+STATEMENTS = {path.stem: path.read_text() for path in SQL_FILES if path.stem in find_jobs()}
 # The jobs that treat hot keys or large lookup tables differently.
 SIZE_DEPENDENT = [
     "balanced_class_weights",
