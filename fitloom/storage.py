@@ -5,7 +5,7 @@ Jobs never overwrite or delete: a batch job fails if one of its output tables ex
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -52,10 +52,30 @@ def has_committed_files(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system that the session can reach."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(location)
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a write to the folder ``path`` ran to its end, which Spark marks with a ``_SUCCESS`` file."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Read the table that an earlier run finished at ``path``, or else build and write it first.
+
+    What a stopped run left is neither trusted nor removed. The next attempts go to ``path.2``, ``path.3`` and so on.
+    """
+    folder, attempt = path, 1
+    while not is_committed(spark, folder):
+        if not path_exists(spark, folder):
+            build().write.parquet(folder)
+            break
+        attempt += 1
+        folder = f"{path}.{attempt}"
+    return spark.read.parquet(folder)
 
 
 def finish_table(rows: DataFrame, path: str, key: Sequence[str]) -> None:

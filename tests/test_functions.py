@@ -22,7 +22,7 @@ from fitloom.functions.partitioning import (
     sorted_positions,
 )
 from fitloom.functions.rules import is_date_text, is_finite_array
-from fitloom.storage import ensure_checkpoint_dir, finish_table, has_committed_files, new_run_dir
+from fitloom.storage import ensure_checkpoint_dir, finish_table, has_committed_files, new_run_dir, write_once
 from tests.support import to_frame
 
 
@@ -163,3 +163,12 @@ def test_a_write_that_was_stopped_midway_is_finished_once(spark, tmp_path):
     finish_table(spark.range(5), str(table), ["id"])
     finish_table(spark.range(9), str(table), ["id"])
     assert sorted(spark.read.parquet(str(table)).collect()) == spark.range(5).collect()
+
+
+def test_a_table_without_a_key_is_written_anew_beside_a_stopped_write(spark, tmp_path):
+    rows = spark.createDataFrame([(1,), (1,), (2,)], "id long")
+    rows.limit(1).write.parquet(str(tmp_path / "table"))
+    (tmp_path / "table" / "_SUCCESS").unlink()
+    assert sorted(write_once(spark, str(tmp_path / "table"), lambda: rows).collect()) == rows.collect()
+    assert sorted(write_once(spark, str(tmp_path / "table"), pytest.fail).collect()) == rows.collect()
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["table", "table.2"]
