@@ -21,30 +21,34 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fitloom.functions.rules import is_finite_array
 from fitloom.storage import new_run_dir
 
 # A task scores this many vectors against this many queries at a time.
 TILE_VECTORS = 2048
 TILE_QUERIES = 256
-# Squared lengths stay below this, so that no score or bound can overflow.
-MAX_SCORE = 2**62
+MAX_SCORE = 2**63 - 1
 MATCH_SCHEMA = "query_id long, vec_id long, score long"
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """Return ``vec_id`` and ``vector``, in which each component x of ``embedding`` is ``floor(scale * x)``.
 
-    A row is left out if its id or vector is null, if a component is null or not finite, or if the vector is so long
-    that its scores would not fit a 64-bit integer.
+    A row is left out if its id or vector is null, or if a component is null or not finite. Other columns are ignored.
+    A scaled component that does not fit 64 bits raises an error.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return embeddings.where(F.col("vec_id").isNotNull() & (squared_length < 0.99 * MAX_SCORE)).select(
-        F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector")
-    )
+
+    def scaled_floor(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        complaint = F.raise_error("A scaled component does not fit 64 bits. Use a smaller scale.")
+        return F.when(F.abs(scaled) < float(MAX_SCORE), F.floor(scaled)).otherwise(complaint)
+
+    is_usable = F.col("vec_id").isNotNull() & ((F.size("embedding") == 0) | is_finite_array("embedding"))
+    vector = F.transform("embedding", scaled_floor)
+    return embeddings.where(is_usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
 def top_k_inner_product(
@@ -55,6 +59,8 @@ def top_k_inner_product(
     Both inputs are as ``quantize`` returns them. A query never matches its own id, ties go to the smaller ``vec_id``,
     and a query with under ``k`` candidates gets them all. Components that a shorter vector lacks count as zero. Rows
     that share an id are separate candidates, and as queries they count once, with the greatest of their vectors.
+    Other columns are ignored, and if either table is empty, so is the result. Vectors may be of any length and size,
+    but a score of a query and a candidate that does not fit 64 bits raises an error.
     """
     spark = vectors.sparkSession
     folder = new_run_dir(spark, "top_k_inner_product")
@@ -102,11 +108,24 @@ def _as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _partial_scores(queries: np.ndarray, vectors: np.ndarray, n_lists: int) -> np.ndarray:
-    """The exact partial scores by list, query and vector. Doubles are far faster, and are exact below 2 ** 53."""
+    """The exact partial scores by list, query and vector.
+
+    Doubles are far faster, and are exact below 2 ** 53. Where a score or a bound could overflow 64 bits, the tile is
+    scored in Python's own integers.
+    """
     largest = int(np.abs(queries).max(initial=0)) * int(np.abs(vectors).max(initial=0)) * queries.shape[1]
-    kind = np.float64 if largest < 2**53 else np.int64
+    exact = np.int64 if largest * n_lists <= MAX_SCORE else object
+    kind = np.float64 if largest * n_lists < 2**53 else exact
     ranges = zip(*(np.array_split(matrix.astype(kind), n_lists, axis=1) for matrix in (queries, vectors)))
-    return np.array([left @ right.T for left, right in ranges], np.int64)
+    return np.array([left @ right.T for left, right in ranges], exact)
+
+
+def _refuse_overflow(partials: np.ndarray, query_ids: np.ndarray, vector_ids: np.ndarray) -> None:
+    """Raise if the score of a query and one of its candidates does not fit 64 bits."""
+    too_large = (np.abs(partials.sum(axis=0)) > MAX_SCORE) & (query_ids[:, None] != vector_ids)
+    if too_large.any():
+        query_no, vector_no = np.argwhere(too_large)[0]
+        raise OverflowError(f"The score of {query_ids[query_no]} and {vector_ids[vector_no]} does not fit 64 bits.")
 
 
 def _list_heads(partials: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,6 +172,8 @@ def _scan_lists(
         n_vectors += len(tile)
         for first, so_far in best.items():
             partials = _partial_scores(query_matrix[first : first + TILE_QUERIES], matrix, n_lists)
+            if partials.dtype == object:
+                _refuse_overflow(partials, query_ids[first : first + TILE_QUERIES], vector_ids)
             if cutoffs is None:
                 query_no, vector_no = _list_heads(partials, k + 1)
                 least_scores = -MAX_SCORE
@@ -161,7 +182,7 @@ def _scan_lists(
                 least_scores = cutoffs.value[first + query_no]
             scores = partials[:, query_no, vector_no].sum(axis=0)
             found = np.array([query_ids[first + query_no], vector_ids[vector_no], scores])
-            found = found[:, (found[0] != found[1]) & (scores >= least_scores)]
+            found = found[:, (found[0] != found[1]) & (scores >= least_scores)].astype(np.int64)
             best[first] = _best_per_query(np.hstack([so_far, found]), k)
     for found in best.values():
         found = _best_per_query(found, math.ceil(heads_per_vector * n_vectors))

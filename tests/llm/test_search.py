@@ -4,9 +4,10 @@ import math
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fitloom.llm.search import quantize, top_k_inner_product
+from fitloom.llm.search import TILE_QUERIES, TILE_VECTORS, quantize, top_k_inner_product
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -15,7 +16,7 @@ def brute_force(rows, k):
     vectors = [
         (vec_id, [math.floor(1024 * x) for x in vector])
         for vec_id, vector in rows
-        if vec_id is not None and vector is not None and all(x is not None and abs(x) < 1e30 for x in vector)
+        if vec_id is not None and vector is not None and all(x is not None and math.isfinite(x) for x in vector)
     ]
     for query_id, query in dict(vectors).items():
         if query_id % 10 == 0:
@@ -32,7 +33,7 @@ def search(spark, rows, **options):
 def test_ties_odd_vectors_and_several_blocks(spark, options):
     draw = random.Random(0)
     rows = [(no, [0.5] * 8 if no % 3 == 0 else [draw.gauss(0, 0.4) for _ in range(8)]) for no in range(-50, 600)]
-    odd = [None, [], [None, 1.0], [math.nan], [math.inf], [1e38], [0.0] * 8, [-2.0], [1.0] * 11, [1e6 + 0.001] * 2]
+    odd = [None, [], [None, 1.0], [math.nan], [math.inf], [0.0] * 8, [-2.0], [1.0] * 11, [1e6 + 0.001] * 2]
     rows += [(1000 + 10 * no, vector) for no, vector in enumerate(odd)]
     rows += [(2001, [1e6 + 0.003] * 2), (None, [9.0] * 8), rows[60], rows[61]]
     assert search(spark, rows, **options) == sorted(brute_force(rows, 10))
@@ -43,3 +44,24 @@ def test_negative_scores_and_fewer_candidates_than_asked_for(spark):
     assert search(spark, rows) == sorted(brute_force(rows, 10))
     assert search(spark, rows, k=2) == sorted(brute_force(rows, 2))
     assert search(spark, rows[:1]) == []
+
+
+def test_several_tiles_of_vectors_and_of_queries_in_one_task(spark):
+    draw = random.Random(1)
+    rows = [(no, [draw.gauss(0, 0.01) for _ in range(3)]) for no in range(max(TILE_VECTORS, 10 * TILE_QUERIES) + 99)]
+    vectors = quantize(spark.createDataFrame(rows, SCHEMA).coalesce(1))
+    found = top_k_inner_product(vectors, vectors.where(F.col("vec_id") % 10 == 0))
+    assert sorted(found.collect()) == sorted(brute_force(rows, 10))
+
+
+def test_a_large_vector_takes_part_as_long_as_its_scores_fit(spark):
+    rows = [(0, [1.0, 0.0]), (10, [3e6, 0.0]), (2, [-2.9e6, 0.5]), (3, [2.9e6, -8e15]), (4, [0.5, 0.5])]
+    found = search(spark, rows)
+    assert found[0] == (0, 1, 10, 3_145_728_000_000) and found == sorted(brute_force(rows, 10))
+    assert search(spark, rows, k=1) == sorted(brute_force(rows, 1))
+
+
+@pytest.mark.parametrize("component", [4e6, -4e6, 1e38])
+def test_a_score_beyond_64_bits_is_an_error(spark, component):
+    with pytest.raises(PySparkException, match="does not fit 64 bits"):
+        search(spark, [(0, [3e6]), (1, [component]), (2, [1.0])], k=1)
