@@ -2,7 +2,9 @@
 
 from fitloom.__main__ import main
 from fitloom.llm import (
+    clustering,
     conversations,
+    filter_audit,
     language_model,
     line_dedup,
     mixing,
@@ -10,14 +12,15 @@ from fitloom.llm import (
     packing,
     quality,
     search,
+    sentence_pieces,
     sharding,
     url_filter,
 )
 
 JOB_MODULES = [
-    *(url_filter, quality, line_dedup, near_duplicates),
-    *(language_model, search, conversations),
-    *(mixing, sharding, packing),
+    *(url_filter, quality, filter_audit, line_dedup, near_duplicates),
+    *(language_model, search, clustering, conversations),
+    *(mixing, sharding, sentence_pieces, packing),
 ]
 
 if __name__ == "__main__":
