@@ -1,26 +1,31 @@
 """From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 
-Junk goes first, so that it never owns a line or stands for a group. Boilerplate lines go before near duplicates are
-sought, so that they make no two documents look alike. Sources are weighted on what is left, and the mix is packed.
+Junk goes first, so that it never owns a line or stands for a group. Then repeated lines go, and near duplicates.
+Sources are weighted on what is left, and the mix is tokenized and packed.
 
 Each stage is written as Parquet and read again by the next. So a lost executor costs only part of one stage, and a
 run that has been stopped continues after its last finished stage if it is given the same output folder.
+
+Every stage reads whole texts of any length, drops all columns but ``DOCUMENT_COLUMNS`` whatever their names, and turns
+an empty table into an empty one.
 """
 
 import argparse
 import os
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import fitloom
+from fitloom.functions.partitioning import fits_broadcast
 from fitloom.llm.line_dedup import dedup_lines
 from fitloom.llm.mixing import mix_documents
-from fitloom.llm.near_duplicates import drop_near_duplicates
-from fitloom.llm.packing import pack_pieces, tokenize_pieces
+from fitloom.llm.near_duplicates import drop_near_duplicates, jaccard_components
+from fitloom.llm.packing import build_sequences, tokenize_pieces
 from fitloom.llm.quality import fit_quality_model, judge_quality
-from fitloom.storage import finish_table, is_committed, new_run_dir
+from fitloom.storage import new_run_dir, write_once
 
 # Task code travels with the tasks, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(fitloom)
@@ -41,8 +46,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Texts without words stay, and rows without an id go."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    """Keep one row of each group of near duplicates. Rows without an id go, and texts that never had words stay.
+
+    The stage before takes from a copy just the lines that show it to be one. So the documents are first grouped by the
+    texts that their ids have in ``sf_dir``, and those that stay are grouped again by their texts as they are now.
+    """
+    delivered = _join_ids(spark.read.parquet(f"{sf_dir}/documents.parquet"), docs.select("doc_id"), "left_semi")
+    copies = jaccard_components(delivered).where(F.col("doc_id") != F.col("component_id"))
+    firsts = _join_ids(docs.select(*DOCUMENT_COLUMNS), copies.select("doc_id").checkpoint(), "left_anti")
+    return drop_near_duplicates(firsts)
+
+
+def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    return docs.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "doc_id", how)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +67,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence. A null text is an empty one, and copies count apart."""
-    pieces = tokenize_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Return the training sequences: ``sequence_id``, token ``ids`` and the ``pieces`` of documents that they hold.
+
+    A null text is an empty one, and repeated rows are packed apart.
+    """
+    return build_sequences(tokenize_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
 
 
 STAGES = [
@@ -70,10 +88,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     output_dir = output_dir or new_run_dir(spark, "corpus_pipeline")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        if not is_committed(spark, f"{output_dir}/{name}"):
-            row_key = ["sequence_id", "offset"] if stage is pack_sequences else ["doc_id"]
-            finish_table(stage(spark, docs, sf_dir), f"{output_dir}/{name}", row_key)
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        docs = write_once(spark, f"{output_dir}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
 
 

@@ -33,6 +33,9 @@ WIDE_SPACE_ENDINGS = [int.from_bytes(chr(space).encode()[-2:]) for space in WIDE
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A task remembers the ids of this many words. The first that it meets include nearly all the common ones.
 CACHED_WORDS = 200_000
+FIRST_FULL_SEQUENCE = 2**62
+# What a sequence records about each of its pieces.
+PIECE_FIELDS = ["offset", "length", "doc_id", "piece"]
 
 # How many sequences hold the same pieces, and how many pieces of each length these are.
 Layout = tuple[int, Counter]
@@ -265,13 +268,16 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 1024) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and a ``length`` from 1 to ``max_tokens``.
 
     Sequences are numbered from 0, and their pieces lie end to end from offset 0. Repeated rows each get a place.
-    Other columns are passed on, unless they have the name of a new one.
+    Other columns are passed on, unless they have the name of a new one. An empty table gives an empty one.
     """
-    spark = pieces.sparkSession
-    folder = new_run_dir(spark, "pack_pieces")
+    folder = new_run_dir(pieces.sparkSession, "pack_pieces")
     pieces.write.parquet(folder)
-    pieces = spark.read.parquet(folder)
+    return _place_pieces(pieces.sparkSession.read.parquet(folder), max_tokens)
+
 
+def _place_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
+    """``pack_pieces`` for a stored table, which is cheap to read several times."""
+    spark = pieces.sparkSession
     histogram = np.zeros(max_tokens + 1, np.int64)
     valid_length = F.when(F.col("length").between(1, max_tokens), F.col("length"))
     for length, count in pieces.groupBy(valid_length).count().collect():
@@ -311,8 +317,12 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 1024) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Join packed pieces into one row per sequence: its ``ids``, and its ``pieces`` for building attention masks."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
+    """Join packed pieces into one row per sequence: its ``ids``, and its ``pieces`` for building attention masks.
+
+    Each row counts, so a repeated one is in its sequence twice. Null ``ids`` add nothing, a null ``doc_id`` is passed
+    on, and other columns are ignored. An empty table gives an empty one.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct(*PIECE_FIELDS, F.coalesce("ids", F.lit(b"")).alias("ids"))))
     return (
         placed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
@@ -324,6 +334,26 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def build_sequences(pieces: DataFrame, max_tokens: int = 1024) -> DataFrame:
+    """Pack the result of ``tokenize_pieces``, and return the sequences as ``assemble_sequences`` does.
+
+    A piece of ``max_tokens`` is a sequence by itself, so only the ids of the shorter ones are shuffled. The packed
+    sequences are numbered from 0, and the others from ``FIRST_FULL_SEQUENCE`` with gaps. Repeated rows each get a
+    place, other columns are ignored, and an empty table gives an empty one.
+    """
+    folder = new_run_dir(pieces.sparkSession, "build_sequences")
+    own_sequence = (FIRST_FULL_SEQUENCE + F.monotonically_increasing_id()).alias("sequence_id")
+    pieces.select(own_sequence, "doc_id", "piece", "length", "ids").write.parquet(folder, compression="zstd")
+    pieces, is_full = pieces.sparkSession.read.parquet(folder), F.col("length").eqNullSafe(max_tokens)
+
+    placed = _place_pieces(pieces.where(~is_full).drop("sequence_id"), max_tokens)
+    full = pieces.where(is_full).withColumn("offset", F.lit(0).cast("long"))
+    # Pieces of one sequence hardly ever meet before the shuffle, so gathering them there would only sort the ids twice.
+    return assemble_sequences(placed.repartition("sequence_id")).unionByName(
+        full.select("sequence_id", "ids", F.array(F.struct(*PIECE_FIELDS)).alias("pieces"))
+    )
+
+
 def packed_sequences(
     spark: SparkSession,
     data_dir: str,
