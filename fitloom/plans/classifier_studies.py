@@ -25,7 +25,8 @@ from fitloom.operators.time_windows import (
 )
 from fitloom.sources.array_files import read_flare_folders, read_idx_pairs
 from fitloom.sources.csv_files import read_csv_table
-from fitloom.storage import ensure_checkpoint_dir, list_files, new_run_dir
+from fitloom.sources.file_access import list_files
+from fitloom.storage import ensure_checkpoint_dir, new_run_dir
 from fitloom.tables import GARMENT_NAMES, SAMPLE_ARRAYS, TUMOUR_CASES_SCHEMA
 
 
@@ -75,7 +76,7 @@ def flare_forecast_job(
     output_dir = output_dir or new_run_dir(spark, "flare_forecast_job")
     ensure_checkpoint_dir(spark)
     if npy_folder:
-        samples, order, unsound = read_flare_folders(list_files(spark, npy_folder), from_folder=True)
+        samples, order, unsound = read_flare_folders(list_files(spark, npy_folder))
         unsound.write.parquet(f"{output_dir}/unsound_folders")
         names = {"folder_id": "dataset", "sample_no": "sample_id", "pos": "seq"}
         sample_class = F.when(F.col("label") == 1, "pos").otherwise("neg").alias("sample_class")
@@ -314,7 +315,7 @@ def garment_cnn_job(
     output_dir = output_dir or new_run_dir(spark, "garment_cnn_job")
     ensure_checkpoint_dir(spark)
     if idx_folder:
-        loaded, rejected = read_idx_pairs(list_files(spark, idx_folder), from_folder=True)
+        loaded, rejected = read_idx_pairs(list_files(spark, idx_folder))
         rejected.write.parquet(f"{output_dir}/rejected_pairs")
         loaded = loaded.withColumn("image_id", F.concat_ws("/", "folder_id", "image_set", "row_no")).checkpoint()
         images = loaded.select("image_id", "image_set", F.col("pixels").cast("array<smallint>"))

@@ -2,8 +2,8 @@
 
 Spark's CSV reader takes one header for a whole folder, cannot number the records of a file and cannot read files
 that were delivered as rows of a table. So records and fields are cut with regular expressions, which keeps the
-work in the JVM. A file in a folder may be of any size: it is first cut into chunks of whole records, which many tasks
-parse, also where quoted fields hold line breaks.
+work in the JVM. A file in a folder may be of any size, and on any file system that the session can reach. It is first
+cut into chunks of whole records, which many tasks parse, also where quoted fields hold line breaks.
 
 The dialect: commas, LF or CRLF, an optional byte order mark, and double-quoted fields that may hold commas, line
 breaks and doubled quotes. An unclosed quote runs to the end of the file. Empty lines are skipped and nothing is
@@ -18,12 +18,21 @@ from itertools import pairwise
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from fitloom.storage import ensure_checkpoint_dir, list_files, new_run_dir, open_file
+from fitloom.sources.file_access import line_start, list_files, read_range
+from fitloom.storage import ensure_checkpoint_dir, new_run_dir
 from fitloom.tables import DELIVERED_HEADERS, MISSING_TOKENS
 
 CHUNK_BYTES = 16 * 2**20
+BYTE_RANGE = {"path": pa.string(), "start": pa.int64(), "end": pa.int64()}
+RANGE_COUNTS = pa.schema(
+    BYTE_RANGE
+    | dict.fromkeys(["starts_quoted", "ends_quoted"], pa.bool_())
+    | {"record_starts": pa.list_(pa.int64()), "n_records": pa.int64()}
+)
+CHUNK = pa.schema(BYTE_RANGE | dict.fromkeys(["header_start", "header_end", "n_before"], pa.int64()))
 
 # The quantifiers are possessive, so matching never backtracks or recurses, however long a field is.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -47,68 +56,45 @@ SCREENING_FIELDS = {
 }
 
 
-def _next_line(file: pa.NativeFile, offset: int) -> int:
-    """Where the first line starts that starts at or after ``offset``. A byte order mark is not part of it."""
-    if offset == 0:
-        return len(codecs.BOM_UTF8) if file.read_at(3, 0) == codecs.BOM_UTF8 else 0
-    for start in range(offset - 1, file.size(), 2**16):
-        if (place := file.read_at(2**16, start).find(b"\n")) >= 0:
-            return start + place + 1
-    return file.size()
-
-
 def _survey_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the records that start in the lines of each byte range, for both states in which a line can begin.
 
-    A line begins either a record or, if ``starts_quoted``, in the middle of a quoted field.
+    A line begins either a record or, if ``starts_quoted``, in the middle of a quoted field. ``record_starts`` says
+    where in the file the first two records start.
     """
     for batch in batches:
         surveys = []
         for piece in batch.to_pylist():
-            with open_file(None, piece["path"]) as file:
-                start, end = _next_line(file, piece["start"]), _next_line(file, piece["end"])
-                lines = file.read_at(end - start, start)
+            lines = piece["lines"] if piece["start"] else piece["lines"].removeprefix(codecs.BOM_UTF8)
             for starts_quoted in (False, True) if piece["start"] else (False,):
                 text = b'"' * starts_quoted + lines
                 spans = [match.span(1) for match in RECORD_BYTES.finditer(text) if match[1]]
                 own_spans = spans[starts_quoted:]
                 surveys.append(
-                    piece
+                    {name: piece[name] for name in ("path", "start", "end")}
                     | {"starts_quoted": starts_quoted, "ends_quoted": bool(spans) and spans[-1][1] == len(text)}
-                    | {"first_record": start - starts_quoted + own_spans[0][0] if own_spans else end}
+                    | {"record_starts": [piece["end"] - len(text) + start for start, _ in own_spans[:2]]}
                     | {"n_records": len(own_spans)}
                 )
-        yield pa.RecordBatch.from_pylist(surveys)
+        yield pa.RecordBatch.from_pylist(surveys, RANGE_COUNTS)
 
 
 def _plan_chunks(surveys: pa.Table) -> pa.Table:
     """Follow the state from range to range through one file, and cut it at the first record of each range."""
-    cuts, is_quoted, n_records, next_start = [], False, 0, 0
+    cuts, record_starts, is_quoted, n_records, next_start = [], [], False, 0, 0
     for survey in surveys.sort_by("start").to_pylist():
         if (survey["start"], survey["starts_quoted"]) == (next_start, is_quoted):
             if survey["n_records"]:
-                cuts.append((survey["first_record"], max(n_records - 1, 0)))
+                cuts.append((survey["record_starts"][0], max(n_records - 1, 0)))
+                record_starts += survey["record_starts"]
             is_quoted, n_records, next_start = survey["ends_quoted"], n_records + survey["n_records"], survey["end"]
-    path = surveys["path"][0].as_py()
+    # The header reaches to the second record. Every chunk but the first gets a copy of it.
     chunks = [
-        {"path": path, "header_start": cuts[0][0], "start": start, "end": end, "n_before": n_before}
-        for (start, n_before), (end, _) in pairwise([*cuts, (next_start, None)])
+        {"path": surveys["path"][0].as_py(), "start": start, "end": end, "n_before": n_before}
+        | {"header_start": record_starts[0], "header_end": record_starts[min(no, 1)]}
+        for no, ((start, n_before), (end, _)) in enumerate(pairwise([*cuts, (next_start, None)]))
     ]
-    numbers = dict.fromkeys(["header_start", "start", "end", "n_before"], pa.int64())
-    return pa.Table.from_pylist(chunks, pa.schema({"path": pa.string()} | numbers))
-
-
-def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Read each chunk, with a copy of the file's header in front unless it has the header itself."""
-    for chunk in (chunk for batch in batches for chunk in batch.to_pylist()):
-        with open_file(None, chunk["path"]) as file:
-            content, n_bytes = file.read_at(chunk["end"] - chunk["start"], chunk["start"]), 2**12
-            if chunk["start"] > chunk["header_start"]:
-                while (header := RECORD_BYTES.match(file.read_at(n_bytes, chunk["header_start"]))).end() == n_bytes:
-                    n_bytes *= 2
-                content = header[0] + content
-        row = {"file_id": chunk["path"], "n_before": chunk["n_before"], "content": content.decode(errors="replace")}
-        yield pa.RecordBatch.from_pylist([row])
+    return pa.Table.from_pylist(chunks, CHUNK)
 
 
 def read_in_chunks(files: DataFrame) -> DataFrame:
@@ -119,22 +105,28 @@ def read_in_chunks(files: DataFrame) -> DataFrame:
     spark = files.sparkSession
     ensure_checkpoint_dir(spark)
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    start, end = F.col("start"), F.col("end")
+    body = read_range(spark, start, end - start)
+    header = read_range(spark, F.col("header_start"), F.col("header_end") - F.col("header_start"))
     return (
         files.where(F.col("n_bytes") > 0)
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(CHUNK_BYTES))))
-        .select("path", "start", F.least(F.col("start") + CHUNK_BYTES, "n_bytes").alias("end"))
+        .select("path", "start", F.least(start + CHUNK_BYTES, "n_bytes").alias("end"))
         .repartition(n_tasks)
-        .mapInArrow(
-            _survey_ranges,
-            """path string, start long, end long, starts_quoted boolean, ends_quoted boolean, first_record long,
-            n_records long""",
-        )
+        .withColumns({"start": line_start(spark, start), "end": line_start(spark, end)})
+        .where(start < end)
+        .withColumn("lines", body)
+        .mapInArrow(_survey_ranges, from_arrow_schema(RANGE_COUNTS))
         .groupBy("path")
-        .applyInArrow(_plan_chunks, "path string, header_start long, start long, end long, n_before long")
+        .applyInArrow(_plan_chunks, from_arrow_schema(CHUNK))
         .repartition(n_tasks)
         .checkpoint()
-        .mapInArrow(_read_chunks, "file_id string, n_before long, content string")
-        .withColumn("file_name", F.substring_index("file_id", "/", -1))
+        .select(
+            F.col("path").alias("file_id"),
+            "n_before",
+            F.make_valid_utf8(F.concat(header, body).cast("string")).alias("content"),
+            F.substring_index("path", "/", -1).alias("file_name"),
+        )
     )
 
 

@@ -1,4 +1,4 @@
-"""Files: finding delivered ones, and placing checkpoints and outputs so that they outlive any executor.
+"""Placing checkpoints and outputs so that they outlive any executor.
 
 Jobs never overwrite or delete: a batch job fails if one of its output tables exists already.
 """
@@ -6,10 +6,7 @@ Jobs never overwrite or delete: a batch job fails if one of its output tables ex
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -78,45 +75,13 @@ def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -
     return spark.read.parquet(folder)
 
 
-def finish_table(rows: DataFrame, path: str, key: Sequence[str]) -> None:
+def finish_table(rows: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` unless an earlier run did. If that run was stopped midway, add the rows that are missing."""
     spark = rows.sparkSession
     if is_committed(spark, path):
         return
-    if has_committed_files(spark, path):
-        rows = rows.join(spark.read.parquet(path), list(key), "left_anti")
+    if path_exists(spark, path) and has_committed_files(spark, path + "/*" * len(partition_by)):
+        rows = rows.join(spark.read.parquet(path), list(key), "left_anti").select(*rows.columns)
     # Under an attempt number of its own, this write does not adopt the pending files of the stopped one.
-    rows.write.mode("append").option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31).parquet(path)
-
-
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every file at or under ``path``, which may be a pattern. Nothing is opened yet, so ``content`` is null.
-
-    Spark's readers would pass over empty files and names that start with ``_`` or ``.`` without a word, so this asks
-    the file system. A file's ``folder_id`` is the path of the folder that holds it.
-    """
-    root = spark._jvm.org.apache.hadoop.fs.Path(path)
-    filesystem = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    pending = list(filesystem.listStatus(root) if filesystem.exists(root) else filesystem.globStatus(root) or [])
-    if not pending and not filesystem.exists(root):
-        raise FileNotFoundError(path)
-    files = []
-    while pending:
-        status = pending.pop()
-        if status.isDirectory():
-            pending.extend(filesystem.listStatus(status.getPath()))
-        else:
-            file_path = status.getPath().toString()
-            folder, _, name = file_path.rpartition("/")
-            files.append({"folder_id": folder, "file_name": name, "path": file_path, "n_bytes": status.getLen()})
-    columns = dict.fromkeys(["folder_id", "file_name", "path"], pa.string())
-    schema = pa.schema(columns | {"content": pa.binary(), "n_bytes": pa.int64()})
-    return spark.createDataFrame(pa.Table.from_pylist(files, schema))
-
-
-def open_file(content: bytes | None, path: str | None) -> pa.NativeFile:
-    """Seekable access, from inside a task, to a file that is either stored in its row or lies at ``path``."""
-    if content is not None:
-        return pa.BufferReader(content)
-    filesystem, name = FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
-    return filesystem.open_input_file(name)
+    writer = rows.write.mode("append").option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+    writer.partitionBy(*partition_by).parquet(path)

@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
         .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # With this mount, every local path has a second name that only Hadoop can resolve.
+        .config("spark.hadoop.fs.viewfs.mounttable.store.link./disk", "file:///")
         # This zone changes its clocks within the feeds' month, which would expose any job that depends on it.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

@@ -31,6 +31,11 @@ def read_table(folder: str | Path, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{folder}/{name}.parquet")
 
 
+def mounted(path: str | Path) -> str:
+    """The name of a local path under the test session's ``viewfs`` mount."""
+    return f"viewfs://store/disk{path}"
+
+
 def to_frame(result: DataFrame, *order: str) -> pd.DataFrame:
     """A job's result in pandas, sorted by the given columns."""
     return result.toArrow().to_pandas().sort_values(list(order), ignore_index=True)

@@ -18,9 +18,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fitloom.sources import array_files, csv_files
-from fitloom.storage import list_files
+from fitloom.sources.file_access import line_start, list_files, read_range
 from fitloom.tables import MISSING_TOKENS, SAMPLE_ARRAYS
-from tests.support import read_table, to_frame
+from tests.support import mounted, read_table, to_frame
 
 
 def parse_csv(content):
@@ -45,7 +45,7 @@ def flare_files(negatives, positives, order):
     return files
 
 
-@pytest.fixture(params=["table", "folder"])
+@pytest.fixture(params=["table", "folder", "mount"])
 def load(request, spark, make_tables, tmp_path, monkeypatch):
     """Run a loader on ``{folder_id: {file_name: content}}``, delivered as a table or as files read in many pieces.
 
@@ -67,7 +67,8 @@ def load(request, spark, make_tables, tmp_path, monkeypatch):
                 (folder := tmp_path / "new 100% files" / str(folder_id)).mkdir(parents=True)
                 for name, content in files.items():
                     (folder / name).write_bytes(content)
-            result = job(spark, "unused", output, folder=str(tmp_path / "new 100% files"))
+            name_of = mounted if request.param == "mount" else str
+            result = job(spark, "unused", output, folder=name_of(tmp_path / "new 100% files"))
         return (
             sorted((int(str(row[0]).rpartition("/")[2]), *row[1:]) for row in table.collect())
             for table in (result, spark.read.parquet(f"{output}/{side_table}"))
@@ -114,8 +115,11 @@ def test_screenings_load_and_bad_records_are_quarantined(spark, make_tables, tmp
 
     (tmp_path / "delivery" / "monday").mkdir(parents=True)
     (tmp_path / "delivery" / "monday" / "screenings.csv").write_bytes(content.encode())
-    loaded = csv_files.csv_scan(spark, "unused", folder=str(tmp_path / "delivery"))
-    assert sorted(row[1:] for row in loaded.collect()) == expected
+    for name_of in (str, mounted):
+        output = tmp_path / name_of.__name__
+        loaded = csv_files.csv_scan(spark, "unused", str(output), folder=name_of(tmp_path / "delivery"))
+        assert sorted(row[1:] for row in loaded.collect()) == expected
+        assert sorted(pd.read_parquet(output / "rejected_records").record_no) == [3, 4, 5]
 
 
 @pytest.mark.parametrize("chunk_bytes", [1, 7])
@@ -174,10 +178,11 @@ def test_inferred_counts_match_the_csv_module(spark, large_dir):
     assert found == {column: (missing.count(False), missing.count(True)) for column, missing in columns.items()}
 
 
-def test_inferred_names_and_types(spark, tmp_path):
+@pytest.mark.parametrize("name_of", [str, mounted])
+def test_inferred_names_and_types(spark, tmp_path, name_of):
     (tmp_path / "a.csv").write_text(f'x,,x,x, x,e\n1,{"9" * 19},+1,1f,NA\n-2,1,.5e-3,1,""\n1,2,3,4,5,6,skipped\n')
     (tmp_path / "b.csv").write_text("only a header")
-    assert sorted(csv_files.csv_schema_inference(spark, "unused", folder=str(tmp_path)).collect()) == [
+    assert sorted(csv_files.csv_schema_inference(spark, "unused", folder=name_of(tmp_path)).collect()) == [
         ("a.csv", " x", 0, 2, "double"),
         ("a.csv", "Unnamed: 1", 2, 0, "double"),
         ("a.csv", "e", 0, 2, "double"),
@@ -198,6 +203,8 @@ def test_matrices_round_trip_in_every_layout(load):
     }
     special = {"flat.npy": npy_bytes([1.5, np.nan, -np.inf]), "empty.npy": npy_bytes(np.zeros((0, 4))), "other": b"x"}
     whole = npy_bytes(matrix)
+    padded_header = whole[10:127].ljust(70_000) + b"\n"
+    good["padded.npy"] = b"\x93NUMPY\2\0" + struct.pack("<I", len(padded_header)) + padded_header + whole[128:]
     bad = {
         "bad_magic": [b"\x93NUMPZ" + whole[6:], whole[:3], npy_bytes(matrix, (3, 0))],
         "bad_header": [whole[:30], whole.replace(b"shape", b"shope"), whole.replace(b"}", b"(")],
@@ -314,3 +321,41 @@ def test_pictures_round_trip_and_bad_pairs_are_listed(load):
         (3, "train", "images: wrong magic number"),
         (4, "train", "counts differ"),
     ]
+
+
+def test_folders_are_listed_to_any_depth_and_by_pattern(spark, tmp_path):
+    sizes = {"a/1/x/_deep": 3, "a/2/empty": 0, "b/.hidden": 1, "top": 2}
+    for name, size in sizes.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(bytes(size))
+    (tmp_path / "nothing").mkdir()
+
+    def listed(pattern):
+        files = list_files(spark, mounted(tmp_path / pattern)).collect()
+        assert all(file.path == f"{file.folder_id}/{file.file_name}" for file in files)
+        return {file.path.removeprefix(f"{mounted(tmp_path)}/"): file.n_bytes for file in files}
+
+    assert listed("") == sizes and listed("top") == {"top": 2} and listed("nothing") == {}
+    assert listed("*/[12]") == {"a/1/x/_deep": 3, "a/2/empty": 0}
+    for absent in ("absent", "absent*"):
+        with pytest.raises(FileNotFoundError):
+            listed(absent)
+
+
+def test_tasks_read_ranges_under_settings_made_after_the_session_began(spark, tmp_path):
+    (tmp_path / "file").write_bytes(b"ab\n\xff\x00\r\nz")
+    spark.conf.set("fs.viewfs.mounttable.later.link./inbox", tmp_path.as_uri())
+    starts = F.array(*(line_start(spark, F.lit(offset)) for offset in range(9)))
+    files = list_files(spark, "viewfs://later/inbox")
+    found = files.select(read_range(spark, 3, 5), read_range(spark, 0, 2, count=3, stride=3), starts).collect()
+    assert found == [(b"\xff\x00\r\nz", b"ab\xff\x00\nz", [0, 3, 3, 3, 7, 7, 7, 7, 8])]
+
+
+def test_a_file_beyond_two_gigabytes_is_read_by_range(spark, tmp_path):
+    # The file is sparse, so it takes almost no room.
+    matrix = np.lib.format.open_memmap(tmp_path / "huge.npy", "w+", float, (2**28, 3))
+    matrix[-1] = 1, 2, 3
+    matrix.flush()
+    described = array_files.describe_matrices(list_files(spark, mounted(tmp_path)))
+    last_row = read_range(spark, F.col("offset") + 24 * (F.col("n_rows") - 1), 24)
+    assert described.select("n_rows", "reason", last_row).collect() == [(2**28, None, matrix[-1].tobytes())]
