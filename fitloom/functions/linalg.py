@@ -11,6 +11,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ FAN_IN = 32
 MAX_DRIVER_BYTES = 2**20
 
 
+def as_array(rows: DataFrame, name: str) -> Column:
+    """A column of arrays as it is, or one of Spark ML vectors as arrays."""
+    return vector_to_array(F.col(name)) if isinstance(rows.schema[name].dataType, VectorUDT) else F.col(name)
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long arrays as a matrix with one row per array."""
     if isinstance(lists, pa.ChunkedArray):
