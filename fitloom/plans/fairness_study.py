@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.partitioning import is_in_last, join_lookup, sorted_positions
-from fitloom.functions.rules import high_risk_label, is_date_text
+from fitloom.functions.rules import all_finite, high_risk_label, is_date_text
 from fitloom.models.linear_svm import dot
 from fitloom.models.logistic import fit_by_newton, minmax_columns
+from fitloom.models.sparse_logistic import apply_indicator_model, fit_indicator_model
 from fitloom.operators.cleaning import MAX_MISSING_SHARE
 from fitloom.operators.evaluation import OUTCOMES, confusion_counts, evaluate_predictions, with_odds_gaps
 from fitloom.operators.features import apply_codes, find_date_columns, fit_rank_codes, replace_dates
@@ -41,8 +42,8 @@ REDUNDANT = ["age_cat", "is_recid", "decile_score_1", "v_decile_score"]
 MODEL_NUMBERS = ["age", "juv_fel_count", "priors_count", "days_b_screening_arrest", "decile_score"]
 MODEL_DATES = ["screening_date", "dob", "c_jail_in"]
 MODEL_CATEGORIES = ["sex", "race", "c_charge_degree", "c_charge_desc", "r_charge_degree"]
-MODEL_FEATURES = [*MODEL_NUMBERS, *(f"{name}_{part}" for name in MODEL_DATES for part in ("month", "day"))]
-MODEL_FEATURES += MODEL_CATEGORIES
+MODEL_MEASURES = [*MODEL_NUMBERS, *(f"{name}_{part}" for name in MODEL_DATES for part in ("month", "day"))]
+MODEL_FEATURES = MODEL_MEASURES + MODEL_CATEGORIES
 # The columns that hold the features' values once the categories are coded.
 MODEL_VALUES = [f"{name}_code" if name in MODEL_CATEGORIES else name for name in MODEL_FEATURES]
 
@@ -269,3 +270,56 @@ def risk_model_scoring_job(
     audit.withColumn("test_accuracy", test_accuracy).write.parquet(f"{output_dir}/test_audit")
     unscored.write.parquet(f"{output_dir}/unscored_screenings")
     return predictions.select(*columns)
+
+
+def risk_onehot_model_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: DataFrame | None = None,
+    key: str = "screening_id",
+    label: str = "label",
+    numbers: Sequence[str] = tuple(MODEL_MEASURES),
+    categories: Sequence[str] = tuple(MODEL_CATEGORIES),
+    group: str | None = "race",
+    penalty: float = 0.005,
+    model: DataFrame | None = None,
+) -> DataFrame:
+    """Fit and store a logistic model with an indicator for every category, score all rows with it, and audit it.
+
+    It learns the High band from the screenings' ``model_inputs``, or the 0 or 1 ``label`` of any ``table``. Of the
+    labeled rows that have all ``numbers``, the last fifth of each label by ``key`` is for testing, and the model learns
+    only from the others. Given the ``model`` of an earlier run, nothing is fitted and all of them are tested.
+
+    Returns ``predictions``. Stores ``indicator_model``, whose intercept says whether the fit ``converged``, and a
+    ``test_audit`` with the accuracy and the equalized-odds gaps of each ``group``, if the table has that column.
+    """
+    output_dir = output_dir or new_run_dir(spark, "risk_onehot_model_job")
+    if table is None:
+        table = model_inputs(spark.read.parquet(f"{data_dir}/risk_screenings.parquet"))
+    if model is not None:
+        numbers = [name for (name,) in model.where(F.col("kind") == "number").select("feature").collect()]
+
+    usable = table.where(F.col(label).isin(0, 1) & all_finite([label, *numbers])).select(key, label)
+    split_name = F.when(is_in_last(20 if model is None else 100), "test").otherwise("train").alias("split_name")
+    splits = sorted_positions(usable, [key], by=[label]).select(key, split_name)
+    inputs = table.drop("split_name").join(splits, key, "left").fillna("unused", ["split_name"]).checkpoint()
+    if model is None:
+        training, path = inputs.where(F.col("split_name") == "train"), f"{output_dir}/indicator_model"
+        fit_indicator_model(training, key, label, numbers, categories, penalty).write.parquet(path)
+        model = spark.read.parquet(path)
+
+    n_indicators = F.lit(model.where(F.col("kind") == "indicator").count()).alias("n_indicators")
+    group_value = (F.col(group) if group in table.columns else F.lit("all")).alias("group_value")
+    scored = apply_indicator_model(inputs, model, key)
+    scored = scored.select(key, "split_name", label, n_indicators, "n_unseen", "probability", group_value)
+    scored.write.parquet(f"{output_dir}/predictions")
+    predictions = spark.read.parquet(f"{output_dir}/predictions")
+
+    tested = predictions.where(F.col("split_name") == "test")
+    tested = tested.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
+    test_accuracy = tested.agg(F.avg((F.col("predicted") == F.col(label)).cast("double"))).scalar()
+    audit = evaluate_predictions(spark, tested, truth=label, group="group_value").drop("model")
+
+    audit.withColumn("test_accuracy", test_accuracy).write.parquet(f"{output_dir}/test_audit")
+    return predictions.drop("group_value")
