@@ -1,5 +1,7 @@
 """The picture network: its arithmetic against direct loops and finite differences, and its training jobs."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -16,16 +18,17 @@ def parameters():
     return cnn.initial_parameters(1) + np.random.default_rng(1).normal(0, 0.01, cnn.N_PARAMETERS)
 
 
-def direct_probabilities(layers, picture):
-    signal = picture.reshape(1, 28, 28)
+def direct_probabilities(layers, picture, size=(28, 28)):
+    signal = picture.reshape(1, *size)
     for no, (weights, biases) in enumerate(layers[:3]):
-        padded, side = np.pad(signal, ((0, 0), (1, 1), (1, 1))), signal.shape[1]
-        signal = np.zeros((len(biases), side, side))
-        for row, column in np.ndindex(side, side):
+        padded, (height, width) = np.pad(signal, ((0, 0), (1, 1), (1, 1))), signal.shape[1:]
+        signal = np.zeros((len(biases), height, width))
+        for row, column in np.ndindex(height, width):
             signal[:, row, column] = weights @ padded[:, row : row + 3, column : column + 3].ravel() + biases
         signal = signal.clip(0)
         if no != 1:
-            signal = signal.reshape(-1, side // 2, 2, side // 2, 2).max(axis=(2, 4))
+            whole = signal[:, : height - height % 2, : width - width % 2]
+            signal = whole.reshape(-1, height // 2, 2, width // 2, 2).max(axis=(2, 4))
     for weights, biases in layers[3:]:
         signal = weights @ signal.ravel().clip(0) + biases
     return np.exp(signal) / np.exp(signal).sum()
@@ -43,17 +46,20 @@ def test_inference_matches_direct_convolution(spark, make_tables, parameters, st
     assert found.predicted_class.tolist() == expected.argmax(axis=1).tolist()
 
 
-def test_gradients_match_finite_differences(parameters):
-    random = np.random.default_rng(0)
-    pictures, classes = random.random((3, 784)), np.array([0, 4, 9])
-    gradient, unused = np.zeros((2, cnn.N_PARAMETERS))
-    cnn.backpropagate(cnn.as_layers(parameters), cnn.as_layers(gradient), pictures, classes)
+@pytest.mark.parametrize("size", [(28, 28), (28, 14), (7, 11), (4, 4)])
+def test_gradients_match_finite_differences(size):
+    random, network = np.random.default_rng(0), cnn.Network(*size, tuple(range(10)))
+    as_layers = partial(cnn.as_layers, network=network)
+    parameters = cnn.initial_parameters(1, network) + np.random.default_rng(1).normal(0, 0.01, network.n_parameters)
+    pictures, classes = random.random((3, *size)), np.array([0, 4, 9])
+    gradient, unused = np.zeros((2, network.n_parameters))
+    cnn.backpropagate(as_layers(parameters), as_layers(gradient), pictures, classes)
     for layer, part in np.ndindex(6, 2):
-        direction = np.zeros(cnn.N_PARAMETERS)
-        values = cnn.as_layers(direction)[layer][part]
+        direction = np.zeros(network.n_parameters)
+        values = as_layers(direction)[layer][part]
         values[:] = random.normal(0, 1e-8, values.shape)
         above, below = (
-            cnn.backpropagate(cnn.as_layers(parameters + sign * direction), cnn.as_layers(unused), pictures, classes)
+            cnn.backpropagate(as_layers(parameters + sign * direction), as_layers(unused), pictures, classes)
             for sign in (1, -1)
         )
         assert (above - below) / 2 / len(classes) == pytest.approx(gradient @ direction, rel=1e-4)
