@@ -591,11 +591,11 @@ def train_active(
     strategy: str = "smallest",
     target: float = TARGET_ACCURACY,
     growth: int = 1,
-    min_additions: int = 0,
+    start_share: Fraction = Fraction(1, 5),
     seed: int = 0,
     n_shards: int = 0,
 ) -> tuple[Training, DataFrame]:
-    """Label a stratified fifth of the cases flagged ``trains``, then more until validation accuracy is ``target``.
+    """Label a stratified share of the cases flagged ``trains``, then more until validation accuracy is ``target``.
 
     Every round adds one case and retrains afresh. If the target may be out of reach on a large pool, a ``growth`` of
     2 doubles each addition instead, which uses up any pool in a few dozen rounds. Returns the last training, and for
@@ -603,7 +603,7 @@ def train_active(
     """
     spark, trains = cases.sparkSession, F.col("trains")
     ensure_checkpoint_dir(spark)
-    seeded = stratified_holdouts(cases.where(trains), "case_id", "label", [-1, 1], {"seed": Fraction(1, 5)}, seed)
+    seeded = stratified_holdouts(cases.where(trains), "case_id", "label", [-1, 1], {"seed": start_share}, seed)
     candidates = seeded.select("case_id", "signed", "trains", (F.col("split_name") == "seed").alias("is_seed"))
     candidates = candidates.checkpoint()
     n_labeled, n_candidates = candidates.agg(F.count_if("is_seed"), F.count("*")).first()
@@ -623,7 +623,7 @@ def train_active(
         tp, fp = int(result.n_right[0, 0]), int(result.n_wrong[1, 0])
         outcome = (round_no, n_labeled, tp, fp, n_pos - tp, n_neg - fp)
         is_good = result.n_right.sum() / max(n_pos + n_neg, 1) >= target
-        if n_labeled == n_candidates or (is_good and round_no >= min_additions):
+        if n_labeled == n_candidates or is_good:
             rounds.append((*outcome, None, None))
             break
 
@@ -657,14 +657,14 @@ def active_learning(
     strategy: str = "smallest",
     target: float = TARGET_ACCURACY,
     growth: int = 1,
-    min_additions: int = 2,
+    start_percent: int = 20,
     seed: int = 0,
     n_shards: int = 0,
 ) -> DataFrame:
     """Find how many labels it takes to reach a validation accuracy, labeling one more case in each round.
 
-    Stores the final ``svm_model`` and returns ``active_rounds``, one row per round until ``target`` is met. The
-    first ``min_additions`` are made in any case, to show what the strategy picks and whether that still helps.
+    Stores the final ``svm_model`` and returns ``active_rounds``, one row per round. It stops in the first round that
+    meets the ``target``. If the ``start_percent`` of the cases that is labeled at first is enough, nothing is picked.
     """
     output_dir = output_dir or new_run_dir(spark, "active_learning")
     cases = labeled_cases(spark.read.parquet(f"{data_dir}/tumour_cases.parquet"))
@@ -674,7 +674,7 @@ def active_learning(
     cases = cases.withColumn("trains", F.col("split_name") == "train").checkpoint()
     signed = z_scored(cases.where(F.col("trains")), F.col("label"))
     vectors = cases.select("case_id", "label", "trains", signed.alias("signed"))
-    trained, rounds = train_active(vectors, strategy, target, growth, min_additions, seed, n_shards)
+    trained, rounds = train_active(vectors, strategy, target, growth, Fraction(start_percent, 100), seed, n_shards)
     model = spark.createDataFrame(zip(TERMS, trained.weights.tolist()), "term string, weight double")
 
     model.write.parquet(f"{output_dir}/svm_model")

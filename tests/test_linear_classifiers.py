@@ -178,8 +178,11 @@ def test_mini_batch_training_is_accurate_and_reproducible(spark, medium_dir, tmp
 
 
 def test_active_learning_stops_at_its_target_or_an_empty_pool(spark, medium_dir, make_tables):
-    rounds = to_frame(linear_svm.active_learning(spark, medium_dir), "round_no")
-    assert (rounds.accuracy[2:] >= 0.9).tolist() == [False] * (len(rounds) - 3) + [True]
+    (at_once,) = linear_svm.active_learning(spark, medium_dir).collect()
+    assert at_once.accuracy >= 0.9 and at_once.picked_case_id is None
+
+    rounds = to_frame(linear_svm.active_learning(spark, medium_dir, start_percent=3), "round_no")
+    assert len(rounds) > 2 and (rounds.accuracy >= 0.9).tolist() == [False] * (len(rounds) - 1) + [True]
     assert set(rounds.n_labeled.diff()[1:]) == {1} and rounds.picked_case_id.nunique() == len(rounds) - 1
 
     folder = make_tables(tumour_cases=usable_cases(medium_dir).head(20).to_dict("records"))
