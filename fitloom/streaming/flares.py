@@ -7,7 +7,7 @@ that they remember lies in tables that are partitioned by day, of which a batch
 import logging
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.partitioning import salted_join
@@ -25,7 +25,7 @@ from fitloom.operators.time_windows import (
 )
 from fitloom.storage import ensure_checkpoint_dir, has_committed_files, new_run_dir
 from fitloom.streaming.monitors import FILES_PER_BATCH
-from fitloom.streaming.upserts import read_current, upsert
+from fitloom.streaming.upserts import append, read_current, upsert
 from fitloom.tables import FLARE_EVENTS_SCHEMA, READING_MEASURES, REGION_READINGS_SCHEMA
 
 logger = logging.getLogger(__name__)
@@ -66,7 +66,7 @@ def stream_trailing_range(
         per_peak = trailing_extremes(flares.select(*PEAK).distinct(), batch, slices)
         extremes = salted_join(flares, per_peak.where(F.col("n_readings") > 0), PEAK, "flare_id")
 
-        stored = read_current(batch.sparkSession, table, batch_no, lambda day: day in days)
+        stored = read_current(batch.sparkSession, table, batch_no, F.col("partition").isin(days))
         if stored is not None:
             stored = stored.select("flare_id", F.struct("lows", "highs").alias("stored"))
             lows = F.zip_with("lows", F.coalesce("stored.lows", "lows"), lambda new, old: F.least(new, old))
@@ -89,7 +89,7 @@ def stream_trailing_range(
 
 
 def merge_slots(new: DataFrame, stored: DataFrame | None, regions: DataFrame) -> DataFrame:
-    """Merge new slots into the recent ``stored`` ones of the changed ``regions``.
+    """Merge new slots into the ``stored`` ones of the changed ``regions``, from each region's ``first_day`` on.
 
     Every slot also gets ``before``, the latest value of each measure before it, so that older slots are never needed.
     For a region that falls silent, these values wait in an empty slot at the end of time.
@@ -97,7 +97,8 @@ def merge_slots(new: DataFrame, stored: DataFrame | None, regions: DataFrame) ->
     final_slots = regions.select("region_id", F.lit(date.max).cast("timestamp_ntz").alias("time"))
     slots = new.withColumn("before", F.lit(None).cast("array<double>")).unionByName(final_slots, True)
     if stored is not None:
-        slots = slots.unionByName(stored.join(regions, "region_id", "left_semi"))
+        recent = stored.join(regions, "region_id").where(F.to_date("time") >= F.col("first_day"))
+        slots = slots.unionByName(recent.select(*stored.columns))
 
     places = range(len(READING_MEASURES))
     # A region has at most eight slots a day, so these windows stay small even for the busiest one.
@@ -130,6 +131,7 @@ def stream_flare_forecast(
     balanced: bool = True,
     n_landmarks: int = kernel_svm.LANDMARKS,
     shard_rows: int = kernel_svm.SHARD_ROWS,
+    n_buckets: int = 2,
 ) -> DataFrame:
     """Keep ``forecasts``: every six hours, whether each active region will have a major flare within 24 hours.
 
@@ -139,7 +141,8 @@ def stream_flare_forecast(
 
     The feeds are reduced to ``region_slots`` and ``flare_activity``. Each batch rescores the changed regions from
     their earliest change on. So the coming forecast sharpens as readings arrive, and late rows correct the ones
-    already issued.
+    already issued. The tables are partitioned by day and into ``n_buckets`` of regions, so a late row makes only its
+    own bucket's days be read and written again. Give a large feed many, and keep the number for the life of the tables.
     """
     output_dir = output_dir or new_run_dir(spark, "stream_flare_forecast")
     slots_table, activity_table = f"{output_dir}/region_slots", f"{output_dir}/flare_activity"
@@ -172,24 +175,31 @@ def stream_flare_forecast(
         finite_or_null(F.col("activity_score")).alias("score"),
     )
 
+    bucket = F.pmod(F.xxhash64("region_id"), F.lit(n_buckets))
+
+    def day_and_bucket(time: str) -> Column:
+        return F.concat_ws("_", F.to_date(time), bucket)
+
     def rescore(batch: DataFrame, batch_no: int) -> None:
         session, is_flare = batch.sparkSession, F.col("flare_id").isNotNull()
-        regions = batch.groupBy("region_id").agg(F.min("time").alias("changed_from")).checkpoint()
         # Features look back by a day at most, except for the latest values, which every slot carries along.
-        first_day = regions.agg(F.date_sub(F.to_date(F.min("changed_from")), 1)).first()[0] or date.max
-
-        def is_recent(day: str) -> bool:
-            return day >= first_day.isoformat()
-
-        new_flares = batch.where(is_flare).select(*flares.columns).distinct().checkpoint()
-        upsert(new_flares, activity_table, ["flare_id"], F.to_date("time"), batch_no)
-        activity = read_current(session, activity_table, batch_no + 1, is_recent)
+        first_day = F.date_sub(F.to_date(F.min("time")), 1).alias("first_day")
+        regions = batch.groupBy("region_id").agg(F.min("time").alias("changed_from"), first_day).checkpoint()
+        first_days = dict(regions.groupBy(bucket).agg(F.min("first_day").cast("string")).collect())
+        starts = F.lit([first_days.get(no) for no in range(n_buckets)]).cast("array<string>")
+        is_recent = F.col("partition") >= F.get(starts, F.substring_index("partition", "_", -1).try_cast("int"))
+
+        known = read_current(session, activity_table, batch_no, is_recent, appended=True)
+        new_flares = batch.where(is_flare).select(*flares.columns).distinct()
+        new_flares = (new_flares if known is None else new_flares.join(known, "flare_id", "left_anti")).checkpoint()
+        append(new_flares, activity_table, ["flare_id"], day_and_bucket("time"), batch_no)
+        activity = new_flares if known is None else new_flares.unionByName(known)
         stored_slots = read_current(session, slots_table, batch_no, is_recent)
         slots = merge_slots(summarize_slots(batch.where(~is_flare)), stored_slots, regions).checkpoint()
-        upsert(slots, slots_table, ["region_id", "time"], F.to_date("time"), batch_no)
+        upsert(slots, slots_table, ["region_id", "time"], day_and_bucket("time"), batch_no)
 
         inherited = slots.groupBy("region_id").agg(
-            F.lit(first_day - timedelta(days=1)).cast("timestamp_ntz").alias("time"),
+            (F.min("time") - timedelta(days=2)).alias("time"),
             F.transform(F.min_by("before", "time"), lambda value: F.struct(value.alias("value"))).alias("latest"),
         )
         slots = slots.where(F.to_date("time") < date.max)
@@ -207,7 +217,7 @@ def stream_flare_forecast(
         model = session.read.parquet(f"{output_dir}/model").limit(1)
         scaled = apply_minmax(vectors, model, "features", "dataset", "region_id")
         forecasts = kernel_svm.with_decisions(scaled, kernel_svm.to_support_vectors(model)).drop("dataset").checkpoint()
-        upsert(forecasts, f"{output_dir}/forecasts", ["region_id", "issued_at"], F.to_date("issued_at"), batch_no)
+        upsert(forecasts, f"{output_dir}/forecasts", ["region_id", "issued_at"], day_and_bucket("issued_at"), batch_no)
 
     (
         finite_readings(readings)

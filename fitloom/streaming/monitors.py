@@ -16,7 +16,7 @@ from fitloom.models.regression import line_fit, read_coefficients
 from fitloom.operators.evaluation import OUTCOMES, confusion_counts, with_odds_gaps
 from fitloom.sources.csv_files import DECIMAL, pick_fields
 from fitloom.storage import ensure_checkpoint_dir, new_run_dir
-from fitloom.streaming.upserts import read_current, upsert
+from fitloom.streaming.upserts import append, read_current, upsert
 from fitloom.tables import (
     COUNTRY_YEARS_SCHEMA,
     CSV_FILES_SCHEMA,
@@ -37,7 +37,7 @@ def stream_scaler_statistics(
     """Keep ``daily_statistics`` of every measure, from which scalers can be refreshed without rereading history.
 
     A copy of a reading may come at any later time, but it belongs to the same day. So a batch looks up its ids in
-    the days of ``counted_readings`` that it touches, and the stream needs no state of its own.
+    the days of ``counted_readings`` that it touches and appends the new ones. The stream needs no state of its own.
     """
     output_dir = output_dir or new_run_dir(spark, "stream_scaler_statistics")
     ids_table, statistics_table = f"{output_dir}/counted_readings", f"{output_dir}/daily_statistics"
@@ -52,10 +52,11 @@ def stream_scaler_statistics(
 
     def add_readings(batch: DataFrame, batch_no: int) -> None:
         days = {day for (day,) in batch.select("day").distinct().select(F.col("day").cast("string")).collect()}
-        counted = read_current(batch.sparkSession, ids_table, batch_no, lambda day: day in days)
+        is_touched = F.col("partition").isin(days)
+        counted = read_current(batch.sparkSession, ids_table, batch_no, is_touched, appended=True)
         new = batch.dropDuplicates(["reading_id"])
         new = (new if counted is None else new.join(counted, "reading_id", "left_anti")).checkpoint()
-        upsert(new.select("reading_id", "day"), ids_table, ["reading_id"], F.col("day"), batch_no)
+        append(new.select("reading_id", "day"), ids_table, ["reading_id"], F.col("day"), batch_no)
 
         parts = (
             new.select("day", F.posexplode(F.array(*READING_MEASURES)).alias("place", "value"))
@@ -73,7 +74,7 @@ def stream_scaler_statistics(
             )
             .drop("day", "place")
         )
-        stored = read_current(batch.sparkSession, statistics_table, batch_no, lambda day: day in days)
+        stored = read_current(batch.sparkSession, statistics_table, batch_no, is_touched)
         if stored is not None:
             parts = parts.unionByName(stored)
 
@@ -165,7 +166,7 @@ def stream_equalized_odds(
     def audit_months(changed: DataFrame, batch_no: int) -> None:
         changed = changed.checkpoint()
         months = {month for (month,) in changed.select("screening_month").distinct().collect()}
-        stored = read_current(changed.sparkSession, table, batch_no, lambda month: month in months)
+        stored = read_current(changed.sparkSession, table, batch_no, F.col("partition").isin(months))
         if stored is not None:
             # One race's new counts move the month's average, so the month's other races get new gaps too.
             changed = changed.union(stored.join(changed, key, "left_anti").select(*key, *OUTCOMES))

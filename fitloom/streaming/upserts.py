@@ -1,87 +1,66 @@
-"""Keyed Parquet tables that a stream updates one partition at a time.
+"""Parquet tables that a stream keeps current, in folders ``batch_no=N/partition=P``.
 
-Plain Parquet cannot change rows in place. So a batch writes each partition that it touches anew, with one row per
-key, and then publishes a *version*: a small manifest that names the current folder of every partition. Partitions
-that the batch does not touch are neither read nor written.
+Every batch is one ordinary Spark write, and Spark's own ``_SUCCESS`` file says that it is whole. A batch that is
+replayed after a crash builds on the batches before it alone, so nothing counts twice.
 
-A version appears by a single rename, so readers never see half a batch. A batch builds on the version before it,
-so one that is replayed after a crash counts nothing twice. Nothing is ever deleted. Folders that the newest
-manifest does not name are no longer needed, and can be left to the storage's own retention.
+Rows that never change are appended. For the others, a batch writes each partition that it touches anew, and the newest
+copy of a partition is the current one. ``spark.read.parquet`` gives all copies with their ``batch_no``, and
+``read_current`` only the newest. Nothing is deleted, so older copies are left to the storage's own retention.
 """
 
-import json
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
+from fitloom.storage import finish_table, is_committed
 
-def _load_manifest(spark: SparkSession, table: str, before_batch: int | None) -> dict | None:
-    """The manifest of the newest version, or of the newest one before a batch; None if there is none."""
-    versions = spark._jvm.org.apache.hadoop.fs.Path(table, "versions")
-    files = versions.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(versions):
-        return None
-    path = versions.suffix(f"/{(before_batch or 0) - 1}.json")
-    if not files.exists(path):
-        names = (status.getPath().getName() for status in files.globStatus(versions.suffix("/*.json")))
-        numbers = [int(name.removesuffix(".json")) for name in names]
-        earlier = [number for number in numbers if before_batch is None or number < before_batch]
-        if not earlier:
-            return None
-        path = versions.suffix(f"/{max(earlier)}.json")
-    stream = files.open(path)
-    try:
-        return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
+# This folder holds a file without rows, so that a table has its columns even before a batch has brought any.
+EMPTY_FOLDER = "batch_no=-1/partition=none"
 
 
 def read_current(
-    spark: SparkSession, table: str, before_batch: int | None = None, wanted: Callable[[str], bool] | None = None
+    spark: SparkSession,
+    table: str,
+    before_batch: int | None = None,
+    wanted: Column | None = None,
+    appended: bool = False,
 ) -> DataFrame | None:
-    """The rows of the table, one per key, or None if no version has been published.
+    """The rows of a table, one per key, or None if no batch has begun it. Say so if they were ``appended``.
 
-    ``before_batch`` reads the table as that batch found it. ``wanted`` picks partitions by their value as text.
+    ``before_batch`` reads the table as that batch found it. ``wanted`` is a condition on the text ``partition``.
     """
-    manifest = _load_manifest(spark, table, before_batch)
-    if manifest is None:
+    if before_batch == 0 or not is_committed(spark, f"{table}/{EMPTY_FOLDER}"):
         return None
-    schema = StructType.fromJson(manifest["schema"])
-    folders = [f"{table}/{folder}" for value, folder in manifest["partitions"].items() if not wanted or wanted(value)]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+    # This format answers questions about the folders without opening a file.
+    folders = spark.read.format("binaryFile").load(table).select("partition", "batch_no")
+    if before_batch is None:
+        # Batches run one after another, so only the last can be unfinished.
+        last = folders.agg(F.max("batch_no")).first()[0]
+        before_batch = last + is_committed(spark, f"{table}/batch_no={last}")
+    folders = folders.where((F.col("batch_no") < before_batch) & (F.lit(True) if wanted is None else wanted))
+    folders = folders.distinct() if appended else folders.groupBy("partition").max("batch_no")
+    paths = {EMPTY_FOLDER, *(f"batch_no={batch_no}/partition={value}" for value, batch_no in folders.collect())}
+    return spark.read.parquet(*(f"{table}/{path}" for path in sorted(paths)))
 
 
-def upsert(changed: DataFrame, table: str, key: Sequence[str], partition: Column, batch_no: int) -> None:
-    """Publish the version ``batch_no``, in which the ``changed`` rows replace those with the same ``key``.
+def append(rows: DataFrame, table: str, key: Sequence[str], partition: Column, batch_no: int) -> None:
+    """Write ``rows`` as the batch ``batch_no``, or by their ``key`` just those that an earlier attempt did not write.
 
-    ``changed`` is read several times, so it should be checkpointed. ``partition`` is a day, a month or a number that
-    is never null and never changes for a key.
+    ``partition`` is a day, a month, a number or a plain name that is never null and never changes for a key.
     """
-    spark = changed.sparkSession
-    version = spark._jvm.org.apache.hadoop.fs.Path(table, f"versions/{batch_no}.json")
-    files = version.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(version):
-        return
+    finish_table(rows.limit(0), f"{table}/{EMPTY_FOLDER}", key)
+    rows = rows.withColumn("partition", partition.cast("string")).hint("rebalance", "partition")
+    finish_table(rows, f"{table}/batch_no={batch_no}", key, partition_by=["partition"])
 
-    partition = partition.cast("string")
-    touched = {value for (value,) in changed.select(partition).distinct().collect()}
-    stored = read_current(spark, table, batch_no, lambda value: value in touched)
-    rows = changed if stored is None else changed.unionByName(stored.join(changed, list(key), "left_anti"))
-    folder = f"data/batch-{batch_no}-{uuid.uuid4().hex}"
-    rows = rows.withColumn("partition", partition).hint("rebalance", "partition")
-    rows.write.partitionBy("partition").parquet(f"{table}/{folder}")
 
-    partitions = {} if stored is None else _load_manifest(spark, table, batch_no)["partitions"]
-    partitions |= {value: f"{folder}/partition={value}" for value in touched}
-    draft = version.suffix(f".{uuid.uuid4().hex}")
-    stream = files.create(draft)
-    try:
-        stream.write(json.dumps({"schema": changed.schema.jsonValue(), "partitions": partitions}).encode())
-    finally:
-        stream.close()
-    if not files.rename(draft, version):
-        raise OSError(f"Could not publish version {batch_no} of {table}")
+def upsert(changed: DataFrame, table: str, key: Sequence[str], partition: Column, batch_no: int) -> None:
+    """Write the partitions of the ``changed`` rows anew, with these rows in place of those with the same ``key``.
+
+    Other partitions are neither read nor written. ``changed`` is read several times, so it should be checkpointed.
+    """
+    if batch_no:
+        touched = [value for (value,) in changed.select(partition.cast("string")).distinct().collect()]
+        stored = read_current(changed.sparkSession, table, batch_no, F.col("partition").isin(touched))
+        changed = changed if stored is None else changed.unionByName(stored.join(changed, list(key), "left_anti"))
+    append(changed, table, key, partition, batch_no)
