@@ -6,7 +6,8 @@
 3. A quoted passage counts for every earlier message of the same channel that *holds* it, as its own text.
 4. A message answers the one that it quotes most at the shallowest level. Deeper levels are older history.
 5. A message continues the conversation of the one it answers if it is the first reply. Later replies branch off into
-   conversations of their own, so every message appears exactly once.
+   conversations of their own, so every message appears exactly once. A branch knows where it left its parent
+   conversation, and ``full_paths`` puts all that led there before it.
 
 A channel may hold much of the table. No step gathers one: places in a conversation are found by pointer doubling.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.partitioning import salted_join
 from fitloom.llm.text import WHITESPACE
-from fitloom.storage import new_run_dir
+from fitloom.storage import ensure_checkpoint_dir, new_run_dir
 
 QUOTED_LINE = r"(?md)^[^\S\n]*+>.*+\n?"
 # In a text without blanks: consecutive lines that have the same quote marks and something after them.
@@ -25,6 +26,8 @@ PARAGRAPH = r"(?md)^(>*+).++(?:\n\1(?!>).++)*+"
 ATTRIBUTION = r"(?md)^[ \t>]*+On .{1,200} wrote:[ \t\r]*+$(?=\s*+>)"
 # A message is known by this struct, which sorts in the order of posting and is equal also where its fields are null.
 MESSAGE_FIELDS = ["conv_id", "lacks_turn", "turn", "digest"]
+# A message with up to this many contested passages is matched by their subsets, of which there are then at most 63.
+MAX_SUBSET_PASSAGES = 6
 
 
 def link_replies(messages: DataFrame, chain_unquoted: bool = True) -> DataFrame:
@@ -36,7 +39,8 @@ def link_replies(messages: DataFrame, chain_unquoted: bool = True) -> DataFrame:
     and ``linked_by`` is ``order``.
 
     Equal rows are one message. Different messages with one turn are ordered by a hash, and null turns come last. Null
-    channels are one channel. A null text, or one that is all quotes, becomes empty. Other columns are ignored.
+    channels are one channel. A null text, or one that is all quotes, becomes empty, and a long one is read whole.
+    Other columns are ignored, and an empty table gives an empty one.
     """
     spark = messages.sparkSession
     folder = new_run_dir(spark, "link_replies")
@@ -144,7 +148,7 @@ def _most_quoted(passages: DataFrame) -> DataFrame:
     """For each quoting ``message``, the earlier one that holds the most of its shallowest quotes, as ``quoted``.
 
     Pairing all quotes of a signature with all its holders would be quadratic. So a first guess is scored, the latest
-    holder of the rarest passage, and a passage's other holders are looked up only if one of them could beat it.
+    holder of the rarest passage. Only the messages for which another holder could beat it are *contested*.
     """
     spark = passages.sparkSession
     folder = new_run_dir(spark, "most_quoted")
@@ -184,18 +188,55 @@ def _most_quoted(passages: DataFrame) -> DataFrame:
     if contested.isEmpty():
         return guesses.select("message", F.col("original").alias("quoted"))
 
-    # Rivals are found by the passages that could win, and then also credited with the other ones that they hold.
-    found = salted_join(contested.where(F.col("could_win")), holders, ["passage"], "message").where(
+    return (
+        _rival_scores(contested.drop("is_contested"), holders)
+        .unionByName(guesses)
+        .groupBy("message")
+        .agg(F.max_by("original", F.struct("score", "original")).alias("quoted"))
+    )
+
+
+def _rival_scores(contested: DataFrame, holders: DataFrame) -> DataFrame:
+    """Scores of each contested ``message`` with some earlier ones, which include its best ``original`` in full.
+
+    Where both sides have few contested passages, as in a channel of stock phrases, no pairs are formed. The best holder
+    is the latest one of some subset of the quotes, so every subset is looked up as if it were one passage. Only if one
+    side has too many subsets is the quote paired with the holders of its passages that could win.
+    """
+
+    def has_few(owner: str) -> Column:
+        return F.count("*").over(Window.partitionBy(owner)) <= MAX_SUBSET_PASSAGES
+
+    few = F.col("few")
+    rivals = salted_join(holders, contested.select("passage").distinct(), ["passage"], "original")
+    rivals = rivals.withColumn("few", has_few("original")).checkpoint()
+    contested = contested.withColumn("few", has_few("message"))
+
+    held = rivals.where(few).select(F.col("original").alias("message"), F.lit(0).alias("level"), "passage")
+    quoted = contested.where(few).select("message", F.lit(1).alias("level"), "passage", "n_chars")
+    subset = F.filter("passages", lambda _, place: F.bit_get("choice", place) == 1)
+    n_chars = F.aggregate("subset.n_chars", F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+    subsets = (
+        quoted.unionByName(held, allowMissingColumns=True)
+        .groupBy("message", "level")
+        .agg(F.sort_array(F.collect_list(F.struct("passage", "n_chars"))).alias("passages"))
+        .withColumn("choice", F.explode(F.sequence(F.lit(1), F.pow(2, F.size("passages")).cast("int") - 1)))
+        .withColumn("subset", subset)
+        .select("message", "level", n_chars.alias("n_chars"), F.xxhash64("subset.passage").alias("passage"))
+    )
+    by_subsets = _known_quotes(subsets).select("message", "latest", "n_chars").toDF("message", "original", "score")
+
+    # A holder with many passages meets all quotes, and one with few meets only the quotes that have many.
+    met = rivals.withColumn("few", F.explode(F.when(few, F.lit([False])).otherwise(F.lit([False, True]))))
+    found = salted_join(contested.where(F.col("could_win")), met, ["passage", "few"], "message").where(
         F.col("original.conv_id").eqNullSafe(F.col("message.conv_id")) & (F.col("original") < F.col("message"))
     )
     others = found.select("message", "original").distinct().join(contested.where(~F.col("could_win")), "message")
     return (
-        found.unionByName(salted_join(others, holders, ["passage", "original"], "message"))
+        found.unionByName(salted_join(others, rivals.drop("few"), ["passage", "original"], "message"))
         .groupBy("message", "original")
         .agg(F.sum("n_chars").alias("score"))
-        .unionByName(guesses)
-        .groupBy("message")
-        .agg(F.max_by("original", F.struct("score", "original")).alias("quoted"))
+        .unionByName(by_subsets)
     )
 
 
@@ -203,12 +244,16 @@ def build_conversations(replies: DataFrame, max_messages: int = 256) -> DataFram
     """Gather the result of ``link_replies`` into conversations, in which each message answers the one before it.
 
     Returns ``conv_id``, ``thread_id``, ``part`` and ``messages``, an array of ``turn``, ``role``, ``content``,
-    ``reply_to`` and ``linked_by``. A conversation of over ``max_messages`` goes on in further parts. The first message
-    of a branch has the turn from which it branches off as its ``reply_to``.
+    ``reply_to`` and ``linked_by``. A conversation of over ``max_messages`` goes on in further parts, and
+    ``first_position`` is the place of a part's first message in it, from 0. Part 0 of a branch answers the message at
+    ``parent_position`` in ``parent_thread_id``. Both are null in all other rows.
+
+    Messages must be distinct, as ``link_replies`` returns them. Null channels, turns and roles are passed on, other
+    columns are ignored, and an empty table gives an empty one.
     """
     spark = replies.sparkSession
     folder = new_run_dir(spark, "build_conversations")
-    replies.write.parquet(folder)
+    replies.select("message", "role", "text", "parent", "linked_by").write.parquet(folder)
     replies = spark.read.parquet(folder)
 
     # Each first reply points at an earlier message of its chain, and knows how far back that is.
@@ -240,12 +285,67 @@ def build_conversations(replies: DataFrame, max_messages: int = 256) -> DataFram
     entry = F.struct(
         "message.turn", "role", F.col("text").alias("content"), F.col("parent.turn").alias("reply_to"), "linked_by"
     )
+    places = pointers.toDF("parent", "parent_head", "parent_position")
+    branches = replies.select("message", "parent").dropna().join(pointers, "message", "left_anti")
+    origins = salted_join(branches, places, ["parent"], "message", "left").select(
+        F.col("message").alias("head"),
+        F.xxhash64(F.coalesce("parent_head", "parent")).alias("parent_thread_id"),
+        F.zeroifnull("parent_position").alias("parent_position"),
+    )
     return (
         replies.join(pointers, "message", "left")
         .withColumns({"head": F.coalesce("head", "message"), "position": F.zeroifnull("position")})
+        .withColumn("entry", F.struct("position", entry.alias("entry")))
+        # A branch's origin joins its first part as one more row, which saves shuffling the texts again.
+        .unionByName(origins.withColumn("position", F.lit(0)), allowMissingColumns=True)
         .groupBy("head", F.floor(F.col("position") / max_messages).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("position", entry.alias("entry"))))["entry"].alias("messages"))
-        .select("head.conv_id", F.xxhash64("head").alias("thread_id"), "part", "messages")
+        .agg(
+            F.sort_array(F.collect_list("entry"))["entry"].alias("messages"),
+            F.max(F.struct("parent_thread_id", "parent_position")).alias("origin"),
+        )
+        .select("head.conv_id", F.xxhash64("head").alias("thread_id"), "part", "messages", "origin.*")
+        .withColumn("first_position", F.col("part") * max_messages)
+    )
+
+
+def full_paths(conversations: DataFrame, max_messages: int = 256) -> DataFrame:
+    """Put before each branch of ``build_conversations`` all the messages that lead to it from its root.
+
+    Returns ``conv_id``, ``thread_id``, ``part`` and ``messages``. Those that were added have ``is_context``, so that a
+    trainer can learn each message once. The result grows with the summed depths of the branches.
+    """
+    ensure_checkpoint_dir(conversations.sparkSession)
+    conversations = conversations.checkpoint()
+    # A thread takes the first ``n_taken`` messages of each ``source`` above it, which starts ``distance`` before it.
+    ancestors = frontier = conversations.where(F.isnotnull("parent_thread_id")).select(
+        "thread_id",
+        F.col("parent_thread_id").alias("source"),
+        *((F.col("parent_position") + 1).alias(name) for name in ("n_taken", "distance")),
+        F.lit(1).alias("hops"),
+    )
+    reach = 1
+    while not frontier.isEmpty():
+        onward = ancestors.select(F.col("thread_id").alias("source"), F.struct("*").alias("next"))
+        further = salted_join(frontier, onward, ["source"], "thread_id").select(
+            *("thread_id", "next.source", "next.n_taken"),
+            *((F.col(name) + F.col("next")[name]).alias(name) for name in ("distance", "hops")),
+        )
+        ancestors, reach = ancestors.union(further).hint("rebalance").checkpoint(), 2 * reach
+        frontier = ancestors.where(F.col("hops") == reach)
+
+    own = conversations.select("*", F.posexplode("messages").alias("place", "entry")).select(
+        "conv_id", "thread_id", (F.col("first_position") + F.col("place")).alias("position"), "entry"
+    )
+    wanted = ancestors.withColumn("position", F.explode(F.sequence(F.lit(0), F.col("n_taken") - 1)))
+    context = salted_join(wanted, own.withColumnRenamed("thread_id", "source"), ["source", "position"], "thread_id")
+    context = context.withColumn("position", F.col("position") - F.col("distance")).select(*own.columns)
+    depths = ancestors.groupBy("thread_id").agg(F.max("distance").alias("depth"))
+    entry = F.struct("position", F.col("entry").withField("is_context", F.col("position") < 0).alias("entry"))
+    part = F.floor((F.col("position") + F.zeroifnull("depth")) / max_messages).alias("part")
+    return (
+        salted_join(own.union(context), depths, ["thread_id"], "position", "left")
+        .groupBy("conv_id", "thread_id", part)
+        .agg(F.sort_array(F.collect_list(entry))["entry"].alias("messages"))
     )
 
 
@@ -255,10 +355,16 @@ def threaded_conversations(
     output_dir: str | None = None,
     chain_unquoted: bool = True,
     max_messages: int = 256,
+    from_root: bool = False,
 ) -> DataFrame:
-    """Rebuild who answers whom from the messages' quotations, and return the conversations without the quotes."""
+    """Rebuild who answers whom from the messages' quotations, and return the conversations without the quotes.
+
+    With ``from_root``, every branch starts with the messages that lead to it.
+    """
     messages = spark.read.parquet(f"{data_dir}/conversations.parquet")
     conversations = build_conversations(link_replies(messages, chain_unquoted), max_messages)
+    if from_root:
+        conversations = full_paths(conversations, max_messages)
     if output_dir:
         conversations.write.parquet(f"{output_dir}/threaded_conversations")
     return conversations

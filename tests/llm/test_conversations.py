@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from fitloom.llm.conversations import build_conversations, link_replies, threaded_conversations
+from fitloom.llm.conversations import build_conversations, full_paths, link_replies, threaded_conversations
 from tests.llm.corpus import prose
 from tests.support import read_table
 
@@ -51,8 +51,10 @@ def test_shared_passages_count_for_every_message_that_holds_them(spark, as_if_hu
 
     # In this channel every line recurs, so the best match is often neither the first nor the last holder of any.
     draw, lines, held = random.Random(0), [f"line {'x' * (no % 5)}{no}" for no in range(10)], []
-    for turn in range(150):
-        quote, own = draw.sample(lines, draw.randint(1, 4)), draw.sample(lines, 3)
+    for turn in range(250):
+        # From turn 150 on, some messages have too many lines to be matched by subsets.
+        n_quoted, n_own = (draw.randint(1, 4), 3) if turn < 150 else draw.choices([1, 2, 3, 5, 7, 8], k=2)
+        quote, own = draw.sample(lines, n_quoted), draw.sample(lines, n_own)
         rows.append((2, turn, "user", "\n\n".join([*(f"> {line}" for line in quote), *own])))
         scores = [(sum(len(line) - 1 for line in quote if line in text), no) for no, text in enumerate(held)]
         if scores and max(scores)[0]:
@@ -74,6 +76,32 @@ def test_a_long_chain_is_cut_into_parts_and_many_replies_branch(spark, as_if_hug
     assert branches == [[(0, None), (1, 0)], *([(no, 0)] for no in range(2, 200))]
 
 
+def test_every_branch_can_be_followed_to_its_root(spark, as_if_huge):
+    draw = random.Random(1)
+    parents = [None, *(draw.randint(max(turn - 3, 0), turn - 1) for turn in range(1, 90))]
+    rows = [(None, turn, "user", f"> note {parent}\nnote {turn}") for turn, parent in enumerate(parents)]
+    replies = link_replies(spark.createDataFrame(rows, SCHEMA))
+    replies = replies.withColumns(dict.fromkeys(["head", "position", "entry"], F.lit("x")))
+    conversations = build_conversations(replies, max_messages=3).checkpoint()
+
+    parts = conversations.collect()
+    turn_at = {
+        (part.thread_id, position): entry.turn
+        for part in parts
+        for position, entry in enumerate(part.messages, start=part.first_position)
+    }
+    for part in (part for part in parts if part.part == 0):
+        assert turn_at.get((part.parent_thread_id, part.parent_position)) == parents[part.messages[0].turn]
+
+    paths = {}
+    for part in full_paths(conversations, max_messages=7).orderBy("part").collect():
+        assert len(paths.setdefault(part.thread_id, [])) == 7 * part.part
+        paths[part.thread_id] += part.messages
+    for path in paths.values():
+        assert [parents[entry.turn] for entry in path] == [None, *(entry.turn for entry in path[:-1])]
+    assert sorted(entry.turn for path in paths.values() for entry in path if not entry.is_context) == list(range(90))
+
+
 def test_nulls_ties_and_very_long_texts(spark):
     long_text = prose(0, 120_000)
     rows = [
