@@ -27,10 +27,9 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from fitloom.functions.partitioning import fits_broadcast, join_lookup, salted_join
-from fitloom.llm.text import scramble, split_words, starts_run, text_slices, window_hashes
+from fitloom.llm.text import scramble, split_words, starts_run, text_bytes, text_slices, window_hashes
 from fitloom.storage import ensure_checkpoint_dir
 
 # A shard of shingles, and a partition of any working table, stands for about this much text.
@@ -41,12 +40,14 @@ MIN_SHARDS = 64
 CHUNK_WEIGHT = 2**19
 DOCUMENT_WEIGHT = 256
 
-# A row is either a document, with the five fields after the shard, or a packet of shingles, with the last three.
-TALLY = pa.schema(
-    dict.fromkeys(["shard", "doc_id", "n_shingles", "set_hash", "set_check", "n_shared"], pa.int64())
-    | dict.fromkeys(["lone_keys", "lone_owners", "shared_keys"], pa.binary())
-)
 SET_KEY = ["n_shingles", "set_hash", "set_check"]
+# A packet holds the records of one kind that a slice has for one shard. Its own two fields take eight bytes, so even
+# with millions of shards, when nearly every shingle travels alone, they add less than the shingle's twelve.
+PACKET_SCHEMA = "shard int, is_documents boolean, records binary"
+DOCUMENT_RECORD = np.dtype([(name, np.int64) for name in ("doc_id", *SET_KEY, "n_shared")])
+SHINGLE_RECORD = np.dtype([("key", np.uint32), ("owner", np.int64)])
+# Stands for the ``set_hash`` of a shingle that several sets of its slice hold.
+NO_OWNER = 0
 NEIGHBOURHOOD = ["leader", "band"]
 
 
@@ -143,7 +144,7 @@ def _collapse_equal_sets(texts: DataFrame, width: int, n_parts: int) -> tuple[Da
     """
     n_shards = max(MIN_SHARDS, n_parts)
     tallies = (
-        texts.mapInArrow(partial(_deal_shingles, width=width, n_shards=n_shards), from_arrow_schema(TALLY))
+        texts.mapInArrow(partial(_deal_shingles, width=width, n_shards=n_shards), PACKET_SCHEMA)
         .groupBy("shard")
         .applyInArrow(_count_shared, "doc_id long, n_shingles long, set_hash long, set_check long, n_shared long")
         .groupBy("doc_id", *SET_KEY)
@@ -184,37 +185,40 @@ def _deal_shingles(batches: Iterator[pa.RecordBatch], width: int, n_shards: int)
         is_shared = pc.is_in(shingles, pa.array(shared)).to_numpy(zero_copy_only=False)
         lone, owners = shingles[~is_shared], set_hash[rows[~is_shared]]
 
-        doc_ids = batch["doc_id"].to_numpy()
-        doc_shards = (scramble(doc_ids.view(np.uint64)) % n_shards).astype(np.int64)
-        n_shared = np.bincount(rows[is_shared], minlength=len(batch))
-        no_packet = [pa.nulls(len(batch), pa.binary())] * 3
-        yield pa.record_batch([doc_shards, doc_ids, sizes, set_hash, set_check, n_shared, *no_packet], TALLY)
-
-        keys = np.concatenate([lone, shared])
-        shards = ((keys >> 32) % n_shards).astype(np.min_scalar_type(n_shards))
-        order = np.argsort(shards, kind="stable")
-        keys, packets = keys.astype(np.uint32), []
-        for start, end in pairwise([*np.flatnonzero(starts_run(shards[order])), len(order)]):
-            places = order[start:end]
-            n_lone = places.searchsorted(len(lone))
-            packets.append(
-                {
-                    "shard": int(shards[places[0]]),
-                    "lone_keys": keys[places[:n_lone]].tobytes(),
-                    "lone_owners": owners[places[:n_lone]].tobytes(),
-                    "shared_keys": keys[places[n_lone:]].tobytes(),
-                }
-            )
-        yield pa.RecordBatch.from_pylist(packets, TALLY)
+        doc_ids, n_shared = batch["doc_id"].to_numpy(), np.bincount(rows[is_shared], minlength=len(batch))
+        documents = np.rec.fromarrays([doc_ids, sizes, set_hash, set_check, n_shared], DOCUMENT_RECORD)
+        yield _packets(documents, scramble(doc_ids.view(np.uint64)), n_shards)
+
+        keys, owners = np.concatenate([lone, shared]), np.concatenate([owners, np.full(len(shared), NO_OWNER)])
+        yield _packets(np.rec.fromarrays([keys.astype(np.uint32), owners], SHINGLE_RECORD), keys >> 32, n_shards)
+
+
+def _packets(records: np.ndarray, hashes: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """Sort records by the shard of their hash, and cut their bytes into one packet for each shard."""
+    shards = (hashes % n_shards).astype(np.min_scalar_type(n_shards))
+    order = np.argsort(shards, kind="stable")
+    starts = np.flatnonzero(starts_run(shards[order]))
+    offsets = (np.append(starts, len(order)) * records.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(order).tobytes())]
+    columns = [
+        shards[order[starts]].astype(np.int32),
+        np.full(len(starts), records.dtype == DOCUMENT_RECORD),
+        pa.Array.from_buffers(pa.binary(), len(starts), buffers),
+    ]
+    return pa.record_batch(columns, ["shard", "is_documents", "records"])
 
 
 def _count_shared(shard: pa.Table) -> pa.Table:
     """Pass the documents on, and count for each set its keys in this shard that another set has too."""
-    documents = shard.select(["doc_id", *SET_KEY, "n_shared"]).drop_null()
-    keys, owners, shared = (
-        np.frombuffer(b"".join(shard[name].drop_null().to_pylist()), kind)
-        for name, kind in (("lone_keys", np.uint32), ("lone_owners", np.int64), ("shared_keys", np.uint32))
+    documents, shingles = (
+        text_bytes(shard["records"].filter(is_wanted).combine_chunks())[0].view(record)
+        for is_wanted, record in zip(
+            (shard["is_documents"], pc.invert(shard["is_documents"])), (DOCUMENT_RECORD, SHINGLE_RECORD)
+        )
     )
+    documents = pa.table({name: documents[name].copy() for name in DOCUMENT_RECORD.names})
+    is_lone = shingles["owner"] != NO_OWNER
+    keys, owners, shared = shingles["key"][is_lone], shingles["owner"][is_lone], shingles["key"][~is_lone]
     ordered = np.sort(keys)
     repeated = np.concatenate([ordered[~starts_run(ordered)], shared])
     places = np.flatnonzero(pc.is_in(keys, pa.array(repeated)).to_numpy(zero_copy_only=False))
