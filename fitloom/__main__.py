@@ -12,17 +12,27 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.models import cnn, kernel_svm, linear_svm, logistic, regression
-from fitloom.operators import cleaning, evaluation, features, images, profiling, splits, time_windows
-from fitloom.plans import classifier_studies, fairness_study, regression_studies
-from fitloom.sources import array_files, csv_files
+from fitloom.models import cnn, kernel_svm, linear_svm, logistic, regression, selection
+from fitloom.operators import (
+    cleaning,
+    evaluation,
+    features,
+    images,
+    multiclass,
+    profiling,
+    splits,
+    time_windows,
+    wide_correlation,
+)
+from fitloom.plans import classifier_studies, fairness_study, picture_networks, regression_studies
+from fitloom.sources import array_files, csv_files, formats
 from fitloom.streaming import flares, monitors
 
 JOB_MODULES = [
-    *(regression_studies, classifier_studies, fairness_study),
-    *(csv_files, array_files),
-    *(cleaning, profiling, features, images, splits, time_windows, evaluation),
-    *(regression, linear_svm, logistic, kernel_svm, cnn),
+    *(regression_studies, classifier_studies, fairness_study, picture_networks),
+    *(csv_files, array_files, formats),
+    *(cleaning, profiling, wide_correlation, features, images, splits, time_windows, evaluation, multiclass),
+    *(regression, linear_svm, logistic, kernel_svm, selection, cnn),
     *(monitors, flares),
 ]
 TABLE_TYPES = (DataFrame, DataFrame | None)
