@@ -35,10 +35,11 @@ from fitloom.storage import ensure_checkpoint_dir
 # A shard of shingles, and a partition of any working table, stands for about this much text.
 PART_TEXT_BYTES = 16 * 2**20
 MIN_SHARDS = 64
-# A tile compares two chunks of about this weight. A document weighs its shingles plus a constant, which bounds both
-# the memory and the number of pairs of a tile.
+# A tile compares two chunks of about this weight, which bounds its memory. A document weighs its shingles plus a
+# constant. The limit on a chunk's sets bounds the tile's pairs, so that short texts spread over many tasks too.
 CHUNK_WEIGHT = 2**19
 DOCUMENT_WEIGHT = 256
+MAX_CHUNK_SETS = 256
 
 SET_KEY = ["n_shingles", "set_hash", "set_check"]
 # A packet holds the records of one kind that a slice has for one shard. Its own two fields take eight bytes, so even
@@ -82,7 +83,8 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, min_percent: int
         .checkpoint()
     )
     neighbours = _pigeonhole_join(sets, min_percent).coalesce(n_parts).checkpoint()
-    chunk_rows = F.greatest(F.lit(2), CHUNK_WEIGHT / (F.pow(2, F.col("band")) + DOCUMENT_WEIGHT))
+    fitting_sets = CHUNK_WEIGHT / (F.pow(2, F.col("band")) + DOCUMENT_WEIGHT)
+    chunk_rows = F.greatest(F.lit(2), F.least(fitting_sets, F.lit(MAX_CHUNK_SETS)))
     known = connected_components(_first_links(neighbours, sets, chunk_rows, min_percent, n_parts), n_parts)
     more_links = _remaining_links(neighbours, sets, known, chunk_rows, min_percent, n_parts)
     components = connected_components(known.union(more_links), n_parts)
