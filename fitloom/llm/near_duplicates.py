@@ -32,8 +32,9 @@ from fitloom.functions.partitioning import fits_broadcast, join_lookup, salted_j
 from fitloom.llm.text import scramble, split_words, starts_run, text_bytes, text_slices, window_hashes
 from fitloom.storage import ensure_checkpoint_dir
 
-# A shard of shingles, and a partition of any working table, stands for about this much text.
+# A partition of any working table stands for about this much text, and so do this many shards of shingles together.
 PART_TEXT_BYTES = 16 * 2**20
+SHARDS_PER_PART = 6
 MIN_SHARDS = 64
 # A tile compares two chunks of about this weight, which bounds its memory. A document weighs its shingles plus a
 # constant. The limit on a chunk's sets bounds the tile's pairs, so that short texts spread over many tasks too.
@@ -144,7 +145,7 @@ def _collapse_equal_sets(texts: DataFrame, width: int, n_parts: int) -> tuple[Da
     A distinct set has ``node``, its smallest ``doc_id``, and ``n_shared``, an upper bound on the number of its
     shingles that occur in any other set.
     """
-    n_shards = max(MIN_SHARDS, n_parts)
+    n_shards = max(MIN_SHARDS, SHARDS_PER_PART * n_parts)
     tallies = (
         texts.mapInArrow(partial(_deal_shingles, width=width, n_shards=n_shards), PACKET_SCHEMA)
         .groupBy("shard")

@@ -34,6 +34,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slice_no = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // SLICE_BYTES
         for start, end in pairwise([*np.flatnonzero(np.diff(slice_no, prepend=-1)), len(batch)]):
             yield batch.slice(start, end - start)
+        # Arrow would keep the pages that the slices' work has freed, even while this worker waits for another task.
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
