@@ -58,7 +58,8 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 4, block_bytes:
     ``bits_per_byte``  the code length that follows from ``score``
 
     A null text is an empty one, which still has its end. Every row counts and is scored, also if it is repeated or has
-    no id. Without training rows, every byte costs 8 bits. Other columns are ignored.
+    no id. Without training rows, every byte costs 8 bits. Other columns are ignored. A text of any length is scored
+    whole, and an empty table gives an empty one.
     """
     if not 2 <= depth <= 6:
         raise ValueError("depth must be from 2 to 6")

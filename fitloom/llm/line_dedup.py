@@ -29,7 +29,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, n_batches: int = 4, fanout
     ``n_dropped``, which replace input columns of those names.
 
     A line repeated only within one document stays. A null or empty text is one empty line and is returned as it is.
-    Rows that share a ``doc_id`` count as one document. Rows without one own no line and lose none.
+    Rows that share a ``doc_id`` count as one document. Rows without one own no line and lose none. Texts and lines of
+    any length are compared whole, other columns are passed on, and an empty table gives an empty one.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "dedup_lines")

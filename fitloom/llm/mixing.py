@@ -13,7 +13,7 @@ repeated where they lie. Sources may be as many as web domains, so their table i
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.partitioning import fits_broadcast, join_lookup, salted_join
@@ -38,6 +38,7 @@ def plan_mix(
     Returns a row for each input row: ``doc_id``, ``source``, ``text_hash``, ``size`` in words, ``source_size``,
     ``target``, ``tilt``, ``rate`` and ``copies``. A null or blank text has size 0 and gets no copy. Repeated rows and
     rows without an id are documents like any other. The result depends on the rows and the seed, not on partitioning.
+    A text of any length counts whole, other columns are ignored, and an empty table gives an empty one.
     """
     if not 0 < total_share < max_copies or min(weights) <= 0:
         raise ValueError("weights must be positive, and total_share must lie between 0 and max_copies")
@@ -73,7 +74,8 @@ def mix_documents(
 ) -> DataFrame:
     """Repeat each row, with all its columns, as often as ``plan_mix`` decides.
 
-    Rows that are equal in ``doc_id``, ``source`` and ``text`` share out the copies planned for them.
+    Rows that are equal in ``doc_id``, ``source`` and ``text`` share out the copies planned for them. An empty table
+    gives an empty one.
     """
     # A source's cutoff is the last priority at which a rate is rounded up. Only repeated rows tie there.
     last_rounded_up = F.max(F.when(F.col("n_rounded_up") > 0, F.struct("priority", "n_rounded_up", "n_tied")))

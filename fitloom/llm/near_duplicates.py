@@ -59,7 +59,8 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, min_percent: int
     Two documents link when their sets of shingles have a Jaccard similarity of at least ``min_percent``. Words are
     split at ASCII white space, with A-Z in lower case. A text of under ``shingle_words`` words is one shingle. A null
     or blank text has none and links with nothing. Rows that share a ``doc_id`` are one document, which has the
-    largest of their sets. Rows without an id are left out, and other columns are ignored.
+    largest of their sets. Rows without an id are left out, and other columns are ignored. A text of any length gives
+    all its shingles, and an empty table gives an empty one.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
@@ -101,6 +102,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     """Keep one row, with all its columns, of the smallest ``doc_id`` in each group of ``jaccard_components``.
 
     Texts without words stay, and rows without an id go. Of the rows that share an id, a hash of the text picks one.
+    An empty table gives an empty one.
     """
     components = jaccard_components(docs, shingle_words, min_percent)
     copies = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id").checkpoint()

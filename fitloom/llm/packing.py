@@ -47,6 +47,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 1024
     Returns ``doc_id``, ``piece`` from 0, ``start``, ``length`` and ``ids``, as little-endian unsigned 32-bit integers.
     Only the first piece of a document can be short. A null or empty text is just ``end_id``. Repeated rows give
     repeated pieces, a null id is passed on, and other columns are ignored. Only the driver reads ``tokenizer_file``.
+    An empty table gives an empty one.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()

@@ -149,7 +149,7 @@ def fit_quality_model(
     all. Trees are small because junk of one kind is much alike, and would look usual in a large sample.
 
     Of equally good thresholds, the middle of the highest stretch is taken. If rejecting nothing is as good as any, as
-    it is without bad examples, the threshold is 1.
+    it is without bad examples or with empty tables, the threshold is 1.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     labels = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
@@ -191,6 +191,7 @@ def judge_quality(docs: DataFrame, forest: IsolationForest, threshold: float) ->
     ``kept``            whether neither the fixed rules nor the forest reject the text
 
     A null text is an empty one, and fails. Every row is judged by its text alone, so repeated rows are judged alike.
+    A text of any length is measured whole, and an empty table gives an empty one.
     """
     measure = F.arrow_udf(lambda texts: _measure(forest, texts), f"{STATISTICS_SCHEMA}, anomaly double")
     # Spark would otherwise move a filter on the verdict below this step, and so measure every text twice.

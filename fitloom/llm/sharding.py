@@ -137,7 +137,8 @@ def assign_shards(rows: DataFrame, group: str, size: str, key: str, n_shards: in
     group larger than a fair share overfills its shard, and the others are balanced among themselves. ``slot`` numbers
     a shard's rows from 0, in a shuffled order that depends only on ``key`` and ``group``.
 
-    Null groups are one group, and a null size counts as 0. Repeated rows and null keys get slots like any other.
+    Null groups are one group, and a null size counts as 0. Repeated rows and null keys get slots like any other. A
+    group's value is hashed whole, however long it is. Other columns are passed on, and an empty table gives no rows.
     """
     spark = rows.sparkSession
     folder = new_run_dir(spark, "assign_shards")

@@ -62,7 +62,8 @@ def filter_urls(
     join, with the same result.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Every row is judged on its own, so
-    repeated rows stay repeated. Null and repeated entries of the list change nothing.
+    repeated rows stay repeated. Null and repeated entries of the list change nothing. URLs of any length are compared
+    whole. An empty list blocks nothing, and an empty table of pages gives an empty one.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     listed = listed.select(canonical_url(F.col("url")).alias("canonical")).distinct().checkpoint().dropna()

@@ -1,15 +1,18 @@
 """URL verdicts on literal cases, and quality verdicts against plain counting and held-out labels."""
 
+import random
 import re
 from collections import Counter
+from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fitloom.llm.quality import COUNTS, fit_quality_model, judge_quality, rule_statistics
+from fitloom.llm.quality import COUNTS, fit_quality_model, grow_forest, judge_quality, rule_statistics
 from fitloom.llm.url_filter import ALLOW_RULES, BLOCK_RULES, filter_urls
 from tests.llm.corpus import DOCS, ODD_TEXTS, prose, words_of
 from tests.support import to_frame
@@ -44,6 +47,23 @@ def test_rules_come_before_the_list(spark):
     assert Counter(judged.drop("is_listed").collect()) == expected
 
 
+def test_the_longest_fitting_rule_decides_among_many(spark):
+    hosts = [".".join(labels) for depth in (1, 2, 3) for labels in product(["a", "ba", "c"], repeat=depth)]
+    paths = ["", "/", "/x", "/x/", "/x/y", "/xy", "/X/"]
+    rules = random.Random(0).sample(list(product(hosts[:12], paths[1:])), 30)
+    verdicts = {host + path: ["allow", "block"][no % 2] for no, (host, path) in enumerate(rules)}
+
+    expected = {}
+    for host, path in product(hosts, paths):
+        domains = {host.split(".", depth)[-1] for depth in range(3)}
+        fitting = [(domain, start) for domain, start in rules if domain in domains and path.startswith(start)]
+        rule = "".join(max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default="")) or None
+        expected[f"http://{host.upper()}{path}?to=/x/y"] = (rule, verdicts.get(rule, "allow"))
+    pages = spark.createDataFrame(enumerate(expected), PAGES)
+    judged = filter_urls(pages, pages.limit(0), list(verdicts)[::2], list(verdicts)[1::2])
+    assert {row.url: (row.rule, row.verdict) for row in judged.collect()} == expected
+
+
 @pytest.mark.parametrize("max_filter_bytes", [64, 2**20])
 def test_even_a_saturated_filter_blocks_exactly_the_listed_urls(spark, as_if_huge, max_filter_bytes):
     rows = [(no, f"http://site.test/{no if no % 3 else 0}") for no in range(6000)]
@@ -71,6 +91,27 @@ def test_statistics_match_plain_counting(texts):
     assert list(zip(*statistics.values())) == [plain_statistics(text) for text in texts]
 
 
+def test_anomaly_scores_match_isolating_each_row_by_hand():
+    examples = np.round(np.random.default_rng(0).exponential(size=(30, 3)))
+    forest = grow_forest(examples, n_trees=20, tree_rows=30, seed=0)
+
+    def search_length(n_rows):
+        return 2 * sum(1 / n for n in range(1, n_rows)) - 2 * (n_rows - 1) / n_rows
+
+    def path_length(row, features, values):
+        node, depth, company = 1, 0, examples
+        while depth < 5 and len(np.unique(company, axis=0)) > 1:
+            is_above = row[features[node]] > values[node]
+            company = company[(company[:, features[node]] > values[node]) == is_above]
+            node, depth = 2 * node + is_above, depth + 1
+        return depth + search_length(len(company))
+
+    rows = np.vstack([examples, [50, 50, 50]])
+    lengths = [[path_length(row, *tree) for tree in zip(forest.split_features, forest.split_values)] for row in rows]
+    np.testing.assert_allclose(forest.anomaly_scores(rows), 2 ** (-np.mean(lengths, axis=1) / search_length(30)))
+    assert forest.anomaly_scores(rows).argmax() == 30
+
+
 def test_duplicate_lines_are_a_share_of_the_lines():
     # Made-up junk: a one-word line after each paragraph. Four of its ten lines repeat, and blank ones do not count.
     junk = "".join(f"{prose(no, 40, 40)}\n\nsubscribe\n\n" for no in range(5))

@@ -3,6 +3,7 @@
 import os
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,24 @@ def test_repeats_are_optimal_and_the_plan_holds_every_piece(counts, scale):
     assert used.tolist() == histogram.tolist()
 
 
+@cache
+def fewest_by_search(lengths, max_tokens, rooms=()):
+    """Try every piece in every open sequence and in a new one."""
+    if not lengths:
+        return len(rooms)
+    fitting = (no for no, room in enumerate(rooms) if room >= lengths[0])
+    choices = [(*rooms[:no], rooms[no] - lengths[0], *rooms[no + 1 :]) for no in fitting]
+    choices.append((*rooms, max_tokens - lengths[0]))
+    return min(fewest_by_search(lengths[1:], max_tokens, tuple(sorted(choice))) for choice in choices)
+
+
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.lists(st.integers(1, 16), min_size=1, max_size=10))
+def test_small_plans_are_within_one_sequence_of_the_exhaustive_optimum(lengths):
+    planned = sum(n for n, _ in plan_sequences(np.bincount(lengths, minlength=17)))
+    assert 0 <= planned - fewest_by_search(tuple(sorted(lengths, reverse=True)), 16) <= 1
+
+
 def test_patterns_fill_sequences_that_best_fit_leaves_short():
     histogram = np.bincount([4, 3, 3], minlength=11) * 600
     assert sum(n for n, _ in packing.best_fit_decreasing(histogram)) == 700

@@ -26,6 +26,30 @@ def test_differencing_on_textbook_cases():
     assert largest_differencing([3, 3], [10, 0, 10]).tolist() == [1, 1]
 
 
+def plain_differencing(sizes, n_shards):
+    partitions = [[0] * (n_shards - 1) + [size] for size in sizes]
+    while len(partitions) > 1:
+        partitions.sort(key=lambda loads: loads[-1] - loads[0])
+        partitions.append(sorted(map(sum, zip(partitions.pop(), reversed(partitions.pop())))))
+    return partitions[0]
+
+
+@pytest.mark.parametrize("n_shards, n_groups", [(2, 25), (16, 300)])
+def test_shard_sizes_are_those_of_plain_differencing(spark, n_shards, n_groups):
+    sizes = random.Random(n_shards).sample(range(10**12), n_groups)
+    rows = spark.createDataFrame(enumerate(sizes), "id long, n long")
+    placed = to_frame(assign_shards(rows, "id", "n", "id", n_shards))
+    assert sorted(placed.groupby("shard").n.sum()) == plain_differencing(sizes, n_shards)
+
+
+def test_a_very_long_text_gets_a_shard_to_itself(spark, make_tables):
+    texts = [prose(0, 400_000), *(prose(no, 50) for no in range(1, 100))]
+    folder = make_tables(documents=[{"doc_id": no, "text": text} for no, text in enumerate(texts)])
+    longest, *others = sorted(balanced_shards(spark, folder).collect())
+    assert (longest.size, longest.text_crc32) == (len(texts[0].encode()) + 1, zlib.crc32(texts[0].encode()))
+    assert {row.shard for row in others} == set(range(16)) - {longest.shard}
+
+
 def test_partial_partitions_are_combined_in_opposite_order():
     sizes = [9, 5, 1, 8, 4]
     assert np.bincount(largest_differencing(sizes, [0, 0, 0], parts="aaabb"), sizes).tolist() == [9, 9, 9]
