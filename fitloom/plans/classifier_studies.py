@@ -65,6 +65,7 @@ def flare_forecast_job(
     gammas: Sequence[str] = kernel_svm.GRID_GAMMAS,
     n_landmarks: int = kernel_svm.LANDMARKS,
     shard_rows: int = kernel_svm.SHARD_ROWS,
+    tolerance: float = kernel_svm.SOLVER_TOLERANCE,
 ) -> DataFrame:
     """For each period, choose the feature blocks, tune the kernel classifier on them, and test it on the last fifth.
 
@@ -97,18 +98,19 @@ def flare_forecast_job(
 
     # Choose the feature blocks. The same pass also tests every subset on the last quarter.
     subsets = kernel_svm.subset_trials(examples.datasets, kernel_svm.DEFAULT_C, "scale", True, first_subset=1)
-    subset_models = kernel_svm.fit_models(examples.only_splits(is_fold | is_last_quarter), subsets, shard_rows)
+    subset_examples = examples.only_splits(is_fold | is_last_quarter)
+    subset_models = kernel_svm.fit_models(subset_examples, subsets, shard_rows, tolerance)
     subset_outcomes = kernel_svm.count_outcomes(examples, subset_models).checkpoint()
     subsets = kernel_svm.rank_trials(subset_outcomes.where(is_fold), subsets).checkpoint()
 
     # Tune the settings on the best subset.
     grid = kernel_svm.grid_trials(subsets.where(F.col("is_best")), c_values, gammas)
-    grid_models = kernel_svm.fit_models(examples.only_splits(is_fold), grid, shard_rows)
+    grid_models = kernel_svm.fit_models(examples.only_splits(is_fold), grid, shard_rows, tolerance)
     grid_outcomes = kernel_svm.count_outcomes(examples, grid_models).checkpoint()
     winners = kernel_svm.rank_trials(grid_outcomes, grid).where(F.col("is_best")).checkpoint()
 
     # Refit the winner without the last fifth, and test it there.
-    final_models = kernel_svm.fit_models(examples.only_splits(is_last_fifth), winners, shard_rows)
+    final_models = kernel_svm.fit_models(examples.only_splits(is_last_fifth), winners, shard_rows, tolerance)
     tested = kernel_svm.count_outcomes(examples, final_models)
     choices = ["feature_set", "c_value", "gamma", "balanced"]
     summary = (
@@ -144,6 +146,7 @@ def flare_backtest_job(
     balanced: bool = True,
     n_landmarks: int = kernel_svm.LANDMARKS,
     shard_rows: int = kernel_svm.SHARD_ROWS,
+    tolerance: float = kernel_svm.SOLVER_TOLERANCE,
 ) -> DataFrame:
     """Verify the 24-hour flare forecast on the raw feeds: train on earlier forecast moments and test on later ones.
 
@@ -199,7 +202,7 @@ def flare_backtest_job(
     fit_minmax(training, "features", "dataset").write.parquet(f"{output_dir}/feature_bounds")
     bounds = spark.read.parquet(f"{output_dir}/feature_bounds")
     scaled_training = apply_minmax(training, bounds, "features", "dataset", "sample_id")
-    model = kernel_svm.fit_on_all_rows(scaled_training, c_value, gamma, balanced, n_landmarks, shard_rows)
+    model = kernel_svm.fit_on_all_rows(scaled_training, c_value, gamma, balanced, n_landmarks, shard_rows, tolerance)
     kernel_svm.to_support_vectors(model).write.parquet(f"{output_dir}/support_vectors")
 
     scaled_test = apply_minmax(test, bounds, "features", "dataset", "sample_id")

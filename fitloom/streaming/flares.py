@@ -131,6 +131,7 @@ def stream_flare_forecast(
     balanced: bool = True,
     n_landmarks: int = kernel_svm.LANDMARKS,
     shard_rows: int = kernel_svm.SHARD_ROWS,
+    tolerance: float = kernel_svm.SOLVER_TOLERANCE,
     n_buckets: int = 2,
 ) -> DataFrame:
     """Keep ``forecasts``: every six hours, whether each active region will have a major flare within 24 hours.
@@ -151,7 +152,7 @@ def stream_flare_forecast(
         samples = spark.read.parquet(f"{data_dir}/flare_samples.parquet")
         # The checkpoint keeps Spark from folding the constant name, which would leave the joins on it without keys.
         scaled, bounds = kernel_svm.scale_samples(samples.withColumn("dataset", F.lit("archive")).checkpoint())
-        fitted = kernel_svm.fit_on_all_rows(scaled, c_value, gamma, balanced, n_landmarks, shard_rows)
+        fitted = kernel_svm.fit_on_all_rows(scaled, c_value, gamma, balanced, n_landmarks, shard_rows, tolerance)
         if fitted.isEmpty():
             logger.warning("The archive lacks one of the two classes, so no forecasts are made yet.")
             return spark.createDataFrame([], "region_id long, issued_at timestamp_ntz, decision double, predicted int")

@@ -130,6 +130,7 @@ def test_the_solver_reports_when_it_runs_out_of_steps(medium_dir, monkeypatch):
     assert kernel_svm.solve_soft_margin(*problem)[1]
     monkeypatch.setattr(kernel_svm, "MAX_SOLVER_STEPS", 3)
     assert not kernel_svm.solve_soft_margin(*problem)[1]
+    assert kernel_svm.solve_soft_margin(*problem, tolerance=10)[1]
 
 
 def test_a_setting_gets_the_same_model_alone_and_in_a_grid(medium_dir):
