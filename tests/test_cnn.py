@@ -127,7 +127,7 @@ def test_test_pictures_never_influence_the_weights(spark, make_tables, tmp_path)
         results.append(sorted(cnn.cnn_fit(spark, folder, str(tmp_path / name), epochs=1).collect()))
     assert [row.class_id for row in results[0]] == [9, None, 0, 1, 2, 3, 4, 5, None, None]
     tables = (spark.read.parquet(f"{tmp_path}/{name}/network_weights") for name in ("with", "without"))
-    np.testing.assert_array_equal(*map(cnn.from_weight_table, tables))
+    np.testing.assert_equal(*map(cnn.from_weight_table, tables))
 
 
 def test_the_garment_study_learns(spark, large_dir, tmp_path):
