@@ -81,8 +81,6 @@ class LinearClassifier(Estimator, LinearParams, DefaultParamsReadable, DefaultPa
 
     def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict]) -> Iterator[tuple[int, LinearClassifierModel]]:
         """Fit one model for each setting, all in the same passes over the rows."""
-        if any(self.featuresCol in overrides or self.labelCol in overrides for overrides in paramMaps):
-            return super().fitMultiple(dataset, paramMaps)
         (models,) = self.fitFolds(dataset, paramMaps, F.lit(0), held_out=[-1])
         return enumerate(models)
 
@@ -90,6 +88,10 @@ class LinearClassifier(Estimator, LinearParams, DefaultParamsReadable, DefaultPa
         self, dataset: DataFrame, paramMaps: Sequence[dict], fold: Column, held_out: Sequence[int]
     ) -> list[list[LinearClassifierModel]]:
         """For each of the ``held_out`` values of ``fold``, the models of all settings that are fitted without it."""
+        if any(self.featuresCol in overrides or self.labelCol in overrides for overrides in paramMaps):
+            # Settings that read other columns cannot share a pass.
+            by_setting = (self.copy(overrides).fitFolds(dataset, [{}], fold, held_out) for overrides in paramMaps)
+            return [list(chain(*of_fold)) for of_fold in zip(*by_setting)]
         values = as_array(dataset, self.getFeaturesCol()).cast("array<double>").alias("values")
         rows = dataset.select(fold.alias("fold"), F.col(self.getLabelCol()).cast("double").alias("label"), values)
         settings = [self.copy(overrides) for overrides in paramMaps]

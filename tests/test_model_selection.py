@@ -82,6 +82,12 @@ def test_arrays_constants_gaps_and_an_early_stop(spark, points):
             LinearClassifier(featuresCol="values").fit(table)
 
 
+def test_a_grid_may_vary_the_feature_column(spark, points):
+    rows = as_table(spark, *points).withColumn("first", F.slice("values", 1, 1))
+    search = Search("columns", LinearClassifier(maxIter=2), {"featuresCol": ["first", "features"]})
+    assert [len(model.getOrDefault("weights")) for model in search.estimator.fit(rows, search.settings())] == [2, 4]
+
+
 def test_folds_are_consecutive_within_each_label(spark):
     rows = spark.createDataFrame([(no, "ab"[no < 17], "x") for no in range(20)], "id int, y string, pos string")
     folded = to_frame(assign_folds(rows, "id", "y"), "id")
