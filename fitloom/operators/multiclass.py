@@ -124,7 +124,7 @@ def evaluate_multiclass(
     truths: DataFrame | None = None,
     groups: DataFrame | None = None,
 ) -> DataFrame:
-    """Judge a table of predictions with many numbered classes: per class, for each set of pictures and overall.
+    """Judge a table of predictions with many classes: per class, for each group such as a set of pictures, and overall.
 
     If the predictions lack the ``truth`` or some ``by`` columns, these are looked up by ``key`` in ``truths`` and
     ``groups``. Returns ``class_metrics``, which are described at ``MulticlassReport``. Here the row for all classes has
@@ -140,7 +140,7 @@ def evaluate_multiclass(
     metrics = metrics.select(
         F.when(is_overall, "overall").otherwise("set").alias("scope"),
         *(F.when(is_overall, "all").otherwise(F.col(name).cast("string")).alias(name) for name in by),
-        F.coalesce("class_value", F.lit(-1)).alias("class_id"),
+        F.coalesce("class_value", F.lit(-1).cast(metrics.schema["class_value"].dataType)).alias("class_id"),
         F.col("n_rows").alias("n_images"),
         *("predicted_counts", "n_correct", "n_predicted", "precision_value", "recall_value", "accuracy"),
     )

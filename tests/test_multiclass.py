@@ -76,3 +76,8 @@ def test_the_networks_predictions_are_judged_as_they_are(spark, medium_dir, tmp_
             assert report.accuracy.iloc[0] == (own.class_id == own.predicted_class).mean()
         overall = pd.read_parquet(tmp_path / name / "coverage").query("is_overall").iloc[0]
         assert (overall.n_rows, overall.n_no_truth) == (len(rows), rows.class_id.isna().sum())
+
+
+def test_the_job_takes_named_classes(spark):
+    found = evaluate_multiclass(spark, spark.createDataFrame(ROWS, SCHEMA), truth="actual", predicted="truth", by=[])
+    assert dict(found.select("class_id", "n_images").collect()) == {"-1": 7, "cat": 4, "dog": 2, "eel": 0, "yak": 1}
