@@ -353,9 +353,9 @@ def test_tasks_read_ranges_under_settings_made_after_the_session_began(spark, tm
 
 def test_a_file_beyond_two_gigabytes_is_read_by_range(spark, tmp_path):
     # The file is sparse, so it takes almost no room.
-    matrix = np.lib.format.open_memmap(tmp_path / "huge.npy", "w+", float, (2**28, 3))
+    matrix = np.lib.format.open_memmap(tmp_path / "huge.npy", "w+", float, (90_000_000, 3))
     matrix[-1] = 1, 2, 3
     matrix.flush()
     described = array_files.describe_matrices(list_files(spark, mounted(tmp_path)))
     last_row = read_range(spark, F.col("offset") + 24 * (F.col("n_rows") - 1), 24)
-    assert described.select("n_rows", "reason", last_row).collect() == [(2**28, None, matrix[-1].tobytes())]
+    assert described.select("n_rows", "reason", last_row).collect() == [(90_000_000, None, matrix[-1].tobytes())]
