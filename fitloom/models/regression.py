@@ -113,20 +113,43 @@ def read_coefficients(model: DataFrame, terms: Sequence[str]) -> list[float]:
     return [float(found.get(term, 0)) for term in terms]
 
 
-def ols_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Regress age on all seven measures, in raw and z-scored units. A singular design gives null coefficients."""
-    specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
+def fit_least_squares(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+    """Regress ``target`` on ``features``, over the rows where all are finite. Returns one row for each ``term``.
 
-    columns = [*SPECIMEN_MEASURES, "rings"]
-    (moments,) = collect_moments(specimens.where(all_finite(columns)), columns)
+    Its ``coef_raw`` and its z-scored ``coef_z`` are null if the design is ``singular`` or the target constant.
+    """
+    columns = [*features, target]
+    (moments,) = collect_moments(rows.where(all_finite(columns)), columns)
     fitted = least_squares(moments)
-    terms = ["intercept", *SPECIMEN_MEASURES]
+    terms = ["intercept", *features]
     if fitted is None or moments.deviations[-1] == 0:
-        rows = [(term, None, None, moments.n_rows, True) for term in terms]
+        model = [(term, None, None, moments.n_rows, True) for term in terms]
     else:
         both_units = zip(terms, to_raw_units(fitted, moments).tolist(), fitted.tolist())
-        rows = [(*coefficients, moments.n_rows, False) for coefficients in both_units]
-    model = spark.createDataFrame(rows, "term string, coef_raw double, coef_z double, n_rows bigint, singular boolean")
+        model = [(*coefficients, moments.n_rows, False) for coefficients in both_units]
+    schema = "term string, coef_raw double, coef_z double, n_rows bigint, singular boolean"
+    return rows.sparkSession.createDataFrame(model, schema)
+
+
+def linear_prediction(model: DataFrame, features: Sequence[str]) -> Column:
+    """What a table of ``term`` and ``coef_raw`` predicts from a row's ``features``; null if one is not finite."""
+    intercept, *slopes = read_coefficients(model.select("term", "coef_raw"), ["intercept", *features])
+    terms = (slope * F.col(name) for name, slope in zip(features, slopes))
+    return F.when(all_finite(features), sum(terms, F.lit(intercept)))
+
+
+def prediction_errors(rows: DataFrame, truth: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
+    """``n_rows``, ``mse`` and ``rmse`` of any predictions in each ``by`` group, over the rows where both are finite."""
+    square = F.when(all_finite([truth, predicted]), F.pow(F.col(predicted).cast("double") - F.col(truth), 2))
+    errors = rows.groupBy(*by).agg(F.count(square).alias("n_rows"), F.avg(square).alias("mse"))
+    return errors.withColumn("rmse", F.sqrt("mse"))
+
+
+def ols_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Regress age on all seven measures, in raw and z-scored units. A singular design gives null coefficients."""
+    specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
+
+    model = fit_least_squares(specimens, SPECIMEN_MEASURES, "rings")
 
     if output_dir:
         model.write.parquet(f"{output_dir}/age_model")
@@ -219,11 +242,8 @@ def linear_predict(spark: SparkSession, data_dir: str, model: DataFrame, output_
     """
     specimens = spark.read.parquet(f"{data_dir}/abalones.parquet")
 
-    intercept, *slopes = read_coefficients(model.select("term", "coef_raw"), ["intercept", *SPECIMEN_MEASURES])
-    age = sum((slope * F.col(name) for name, slope in zip(SPECIMEN_MEASURES, slopes)), F.lit(intercept))
-    predictions = specimens.select(
-        "specimen_id", "rings", F.when(all_finite(SPECIMEN_MEASURES), age).alias("predicted_rings")
-    )
+    age = linear_prediction(model, SPECIMEN_MEASURES)
+    predictions = specimens.select("specimen_id", "rings", age.alias("predicted_rings"))
 
     if output_dir:
         predictions.write.parquet(f"{output_dir}/age_predictions")

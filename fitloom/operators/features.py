@@ -128,12 +128,12 @@ def slice_feature_blocks(spark: SparkSession, data_dir: str, output_dir: str | N
 # Scalers
 
 
-def fit_region_scaler(readings: DataFrame) -> DataFrame:
-    """Per ``region_id``, the ``means`` and population ``deviations`` of the finite values of the 18 measures."""
+def fit_z_scaler(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per ``by`` group, the ``means`` and population ``deviations`` of the finite values of the ``columns``."""
     statistics = (
-        readings.select("region_id", F.posexplode(F.array(*READING_MEASURES)).alias("place", "value"))
+        rows.select(*by, F.posexplode(F.array(*columns).cast("array<double>")).alias("place", "value"))
         .withColumn("value", finite_or_null(F.col("value")))
-        .groupBy("region_id", "place")
+        .groupBy(*by, "place")
         .agg(
             F.avg("value").alias("mean"),
             # Rounding can leave equal values with a deviation just above 0.
@@ -141,25 +141,30 @@ def fit_region_scaler(readings: DataFrame) -> DataFrame:
         )
     )
     return (
-        statistics.groupBy("region_id")
+        statistics.groupBy(*by)
         .agg(F.sort_array(F.collect_list(F.struct("place", "mean", "deviation"))).alias("measures"))
-        .select("region_id", F.col("measures.mean").alias("means"), F.col("measures.deviation").alias("deviations"))
+        .select(*by, F.col("measures.mean").alias("means"), F.col("measures.deviation").alias("deviations"))
     )
 
 
-def apply_region_scaler(readings: DataFrame, scaler: DataFrame) -> DataFrame:
-    """``z_scores`` per reading: null for an unusable value or an unknown region, and 0 for a constant measure."""
+def apply_z_scaler(
+    rows: DataFrame, scaler: DataFrame, key: str, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """A row's ``key``, ``by`` and ``z_scores``: null for an unusable value or unknown group, and 0 for a constant."""
 
     def z_score(value: Column, place: Column) -> Column:
         gap, deviation = finite_or_null(value) - F.col("means")[place], F.col("deviations")[place]
         return F.when(deviation > 0, gap / deviation).when(gap.isNotNull(), 0.0)
 
-    z_scores = F.transform(F.array(*READING_MEASURES), z_score)
+    z_scores = F.transform(F.array(*columns).cast("array<double>"), z_score)
     # What is left of a value that equals its mean is rounding noise.
     z_scores = F.transform(z_scores, lambda z: F.when(F.abs(z) < 1e-6, 0.0).otherwise(z))
-    return join_lookup(readings, scaler, ["region_id"], "reading_id", "left").select(
-        "reading_id", "region_id", z_scores.alias("z_scores")
-    )
+    rows = rows.select(*dict.fromkeys([key, *by, *columns]))
+    if by:
+        rows = join_lookup(rows, scaler, by, key, "left")
+    else:
+        rows = rows.withColumns({name: scaler.select(name).scalar() for name in ("means", "deviations")})
+    return rows.select(key, *by, z_scores.alias("z_scores"))
 
 
 def standardize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -173,10 +178,11 @@ def standardize(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     # Both passes need the distinct readings, and finding those is the job's only large shuffle.
     ensure_checkpoint_dir(spark)
     readings = readings.select("reading_id", "region_id", *READING_MEASURES).dropDuplicates(["reading_id"]).checkpoint()
-    fit_region_scaler(readings).write.parquet(f"{output_dir}/region_scaler")
+    fit_z_scaler(readings, READING_MEASURES, ["region_id"]).write.parquet(f"{output_dir}/region_scaler")
     scaler = spark.read.parquet(f"{output_dir}/region_scaler")
 
-    apply_region_scaler(readings, scaler).write.parquet(f"{output_dir}/standardized_readings")
+    standardized = apply_z_scaler(readings, scaler, "reading_id", READING_MEASURES, ["region_id"])
+    standardized.write.parquet(f"{output_dir}/standardized_readings")
     return spark.read.parquet(f"{output_dir}/standardized_readings")
 
 
@@ -337,6 +343,18 @@ def apply_codes(rows: DataFrame, codes: DataFrame, columns: Sequence[str], row_k
     return rows
 
 
+def apply_vocabulary(rows: DataFrame, vocabulary: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """A row's ``key``, ``n_indicators``, and the ``hot_indexes`` and ``hot_names`` of those that its categories set."""
+    codes = [F.col(f"{name}_code") for name in columns]
+    names = (F.when(code.isNotNull(), F.concat(F.lit(f"{name}_"), name)) for name, code in zip(columns, codes))
+    return apply_codes(rows, vocabulary, columns, key).select(
+        key,
+        F.lit(vocabulary.count()).alias("n_indicators"),
+        F.array_compact(F.array(*codes)).alias("hot_indexes"),
+        F.array_compact(F.array(*names)).alias("hot_names"),
+    )
+
+
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode the categorical screening columns as named indicators, none dropped.
 
@@ -349,14 +367,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
     fit_vocabulary(screenings, SCREENING_CATEGORIES).write.parquet(f"{output_dir}/vocabulary")
     vocabulary = spark.read.parquet(f"{output_dir}/vocabulary")
 
-    indicators = apply_codes(screenings, vocabulary, SCREENING_CATEGORIES, "screening_id").select(
-        "screening_id",
-        F.lit(vocabulary.count()).alias("n_indicators"),
-        F.array_compact(F.array(*(f"{name}_code" for name in SCREENING_CATEGORIES))).alias("hot_indexes"),
-        F.array_compact(F.array(*(F.concat(F.lit(f"{name}_"), name) for name in SCREENING_CATEGORIES))).alias(
-            "hot_names"
-        ),
-    )
+    indicators = apply_vocabulary(screenings, vocabulary, "screening_id", SCREENING_CATEGORIES)
     indicators.write.parquet(f"{output_dir}/indicators")
     return spark.read.parquet(f"{output_dir}/indicators")
 

@@ -147,7 +147,8 @@ class TestEncoders:
         new = [{"reading_id": n, "region_id": n, "usflux": 4.0, "meangam": 7.0, "meangbt": 1.0} for n in (1, 2)]
         features.standardize(spark, make_tables(region_readings=old), str(tmp_path))
         readings = spark.read.parquet(f"{make_tables(region_readings=new)}/region_readings.parquet")
-        scaled = features.apply_region_scaler(readings, spark.read.parquet(f"{tmp_path}/region_scaler"))
+        scaler = spark.read.parquet(f"{tmp_path}/region_scaler")
+        scaled = features.apply_z_scaler(readings, scaler, "reading_id", READING_MEASURES, ["region_id"])
         known, unknown = scaled.orderBy("reading_id").collect()
         assert known.z_scores[:3] == [pytest.approx(math.sqrt(6)), 0, None]
         assert set(unknown.z_scores) == {None}
@@ -283,3 +284,14 @@ def test_every_flare_is_a_sample_or_left_out_with_a_reason(spark, medium_dir, tm
     flare_ids = set(read_table(medium_dir, "flare_events").flare_id)
     assert sorted([*samples.flare_id, *left_out.flare_id]) == sorted(flare_ids)
     assert set(left_out.reason) == {"no_region", "bad_magnitude", "no_earlier_reading", "no_reading_in_window"}
+
+
+def test_scaling_and_encoding_any_table_by_what_was_fitted_on_another(spark):
+    schema = "id int, size int, weight double, colour string"
+    training = spark.createDataFrame([(1, 1, 5.0, "red"), (2, 3, 5.0, "blue")], schema)
+    later = spark.createDataFrame([(3, 6, 9.0, "red"), (4, None, 5.0, "green")], schema)
+    scaler = features.fit_z_scaler(training, ["size", "weight"])
+    scaled = features.apply_z_scaler(later, scaler, "id", ["size", "weight"])
+    assert sorted(scaled.collect()) == [(3, [4, 0]), (4, [None, 0])]
+    encoded = features.apply_vocabulary(later, features.fit_vocabulary(training, ["colour"]), "id", ["colour"])
+    assert sorted(encoded.collect()) == [(3, 2, [1], ["colour_red"]), (4, 2, [], [])]
