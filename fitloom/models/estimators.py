@@ -59,14 +59,17 @@ class LinearClassifierModel(Model, LinearParams, DefaultParamsReadable, DefaultP
     objective = Param(Params._dummy(), "objective", "the training objective of the weights", TypeConverters.toFloat)
     converged = Param(Params._dummy(), "converged", "whether the tolerance was met", TypeConverters.toBoolean)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def decision(self, dataset: DataFrame) -> Column:
+        """The weighted sum of each row's z-scores, plus the bias."""
         *weights, bias = self.getOrDefault(self.weights)
         slopes = np.multiply(weights, self.getOrDefault(self.scales))
         intercept = F.lit(bias - float(slopes @ self.getOrDefault(self.means)))
         terms = F.zip_with(as_array(dataset, self.getFeaturesCol()), F.lit(slopes), lambda value, slope: value * slope)
-        decision = finite_or_null(F.aggregate(terms, intercept, lambda total, term: total + term))
+        return finite_or_null(F.aggregate(terms, intercept, lambda total, term: total + term))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
         predicted = (F.col("decision") > 0).cast("double")
-        return dataset.withColumn("decision", decision).withColumn(self.getPredictionCol(), predicted)
+        return dataset.withColumn("decision", self.decision(dataset)).withColumn(self.getPredictionCol(), predicted)
 
 
 class LinearClassifier(Estimator, LinearParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -119,9 +122,21 @@ class BinaryEvaluator(Evaluator, HasLabelCol, HasPredictionCol, DefaultParamsRea
         return self.getOrDefault(self.metricName) != "fpr"
 
     def _evaluate(self, dataset: DataFrame) -> float:
-        actual, predicted = F.col(self.getLabelCol()) == 1, F.col(self.getPredictionCol()) == 1
-        rates = with_rates(dataset.agg(*confusion_counts(actual=actual, predicted=predicted)))
-        return rates.select(self.getOrDefault(self.metricName)).first()[0]
+        return self._score_together(dataset, [F.col(self.getPredictionCol()) == 1])[0]
+
+    def evaluateModels(self, dataset: DataFrame, models: Sequence[LinearClassifierModel]) -> list[float]:
+        """The score of each model on the same rows, all from one scan."""
+        return self._score_together(dataset, [model.decision(dataset) > 0 for model in models])
+
+    def _score_together(self, dataset: DataFrame, predictions: Sequence[Column]) -> list[float]:
+        actual = F.col(self.getLabelCol()) == 1
+        outcomes = dataset.select(actual.alias("actual"), F.array(*predictions).alias("predicted"))
+        counts = (
+            F.struct(*confusion_counts(actual=F.col("actual"), predicted=F.col("predicted")[no]))
+            for no in range(len(predictions))
+        )
+        rates = with_rates(outcomes.agg(F.array(*counts).alias("counts")).select(F.inline("counts")))
+        return [score for (score,) in rates.select(self.getOrDefault(self.metricName)).collect()]
 
 
 class _TrainingSet(NamedTuple):

@@ -82,8 +82,8 @@ def cross_validate(
     """Fit every setting of every search without each ``fold`` in turn, and score it on that fold.
 
     An estimator with ``fitFolds``, such as ``LinearClassifier``, gets all its settings and folds at once, and any other
-    gets its settings fold by fold. Up to ``parallelism`` fits or scorings run side by side. They all read ``rows``,
-    which should be cached.
+    gets its settings fold by fold. Likewise, a ``BinaryEvaluator`` scores the linear models of a search in one scan of
+    each fold. Up to ``parallelism`` fits or scorings run side by side. They all read ``rows``, which should be cached.
     """
     fold, folds, in_session = F.col("fold"), range(n_folds), inheritable_thread_target(rows.sparkSession)
 
@@ -91,8 +91,11 @@ def cross_validate(
         models = dict(search.estimator.fitMultiple(rows.where(fold != no), search.settings()))
         return [models[place] for place in sorted(models)]
 
-    def score(model: Transformer, no: int) -> float:
-        return evaluator.evaluate(model.transform(rows.where(fold == no)))
+    def score(models: Sequence[Transformer], no: int) -> list[float]:
+        held_out = rows.where(fold == no)
+        if isinstance(evaluator, BinaryEvaluator) and {type(model) for model in models} == {LinearClassifierModel}:
+            return evaluator.evaluateModels(held_out, models)
+        return [evaluator.evaluate(model.transform(held_out)) for model in models]
 
     pending = []
     with ThreadPoolExecutor(parallelism) as pool:
@@ -100,10 +103,13 @@ def cross_validate(
             if hasattr(search.estimator, "fitFolds"):
                 by_fold = search.estimator.fitFolds(rows, search.settings(), fold, folds)
             else:
-                by_fold = pool.map(in_session(fit_without), repeat(search), folds)
-            for setting, *models in zip(search.settings(), *by_fold):
-                pending.append((search, setting, models, pool.map(in_session(score), models, folds)))
-        return [Candidate(search, setting, models, list(scores)) for search, setting, models, scores in pending]
+                by_fold = list(pool.map(in_session(fit_without), repeat(search), folds))
+            pending.append((search, by_fold, pool.map(in_session(score), by_fold, folds)))
+        return [
+            Candidate(search, setting, list(models), list(scores))
+            for search, by_fold, fold_scores in pending
+            for setting, models, scores in zip(search.settings(), zip(*by_fold), zip(*fold_scores))
+        ]
 
 
 def best_candidate(candidates: Sequence[Candidate], evaluator: Evaluator) -> Candidate:

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
-from fitloom.models.estimators import BinaryEvaluator, LinearClassifier
+from fitloom.models.estimators import METRICS, BinaryEvaluator, LinearClassifier
 from fitloom.models.selection import (
     Candidate,
     Search,
@@ -88,6 +88,16 @@ def test_a_grid_may_vary_the_feature_column(spark, points):
     assert [len(model.getOrDefault("weights")) for model in search.estimator.fit(rows, search.settings())] == [2, 4]
 
 
+def test_models_scored_in_one_scan_get_the_scores_they_get_alone(spark, points):
+    rows = as_table(spark, *points)
+    search = Search("linear", LinearClassifier(maxIter=3), {"cValue": [0.001, 3], "balanced": [True, False]})
+    models = search.estimator.fit(rows, search.settings())
+    for evaluator in (BinaryEvaluator(metricName=metric) for metric in METRICS[:2]):
+        alone = [evaluator.evaluate(model.transform(rows)) for model in models]
+        assert evaluator.evaluateModels(rows, models) == alone and len(set(alone)) > 1
+    assert BinaryEvaluator().evaluateModels(rows.limit(0), models) == [0] * 4
+
+
 def test_folds_are_consecutive_within_each_label(spark):
     rows = spark.createDataFrame([(no, "ab"[no < 17], "x") for no in range(20)], "id int, y string, pos string")
     folded = to_frame(assign_folds(rows, "id", "y"), "id")
