@@ -13,12 +13,14 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from fitloom.storage import ensure_checkpoint_dir
 
 MAX_BUCKETS = 2**14
 MAX_BROADCAST_OFFSETS = 200_000
 MAX_BROADCAST_BYTES = 64 * 2**20
+WORD_BYTES = 8
 # A key with fewer rows than this is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 20_000
 
@@ -129,9 +131,31 @@ def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], row_key: s
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure on the executors whether a table is small enough to broadcast, by the size of its rows as JSON."""
-    n_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (n_bytes or 0) <= MAX_BROADCAST_BYTES
+    """Measure on the executors whether a table is small enough to broadcast.
+
+    Only columns of varying length are read, so a table of ids or numbers costs no more than its row count.
+    """
+    table = table.toDF(*(f"_{no}" for no in range(len(table.columns))))
+    row_bytes = sum((_value_bytes(F.col(field.name), field.dataType) for field in table.schema), F.lit(WORD_BYTES))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    """About the room that a value takes in one of Spark's rows: a word, and its content if that varies in length."""
+    match data_type:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case ArrayType(elementType=element):
+            content = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _value_bytes(item, element))
+        case MapType(keyType=key, valueType=item):
+            return _value_bytes(F.map_entries(value), ArrayType(StructType().add("key", key).add("value", item)))
+        case StructType(fields=fields):
+            content = sum((_value_bytes(value[field.name], field.dataType) for field in fields), F.lit(0))
+        case AtomicType() if not isinstance(data_type, VariantType):
+            content = F.lit(0)
+        case _:
+            content = F.octet_length(value.cast("string"))
+    return F.zeroifnull(content).cast("long") + WORD_BYTES
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_key: str, how: str = "inner") -> DataFrame:

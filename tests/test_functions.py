@@ -16,6 +16,7 @@ from fitloom.functions import partitioning
 from fitloom.functions.linalg import Moments, collect_moments, minibatches, sum_over_partitions, to_matrix
 from fitloom.functions.partitioning import (
     consecutive_fold,
+    fits_broadcast,
     hot_key_pieces,
     join_lookup,
     random_positions,
@@ -87,6 +88,26 @@ def test_lookups_neither_lose_nor_repeat_rows(spark, skewed, either_size, how):
     assert Counter(joined.collect()) == Counter(rows.join(lookup, "group", how).collect())
 
 
+@pytest.mark.parametrize(
+    ("value", "n_bytes"),
+    [
+        ("id", 8),
+        ("cast(null as array<string>)", 8),
+        ("repeat('é', 50)", 108),
+        ("array(1.5d, null, id)", 32),
+        ("named_struct('a.b', id, 'tags', array('abc', null))", 43),
+        ("map('key', array(id))", 43),
+        ("parse_json('[1,2]')", 13),
+    ],
+)
+def test_the_broadcast_limit_counts_the_content_of_every_type(spark, monkeypatch, value, n_bytes):
+    table = spark.range(10).select(F.expr(value).alias("a.b"))
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 10 * (8 + n_bytes))
+    assert fits_broadcast(table) and fits_broadcast(table.limit(0))
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 10 * (8 + n_bytes) - 1)
+    assert not fits_broadcast(table)
+
+
 def test_finite_arrays(spark):
     arrays = [[1.0, -2.0], [1.0, None], [math.nan], [math.inf], [-math.inf, 0.0], [None], None]
     verdicts = spark.createDataFrame([(a,) for a in arrays], "a array<double>").select(is_finite_array("a")).collect()
