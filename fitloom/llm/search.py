@@ -3,10 +3,12 @@
 The dimensions are cut into ``n_lists`` ranges. Each range gives every vector a partial score, and these add up to the
 full one.
 
-1. Every task completes the scores at the heads of its local lists, and sends the best few: on a large table, just
-   one for each query. The k-th best of all that are gathered is a safe cutoff, since k vectors are known to reach it.
-2. The cutoffs are broadcast. A vector can reach one only if some partial score reaches its ``n_lists``-th part, the
-   uniform threshold. Tasks collect those entries, and drop the vectors whose upper bound still falls short.
+1. Every task lists an even spread of its vectors, completes the scores at the heads of these local lists, and sends
+   the best few: on a large table, just one for each query. The k-th best of all that are gathered is a safe cutoff,
+   since k vectors are known to reach it.
+2. The cutoffs are broadcast, and now all vectors take part. One can reach a cutoff only if it is long enough, and if
+   some partial score reaches the cutoff's ``n_lists``-th part, the uniform threshold. Tasks collect those entries, and
+   drop the vectors whose upper bound still falls short.
 3. The remaining scores are resolved exactly, in integers, where the vectors lie. Only those that reach the cutoff
    are shuffled and ranked.
 
@@ -30,6 +32,8 @@ from fitloom.storage import new_run_dir
 # A task scores this many vectors against this many queries at a time.
 TILE_VECTORS = 2048
 TILE_QUERIES = 256
+# The first phase lists one in this many vectors. It only sets the cutoffs, so any stride gives the same result.
+HEAD_STRIDE = 8
 MAX_SCORE = 2**63 - 1
 MATCH_SCHEMA = "query_id long, vec_id long, score long"
 
@@ -107,6 +111,17 @@ def _as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+def _lengths(matrix: np.ndarray) -> np.ndarray:
+    """The Euclidean length of each row, rounded up by more than the error of computing it in doubles."""
+    return np.linalg.norm(matrix, axis=1) * (1 + 1e-6)
+
+
+def _n_long_enough(vector_lengths: np.ndarray, query_lengths: np.ndarray, cutoffs: np.ndarray) -> int:
+    """How many vectors, longest first, could reach some cutoff. No score exceeds the product of the two lengths."""
+    least_length = (cutoffs / np.maximum(query_lengths, 1)).min()
+    return np.count_nonzero(vector_lengths >= least_length)
+
+
 def _partial_scores(queries: np.ndarray, vectors: np.ndarray, n_lists: int) -> np.ndarray:
     """The exact partial scores by list, query and vector.
 
@@ -166,22 +181,30 @@ def _scan_lists(
     query_ids, query_matrix = queries.value
     best = {first: np.empty((3, 0), np.int64) for first in range(0, len(query_ids), TILE_QUERIES)}
     tiles = (batch.slice(start, TILE_VECTORS) for batch in batches for start in range(0, len(batch), TILE_VECTORS))
-    n_vectors = 0
+    query_lengths, n_vectors = _lengths(query_matrix), 0
     for tile in tiles:
-        vector_ids, matrix = tile["vec_id"].to_numpy(), _as_matrix(tile["vector"], query_matrix.shape[1])
+        matrix = _as_matrix(tile["vector"], query_matrix.shape[1])
+        lengths = _lengths(matrix)
+        longest_first = np.argsort(-lengths, kind="stable")
+        vector_ids, matrix = tile["vec_id"].to_numpy()[longest_first], matrix[longest_first]
         n_vectors += len(tile)
         for first, so_far in best.items():
-            partials = _partial_scores(query_matrix[first : first + TILE_QUERIES], matrix, n_lists)
+            own = slice(first, first + TILE_QUERIES)
+            if cutoffs is None:
+                listed = slice(0, len(tile), HEAD_STRIDE)
+            else:
+                listed = slice(0, _n_long_enough(lengths, query_lengths[own], cutoffs.value[own]))
+            partials = _partial_scores(query_matrix[own], matrix[listed], n_lists)
             if partials.dtype == object:
-                _refuse_overflow(partials, query_ids[first : first + TILE_QUERIES], vector_ids)
+                _refuse_overflow(partials, query_ids[own], vector_ids[listed])
             if cutoffs is None:
                 query_no, vector_no = _list_heads(partials, k + 1)
                 least_scores = -MAX_SCORE
             else:
-                query_no, vector_no = _entries_over_threshold(partials, cutoffs.value[first : first + TILE_QUERIES])
+                query_no, vector_no = _entries_over_threshold(partials, cutoffs.value[own])
                 least_scores = cutoffs.value[first + query_no]
             scores = partials[:, query_no, vector_no].sum(axis=0)
-            found = np.array([query_ids[first + query_no], vector_ids[vector_no], scores])
+            found = np.array([query_ids[first + query_no], vector_ids[listed][vector_no], scores])
             found = found[:, (found[0] != found[1]) & (scores >= least_scores)].astype(np.int64)
             best[first] = _best_per_query(np.hstack([so_far, found]), k)
     for found in best.values():

@@ -54,6 +54,19 @@ def test_several_tiles_of_vectors_and_of_queries_in_one_task(spark):
     assert sorted(found.collect()) == sorted(brute_force(rows, 10))
 
 
+def test_short_vectors_win_when_the_long_ones_point_elsewhere(spark):
+    draw = random.Random(2)
+    long_ones = [(no, [-50 * draw.random(), 900.0]) for no in range(1, 1200, 2)]
+    short_ones = [(no, [draw.random(), -draw.random() / 1000]) for no in range(0, 1200, 2)]
+    assert search(spark, long_ones + short_ones) == sorted(brute_force(long_ones + short_ones, 10))
+
+
+def test_vectors_too_short_to_reach_a_cutoff_are_passed_over_but_ties_are_not(spark):
+    # All point the same way, so every score is exactly the product of the two lengths.
+    rows = [(no, [3.0 * size, 4.0 * size]) for no in range(1, 900) for size in [40 if no % 7 == 0 else 1 + no % 5]]
+    assert search(spark, rows) == sorted(brute_force(rows, 10))
+
+
 def test_a_large_vector_takes_part_as_long_as_its_scores_fit(spark):
     rows = [(0, [1.0, 0.0]), (10, [3e6, 0.0]), (2, [-2.9e6, 0.5]), (3, [2.9e6, -8e15]), (4, [0.5, 0.5])]
     found = search(spark, rows)
