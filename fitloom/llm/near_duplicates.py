@@ -41,6 +41,9 @@ MIN_SHARDS = 64
 CHUNK_WEIGHT = 2**19
 DOCUMENT_WEIGHT = 256
 MAX_CHUNK_SETS = 256
+# Where that would leave tasks idle, chunks shrink until every task has a few tiles, but not below this many sets.
+TILES_PER_TASK = 4
+MIN_CHUNK_SETS = 32
 
 SET_KEY = ["n_shingles", "set_hash", "set_check"]
 # A packet holds the records of one kind that a slice has for one shard. Its own two fields take eight bytes, so even
@@ -356,15 +359,16 @@ def _remaining_links(
 
     key = [*NEIGHBOURHOOD, "main_root", "is_pooled"]
     in_main, n_main, n_other = F.col("root") == F.col("main_root"), F.col("n_main"), F.col("n_other")
-    chunk_counts = members.groupBy(*key).agg(
-        F.ceil(F.count_if(in_main) / chunk_rows).alias("n_main"),
-        F.ceil(F.count_if(~in_main) / chunk_rows).alias("n_other"),
-        F.count("*").alias("n_sets"),
-    )
-    copies_saved = F.sum(F.when(F.col("is_pooled"), -1).otherwise(1) * F.col("n_sets") * n_other.cast("double"))
-    cheaper = chunk_counts.groupBy("main_root", "band").agg((copies_saved > 0).alias("is_pooled"))
-    chunk_counts = chunk_counts.join(cheaper, ["main_root", "band", "is_pooled"], "left_semi")
-    chunk_counts = chunk_counts.coalesce(n_parts).checkpoint()
+    sizes = members.groupBy(*key).agg(F.count_if(in_main).alias("n_main"), F.count_if(~in_main).alias("n_other"))
+    n_copies = (n_main + n_other).cast("double") * F.ceil(n_other / chunk_rows)
+    copies_saved = F.sum(F.when(F.col("is_pooled"), -1).otherwise(1) * n_copies)
+    cheaper = sizes.groupBy("main_root", "band").agg((copies_saved > 0).alias("is_pooled"))
+    sizes = sizes.join(cheaper, ["main_root", "band", "is_pooled"], "left_semi").coalesce(n_parts).checkpoint()
+
+    n_pairs = sizes.agg(F.sum(n_other * (n_main + n_other / 2))).first()[0] or 0
+    n_tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunk_rows = F.least(chunk_rows, F.lit(balanced_chunk_sets(n_pairs, n_tasks)))
+    chunk_counts = sizes.withColumns({name: F.ceil(F.col(name) / chunk_rows) for name in ("n_main", "n_other")})
 
     # The chunks of the main component come last, and no tile is made of two of them.
     chunk = F.when(in_main, n_other + F.pmod(F.xxhash64("node"), n_main)).otherwise(F.pmod(F.xxhash64("node"), n_other))
@@ -379,6 +383,11 @@ def _remaining_links(
     )
 
 
+def balanced_chunk_sets(n_pairs: float, n_tasks: int) -> int:
+    """How many sets a chunk should have, so that the tiles spread all pairs evenly over the tasks."""
+    return min(max(math.isqrt(int(n_pairs / (TILES_PER_TASK * n_tasks))), MIN_CHUNK_SETS), MAX_CHUNK_SETS)
+
+
 def bit_sketches(sets: list[np.ndarray], n_words: int) -> np.ndarray:
     """A parity sketch of ``n_words`` 64-bit words for each set, in which every shingle flips one bit."""
     sketches = np.zeros((len(sets), n_words), np.uint64)
