@@ -200,43 +200,54 @@ def _rival_scores(contested: DataFrame, holders: DataFrame) -> DataFrame:
     """Scores of each contested ``message`` with some earlier ones, which include its best ``original`` in full.
 
     Where both sides have few contested passages, as in a channel of stock phrases, no pairs are formed. The best holder
-    is the latest one of some subset of the quotes, so every subset is looked up as if it were one passage. Only if one
-    side has too many subsets is the quote paired with the holders of its passages that could win.
+    is the latest one of some subset of the quotes, so every subset is looked up as if it were one passage. Where one
+    side has too many subsets, holders with the same contested passages are one ``kind``, such as all posts with one
+    long signature. A quote is scored against kinds, and the latest holders of its best ones are looked up likewise.
     """
-
-    def has_few(owner: str) -> Column:
-        return F.count("*").over(Window.partitionBy(owner)) <= MAX_SUBSET_PASSAGES
-
-    few = F.col("few")
+    few, per_message, per_holder = F.col("few"), Window.partitionBy("message"), Window.partitionBy("original")
+    has_few = F.count("*").over(per_holder) <= MAX_SUBSET_PASSAGES
     rivals = salted_join(holders, contested.select("passage").distinct(), ["passage"], "original")
-    rivals = rivals.withColumn("few", has_few("original")).checkpoint()
-    contested = contested.withColumn("few", has_few("message"))
+    rivals = rivals.withColumns({"few": has_few, "kind": F.bit_xor("passage").over(per_holder)}).checkpoint()
+    contested = contested.withColumn("few", F.count("*").over(per_message) <= MAX_SUBSET_PASSAGES)
 
-    held = rivals.where(few).select(F.col("original").alias("message"), F.lit(0).alias("level"), "passage")
+    held = rivals.select(F.col("original").alias("message"), F.lit(0).alias("level"), "passage", "kind", "few")
     quoted = contested.where(few).select("message", F.lit(1).alias("level"), "passage", "n_chars")
     subset = F.filter("passages", lambda _, place: F.bit_get("choice", place) == 1)
     n_chars = F.aggregate("subset.n_chars", F.lit(0).cast("long"), lambda so_far, more: so_far + more)
     subsets = (
-        quoted.unionByName(held, allowMissingColumns=True)
+        quoted.unionByName(held.where(few), allowMissingColumns=True)
         .groupBy("message", "level")
         .agg(F.sort_array(F.collect_list(F.struct("passage", "n_chars"))).alias("passages"))
         .withColumn("choice", F.explode(F.sequence(F.lit(1), F.pow(2, F.size("passages")).cast("int") - 1)))
         .withColumn("subset", subset)
         .select("message", "level", n_chars.alias("n_chars"), F.xxhash64("subset.passage").alias("passage"))
     )
-    by_subsets = _known_quotes(subsets).select("message", "latest", "n_chars").toDF("message", "original", "score")
+    kinds = (
+        _best_kinds(contested, rivals)
+        .withColumn("level", F.lit(1))
+        .unionByName(held.select("message", "level", "kind").distinct(), allowMissingColumns=True)
+        .withColumnRenamed("kind", "passage")
+    )
+    found = _known_quotes(subsets.unionByName(kinds))
+    return found.select("message", "latest", "n_chars").toDF("message", "original", "score")
+
 
-    # A holder with many passages meets all quotes, and one with few meets only the quotes that have many.
-    met = rivals.withColumn("few", F.explode(F.when(few, F.lit([False])).otherwise(F.lit([False, True]))))
+def _best_kinds(contested: DataFrame, rivals: DataFrame) -> DataFrame:
+    """For each ``message``, every ``kind`` of earlier holder that has the most of its quotes, and their ``n_chars``."""
+    kinds = rivals.groupBy("kind", "passage", "few").agg(F.min("original").alias("earliest"))
+    # A kind with many passages meets all quotes, and one with few meets only the quotes that have many.
+    met = kinds.withColumn("few", F.explode(F.when(F.col("few"), F.lit([False])).otherwise(F.lit([False, True]))))
     found = salted_join(contested.where(F.col("could_win")), met, ["passage", "few"], "message").where(
-        F.col("original.conv_id").eqNullSafe(F.col("message.conv_id")) & (F.col("original") < F.col("message"))
+        F.col("earliest.conv_id").eqNullSafe(F.col("message.conv_id")) & (F.col("earliest") < F.col("message"))
     )
-    others = found.select("message", "original").distinct().join(contested.where(~F.col("could_win")), "message")
+    others = found.select("message", "kind").distinct().join(contested.where(~F.col("could_win")), "message")
     return (
-        found.unionByName(salted_join(others, rivals.drop("few"), ["passage", "original"], "message"))
-        .groupBy("message", "original")
-        .agg(F.sum("n_chars").alias("score"))
-        .unionByName(by_subsets)
+        found.unionByName(salted_join(others, kinds.drop("few"), ["passage", "kind"], "message"))
+        .groupBy("message", "kind")
+        .agg(F.sum("n_chars").alias("n_chars"))
+        .withColumn("most", F.max("n_chars").over(Window.partitionBy("message")))
+        .where(F.col("n_chars") == F.col("most"))
+        .drop("most")
     )
 
 

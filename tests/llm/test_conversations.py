@@ -65,6 +65,22 @@ def test_shared_passages_count_for_every_message_that_holds_them(spark, as_if_hu
     assert set(linked.select("message.conv_id", "message.turn", "parent.turn").collect()) == expected
 
 
+def test_long_forms_that_many_messages_repeat_link_to_the_latest_best_holder(spark):
+    # Made-up posts that each repeat one of six overlapping forms of nine lines, and quote from two of them.
+    draw, lines = random.Random(2), [f"line {'x' * (no % 3)}{no:02}" for no in range(20)]
+    forms, rows, held, expected = [draw.sample(lines, 9) for _ in range(6)], [], [], set()
+    for turn in range(400):
+        quote, own = {*draw.choice(forms), *draw.sample(draw.choice(forms), 3)}, draw.choice(forms)
+        rows.append((1, turn, "user", "\n\n".join([*(f"> {line}" for line in sorted(quote)), *own])))
+        scores = [(sum(len(line) - 1 for line in quote if line in text), no) for no, text in enumerate(held)]
+        if scores and max(scores)[0]:
+            expected.add((turn, max(scores)[1]))
+        held.append(own)
+
+    linked = link_replies(spark.createDataFrame(rows, SCHEMA), chain_unquoted=False).dropna(subset="parent")
+    assert set(linked.select("message.turn", "parent.turn").collect()) == expected
+
+
 def test_a_long_chain_is_cut_into_parts_and_many_replies_branch(spark, as_if_huge):
     chain = [(1, 2 * no, "user", f"> note {no - 1}\nnote {no}") for no in range(70)]
     replies = [(2, no, "user", "> the news\nso true" if no else "the news") for no in range(200)]
