@@ -338,3 +338,23 @@ def test_preparation_reports_what_it_leaves_out(spark, make_tables, tmp_path):
     assert flare_model_input_job(spark, folder, str(tmp_path)).count() == 3
     assert pd.read_parquet(tmp_path / "unknown_entries").to_dict("records") == [{"seq": 50, "sample_id": 77}]
     assert pd.read_parquet(tmp_path / "removed_samples").values.tolist() == [["rings", 4, 1]]
+
+
+def large_problem(n_copies=1):
+    """A shard of two overlapping classes, with landmarks that each occur ``n_copies`` times, and its similarities."""
+    random = np.random.default_rng(0)
+    labels = (random.random(3000) < 0.3).astype(int)
+    x = random.normal(0.2 * labels[:, None], 0.2, (3000, 12))
+    landmarks = np.tile(x[:80], (n_copies, 1))
+    design = np.column_stack([kernel_svm.gaussian_similarities(x, landmarks, 1.5), np.ones(len(x))])
+    return (x, labels, landmarks, 1.5), design
+
+
+@pytest.mark.parametrize("n_copies", [1, 2])
+def test_one_setting_on_a_large_shard_needs_no_decomposition(monkeypatch, n_copies):
+    (problem, design), costs = large_problem(n_copies), np.array([[400.0], [900.0]])
+    (expected, _), _ = kernel_svm.solve_soft_margin(*problem, np.tile(costs, 2))
+    monkeypatch.delattr(np.linalg, "eigh")
+    (found,), converged = kernel_svm.solve_soft_margin(*problem, costs)
+    assert converged
+    np.testing.assert_allclose(design @ found, design @ expected, atol=1e-3)
