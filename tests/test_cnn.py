@@ -1,12 +1,15 @@
 """The picture network: its arithmetic against direct loops and finite differences, and its training jobs."""
 
+import tracemalloc
 from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fitloom.functions.linalg import to_lists
 from fitloom.models import cnn
 from fitloom.plans.classifier_studies import garment_cnn_job
 from tests.support import scatter_table, to_frame
@@ -146,3 +149,35 @@ def test_the_garment_study_accepts_idx_files(spark, tmp_path):
         (tmp_path / f"{image_set}_labels").write_bytes(idx_bytes(2049, random.integers(0, 10, size)))
     (row,) = garment_cnn_job(spark, "unused", idx_folder=str(tmp_path), epochs=1).collect()
     assert (row.n_train, row.n_valid, row.n_test) == (36, 5, 7)
+
+
+def test_scoring_a_whole_arrow_batch_takes_little_memory(parameters):
+    pictures = np.random.default_rng(0).integers(0, 256, (10_000, 784), np.int32)
+    pixels = to_lists(pictures)
+    tracemalloc.start()
+    found = cnn.class_probabilities(pixels, parameters, cnn.GARMENT_NETWORK, stretch=False)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    # One copy of these pictures in double precision takes 60 MB.
+    assert peak < 40 * 2**20
+    expected = cnn.infer(cnn.as_layers(parameters), pictures.reshape(-1, 28, 28) / 255)
+    np.testing.assert_array_equal(found, np.exp(expected))
+
+
+def test_training_scales_pictures_in_slices_to_the_same_weights(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    table = {"image_id": np.arange(70), "class_id": np.arange(70) % 10}
+    table["pixels"] = to_lists(random.integers(0, 256, (70, 784), np.int32))
+    pictures, start = spark.createDataFrame(pa.table(table)).coalesce(1), cnn.initial_parameters(0)
+    expected = cnn.train_epoch(pictures, start, 1, cnn.Recipe(batch_size=12))
+    stretch = cnn.stretch_contrast
+
+    def stretch_few(pixels):
+        assert len(pixels) <= 16
+        return stretch(pixels)
+
+    monkeypatch.setattr(cnn, "stretch_contrast", stretch_few)
+    monkeypatch.setattr(cnn, "_slices", lambda rows, _: (rows.slice(first, 16) for first in range(0, len(rows), 16)))
+    found = cnn.train_epoch(pictures, start, 1, cnn.Recipe(batch_size=12))
+    np.testing.assert_array_equal(found[0], expected[0])
+    assert found[1] == expected[1]
