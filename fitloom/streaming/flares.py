@@ -5,6 +5,7 @@ that they remember lies in tables that are partitioned by day, of which a batch
 """
 
 import logging
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,6 +31,9 @@ from fitloom.tables import FLARE_EVENTS_SCHEMA, READING_MEASURES, REGION_READING
 
 logger = logging.getLogger(__name__)
 
+# Making features sorts several wide rows for every reading, so a task is given about this many at most.
+ROWS_PER_TASK = 100_000
+
 
 def stream_trailing_range(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
@@ -121,6 +125,15 @@ def merge_slots(new: DataFrame, stored: DataFrame | None, regions: DataFrame) ->
     )
 
 
+def size_shuffles(batch_session: SparkSession, spark: SparkSession, n_rows: int) -> None:
+    """Give a stream's own session enough shuffle partitions for ``n_rows``, and at least those of the caller's."""
+    partitions, coalescing = "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"
+    configured, needed = int(spark.conf.get(partitions)), math.ceil(n_rows / ROWS_PER_TASK)
+    batch_session.conf.set(partitions, max(configured, needed))
+    # Spark merges partitions by their compressed size, which says little about the room that sparse rows take.
+    batch_session.conf.set(coalescing, "false" if needed > configured else spark.conf.get(coalescing))
+
+
 def stream_flare_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -185,17 +198,22 @@ def stream_flare_forecast(
         session, is_flare = batch.sparkSession, F.col("flare_id").isNotNull()
         # Features look back by a day at most, except for the latest values, which every slot carries along.
         first_day = F.date_sub(F.to_date(F.min("time")), 1).alias("first_day")
-        regions = batch.groupBy("region_id").agg(F.min("time").alias("changed_from"), first_day).checkpoint()
-        first_days = dict(regions.groupBy(bucket).agg(F.min("first_day").cast("string")).collect())
+        changes = F.min("time").alias("changed_from"), first_day, F.count("*").alias("n_rows")
+        regions = batch.groupBy("region_id").agg(*changes).checkpoint()
+        buckets = regions.groupBy(bucket).agg(F.min("first_day").cast("string"), F.sum("n_rows")).collect()
+        first_days = {no: day for no, day, _ in buckets}
         starts = F.lit([first_days.get(no) for no in range(n_buckets)]).cast("array<string>")
         is_recent = F.col("partition") >= F.get(starts, F.substring_index("partition", "_", -1).try_cast("int"))
 
         known = read_current(session, activity_table, batch_no, is_recent, appended=True)
+        stored_slots = read_current(session, slots_table, batch_no, is_recent)
+        n_stored = sum(table.count() for table in (known, stored_slots) if table is not None)
+        size_shuffles(session, spark, n_stored + sum(n_rows for _, _, n_rows in buckets))
+
         new_flares = batch.where(is_flare).select(*flares.columns).distinct()
         new_flares = (new_flares if known is None else new_flares.join(known, "flare_id", "left_anti")).checkpoint()
         append(new_flares, activity_table, ["flare_id"], day_and_bucket("time"), batch_no)
         activity = new_flares if known is None else new_flares.unionByName(known)
-        stored_slots = read_current(session, slots_table, batch_no, is_recent)
         slots = merge_slots(summarize_slots(batch.where(~is_flare)), stored_slots, regions).checkpoint()
         upsert(slots, slots_table, ["region_id", "time"], day_and_bucket("time"), batch_no)
 
