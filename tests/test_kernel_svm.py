@@ -358,3 +358,43 @@ def test_one_setting_on_a_large_shard_needs_no_decomposition(monkeypatch, n_copi
     (found,), converged = kernel_svm.solve_soft_margin(*problem, costs)
     assert converged
     np.testing.assert_allclose(design @ found, design @ expected, atol=1e-3)
+
+
+def overlapping_grid(width):
+    """A large shard of two overlapping classes, with the costs of 40 values of C, unweighted and then weighted."""
+    random = np.random.default_rng(0)
+    labels = (random.random(3000) < 0.3).astype(int)
+    rows = random.normal(0.4, 0.1, (3000, width)) + 0.3 * labels[:, None] / np.sqrt(width)
+    costs = np.kron([[1, 0.7], [1, 1.7]], 25 * np.arange(1, 41))
+    design = np.column_stack([kernel_svm.gaussian_similarities(rows, rows[:80], 0.5), np.ones(len(rows))])
+    return (rows, labels, rows[:80], 0.5, costs), design
+
+
+def test_a_grid_on_a_large_shard_computes_few_rows_and_gets_the_same_models(monkeypatch):
+    problem, design = overlapping_grid(width=20)
+    step_moving_rows, computed = kernel_svm._step_moving_rows, []
+
+    class CountingRows(np.ndarray):
+        def __getitem__(self, places):
+            if self.ndim == 2 and isinstance(places, np.ndarray):
+                computed.append(len(places))
+            return np.asarray(self)[places]
+
+    monkeypatch.setattr(kernel_svm, "BLOCK_ROWS", len(design))
+    monkeypatch.setattr(
+        kernel_svm, "_step_moving_rows", lambda rows, *rest: step_moving_rows(rows.view(CountingRows), *rest)
+    )
+    found, converged = kernel_svm.solve_soft_margin(*problem)
+    assert converged and np.mean(computed) < len(design) / 3
+    monkeypatch.setattr(kernel_svm, "LARGE_SHARD_ROWS", len(design))
+    np.testing.assert_allclose(design @ found.T, design @ kernel_svm.solve_soft_margin(*problem)[0].T, atol=1e-4)
+
+
+@pytest.mark.parametrize("n_settings", [1, 2, 7, 8, 99])
+def test_margin_bounds_hold_for_unrelated_settings(n_settings):
+    random = np.random.default_rng(0)
+    design, inertia = random.normal(size=(500, 3)).astype(np.float32), np.array([[0.1], [5.0], [900.0]])
+    weights = random.normal(size=(3, n_settings))
+    lowest, highest = kernel_svm.margin_bounds(design, np.sqrt(design**2 @ (1 / inertia[:, 0])), inertia, weights)
+    margins = design @ weights
+    assert (lowest <= margins.min(axis=1) + 1e-5).all() and (highest >= margins.max(axis=1) - 1e-5).all()
