@@ -398,3 +398,17 @@ def test_margin_bounds_hold_for_unrelated_settings(n_settings):
     lowest, highest = kernel_svm.margin_bounds(design, np.sqrt(design**2 @ (1 / inertia[:, 0])), inertia, weights)
     margins = design @ weights
     assert (lowest <= margins.min(axis=1) + 1e-5).all() and (highest >= margins.max(axis=1) - 1e-5).all()
+
+
+@pytest.mark.parametrize("width", [1, 18, 72])
+@pytest.mark.parametrize("most_steps", [3, kernel_svm.MAX_SOLVER_STEPS])
+def test_a_grid_on_a_single_feature_block_passes_over_rows_without_changing_a_step(monkeypatch, width, most_steps):
+    problem, design = overlapping_grid(width)
+    monkeypatch.setattr(kernel_svm, "MAX_SOLVER_STEPS", most_steps)
+    with monkeypatch.context() as patch:
+        patch.delattr(kernel_svm, "_step_all_rows")
+        found, converged = kernel_svm.solve_soft_margin(*problem)
+    monkeypatch.setattr(kernel_svm, "LARGE_SHARD_ROWS", len(design))
+    expected, expected_to_converge = kernel_svm.solve_soft_margin(*problem)
+    assert converged == expected_to_converge == (most_steps > 3)
+    np.testing.assert_allclose(design @ found.T, design @ expected.T, atol=1e-4)
