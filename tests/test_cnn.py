@@ -181,3 +181,27 @@ def test_training_scales_pictures_in_slices_to_the_same_weights(spark, monkeypat
     found = cnn.train_epoch(pictures, start, 1, cnn.Recipe(batch_size=12))
     np.testing.assert_array_equal(found[0], expected[0])
     assert found[1] == expected[1]
+
+
+@pytest.mark.parametrize("shape", [(16, 14, 14, 16), (5, 15, 14, 16), (3, 7, 11, 5), (1, 4, 4, 1)])
+def test_a_convolution_in_strips_is_the_product_with_all_patches(shape):
+    random = np.random.default_rng(0)
+    # Small whole numbers add up exactly in any order.
+    signal, kernels = (random.integers(-9, 9, size).astype(np.float32) for size in (shape, (5, 9 * shape[0])))
+    padded = np.pad(signal, ((0, 0), (1, 1), (1, 1), (0, 0)))
+    patches = np.lib.stride_tricks.sliding_window_view(padded, shape[1:], axis=(1, 2, 3)).reshape(9 * shape[0], -1)
+    kept = np.empty_like(patches)
+    np.testing.assert_array_equal(cnn.convolve(kernels, signal), kernels @ patches)
+    np.testing.assert_array_equal(cnn.convolve(kernels, signal, kept), kernels @ patches)
+    np.testing.assert_array_equal(kept, patches)
+
+
+def test_inference_never_holds_all_patches_of_a_batch():
+    layers = cnn.as_layers(cnn.initial_parameters(0))
+    pictures = np.random.default_rng(0).random((16, 28, 28), np.float32)
+    tracemalloc.start()
+    cnn.log_probabilities(layers, pictures)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    # The patches of the second convolution alone take 1.1 MB.
+    assert peak < 1.5 * 2**20
