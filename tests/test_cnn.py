@@ -205,3 +205,16 @@ def test_inference_never_holds_all_patches_of_a_batch():
     tracemalloc.stop()
     # The patches of the second convolution alone take 1.1 MB.
     assert peak < 1.5 * 2**20
+
+
+def test_idle_weights_end_in_the_same_place_without_subnormal_velocities():
+    random, recipe, size = np.random.default_rng(0), cnn.Recipe(), cnn.UPDATE_BLOCK + 7
+    parameters, velocity = random.normal(size=(2, size)).astype(np.float32)
+    expected, plain_velocity = parameters.copy(), velocity.copy()
+    slopes = (random.normal(size=size) * (np.arange(size) % 100 > 0)).astype(np.float32)
+    for step_no in range(1, 1201):
+        plain_velocity = recipe.momentum * plain_velocity + slopes
+        expected -= recipe.rate * plain_velocity
+        cnn.momentum_step(parameters, velocity, slopes.copy(), step_no, recipe)
+    np.testing.assert_array_equal(parameters, expected)
+    assert plain_velocity[::100].all() and not velocity[::100].any()
