@@ -412,3 +412,16 @@ def test_a_grid_on_a_single_feature_block_passes_over_rows_without_changing_a_st
     expected, expected_to_converge = kernel_svm.solve_soft_margin(*problem)
     assert converged == expected_to_converge == (most_steps > 3)
     np.testing.assert_allclose(design @ found.T, design @ expected.T, atol=1e-4)
+
+
+@pytest.mark.parametrize("negative_weight", [1, 0.1])
+def test_the_settings_of_a_grid_share_their_first_step(monkeypatch, negative_weight):
+    (*problem, costs), design = overlapping_grid(width=18)
+    costs = costs * [[negative_weight], [1]]
+    monkeypatch.setattr(kernel_svm, "MAX_SOLVER_STEPS", 1)
+    monkeypatch.delattr(kernel_svm, "margin_bounds")
+    found, converged = kernel_svm.solve_soft_margin(*problem, costs)
+    monkeypatch.setattr(kernel_svm, "LARGE_SHARD_ROWS", len(design))
+    expected, _ = kernel_svm.solve_soft_margin(*problem, costs)
+    assert not converged
+    np.testing.assert_allclose(design @ found.T, design @ expected.T, atol=1e-4)
