Shuffle the readings of trailing_range only once

Symptom: trailing_range wrote 358 MB of shuffle and read 623 MB for 0.03 GB of input (a million readings).
Evidence: Dropping copies shuffled every reading by id (123 MB, read three times), and every reading was then shuffled again as 54 columns of lows, highs and counts (194 MB).
Fix: One shuffle by region and day now drops the copies and merges the readings between the ends of windows, so only the merged rows go on; they are checkpointed if a region is busy. Readings without an id and crowded instants are still spread by id, and nothing is broadcast.
Effect: at 1 GB of input CPU 542 -> 474 s, shuffle 3.67 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.41 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 587 -> 353 MB; at 6 GB of input CPU 1923 -> 1148 s, shuffle 21.59 -> 8.95 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.45 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 839 -> 881 MB; with hot keys, at 1 GB of input CPU 566 -> 448 s, shuffle 3.36 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.40 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 587 -> 344 MB.

@@ -31,6 +31,8 @@ PEAK = ["region_id", "peak_time"]
 # Forecasts are issued this many hours apart. Every hour that a feature looks back to is a multiple of it.
 ISSUE_HOURS = 6
 SLICES_PER_PIECE = 16
+# The roles of a timeline's rows, in their order within an instant.
+START, FACT, END = -1, 0, 1
 
 
 def finite_readings(readings: DataFrame) -> DataFrame:
@@ -100,6 +102,13 @@ def values_before_peak(peaks: DataFrame, readings: DataFrame, slices: Column | N
     )
 
 
+def window_ends(peaks: DataFrame) -> DataFrame:
+    """Two timeline rows per peak, at the ``time`` of its window's start and end, which their ``role`` tells apart."""
+    hours_back = F.when(F.col("role") == START, LEAD_HOURS + 24).otherwise(LEAD_HOURS)
+    ends = peaks.withColumn("role", F.explode(F.lit([START, END])))
+    return ends.withColumn("time", F.col("peak_time") - F.make_dt_interval(hours=hours_back))
+
+
 def trailing_totals(
     peaks: DataFrame, facts: DataFrame, merges: dict[str, Callable[[str], Column]], slices: Column | None
 ) -> DataFrame:
@@ -111,10 +120,6 @@ def trailing_totals(
     A window of 24 hours is the tail of one calendar day and the head of the next (van Herk, 1992). So its start
     reads an aggregate that runs backwards through the day, its end reads one that runs forwards, and the two merge.
     """
-    start, fact, end = -1, 0, 1
-    hours_back = F.when(F.col("role") == start, LEAD_HOURS + 24).otherwise(LEAD_HOURS)
-    ends = peaks.withColumn("role", F.explode(F.lit([start, end])))
-    ends = ends.withColumn("time", F.col("peak_time") - F.make_dt_interval(hours=hours_back))
     facts = facts.where(F.col("region_id").isNotNull()).select("region_id", "time", *merges)
     merged = {name: merge(name) for name, merge in merges.items()}
     totals = [total.alias(name) for name, total in merged.items()]
@@ -123,8 +128,8 @@ def trailing_totals(
         instants = facts.where(slices.isNotNull()).groupBy("region_id", "time").agg(*totals)
         facts = facts.where(slices.isNull()).unionByName(instants)
     timeline = (
-        facts.withColumn("role", F.lit(fact))
-        .unionByName(ends, allowMissingColumns=True)
+        facts.withColumn("role", F.lit(FACT))
+        .unionByName(window_ends(peaks), allowMissingColumns=True)
         .withColumns({"day": F.to_date("time"), "carried_side": F.lit(0)})
         .withColumn("slice", F.lit(0) if slices is None else slices)
     )
@@ -139,19 +144,63 @@ def trailing_totals(
     order = ["carried_side", "time", "role"]
     running = Window.partitionBy("region_id", "day", "slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     forwards, backwards = running.orderBy(*order), running.orderBy(*map(F.desc, order))
-    is_end = F.col("role") == end
+    is_end = F.col("role") == END
     halves = timeline.withColumns(
         {name: F.when(is_end, total.over(forwards)).otherwise(total.over(backwards)) for name, total in merged.items()}
     )
-    return halves.where(F.col("role") != fact).groupBy(*PEAK).agg(*totals)
+    return halves.where(F.col("role") != FACT).groupBy(*PEAK).agg(*totals)
+
+
+def distinct_reading_facts(
+    peaks: DataFrame,
+    readings: DataFrame,
+    values: dict[str, Column],
+    merges: dict[str, Callable[[str], Column]],
+    slices: Column | None,
+) -> DataFrame:
+    """The ``values`` of ``finite_readings`` as facts for ``trailing_totals``, with each reading counted once.
+
+    Copies agree in their region and time, so they meet in the timeline. There, a stretch of readings with no start
+    or end of a window between them falls into the same windows, and is merged into one fact. So a single shuffle of
+    the readings both drops the copies and leaves about as many facts as there are ends.
+    """
+    place = {"day": F.to_date("time"), "slice": F.lit(0) if slices is None else slices}
+    day_slice = ["region_id", *place]
+    readings = readings.withColumns(place)
+
+    # Readings without an id can have their copies anywhere, and a slice cannot part a crowd at one instant. Such
+    # readings are spread by their id instead, and stay unmerged.
+    pieces = None if slices is None else hot_key_pieces(readings, day_slice)
+    is_apart = F.col("reading_id").isNull() | (F.lit(False) if pieces is None else pieces > 1)
+    apart = readings.where(is_apart).dropDuplicates(["reading_id"]).withColumns(values)
+
+    is_fact = F.col("role") == FACT
+    in_order = Window.partitionBy(*day_slice).orderBy("time", "role", "reading_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = (
+        readings.where(F.col("region_id").isNotNull() & ~is_apart)
+        .withColumn("role", F.lit(FACT))
+        .unionByName(window_ends(peaks).withColumns(place), allowMissingColumns=True)
+        .withColumns({"stretch": F.count_if(~is_fact).over(so_far), "previous": F.lag("reading_id").over(in_order)})
+        .where(is_fact & ~F.col("reading_id").eqNullSafe(F.col("previous")))
+        .groupBy(*day_slice, "stretch")
+        .agg(F.min("time").alias("time"), *(merge(values[name]).alias(name) for name, merge in merges.items()))
+        .select("region_id", "time", *merges)
+    )
+    if slices is not None:
+        # With slices, ``trailing_totals`` reads its facts three times.
+        ensure_checkpoint_dir(readings.sparkSession)
+        stretches = stretches.checkpoint()
+    return stretches.unionByName(apart.select(*stretches.columns))
 
 
 def trailing_extremes(
-    peaks: DataFrame, readings: DataFrame, slices: Column | None, count_values: bool = False
+    peaks: DataFrame, readings: DataFrame, slices: Column | None, count_values: bool = False, drop_copies: bool = False
 ) -> DataFrame:
     """Per peak, ``n_readings`` in its window and the arrays ``lows`` and ``highs`` of the measures.
 
-    ``readings`` comes from ``finite_readings``. ``count_values`` adds ``counts``, each measure's finite values.
+    ``readings`` comes from ``finite_readings``. ``count_values`` adds ``counts``, each measure's finite values. With
+    ``drop_copies``, the copies of a reading, which share its ``reading_id``, count once.
     """
     values, merges = {"n_readings": F.lit(1)}, {"n_readings": F.sum}
     for name in READING_MEASURES:
@@ -161,7 +210,11 @@ def trailing_extremes(
         if count_values:
             values[f"counts_{name}"], merges[f"counts_{name}"] = value.isNotNull().cast("int"), F.sum
     arrays = ["lows", "highs", "counts"] if count_values else ["lows", "highs"]
-    return trailing_totals(peaks, readings.withColumns(values), merges, slices).select(
+    if drop_copies:
+        facts = distinct_reading_facts(peaks, readings, values, merges, slices)
+    else:
+        facts = readings.withColumns(values)
+    return trailing_totals(peaks, facts, merges, slices).select(
         *PEAK,
         "n_readings",
         *(F.array(*(f"{array}_{name}" for name in READING_MEASURES)).alias(array) for array in arrays),
@@ -301,9 +354,8 @@ def trailing_range(spark: SparkSession, data_dir: str, output_dir: str | None =
     readings = spark.read.parquet(f"{data_dir}/region_readings.parquet")
 
     peaks = flares.select(*PEAK).dropna().distinct()
-    distinct_readings = finite_readings(readings.dropDuplicates(["reading_id"]))
     slices = busy_region_slices(finite_readings(readings), flares.withColumnRenamed("peak_time", "time"))
-    extremes = trailing_extremes(peaks, distinct_readings, slices, count_values=True)
+    extremes = trailing_extremes(peaks, finite_readings(readings), slices, count_values=True, drop_copies=True)
     ranges = (
         salted_join(flares, extremes, PEAK, "flare_id", "left")
         .select("*", F.posexplode(F.lit(READING_MEASURES)).alias("place", "measure"))
