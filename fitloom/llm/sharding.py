@@ -115,14 +115,16 @@ def _shard_groups(groups: DataFrame, n_shards: int) -> DataFrame:
     # About half a chunk of a long band is dealt after the rest, to even out what the rounding in its chunks leaves.
     portions = []
     for magnitudes, n_groups in bands:
-        band = bins.where(F.col("magnitude").isin(magnitudes)).drop("magnitude")
+        in_band = F.col("magnitude").isin(magnitudes)
         is_last = F.pmod(F.hash("part"), F.lit(math.ceil(2 * n_groups / chunk_bins))) == 0
-        portions += [band] if n_groups <= chunk_bins else [band.where(~is_last), band.where(is_last)]
+        portions += [in_band] if n_groups <= chunk_bins else [in_band & ~is_last, in_band & is_last]
+    measures = [F.struct(F.count_if(is_in), F.zeroifnull(F.sum(F.when(is_in, F.col("load"))))) for is_in in portions]
+    totals = bins.agg(*measures).first() if portions else []
 
     loads = np.zeros(n_shards)
     shards = groups.select("group", F.lit(0).alias("shard")).limit(0)
-    for portion in portions:
-        n_groups, n_bytes = portion.agg(F.count("*"), F.zeroifnull(F.sum("load"))).first()
+    for is_in, (n_groups, n_bytes) in zip(portions, totals):
+        portion = bins.where(is_in).drop("magnitude")
         dealt = _difference_in_levels(portion, n_groups, chunk_bins, loads / max(1, n_bytes)).checkpoint()
         for shard, load in dealt.groupBy("shard").agg(F.sum("load")).collect():
             loads[shard] += load
@@ -142,19 +144,22 @@ def assign_shards(rows: DataFrame, group: str, size: str, key: str, n_shards: in
     """
     spark = rows.sparkSession
     folder = new_run_dir(spark, "assign_shards")
+    added = ["shard", "slot"]
+    names = rows.withColumns(dict.fromkeys(added, F.lit(0))).columns
+    # Keys and hashes hardly repeat, so Parquet would build a dictionary for each only to give it up.
     rows.select(
         F.struct("*").alias("row"),
         F.coalesce(F.unhex(F.md5(F.col(group).cast("string"))), F.lit(b"")).alias("group"),
         F.zeroifnull(size).cast("long").alias("size"),
         F.xxhash64(key, group).alias("draw"),
-    ).write.parquet(folder)
+    ).write.option("parquet.enable.dictionary", False).parquet(folder)
     rows = spark.read.parquet(folder)
     groups = rows.groupBy("group").agg(F.sum("size").alias("group_size"))
     placed = salted_join(rows, _shard_groups(groups, n_shards), ["group"], "draw")
     bucket_bits = int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length()
     placed = total_before(placed, "shard", F.shiftright("draw", 64 - bucket_bits), [F.col("draw")], F.lit(1), "slot")
-    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
-    return placed.select(row.alias("row")).select("row.*")
+    # Taken one by one, the fields that the caller does not read stay out of the scan and the shuffles.
+    return placed.select(*(name if name in added else F.col("row")[name].alias(name) for name in names))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_shards: int = 16) -> DataFrame:

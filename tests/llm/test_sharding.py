@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -85,6 +86,24 @@ def test_chunks_fill_the_shards_beside_a_hot_group(spark, monkeypatch, as_if_hug
     pd.testing.assert_frame_equal(placed, again)
 
 
+def test_columns_that_nobody_reads_are_not_carried_along(spark, capsys):
+    rows = spark.range(50).withColumn("payload", F.lit("x"))
+    assign_shards(rows, "id", "id", "id").select("id", "shard", "slot").explain()
+    assert "payload" not in capsys.readouterr().out
+
+
+def test_odd_rows_and_column_names_are_passed_on(spark):
+    rows = [(1, "old", "a", 5, None), (1, "old", "a", 5, None), (None, "old", None, 7, "x"), (3, "old", None, None, "")]
+    rows = spark.createDataFrame(rows, "id long, Slot string, name string, n long, `a.b` string")
+    placed = assign_shards(rows, "name", "n", "id", 2)
+    assert placed.columns == ["id", "slot", "name", "n", "a.b", "shard"]
+    placed = placed.collect()
+    assert Counter((row.id, row.name, row.n, row["a.b"]) for row in placed) == Counter(rows.drop("Slot").collect())
+    assert sorted((row.shard, row.slot) for row in placed) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+    assert len({(row.name, row.shard) for row in placed}) == 2
+    assert assign_shards(rows.limit(0), "name", "n", "id", 2).collect() == []
+
+
 def test_the_job_writes_every_text_to_its_shard(spark, make_tables, tmp_path):
     texts = [*ODD_TEXTS, *(prose(no % 900, no % 900 // 3) for no in range(1000))]
     folder = make_tables(documents=[{"doc_id": no, "text": text} for no, text in enumerate(texts)])
