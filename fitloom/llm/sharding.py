@@ -49,21 +49,25 @@ def largest_differencing(sizes: Sequence[int], loads: Sequence[float], parts: Se
 
     heap = [heap_entry(no, bins) for no, bins in enumerate([list(zip(loads, range(n_shards))), *partitions.values()])]
     heapq.heapify(heap)
-    joined_to = np.arange(n_shards + len(sizes))
+    joined_to = list(range(n_shards + len(sizes)))
 
     while len(heap) > 1:
         _, number, bins = heapq.heappop(heap)
         _, _, other_bins = heapq.heappop(heap)
-        n_filled = len(bins)
-        for place, (load, member) in zip(range(n_shards - 1, -1, -1), other_bins):
-            if place >= n_filled:
-                bins.append((load, member))
-            else:
-                first, second = sorted((bins[place][1], member))
-                joined_to[second] = first
-                bins[place] = (bins[place][0] + load, first)
-        heapq.heappush(heap, heap_entry(number, bins))
-
+        # While a bin stays empty the spread does not change, so this partition would come off the heap again at once.
+        while heap and len(bins) + len(other_bins) < n_shards:
+            bins += other_bins
+            _, _, other_bins = heapq.heappop(heap)
+        bins.sort(reverse=True)
+        n_empty = n_shards - len(bins)
+        for place, (load, member) in zip(reversed(range(len(bins))), other_bins[n_empty:]):
+            own_load, own_member = bins[place]
+            first, second = (own_member, member) if own_member < member else (member, own_member)
+            joined_to[second] = first
+            bins[place] = (own_load + load, first)
+        heapq.heappush(heap, heap_entry(number, bins + other_bins[:n_empty]))
+
+    joined_to = np.array(joined_to)
     while joined_to.max() >= n_shards:
         joined_to = joined_to[joined_to]
     return joined_to[n_shards:].astype(np.int32)
@@ -78,8 +82,8 @@ def _difference_in_levels(bins: DataFrame, n_bins: int, chunk_bins: int, loads_p
     def difference_chunk(chunk: pa.Table) -> pa.Table:
         # The sort makes a repeated task decide alike.
         chunk = chunk.sort_by([("part", "ascending"), ("bin", "ascending")])
-        sizes = chunk["load"].to_pylist()
-        places = largest_differencing(sizes, (loads_per_byte * sum(sizes)).tolist(), chunk["part"].to_pylist())
+        sizes, parts = (chunk[name].to_numpy().tolist() for name in ("load", "part"))
+        places = largest_differencing(sizes, (loads_per_byte * sum(sizes)).tolist(), parts)
         return chunk.append_column("place", pa.array(places))
 
     n_chunks = max(1, math.ceil(n_bins / chunk_bins))

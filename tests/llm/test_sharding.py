@@ -1,8 +1,10 @@
 """Differencing on known cases, and the laws of a shard manifest."""
 
+import heapq
 import random
 import zlib
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,21 @@ def test_differencing_on_textbook_cases():
     assert largest_differencing([3, 3], [10, 0, 10]).tolist() == [1, 1]
 
 
+def test_ties_and_empty_groups_keep_their_shards():
+    sizes, loads = [3, 3, 0, 5, 5, 1, 3, 0, 2, 2, 7, 3, 3], [0, 4, 0, 4, 1]
+    assert largest_differencing(sizes, loads).tolist() == [2, 3, 1, 4, 2, 2, 1, 1, 1, 3, 0, 0, 4]
+    assert largest_differencing(sizes, loads, "aabcccdeffghh").tolist() == [2, 1, 2, 4, 2, 1, 3, 2, 1, 3, 0, 0, 4]
+    assert largest_differencing(sizes, [0]).tolist() == [0] * len(sizes)
+    assert largest_differencing([], loads).tolist() == []
+
+
+def test_a_partition_is_filled_before_it_returns_to_the_heap():
+    with mock.patch.object(heapq, "heappush", wraps=heapq.heappush) as push:
+        largest_differencing(range(10_000, 11_600), [0] * 16)
+    # One push for each of the 100 full partitions, and one for each time that two are combined.
+    assert push.call_count == 200
+
+
 def plain_differencing(sizes, n_shards):
     partitions = [[0] * (n_shards - 1) + [size] for size in sizes]
     while len(partitions) > 1:
